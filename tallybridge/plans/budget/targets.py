@@ -1,0 +1,81 @@
+"""Where single data values are sent. This module runs inside tasks and imports nothing from the package."""
+
+import uuid
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, nullcontext
+from dataclasses import dataclass, field
+from http.client import HTTPException
+from json import dumps, loads
+from typing import Protocol
+from urllib.parse import urlencode
+from urllib.request import Request, urlopen
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+
+Send = Callable[[Mapping[str, str]], None]
+
+
+class Refused(Exception):
+    """The target will not take this value."""
+
+
+class Target(Protocol):
+    """A receiver of parameter sets. Taking the same set twice must do no harm."""
+
+    def connect(self) -> AbstractContextManager[Send]:
+        """Open one sender's connection. Sending raises `Refused`, `OSError` or `HTTPException` on failure."""
+
+
+@dataclass(frozen=True)
+class HttpTarget:
+    """Posts each parameter set as the query string of a request to `url`."""
+
+    url: str
+    headers: Mapping[str, str] = field(default_factory=dict, repr=False)
+    timeout_seconds: float = 60
+
+    def connect(self) -> AbstractContextManager[Send]:
+        return nullcontext(self._post)
+
+    def _post(self, params: Mapping[str, str]) -> None:
+        request = Request(f"{self.url}?{urlencode(params)}", headers=dict(self.headers), method="POST")
+        urlopen(request, timeout=self.timeout_seconds).close()
+
+
+@dataclass(frozen=True)
+class DropFolderTarget:
+    """Hands parameter sets over as JSON lines in a shared folder, refusing those that name no whole cell."""
+
+    uri: str
+
+    @contextmanager
+    def connect(self) -> Iterator[Send]:
+        def write(params: Mapping[str, str]) -> None:
+            if blank := [name for name in ("de", "pe", "ou") if not params.get(name)]:
+                raise Refused(f"missing parameter: {', '.join(blank)}")
+            stream.write(f"{dumps(params)}\n".encode())
+
+        file_system, folder = FileSystem.from_uri(self.uri)
+        file_system.create_dir(folder)
+        name = f"{uuid.uuid4().hex}.json"
+        # Readers skip hidden files, so they never see what a lost task left half written.
+        with file_system.open_output_stream(f"{folder}/.{name}", buffer_size=1 << 20) as stream:
+            yield write
+        file_system.move(f"{folder}/.{name}", f"{folder}/{name}")
+
+
+def send_batches(target: Target, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Send each row's JSON `payload` in turn, and yield the rows with an `error`, or null, in its place."""
+
+    def attempt(payload: str) -> str | None:
+        try:
+            send(loads(payload))
+        except (Refused, OSError, HTTPException) as error:
+            return str(error) or type(error).__name__
+        return None
+
+    with target.connect() as send:
+        for batch in batches:
+            errors = pa.array(map(attempt, batch["payload"].to_pylist()), pa.string())
+            yield batch.drop_columns(["payload"]).append_column("error", errors)

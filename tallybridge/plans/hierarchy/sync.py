@@ -1,0 +1,136 @@
+"""Sending org units to another server."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallybridge.functions import variants
+from tallybridge.functions.expressions import chunk_no
+from tallybridge.functions.ids import is_uid
+from tallybridge.functions.json_text import quote, record, render, splice_array, splice_object
+from tallybridge.functions.text import non_empty, or_empty
+from tallybridge.operators.numbering import number_rows
+from tallybridge.plans.hierarchy.geometry import outline_text, with_outlines
+from tallybridge.plans.hierarchy.tree import with_parent_uid
+from tallybridge.settings import FACILITY_LEVEL
+from tallybridge.sources.tables import read_table
+from tallybridge.storage.folders import output_folder
+from tallybridge.storage.ledgers import post_payloads
+
+GROUP_STEP = 0
+
+# All groups make one chunk. Should there ever be more than this many, it is posted in parts.
+MAX_OBJECTS_PER_PAYLOAD = 50_000
+
+
+def unit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Render each unit with a well-formed uid as the JSON that the target expects, without internal fields."""
+    units = read_table(spark, data_dir, "org_units", spread=True)
+    geometry = F.col("geometry")
+    groups = F.transform(F.array_compact("unit_groups.uid"), lambda uid: record(id=uid))
+    payload = splice_object(
+        id=quote(F.col("uid")),
+        code=_quoted_if_filled("code"),
+        name=quote(F.col("name")),
+        shortName=_quoted_if_filled("short_name"),
+        address=_quoted_if_filled("address"),
+        openingDate=quote(or_empty(F.col("opening_date").cast("string"))),
+        deleted=F.when(F.col("deleted"), "true"),
+        geometry=F.when(variants.is_object(variants.parse(geometry)), geometry),
+        organisationUnitGroups=F.nullif(render(groups), F.lit("[]")),
+        parent=_parent_link(),
+    )
+    parented = with_parent_uid(units, read_table(spark, data_dir, "org_units"))
+    return parented.select("unit_id", F.when(is_uid(F.col("uid")), payload).alias("payload"))
+
+
+def objects_to_send(units: DataFrame, roots: Sequence[str], chunk_size: int) -> DataFrame:
+    """The groups (step 0) and the units above facilities (step = level), numbered and chunked within each step."""
+    level = F.col("hierarchy_level")
+    upper = units.where(level.between(1, FACILITY_LEVEL - 1))
+    if roots:
+        upper = upper.where((level > 1) | F.col("uid").isin(list(roots)))
+    members = with_parent_uid(upper, units).select(
+        level.alias("step"),
+        "unit_id",
+        "uid",
+        "name",
+        "short_name",
+        or_empty(F.col("code")).alias("code"),
+        F.col("opening_date").cast("string"),
+        "parent_uid",
+        "geometry",
+    )
+    groups = (
+        units.select(F.inline("unit_groups"))
+        .where(F.col("uid").isNotNull())
+        .groupBy("uid")
+        .agg(F.min("name").alias("name"))
+        .withColumn("step", F.lit(GROUP_STEP))
+    )
+    numbered = number_rows(members.unionByName(groups, allowMissingColumns=True), ["unit_id", "uid"], within=["step"])
+    chunk = F.when(F.col("step") == GROUP_STEP, 1).otherwise(chunk_no(F.col("item_no"), chunk_size))
+    return numbered.withColumn("chunk_no", chunk)
+
+
+def chunk_payloads(objects: DataFrame) -> DataFrame:
+    """One metadata `payload` per `step`, `chunk_no` and `part_no`."""
+    is_group = F.col("step") == GROUP_STEP
+    text = splice_object(
+        id=quote(F.col("uid")),
+        level=F.when(~is_group, F.col("step").cast("string")),
+        name=quote(F.col("name")),
+        shortName=quote(F.col("short_name")),
+        code=_quoted_if_filled("code"),
+        openingDate=quote(F.col("opening_date")),
+        parent=_parent_link(),
+        geometry=outline_text(),
+    )
+    part_no = F.when(is_group, chunk_no(F.col("item_no"), MAX_OBJECTS_PER_PAYLOAD)).otherwise(1)
+    content = F.col("content")
+    return (
+        with_outlines(objects)
+        .groupBy("step", "chunk_no", part_no.alias("part_no"))
+        .agg(splice_array(F.sort_array(F.collect_list(F.struct("item_no", text.alias("text"))))["text"]).alias("content"))
+        .withColumn(
+            "payload",
+            splice_object(organisationUnitGroups=F.when(is_group, content), organisationUnits=F.when(~is_group, content)),
+        )
+    )
+
+
+def hierarchy_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    roots: Sequence[str] = (),
+    target_dir: str | None = None,
+    force: bool = False,
+    chunk_size: int = 50,
+) -> DataFrame:
+    """Post the hierarchy to `metadata_outbox`, one folder per step: groups first, then parents before children.
+
+    `roots` limits level 1 to these uids. `target_dir` holds the receiving server's own `org_units`;
+    if it has facilities already, nothing is sent unless `force` is set. Returns the objects sent.
+    """
+    units = read_table(spark, data_dir, "org_units")
+    if target_dir and not force and _has_facilities(read_table(spark, target_dir, "org_units")):
+        units = units.limit(0)
+    objects = objects_to_send(units, roots, chunk_size)
+    outbox = output_folder(spark, output_dir) / "metadata_outbox"
+    post_payloads(chunk_payloads(objects), outbox, ["step", "chunk_no", "part_no"], folder_by=["step"])
+    return objects.select("step", "item_no", "chunk_no", "uid", "name", "short_name", "code", "opening_date", "parent_uid")
+
+
+def _has_facilities(units: DataFrame) -> bool:
+    return not units.where(F.col("hierarchy_level") == FACILITY_LEVEL).isEmpty()
+
+
+def _quoted_if_filled(column: str) -> Column:
+    return quote(non_empty(F.col(column)))
+
+
+def _parent_link() -> Column:
+    return F.when(F.col("parent_uid").isNotNull(), render(record(id=F.col("parent_uid"))))

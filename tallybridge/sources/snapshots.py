@@ -1,0 +1,49 @@
+"""Snapshots: saved replies of the budget system, each holding the records of one operation."""
+
+from collections.abc import Collection
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallybridge.functions import variants
+from tallybridge.operators.expand import compute_once, unnest, with_json
+from tallybridge.sources.tables import read_landed
+
+
+def read_snapshots(spark: SparkSession, data_dir: str, operations: Collection[str] | None = None) -> DataFrame:
+    """The landed snapshots of some operations, or of all, opened by `open_snapshots`."""
+    files = read_landed(spark, data_dir, "snapshot")
+    return open_snapshots(files if operations is None else files.where(F.col("operation").isin(*operations)))
+
+
+def open_snapshots(files: DataFrame) -> DataFrame:
+    """Add `records`, an array of variants, and `reason`, which says why a file has none.
+
+    Some writers keep the reply's `data` envelope and others save what is inside it. Both are read.
+    """
+
+    def records_in(envelope: str) -> Column:
+        return variants.elements(F.try_element_at(variants.members(F.col("document"), envelope), F.col("operation")))
+
+    return with_records(with_json(files, "content"), F.coalesce(records_in("data"), records_in("")))
+
+
+def open_lists(files: DataFrame) -> DataFrame:
+    """Add `records` and `reason` to files whose whole content is a JSON array."""
+    return with_records(with_json(files, "content"), variants.elements(F.col("document")))
+
+
+def with_records(parsed: DataFrame, records: Column) -> DataFrame:
+    """Replace a file's parsed `document` by its `records` and the `reason` why there are none."""
+    reason = F.when(F.col("document").isNull(), "not_json").when(F.col("records").isNull(), "no_record_list")
+    return compute_once(parsed, records=records).withColumn("reason", reason).drop("document")
+
+
+def each_record(opened: DataFrame) -> DataFrame:
+    """One row per `record` of opened files, numbered by `record_no`."""
+    return unnest(opened, F.col("records"), "record_no", "record").drop("records", "content", "reason")
+
+
+def requested_year() -> Column:
+    """The fiscal year that a snapshot was fetched for."""
+    return variants.string(variants.parse(F.col("variables")), "fiscalYear")

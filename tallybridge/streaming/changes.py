@@ -1,0 +1,54 @@
+"""Scheduled pulls of the change feed, each resuming where the last one ended."""
+
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallybridge.sources.schemas import SCHEMAS
+from tallybridge.sources.streams import FILES_PER_BATCH, read_stream
+from tallybridge.sources.tables import read_table
+from tallybridge.storage.folders import Folder, fresh_folder, output_folder
+from tallybridge.storage.ledgers import append_new, range_of, read_ledger
+from tallybridge.streaming.runner import run_stream
+
+CHANGE = ["event_id", "ts", "event_type"]
+
+
+def land_changes(batch: DataFrame, output: Folder, window: timedelta) -> None:
+    """Add a batch's new changes to `changes` under their window, and those without a time to `untimed_changes`."""
+    changes, is_timed = batch.distinct(), F.col("ts").isNotNull()
+    window_start = F.window("ts", f"{window.total_seconds()} seconds")["start"]
+    timed = changes.where(is_timed).withColumn("window_start", window_start)
+    append_new(timed, output / "changes", CHANGE, within=range_of(batch, "ts"))
+    append_new(changes.where(~is_timed), output / "untimed_changes", CHANGE, within=~is_timed)
+
+
+def pull_changes(
+    spark: SparkSession,
+    inbox_dir: str,
+    output_dir: str | None = None,
+    *,
+    window: timedelta = timedelta(minutes=15),
+    files_per_batch: int = FILES_PER_BATCH,
+) -> DataFrame:
+    """Land what is new in the feed's inbox and stop. Returns all landed changes, counted per window and kind."""
+    output = output_folder(spark, output_dir)
+    feed = read_stream(spark, inbox_dir, "events", files_per_batch)
+    run_stream(feed, lambda batch: land_changes(batch, output, window), output / "pull_progress")
+    return (
+        read_ledger(output / "changes", f"{SCHEMAS['events']}, window_start timestamp_ntz")
+        .groupBy("window_start", F.col("event_type").alias("kind"))
+        .agg(F.count("*").alias("n_changes"), F.max("ts").alias("last_ts"))
+    )
+
+
+def stream_change_pull(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pull the stored feed in two runs: its older part, and then the rest."""
+    feed = read_table(spark, data_dir, "events")
+    is_older = F.col("event_id") <= F.lit(feed.agg(F.avg("event_id")).first()[0])
+    inbox, output = fresh_folder(spark).path, fresh_folder(spark).path
+    for arrived in (is_older, ~is_older):
+        feed.where(arrived).write.mode("append").parquet(inbox)
+        windows = pull_changes(spark, inbox, output)
+    return windows

@@ -1,0 +1,77 @@
+"""The indicator sync as a daemon that keeps a store of current values and comments."""
+
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallybridge.plans.budget.indicators import STANDARD_COMBOS, IndicatorCombos, indicator_values, map_indicators
+from tallybridge.plans.mappings.lookups import require_no_clash
+from tallybridge.settings import SYNC_INSTANCE, SYNC_SOURCE
+from tallybridge.sources.streams import FILES_PER_BATCH, read_stream, replay_inbox
+from tallybridge.storage.folders import checkpoint, output_folder
+from tallybridge.storage.ledgers import no_rows
+from tallybridge.storage.quarantine import quarantine_rows
+from tallybridge.storage.tables import Table
+from tallybridge.streaming.mappings import LiveMappings
+from tallybridge.streaming.runner import run_stream
+
+CELL = ["org_unit", "data_element", "period", "category_option"]
+KINDS = ("value", "comment")
+
+_WRITE = "struct<pulled_at: timestamp_ntz, row_id: bigint, text: string>"
+STORE_SCHEMA = ", ".join([*(f"{name} string" for name in CELL), *(f"{kind} {_WRITE}" for kind in KINDS)])
+
+
+def changed_cells(values: DataFrame, stored: DataFrame) -> DataFrame:
+    """The new state of the cells that indicator values write to.
+
+    A cell's value and its comment each remember the pull that they came from, and the greater pull
+    wins. Taking a maximum is unaffected by order and repetition.
+    """
+
+    def latest(writes: DataFrame) -> DataFrame:
+        return writes.groupBy(*CELL).agg(*(F.max(kind).alias(kind) for kind in KINDS))
+
+    def write(kind: str) -> Column:
+        return F.when(F.col("kind") == kind, F.struct("pulled_at", "row_id", "text")).alias(kind)
+
+    incoming = values.select(*CELL, *map(write, KINDS))
+    return latest(stored.join(incoming.select(*CELL).distinct(), CELL, "left_semi").unionByName(incoming))
+
+
+def run_indicator_sync(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: timedelta | None = None,
+    instance: str = SYNC_INSTANCE,
+    source: str = SYNC_SOURCE,
+    combos: IndicatorCombos = STANDARD_COMBOS,
+) -> DataFrame:
+    """Upsert the indicator rows that land in an inbox into the table `indicator_values`, and return it.
+
+    The mappings in `data_dir` are followed as they change. Skipped rows go to `quarantine`.
+    """
+    output = output_folder(spark, output_dir)
+    store, empty = Table(output / "indicator_values", CELL), no_rows(spark, STORE_SCHEMA)
+    mappings = LiveMappings(spark, data_dir, partial(require_no_clash, source=source))
+
+    def handle(batch: DataFrame) -> None:
+        mapped = checkpoint(map_indicators(batch, mappings.current(), instance, source))
+        quarantine_rows(mapped, output, "row_id", batch.columns)
+        store.upsert(changed_cells(indicator_values(mapped, combos), store.read(empty)))
+
+    pulls = read_stream(spark, inbox_dir, "indicator_projections", files_per_batch)
+    run_stream(pulls, handle, output / "indicator_progress", interval)
+    return store.read(empty).selectExpr(*CELL, "value.text AS value", "comment.text AS comment", "value.row_id")
+
+
+def stream_indicator_sync(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stored indicator rows through the daemon."""
+    inbox, files_per_batch = replay_inbox(spark, data_dir, "indicator_projections")
+    return run_indicator_sync(spark, data_dir, inbox_dir=inbox, files_per_batch=files_per_batch)

@@ -1,0 +1,69 @@
+"""Continuous intake: arriving submissions are checked and converted to value sets."""
+
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallybridge.plans.mappings.lookups import Scheme, value_key_lookup
+from tallybridge.plans.submissions.intake import SUBMISSION_KEY, intake_entries, rejects
+from tallybridge.plans.submissions.requests import QUEUED, check_requests, queued, without_copies
+from tallybridge.plans.submissions.value_sets import set_payloads, value_sets
+from tallybridge.settings import RUN_TIME
+from tallybridge.sources.streams import FILES_PER_BATCH, read_stream, replay_inbox
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
+from tallybridge.storage.ledgers import append_new, range_of, read_ledger
+from tallybridge.streaming.mappings import LiveMappings
+from tallybridge.streaming.runner import run_stream
+
+
+def take_in(batch: DataFrame, keys: DataFrame, output: Folder, complete_date: date) -> None:
+    """Add a batch's submissions to `payloads`, `rejects` and `status_events`, unless they are there already.
+
+    The outputs themselves tell which submissions have been seen, so that no state grows in memory.
+    The status comes last: a submission that has one also has its payload or reject.
+    """
+    checked = check_requests(without_copies(batch))
+    checked = checkpoint(checked.withColumn("body", F.when(F.col("status") != QUEUED, F.col("body"))))
+    ids = range_of(checked, "submission_id")
+    outputs = {
+        "payloads": set_payloads(value_sets(queued(checked), keys, complete_date)),
+        "rejects": rejects(checked),
+        "status_events": intake_entries(checked).drop("body", "errors"),
+    }
+    for name, rows in outputs.items():
+        append_new(rows, output / name, SUBMISSION_KEY, within=ids)
+
+
+def run_intake(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    inbox_dir: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: timedelta | None = None,
+    scheme: Scheme = "code",
+    complete_date: date | None = None,
+) -> DataFrame:
+    """Take in the submissions that land in an inbox, and return the status of all seen so far.
+
+    The mappings in `data_dir` are followed as they change. Without a `complete_date`, each set
+    carries the day on which it is converted.
+    """
+    output, mappings = output_folder(spark, output_dir), LiveMappings(spark, data_dir)
+
+    def handle(batch: DataFrame) -> None:
+        take_in(batch, value_key_lookup(mappings.current(), scheme), output, complete_date or date.today())
+
+    run_stream(read_stream(spark, inbox_dir, "submissions", files_per_batch), handle, output / "intake_progress", interval)
+    statuses = read_ledger(
+        output / "status_events", "submission_id bigint, status string, org_unit string, period string, data_set string"
+    )
+    return statuses.join(read_ledger(output / "payloads", "submission_id bigint, n_values int"), SUBMISSION_KEY, "left")
+
+
+def stream_submission_intake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stored submissions through continuous intake."""
+    inbox, files_per_batch = replay_inbox(spark, data_dir, "submissions")
+    return run_intake(spark, data_dir, inbox_dir=inbox, files_per_batch=files_per_batch, complete_date=RUN_TIME.date())

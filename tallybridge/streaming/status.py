@@ -1,0 +1,124 @@
+"""Watching deliveries: each submission's current status, and those whose result is overdue.
+
+Both jobs keep one small state entry per key for good, because any row may still be late or
+redelivered. At scale, run them with Spark's RocksDB state store.
+"""
+
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tallybridge.functions.dates import instant
+from tallybridge.plans.submissions.requests import check_requests, queued
+from tallybridge.sources.streams import FILES_PER_BATCH, read_stream, replay_inbox
+from tallybridge.storage.folders import output_folder
+from tallybridge.storage.ledgers import no_rows
+from tallybridge.storage.tables import Table
+from tallybridge.streaming.runner import run_stream
+
+
+def current_statuses(events: DataFrame) -> DataFrame:
+    """Each submission's last event by time, and its numbers of distinct events and retries."""
+    return (
+        events.select("event_id", "submission_id", "event_at", "kind", "status")
+        .dropDuplicates(["event_id"])
+        .groupBy("submission_id")
+        .agg(
+            F.max(F.struct("event_at", "event_id", "status")).alias("last"),
+            F.count("*").alias("n_events"),
+            F.count_if(F.col("kind") == "retry").alias("retry_count"),
+        )
+        .selectExpr(
+            "submission_id",
+            "last.status",
+            "last.event_id AS last_event_id",
+            "last.event_at AS last_event_at",
+            "n_events",
+            "retry_count",
+        )
+    )
+
+
+def answer_times(submissions: DataFrame, events: DataFrame, allowance: timedelta) -> DataFrame:
+    """Each submission's `deadline` and first result; `state` is 'late' or 'unanswered', or null if neither.
+
+    The two streams are united and reduced by minimum and maximum, not joined. Copies then change nothing,
+    either side may come first, and the state is one row per submission however many events it has.
+    """
+    receipts = queued(check_requests(submissions)).select("submission_id", "sender", "received_at")
+    results = events.where(F.col("kind") == "result").select("submission_id", "event_at")
+    deadline, first_result = F.col("deadline"), F.col("first_result_at")
+    state = F.when(deadline.isNotNull() & first_result.isNull(), "unanswered").when(first_result > deadline, "late")
+    return (
+        receipts.unionByName(results, allowMissingColumns=True)
+        .groupBy("submission_id")
+        .agg(
+            F.max("sender").alias("sender"),
+            F.max("received_at").alias("received_at"),
+            F.min("event_at").alias("first_result_at"),
+        )
+        .withColumn("deadline", F.col("received_at") + F.make_dt_interval(secs=F.lit(allowance.total_seconds())))
+        .withColumn("state", state)
+    )
+
+
+def run_status(
+    spark: SparkSession,
+    inbox_dir: str,
+    output_dir: str | None = None,
+    *,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: timedelta | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Upsert the submissions that arriving events change into the table `submission_status`, and return it."""
+    output = output_folder(spark, output_dir)
+    table = Table(output / "submission_status", ["submission_id"])
+    statuses = current_statuses(read_stream(spark, inbox_dir, "submission_events", files_per_batch))
+    run_stream(statuses, table.upsert, output / "status_progress", interval, state_partitions)
+    return table.read(no_rows(spark, statuses.schema))
+
+
+def run_overdue_watch(
+    spark: SparkSession,
+    submission_inbox_dir: str,
+    event_inbox_dir: str,
+    output_dir: str | None = None,
+    *,
+    allowance: timedelta = timedelta(minutes=15),
+    as_of: datetime | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
+    interval: timedelta | None = None,
+    state_partitions: int | None = None,
+) -> DataFrame:
+    """Keep the table `overdue` of valid submissions without a timely result, and return those due by `as_of`.
+
+    An entry is withdrawn when a timely result turns up after all. Without `as_of`, every deadline has passed.
+    """
+    output = output_folder(spark, output_dir)
+    table = Table(output / "overdue", ["submission_id"])
+    watched = answer_times(
+        read_stream(spark, submission_inbox_dir, "submissions", files_per_batch),
+        read_stream(spark, event_inbox_dir, "submission_events", files_per_batch),
+        allowance,
+    )
+
+    def handle(changed: DataFrame) -> None:
+        table.upsert(changed, delete=F.col("state").isNull())
+
+    run_stream(watched, handle, output / "overdue_progress", interval, state_partitions)
+    overdue = table.read(no_rows(spark, watched.schema))
+    return (overdue.where(F.col("deadline") < instant(as_of)) if as_of else overdue).drop("deadline")
+
+
+def stream_submission_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stored delivery events through the status stream."""
+    inbox, n_files = replay_inbox(spark, data_dir, "submission_events")
+    return run_status(spark, inbox, files_per_batch=n_files, state_partitions=n_files)
+
+
+def stream_overdue_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stored submissions and events through the watch for overdue results."""
+    inboxes, n_files = zip(*(replay_inbox(spark, data_dir, name) for name in ("submissions", "submission_events")))
+    return run_overdue_watch(spark, *inboxes, files_per_batch=max(n_files), state_partitions=max(n_files))
