@@ -2,7 +2,7 @@
 
 import json
 import operator
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -39,6 +39,16 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def places_where(conditions: Iterable[Column]) -> Column:
+    """The positions, from 0, of the conditions that hold. Unlike `filter`, this stays in generated code."""
+    return F.array_remove(F.array(*(F.when(held, place).otherwise(-1) for place, held in enumerate(conditions))), -1)
+
+
+def pick(options: Sequence[str] | Sequence[int], place: Column) -> Column:
+    """The entry of a small fixed list at a position from 0."""
+    return constant(options, "array<string>" if isinstance(options[0], str) else "array<int>")[place]
+
+
 def or_no_entries(array: Column) -> Column:
     """The array, or an empty one in place of null."""
     return F.coalesce(array, F.array())

@@ -11,9 +11,6 @@ PERIOD_PATTERN = r"\d{4}(?:\d\d|\d{4}|Q[1-4]|S[12]|W(?:0?[1-9]|[1-4]\d|5[0-3])|B
 # The quarter number that stands for the fiscal year as a whole.
 WHOLE_YEAR = 0
 
-# How the target names the whole fiscal year and its four quarters.
-_PERIOD_SUFFIXES = ("July", "Q3", "Q4", "Q1", "Q2")
-
 
 def clean_fiscal_year(text: Column) -> Column:
     """The fiscal year without spaces; null unless it then reads A-B, A/B or A with four-digit years."""
@@ -21,7 +18,8 @@ def clean_fiscal_year(text: Column) -> Column:
     return F.when(matches(compact, r"\d{4}(?:[-/]\d{4})?"), compact)
 
 
-def fiscal_period(fiscal_year: Column, quarter: Column) -> Column:
-    """The period of a clean fiscal year's quarter: for 2025-2026, 1 is 2025Q3 and `WHOLE_YEAR` 2025July."""
-    year = F.substring(fiscal_year, F.when(quarter <= 2, 1).otherwise(-4), 4)
-    return F.concat(year, F.elt(quarter + 1, *map(F.lit, _PERIOD_SUFFIXES)))
+def fiscal_periods(fiscal_year: Column) -> Column:
+    """A clean fiscal year's periods, indexed by quarter: 2025-2026 gives 2025July, 2025Q3, 2025Q4, 2026Q1, 2026Q2."""
+    first, second = F.substring(fiscal_year, 1, 4), F.substring(fiscal_year, -4, 4)
+    parts = ((first, "July"), (first, "Q3"), (first, "Q4"), (second, "Q1"), (second, "Q2"))
+    return F.array(*(F.concat(year, F.lit(suffix)) for year, suffix in parts))

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tallybridge.functions.expressions import bind, look_up
 from tallybridge.functions.numbers import decimal_text
 
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 # JSON kinds by the first three letters of the type that Spark gives a variant.
 _KINDS = {
     "OBJ": "object",
@@ -25,14 +27,11 @@ _KINDS = {
 
 def parse(text: Column) -> Column:
     """The text as a variant; null unless all of it is one strict JSON value."""
-
-    def length_closed_by(suffix: str) -> Column:
-        return F.json_array_length(F.concat(F.lit("["), text, F.lit(suffix)))
-
-    # `try_parse_json` ignores whatever follows the first value. Inside brackets such a rest is either
-    # an error, a further element, or closes the array early so that an appended element is lost.
-    nothing_follows = (length_closed_by("]") == 1) & (~text.contains("]") | (length_closed_by(",0]") == 2))
-    return F.when(nothing_follows, F.try_parse_json(text))
+    # Spark's parsers ignore whatever follows the first value. So the text goes into an array, followed
+    # by its own hash, which it cannot contain: the hash comes out second only if nothing else does.
+    seal = F.xxhash64(text).cast("string")
+    framed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<variant>", _STRICT)
+    return bind(framed, lambda pair: F.when(F.to_json(F.get(pair, 1)) == seal, pair[0]))
 
 
 def kind(value: Column) -> Column:

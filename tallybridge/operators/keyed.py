@@ -38,5 +38,8 @@ def _pick(
     # An aggregate, unlike a window, is reduced to one candidate per key and task before the shuffle.
     others = F.struct(*(name for name in rows.columns if name not in keys))
     picked = choose(others, F.struct(*order)).alias("_picked")
-    grouped = rows.groupBy(*keys).agg(picked, *(total.alias(name) for name, total in totals.items()))
+    # Spark sorts for this aggregate and settles most comparisons on the first key alone. A hash of all
+    # keys is a far better first key than a column with few values.
+    sort_aid = [F.xxhash64(*keys)] if len(keys) > 1 else []
+    grouped = rows.groupBy(*sort_aid, *keys).agg(picked, *(total.alias(name) for name, total in totals.items()))
     return grouped.select(*keys, "_picked.*", *totals)

@@ -12,22 +12,34 @@ from tallybridge.storage.folders import checkpoint
 
 
 def number_rows(
-    rows: DataFrame, order: Sequence[Column | str], *, within: Sequence[str] = (), name: str = "item_no"
+    rows: DataFrame,
+    order: Sequence[Column | str],
+    *,
+    within: Sequence[str] = (),
+    name: str = "item_no",
+    n_items: Column | None = None,
 ) -> DataFrame:
     """Number the rows from 1 in `order`, which must have no ties, starting anew for each `within` group.
 
+    If each row stands for `n_items`, a small positive count, it gets the number of its last item.
+
     `row_number` would sort a whole group in one task. Here the rows are cut into sorted ranges of even
     size, each task counts its own, and only the counts, one per range and group, are summed up in order.
     """
-    ranges = rows.repartitionByRange(*within, *order).sortWithinPartitions(*within, *order)
-    # Range bounds come from a sample, so the ranges must be fixed before they are read twice.
-    placed = checkpoint(
-        ranges.withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+    n_items = F.lit(1) if n_items is None else n_items
+    counted = (
+        rows.repartitionByRange(*within, *order)
+        .sortWithinPartitions(*within, *order)
+        .withColumn("_items", F.explode(F.sequence(F.lit(1), n_items)))
+        .withColumns({"_range": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+        .where(F.col("_items") == n_items)
     )
-    runs = placed.groupBy("_range", *within).agg(F.count("*").alias("_rows"), F.max("_position").alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_range"))
+    # Range bounds come from a sample, so the ranges must be fixed before they are read twice.
+    placed = checkpoint(counted)
+    runs = placed.groupBy("_range", *within).agg(F.sum("_items").alias("_items"), F.max("_position").alias("_last"))
+    items_so_far = F.sum("_items").over(Window.partitionBy(*within).orderBy("_range"))
     run = F.struct("_range", *within)
-    shifts = runs.select(run.alias("_run"), (rows_so_far - F.col("_last")).alias("_shift"))
+    shifts = runs.select(run.alias("_run"), (items_so_far - F.col("_last")).alias("_shift"))
     numbered = placed.withColumn("_run", run).join(shifts, "_run", "left")
     return numbered.select(*rows.columns, (F.col("_position") + F.col("_shift")).alias(name))
 

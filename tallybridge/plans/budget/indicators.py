@@ -1,14 +1,15 @@
 """The indicator sync: quarterly figures, their reasons and the year's target become data values."""
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge import settings
-from tallybridge.functions.expressions import equal_to
+from tallybridge.functions.expressions import equal_to, pick, places_where
 from tallybridge.functions.json_text import record, render
-from tallybridge.functions.periods import WHOLE_YEAR, fiscal_period
+from tallybridge.functions.periods import WHOLE_YEAR, fiscal_periods
 from tallybridge.functions.text import fold_key
 from tallybridge.operators.expand import compute_once, unnest, unnest_batches
 from tallybridge.operators.keyed import lookup
@@ -30,6 +31,24 @@ SLOTS = (
 )
 
 
+class Output(NamedTuple):
+    """Something that a row may send: the column `text`, if both it and the column `figure` are filled."""
+
+    slot: str
+    quarter: int
+    kind: str
+    figure: str
+    text: str
+
+
+OUTPUTS = tuple(
+    Output(slot, quarter, kind, figure, text)
+    for slot, quarter, figure, reason in SLOTS
+    for kind, text in (("comment", reason), ("value", figure))
+    if text
+)
+
+
 @dataclass(frozen=True)
 class IndicatorCombos:
     """Where the target files indicator values."""
@@ -58,40 +77,28 @@ def map_indicators(
 
 def indicator_values(mapped: DataFrame, combos: IndicatorCombos = STANDARD_COMBOS) -> DataFrame:
     """One row of kind 'value' per filled slot, preceded by one of kind 'comment' if a reason is given."""
-    entry = F.col("entry")
-    filing = _filing(entry, combos)
-    return unnest(mapped.where(F.col("reason").isNull()), _filled_entries(), "seq", "entry").select(
-        "row_id",
-        "seq",
-        "entry.slot",
-        "entry.kind",
-        "org_unit",
-        "data_element",
-        *(value.alias(name) for name, value in filing.items()),
-        "entry.text",
-        "pulled_at",
-    )
+    fields = _output_at(F.col("place"), combos)
+    values = unnest(_reporting_rows(mapped), F.col("places"), "seq", "place")
+    return values.withColumns(fields).select("row_id", "seq", *fields, "pulled_at")
 
 
 def row_payloads(mapped: DataFrame, combos: IndicatorCombos, batch_size: int) -> DataFrame:
     """The usable rows' values and comments as JSON, one `payload` per source row and batch."""
 
-    def data_value(entry: Column) -> Column:
-        filing = _filing(entry, combos)
+    def wire_form(place: Column) -> Column:
+        fields = _output_at(place, combos)
         return record(
-            dataElement=F.col("data_element"),
-            period=filing["period"],
-            orgUnit=F.col("org_unit"),
-            categoryOptionCombo=filing["option_combo"],
-            categoryCombo=filing["category_combo"],
-            categoryOption=filing["category_option"],
-            value=F.when(entry["kind"] == "value", entry["text"]),
-            comment=F.when(entry["kind"] == "comment", entry["text"]),
+            dataElement=fields["data_element"],
+            period=fields["period"],
+            orgUnit=fields["org_unit"],
+            categoryOptionCombo=fields["option_combo"],
+            categoryCombo=fields["category_combo"],
+            categoryOption=fields["category_option"],
+            **{kind: F.when(fields["kind"] == kind, fields["text"]) for kind in ("value", "comment")},
         )
 
-    rows = compute_once(mapped.where(F.col("reason").isNull()), entries=_filled_entries())
-    payload = render(record(dataValues=F.transform("entries", data_value)))
-    return unnest_batches(rows, "entries", batch_size).select("row_id", "batch_no", payload.alias("payload"))
+    payload = render(record(dataValues=F.transform("places", wire_form))).alias("payload")
+    return unnest_batches(_reporting_rows(mapped), "places", batch_size).select("row_id", "batch_no", payload)
 
 
 def read_checked_mappings(spark: SparkSession, data_dir: str, source: str = settings.SYNC_SOURCE) -> DataFrame:
@@ -126,21 +133,26 @@ def indicator_sync(
     return indicator_values(mapped, combos).drop("pulled_at")
 
 
-def _filled_entries() -> Column:
-    """A row's non-empty texts as structs of `slot`, `quarter`, `kind` and `text`. A reason needs its figure."""
-    entries = (
-        F.expr(f"struct('{slot}' AS slot, {quarter} AS quarter, '{kind}' AS kind, if({figure} != '', {text}, '') AS text)")
-        for slot, quarter, figure, reason in SLOTS
-        for kind, text in (("comment", reason), ("value", figure))
-        if text
+def _reporting_rows(mapped: DataFrame) -> DataFrame:
+    """The usable rows with their `texts` and `periods` as arrays, and the `places` of the outputs that they have."""
+    return compute_once(
+        mapped.where(F.col("reason").isNull()),
+        texts=F.array(*(output.text for output in OUTPUTS)),
+        periods=fiscal_periods(F.col("clean_year")),
+        places=places_where((F.col(output.figure) != "") & (F.col(output.text) != "") for output in OUTPUTS),
     )
-    return F.filter(F.array(*entries), lambda entry: entry["text"] != "")
 
 
-def _filing(entry: Column, combos: IndicatorCombos) -> dict[str, Column]:
+def _output_at(place: Column, combos: IndicatorCombos) -> dict[str, Column]:
+    quarter = pick([output.quarter for output in OUTPUTS], place)
     return {
-        "period": fiscal_period(F.col("clean_year"), entry["quarter"]),
+        "slot": pick([output.slot for output in OUTPUTS], place),
+        "kind": pick([output.kind for output in OUTPUTS], place),
+        "org_unit": F.col("org_unit"),
+        "data_element": F.col("data_element"),
+        "period": F.col("periods")[quarter],
         "option_combo": F.lit(combos.option_combo),
-        "category_combo": F.lit(combos.category_combo),
-        "category_option": F.when(entry["slot"] == "target", combos.target_option).otherwise(combos.actual_option),
+        "category_combo": F.lit(combos.category_combo).cast("string"),
+        "category_option": F.when(quarter == WHOLE_YEAR, combos.target_option).otherwise(combos.actual_option),
+        "text": F.col("texts")[place],
     }

@@ -1,14 +1,15 @@
 """The outturn sync: wide budget lines become quarterly and annual data values."""
 
 from collections.abc import Mapping
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions.expressions import chunk_no, equal_to, look_up
-from tallybridge.functions.json_text import record, render
+from tallybridge.functions.expressions import chunk_no, equal_to, pick, places_where
+from tallybridge.functions.json_text import record, render, splice_array, splice_object
 from tallybridge.functions.numbers import integer_text, is_finite
-from tallybridge.functions.periods import WHOLE_YEAR, clean_fiscal_year, fiscal_period
+from tallybridge.functions.periods import WHOLE_YEAR, clean_fiscal_year, fiscal_periods
 from tallybridge.operators.expand import compute_once, unnest, unnest_batches
 from tallybridge.operators.keyed import lookup
 from tallybridge.operators.numbering import number_rows
@@ -20,10 +21,19 @@ from tallybridge.storage.ledgers import post_payloads
 from tallybridge.storage.quarantine import quarantine_rows
 from tallybridge.storage.tables import publish
 
-# The amounts of a budget line in sending order, as (column, measure, fiscal quarter).
+
+class Amount(NamedTuple):
+    """An amount column of a budget line."""
+
+    column: str
+    measure: str
+    quarter: int
+
+
+# In sending order.
 AMOUNTS = (
-    *((f"q{quarter}_{measure}", measure, quarter) for quarter in (1, 2, 3, 4) for measure in ("expenditure", "release")),
-    ("approved_budget", "approved", WHOLE_YEAR),
+    *(Amount(f"q{n}_{measure}", measure, n) for n in (1, 2, 3, 4) for measure in ("expenditure", "release")),
+    Amount("approved_budget", "approved", WHOLE_YEAR),
 )
 
 # What identifies a data value in the target.
@@ -46,58 +56,67 @@ def with_skip_reason(mapped: DataFrame) -> DataFrame:
     return mapped.withColumn("clean_year", clean_fiscal_year(F.col("fiscal_year"))).withColumn("reason", reason)
 
 
-def reported_amounts() -> Column:
-    """A line's finite, non-zero amounts in sending order, as structs of `measure`, `quarter` and `amount`."""
-    amounts = (F.expr(f"struct('{measure}' AS measure, {n} AS quarter, {name} AS amount)") for name, measure, n in AMOUNTS)
-    return F.filter(F.array(*amounts), lambda entry: (entry["amount"] != 0) & is_finite(entry["amount"]))
-
-
-def option_combo(measure: Column, combos: Mapping[str, str], default_combo: str) -> Column:
-    """The measure's configured combo, or the default if it has none or an empty one."""
-    return F.coalesce(look_up({name: uid for name, uid in combos.items() if uid}, measure), F.lit(default_combo))
-
+def reporting_lines(mapped: DataFrame) -> DataFrame:
+    """The usable lines with their `amounts` and `periods` as arrays.
 
-def outturn_values(
-    mapped: DataFrame, combos: Mapping[str, str] = MEASURE_OPTION_COMBOS, default_combo: str = DEFAULT_OPTION_COMBO
-) -> DataFrame:
-    """One data value per reported amount of the usable lines; `seq` numbers those of a line."""
-    entries = unnest(mapped.where(F.col("reason").isNull()), reported_amounts(), "seq", "entry")
-    return entries.withColumns(_value_fields(F.col("entry"), combos, default_combo)).select(
-        "row_id", "seq", "pulled_at", "entry.measure", *CELL, "value"
+    `places` holds the positions of the finite, non-zero amounts, each of which makes a data value.
+    """
+    amounts = [F.col(amount.column) for amount in AMOUNTS]
+    return compute_once(
+        mapped.where(F.col("reason").isNull()),
+        amounts=F.array(*amounts),
+        periods=fiscal_periods(F.col("clean_year")),
+        places=places_where((amount != 0) & is_finite(amount) for amount in amounts),
+    ).select("row_id", "pulled_at", "org_unit", "data_element", "amounts", "periods", "places")
+
+
+def outturn_values(lines: DataFrame, combos: Mapping[str, str] = MEASURE_OPTION_COMBOS) -> DataFrame:
+    """One row per data value of reporting lines; `seq` numbers those of a line. `combos` covers every measure."""
+    place = F.col("place")
+    return (
+        unnest(lines, F.col("places"), "seq", "place")
+        .withColumns({"measure": pick([amount.measure for amount in AMOUNTS], place), **_value_at(place, combos)})
+        .select("row_id", "seq", "pulled_at", "measure", *CELL, "value")
     )
 
 
-def line_payloads(mapped: DataFrame, combos: Mapping[str, str], default_combo: str, batch_size: int) -> DataFrame:
-    """The usable lines' values as JSON, one `payload` per line and batch. Needs no shuffle."""
-
-    def data_value(entry: Column) -> Column:
-        return _wire_form(**_value_fields(entry, combos, default_combo))
-
-    lines = compute_once(mapped.where(F.col("reason").isNull()), entries=reported_amounts())
-    payload = render(record(dataValues=F.transform("entries", data_value)))
-    return unnest_batches(lines, "entries", batch_size).select("row_id", "batch_no", payload.alias("payload"))
+def line_payloads(lines: DataFrame, combos: Mapping[str, str], batch_size: int) -> DataFrame:
+    """One JSON `payload` per reporting line and batch of its values. Needs no shuffle."""
+    payload = render(record(dataValues=_wire_values(combos)))
+    return unnest_batches(lines, "places", batch_size).select("row_id", "batch_no", payload.alias("payload"))
 
 
-def unit_batches(values: DataFrame, batch_size: int) -> DataFrame:
+def unit_batches(lines: DataFrame, combos: Mapping[str, str], batch_size: int) -> DataFrame:
     """Each org unit's values in source order, packed into JSON payloads of `batch_size`.
 
-    A unit may hold any share of the values: no task sees more of it than a range, and no group exceeds a batch.
+    Whole lines are numbered and shuffled, not their values; a line that straddles batches is cut in
+    pieces. A unit may hold any share of the lines: no task sees more of it than one range.
     """
-    numbered = number_rows(values.select("row_id", "seq", *CELL, "value"), ["row_id", "seq"], within=["org_unit"])
-    data_value = _wire_form(F.col("period"), F.col("option_combo"), F.col("value")).alias("data_value")
-    in_order = F.sort_array(F.collect_list(F.struct("item_no", data_value)))["data_value"]
-    return numbered.groupBy("org_unit", chunk_no(F.col("item_no"), batch_size).alias("batch_no")).agg(
-        F.count("*").cast("int").alias("n_values"),
-        F.min("row_id").alias("first_row_id"),
-        F.max("row_id").alias("last_row_id"),
-        render(record(dataValues=in_order)).alias("payload"),
+    n_values, batch_no = F.size("places"), F.col("batch_no")
+    numbered = number_rows(lines.where(n_values > 0).drop("pulled_at"), ["row_id"], within=["org_unit"], n_items=n_values)
+    first_item, last_item = F.col("item_no") - n_values + 1, F.col("item_no")
+    batches = F.sequence(chunk_no(first_item, batch_size), chunk_no(last_item, batch_size))
+    in_batch = F.filter("places", lambda _, index: chunk_no(first_item + index, batch_size) == batch_no)
+    piece = F.struct("row_id", F.btrim(render(_wire_values(combos)), F.lit("[]")).alias("text"))
+    return (
+        numbered.withColumn("batch_no", F.explode(batches))
+        .withColumn("places", in_batch)
+        # Shuffling first moves the amounts, which are a fraction of the size of their JSON.
+        .repartition("org_unit", "batch_no")
+        .groupBy("org_unit", "batch_no")
+        .agg(
+            F.sum(n_values).cast("int").alias("n_values"),
+            F.min("row_id").alias("first_row_id"),
+            F.max("row_id").alias("last_row_id"),
+            splice_object(dataValues=splice_array(F.sort_array(F.collect_list(piece))["text"])).alias("payload"),
+        )
     )
 
 
-def read_outturn_values(spark: SparkSession, data_dir: str, instance: str = SYNC_INSTANCE) -> DataFrame:
-    """The data values of all budget lines in the data folder, under the standard combos."""
+def read_reporting_lines(spark: SparkSession, data_dir: str, instance: str = SYNC_INSTANCE) -> DataFrame:
+    """The reporting lines among all budget lines in the data folder."""
     lines = read_table(spark, data_dir, "budget_outturns", spread=True)
-    return outturn_values(map_budget_lines(lines, read_table(spark, data_dir, "code_mappings"), instance))
+    return reporting_lines(map_budget_lines(lines, read_table(spark, data_dir, "code_mappings"), instance))
 
 
 def outturn_sync(
@@ -114,18 +133,21 @@ def outturn_sync(
 ) -> DataFrame:
     """Turn budget lines into data values and post each line's values to `outbox` in small batches.
 
-    Lines without a unit, an element or a readable fiscal year go to `quarantine`. Returns the values.
+    Lines without a unit, an element or a readable fiscal year go to `quarantine`. A measure that has
+    no entry in `combos`, or an empty one, takes `default_combo`. Returns the values.
     """
-    outturns = read_table(spark, data_dir, "budget_outturns", spread=True)
-    lines = outturns.where(equal_to(fiscal_year=fiscal_year, vote_code=vote))
-    mapped = map_budget_lines(lines, read_table(spark, data_dir, "code_mappings"), instance)
-    payloads = line_payloads(mapped, combos, default_combo, batch_size)
+    wanted = equal_to(fiscal_year=fiscal_year, vote_code=vote)
+    outturns = read_table(spark, data_dir, "budget_outturns", spread=True).where(wanted)
+    mapped = map_budget_lines(outturns, read_table(spark, data_dir, "code_mappings"), instance)
+    lines = reporting_lines(mapped)
+    all_combos = {amount.measure: combos.get(amount.measure) or default_combo for amount in AMOUNTS}
+    payloads = line_payloads(lines, all_combos, batch_size)
 
     output = output_folder(spark, output_dir)
-    quarantine_rows(mapped, output, "row_id", lines.columns)
+    quarantine_rows(mapped, output, "row_id", outturns.columns)
     post_payloads(payloads, output / "outbox", ["row_id", "batch_no"])
     batch_no = chunk_no(F.col("seq"), batch_size).cast("int").alias("batch_no")
-    return outturn_values(mapped, combos, default_combo).select("row_id", "seq", batch_no, "measure", *CELL, "value")
+    return outturn_values(lines, all_combos).select("row_id", "seq", batch_no, "measure", *CELL, "value")
 
 
 def outturn_batch_payloads(
@@ -140,25 +162,31 @@ def outturn_batch_payloads(
 
     New lines shift the batches, so each run is a whole new version in `bulk_outbox`.
     """
-    batches = checkpoint(unit_batches(read_outturn_values(spark, data_dir, instance), batch_size))
+    batches = checkpoint(unit_batches(read_reporting_lines(spark, data_dir, instance), MEASURE_OPTION_COMBOS, batch_size))
     outbox = output_folder(spark, output_dir) / "bulk_outbox"
     publish(outbox, lambda version: post_payloads(batches, version, ["org_unit", "batch_no"]))
     return batches
 
 
-def _value_fields(entry: Column, combos: Mapping[str, str], default_combo: str) -> dict[str, Column]:
+def _value_at(place: Column, combos: Mapping[str, str]) -> dict[str, Column]:
     return {
-        "period": fiscal_period(F.col("clean_year"), entry["quarter"]),
-        "option_combo": option_combo(entry["measure"], combos, default_combo),
-        "value": integer_text(entry["amount"]),
+        "period": F.col("periods")[pick([amount.quarter for amount in AMOUNTS], place)],
+        "option_combo": pick([combos[amount.measure] for amount in AMOUNTS], place),
+        "value": integer_text(F.col("amounts")[place]),
     }
 
 
-def _wire_form(period: Column, option_combo: Column, value: Column) -> Column:
-    return record(
-        dataElement=F.col("data_element"),
-        attributeOptionCombo=option_combo,
-        period=period,
-        orgUnit=F.col("org_unit"),
-        value=value,
-    )
+def _wire_values(combos: Mapping[str, str]) -> Column:
+    """The data values at a line's `places`, under the target's field names."""
+
+    def wire_form(place: Column) -> Column:
+        fields = _value_at(place, combos)
+        return record(
+            dataElement=F.col("data_element"),
+            attributeOptionCombo=fields["option_combo"],
+            period=fields["period"],
+            orgUnit=F.col("org_unit"),
+            value=fields["value"],
+        )
+
+    return F.transform("places", wire_form)

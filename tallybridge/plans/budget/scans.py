@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from tallybridge.functions import variants
 from tallybridge.functions.expressions import equal_to, look_up
 from tallybridge.functions.numbers import integer_text, is_finite
-from tallybridge.functions.periods import WHOLE_YEAR, fiscal_period
-from tallybridge.functions.text import fold_key
+from tallybridge.functions.periods import WHOLE_YEAR, fiscal_periods
+from tallybridge.functions.text import first_non_empty, fold_key
 from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import last_per_key
-from tallybridge.plans.budget.outturns import map_budget_lines, option_combo
+from tallybridge.plans.budget.outturns import map_budget_lines
 from tallybridge.settings import DEFAULT_OPTION_COMBO, MEASURE_OPTION_COMBOS, SYNC_INSTANCE
 from tallybridge.sources.snapshots import each_record, read_snapshots, requested_year
 from tallybridge.sources.tables import read_table
@@ -172,8 +172,8 @@ def outturn_pattern_values(
         "measure",
         "org_unit",
         "data_element",
-        fiscal_period(F.col("clean_year"), F.col("quarter")).alias("period"),
-        option_combo(F.col("measure"), combos, default_combo).alias("option_combo"),
+        fiscal_periods(F.col("clean_year"))[F.col("quarter")].alias("period"),
+        first_non_empty(look_up(combos, F.col("measure")), F.lit(default_combo)).alias("option_combo"),
         integer_text(F.col("amount")).alias("value"),
     )
 

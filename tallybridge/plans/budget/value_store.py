@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.operators.keyed import last_per_key
-from tallybridge.plans.budget.outturns import CELL, read_outturn_values
+from tallybridge.plans.budget.outturns import CELL, outturn_values, read_reporting_lines
 from tallybridge.settings import SYNC_INSTANCE
 from tallybridge.storage.folders import Folder, output_folder
 from tallybridge.storage.tables import Table, fold_into
@@ -33,4 +33,5 @@ def data_value_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, instance: str = SYNC_INSTANCE
 ) -> DataFrame:
     """Merge the outturn values into the data-value store and show which cells were overwritten."""
-    return merge_values(read_outturn_values(spark, data_dir, instance), output_folder(spark, output_dir))
+    values = outturn_values(read_reporting_lines(spark, data_dir, instance))
+    return merge_values(values, output_folder(spark, output_dir))

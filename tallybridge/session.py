@@ -17,6 +17,8 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # A job has more stages than the default of 100 classes, so each stream batch would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark remove a checkpoint once no plan refers to it, which matters to streams.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column expression triples the time to build a plan.

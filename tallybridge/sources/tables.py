@@ -7,24 +7,20 @@ from tallybridge.session import configure
 from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.storage.folders import Folder
 
-# Tables of this size in bytes are worth several tasks, yet may be stored as a single row group.
-_FEW_ROW_GROUPS = range(512 * 1024, 256 * 1024 * 1024)
+# A smaller table is not worth more than one task.
+_MIN_BYTES_TO_SPREAD = 512 * 1024
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
     """Read a table with its declared schema.
 
-    Jobs that do much work per row ask for `spread`. A row group is read by one task, so a small table
-    is then dealt out to all cores. A large one has enough row groups and is not shuffled.
+    Jobs that do much work per row ask for `spread`. A row group is read by one task, so a table with
+    only a few is then dealt out to all cores. Any larger one is left as it is read.
     """
     location = Folder(spark, data_dir) / f"{name}.parquet"
     rows = configure(spark).read.schema(SCHEMAS[name]).parquet(location.path)
-    if spread:
-        n_files, n_bytes = location.usage()
-        n_cores = spark.sparkContext.defaultParallelism
-        if n_files < n_cores and n_bytes in _FEW_ROW_GROUPS:
-            return rows.repartition(n_cores)
-    return rows
+    n_cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(n_cores) if spread and _idles_cores(location, n_cores) else rows
 
 
 def read_landed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
@@ -36,3 +32,9 @@ def shaped_like(rows: DataFrame, table: DataFrame) -> DataFrame:
     """The rows with exactly the table's columns; those that they lack are null."""
     absent = (column for column in table.schema if column.name not in rows.columns)
     return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent}).select(table.columns)
+
+
+def _idles_cores(location: Folder, n_cores: int) -> bool:
+    """Whether reading a table of some size would keep less than half of the cores busy."""
+    n_files, n_bytes = location.usage()
+    return n_bytes >= _MIN_BYTES_TO_SPREAD and 2 * n_files < n_cores and 2 * location.n_row_groups() < n_cores

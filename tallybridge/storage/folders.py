@@ -35,6 +35,13 @@ class Folder:
         summary = file_system.getContentSummary(path)
         return summary.getFileCount(), summary.getLength()
 
+    def n_row_groups(self) -> int:
+        """The number of row groups in the Parquet files at this location. Reads the footer of each."""
+        file_system, path = self._locate()
+        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        footers = reader.readAllFootersInParallel(file_system.getConf(), file_system.getFileStatus(path))
+        return sum(footers.get(index).getParquetMetadata().getBlocks().size() for index in range(footers.size()))
+
     def listing(self) -> list[tuple[str, int, int]]:
         """The name, size and modification time of this file, or of each entry of this folder."""
         file_system, path = self._locate()

@@ -40,10 +40,15 @@ def live_versions(folder: Folder) -> list[Folder]:
 
 @dataclass(frozen=True)
 class Table:
-    """A table in a folder. To take upserts it needs `keys` that identify a row."""
+    """A table in a folder.
+
+    To take upserts it needs `keys` that identify a row. An upserted row replaces the stored one, unless
+    the table has a `combine` function, which reduces rows to one per key whatever their order and repeats.
+    """
 
     folder: Folder
     keys: Sequence[str] = ()
+    combine: Callable[[DataFrame], DataFrame] | None = None
 
     def exists(self) -> bool:
         """Whether anything has been published."""
@@ -51,16 +56,19 @@ class Table:
 
     def read(self, initial: DataFrame | None = None) -> DataFrame:
         """The current rows, which later writes do not affect. Before the first write they are `initial`."""
-        versions = [self.folder.spark.read.parquet(version.path) for version in live_versions(self.folder)]
+        versions = live_versions(self.folder)
         if not versions:
             if initial is None:
                 raise FileNotFoundError(f"no table has been published in {self.folder.path}")
             return initial
-        whole, *upserts = versions
-        if not upserts:
+        whole = self.folder.spark.read.parquet(versions[0].path)
+        if len(versions) == 1:
             return whole
-        numbered = (rows.withColumn("_version", F.lit(number)) for number, rows in enumerate(upserts))
-        changes = reduce(DataFrame.unionByName, numbered)
+        reader = self.folder.spark.read.schema(whole.withColumn("_deleted", F.lit(False)).schema)
+        upserts = (reader.parquet(version.path).withColumn("_version", F.lit(n)) for n, version in enumerate(versions[1:]))
+        changes = reduce(DataFrame.unionByName, upserts)
+        if self.combine:
+            return self.combine(whole.unionByName(changes.select(whole.columns)))
         latest = _surviving(last_per_key(changes, self.keys, ["_version"]).drop("_version"))
         return without_keys(whole, changes, self.keys).unionByName(latest)
 

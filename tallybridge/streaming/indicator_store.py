@@ -3,7 +3,7 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.plans.budget.indicators import STANDARD_COMBOS, IndicatorCombos, indicator_values, map_indicators
@@ -24,21 +24,18 @@ _WRITE = "struct<pulled_at: timestamp_ntz, row_id: bigint, text: string>"
 STORE_SCHEMA = ", ".join([*(f"{name} string" for name in CELL), *(f"{kind} {_WRITE}" for kind in KINDS)])
 
 
-def changed_cells(values: DataFrame, stored: DataFrame) -> DataFrame:
-    """The new state of the cells that indicator values write to.
+def latest_writes(cells: DataFrame) -> DataFrame:
+    """One row per cell, with the value and the comment from its latest pulls.
 
-    A cell's value and its comment each remember the pull that they came from, and the greater pull
-    wins. Taking a maximum is unaffected by order and repetition.
+    Taking a maximum is unaffected by order and repetition, so a batch is stored without reading the store.
     """
+    return cells.groupBy(*CELL).agg(*(F.max(kind).alias(kind) for kind in KINDS))
 
-    def latest(writes: DataFrame) -> DataFrame:
-        return writes.groupBy(*CELL).agg(*(F.max(kind).alias(kind) for kind in KINDS))
 
-    def write(kind: str) -> Column:
-        return F.when(F.col("kind") == kind, F.struct("pulled_at", "row_id", "text")).alias(kind)
-
-    incoming = values.select(*CELL, *map(write, KINDS))
-    return latest(stored.join(incoming.select(*CELL).distinct(), CELL, "left_semi").unionByName(incoming))
+def cell_writes(values: DataFrame) -> DataFrame:
+    """Indicator values as rows of the store, where each text remembers the pull that it came from."""
+    write = F.struct("pulled_at", "row_id", "text")
+    return values.select(*CELL, *(F.when(F.col("kind") == kind, write).alias(kind) for kind in KINDS))
 
 
 def run_indicator_sync(
@@ -58,17 +55,18 @@ def run_indicator_sync(
     The mappings in `data_dir` are followed as they change. Skipped rows go to `quarantine`.
     """
     output = output_folder(spark, output_dir)
-    store, empty = Table(output / "indicator_values", CELL), no_rows(spark, STORE_SCHEMA)
+    store = Table(output / "indicator_values", CELL, combine=latest_writes)
     mappings = LiveMappings(spark, data_dir, partial(require_no_clash, source=source))
 
     def handle(batch: DataFrame) -> None:
         mapped = checkpoint(map_indicators(batch, mappings.current(), instance, source))
         quarantine_rows(mapped, output, "row_id", batch.columns)
-        store.upsert(changed_cells(indicator_values(mapped, combos), store.read(empty)))
+        store.upsert(latest_writes(cell_writes(indicator_values(mapped, combos))))
 
     pulls = read_stream(spark, inbox_dir, "indicator_projections", files_per_batch)
     run_stream(pulls, handle, output / "indicator_progress", interval)
-    return store.read(empty).selectExpr(*CELL, "value.text AS value", "comment.text AS comment", "value.row_id")
+    cells = store.read(no_rows(spark, STORE_SCHEMA))
+    return cells.selectExpr(*CELL, "value.text AS value", "comment.text AS comment", "value.row_id")
 
 
 def stream_indicator_sync(spark: SparkSession, data_dir: str) -> DataFrame:
