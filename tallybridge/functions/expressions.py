@@ -59,6 +59,11 @@ def n_entries(array: Column) -> Column:
     return F.coalesce(F.array_size(array), F.lit(0))
 
 
+def collect_in_order(value: Column, *order: str) -> Column:
+    """Aggregate: a group's values as an array sorted by other columns. Only for groups of bounded size."""
+    return F.sort_array(F.collect_list(F.struct(*order, value.alias("_value"))))["_value"]
+
+
 def chunk_no(item_no: Column, size: int) -> Column:
     """The chunk that an item falls into when items are cut into runs of `size`. Both count from 1."""
     if size < 1:

@@ -30,6 +30,11 @@ def outer_rings(polygons: Column) -> Column:
     return F.transform(polygons, lambda rings: rings[0])
 
 
+def axes(positions: Column) -> tuple[Column, Column]:
+    """The longitudes and the latitudes of an array of positions."""
+    return F.transform(positions, lambda position: position[0]), F.transform(positions, lambda position: position[1])
+
+
 def to_geojson(geometry_type: Column, rings: Column) -> Column:
     """Outer rings as GeoJSON text of the given type; null if the type is null."""
 

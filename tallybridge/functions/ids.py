@@ -30,5 +30,10 @@ def task_id(*keys: Column) -> Column:
     return F.regexp_replace(_digest(keys), "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-")
 
 
+def own_event_id(*keys: Column) -> Column:
+    """A negative id for an event made here, clear of the positive ones that the delivery log hands out."""
+    return F.xxhash64(*keys).bitwiseOR(-(2**63))
+
+
 def _digest(keys: tuple[Column, ...]) -> Column:
     return F.md5(F.concat_ws("\x1f", *keys))

@@ -117,7 +117,11 @@ def scalar_text(value: Column) -> Column:
 
 def any_text(value: Column) -> Column:
     """`scalar_text`, or compact JSON for an object or array."""
-    return bind(value, lambda found: F.when(~F.is_variant_null(found), F.coalesce(scalar_text(found), F.to_json(found))))
+
+    def text(found: Column) -> Column:
+        return F.when(~F.is_variant_null(found), F.coalesce(scalar_text(found), F.to_json(found)))
+
+    return bind(value, text)
 
 
 def _json_path(path: str) -> str:

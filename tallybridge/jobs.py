@@ -12,19 +12,27 @@ from tallybridge.plans.submissions import (
     intake,
     log,
     purge,
+    push,
     replies,
     retries,
     value_sets,
 )
 from tallybridge.plans.tracker import documents, rules, sync, validation
+from tallybridge.sending import outboxes
+from tallybridge.sources import landing
 from tallybridge.streaming import change_pull, deliveries, indicator_store, submissions
 
 JOBS = (
+    # Getting files in and payloads out
+    landing.land_files,
+    landing.land_projects,
+    outboxes.send_outbox,
     # Facility reports and their delivery
     intake.submission_intake,
     intake.submission_errors,
     value_sets.submission_value_sets,
     value_sets.submission_values_by_uid,
+    push.submission_push,
     log.submission_log_state,
     log.search_log,
     log.submission_daily_status,
@@ -50,6 +58,7 @@ JOBS = (
     delivery.value_push_delivery,
     scans.outturn_snapshot_scan,
     scans.indicator_snapshot_scan,
+    scans.indicator_snapshot_values,
     scans.outcome_snapshot_scan,
     scans.budget_code_lists,
     scans.outturn_pattern_values,
@@ -63,6 +72,7 @@ JOBS = (
     imports.mapping_import_csv,
     imports.mapping_import_sheet,
     imports.mapping_upsert,
+    imports.delete_mappings,
     export.mapping_export,
     upkeep.search_mappings,
     upkeep.mapping_duplicate_keys,
@@ -113,7 +123,9 @@ JOBS = (
     payloads.tracker_payload_errors,
     payloads.tracker_schema_conformance,
     payloads.tracker_response_objects,
+    payloads.relay_import_totals,
     schedules.schedules_due,
+    schedules.cron_schedules_due,
     schedules.cron_firings,
     schedules.async_job_poll,
     servers.server_registry_upsert,

@@ -14,6 +14,12 @@ Combine = Callable[[Column, Column], Column]
 
 HOPS_PER_PASS = 3
 
+_BUILT_IN: dict[str, Combine] = {
+    "root": lambda _, upper: upper,
+    # A dangling path keeps its length, which tells whether another pass is needed.
+    "length": lambda lower, upper: lower + F.coalesce(upper, F.lit(0)),
+}
+
 
 def climb(nodes: DataFrame, summaries: Mapping[str, Combine]) -> DataFrame:
     """Summarise the path from every node up to its root.
@@ -27,7 +33,7 @@ def climb(nodes: DataFrame, summaries: Mapping[str, Combine]) -> DataFrame:
     the stretches of the nodes above, so the reach multiplies with every pass and the number of passes
     grows with the logarithm of the depth. Nodes that have arrived are not written again.
     """
-    combines = {"root": lambda _, upper: upper, "length": lambda lower, upper: lower + upper, **summaries}
+    combines = {**_BUILT_IN, **summaries}
     state = F.col("state")
     stretches = nodes.withColumns(
         {"root": F.col("node"), "length": F.lit(1).cast("long"), "state": F.when(F.col("parent").isNull(), "rooted")}

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybridge.functions import geojson
 from tallybridge.operators.expand import compute_once
 
 # A point this close to a ring, in degrees, lies on it.
@@ -55,11 +56,8 @@ def _gridded_rings(areas: DataFrame) -> DataFrame:
     def cell_side(length: Column) -> Column:
         return F.pow(4.0, F.ceil(F.log(4.0, length + _MARGIN)))
 
-    rings = compute_once(
-        areas.select("*", F.posexplode("rings").alias("ring_no", "ring")),
-        xs=F.transform("ring", lambda position: position[0]),
-        ys=F.transform("ring", lambda position: position[1]),
-    )
+    xs, ys = geojson.axes(F.col("ring"))
+    rings = compute_once(areas.select("*", F.posexplode("rings").alias("ring_no", "ring")), xs=xs, ys=ys)
     west, east = F.array_min("xs") - _MARGIN, F.array_max("xs") + _MARGIN
     extent = F.greatest(east - west, F.array_max("ys") - F.array_min("ys"))
     n_bands = F.greatest(F.size("xs") / EDGES_PER_BAND, F.lit(1.0))

@@ -1,15 +1,12 @@
 """Sending indicator values and comments to the target one at a time."""
 
-import math
-from functools import partial
+from collections.abc import Mapping
 
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions.expressions import is_true
 from tallybridge.functions.json_text import quote, render, splice_object
-from tallybridge.plans.budget import targets
 from tallybridge.plans.budget.indicators import (
     STANDARD_COMBOS,
     IndicatorCombos,
@@ -17,14 +14,13 @@ from tallybridge.plans.budget.indicators import (
     map_indicators,
     read_checked_mappings,
 )
+from tallybridge.sending.courier import N_SENDERS, Courier
+from tallybridge.sending.targets import DropFolderTarget, HttpTarget
 from tallybridge.settings import SYNC_INSTANCE
 from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import Folder, fresh_folder, output_folder
+from tallybridge.storage.folders import Folder, output_folder
 from tallybridge.storage.ledgers import append_new, post_payloads
 
-# Tasks get the senders' code with their closure, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(targets)
-
 VALUE_KEY = ["row_id", "seq"]
 
 # The target's short parameter names for what identifies a cell.
@@ -37,8 +33,6 @@ CELL_PARAMS = {
     "cp": "category_option",
 }
 
-_ATTEMPT_SCHEMA = "row_id bigint, seq int, error string"
-
 
 def send_params(values: DataFrame) -> DataFrame:
     """Indicator values under the target's parameter names. The target reads comments as JSON documents."""
@@ -52,48 +46,6 @@ def send_params(values: DataFrame) -> DataFrame:
     )
 
 
-def deliver(params: DataFrame, target: targets.Target, attempts: Folder, n_senders: int, wave_size: int) -> DataFrame:
-    """Send the parameter sets that `attempts` records no success for, and return each one's standing.
-
-    The work goes out in waves of about `wave_size`, each of `n_senders` tasks that send one value at a
-    time. A wave's outcomes are stored before the next starts, so a crash repeats one wave at most.
-    One sender takes all values of a cell, oldest first. Speculative execution must be off.
-    """
-    spark = params.sparkSession
-    recorded = partial(spark.read.schema(_ATTEMPT_SCHEMA).parquet, attempts.path)
-    pending = params
-    if attempts.exists():
-        pending = params.join(recorded().where(F.col("error").isNull()), VALUE_KEY, "left_anti")
-
-    n_waves = max(math.ceil(pending.count() / wave_size), 1)
-    queue = pending.select(*VALUE_KEY, "pulled_at", _payload(), F.xxhash64(*CELL_PARAMS).alias("cell"))
-    waves = fresh_folder(spark)
-    planned = queue.withColumn("wave", F.pmod("cell", F.lit(n_waves)))
-    planned.hint("rebalance", "wave").write.partitionBy("wave").parquet(waves.path)
-    staged = spark.read.schema(planned.schema).parquet(waves.path)
-    for wave in range(n_waves):
-        (
-            staged.where(F.col("wave") == wave)
-            .repartition(n_senders, "cell")
-            .sortWithinPartitions("pulled_at", *VALUE_KEY)
-            .select(*VALUE_KEY, "payload")
-            .mapInArrow(partial(targets.send_batches, target), _ATTEMPT_SCHEMA)
-            .write.mode("append")
-            .parquet(attempts.path)
-        )
-
-    delivered = F.bool_or(F.col("error").isNull())
-    return (
-        recorded()
-        .groupBy(*VALUE_KEY)
-        .agg(
-            F.when(delivered, "delivered").otherwise("failed").alias("outcome"),
-            F.count("*").alias("n_attempts"),
-            F.when(~delivered, F.max("error")).alias("error"),
-        )
-    )
-
-
 def indicator_send_params(
     spark: SparkSession,
     data_dir: str,
@@ -108,8 +60,8 @@ def indicator_send_params(
     """
     output = output_folder(spark, output_dir)
     params = _sendable_params(spark, data_dir, output, instance, combos)
-    post_payloads(params.select(*VALUE_KEY, _payload()), output / "param_sets", VALUE_KEY)
-    return params.drop("pulled_at")
+    post_payloads(params, output / "param_sets", VALUE_KEY)
+    return params.drop("pulled_at", "payload")
 
 
 def value_push_delivery(
@@ -118,20 +70,25 @@ def value_push_delivery(
     output_dir: str | None = None,
     *,
     url: str | None = None,
+    headers: Mapping[str, str] | None = None,
     instance: str = SYNC_INSTANCE,
     combos: IndicatorCombos = STANDARD_COMBOS,
-    n_senders: int = 5,
-    wave_size: int = 500_000,
+    n_senders: int = N_SENDERS,
 ) -> DataFrame:
     """Deliver the indicator values with a few concurrent senders, carrying on past errors.
 
-    They are posted to `url` or, without one, left in `drop_folder`. Every attempt is recorded in
-    `attempts`, so a rerun sends only what has failed or is new. Returns each value's outcome.
+    They are posted to `url` or, without one, left in `pushed_values`; those of one cell go oldest first.
+    Every attempt is recorded in `value_attempts`, so a rerun sends only what has failed or is new.
+    Returns each value's outcome.
     """
     output = output_folder(spark, output_dir)
-    target = targets.HttpTarget(url) if url else targets.DropFolderTarget((output / "drop_folder").uri())
+    if url:
+        target = HttpTarget(url, headers or {}, as_query=True)
+    else:
+        target = DropFolderTarget((output / "pushed_values").uri(), required=["de", "pe", "ou"])
+    courier = Courier(target, output / "value_attempts", VALUE_KEY, n_senders)
     params = _sendable_params(spark, data_dir, output, instance, combos)
-    return deliver(params, target, output / "attempts", n_senders, wave_size)
+    return courier.standing(courier.deliver(params, lane=list(CELL_PARAMS), order=["pulled_at"]))
 
 
 def _sendable_params(
@@ -142,8 +99,4 @@ def _sendable_params(
     params = send_params(indicator_values(mapped, combos))
     has_combo = is_true(F.col("cc") != "")
     append_new(params.where(~has_combo), output / "rejected_params", VALUE_KEY)
-    return params.where(has_combo)
-
-
-def _payload() -> Column:
-    return render(F.struct(*CELL_PARAMS, "value", "comment")).alias("payload")
+    return params.where(has_combo).withColumn("payload", render(F.struct(*CELL_PARAMS, "value", "comment")))

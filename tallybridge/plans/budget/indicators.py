@@ -1,5 +1,6 @@
 """The indicator sync: quarterly figures, their reasons and the year's target become data values."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -75,11 +76,16 @@ def map_indicators(
     return with_skip_reason(lookup(with_units, indicator_lookup(mappings, source), "code_key"))
 
 
-def indicator_values(mapped: DataFrame, combos: IndicatorCombos = STANDARD_COMBOS) -> DataFrame:
-    """One row of kind 'value' per filled slot, preceded by one of kind 'comment' if a reason is given."""
+def indicator_values(
+    mapped: DataFrame, combos: IndicatorCombos = STANDARD_COMBOS, carry: Sequence[str] = ("row_id", "pulled_at")
+) -> DataFrame:
+    """One row of kind 'value' per filled slot, preceded by one of kind 'comment' if a reason is given.
+
+    `seq` numbers those of a source row, whose columns in `carry` they keep.
+    """
     fields = _output_at(F.col("place"), combos)
     values = unnest(_reporting_rows(mapped), F.col("places"), "seq", "place")
-    return values.withColumns(fields).select("row_id", "seq", *fields, "pulled_at")
+    return values.withColumns(fields).select(*carry, "seq", *fields)
 
 
 def row_payloads(mapped: DataFrame, combos: IndicatorCombos, batch_size: int) -> DataFrame:

@@ -93,7 +93,7 @@ def unit_batches(lines: DataFrame, combos: Mapping[str, str], batch_size: int) -
     pieces. A unit may hold any share of the lines: no task sees more of it than one range.
     """
     n_values, batch_no = F.size("places"), F.col("batch_no")
-    numbered = number_rows(lines.where(n_values > 0).drop("pulled_at"), ["row_id"], within=["org_unit"], n_items=n_values)
+    numbered = number_rows(lines.where(n_values > 0), ["row_id"], within=["org_unit"], n_items=n_values)
     first_item, last_item = F.col("item_no") - n_values + 1, F.col("item_no")
     batches = F.sequence(chunk_no(first_item, batch_size), chunk_no(last_item, batch_size))
     in_batch = F.filter("places", lambda _, index: chunk_no(first_item + index, batch_size) == batch_no)
@@ -162,7 +162,8 @@ def outturn_batch_payloads(
 
     New lines shift the batches, so each run is a whole new version in `bulk_outbox`.
     """
-    batches = checkpoint(unit_batches(read_reporting_lines(spark, data_dir, instance), MEASURE_OPTION_COMBOS, batch_size))
+    lines = read_reporting_lines(spark, data_dir, instance)
+    batches = checkpoint(unit_batches(lines, MEASURE_OPTION_COMBOS, batch_size))
     outbox = output_folder(spark, output_dir) / "bulk_outbox"
     publish(outbox, lambda version: post_payloads(batches, version, ["org_unit", "batch_no"]))
     return batches

@@ -6,9 +6,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.functions.json_text import record
 from tallybridge.functions.numbers import is_finite
 from tallybridge.functions.periods import clean_fiscal_year
-from tallybridge.functions.text import fold_key, non_empty, or_empty
+from tallybridge.functions.text import first_non_empty, fold_key, or_empty
 from tallybridge.operators.keyed import last_per_key, lookup
 from tallybridge.plans.budget.outturns import AMOUNTS
 from tallybridge.plans.mappings.lookups import item_lookup
@@ -33,24 +34,24 @@ def outturn_dimension_totals(
     spark: SparkSession, data_dir: str, *, instance: str = SYNC_INSTANCE, default_combo: str = DEFAULT_OPTION_COMBO
 ) -> DataFrame:
     """Total the amounts by element and combo, taking each measure's combo from its mapping's dimensions."""
+
+    def tally(measure: str) -> Column:
+        return record(n_amounts=F.sum(_n_reported(measure)), total=F.sum(_line_total(measure))).alias(measure)
+
+    def attributes_measure(entry: Column) -> Column:
+        return (entry["dimension_type"] == "attribution") & (fold_key(entry["source_field"]) == F.col("measure"))
+
     # Summing per item first leaves only these few sums to unpivot and to join.
-    tallies = (
-        F.struct(F.sum(_n_reported(measure)).alias("n_amounts"), F.sum(_line_total(measure)).alias("total")).alias(measure)
-        for measure in MEASURES
-    )
     per_item = (
         read_table(spark, data_dir, "budget_outturns")
         .groupBy("fiscal_year", "item_code")
-        .agg(*tallies)
+        .agg(*map(tally, MEASURES))
         .unpivot(["fiscal_year", "item_code"], list(MEASURES), "measure", "tally")
         .where(F.col("tally.n_amounts") > 0)
     )
     items = item_lookup(read_table(spark, data_dir, "code_mappings"), instance, "dimensions")
-    attributions = F.filter(
-        "dimensions",
-        lambda entry: (entry["dimension_type"] == "attribution") & (fold_key(entry["source_field"]) == F.col("measure")),
-    )
-    combo = F.coalesce(non_empty(F.get(attributions, 0)["category_option_combo"]), F.lit(default_combo))
+    dimension = F.get(F.filter("dimensions", attributes_measure), 0)
+    combo = first_non_empty(dimension["category_option_combo"], F.lit(default_combo))
     return (
         lookup(per_item, items, "item_code", "inner")
         .groupBy("fiscal_year", "data_element", "measure", combo.alias("option_combo"))

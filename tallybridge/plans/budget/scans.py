@@ -12,10 +12,11 @@ from tallybridge.functions.periods import WHOLE_YEAR, fiscal_periods
 from tallybridge.functions.text import first_non_empty, fold_key
 from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import last_per_key
+from tallybridge.plans.budget.indicators import SLOTS, indicator_values, map_indicators, read_checked_mappings
 from tallybridge.plans.budget.outturns import map_budget_lines
 from tallybridge.settings import DEFAULT_OPTION_COMBO, MEASURE_OPTION_COMBOS, SYNC_INSTANCE
-from tallybridge.sources.snapshots import each_record, read_snapshots, requested_year
-from tallybridge.sources.tables import read_table
+from tallybridge.sources.json_files import each_record, read_snapshots, requested_year
+from tallybridge.sources.tables import POSITION, read_table
 from tallybridge.storage.folders import checkpoint, output_folder
 from tallybridge.storage.quarantine import quarantine_files
 from tallybridge.storage.tables import Table
@@ -101,6 +102,19 @@ def indicator_snapshot_scan(spark: SparkSession, data_dir: str, output_dir: str
     return records.select("file_id", "record_no", "is_current", *_strings(INDICATOR_FIELDS))
 
 
+def indicator_snapshot_values(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, instance: str = SYNC_INSTANCE
+) -> DataFrame:
+    """Convert the records of each year's current indicator snapshot to data values, as the sync does with pulled rows.
+
+    This keeps values flowing while the budget system cannot be reached.
+    """
+    figures = {f"{slot}_value": figure for slot, _, figure, _ in SLOTS}
+    rows = indicator_snapshot_scan(spark, data_dir, output_dir).where("is_current").withColumnsRenamed(figures)
+    mapped = map_indicators(rows, read_checked_mappings(spark, data_dir), instance)
+    return indicator_values(mapped, carry=POSITION)
+
+
 def outcome_snapshot_scan(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read programme outcome snapshots into one row per indicator, with its target and half-year results."""
     opened = read_snapshots(spark, data_dir, ["outcomeProjections"])
@@ -156,7 +170,8 @@ def outturn_pattern_values(
         item_code=variants.string(record, "Item_Code"),
     )
     mapped = map_budget_lines(lines, read_table(spark, data_dir, "code_mappings"), instance)
-    fields = mapped.where(F.col("reason").isNull()).select("*", F.explode(variants.members(record)).alias("field", "raw"))
+    usable = mapped.where(F.col("reason").isNull())
+    fields = usable.select("*", F.explode(variants.members(record)).alias("field", "raw"))
 
     is_annual = field.rlike(_ANNUAL_FIELD)
     amounts = compute_once(

@@ -19,7 +19,7 @@ SELECT * FROM (
            unnest([q1_expenditure, q1_release, q2_expenditure, q2_release, q3_expenditure, q3_release,
                    q4_expenditure, q4_release, approved_budget]) AS amount
     FROM budget_outturns
-), LATERAL (SELECT CASE WHEN place = 8 THEN 'approved' WHEN place % 2 = 0 THEN 'expenditure' ELSE 'release' END AS measure)
+), LATERAL (SELECT if(place = 8, 'approved', if(place IN (0, 2, 4, 6), 'expenditure', 'release')) AS measure)
 WHERE isfinite(amount) AND amount <> 0
 """
 

@@ -10,7 +10,7 @@ from tallybridge.functions.dates import instant
 from tallybridge.functions.json_text import member_texts, splice_members
 from tallybridge.functions.text import or_empty
 from tallybridge.settings import RUN_TIME
-from tallybridge.sources.snapshots import read_snapshots
+from tallybridge.sources.json_files import read_snapshots
 
 KEY_DIGITS = 12
 

@@ -15,7 +15,7 @@ from tallybridge.operators.expand import compute_once, unnest
 from tallybridge.operators.keyed import first_per_key, lookup
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import checkpoint, output_folder
-from tallybridge.storage.ledgers import post_payloads
+from tallybridge.storage.ledgers import post_changes
 
 # Keys of a definition that mean nothing on another server.
 LOCAL_KEYS = ("extras", "url", "uid", "mflId", "mflParent", "mflUID", "id", "organisationUnitGroups")
@@ -23,8 +23,12 @@ LOCAL_KEYS = ("extras", "url", "uid", "mflId", "mflParent", "mflUID", "id", "org
 
 def definition_texts(revisions: Column) -> Column:
     """The definitions of the numbered revisions, oldest first. Of equal numbers, the later entry is newer."""
-    placed = F.transform(revisions, lambda entry, at: record(revision=entry["revision"], at=at, text=entry["definition"]))
-    return F.sort_array(F.filter(placed, lambda entry: entry["revision"].isNotNull()))["text"]
+
+    def placed(entry: Column, position: Column) -> Column:
+        return record(revision=entry["revision"], position=position, text=entry["definition"])
+
+    numbered = F.filter(revisions, lambda entry: entry["revision"].isNotNull())
+    return F.sort_array(F.transform(numbered, placed))["text"]
 
 
 def latest_definition(revisions: Column) -> Column:
@@ -67,7 +71,8 @@ def unit_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def difference(field: Column, old: Column, new: Column) -> Column:
         change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-        return F.when(~old.eqNullSafe(new), record(field=field, change=change, new_value=F.coalesce(new, F.lit("null"))))
+        new_value = F.coalesce(new, F.lit("null"))
+        return F.when(~old.eqNullSafe(new), record(field=field, change=change, new_value=new_value))
 
     steps = F.transform(
         F.slice(history, 2, n_entries(history)),
@@ -92,6 +97,9 @@ def unit_patch_operations(spark: SparkSession, data_dir: str, output_dir: str |
     def operation(key: Column, value: Column) -> Column:
         return record(path=F.concat(F.lit("/"), key), op=F.lit("add"), value=F.to_json(value))
 
+    def wire_form(step: Column) -> Column:
+        return splice_object(op=quote(step["op"]), path=quote(step["path"]), value=step["value"])
+
     shared = F.map_filter(variants.members(latest_definition(F.col("revisions"))), is_shared)
     units = read_table(spark, data_dir, "org_units", spread=True)
     patches = checkpoint(
@@ -99,9 +107,9 @@ def unit_patch_operations(spark: SparkSession, data_dir: str, output_dir: str |
         .where(F.col("operations").isNotNull())
         .select("unit_id", "operations")
     )
-    texts = F.transform("operations", lambda o: splice_object(op=quote(o["op"]), path=quote(o["path"]), value=o["value"]))
-    payloads = compute_once(patches, payload=splice_array(texts)).withColumn("version", F.md5("payload"))
-    post_payloads(payloads, output_folder(spark, output_dir) / "unit_patches", ["unit_id", "version"])
+    texts = F.transform("operations", wire_form)
+    payloads = patches.withColumn("payload", splice_array(texts))
+    post_changes(payloads, output_folder(spark, output_dir) / "unit_patches", "unit_id")
     return patches.select("unit_id", F.inline("operations"))
 
 

@@ -16,7 +16,8 @@ def with_outlines(units: DataFrame) -> DataFrame:
     """Add `geometry_type`, the outer `rings` and `n_holes_dropped`; all null unless `geometry` is usable."""
     document, polygons = F.col("document"), F.col("polygons")
     typed = compute_once(with_json(units, "geometry"), declared_type=variants.string(document, "type"))
-    parsed = compute_once(typed, polygons=geojson.polygons(F.col("declared_type"), variants.at(document, "coordinates")))
+    coordinates = variants.at(document, "coordinates")
+    parsed = compute_once(typed, polygons=geojson.polygons(F.col("declared_type"), coordinates))
     return parsed.select(
         *units.columns,
         F.when(polygons.isNotNull(), F.col("declared_type")).alias("geometry_type"),
@@ -34,7 +35,7 @@ def unit_geometry_outlines(spark: SparkSession, data_dir: str, output_dir: str |
     """Store each unit's outline as GeoJSON in `unit_outlines`, and report what was kept of its geometry."""
     units = read_table(spark, data_dir, "org_units", spread=True).where(F.col("geometry").isNotNull())
     positions = F.flatten("rings")
-    lon, lat = F.transform(positions, lambda position: position[0]), F.transform(positions, lambda position: position[1])
+    lon, lat = geojson.axes(positions)
     outlines = with_outlines(units).select(
         "unit_id",
         F.col("geometry_type").isNotNull().alias("usable"),

@@ -10,15 +10,13 @@ from tallybridge.functions.text import or_empty
 from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import lookup
 from tallybridge.operators.numbering import assign_ids
-from tallybridge.sources.snapshots import each_record, open_lists
-from tallybridge.sources.tables import read_landed, read_table, shaped_like
+from tallybridge.sources.json_files import each_record, open_lists
+from tallybridge.sources.tables import POSITION, read_landed, read_table, shaped_like
 from tallybridge.storage.folders import checkpoint, output_folder
 from tallybridge.storage.ledgers import append_new
 from tallybridge.storage.quarantine import quarantine_files
 from tallybridge.storage.tables import Table
 
-POSITION = ["file_id", "record_no"]
-
 
 def listed_units(lists: DataFrame) -> DataFrame:
     """The elements of opened unit lists as columns, with their `position` and the original `object` as JSON."""
@@ -35,7 +33,7 @@ def listed_units(lists: DataFrame) -> DataFrame:
     ).drop("record")
 
 
-def judge_units(listed: DataFrame, stored: DataFrame) -> DataFrame:
+def screen_units(listed: DataFrame, stored: DataFrame) -> DataFrame:
     """Add the `outcome`: 'inserted', or the first reason why an element cannot be."""
     for key in ("uid", "path"):
         listed = lookup(listed, stored.select(key, F.lit(True).alias(f"{key}_exists")).distinct(), key)
@@ -64,7 +62,8 @@ def place_units(inserted: DataFrame, stored: DataFrame) -> DataFrame:
         .unionByName(numbered.select("uid", "unit_id", "position"), allowMissingColumns=True)
         .toDF("parent_uid", "parent_id", "parent_position")
     )
-    linked = lookup(numbered.withColumn("parent_uid", paths.parent_piece(F.col("path"), F.col("level"))), parents, "parent_uid")
+    children = numbered.withColumn("parent_uid", paths.parent_piece(F.col("path"), F.col("level")))
+    linked = lookup(children, parents, "parent_uid")
     known = F.col("parent_id").isNotNull() & ~is_true(F.col("parent_position") >= F.col("position"))
     return linked.withColumns({name: F.when(known, F.col(name)) for name in ("parent_uid", "parent_id")})
 
@@ -79,12 +78,12 @@ def org_unit_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
     table = Table(output / "org_units", ["unit_id"])
     stored = table.read(read_table(spark, data_dir, "org_units"))
     lists = quarantine_files(open_lists(read_landed(spark, data_dir, "units")), output)
-    judged = judge_units(listed_units(lists), stored)
+    judged = screen_units(listed_units(lists), stored)
 
     is_inserted = F.col("outcome") == "inserted"
     placed = checkpoint(place_units(judged.where(is_inserted).drop("object"), stored))
     failed = judged.where(~is_inserted)
-    failures = failed.select(*POSITION, "uid", F.col("outcome").alias("reason"), F.lit("create").alias("action"), "object")
+    failures = failed.selectExpr(*POSITION, "uid", "outcome AS reason", "'create' AS action", "object")
     append_new(failures, output / "unit_failures", POSITION)
     defaults = {
         "hierarchy_level": F.col("level").try_cast("int"),

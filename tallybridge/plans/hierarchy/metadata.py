@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
-from tallybridge.functions.expressions import chunk_no
+from tallybridge.functions.expressions import chunk_no, collect_in_order
 from tallybridge.functions.ids import is_uid
 from tallybridge.functions.json_text import quote, record, render, splice_array, splice_object
 from tallybridge.functions.text import non_empty, or_empty
@@ -88,16 +88,10 @@ def chunk_payloads(objects: DataFrame) -> DataFrame:
         geometry=outline_text(),
     )
     part_no = F.when(is_group, chunk_no(F.col("item_no"), MAX_OBJECTS_PER_PAYLOAD)).otherwise(1)
-    content = F.col("content")
-    return (
-        with_outlines(objects)
-        .groupBy("step", "chunk_no", part_no.alias("part_no"))
-        .agg(splice_array(F.sort_array(F.collect_list(F.struct("item_no", text.alias("text"))))["text"]).alias("content"))
-        .withColumn(
-            "payload",
-            splice_object(organisationUnitGroups=F.when(is_group, content), organisationUnits=F.when(~is_group, content)),
-        )
-    )
+    content = splice_array(collect_in_order(text, "item_no"))
+    lists = {"organisationUnitGroups": F.when(is_group, content), "organisationUnits": F.when(~is_group, content)}
+    chunks = with_outlines(objects).groupBy("step", "chunk_no", part_no.alias("part_no"))
+    return chunks.agg(splice_object(**lists).alias("payload"))
 
 
 def hierarchy_sync(
@@ -121,7 +115,9 @@ def hierarchy_sync(
     objects = objects_to_send(units, roots, chunk_size)
     outbox = output_folder(spark, output_dir) / "metadata_outbox"
     post_payloads(chunk_payloads(objects), outbox, ["step", "chunk_no", "part_no"], folder_by=["step"])
-    return objects.select("step", "item_no", "chunk_no", "uid", "name", "short_name", "code", "opening_date", "parent_uid")
+    return objects.select(
+        "step", "item_no", "chunk_no", "uid", "name", "short_name", "code", "opening_date", "parent_uid"
+    )
 
 
 def _has_facilities(units: DataFrame) -> bool:

@@ -16,8 +16,9 @@ from tallybridge.sources.tables import read_table
 def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure per district, data set and period what share of the open facilities has sent a valid report."""
     units, level = read_table(spark, data_dir, "org_units"), F.col("hierarchy_level")
+    open_facilities = units.where((level == FACILITY_LEVEL) & ~F.col("deleted"))
     facilities = (
-        units_in_districts(units.where((level == FACILITY_LEVEL) & ~F.col("deleted")), units.where(level == DISTRICT_LEVEL))
+        units_in_districts(open_facilities, units.where(level == DISTRICT_LEVEL))
         .where(F.col("path") != F.col("district_path"))
         .select("district_id", F.col("uid").alias("org_unit"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions import paths
-from tallybridge.functions.expressions import n_entries
+from tallybridge.functions.expressions import collect_in_order, n_entries
 from tallybridge.functions.text import non_empty, or_empty, sorted_list
 from tallybridge.operators.ancestry import climb
 from tallybridge.operators.keyed import lookup
@@ -26,7 +26,8 @@ def with_parent_uid(children: DataFrame, units: DataFrame) -> DataFrame:
 def units_in_districts(units: DataFrame, districts: DataFrame) -> DataFrame:
     """Pair units with the districts at or above them by path; adds `district_id`, `_name` and `_path`."""
     tops = districts.select("unit_id", "name", "path").toDF("district_id", "district_name", "district_path")
-    return lookup(units.withColumn("district_path", F.explode(paths.prefixes(F.col("path")))), tops, "district_path", "inner")
+    by_prefix = units.withColumn("district_path", F.explode(paths.prefixes(F.col("path"))))
+    return lookup(by_prefix, tops, "district_path", "inner")
 
 
 def unit_parent_check(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +50,7 @@ def unit_children_and_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """List for every unit its direct children and the groups that it belongs to."""
 
     def joined(order: str, text: str) -> Column:
-        return F.array_join(F.sort_array(F.collect_list(F.struct(order, text)))[text], ",")
+        return F.array_join(collect_in_order(F.col(text), order), ",")
 
     units = read_table(spark, data_dir, "org_units")
     # Runs of children are sorted and joined side by side; a large family only has its finished runs put together.

@@ -8,10 +8,12 @@ from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import Folder, output_folder
 from tallybridge.storage.tables import publish
 
-# RFC 4180 quoting. Spark's defaults would trim cells, escape with backslashes and rewrite line breaks.
+# RFC 4180 quoting. Spark's defaults would trim cells, escape with backslashes, rewrite line breaks
+# and drop a NUL before a quote.
 _DIALECT = {
     "header": True,
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

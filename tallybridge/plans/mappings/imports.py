@@ -3,6 +3,7 @@
 The table is kept in `output_dir/code_mappings` and starts out as the data folder's `code_mappings`.
 """
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,14 +15,13 @@ from tallybridge.operators.keyed import first_per_key, last_per_key
 from tallybridge.operators.numbering import assign_ids, assign_uids
 from tallybridge.plans.mappings.uploads import CSV, SHEET, UploadFormat, mapping_records, open_uploads
 from tallybridge.settings import RUN_TIME
-from tallybridge.sources.tables import read_landed, read_table, shaped_like
+from tallybridge.sources.tables import POSITION, read_landed, read_table, shaped_like
 from tallybridge.storage.folders import Folder, checkpoint, output_folder
 from tallybridge.storage.ledgers import append_new
 from tallybridge.storage.quarantine import quarantine_files
 from tallybridge.storage.tables import Table
 
 MAPPING_KEY = ["code", "source_name", "instance_name", "what"]
-POSITION = ["file_id", "record_no"]
 
 
 def new_records(records: DataFrame, stored: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def mapping_upsert(
 ) -> DataFrame:
     """Apply corrected sheets so that the latest version of each mapping wins and existing ids survive.
 
-    Returns the merged table with what happened to each row; the totals go to `upsert_totals`.
+    Returns the merged table with what happened to each row; the totals go to `mapping_totals`.
     """
     output = output_folder(spark, output_dir)
     table = _table(output)
@@ -91,11 +91,20 @@ def mapping_upsert(
     existing = merged.where(~created).select(stored.columns)
     table.replace(existing.unionByName(as_new_mappings(merged.where(created), stored, run_time)))
     totals = merged.agg(F.count_if(created).alias("n_created"), F.count_if(updated).alias("n_updated"))
-    Table(output / "upsert_totals").replace(totals)
+    Table(output / "mapping_totals").replace(totals)
     changeable = ["name", "dataelement", "category_option_combo", "source_orgunit", "dest_orgunit"]
     return merged.select("mapping_id", *MAPPING_KEY, "action", *changeable, "n_records")
 
 
+def delete_mappings(spark: SparkSession, data_dir: str, output_dir: str, *, uids: Sequence[str]) -> DataFrame:
+    """Delete the mappings with the given uids, and return them."""
+    table = _table(Folder(spark, output_dir))
+    stored = table.read(read_table(spark, data_dir, "code_mappings"))
+    doomed = F.col("uid").isin(list(uids))
+    table.replace(stored.where(~doomed))
+    return stored.where(doomed)
+
+
 def _table(output: Folder) -> Table:
     return Table(output / "code_mappings", ["mapping_id"])
 

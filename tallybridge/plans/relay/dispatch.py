@@ -114,9 +114,12 @@ def reset_failed_copies(requests: DataFrame) -> DataFrame:
         counted = F.to_json(variants.at(entry, "retries")) != "0"
         return is_true(F.array_contains("cc_servers", name) & counted) & copy_failed(entry)
 
+    def zeroed(key: Column, text: Column) -> Column:
+        return F.when(key == "retries", "0").otherwise(text)
+
     def rewritten(name: Column, entry: Column) -> Column:
-        zeroed = F.transform_values(member_texts(entry), lambda key, text: F.when(key == "retries", "0").otherwise(text))
-        return F.when(F.array_contains("due", name), splice_members(zeroed)).otherwise(F.to_json(entry))
+        reset = splice_members(F.transform_values(member_texts(entry), zeroed))
+        return F.when(F.array_contains("due", name), reset).otherwise(F.to_json(entry))
 
     marked = compute_once(_with_copy_entries(requests), due=F.map_keys(F.map_filter("entries", is_due)))
     status = F.when(F.size("due") > 0, splice_members(F.transform_values("entries", rewritten)))
@@ -134,7 +137,8 @@ def copy_retry_reset(spark: SparkSession, data_dir: str, output_dir: str | None
 
     entry = F.try_element_at("entries", F.col("server"))
     failed, before = copy_failed(entry), variants.integer(entry, "retries").try_cast("int")
-    copies = _with_copy_entries(requests).withColumn("server", F.explode(F.array_distinct(F.array_compact("cc_servers"))))
+    names = F.array_distinct(F.array_compact("cc_servers"))
+    copies = _with_copy_entries(requests).withColumn("server", F.explode(names))
     return copies.select(
         "request_id",
         "server",

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions.expressions import or_no_entries
+from tallybridge.functions.expressions import collect_in_order, or_no_entries
 from tallybridge.functions.ids import is_uid
 from tallybridge.functions.text import non_empty
 from tallybridge.operators.keyed import lookup
@@ -24,12 +24,14 @@ def resolve_servers(requests: DataFrame, servers: DataFrame) -> DataFrame:
     copies = (
         lookup(names, servers_by_name(servers, "name", server_id="server_id"), "name", "inner")
         .groupBy("request_id")
-        .agg(F.sort_array(F.collect_list(F.struct("position", "server_id")))["server_id"].alias("copy_ids"))
+        .agg(collect_in_order(F.col("server_id"), "position").alias("copy_ids"))
     )
     resolved = requests.join(copies, "request_id", "left")
-    for end in ("source", "destination"):
-        resolved = lookup(resolved, servers_by_name(servers, f"{end}_server", **{f"{end}_id": "server_id"}), f"{end}_server")
-    reason = F.when(F.col("source_id").isNull(), "unknown_source").when(F.col("destination_id").isNull(), "unknown_destination")
+    ends = ("source", "destination")
+    for end in ends:
+        ids = servers_by_name(servers, f"{end}_server", **{f"{end}_id": "server_id"})
+        resolved = lookup(resolved, ids, f"{end}_server")
+    reason = F.coalesce(*(F.when(F.col(f"{end}_id").isNull(), f"unknown_{end}") for end in ends))
     return resolved.withColumns({"copy_ids": or_no_entries(F.col("copy_ids")), "reason": reason})
 
 

@@ -76,7 +76,8 @@ def tracker_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
         F.when(response != "", payload_shapes.TRACKER_REPORT.faults(variants.parse(response))).alias("response"),
     )
     faults = checked.unpivot("request_id", ["body", "response"], "document", "faults").select("*", F.inline("faults"))
-    return faults.select("request_id", "document", dotted(F.col("path"), F.col("document")).alias("location"), "problem")
+    location = dotted(F.col("path"), F.col("document"))
+    return faults.select("request_id", "document", location.alias("location"), "problem")
 
 
 def tracker_response_objects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,5 +105,32 @@ def tracker_response_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def relay_import_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total what each destination reports to have imported, per kind of payload, with its number of error replies.
+
+    Data-value replies and tracker reports name their counts differently; a count that is unreadable adds nothing.
+    """
+    document, is_tracker = F.col("document"), F.col("object_type") == "TRACKER"
+
+    def total(name: str, in_reply: str) -> Column:
+        tracker, other = variants.at(document, f"stats.{name}"), variants.at(document, f"importCount.{in_reply}")
+        return F.sum(F.coalesce(variants.count(F.when(is_tracker, tracker).otherwise(other)), F.lit(0))).alias(name)
+
+    imports = read_table(spark, data_dir, "relay_requests", spread=True).where(
+        F.col("object_type").isin("DATA_VALUES", "TRACKER") & (F.col("response") != "")
+    )
+    return (
+        with_json(imports, "response")
+        .where(variants.is_object(document))
+        .groupBy("destination_server", "object_type")
+        .agg(
+            F.count("*").alias("n_replies"),
+            F.count_if(variants.string(document, "status") == "ERROR").alias("n_errors"),
+            total("created", "imported"),
+            *(total(name, name) for name in ("updated", "ignored", "deleted")),
+        )
+    )
+
+
 def _read_requests(spark: SparkSession, data_dir: str, object_type: str) -> DataFrame:
     return read_table(spark, data_dir, "relay_requests", spread=True).where(F.col("object_type") == object_type)

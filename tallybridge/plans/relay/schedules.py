@@ -57,19 +57,27 @@ def cron_firings(spark: SparkSession, data_dir: str, *, month: date = RUN_TIME.d
     first_day = F.lit(month.replace(day=1))
     fields, days = F.col("fields"), F.col("days")
     schedules = _read_schedules(spark, data_dir).where(F.col("repeat_kind") == "cron")
-    expanded = compute_once(schedules, fields=cron.expand(F.col("cron_expression"))).withColumn("state", cron.state(fields))
+    expanded = compute_once(schedules, fields=cron.expand(F.col("cron_expression")))
     firing_days = F.filter(days_between(first_day, F.last_day(first_day)), lambda day: cron.fires_on(fields, day))
     hours, minutes = fields[cron.HOUR], fields[cron.MINUTE]
     first_time = F.make_dt_interval(hours=F.array_min(hours), mins=F.array_min(minutes))
-    return compute_once(expanded, days=F.when(F.col("state") == "ok", firing_days)).select(
+    return compute_once(expanded, days=F.when(cron.state(fields) == "ok", firing_days)).select(
         "request_id",
-        "state",
+        cron.state(fields).alias("state"),
         (n_entries(days) * n_entries(hours) * n_entries(minutes)).cast("long").alias("n_firings"),
         (F.array_min(days).cast("timestamp_ntz") + first_time).alias("first_firing_at"),
     )
 
 
-def judge_async_jobs(requests: DataFrame, servers: DataFrame, next_check: datetime) -> DataFrame:
+def cron_schedules_due(spark: SparkSession, data_dir: str, *, run_time: datetime = RUN_TIME) -> DataFrame:
+    """List the active cron schedules that fire in the minute of the run."""
+    schedules = _read_schedules(spark, data_dir).where(F.col("is_active") & (F.col("repeat_kind") == "cron"))
+    expanded = compute_once(schedules, fields=cron.expand(F.col("cron_expression")))
+    due = expanded.where(cron.fires_at(F.col("fields"), instant(run_time)))
+    return due.select("request_id", "sched_type", "cron_expression")
+
+
+def async_job_states(requests: DataFrame, servers: DataFrame, next_check: datetime) -> DataFrame:
     """The `state` of each asynchronous import by its last status reply, and when to ask its server again."""
     tasks, state = F.col("tasks"), F.col("state")
     started = requests.where(F.col("async_job_id") != "")
@@ -80,7 +88,8 @@ def judge_async_jobs(requests: DataFrame, servers: DataFrame, next_check: dateti
         .when(F.exists(tasks, lambda task: is_true(variants.boolean(task, "completed"))), "completed")
         .otherwise("running"),
     )
-    return lookup(jobs, servers_by_name(servers, "destination_server", server_id="server_id"), "destination_server").select(
+    destinations = servers_by_name(servers, "destination_server", server_id="server_id")
+    return lookup(jobs, destinations, "destination_server").select(
         "request_id",
         "async_job_id",
         state,
@@ -98,18 +107,22 @@ def async_job_poll(
     run_time: datetime = RUN_TIME,
     repeat_seconds: int = 30,
 ) -> DataFrame:
-    """Judge the asynchronous imports and keep `job_checks` current.
+    """Read the state of each asynchronous import and keep `job_checks` current.
 
     Each unfinished job on a known server has one active schedule there, which its completion deactivates.
     """
     requests, servers = (read_table(spark, data_dir, name) for name in ("relay_requests", "relay_servers"))
-    jobs = judge_async_jobs(requests, servers, run_time + timedelta(seconds=repeat_seconds))
+    jobs = async_job_states(requests, servers, run_time + timedelta(seconds=repeat_seconds))
 
     table = Table(output_folder(spark, output_dir) / "job_checks", ["request_id"])
-    active = (
-        jobs.where(F.col("next_run_at").isNotNull())
-        .select("request_id", "async_job_id", "server_id", "next_run_at")
-        .withColumns({"repeat_kind": F.lit("interval"), "repeat_seconds": F.lit(repeat_seconds), "is_active": F.lit(True)})
+    active = jobs.where(F.col("next_run_at").isNotNull()).select(
+        "request_id",
+        "async_job_id",
+        "server_id",
+        "next_run_at",
+        F.lit("interval").alias("repeat_kind"),
+        F.lit(repeat_seconds).alias("repeat_seconds"),
+        F.lit(True).alias("is_active"),
     )
     scheduled = table.read(active.limit(0)).where("is_active")
     finished = scheduled.join(jobs.where(F.col("state") == "completed").select("request_id"), "request_id", "left_semi")

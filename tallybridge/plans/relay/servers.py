@@ -7,15 +7,14 @@ from tallybridge.functions import variants
 from tallybridge.functions.expressions import is_true, n_entries
 from tallybridge.functions.json_text import record
 from tallybridge.functions.text import or_empty, sorted_list
+from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import first_per_key, last_per_key, lookup
 from tallybridge.operators.numbering import assign_ids, assign_uids
-from tallybridge.sources.snapshots import each_record, open_lists
-from tallybridge.sources.tables import read_landed, read_table
+from tallybridge.sources.json_files import each_record, open_lists
+from tallybridge.sources.tables import POSITION, read_landed, read_table
 from tallybridge.storage.folders import checkpoint, output_folder
 from tallybridge.storage.tables import Table
 
-POSITION = ["file_id", "record_no"]
-
 # The columns that every definition of a server sets.
 SETTINGS = ("url", "http_method", "start_hour", "end_hour", "suspended")
 
@@ -37,11 +36,9 @@ def server_definitions(files: DataFrame) -> DataFrame:
         suspended=is_true(variants.boolean(element, "suspended")),
     )
     sources = F.transform(variants.elements(element, "allowedSources"), lambda source: variants.string(source))
-    return (
-        each_record(open_lists(files))
-        .select(*POSITION, variants.string(element, "name").alias("name"), settings.alias("settings"), sources.alias("sources"))
-        .where(F.col("name") != "")
-    )
+    named = compute_once(each_record(open_lists(files)), name=variants.string(element, "name"))
+    definitions = named.select(*POSITION, "name", settings.alias("settings"), sources.alias("sources"))
+    return definitions.where(F.col("name") != "")
 
 
 def merge_definitions(definitions: DataFrame, stored: DataFrame) -> DataFrame:
@@ -49,9 +46,8 @@ def merge_definitions(definitions: DataFrame, stored: DataFrame) -> DataFrame:
 
     A name's last definition gives its settings. The allow-list is set on creation and never updated.
     """
-    latest = last_per_key(
-        definitions, ["name"], POSITION, n_definitions=F.count("*"), first_sources=F.min_by("sources", F.struct(*POSITION))
-    )
+    first_sources = F.min_by("sources", F.struct(*POSITION))
+    latest = last_per_key(definitions, ["name"], POSITION, n_definitions=F.count("*"), first_sources=first_sources)
     is_new, named = F.col("server_id").isNull(), F.col("n_definitions").isNotNull()
     return (
         stored.join(latest, "name", "full")
@@ -68,7 +64,7 @@ def merge_definitions(definitions: DataFrame, stored: DataFrame) -> DataFrame:
 def server_registry_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Apply server definition files to the table `relay_servers`, updating by name or creating.
 
-    The table starts out as the data folder's. Returns every server; the totals go to `upsert_totals`.
+    The table starts out as the data folder's. Returns every server; the totals go to `server_totals`.
     """
     output = output_folder(spark, output_dir)
     table = Table(output / "relay_servers")
@@ -79,8 +75,8 @@ def server_registry_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     numbered = assign_ids(merged.where(created).drop("server_id", "uid"), ["name"], stored, "server_id")
     new_servers = assign_uids(numbered, "server_id", stored.select("uid"))
     table.replace(merged.where(~created).unionByName(new_servers).select(stored.columns))
-    n_updated = F.coalesce(F.sum("n_updates"), F.lit(0))
-    Table(output / "upsert_totals").replace(merged.agg(F.count_if(created).alias("n_created"), n_updated.alias("n_updated")))
+    totals = F.count_if(created).alias("n_created"), F.coalesce(F.sum("n_updates"), F.lit(0)).alias("n_updated")
+    Table(output / "server_totals").replace(merged.agg(*totals))
     return merged.select(
         "name",
         "action",
@@ -94,8 +90,9 @@ def server_registry_upsert(spark: SparkSession, data_dir: str, output_dir: str |
 def server_allowed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each server's registered allowed sources, and count its requests from those and from others."""
     servers = read_table(spark, data_dir, "relay_servers")
+    listed = servers.select("server_id", F.explode("allowed_sources").alias("name"))
     allowed = (
-        lookup(servers.select("server_id", F.explode("allowed_sources").alias("name")), servers.select("name"), "name", "left_semi")
+        lookup(listed, servers.select("name"), "name", "left_semi")
         .groupBy("server_id")
         .agg(F.collect_set("name").alias("allowed"))
     )

@@ -3,7 +3,8 @@
 ENQUEUED_REQUESTS = """
 WITH copies AS (
     SELECT request_id, list(server_id ORDER BY place) AS ids
-    FROM (SELECT request_id, unnest(cc_servers) AS name, generate_subscripts(cc_servers, 1) AS place FROM relay_requests)
+    FROM (SELECT request_id, unnest(cc_servers) AS name, generate_subscripts(cc_servers, 1) AS place
+          FROM relay_requests)
     JOIN relay_servers USING (name) GROUP BY request_id
 )
 SELECT request_id,

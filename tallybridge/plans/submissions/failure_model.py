@@ -72,7 +72,7 @@ def quality(scored: DataFrame) -> DataFrame:
         scored.where(F.col("failed").isNotNull())
         .unpivot("failed", ["risk", "baseline"], "scorer", "score")
         .groupBy("scorer", F.round("score", RISK_DECIMALS).alias("score"))
-        .agg(F.count_if("failed").cast("double").alias("bad"), F.count_if(~F.col("failed")).cast("double").alias("good"))
+        .agg(F.expr("double(count_if(failed)) AS bad"), F.expr("double(count_if(NOT failed)) AS good"))
     )
     bad, good = F.col("bad"), F.col("good")
     good_below = F.sum(good).over(Window.partitionBy("scorer").orderBy("score")) - good / 2

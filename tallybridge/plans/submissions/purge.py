@@ -57,7 +57,7 @@ def _delete(data_dir: str, output: Folder, doomed: Column, doomed_orphan: Column
 
     judged = lookup(events, submissions.select("submission_id", doomed.alias("doomed")), "submission_id")
     # Events go first. After a stop in between, the remaining submissions still tell a rerun what to delete;
-    # the other way round, their events would pass for orphans.
+    # in the opposite order, their events would pass for orphans.
     kept_events = event_table.replace(judged.where(~F.coalesce("doomed", doomed_orphan)).select(events.columns))
     kept_submissions = submission_table.replace(submissions.where(~doomed))
     return _tally("submissions", "received_at", submissions, kept_submissions).unionByName(

@@ -12,12 +12,12 @@ from tallybridge.plans.mappings.lookups import value_key_lookup
 from tallybridge.plans.submissions.log import of_last_event
 from tallybridge.plans.submissions.requests import valid_requests
 from tallybridge.plans.submissions.value_sets import submitted_values
+from tallybridge.sending.courier import verdict
 from tallybridge.sources.tables import read_table
 
 # The statuses of an import reply, from the mildest to the most severe.
 SEVERITIES = ("SUCCESS", "WARNING", "ERROR")
 IMPORT_COUNTS = ("imported", "updated", "ignored", "deleted")
-ACCEPTED_HTTP_STATUSES = (200, 201)
 
 CONFLICTS = Items(Record(required=each(TEXT, "object", "value")))
 IMPORT_REPLY = Record(
@@ -38,15 +38,8 @@ def read_results(spark: SparkSession, data_dir: str, *, spread: bool = False) ->
 
 def push_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide for every push whether the target accepted it, from the HTTP status and the reply's own status."""
-    http_status, reply = F.col("http_status"), F.col("reply")
-    verdict = (
-        F.when(http_status.isNull(), "no_reply")
-        .when(~http_status.isin(*ACCEPTED_HTTP_STATUSES), "http_error")
-        .when(~variants.is_object(reply), "unreadable")
-        .when(variants.string(reply, "status") == "ERROR", "refused")
-        .otherwise("accepted")
-    )
-    return _read_replies(spark, data_dir).select("event_id", "submission_id", verdict.alias("verdict")).distinct()
+    found = verdict(F.col("http_status"), F.col("reply"))
+    return _read_replies(spark, data_dir).select("event_id", "submission_id", found.alias("verdict")).distinct()
 
 
 def import_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,14 +73,14 @@ def import_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 def import_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect the conflicts in the target's replies by object and message, to show what keeps being refused."""
     conflicts = F.posexplode(variants.elements(F.col("reply"), "conflicts")).alias("position", "conflict")
-    conflict = F.col("conflict")
+    texts = {"conflict_object": "object", "message": "value"}
     return (
         _read_replies(spark, data_dir)
         .select("event_id", "submission_id", "event_at", conflicts)
-        .withColumns({"conflict_object": variants.string(conflict, "object"), "message": variants.string(conflict, "value")})
+        .withColumns({name: variants.string(F.col("conflict"), key) for name, key in texts.items()})
         .drop("conflict")
         .distinct()
-        .groupBy("conflict_object", "message")
+        .groupBy(*texts)
         .agg(
             F.count("*").alias("n_conflicts"),
             F.count_distinct("submission_id").alias("n_submissions"),
@@ -113,12 +106,6 @@ def submission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("submission_id")
         .agg(n_mapped.cast("int").alias("n_sent"), (F.count("code") - n_mapped).cast("int").alias("n_dropped"))
     )
-    last_results = read_results(spark, data_dir).groupBy("submission_id").agg(of_last_event("response").alias("response"))
-    counted = ("imported", "updated", "ignored")
-    replies = compute_once(with_json(last_results, "response", "reply"), **{name: _import_count(name) for name in counted})
-    accounted = replies.select(
-        "submission_id", "ignored", sum(map(F.col, counted)).alias("n_accounted"), F.lit(True).alias("answered")
-    )
     state = (
         F.when(F.col("answered").isNull(), "no_result")
         .when(F.col("n_accounted").isNull(), "no_counts")
@@ -126,11 +113,20 @@ def submission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(F.col("ignored") > 0, "some_ignored")
         .otherwise("complete")
     )
-    return sent.join(accounted, "submission_id", "left").select(
+    return sent.join(_last_counts(read_results(spark, data_dir)), "submission_id", "left").select(
         "submission_id", "n_sent", "n_dropped", "n_accounted", state.alias("state")
     )
 
 
+def _last_counts(results: DataFrame) -> DataFrame:
+    """What each submission's last reply accounts for; null unless it has all three counts."""
+    last = results.groupBy("submission_id").agg(of_last_event("response").alias("response"))
+    counts = {name: _import_count(name) for name in ("imported", "updated", "ignored")}
+    return compute_once(with_json(last, "response", "reply"), **counts).select(
+        "submission_id", "ignored", sum(map(F.col, counts)).alias("n_accounted"), F.lit(True).alias("answered")
+    )
+
+
 def _read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results with their parsed `reply`. Callers drop copies after narrowing the rows, so replies are not shuffled."""
     return with_json(read_results(spark, data_dir, spread=True), "response", "reply")

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
 from tallybridge.functions.dates import instant
-from tallybridge.functions.ids import task_id
+from tallybridge.functions.expressions import collect_in_order
+from tallybridge.functions.ids import own_event_id, task_id
 from tallybridge.functions.text import first_non_empty
 from tallybridge.operators.expand import compute_once, unnest, with_json
 from tallybridge.operators.keyed import last_per_key, lookup
@@ -18,6 +19,7 @@ from tallybridge.sources.tables import read_landed, read_table, shaped_like
 from tallybridge.storage.folders import checkpoint, output_folder
 from tallybridge.storage.ledgers import append_new
 
+MAX_RETRIES = 3
 DEFAULT_QUEUE = "dead"
 
 
@@ -44,14 +46,15 @@ def failed_submissions(events: DataFrame, submissions: DataFrame, max_retries: i
 
 
 def submission_retry_candidates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_retries: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_retries: int = MAX_RETRIES
 ) -> DataFrame:
     """List the failed submissions, newest first, and hand those with retries left back to the worker.
 
     Bodies go to `worker_inbox`, once per attempt, or to `dead_letters` when the retries are used up.
     """
     events, submissions = (read_table(spark, data_dir, name) for name in ("submission_events", "submissions"))
-    failed = number_rows(failed_submissions(events, submissions, max_retries), [F.desc("submitted_at"), "submission_id"])
+    newest_first = [F.desc("submitted_at"), "submission_id"]
+    failed = number_rows(failed_submissions(events, submissions, max_retries), newest_first)
 
     output, action = output_folder(spark, output_dir), F.col("action")
     retries, given_up = (failed.where(action == name).drop("item_no", "action") for name in ("retry", "give_up"))
@@ -76,12 +79,11 @@ def requeue_entries(batches: DataFrame) -> DataFrame:
 def retry_events(resolved: DataFrame, run_time: datetime) -> DataFrame:
     """A retry event under a new task id for each entry whose submission is known.
 
-    Ids derive from the entry, so a batch always gives the same events. They are negative to stay
-    clear of the ids that the delivery log hands out.
+    Ids derive from the entry, so a batch always gives the same events.
     """
     entry = [F.lit("requeue"), F.col("file_id"), F.col("entry_no")]
     return resolved.where(F.col("submission_id").isNotNull()).select(
-        F.xxhash64(*entry).bitwiseOR(-(2**63)).alias("event_id"),
+        own_event_id(*entry).alias("event_id"),
         "submission_id",
         instant(run_time).alias("event_at"),
         F.lit("retry").alias("kind"),
@@ -109,13 +111,13 @@ def submission_requeue_batches(
     append_new(new_events, output_folder(spark, output_dir) / "retry_events", ["task_id"])
 
     not_found = F.col("submission_id").isNull()
-    failures = F.sort_array(F.collect_list(F.when(not_found, F.struct("entry_no", "task_id"))))
+    failures = collect_in_order(F.when(not_found, F.col("task_id")), "entry_no")
     report = (
         resolved.groupBy("file_id", "readable", "queue")
         .agg(
             F.count("submission_id").cast("int").alias("n_requeued"),
             F.count_if(not_found & (F.col("entry_no") > 0)).cast("int").alias("n_failed"),
-            F.concat_ws(",", failures["task_id"]).alias("failed_ids"),
+            F.concat_ws(",", failures).alias("failed_ids"),
         )
         .join(_submissions_per_batch(entries, named), "file_id", "left")
         .fillna({"n_submissions": 0})

@@ -17,13 +17,15 @@ from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import checkpoint, output_folder
 from tallybridge.storage.ledgers import append_new, post_payloads
 
+_SET_COLUMNS = ["submission_id", "received_at", *HEADER]
+
 
 def submitted_values(requests: DataFrame, keys: DataFrame) -> DataFrame:
     """One row per request and key (`code`), with the `value` as text and the key's mapping, if it has one.
 
     `keys` comes from `value_key_lookup`. A request without values keeps one row with a null code.
     """
-    entries = requests.select("submission_id", *HEADER, F.explode_outer("data_values").alias("code", "raw"))
+    entries = requests.select(*_SET_COLUMNS, F.explode_outer("data_values").alias("code", "raw"))
     return lookup(entries.withColumn("value", or_empty(variants.scalar_text(F.col("raw")))).drop("raw"), keys, "code")
 
 
@@ -32,14 +34,14 @@ def value_sets(requests: DataFrame, keys: DataFrame, complete_date: date) -> Dat
     value = F.when(F.col("mapping_id").isNotNull(), F.struct("code", "data_element", "category_option_combo", "value"))
     return (
         submitted_values(requests, keys)
-        .groupBy("submission_id", *HEADER)
+        .groupBy(*_SET_COLUMNS)
         .agg(F.sort_array(F.collect_list(value)).alias("data_values"))
         .withColumn("complete_date", F.lit(complete_date))
     )
 
 
-def set_payloads(sets: DataFrame) -> DataFrame:
-    """Each value set as the JSON `payload` that the target imports, with its size `n_values`."""
+def set_payload() -> Column:
+    """A value set as the JSON that the target imports."""
 
     def wire_form(value: Column) -> Column:
         return record(
@@ -53,7 +55,12 @@ def set_payloads(sets: DataFrame) -> DataFrame:
         orgUnit=F.col("org_unit"),
         dataValues=F.transform("data_values", wire_form),
     )
-    return sets.select("submission_id", F.size("data_values").alias("n_values"), render(document).alias("payload"))
+    return render(document)
+
+
+def set_payloads(sets: DataFrame) -> DataFrame:
+    """Each value set's `payload`, with its size `n_values`."""
+    return sets.select("submission_id", F.size("data_values").alias("n_values"), set_payload().alias("payload"))
 
 
 def submission_value_sets(

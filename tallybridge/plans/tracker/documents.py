@@ -94,7 +94,7 @@ def project_indicator_targets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _text_and_fallback(schema: StructType, field: Field) -> tuple[Column, Column]:
-    """The text at a field's path, and what stands in if there is none. An empty list is an answer: it has no default."""
+    """The text at a field's path, and what stands in if there is none. An empty list takes no default."""
     found = field_paths.find(schema, field.path)
     default = F.lit(field.default_value).cast("string")
     return found.text.alias("text"), F.when(~found.is_empty_list, default).alias("fallback")

@@ -18,7 +18,7 @@ from tallybridge.plans.tracker.validation import entity_errors
 from tallybridge.settings import PROJECT_PROGRAM, RUN_TIME, SYNC_INSTANCE
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import checkpoint, output_folder
-from tallybridge.storage.ledgers import post_payloads
+from tallybridge.storage.ledgers import post_changes, post_payloads
 from tallybridge.storage.quarantine import quarantine_rows
 
 IDENTITY = ["org_unit", "search_value"]
@@ -59,7 +59,8 @@ def match_entities(identified: DataFrame, entities: DataFrame, program: Program)
     )
     oldest = first_per_key(registered, IDENTITY, ["created_at", "entity_uid"], n_matches=F.count("*").cast("int"))
     outcome = F.coalesce("reason", F.when(F.col("entity_uid").isNull(), "create").otherwise("update"))
-    return lookup(identified, oldest.drop("created_at"), IDENTITY).fillna({"n_matches": 0}).withColumn("outcome", outcome)
+    matched = lookup(identified, oldest.drop("created_at"), IDENTITY)
+    return matched.fillna({"n_matches": 0}).withColumn("outcome", outcome)
 
 
 def creation_payload(program: Program, run_time: datetime) -> Column:
@@ -123,10 +124,10 @@ def project_attribute_changes(
 ) -> DataFrame:
     """Show what a sync would change: the attributes whose new value differs from the matched entity's."""
     program, drafts = _read_drafts(spark, data_dir, program_uid, instance)
-    entities = read_table(spark, data_dir, "tracked_entities")
+    entities = read_table(spark, data_dir, "tracked_entities").where(F.col("program_uid") == program_uid)
     updates = match_entities(drafts, entities, program).where(F.col("outcome") == "update")
     # Reversed, so that the search below finds the last of repeated entries.
-    held = entities.where(F.col("program_uid") == program_uid).select("entity_uid", F.reverse("attributes").alias("held"))
+    held = entities.select("entity_uid", F.reverse("attributes").alias("held"))
     old_value = F.get("held.value", F.array_position("held.uid", F.col("rule_uid")).cast("int") - 1)
     change = F.when(F.col("old_value").isNull(), "added").when(F.col("old_value") != F.col("new_value"), "changed")
     return (
@@ -151,7 +152,7 @@ def project_sync(
     """Sync the projects to tracked entities, writing payloads to `creates` and `updates`, and return each outcome.
 
     New entities are validated first; invalid and skipped projects go to `quarantine`. A project is
-    created once, and updated once per version of its attributes. `limit` tries out the first projects only.
+    created once, and updated whenever its attributes change. `limit` tries out the first projects only.
     """
     program, drafts = _read_drafts(spark, data_dir, program_uid, instance, limit)
     program.require_fillable()
@@ -162,7 +163,7 @@ def project_sync(
     creates = judged.where(outcome == "create").withColumn("payload", creation_payload(program, run_time))
     updates = matched.where(outcome == "update").withColumn("payload", update_payload(program))
     post_payloads(creates, output / "creates", ["project_id"])
-    post_payloads(updates.withColumn("version", F.md5("payload")), output / "updates", ["project_id", "version"])
+    post_changes(updates, output / "updates", "project_id")
     quarantine_rows(judged, output, "project_id", ["project_id", *IDENTITY, "errors"])
 
     has_payload = outcome.isin("create", "update", "invalid")

@@ -1,0 +1,28 @@
+"""Emptying the outboxes that the sync jobs fill."""
+
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallybridge.sending.courier import N_SENDERS, Courier
+from tallybridge.sending.targets import HttpTarget
+from tallybridge.session import configure
+from tallybridge.storage.folders import Folder
+from tallybridge.storage.ledgers import read_payloads
+
+
+def send_outbox(
+    spark: SparkSession,
+    outbox_dir: str,
+    attempts_dir: str,
+    *,
+    url: str,
+    headers: Mapping[str, str] | None = None,
+    n_senders: int = N_SENDERS,
+) -> DataFrame:
+    """Post the payloads of any job's outbox to `url`, and return each one's outcome.
+
+    Answers are recorded in `attempts_dir`, so a rerun sends only what has failed or is new.
+    """
+    courier = Courier(HttpTarget(url, headers or {}), Folder(configure(spark), attempts_dir), ["key"], n_senders)
+    return courier.standing(courier.deliver(read_payloads(Folder(spark, outbox_dir))))

@@ -7,6 +7,9 @@ from tallybridge.session import configure
 from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.storage.folders import Folder
 
+# Where a record stands among all landed files; of two records, the greater is the later.
+POSITION = ["file_id", "record_no"]
+
 # A smaller table is not worth more than one task.
 _MIN_BYTES_TO_SPREAD = 512 * 1024
 

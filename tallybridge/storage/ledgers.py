@@ -11,8 +11,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybridge.functions.json_text import render
+from tallybridge.operators.expand import compute_once
+from tallybridge.operators.keyed import last_per_key
 from tallybridge.storage.folders import Folder
 
+_PAYLOAD_MEMBER = ',"payload":'
+
 
 def append_new(rows: DataFrame, folder: Folder, keys: Sequence[str], *, within: Column | None = None) -> DataFrame:
     """Add the rows whose keys a Parquet folder does not hold yet, and return all that it then holds.
@@ -54,16 +58,49 @@ def post_payloads(payloads: DataFrame, outbox: Folder, keys: Sequence[str], *, f
     become subfolders.
     """
     if outbox.exists():
-        posted = outbox.spark.read.schema(payloads.select(*keys).schema).json(outbox.path, recursiveFileLookup=True)
-        payloads = without_keys(payloads, posted, keys)
-    head = F.rtrim(render(F.struct(*keys)), F.lit("}"))
-    # In valid JSON a raw line break can only stand between tokens, where it means nothing.
-    document = F.replace(F.replace("payload", F.lit("\n")), F.lit("\r"))
-    lines = payloads.select(*folder_by, F.concat(head, F.lit(',"payload":'), document, F.lit("}")).alias("line"))
-    lines.write.mode("append").partitionBy(*folder_by).text(outbox.path)
+        payloads = without_keys(payloads, _posted(outbox, payloads.select(*keys).schema), keys)
+    _post(payloads, outbox, keys, folder_by)
+
+
+def post_changes(payloads: DataFrame, outbox: Folder, key: str) -> None:
+    """Like `post_payloads`, but a key is posted again, under the next `version`, whenever its payload has changed."""
+    labels = [key, "version", "digest"]
+    labelled = compute_once(payloads, text=F.col("payload")).select(
+        key, F.lit(1).alias("version"), F.md5("text").alias("digest"), F.col("text").alias("payload")
+    )
+    if outbox.exists():
+        posted = _posted(outbox, labelled.select(labels).schema).toDF(key, "last_version", "last_digest")
+        labelled = (
+            labelled.join(last_per_key(posted, [key], ["last_version"]), key, "left")
+            .where(~F.col("digest").eqNullSafe(F.col("last_digest")))
+            .withColumn("version", F.coalesce(F.col("last_version") + 1, "version"))
+        )
+    _post(labelled, outbox, labels)
+
+
+def read_payloads(outbox: Folder) -> DataFrame:
+    """An outbox's lines as the JSON texts `key` and `payload`."""
+    line = F.col("value")
+    head = F.substring_index(line, _PAYLOAD_MEMBER, 1)
+    start = F.length(head) + len(_PAYLOAD_MEMBER) + 1
+    return outbox.spark.read.text(outbox.path, recursiveFileLookup=True).select(
+        F.concat(head, F.lit("}")).alias("key"), F.substring(line, start, F.length(line) - start).alias("payload")
+    )
 
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`. Null keys equal each other."""
     taken = others.select(F.struct(*keys).alias("_taken"))
     return rows.join(taken, F.struct(*keys) == F.col("_taken"), "left_anti")
+
+
+def _post(payloads: DataFrame, outbox: Folder, keys: Sequence[str], folder_by: Sequence[str] = ()) -> None:
+    head = F.rtrim(render(F.struct(*keys)), F.lit("}"))
+    # In valid JSON a raw line break can only stand between tokens, where it means nothing.
+    document = F.replace(F.replace("payload", F.lit("\n")), F.lit("\r"))
+    lines = payloads.select(*folder_by, F.concat(head, F.lit(_PAYLOAD_MEMBER), document, F.lit("}")).alias("line"))
+    lines.write.mode("append").partitionBy(*folder_by).text(outbox.path)
+
+
+def _posted(outbox: Folder, schema: StructType) -> DataFrame:
+    return outbox.spark.read.schema(schema).json(outbox.path, recursiveFileLookup=True)

@@ -65,8 +65,8 @@ class Table:
         if len(versions) == 1:
             return whole
         reader = self.folder.spark.read.schema(whole.withColumn("_deleted", F.lit(False)).schema)
-        upserts = (reader.parquet(version.path).withColumn("_version", F.lit(n)) for n, version in enumerate(versions[1:]))
-        changes = reduce(DataFrame.unionByName, upserts)
+        upserts = (reader.parquet(version.path) for version in versions[1:])
+        changes = reduce(DataFrame.union, (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(upserts)))
         if self.combine:
             return self.combine(whole.unionByName(changes.select(whole.columns)))
         latest = _surviving(last_per_key(changes, self.keys, ["_version"]).drop("_version"))

@@ -15,21 +15,23 @@ logger = logging.getLogger(__name__)
 
 
 class LiveMappings:
-    """The latest usable state of a data folder's mapping table. `check` raises if a state is not usable."""
+    """The latest usable state of a data folder's mapping table. `check` raises if a state is not usable.
+
+    The table must be usable at the start.
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str, check: Callable[[DataFrame], None] | None = None) -> None:
         self._data = Folder(spark, data_dir)
         self._check = check
         self._loaded_files: list[tuple[str, int, int]] | None = None
         self._mappings: DataFrame | None = None
+        self._reload()
 
     def current(self) -> DataFrame:
         """Reload the table if its files have changed. Should that fail, the last good copy stays in use."""
         try:
             self._reload()
         except (PySparkException, Py4JJavaError, ConfigurationError):
-            if self._mappings is None:
-                raise
             logger.warning("could not reload the mappings; keeping the previous ones", exc_info=True)
         return self._mappings
 

@@ -56,7 +56,8 @@ def run_intake(
     def handle(batch: DataFrame) -> None:
         take_in(batch, value_key_lookup(mappings.current(), scheme), output, complete_date or date.today())
 
-    run_stream(read_stream(spark, inbox_dir, "submissions", files_per_batch), handle, output / "intake_progress", interval)
+    arrivals = read_stream(spark, inbox_dir, "submissions", files_per_batch)
+    run_stream(arrivals, handle, output / "intake_progress", interval)
     statuses = read_ledger(
         output / "status_events", "submission_id bigint, status string, org_unit string, period string, data_set string"
     )

@@ -4,7 +4,19 @@ import re
 from datetime import datetime, timedelta
 from functools import cache
 
-from tests.brute_force.common import dig, files, fits, grouped, is_date, is_number, list_at, parse, plain, text_at
+from tests.brute_force.common import (
+    dig,
+    files,
+    fits,
+    grouped,
+    is_date,
+    is_number,
+    is_whole,
+    list_at,
+    parse,
+    plain,
+    text_at,
+)
 
 KINDS = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
 JULY = [datetime(2025, 7, 1) + timedelta(minutes=n) for n in range(31 * 24 * 60)]
@@ -66,7 +78,9 @@ def text_faults(value, required, optional=""):
                 yield key, "missing"
         elif not isinstance(value[key], str):
             yield key, "type"
-        elif (key == "period" and not fits(r"\d{6,8}", value[key])) or (key == "completeDate" and not is_date(value[key])):
+        elif key == "period" and not fits(r"\d{6,8}", value[key]):
+            yield key, "pattern"
+        elif key == "completeDate" and not is_date(value[key]):
             yield key, "pattern"
 
 
@@ -74,8 +88,10 @@ def value_set_faults(body):
     optional = "dataSet completeDate period orgUnit attributeOptionCombo"
     yield from ((0, *fault) for fault in text_faults(body, "", optional))
     yield from ((0, key, "extra") for key in body.keys() - {"dataValues", *optional.split()})
-    if not list_at(body, "dataValues"):
-        yield 0, "dataValues", "missing" if "dataValues" not in body else "empty" if body["dataValues"] == [] else "type"
+    if "dataValues" not in body:
+        yield 0, "dataValues", "missing"
+    elif not list_at(body, "dataValues"):
+        yield 0, "dataValues", "empty" if body["dataValues"] == [] else "type"
     for number, element in enumerate(list_at(body, "dataValues"), 1):
         if isinstance(element, dict):
             optional = "categoryOptionCombo attributeOptionCombo comment storedBy"
@@ -119,6 +135,18 @@ def tracker_response_objects(tables):
                 yield request_id, domain, number, *texts, len(conflicts), conflicts[0] if conflicts else None
 
 
+def relay_import_totals(tables):
+    places = {"TRACKER": ("stats", "created"), "DATA_VALUES": ("importCount", "imported")}
+    answered = (r for r in tables["relay_requests"] if isinstance(parse(r["response"]), dict))
+    for (server, kind), requests in grouped(answered, lambda r: (r["destination_server"], r["object_type"])).items():
+        if kind in places:
+            replies = [parse(request["response"]) for request in requests]
+            holder, created = places[kind]
+            counts = ([dig(r, holder, name) for r in replies] for name in (created, "updated", "ignored", "deleted"))
+            totals = (sum(int(n) for n in found if is_whole(n) and n >= 0) for found in counts)
+            yield server, kind, len(replies), sum(reply.get("status") == "ERROR" for reply in replies), *totals
+
+
 def copy_retry_reset(tables):
     for request in tables["relay_requests"]:
         for server in set(request["cc_servers"]) - {None}:
@@ -156,7 +184,7 @@ def july_firings(expression):
     fields = re.split(r"\s+", (expression or "").strip(" "), flags=re.ASCII)
     if len(fields) != 5:
         return "not_cron", 0, None
-    allowed = [cron_values(field, *limits) for field, limits in zip(fields, ((0, 59), (0, 23), (1, 31), (1, 12), (0, 7)))]
+    allowed = list(map(cron_values, fields, (0, 0, 1, 1, 0), (59, 23, 31, 12, 7)))
     if None in allowed:
         return "bad_field", 0, None
     minutes, hours, days, months, weekdays = allowed
@@ -172,9 +200,17 @@ def cron_firings(tables):
             yield request["request_id"], *july_firings(request["schedule"]["cron_expression"])
 
 
+def cron_schedules_due(tables):
+    for request in tables["relay_requests"]:
+        schedule = request["schedule"]
+        if schedule and schedule["is_active"] and schedule["repeat_kind"] == "cron":
+            if july_firings(schedule["cron_expression"])[2] == JULY[0]:
+                yield request["request_id"], schedule["sched_type"], schedule["cron_expression"]
+
+
 def server_registry_upsert(tables):
     columns = ("url", "http_method", "start_hour", "end_hour", "suspended")
-    fields = {"URL": str, "HTTPMethod": str, "startSubmissionPeriod": int, "endSubmissionPeriod": int, "suspended": bool}
+    fields = dict(URL=str, HTTPMethod=str, startSubmissionPeriod=int, endSubmissionPeriod=int, suspended=bool)
     elements = (element for file in files(tables, "servers") for element in list_at(parse(file["content"])))
     named = grouped((element for element in elements if text_at(element, "name")), lambda element: element["name"])
 

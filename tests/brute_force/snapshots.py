@@ -42,6 +42,15 @@ def year_of(file):
     return text_at(parse(file["variables"]), "fiscalYear")
 
 
+def periods_of(fiscal_year):
+    """The periods of a fiscal year by slot; none if it is malformed."""
+    years = re.fullmatch(r"([0-9]{4})(?:[-/]([0-9]{4}))?", (fiscal_year or "").replace(" ", ""))
+    if not years:
+        return {}
+    first, second = years[1], years[2] or years[1]
+    return {"q1": f"{first}Q3", "q2": f"{first}Q4", "q3": f"{second}Q1", "q4": f"{second}Q2", "target": f"{first}July"}
+
+
 def outturn_snapshot_scan(tables):
     for file, number, record in records(tables, "centralOutturns", "localOutturns"):
         government = file["operation"].removesuffix("Outturns")
@@ -60,6 +69,25 @@ def indicator_snapshot_scan(tables):
         yield file["file_id"], number, file["file_id"] in newest.values(), *(text_at(record, f) for f in fields)
 
 
+def indicator_snapshot_values(tables):
+    units = units_by_vote(tables)
+    budget = (m for m in tables["code_mappings"] if (m["what"], m["source_name"]) == ("de", "budget"))
+    elements = {fold(mapping["code"]): mapping["dataelement"] for mapping in budget}
+    for file_id, number, is_current, year, vote, code, target, *quarters in indicator_snapshot_scan(tables):
+        if not is_current or vote not in units or code is None or fold(code) not in elements:
+            continue
+        slots = zip(periods_of(year).items(), [*quarters[::2], target], [*quarters[1::2], None])
+        outputs = [
+            (slot, kind, period, text)
+            for (slot, period), figure, reason in slots
+            for kind, text in (("comment", reason), ("value", figure))
+            if figure and text
+        ]
+        for seq, (slot, kind, period, text) in enumerate(outputs, 1):
+            combos = "HllvX50cXC0", "NWhCUsy6l47", "Px8Lqkxy2si" if slot == "target" else "HKtncMjp06U"
+            yield file_id, number, seq, slot, kind, units[vote], elements[fold(code)], period, *combos, text
+
+
 def outcome_snapshot_scan(tables):
     fields = ["Fiscal_Year", "Programme_Code", "Programme_Outcome_Indicator_Code", "Target_Y1"]
     fields += [f"Q{n}_{name}" for n in (2, 4) for name in ("Actual", "Reason_For_Variation")]
@@ -80,15 +108,13 @@ def outturn_pattern_values(tables):
     units = units_by_vote(tables)
     elements = {mapping["code"]: mapping["dataelement"] for mapping in plan_mappings(tables, "de")}
     for file, number, record in records(tables, "centralOutturns", "localOutturns"):
-        years = re.fullmatch(r"([0-9]{4})(?:[-/]([0-9]{4}))?", (year_of(file) or "").replace(" ", ""))
+        periods = periods_of(year_of(file))
         cell = units.get(text_at(record, "Vote_Code")), elements.get(text_at(record, "Item_Code"))
-        if not years or None in cell:
+        if not periods or None in cell:
             continue
-        first, second = years[1], years[2] or years[1]
-        periods = {"q1": f"{first}Q3", "q2": f"{first}Q4", "q3": f"{second}Q1", "q4": f"{second}Q2"}
         for field, amount in record.items():
             if field.lower() == "approvedbudget":
-                measure, period = "approved", f"{first}July"
+                measure, period = "approved", periods["target"]
             else:
                 measure, period = fold(re.sub("^[_-]", "", field[2:])), periods.get(field[:2].lower())
             if period and is_number(amount):

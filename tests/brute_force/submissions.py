@@ -106,6 +106,13 @@ def submission_value_sets(tables):
             yield submission["submission_id"], code, *header(body), date(2025, 7, 1), *rest
 
 
+def submission_push(tables):
+    for submission_id, status, *_, n_values in stream_submission_intake(tables):
+        if status == "queued":
+            error = None if n_values else "missing parameter: dataValues"
+            yield submission_id, "failed" if error else "delivered", 1, error
+
+
 def submission_values_by_uid(tables):
     mappings = default_mappings(tables, "dataelement")
     for submission, body in valid(tables):

@@ -91,8 +91,8 @@ def normalise(value, rule):
     def squeezed(text):
         return text.replace(" ", "").replace("-", "")
 
-    steps = (("alias", "aliases", "alias", str), ("code", "options", "code", str), ("loose", "options", "code", squeezed))
-    for how, entries, key, form in steps:
+    for how, form in (("alias", str), ("code", str), ("loose", squeezed)):
+        entries, key = ("aliases", "alias") if how == "alias" else ("options", "code")
         for entry in list_at(rule, entries):
             if None not in (dig(entry, "code"), dig(entry, key)) and form(entry[key].lower()) == form(fold(value)):
                 return entry["code"], how

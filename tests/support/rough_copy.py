@@ -60,7 +60,8 @@ class Vandal:
     def document(self, text):
         if self.strikes():
             cut = self.random.randint(0, len(text))
-            return self.random.choice([text[:cut], text + self.random.choice(ODD_ENDINGS), self.random.choice(ODD_DOCUMENTS)])
+            ending, other = self.random.choice(ODD_ENDINGS), self.random.choice(ODD_DOCUMENTS)
+            return self.random.choice([text[:cut], text + ending, other])
         try:
             return self.json_text(json.loads(text), min(1, 1500 / len(text))) if self.strikes(8) else text
         except ValueError:
@@ -88,11 +89,11 @@ class Vandal:
         required = FILLERS.get(name, {}).keys() | ALSO_REQUIRED
         damaged = {}
         for row in rows:
-            damaged[row[key]] = row | {
-                column: self.value((self.random.choice(rows) if self.strikes() else row)[column], column, column in required)
-                for column in columns
-                if column not in UNTOUCHED.get(name, ())
-            }
+            damaged[row[key]] = dict(row)
+            for column in columns:
+                if column not in UNTOUCHED.get(name, ()):
+                    source = self.random.choice(rows) if self.strikes() else row
+                    damaged[row[key]][column] = self.value(source[column], column, column in required)
         return [damaged[row[key]] for row in self.random.sample(rows, len(rows))]
 
     def programs(self, programs):
@@ -102,7 +103,8 @@ class Vandal:
                 for rule in rules:
                     rule.update({key: self.value(rule[key], key) for key in ("options", "aliases", "value_type")})
                 for number, path in enumerate(self.random.sample(EXTRA_PATHS, 3)):
-                    rules.append({"uid": f"Extra{number}", "path": path, "default_value": self.random.choice([None, "d"])})
+                    default = self.random.choice([None, "unknown"])
+                    rules.append({"uid": f"Extra{number}", "path": path, "default_value": default})
         return programs
 
 

@@ -12,7 +12,7 @@ from tallybridge.plans.mappings import export, imports, upkeep
 from tallybridge.plans.mappings import sql as mapping_sql
 from tallybridge.plans.relay import admin, dispatch, enqueue, payloads, schedules, servers
 from tallybridge.plans.relay import sql as relay_sql
-from tallybridge.plans.submissions import accounts, intake, log, purge, replies, retries, value_sets
+from tallybridge.plans.submissions import accounts, intake, log, purge, push, replies, retries, value_sets
 from tallybridge.plans.submissions import sql as submission_sql
 from tallybridge.plans.tracker import documents, rules, sync, validation
 from tallybridge.plans.tracker import sql as tracker_sql
@@ -73,6 +73,7 @@ _BY_HAND = {
         intake.submission_errors,
         value_sets.submission_value_sets,
         value_sets.submission_values_by_uid,
+        push.submission_push,
         replies.push_acceptance,
         replies.import_totals,
         replies.import_conflicts,
@@ -85,6 +86,7 @@ _BY_HAND = {
     snapshots: [
         scans.outturn_snapshot_scan,
         scans.indicator_snapshot_scan,
+        scans.indicator_snapshot_values,
         scans.outcome_snapshot_scan,
         scans.budget_code_lists,
         scans.outturn_pattern_values,
@@ -124,9 +126,11 @@ _BY_HAND = {
         payloads.aggregate_payload_errors,
         payloads.tracker_payload_errors,
         payloads.tracker_response_objects,
+        payloads.relay_import_totals,
         dispatch.copy_retry_reset,
         schedules.async_job_poll,
         schedules.cron_firings,
+        schedules.cron_schedules_due,
         servers.server_registry_upsert,
     ],
 }
