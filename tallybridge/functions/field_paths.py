@@ -13,39 +13,48 @@ from pyspark.sql.types import ArrayType, AtomicType, DataType, DoubleType, Strin
 
 from tallybridge.functions import variants
 from tallybridge.functions.expressions import is_true
+from tallybridge.functions.json_text import record
 from tallybridge.functions.numbers import decimal_text
 
 EVERY_ENTRY = "#"
 SEPARATOR = ", "
 
 
-class Found(NamedTuple):
-    """The `text` at a path, which is null if the path reaches nothing or ends at a list that `is_empty_list`."""
-
-    text: Column
-    is_empty_list: Column
-
-
 class _Node(NamedTuple):
     value: Column
     data_type: DataType
 
 
-def find(schema: StructType, path: str) -> Found:
-    """Follow a path through the rows of a table with the given schema.
+def find_all(schema: StructType, paths: Sequence[str]) -> Column:
+    """What each path leads to in a row with the given schema, as an array of `text` and `is_empty_list`.
 
-    'list.#.field' joins that field of all entries. Any other list gives its first element.
-    Numbers are written in plain decimals and objects as compact JSON.
+    'list.#.field' joins that field of all entries. Any other list gives its first element. Numbers are
+    written in plain decimals and objects as compact JSON. The text is null if there is nothing to write.
     """
+    ends = [_end_of(schema, path) for path in paths]
+    # Whatever may be a list is gathered as a variant, so that the plan needs the rules for those only once.
+    values = [_as_variant(end) for end in ends]
+    texts = F.array(*(_text(end) if value is None else F.lit(None) for end, value in zip(ends, values)))
+    if all(value is None for value in values):
+        return F.transform(texts.cast("array<string>"), lambda text: record(text=text, is_empty_list=F.lit(False)))
+
+    def found(text: Column, value: Column) -> Column:
+        entries = variants.elements(value)
+        first = variants.any_text(F.when(entries.isNull(), value).otherwise(F.get(entries, 0)))
+        return record(text=F.coalesce(text, first), is_empty_list=is_true(F.array_size(entries) == 0))
+
+    return F.zip_with(texts, F.array(*map(F.lit, values)), found)
+
+
+def _end_of(schema: StructType, path: str) -> _Node:
     column, *steps = path.split(".")
-    node = _follow(_Node(F.col(column), schema[column].dataType) if column in schema.names else _nothing(), steps)
-    entries = _entries(node)
-    if entries is None:
-        return Found(_text(node), F.lit(False))
-    first = F.get(entries.value, 0)
-    if isinstance(node.data_type, VariantType):
-        first = F.when(entries.value.isNull(), node.value).otherwise(first)
-    return Found(_text(_Node(first, entries.data_type)), is_true(F.array_size(entries.value) == 0))
+    return _follow(_Node(F.col(column), schema[column].dataType), steps) if column in schema.names else _nothing()
+
+
+def _as_variant(node: _Node) -> Column | None:
+    if isinstance(node.data_type, ArrayType):
+        return F.to_variant_object(node.value)
+    return node.value if isinstance(node.data_type, VariantType) else None
 
 
 def _follow(node: _Node, steps: Sequence[str]) -> _Node:

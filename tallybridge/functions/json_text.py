@@ -8,7 +8,7 @@ from tallybridge.functions import variants
 
 def record(**fields: Column) -> Column:
     """A struct with the given fields, in the given order."""
-    return F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.named_struct(*(part for name, value in fields.items() for part in (F.lit(name), value)))
 
 
 def render(value: Column) -> Column:

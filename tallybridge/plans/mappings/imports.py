@@ -101,7 +101,7 @@ def delete_mappings(spark: SparkSession, data_dir: str, output_dir: str, *, uids
     table = _table(Folder(spark, output_dir))
     stored = table.read(read_table(spark, data_dir, "code_mappings"))
     doomed = F.col("uid").isin(list(uids))
-    table.replace(stored.where(~doomed))
+    table.delete(doomed, stored)
     return stored.where(doomed)
 
 

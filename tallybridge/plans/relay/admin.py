@@ -75,14 +75,14 @@ def clear_requests(
     if not batch_id and not district:
         raise ConfigurationError("name a batch or a district to clear")
     output = output_folder(spark, output_dir)
-    table = Table(output / "relay_requests")
+    table = Table(output / "relay_requests", ["request_id"])
     requests = table.read(read_table(spark, data_dir, "relay_requests"))
     doomed = is_true((F.col("batch_id") == F.lit(batch_id or None)) | (F.col("district") == F.lit(district or None)))
 
-    kept = table.replace(requests.where(~doomed))
+    table.delete(doomed, requests)
     deleted = requests.where(doomed).selectExpr("request_id AS depends_on", "true AS dependency_deleted")
     Table(output / "clear_totals").replace(deleted.agg(F.count("*").alias("n_deleted")))
-    flagged = lookup(kept, deleted, "depends_on").fillna({"dependency_deleted": False})
+    flagged = lookup(table.read(), deleted, "depends_on").fillna({"dependency_deleted": False})
     return flagged.select("request_id", "batch_id", "district", "status", "dependency_deleted")
 
 

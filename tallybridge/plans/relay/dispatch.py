@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
-from tallybridge.functions.expressions import all_of, is_true
+from tallybridge.functions.expressions import all_of, is_true, n_entries
 from tallybridge.functions.json_text import member_texts, splice_members
 from tallybridge.functions.text import or_empty
 from tallybridge.operators.ancestry import climb
@@ -108,7 +108,7 @@ def copy_failed(entry: Column) -> Column:
 
 
 def reset_failed_copies(requests: DataFrame) -> DataFrame:
-    """The requests with the retry counters of their failed copies at 0. A `cc_status` without any keeps its text."""
+    """The requests with the retry counters of their failed copies at 0; `was_reset` marks those that had any."""
 
     def is_due(name: Column, entry: Column) -> Column:
         counted = F.to_json(variants.at(entry, "retries")) != "0"
@@ -122,8 +122,9 @@ def reset_failed_copies(requests: DataFrame) -> DataFrame:
         return F.when(F.array_contains("due", name), reset).otherwise(F.to_json(entry))
 
     marked = compute_once(_with_copy_entries(requests), due=F.map_keys(F.map_filter("entries", is_due)))
-    status = F.when(F.size("due") > 0, splice_members(F.transform_values("entries", rewritten)))
-    return marked.withColumn("cc_status", status.otherwise(F.col("cc_status"))).select(requests.columns)
+    was_reset = n_entries(F.col("due")) > 0
+    status = F.when(was_reset, splice_members(F.transform_values("entries", rewritten))).otherwise(F.col("cc_status"))
+    return marked.withColumn("cc_status", status).select(*requests.columns, was_reset.alias("was_reset"))
 
 
 def copy_retry_reset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -131,9 +132,10 @@ def copy_retry_reset(spark: SparkSession, data_dir: str, output_dir: str | None
 
     The table starts out as the data folder's. Returns every copy with its counter before and after.
     """
-    table = Table(output_folder(spark, output_dir) / "relay_requests")
+    table = Table(output_folder(spark, output_dir) / "relay_requests", ["request_id"])
     requests = table.read(read_table(spark, data_dir, "relay_requests", spread=True))
-    table.replace(reset_failed_copies(requests))
+    reset = reset_failed_copies(requests)
+    table.upsert((reset.where("was_reset") if table.exists() else reset).drop("was_reset"))
 
     entry = F.try_element_at("entries", F.col("server"))
     failed, before = copy_failed(entry), variants.integer(entry, "retries").try_cast("int")

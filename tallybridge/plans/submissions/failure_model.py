@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions.dates import instant
@@ -21,12 +21,17 @@ from tallybridge.storage.tables import Table, publish
 # A sender's record is blended with this many average submissions, so that a short one counts for little.
 PRIOR_WEIGHT = 5.0
 
+# An example's sender record is taken from the other folds, lest its own label show through.
+N_FOLDS = 10
+
 # Far more slots than the hours and weekdays that are hashed into them.
 N_FEATURES = 4096
 
 # Floating-point sums depend on the order of tasks; rounding hides that, so reruns agree.
 RISK_DECIMALS = 4
 
+_TALLIES = ("n_sent", "n_failed")
+
 
 def evidence(submissions: DataFrame, results: DataFrame) -> DataFrame:
     """What is known of each submission on arrival, and whether its first try `failed`; null without a result."""
@@ -49,19 +54,29 @@ def train(examples: DataFrame, folder: Folder) -> None:
     It has two parts: each sender's record, and a logistic regression on that record, the time of
     arrival and the body's size. Without both labels there is nothing to regress on.
     """
-    counts = examples.groupBy("sender").agg(F.count("*").alias("n_sent"), F.count_if("failed").alias("n_failed"))
-    counts.write.parquet((folder / "senders").path)
-    if examples.select("failed").distinct().count() == 2:
-        labelled = _features(_with_sender_record(examples, folder)).withColumn("label", F.col("failed").cast("double"))
-        LogisticRegression(regParam=0.002, maxIter=25, tol=1e-5).fit(labelled).save((folder / "regression").path)
+    folded = examples.withColumn("fold", F.pmod(F.xxhash64("submission_id"), F.lit(N_FOLDS)))
+    folds = checkpoint(
+        folded.groupBy("sender", "fold").agg(F.count("*").alias("n_sent"), F.count_if("failed").alias("n_failed"))
+    )
+    senders = folds.groupBy("sender").agg(*(F.sum(name).alias(name) for name in _TALLIES))
+    senders.write.parquet((folder / "senders").path)
+    overall = _failure_share(folds)
+    if 0 < overall < 1:
+        others = folds.withColumns({n: F.sum(n).over(Window.partitionBy("sender")) - F.col(n) for n in _TALLIES})
+        labelled = lookup(folded, others, ["sender", "fold"]).withColumn("label", F.col("failed").cast("double"))
+        regression = LogisticRegression(regParam=0.002, maxIter=25, tol=1e-5).fit(_features(labelled, overall))
+        regression.save((folder / "regression").path)
 
 
 def score(arrivals: DataFrame, folder: Folder) -> DataFrame:
     """Add `risk` by the saved model, and `baseline`, the sender's plain failure share in training."""
-    known = _with_sender_record(arrivals, folder)
+    senders = folder.spark.read.schema("sender string, n_sent long, n_failed long").parquet((folder / "senders").path)
+    overall = _failure_share(senders)
+    baseline = F.coalesce(F.col("n_failed") / F.col("n_sent"), F.lit(overall))
+    known = lookup(arrivals, senders, "sender").withColumn("baseline", baseline)
     if not (folder / "regression").exists():
-        return known.withColumn("risk", F.col("overall"))
-    scored = LogisticRegressionModel.load((folder / "regression").path).transform(_features(known))
+        return known.withColumn("risk", F.lit(overall))
+    scored = LogisticRegressionModel.load((folder / "regression").path).transform(_features(known, overall))
     return scored.select(*known.columns, F.round(vector_to_array("probability")[1], RISK_DECIMALS).alias("risk"))
 
 
@@ -106,25 +121,14 @@ def delivery_failure_model(
     return scored.drop("baseline")
 
 
-def _with_sender_record(rows: DataFrame, folder: Folder) -> DataFrame:
-    """Add the `overall` failure share in training, the sender's `baseline`, and its smoothed `sender_odds`."""
-    senders = folder.spark.read.schema("sender string, n_sent long, n_failed long").parquet((folder / "senders").path)
-    total_sent, total_failed = (total or 0 for total in senders.agg(F.sum("n_sent"), F.sum("n_failed")).first())
-    overall = total_failed / total_sent if total_sent else 0.5
-
-    def tally(name: str) -> Column:
-        return F.coalesce(name, F.lit(0))
-
-    share = (tally("n_failed") + PRIOR_WEIGHT * overall) / (tally("n_sent") + PRIOR_WEIGHT)
-    return lookup(rows, senders, "sender").withColumns(
-        {
-            "overall": F.lit(overall),
-            "baseline": F.coalesce(F.col("n_failed") / F.col("n_sent"), F.lit(overall)),
-            "sender_odds": F.log(F.try_divide(share, 1 - share)),
-        }
-    )
+def _failure_share(tallies: DataFrame) -> float:
+    return tallies.agg(F.coalesce(F.sum("n_failed") / F.sum("n_sent"), F.lit(0.0))).first()[0]
 
 
-def _features(rows: DataFrame) -> DataFrame:
+def _features(rows: DataFrame, overall: float) -> DataFrame:
+    """Add the feature vector to evidence that has been joined to its sender's tallies."""
+    n_sent, n_failed = (F.coalesce(name, F.lit(0)) for name in _TALLIES)
+    share = (n_failed + PRIOR_WEIGHT * overall) / (n_sent + PRIOR_WEIGHT)
     inputs = ["sender_odds", "log_size", "hour", "weekday"]
-    return FeatureHasher(numFeatures=N_FEATURES, inputCols=inputs, outputCol="features").transform(rows)
+    hasher = FeatureHasher(numFeatures=N_FEATURES, inputCols=inputs, outputCol="features")
+    return hasher.transform(rows.withColumn("sender_odds", F.log(share / (1 - share))))

@@ -1,24 +1,24 @@
 """Reading project documents: the values that a program asks for, and their results framework."""
 
-from collections.abc import Iterable
-from itertools import groupby
+from collections.abc import Sequence
+from dataclasses import asdict
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybridge.functions import field_paths
-from tallybridge.functions.expressions import bind, constant
+from tallybridge.functions.expressions import constant
 from tallybridge.functions.json_text import record
-from tallybridge.operators.expand import unnest, with_json
+from tallybridge.operators.expand import compute_once, unnest, with_json
 from tallybridge.plans.tracker import options
 from tallybridge.plans.tracker.program import Field, Program, load_program
 from tallybridge.settings import PROJECT_PROGRAM
-from tallybridge.sources.schemas import ENTRIES
 from tallybridge.sources.tables import read_table
 
-_FOUND = "array<struct<stage_uid: string, rule_uid: string, text: string, fallback: string>>"
-_EVENTS = f"array<struct<stage_uid: string, data_values: {ENTRIES}>>"
+_FIELD_SETTINGS = f"""array<struct<
+    is_attribute: boolean, stage_uid: string, rule_uid: string, default_value: string,
+    spellings: {options.SPELLINGS_TYPE}>>"""
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,52 +27,50 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.drop("investment_stats").withColumnRenamed("document", "investment_stats")
 
 
-def field_values(documents: DataFrame, program: Program) -> DataFrame:
-    """One row per project and field whose path yields a value, or reaches nothing and has a default."""
+def field_values(schema: StructType, fields: Sequence[Field], *, normalise: bool) -> Column:
+    """An array with the `value` of each field whose path yields one, or reaches nothing and is `defaulted`.
 
-    def entry(field: Field) -> Column:
-        text, fallback = _text_and_fallback(documents.schema, field)
-        return F.struct(F.lit(field.stage_uid), F.lit(field.rule_uid), text, fallback)
+    An empty list is an answer of its own and takes no default.
+    """
 
-    entries = F.array(*(entry(field) for field in program.fields if field.path)).cast(_FOUND)
-    return (
-        documents.select("project_id", F.inline(entries))
-        .withColumns({"value": F.coalesce("text", "fallback"), "defaulted": F.col("text").isNull()})
-        .where(F.col("value").isNotNull())
-        .drop("text", "fallback")
-    )
+    def filled(found: Column, field: Column) -> Column:
+        value = F.coalesce(found["text"], F.when(~found["is_empty_list"], field["default_value"]))
+        if normalise:
+            spellings = F.when(field["is_attribute"], field["spellings"])
+            value = F.when(spellings.isNull(), value).otherwise(options.normalised(value, spellings))
+        labels = {name: field[name] for name in ("is_attribute", "stage_uid", "rule_uid")}
+        return record(**labels, value=value, defaulted=found["text"].isNull())
 
+    found = field_paths.find_all(schema, [field.path or "" for field in fields])
+    settings = constant([asdict(field) for field in fields], _FIELD_SETTINGS)
+    return F.filter(F.zip_with(found, settings, filled), lambda entry: entry["value"].isNotNull())
 
-def entity_columns(schema: StructType, program: Program) -> dict[str, Column]:
-    """A document's `attributes` and `stage_events`, laid out like those of a stored entity.
+
+def as_entities(documents: DataFrame, program: Program) -> DataFrame:
+    """Add each document's `attributes` and `stage_events`, laid out like those of a stored entity.
 
     Attributes are normalised to option codes. A stage makes an event only if it has a value.
     """
 
-    def value(field: Field) -> Column:
-        if not field.path:
-            return F.lit(field.default_value if field.is_attribute and field.mandatory else None)
-        text = F.coalesce(*_text_and_fallback(schema, field))
-        if not (field.is_attribute and field.spellings):
-            return text
-        return bind(text, lambda bound: options.normalised(bound, constant(field.spellings, options.SPELLINGS_TYPE)))
-
-    def section(fields: Iterable[Field]) -> Column:
-        entries = F.array(*(record(uid=F.lit(field.rule_uid), value=value(field)) for field in fields))
-        return F.filter(entries.cast(ENTRIES), lambda entry: entry["value"].isNotNull())
+    def section(is_attribute: bool, stage_uid: Column | str) -> Column:
+        own = F.filter("values", lambda v: (v["is_attribute"] == is_attribute) & (v["stage_uid"] == stage_uid))
+        return F.transform(own, lambda entry: record(uid=entry["rule_uid"], value=entry["value"]))
 
-    stages = groupby((field for field in program.fields if not field.is_attribute), lambda field: field.stage_uid)
-    events = F.array(*(record(stage_uid=F.lit(uid), data_values=section(fields)) for uid, fields in stages))
-    return {
-        "attributes": section(program.attributes),
-        "stage_events": F.filter(events.cast(_EVENTS), lambda event: F.size(event["data_values"]) > 0),
-    }
+    stage_uids = constant(program.stage_uids, "array<string>")
+    events = F.transform(stage_uids, lambda uid: record(stage_uid=uid, data_values=section(False, uid)))
+    return compute_once(
+        compute_once(documents, values=field_values(documents.schema, program.payload_fields, normalise=True)),
+        attributes=section(True, ""),
+        stage_events=F.filter(events, lambda event: F.size(event["data_values"]) > 0),
+    )
 
 
 def project_field_values(spark: SparkSession, data_dir: str, *, program_uid: str = PROJECT_PROGRAM) -> DataFrame:
     """Extract attribute and event values from project documents by the paths and defaults of a program."""
     program = load_program(read_table(spark, data_dir, "tracker_programs"), program_uid)
-    return field_values(read_documents(spark, data_dir), program)
+    documents = read_documents(spark, data_dir)
+    values = field_values(documents.schema, [field for field in program.fields if field.path], normalise=False)
+    return documents.select("project_id", F.inline(values)).drop("is_attribute")
 
 
 def project_indicator_targets(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,10 +89,3 @@ def project_indicator_targets(spark: SparkSession, data_dir: str) -> DataFrame:
         "entry.target_year",
         "entry.target",
     )
-
-
-def _text_and_fallback(schema: StructType, field: Field) -> tuple[Column, Column]:
-    """The text at a field's path, and what stands in if there is none. An empty list takes no default."""
-    found = field_paths.find(schema, field.path)
-    default = F.lit(field.default_value).cast("string")
-    return found.text.alias("text"), F.when(~found.is_empty_list, default).alias("fallback")

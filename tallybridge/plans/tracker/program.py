@@ -1,7 +1,7 @@
 """One program's settings: where its values lie in a project document, and what they default to."""
 
 import json
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -37,6 +37,20 @@ class Program:
         """The fields of the entity itself."""
         return [field for field in self.fields if field.is_attribute]
 
+    @property
+    def stage_uids(self) -> list[str]:
+        """The stages that have any field."""
+        return sorted({field.stage_uid for field in self.fields if not field.is_attribute})
+
+    @property
+    def payload_fields(self) -> list[Field]:
+        """The fields with a path, and the mandatory attributes without one, which send their default as it is."""
+        return [
+            field if field.path else replace(field, spellings=None)
+            for field in self.fields
+            if field.path or (field.is_attribute and field.mandatory)
+        ]
+
     @property
     def search_path(self) -> str | None:
         """The path of the attribute that identifies an entity."""

@@ -11,7 +11,7 @@ from tallybridge.functions.text import non_empty
 from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import first_per_key, lookup
 from tallybridge.plans.mappings.lookups import unit_lookup
-from tallybridge.plans.tracker.documents import entity_columns, read_documents
+from tallybridge.plans.tracker.documents import as_entities, read_documents
 from tallybridge.plans.tracker.program import Program, load_program
 from tallybridge.plans.tracker.rules import entity_sections
 from tallybridge.plans.tracker.validation import entity_errors
@@ -29,7 +29,7 @@ def identify_projects(documents: DataFrame, mappings: DataFrame, program: Progra
     keyed = compute_once(
         documents,
         vote_code=non_empty(F.col("organization.parent.code")),
-        search_value=non_empty(field_paths.find(documents.schema, program.search_path or "").text),
+        search_value=non_empty(field_paths.find_all(documents.schema, [program.search_path or ""])[0]["text"]),
     )
     reason = (
         F.when(F.col("vote_code").isNull(), "no_org_code")
@@ -41,10 +41,8 @@ def identify_projects(documents: DataFrame, mappings: DataFrame, program: Progra
 
 def draft_entities(documents: DataFrame, mappings: DataFrame, program: Program, instance: str) -> DataFrame:
     """Each project as the entity that it stands for, with its identity and the `reason` to skip it."""
-    identified = identify_projects(documents, mappings, program, instance)
-    content = entity_columns(documents.schema, program)
-    return compute_once(identified, **content).select(
-        "project_id", F.lit(program.uid).alias("program_uid"), *IDENTITY, "reason", *content
+    return identify_projects(as_entities(documents, program), mappings, program, instance).select(
+        "project_id", F.lit(program.uid).alias("program_uid"), *IDENTITY, "reason", "attributes", "stage_events"
     )
 
 

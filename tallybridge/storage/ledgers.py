@@ -90,8 +90,8 @@ def read_payloads(outbox: Folder) -> DataFrame:
 
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`. Null keys equal each other."""
-    taken = others.select(F.struct(*keys).alias("_taken"))
-    return rows.join(taken, F.struct(*keys) == F.col("_taken"), "left_anti")
+    taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
+    return rows.join(taken, F.expr(" AND ".join(f"`{key}` <=> `_taken_{key}`" for key in keys)), "left_anti")
 
 
 def _post(payloads: DataFrame, outbox: Folder, keys: Sequence[str], folder_by: Sequence[str] = ()) -> None:

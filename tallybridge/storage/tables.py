@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallybridge.errors import ConfigurationError
 from tallybridge.functions.expressions import is_true
 from tallybridge.operators.keyed import last_per_key, lookup
 from tallybridge.storage.folders import Folder
@@ -42,8 +43,8 @@ def live_versions(folder: Folder) -> list[Folder]:
 class Table:
     """A table in a folder.
 
-    To take upserts it needs `keys` that identify a row. An upserted row replaces the stored one, unless
-    the table has a `combine` function, which reduces rows to one per key whatever their order and repeats.
+    To take upserts it needs either the `keys` by which a row replaces the stored one, or a `combine`
+    function that merges rows whatever their order and repeats. Readers need the function, but not the keys.
     """
 
     folder: Folder
@@ -61,16 +62,18 @@ class Table:
             if initial is None:
                 raise FileNotFoundError(f"no table has been published in {self.folder.path}")
             return initial
-        whole = self.folder.spark.read.parquet(versions[0].path)
+        newest = self.folder.spark.read.parquet(versions[-1].path)
         if len(versions) == 1:
-            return whole
-        reader = self.folder.spark.read.schema(whole.withColumn("_deleted", F.lit(False)).schema)
-        upserts = (reader.parquet(version.path) for version in versions[1:])
-        changes = reduce(DataFrame.union, (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(upserts)))
+            return newest
+        whole, *upserts = (self.folder.spark.read.schema(newest.schema).parquet(version.path) for version in versions)
         if self.combine:
-            return self.combine(whole.unionByName(changes.select(whole.columns)))
-        latest = _surviving(last_per_key(changes, self.keys, ["_version"]).drop("_version"))
-        return without_keys(whole, changes, self.keys).unionByName(latest)
+            return self.combine(reduce(DataFrame.union, upserts, whole).drop("_deleted"))
+        keys = newest.schema["_deleted"].metadata["keys"]
+        if not keys:
+            raise ConfigurationError(f"the table in {self.folder.path} must be read with its combine function")
+        changes = reduce(DataFrame.union, (rows.withColumn("_version", F.lit(n)) for n, rows in enumerate(upserts)))
+        latest = _surviving(last_per_key(changes, keys, ["_version"]).drop("_version"))
+        return without_keys(whole.drop("_deleted"), changes, keys).unionByName(latest)
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, and return them as stored."""
@@ -82,7 +85,8 @@ class Table:
 
         Only these rows are written, until enough upserts have piled up to merge them into the table.
         """
-        changes = rows.withColumn("_deleted", F.lit(False) if delete is None else is_true(delete))
+        deleted = F.lit(False) if delete is None else is_true(delete)
+        changes = rows.select("*", deleted.alias("_deleted", metadata={"keys": list(self.keys)}))
         n_versions = len(live_versions(self.folder))
         if not n_versions:
             self.replace(_surviving(changes))
@@ -91,12 +95,13 @@ class Table:
         if n_versions >= MAX_PENDING_UPSERTS:
             self.replace(self.read())
 
+    def delete(self, doomed: Column, initial: DataFrame) -> None:
+        """Delete the rows that meet a condition from a table that starts out as `initial`."""
+        self.upsert(self.read().where(doomed) if self.exists() else initial, delete=doomed)
+
     def insert(self, rows: DataFrame, initial: DataFrame) -> None:
         """Add rows with new keys to a table that starts out as `initial`."""
-        if self.exists():
-            self.upsert(rows)
-        else:
-            self.replace(initial.unionByName(rows))
+        self.upsert(rows if self.exists() else initial.unionByName(rows))
 
 
 def fold_into(

@@ -10,7 +10,7 @@ from tallybridge.plans.budget.indicators import STANDARD_COMBOS, IndicatorCombos
 from tallybridge.plans.mappings.lookups import require_no_clash
 from tallybridge.settings import SYNC_INSTANCE, SYNC_SOURCE
 from tallybridge.sources.streams import FILES_PER_BATCH, read_stream, replay_inbox
-from tallybridge.storage.folders import checkpoint, output_folder
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
 from tallybridge.storage.ledgers import no_rows
 from tallybridge.storage.quarantine import quarantine_rows
 from tallybridge.storage.tables import Table
@@ -38,6 +38,12 @@ def cell_writes(values: DataFrame) -> DataFrame:
     return values.select(*CELL, *(F.when(F.col("kind") == kind, write).alias(kind) for kind in KINDS))
 
 
+def read_store(output: Folder) -> DataFrame:
+    """Each cell's current value and comment, and the source row of the value, while or after the daemon runs."""
+    cells = _store(output).read(no_rows(output.spark, STORE_SCHEMA))
+    return cells.selectExpr(*CELL, "value.text AS value", "comment.text AS comment", "value.row_id")
+
+
 def run_indicator_sync(
     spark: SparkSession,
     data_dir: str,
@@ -55,7 +61,7 @@ def run_indicator_sync(
     The mappings in `data_dir` are followed as they change. Skipped rows go to `quarantine`.
     """
     output = output_folder(spark, output_dir)
-    store = Table(output / "indicator_values", CELL, combine=latest_writes)
+    store = _store(output)
     mappings = LiveMappings(spark, data_dir, partial(require_no_clash, source=source))
 
     def handle(batch: DataFrame) -> None:
@@ -65,11 +71,14 @@ def run_indicator_sync(
 
     pulls = read_stream(spark, inbox_dir, "indicator_projections", files_per_batch)
     run_stream(pulls, handle, output / "indicator_progress", interval)
-    cells = store.read(no_rows(spark, STORE_SCHEMA))
-    return cells.selectExpr(*CELL, "value.text AS value", "comment.text AS comment", "value.row_id")
+    return read_store(output)
 
 
 def stream_indicator_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stored indicator rows through the daemon."""
     inbox, files_per_batch = replay_inbox(spark, data_dir, "indicator_projections")
     return run_indicator_sync(spark, data_dir, inbox_dir=inbox, files_per_batch=files_per_batch)
+
+
+def _store(output: Folder) -> Table:
+    return Table(output / "indicator_values", combine=latest_writes)

@@ -56,4 +56,4 @@ def out(tmp_path):
 @pytest.fixture
 def table(spark, out):
     """Reads a table that a job has published in the output folder."""
-    return lambda name, *keys: Table(Folder(spark, out) / name, keys).read()
+    return lambda name: Table(Folder(spark, out) / name).read()

@@ -65,7 +65,7 @@ def test_loading_resolves_parents_records_failures_and_can_be_repeated(spark, da
         ("repeated", "create", elements[4]),
     ]
     assert "inserted" not in rows_of(load.org_unit_load(spark, data_dir, out), "outcome")
-    added = rows_of(table("org_units", "unit_id"), "unit_id", "uid", "parent_id")[len(UNITS) :]
+    added = rows_of(table("org_units"), "unit_id", "uid", "parent_id")[len(UNITS) :]
     assert added == [(7, "Early", None), (8, "N", 1), (9, "Late", 8)]
     assert stored(f"{out}/quarantine", "file_id", "reason") == [(2, "not_json")]
 

@@ -28,7 +28,7 @@ def test_an_import_inserts_new_keys_once_under_new_ids(spark, data, out, table,
     first, second = (rows_of(job(spark, data_dir, out), "outcome") for _ in range(2))
     assert first == ["file_rejected"] * 2 + ["ignored"] * 2 + ["inserted"] * 2
     assert "inserted" not in second
-    mappings = table("code_mappings", "mapping_id")
+    mappings = table("code_mappings")
     assert rows_of(mappings, "mapping_id", "code") == [(40, "old"), (41, "a"), (42, 'b,"')]
     assert len({uid for uid in rows_of(mappings, "uid") if fits("[A-Za-z][A-Za-z0-9]{10}", uid)}) == 3
     assert stored(f"{out}/quarantine", "content", "reason") == [("", "no_header"), (contents[2], "bad_quoting")]

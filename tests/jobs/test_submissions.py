@@ -1,7 +1,7 @@
 """Intake, the worker, and the upkeep of the submission log."""
 
 import json
-from datetime import date, datetime
+from datetime import date
 
 import pytest
 
@@ -33,7 +33,8 @@ def test_intake_logs_each_submission_once_and_keeps_rejects_with_their_errors(sp
 
 
 def test_the_worker_posts_each_logged_set_once_across_a_crash(spark, data, out):
-    data_dir = data(submissions=[submission(1, {"a": 1.50, "unknown": 2}), {"submission_id": 2}], code_mappings=MAPPINGS)
+    posted = [submission(1, {"a": 1.50, "unknown": 2}), {"submission_id": 2}]
+    data_dir = data(submissions=posted, code_mappings=MAPPINGS)
     with crashing(value_sets, "post_payloads"):
         value_sets.submission_value_sets(spark, data_dir, out, run_time=NOON)
     for _ in range(2):
@@ -137,10 +138,10 @@ def test_failed_submissions_are_handed_back_once_per_attempt_and_then_given_up(s
 def test_requeueing_appends_one_retry_event_per_entry_once(spark, data, out):
     batch = landed("requeue", {"task_ids": ["t", "lost", "t", 5]})
     data_dir = data(landed_files=[batch], submission_events=[event(1, 7, "queued", task_id="t")])
-    for hour in (1, 2):
-        report = retries.submission_requeue_batches(spark, data_dir, out, run_time=datetime(2025, 7, 1, hour))
+    for run_time in (NOON, later(hours=1)):
+        report = retries.submission_requeue_batches(spark, data_dir, out, run_time=run_time)
     assert rows_of(report) == [(1, True, "dead", 2, 2, 1, "lost")]
-    assert stored(f"{out}/retry_events", "submission_id", "kind", "event_at") == [(7, "retry", datetime(2025, 7, 1, 1))] * 2
+    assert stored(f"{out}/retry_events", "submission_id", "kind", "event_at") == [(7, "retry", NOON)] * 2
     assert len({"t", *stored(f"{out}/retry_events", "task_id")}) == 3
 
 

@@ -197,5 +197,5 @@ def test_field_paths_through_columns_and_json(spark):
         "extra.l.#.k": ("1, ", False),
     }
     expected |= dict.fromkeys(["Cost", "cost.x", "parts.name", "extra.nil", "extra.n.#.k", ""], (None, False))
-    found = document.select(*(F.struct(*field_paths.find(document.schema, path)) for path in expected)).first()
+    [found] = document.select(field_paths.find_all(document.schema, list(expected))).first()
     assert dict(zip(expected, map(tuple, found))) == expected

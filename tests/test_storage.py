@@ -61,6 +61,15 @@ def test_upserts_replace_insert_and_delete_and_are_merged_in_time(folder, pairs,
     assert rows_of(first_state) == [(1, "a"), (2, "b")]
 
 
+def test_a_table_can_combine_its_upserts_instead(folder, pairs):
+    table = Table(folder, combine=lambda rows: rows.groupBy("key").agg(F.max("payload").alias("payload")))
+    for rows in (pairs((1, "m"), (2, "m")), pairs((1, "z")), pairs((1, "a"), (2, "a"))):
+        table.upsert(rows)
+    assert rows_of(table.read()) == [(1, "z"), (2, "m")]
+    with pytest.raises(ConfigurationError):
+        Table(folder).read()
+
+
 def test_an_unfinished_version_is_never_read(folder, pairs):
     table = Table(folder)
     table.replace(pairs((1, "old")))
