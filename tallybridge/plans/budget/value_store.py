@@ -3,35 +3,41 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.operators.keyed import last_per_key
+from tallybridge.operators.keyed import last_per_key, lookup
 from tallybridge.plans.budget.outturns import CELL, outturn_values, read_reporting_lines
 from tallybridge.settings import SYNC_INSTANCE
 from tallybridge.storage.folders import Folder, output_folder
-from tallybridge.storage.tables import Table, fold_into
+from tallybridge.storage.ledgers import append_new
+from tallybridge.storage.tables import Table
 
 WRITE_ORDER = ["pulled_at", "row_id", "seq"]
 
 
-def latest_cells(writes: DataFrame) -> DataFrame:
-    """Each cell's latest value, with how often it was written and with how many different values."""
+def latest_cells(lines: DataFrame) -> DataFrame:
+    """The latest value of each cell that reporting lines write, with its numbers of writes and of different values."""
+    writes = outturn_values(lines).select(*CELL, "value", *WRITE_ORDER)
     texts = last_per_key(writes, [*CELL, "value"], WRITE_ORDER, n_repeats=F.count("*"))
     cells = last_per_key(texts, CELL, WRITE_ORDER, n_writes=F.sum("n_repeats"), n_distinct_values=F.count("*"))
     return cells.select(*CELL, "value", "row_id", "n_writes", "n_distinct_values")
 
 
-def merge_values(values: DataFrame, output: Folder) -> DataFrame:
-    """Merge one pull's data values into the store `data_values`, and return the store.
+def merge_pull(lines: DataFrame, output: Folder) -> DataFrame:
+    """Merge one pull's reporting lines into the store `data_values`, and return the store.
 
-    All writes are kept in `value_writes`: the counts could not be kept exact across pulls without them.
+    Exact counts need every earlier write, so the lines are kept in `merged_lines`. Only the units and
+    elements that the pull names are worked out again, which no split, order or repeat of pulls affects.
     """
-    writes = values.select(*CELL, "value", *WRITE_ORDER)
     store = Table(output / "data_values", CELL)
-    return fold_into(store, output / "value_writes", writes, ["row_id", "seq"], latest_cells)
+    history = append_new(lines, output / "merged_lines", ["row_id"])
+    if store.exists():
+        scope = ["org_unit", "data_element"]
+        history = lookup(history, lines.select(scope).distinct(), scope, "left_semi")
+    store.upsert(latest_cells(history))
+    return store.read()
 
 
 def data_value_merge(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, instance: str = SYNC_INSTANCE
 ) -> DataFrame:
     """Merge the outturn values into the data-value store and show which cells were overwritten."""
-    values = outturn_values(read_reporting_lines(spark, data_dir, instance))
-    return merge_values(values, output_folder(spark, output_dir))
+    return merge_pull(read_reporting_lines(spark, data_dir, instance), output_folder(spark, output_dir))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions.dates import instant
 from tallybridge.functions.expressions import is_true
 from tallybridge.operators.keyed import lookup
-from tallybridge.plans.submissions.log import STATUS_GROUPS, event_order
+from tallybridge.plans.submissions.log import EVENT_ORDER, STATUS_GROUPS
 from tallybridge.plans.submissions.replies import read_results
 from tallybridge.plans.submissions.requests import without_copies
 from tallybridge.sources.tables import read_table
@@ -36,7 +36,7 @@ _TALLIES = ("n_sent", "n_failed")
 def evidence(submissions: DataFrame, results: DataFrame) -> DataFrame:
     """What is known of each submission on arrival, and whether its first try `failed`; null without a result."""
     failed = is_true(F.col("status").isin(*STATUS_GROUPS["n_failed"]))
-    labels = results.groupBy("submission_id").agg(F.min_by(failed, event_order()).alias("failed"))
+    labels = results.groupBy("submission_id").agg(F.min_by(failed, F.struct(*EVENT_ORDER)).alias("failed"))
     arrivals = submissions.select(
         "submission_id",
         "received_at",

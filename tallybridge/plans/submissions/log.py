@@ -1,5 +1,6 @@
 """The submission log: each submission's current standing, folded from its delivery events."""
 
+import operator
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -11,7 +12,11 @@ from tallybridge.operators.paging import DEFAULT_PAGE_SIZE, Page, take_page
 from tallybridge.settings import RUN_TIME
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import Folder, output_folder
-from tallybridge.storage.tables import Table, fold_into
+from tallybridge.storage.ledgers import append_new
+from tallybridge.storage.tables import Table
+
+# The order of a submission's events. When they arrived plays no part.
+EVENT_ORDER = ["event_at", "event_id"]
 
 # The statuses that the daily report counts together.
 STATUS_GROUPS = {
@@ -21,34 +26,30 @@ STATUS_GROUPS = {
 }
 
 
-def event_order() -> Column:
-    """The order of a submission's events. When they arrived plays no part."""
-    return F.struct("event_at", "event_id")
-
-
-def of_last_event(column: str, among: Column | None = None) -> Column:
-    """Aggregate: the column's value, even if null, in the last event that meets `among`."""
-    return F.max_by(column, event_order() if among is None else F.when(among, event_order()))
-
-
 def log_entries(events: DataFrame) -> DataFrame:
     """One entry per submission. Redelivered events change nothing."""
-    kind = F.col("kind")
-    return events.groupBy("submission_id").agg(
-        F.min("event_at").alias("submitted_at"),
-        of_last_event("status").alias("status"),
-        F.count_distinct(F.when(kind == "retry", F.col("event_id"))).cast("int").alias("retry_count"),
-        F.max(F.when(kind.isin("result", "retry"), F.col("event_at"))).alias("last_attempt_at"),
-        of_last_event("task_id", F.col("task_id").isNotNull()).alias("task_id"),
-        of_last_event("errors", kind == "result").alias("errors"),
-        of_last_event("response", F.col("response") != "").alias("response"),
-    )
+    return _published(_standings(events))
 
 
 def merge_events(events: DataFrame, output: Folder) -> DataFrame:
-    """Merge events into the table `submission_log`, refolding only their submissions, and return the table."""
-    log = Table(output / "submission_log", ["submission_id"])
-    return fold_into(log, output / "logged_events", events.dropDuplicates(["event_id"]), ["event_id"], log_entries)
+    """Merge events into the table `submission_log`, rewriting only their submissions, and return its entries.
+
+    Each field remembers the event that set it, so merging is a matter of minima and maxima, which
+    neither order nor repeats affect. Only retries have to be counted; their ids are kept in `retry_ids`.
+    """
+    table = Table(output / "submission_log", ["submission_id"])
+    retries = events.where(F.col("kind") == "retry").select("event_id", "submission_id").distinct()
+    all_retries = append_new(retries, output / "retry_ids", ["event_id"])
+    standings = _standings(events)
+    if table.exists():
+        counts = all_retries.groupBy("submission_id").agg(F.count("*").cast("int").alias("retry_count"))
+        known = table.read().unionByName(counts, allowMissingColumns=True)
+        touched = known.join(events.select("submission_id").distinct(), "submission_id", "left_semi")
+        _, earliest, *others = standings.columns
+        merged = F.min(earliest).alias(earliest), *(F.max(name).alias(name) for name in others)
+        standings = standings.unionByName(touched).groupBy("submission_id").agg(*merged)
+    table.upsert(standings)
+    return _published(table.read())
 
 
 def submission_log_state(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -74,11 +75,11 @@ def search_log(
     Both dates stand for their starting midnight, which is included.
     """
     submitted = F.col("submitted_at")
-    bounds = ((submitted.__eq__, submitted_at), (submitted.__ge__, from_date), (submitted.__le__, to_date))
+    bounds = ((operator.eq, submitted_at), (operator.ge, from_date), (operator.le, to_date))
     entries = (
         log_entries(read_table(spark, data_dir, "submission_events"))
         .where(equal_to(status=status, task_id=task_id, submission_id=submission_id))
-        .where(all_of(compare(instant(moment)) for compare, moment in bounds if moment))
+        .where(all_of(compare(submitted, instant(moment)) for compare, moment in bounds if moment))
     )
     return take_page(entries, [submitted.desc(), "submission_id"], Page(page, page_size))
 
@@ -111,3 +112,25 @@ def submission_daily_status(
         .agg(F.count("submission_id").alias("n_received"), *counts)
         .withColumn("n_other", F.col("n_received") - sum(map(F.col, STATUS_GROUPS)))
     )
+
+
+def _standings(events: DataFrame) -> DataFrame:
+    """Log entries whose texts are structs of the `text` and the event that it comes from."""
+    kind = F.col("kind")
+
+    def last(column: str, among: Column) -> Column:
+        return F.max(F.when(among, F.struct(*EVENT_ORDER, F.col(column).alias("text")))).alias(column)
+
+    return events.groupBy("submission_id").agg(
+        F.min("event_at").alias("submitted_at"),
+        last("status", F.lit(True)),
+        F.count_distinct(F.when(kind == "retry", F.col("event_id"))).cast("int").alias("retry_count"),
+        F.max(F.when(kind.isin("result", "retry"), F.col("event_at"))).alias("last_attempt_at"),
+        last("task_id", F.col("task_id").isNotNull()),
+        last("errors", kind == "result"),
+        last("response", F.col("response") != ""),
+    )
+
+
+def _published(standings: DataFrame) -> DataFrame:
+    return standings.withColumns({name: F.col(f"{name}.text") for name in ("status", "task_id", "errors", "response")})

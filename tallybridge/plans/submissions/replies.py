@@ -7,9 +7,9 @@ from tallybridge.functions import variants
 from tallybridge.functions.dates import month_start
 from tallybridge.functions.shapes import COUNT, TEXT, Choice, Items, Record, Whole, dotted, each
 from tallybridge.operators.expand import compute_once, unnest_faults, with_json
-from tallybridge.operators.keyed import lookup
+from tallybridge.operators.keyed import last_per_key, lookup
 from tallybridge.plans.mappings.lookups import value_key_lookup
-from tallybridge.plans.submissions.log import of_last_event
+from tallybridge.plans.submissions.log import EVENT_ORDER
 from tallybridge.plans.submissions.requests import valid_requests
 from tallybridge.plans.submissions.value_sets import submitted_values
 from tallybridge.sending.courier import verdict
@@ -120,7 +120,7 @@ def submission_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _last_counts(results: DataFrame) -> DataFrame:
     """What each submission's last reply accounts for; null unless it has all three counts."""
-    last = results.groupBy("submission_id").agg(of_last_event("response").alias("response"))
+    last = last_per_key(results.select("submission_id", *EVENT_ORDER, "response"), ["submission_id"], EVENT_ORDER)
     counts = {name: _import_count(name) for name in ("imported", "updated", "ignored")}
     return compute_once(with_json(last, "response", "reply"), **counts).select(
         "submission_id", "ignored", sum(map(F.col, counts)).alias("n_accounted"), F.lit(True).alias("answered")

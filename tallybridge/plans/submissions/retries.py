@@ -13,6 +13,7 @@ from tallybridge.functions.text import first_non_empty
 from tallybridge.operators.expand import compute_once, unnest, with_json
 from tallybridge.operators.keyed import last_per_key, lookup
 from tallybridge.operators.numbering import number_rows
+from tallybridge.plans.submissions.log import EVENT_ORDER
 from tallybridge.plans.submissions.requests import without_copies
 from tallybridge.settings import RUN_TIME
 from tallybridge.sources.tables import read_landed, read_table, shaped_like
@@ -29,9 +30,9 @@ def failed_submissions(events: DataFrame, submissions: DataFrame, max_retries: i
     A refusal by the target is no such failure: sending the same values again would not help.
     """
     latest = last_per_key(
-        events.select("submission_id", "event_at", "event_id", "kind", "status", "errors"),
+        events.select("submission_id", *EVENT_ORDER, "kind", "status", "errors"),
         ["submission_id"],
-        ["event_at", "event_id"],
+        EVENT_ORDER,
         submitted_at=F.min("event_at"),
         retry_count=F.count_distinct(F.when(F.col("kind") == "retry", F.col("event_id"))).cast("int"),
     )

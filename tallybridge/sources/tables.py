@@ -38,6 +38,6 @@ def shaped_like(rows: DataFrame, table: DataFrame) -> DataFrame:
 
 
 def _idles_cores(location: Folder, n_cores: int) -> bool:
-    """Whether reading a table of some size would keep less than half of the cores busy."""
+    """Whether reading a table of some size would keep at most half of the cores busy."""
     n_files, n_bytes = location.usage()
-    return n_bytes >= _MIN_BYTES_TO_SPREAD and 2 * n_files < n_cores and 2 * location.n_row_groups() < n_cores
+    return n_bytes >= _MIN_BYTES_TO_SPREAD and 2 * n_files <= n_cores and 2 * location.n_row_groups() <= n_cores

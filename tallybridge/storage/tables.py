@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.functions.expressions import is_true
-from tallybridge.operators.keyed import last_per_key, lookup
+from tallybridge.operators.keyed import last_per_key
 from tallybridge.storage.folders import Folder
-from tallybridge.storage.ledgers import append_new, without_keys
+from tallybridge.storage.ledgers import without_keys
 
 MARKER = "_PUBLISHED"
 MAX_PENDING_UPSERTS = 16
@@ -104,21 +104,5 @@ class Table:
         self.upsert(rows if self.exists() else initial.unionByName(rows))
 
 
-def fold_into(
-    table: Table, history: Folder, facts: DataFrame, fact_keys: Sequence[str], fold: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """Keep `table` equal to `fold` of all facts seen so far, and return it.
-
-    The facts are added to `history`, and only the keys that they touch are folded again. The table
-    is therefore the same for any split, order or repetition of the facts.
-    """
-    all_facts = append_new(facts, history, fact_keys)
-    if not table.exists():
-        return table.replace(fold(all_facts))
-    touched = facts.select(*table.keys).distinct()
-    table.upsert(fold(lookup(all_facts, touched, table.keys, "left_semi")))
-    return table.read()
-
-
 def _surviving(changes: DataFrame) -> DataFrame:
     return changes.where(~F.col("_deleted")).drop("_deleted")

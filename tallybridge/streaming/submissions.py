@@ -18,13 +18,12 @@ from tallybridge.streaming.runner import run_stream
 
 
 def take_in(batch: DataFrame, keys: DataFrame, output: Folder, complete_date: date) -> None:
-    """Add a batch's submissions to `payloads`, `rejects` and `status_events`, unless they are there already.
+    """Add a batch of checked requests to `payloads`, `rejects` and `status_events`, unless they are there already.
 
     The outputs themselves tell which submissions have been seen, so that no state grows in memory.
     The status comes last: a submission that has one also has its payload or reject.
     """
-    checked = check_requests(without_copies(batch))
-    checked = checkpoint(checked.withColumn("body", F.when(F.col("status") != QUEUED, F.col("body"))))
+    checked = checkpoint(without_copies(batch.withColumn("body", F.when(F.col("status") != QUEUED, F.col("body")))))
     ids = range_of(checked, "submission_id")
     outputs = {
         "payloads": set_payloads(value_sets(queued(checked), keys, complete_date)),
@@ -56,7 +55,7 @@ def run_intake(
     def handle(batch: DataFrame) -> None:
         take_in(batch, value_key_lookup(mappings.current(), scheme), output, complete_date or date.today())
 
-    arrivals = read_stream(spark, inbox_dir, "submissions", files_per_batch)
+    arrivals = check_requests(read_stream(spark, inbox_dir, "submissions", files_per_batch))
     run_stream(arrivals, handle, output / "intake_progress", interval)
     statuses = read_ledger(
         output / "status_events", "submission_id bigint, status string, org_unit string, period string, data_set string"

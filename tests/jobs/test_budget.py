@@ -57,10 +57,10 @@ def test_bulk_payloads_of_any_size_hold_every_value_in_order(spark, data, out, b
 
 
 def test_merging_pulls_in_any_order_and_twice_gives_the_same_store(spark, rough, out):
-    values = outturns.outturn_values(outturns.read_reporting_lines(spark, rough))
-    for pull in (values.where("row_id > 300"), values.where("row_id <= 300"), values.where("row_id < 400")):
-        store = value_store.merge_values(pull, Folder(spark, out))
-    assert rows_of(store) == rows_of(value_store.latest_cells(values))
+    lines = outturns.read_reporting_lines(spark, rough)
+    for pull in (lines.where("row_id > 300"), lines.where("row_id <= 300"), lines.where("row_id < 400")):
+        store = value_store.merge_pull(pull, Folder(spark, out))
+    assert rows_of(store) == rows_of(value_store.latest_cells(lines))
 
 
 def test_indicator_sync_posts_batches_once_and_quarantines_the_rest(spark, data, out):

@@ -62,7 +62,7 @@ def test_pushing_logs_every_attempt_and_repeats_only_failures(spark, data, out):
 
 def test_merging_events_in_pieces_and_twice_equals_a_rebuild(spark, rough, out):
     events = read_table(spark, rough, "submission_events")
-    for piece in (events.where("kind = 'result'"), events.where("kind != 'result'"), events.where("event_id < 99")):
+    for piece in map(events.where, ("hash(event_id) < 0", "hash(event_id) >= 0", "event_id < 99")):
         merged = log.merge_events(piece, Folder(spark, out))
     assert rows_of(merged) == rows_of(log.log_entries(events))
 
