@@ -19,21 +19,21 @@ from tallybridge.session import build_session
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one job, then save its result or show the first rows. Returns the exit status."""
     options = vars(build_parser().parse_args(argv))
-    job, master, result_dir = options.pop("job"), options.pop("master"), options.pop("result_dir")
+    job, master, result_dir, result_format = map(options.pop, ("job", "master", "result_dir", "result_format"))
     try:
         result = job(build_session(master), **options)
     except ConfigurationError as error:
         print(f"tallybridge: {error}", file=sys.stderr)
         return 2
     if result_dir:
-        result.write.parquet(result_dir)
+        result.write.save(result_dir, result_format)
     else:
         result.show(truncate=40)
     return 0
 
 
 def build_parser() -> argparse.ArgumentParser:
-    """A parser whose namespace holds the `job`, its arguments, `master` and `result_dir`."""
+    """A parser whose namespace holds the `job`, its arguments, and the options that all jobs share."""
     parser = argparse.ArgumentParser(prog="tallybridge", description="Run one of the data-exchange jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for job in JOBS:
@@ -63,7 +63,8 @@ def _add_command(commands: Any, job: Callable[..., DataFrame]) -> None:
             help=None if default in (None, (), "") else f"default: {default}",
             **_reading(parameter.annotation),
         )
-    command.add_argument("--result-dir", help="write the result here as Parquet instead of showing its first rows")
+    command.add_argument("--result-dir", help="write the result to this new folder instead of showing its first rows")
+    command.add_argument("--result-format", choices=("parquet", "json"), default="parquet")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
 
 

@@ -15,10 +15,6 @@ def parent_piece(path: Column, level: Column) -> Column:
     return F.when(piece != "", piece)
 
 
-def prefixes(path: Column) -> Column:
-    """Every part of the path that ends before a slash, and the whole path.
-
-    Joining on these turns "starts with" into an equality.
-    """
-    lengths = F.sequence(F.lit(1), F.size(pieces(path)))
-    return F.transform(lengths, lambda length: F.call_function("substring_index", path, F.lit("/"), length))
+def prefix(path: Column, n_pieces: Column) -> Column:
+    """The path's first pieces; null if it has fewer. Joining on these turns "starts with" into an equality."""
+    return F.when(n_pieces <= F.size(pieces(path)), F.call_function("substring_index", path, F.lit("/"), n_pieces))

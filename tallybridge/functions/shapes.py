@@ -43,8 +43,9 @@ class Text(Shape):
     check: Callable[[Column], Column] | None = None
 
     def problem(self, value: Column) -> Column:
-        mistyped = F.when(~variants.is_string(value), "type")
-        return mistyped.when(~self.check(value.cast("string")), "pattern") if self.check else mistyped
+        text = variants.string(value)
+        mistyped = F.when(text.isNull(), "type")
+        return mistyped.when(~self.check(text), "pattern") if self.check else mistyped
 
 
 @dataclass(eq=False)
@@ -55,8 +56,8 @@ class Choice(Shape):
     mistyped: str = "type"
 
     def problem(self, value: Column) -> Column:
-        known = value.cast("string").isin(*self.allowed)
-        return F.when(~variants.is_string(value), self.mistyped).when(~known, "enum")
+        text = variants.string(value)
+        return F.when(text.isNull(), self.mistyped).when(~text.isin(*self.allowed), "enum")
 
 
 @dataclass(eq=False)

@@ -12,17 +12,9 @@ from tallybridge.functions.numbers import decimal_text
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
-# JSON kinds by the first three letters of the type that Spark gives a variant.
-_KINDS = {
-    "OBJ": "object",
-    "ARR": "array",
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "VOI": "null",
-}
+# The kinds of JSON values other than numbers, by their first character. `schema_of_variant` would tell
+# too, but takes quadratic time on a long array of unlike objects.
+_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
 
 def parse(text: Column) -> Column:
@@ -34,9 +26,10 @@ def parse(text: Column) -> Column:
     return bind(framed, lambda pair: F.when(F.to_json(F.get(pair, 1)) == seal, pair[0]))
 
 
-def kind(value: Column) -> Column:
-    """'object', 'array', 'string', 'number', 'boolean' or 'null'."""
-    return look_up(_KINDS, F.substring(F.schema_of_variant(value), 1, 3))
+def kind(text: Column) -> Column:
+    """What a JSON text is: 'object', 'array', 'string', 'number', 'boolean' or 'null'; null if it is malformed."""
+    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
+    return F.when(parse(text).isNotNull(), F.coalesce(look_up(_KINDS, first), F.lit("number")))
 
 
 def at(value: Column, path: str) -> Column:
@@ -64,55 +57,42 @@ def is_object(value: Column, path: str = "") -> Column:
     return F.try_variant_get(value, _json_path(path), "struct<>").isNotNull()
 
 
-def is_string(value: Column) -> Column:
-    """Whether the value is a string."""
-    return F.schema_of_variant(value) == "STRING"
-
-
-def is_number(value: Column) -> Column:
-    """Whether the value is a number."""
-    return F.substring(F.schema_of_variant(value), 1, 3).isin("BIG", "DEC", "DOU")
-
-
 def string(value: Column, path: str = "") -> Column:
     """A string's text."""
-    found = at(value, path)
-    return F.when(is_string(found), found.cast("string"))
+    # Anything converts to a string, but only a string converts to binary.
+    return F.try_variant_get(value, _json_path(path), "binary").cast("string")
 
 
 def boolean(value: Column, path: str = "") -> Column:
     """JSON true or false."""
-    found = at(value, path)
-    return F.when(F.schema_of_variant(found) == "BOOLEAN", found.try_cast("boolean"))
+    written = F.to_json(at(value, path))
+    return F.when(written.isin("true", "false"), written == "true")
 
 
 def number(value: Column, path: str = "") -> Column:
-    """A number as a double."""
-    found = at(value, path)
-    return F.when(is_number(found), found.try_cast("double"))
+    """A number as a double; null if it is too large for one."""
+    written = F.to_json(at(value, path))
+    return F.when(written.rlike(r"\A[-\d]"), written.cast("double"))
 
 
 def integer(value: Column, path: str = "") -> Column:
     """A number written without fraction or exponent, as a bigint."""
     found = at(value, path)
-    return F.when(F.schema_of_variant(found) == "BIGINT", found.try_cast("long"))
+    return F.when(number(found).isNotNull() & (F.schema_of_variant(found) == "BIGINT"), found.try_cast("long"))
 
 
 def count(value: Column, path: str = "") -> Column:
     """A whole, non-negative number however it is written (3, 3.0, 3e0), as a bigint."""
-    found = at(value, path)
-    whole = found.try_cast("long")
-    return F.when((number(found) == whole) & (whole >= 0), whole)
+    amount = number(value, path)
+    return F.when((amount >= 0) & (amount % 1 == 0), F.try_variant_get(value, _json_path(path), "long"))
 
 
 def scalar_text(value: Column) -> Column:
     """A string as it is, a boolean as 'true' or 'false', and a number in plain decimals."""
-    stored_as = F.schema_of_variant(value)
-    return (
-        F.when(F.substring(stored_as, 1, 3).isin("BIG", "DEC", "BOO"), F.to_json(value))
-        .when(stored_as == "STRING", value.cast("string"))
-        .when(stored_as == "DOUBLE", decimal_text(value.try_cast("double")))
-    )
+    written = F.to_json(value)
+    is_scalar = ~F.substring(written, 1, 1).isin("{", "[", "n")
+    plain = F.when(F.schema_of_variant(value) == "DOUBLE", decimal_text(value.try_cast("double"))).otherwise(written)
+    return F.coalesce(string(value), F.when(is_scalar, plain))
 
 
 def any_text(value: Column) -> Column:

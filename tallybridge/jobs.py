@@ -18,7 +18,7 @@ from tallybridge.plans.submissions import (
     value_sets,
 )
 from tallybridge.plans.tracker import documents, rules, sync, validation
-from tallybridge.sending import outboxes
+from tallybridge.sending import forwarding
 from tallybridge.sources import landing
 from tallybridge.streaming import change_pull, deliveries, indicator_store, submissions
 
@@ -26,7 +26,7 @@ JOBS = (
     # Getting files in and payloads out
     landing.land_files,
     landing.land_projects,
-    outboxes.send_outbox,
+    forwarding.send_outbox,
     # Facility reports and their delivery
     intake.submission_intake,
     intake.submission_errors,
@@ -116,6 +116,7 @@ JOBS = (
     dispatch.batch_first_error,
     dispatch.copy_retry_reset,
     admin.list_requests,
+    admin.list_servers,
     admin.clear_requests,
     payloads.request_json_validity,
     payloads.payload_value_rows,

@@ -18,6 +18,8 @@ _BUILT_IN: dict[str, Combine] = {
     "root": lambda _, upper: upper,
     # A dangling path keeps its length, which tells whether another pass is needed.
     "length": lambda lower, upper: lower + F.coalesce(upper, F.lit(0)),
+    # Two stretches with the same least node overlap, which only happens in a loop.
+    "least_node": F.least,
 }
 
 
@@ -35,8 +37,8 @@ def climb(nodes: DataFrame, summaries: Mapping[str, Combine]) -> DataFrame:
     """
     combines = {**_BUILT_IN, **summaries}
     state = F.col("state")
-    stretches = nodes.withColumns(
-        {"root": F.col("node"), "length": F.lit(1).cast("long"), "state": F.when(F.col("parent").isNull(), "rooted")}
+    stretches = nodes.selectExpr(
+        "*", "node AS root", "1L AS length", "node AS least_node", "if(parent IS NULL, 'rooted', NULL) AS state"
     )
     columns = stretches.columns
     next_node, extension = _hop(combines)
@@ -53,13 +55,13 @@ def climb(nodes: DataFrame, summaries: Mapping[str, Combine]) -> DataFrame:
         reach *= HOPS_PER_PASS + 1
         # A path that ends beyond the reach passes a node that arrived just within it.
         # Without such a node, whatever still climbs is in or beneath a loop.
-        if stretches.where(state.isNotNull() & (F.col("length") >= reach - 1)).isEmpty():
+        if stretches.where((state != "loop") & (F.col("length") >= reach - 1)).isEmpty():
             break
 
     return reduce(DataFrame.unionByName, arrived, stretches).select(
         "node",
         F.coalesce(state, F.lit("loop")).alias("state"),
-        *(F.when(state == "rooted", F.col(name)).alias(name) for name in combines),
+        *(F.when(state == "rooted", F.col(name)).alias(name) for name in ("root", "length", *summaries)),
     )
 
 
@@ -70,7 +72,9 @@ def _hop(combines: Mapping[str, Combine]) -> tuple[Column, dict[str, Column]]:
     next_node = F.when(done, F.col("node")).otherwise(F.col("parent"))
     extended = {
         "parent": F.col("upper_parent"),
-        "state": F.when(F.col("upper_length").isNull(), "dangling").otherwise(F.col("upper_state")),
+        "state": F.when(F.col("upper_length").isNull(), "dangling")
+        .when(F.col("least_node") == F.col("upper_least_node"), "loop")
+        .otherwise(F.col("upper_state")),
         **{name: combine(F.col(name), F.col(f"upper_{name}")) for name, combine in combines.items()},
     }
     return next_node, {name: F.when(done, F.col(name)).otherwise(value) for name, value in extended.items()}

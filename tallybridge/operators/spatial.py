@@ -7,15 +7,16 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions import geojson
 from tallybridge.operators.expand import compute_once
+from tallybridge.operators.keyed import lookup
 
 # A point this close to a ring, in degrees, lies on it.
 TOLERANCE = 1e-11
 _MARGIN = 2 * TOLERANCE
 
-# A ring is cut into about one horizontal band for this many of its edges.
-EDGES_PER_BAND = 4
+# A band is at least this many times as high as its ring's average edge, so few edges are in two bands.
+BAND_HEIGHT_IN_EDGES = 2
 
-_CELL = ["cell_width", "cell_height", "cell_x", "cell_y"]
+_GRID = ["cell_width", "cell_height"]
 
 
 def covering_areas(points: DataFrame, areas: DataFrame, *, same: Sequence[str] = ()) -> DataFrame:
@@ -30,17 +31,12 @@ def covering_areas(points: DataFrame, areas: DataFrame, *, same: Sequence[str] =
     grid in use and meets only the edges of its own band, which are all that a ray from it can cross.
     """
     rings = _gridded_rings(areas)
-    # Cell sides are powers of four, so the number of grids depends on the range of a double, not on the data.
-    grids = rings.agg(F.collect_set(F.struct("cell_width", "cell_height"))).scalar()
     x, y = F.col("x"), F.col("y")
-    probes = (
-        points.withColumn("grids", grids)
-        .select(*points.columns, F.inline("grids"))
-        .withColumns({"cell_x": F.floor(x / F.col("cell_width")), "cell_y": F.floor(y / F.col("cell_height"))})
-    )
+    cell = {"cell_x": F.floor(x / F.col("cell_width")), "cell_y": F.floor(y / F.col("cell_height"))}
+    probes = _in_each_grid(points, rings, same).withColumns(cell)
     crosses, touches = _ray_crosses_edge(), _touches_edge()
     return (
-        probes.join(_edges_by_cell(rings), [*_CELL, *same])
+        probes.join(_edges_by_cell(rings), [*_GRID, *cell, *same])
         .where(x.between(F.col("west"), F.col("east")) & y.between(F.col("low"), F.col("high")))
         .groupBy("point_id", "area_id", "ring_no")
         .agg((F.bool_or(touches) | (F.count_if(crosses) % 2 == 1)).alias("covers"))
@@ -50,6 +46,15 @@ def covering_areas(points: DataFrame, areas: DataFrame, *, same: Sequence[str] =
     )
 
 
+def _in_each_grid(points: DataFrame, rings: DataFrame, same: Sequence[str]) -> DataFrame:
+    """Each point once for every grid in which it may meet a ring."""
+    if same:
+        return lookup(points, rings.select(*same, *_GRID).distinct(), same, "inner")
+    # Cell sides are powers of four, so the number of grids is bounded by the range of a double.
+    grids = rings.agg(F.collect_set(F.struct(*_GRID))).scalar()
+    return points.withColumn("grids", grids).select(*points.columns, F.inline("grids"))
+
+
 def _gridded_rings(areas: DataFrame) -> DataFrame:
     """One row per ring with its coordinates `xs` and `ys`, its extent from `west` to `east`, and its grid."""
 
@@ -60,26 +65,24 @@ def _gridded_rings(areas: DataFrame) -> DataFrame:
     rings = compute_once(areas.select("*", F.posexplode("rings").alias("ring_no", "ring")), xs=xs, ys=ys)
     west, east = F.array_min("xs") - _MARGIN, F.array_max("xs") + _MARGIN
     extent = F.greatest(east - west, F.array_max("ys") - F.array_min("ys"))
-    n_bands = F.greatest(F.size("xs") / EDGES_PER_BAND, F.lit(1.0))
+    rises = F.zip_with("ys", _following("ys"), lambda start, end: F.abs(end - start))
+    average_rise = F.greatest(F.aggregate(rises, F.lit(0.0), lambda total, rise: total + rise), extent) / F.size("ys")
     return compute_once(
         rings.drop("rings", "ring"),
         west=west,
         east=east,
         cell_width=cell_side(extent),
-        cell_height=cell_side(extent / n_bands),
+        cell_height=cell_side(BAND_HEIGHT_IN_EDGES * average_rise),
     )
 
 
 def _edges_by_cell(rings: DataFrame) -> DataFrame:
     """Each edge, the closing one included, in every cell of the bands that it reaches into."""
 
-    def following(name: str) -> Column:
-        return F.concat(F.slice(name, 2, F.size(name)), F.slice(name, 1, 1))
-
     def cells(low: str, high: str, side: str) -> Column:
         return F.explode(F.sequence(F.floor(F.col(low) / F.col(side)), F.floor(F.col(high) / F.col(side))))
 
-    ends = {"x1": F.col("xs"), "y1": F.col("ys"), "x2": following("xs"), "y2": following("ys")}
+    ends = {"x1": F.col("xs"), "y1": F.col("ys"), "x2": _following("xs"), "y2": _following("ys")}
     return (
         rings.select("*", F.inline(F.arrays_zip(*(values.alias(name) for name, values in ends.items()))))
         .drop("xs", "ys")
@@ -89,6 +92,11 @@ def _edges_by_cell(rings: DataFrame) -> DataFrame:
     )
 
 
+def _following(coordinates: str) -> Column:
+    """For each position of a ring, that of the next; after the last comes the first."""
+    return F.concat(F.slice(coordinates, 2, F.size(coordinates)), F.slice(coordinates, 1, 1))
+
+
 def _ray_crosses_edge() -> Column:
     """Whether a ray from the point due east crosses the edge. A shared vertex counts for one edge only."""
     return F.expr("(y1 > y) != (y2 > y) AND x < x1 + try_divide((x2 - x1) * (y - y1), y2 - y1)")

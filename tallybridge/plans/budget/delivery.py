@@ -19,7 +19,8 @@ from tallybridge.sending.targets import DropFolderTarget, HttpTarget
 from tallybridge.settings import SYNC_INSTANCE
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import Folder, output_folder
-from tallybridge.storage.ledgers import append_new, post_payloads
+from tallybridge.storage.ledgers import append_new
+from tallybridge.storage.outboxes import post_payloads
 
 VALUE_KEY = ["row_id", "seq"]
 

@@ -18,7 +18,7 @@ from tallybridge.plans.budget.outturns import with_skip_reason
 from tallybridge.plans.mappings.lookups import indicator_lookup, require_no_clash, unit_lookup
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import output_folder
-from tallybridge.storage.ledgers import post_payloads
+from tallybridge.storage.outboxes import post_payloads
 from tallybridge.storage.quarantine import quarantine_rows
 
 # The figures of a row in sending order, as (slot, fiscal quarter, figure column, reason column).

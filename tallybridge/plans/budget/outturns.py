@@ -17,7 +17,7 @@ from tallybridge.plans.mappings.lookups import item_lookup, unit_lookup
 from tallybridge.settings import DEFAULT_OPTION_COMBO, MEASURE_OPTION_COMBOS, SYNC_INSTANCE
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import checkpoint, output_folder
-from tallybridge.storage.ledgers import post_payloads
+from tallybridge.storage.outboxes import post_payloads
 from tallybridge.storage.quarantine import quarantine_rows
 from tallybridge.storage.tables import publish
 

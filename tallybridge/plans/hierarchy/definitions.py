@@ -15,7 +15,7 @@ from tallybridge.operators.expand import compute_once, unnest
 from tallybridge.operators.keyed import first_per_key, lookup
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import checkpoint, output_folder
-from tallybridge.storage.ledgers import post_changes
+from tallybridge.storage.outboxes import post_changes
 
 # Keys of a definition that mean nothing on another server.
 LOCAL_KEYS = ("extras", "url", "uid", "mflId", "mflParent", "mflUID", "id", "organisationUnitGroups")
@@ -109,18 +109,22 @@ def unit_patch_operations(spark: SparkSession, data_dir: str, output_dir: str |
     )
     texts = F.transform("operations", wire_form)
     payloads = patches.withColumn("payload", splice_array(texts))
-    post_changes(payloads, output_folder(spark, output_dir) / "unit_patches", "unit_id")
+    post_changes(payloads, output_folder(spark, output_dir) / "unit_patches", ["unit_id"])
     return patches.select("unit_id", F.inline("operations"))
 
 
 def unit_patch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each queued patch on its own to its unit's latest definition, which stays whole if any operation fails."""
-    units = read_table(spark, data_dir, "org_units").select(F.col("uid").alias("facility"), "unit_id", "revisions")
-    requests = read_table(spark, data_dir, "relay_requests", spread=True).where(F.col("object_type") == "UNIT_PATCH")
-    targeted = lookup(requests, first_per_key(units, ["facility"], ["unit_id"]), "facility")
+    is_patch = F.col("object_type") == "UNIT_PATCH"
+    targets = read_table(spark, data_dir, "relay_requests").where(is_patch).select("facility").distinct()
+    units = read_table(spark, data_dir, "org_units", spread=True).withColumnRenamed("uid", "facility")
+    definitions = units.join(targets, "facility", "left_semi").select(
+        "facility", "unit_id", member_texts(latest_definition(F.col("revisions"))).alias("before")
+    )
+    requests = read_table(spark, data_dir, "relay_requests", spread=True).where(is_patch)
+    defined = lookup(requests, first_per_key(definitions, ["facility"], ["unit_id"]), "facility")
 
     before, after = F.col("before"), F.col("after")
-    defined = compute_once(targeted, before=member_texts(latest_definition(F.col("revisions"))))
     return compute_once(defined, after=patched(before, variants.elements(variants.parse(F.col("body"))))).select(
         "request_id",
         F.when(before.isNull(), "no_definition").when(after.isNull(), "failed").otherwise("applied").alias("outcome"),

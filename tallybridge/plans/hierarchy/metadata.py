@@ -16,7 +16,7 @@ from tallybridge.plans.hierarchy.tree import with_parent_uid
 from tallybridge.settings import FACILITY_LEVEL
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import output_folder
-from tallybridge.storage.ledgers import post_payloads
+from tallybridge.storage.outboxes import post_changes
 
 GROUP_STEP = 0
 
@@ -107,14 +107,15 @@ def hierarchy_sync(
     """Post the hierarchy to `metadata_outbox`, one folder per step: groups first, then parents before children.
 
     `roots` limits level 1 to these uids. `target_dir` holds the receiving server's own `org_units`;
-    if it has facilities already, nothing is sent unless `force` is set. Returns the objects sent.
+    if it has facilities already, nothing is sent unless `force` is set. A rerun posts only the chunks
+    that are new or have changed. Returns the objects of all chunks.
     """
     units = read_table(spark, data_dir, "org_units")
     if target_dir and not force and _has_facilities(read_table(spark, target_dir, "org_units")):
         units = units.limit(0)
     objects = objects_to_send(units, roots, chunk_size)
     outbox = output_folder(spark, output_dir) / "metadata_outbox"
-    post_payloads(chunk_payloads(objects), outbox, ["step", "chunk_no", "part_no"], folder_by=["step"])
+    post_changes(chunk_payloads(objects), outbox, ["step", "chunk_no", "part_no"], folder_by=["step"])
     return objects.select(
         "step", "item_no", "chunk_no", "uid", "name", "short_name", "code", "opening_date", "parent_uid"
     )

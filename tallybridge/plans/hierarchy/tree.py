@@ -24,9 +24,12 @@ def with_parent_uid(children: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def units_in_districts(units: DataFrame, districts: DataFrame) -> DataFrame:
-    """Pair units with the districts at or above them by path; adds `district_id`, `_name` and `_path`."""
+    """Pair units with the districts at or above them by path; adds their id, name and path as `district_*`."""
     tops = districts.select("unit_id", "name", "path").toDF("district_id", "district_name", "district_path")
-    by_prefix = units.withColumn("district_path", F.explode(paths.prefixes(F.col("path"))))
+    # Normally there is one depth. It takes n * n / 2 slashes to have n of them, so the list is short in any case.
+    depths = districts.agg(F.collect_set(F.size(paths.pieces(F.col("path"))))).scalar()
+    by_depth = units.withColumn("depths", depths).withColumn("depth", F.explode("depths"))
+    by_prefix = by_depth.select(*units.columns, paths.prefix(F.col("path"), F.col("depth")).alias("district_path"))
     return lookup(by_prefix, tops, "district_path", "inner")
 
 

@@ -1,4 +1,4 @@
-"""What an operator does with the queue: list requests and clear them."""
+"""What an operator does with the queue: list requests and servers, and clear requests."""
 
 from collections.abc import Sequence
 
@@ -37,6 +37,21 @@ def list_requests(
     return list_rows(read_table(spark, data_dir, "relay_requests"), "request_id", request, relations)
 
 
+def list_servers(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fields: str = "",
+    filters: Sequence[str] = (),
+    order: Sequence[str] = (),
+    page: int = 1,
+    page_size: int = 50,
+) -> DataFrame:
+    """Return one page of the server registry; see `ListRequest` for the text forms."""
+    request = ListRequest(fields, filters, order, Page(page, page_size))
+    return list_rows(read_table(spark, data_dir, "relay_servers"), "server_id", request)
+
+
 def request_list_query(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the most often retried JSON requests, from a list request with the slips that typed ones have."""
     listed = list_requests(

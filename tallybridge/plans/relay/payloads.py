@@ -15,7 +15,7 @@ from tallybridge.sources.tables import read_table
 
 def request_json_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the requests by declared content type and by what their bodies really are, to find malformed JSON."""
-    json_kind = F.coalesce(variants.kind(variants.parse(F.col("body"))), F.lit("invalid"))
+    json_kind = F.coalesce(variants.kind(F.col("body")), F.lit("invalid"))
     return (
         read_table(spark, data_dir, "relay_requests", spread=True)
         .groupBy("source_server", "content_type", json_kind.alias("json_kind"))
@@ -25,23 +25,24 @@ def request_json_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payload_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten relayed data-value payloads into one row per value, with the header's period and unit as defaults."""
-    document, element, kind = F.col("document"), F.col("element"), F.col("kind")
+    document, element = F.col("document"), F.col("element")
     payloads = compute_once(
         with_json(_read_requests(spark, data_dir, "DATA_VALUES"), "body"),
         set_period=variants.string(document, "period"),
         set_unit=variants.string(document, "orgUnit"),
     )
     elements = unnest(payloads, variants.elements(document, "dataValues"), "value_no", "element")
-    value, supported = variants.at(element, "value"), kind.isin("string", "number")
-    return compute_once(elements.where(variants.is_object(element)), kind=variants.kind(value)).select(
+    value = variants.at(element, "value")
+    kind = F.when(variants.string(value).isNotNull(), "string").when(variants.number(value).isNotNull(), "number")
+    return compute_once(elements.where(variants.is_object(element)), value_kind=kind.otherwise("unsupported")).select(
         "request_id",
         "value_no",
         or_empty(variants.string(element, "dataElement")).alias("data_element"),
         or_empty(variants.string(element, "categoryOptionCombo")).alias("category_option_combo"),
         first_non_empty(variants.string(element, "period"), F.col("set_period")).alias("period"),
         first_non_empty(variants.string(element, "orgUnit"), F.col("set_unit")).alias("org_unit"),
-        F.when(supported, variants.scalar_text(value)).alias("value"),
-        F.when(supported, kind).otherwise("unsupported").alias("value_kind"),
+        F.when(F.col("value_kind") != "unsupported", variants.scalar_text(value)).alias("value"),
+        "value_kind",
     )
 
 

@@ -1,7 +1,5 @@
 """What a posted report request must look like, and reading it."""
 
-from functools import partial
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +7,6 @@ from tallybridge.functions import variants
 from tallybridge.functions.ids import NEW_UID_PATTERN
 from tallybridge.functions.json_text import record
 from tallybridge.functions.periods import PERIOD_PATTERN
-from tallybridge.functions.shapes import TEXT, Text
 from tallybridge.functions.text import matches
 from tallybridge.operators.expand import compute_once, with_json
 
@@ -18,8 +15,7 @@ QUEUED = "queued"
 # Columns that say what a request reports on, with the keys that they come from.
 HEADER = {"org_unit": "orgUnit", "period": "period", "data_set": "dataSet"}
 
-_UID = Text(partial(matches, pattern=NEW_UID_PATTERN))
-_REQUIRED_TEXTS = {"orgUnit": _UID, "period": Text(partial(matches, pattern=PERIOD_PATTERN)), "dataSet": _UID}
+_REQUIRED_PATTERNS = {"orgUnit": NEW_UID_PATTERN, "period": PERIOD_PATTERN, "dataSet": NEW_UID_PATTERN}
 
 
 def without_copies(submissions: DataFrame) -> DataFrame:
@@ -49,7 +45,7 @@ def check_requests(submissions: DataFrame) -> DataFrame:
         *submissions.columns,
         status.alias("status"),
         errors.alias("errors"),
-        *(F.when(is_valid, F.variant_get(document, f"$.{key}", "string")).alias(name) for name, key in HEADER.items()),
+        *(F.when(is_valid, variants.string(document, key)).alias(name) for name, key in HEADER.items()),
         F.when(is_valid, variants.members(document, "dataValues")).alias("data_values"),
     )
 
@@ -71,12 +67,15 @@ def queued(checked: DataFrame) -> DataFrame:
 
 def _problems(document: Column) -> dict[str, Column]:
     """Each field's problem, null if it has none. All required fields are missing from what is no object."""
+
+    def mistyped(field: str, if_absent: str | None) -> Column:
+        return F.when(variants.at(document, field).isNull(), if_absent).otherwise("type")
+
     problems = {}
-    for field, shape in _REQUIRED_TEXTS.items():
-        value = variants.at(document, field)
-        problems[field] = F.when(value.isNull(), "missing").otherwise(shape.problem(value))
-    # Asking for the type first spares valid requests a copy of all their values.
-    no_values = F.when(variants.at(document, "dataValues").isNull(), "missing").otherwise("type")
-    problems["dataValues"] = F.when(~variants.is_object(document, "dataValues"), no_values)
-    problems["orgUnitName"] = TEXT.problem(variants.at(document, "orgUnitName"))
+    for field, pattern in _REQUIRED_PATTERNS.items():
+        fits = matches(variants.string(document, field), pattern)
+        problems[field] = F.when(fits, None).when(~fits, "pattern").otherwise(mistyped(field, "missing"))
+    problems["dataValues"] = F.when(~variants.is_object(document, "dataValues"), mistyped("dataValues", "missing"))
+    has_no_name = variants.string(document, "orgUnitName").isNull()
+    problems["orgUnitName"] = F.when(has_no_name, mistyped("orgUnitName", None))
     return problems

@@ -15,7 +15,8 @@ from tallybridge.plans.submissions.requests import HEADER, valid_requests
 from tallybridge.settings import RUN_TIME
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import checkpoint, output_folder
-from tallybridge.storage.ledgers import append_new, post_payloads
+from tallybridge.storage.ledgers import append_new
+from tallybridge.storage.outboxes import post_payloads
 
 _SET_COLUMNS = ["submission_id", "received_at", *HEADER]
 

@@ -18,7 +18,7 @@ from tallybridge.plans.tracker.validation import entity_errors
 from tallybridge.settings import PROJECT_PROGRAM, RUN_TIME, SYNC_INSTANCE
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import checkpoint, output_folder
-from tallybridge.storage.ledgers import post_changes, post_payloads
+from tallybridge.storage.outboxes import post_changes, post_payloads
 from tallybridge.storage.quarantine import quarantine_rows
 
 IDENTITY = ["org_unit", "search_value"]
@@ -161,7 +161,7 @@ def project_sync(
     creates = judged.where(outcome == "create").withColumn("payload", creation_payload(program, run_time))
     updates = matched.where(outcome == "update").withColumn("payload", update_payload(program))
     post_payloads(creates, output / "creates", ["project_id"])
-    post_changes(updates, output / "updates", "project_id")
+    post_changes(updates, output / "updates", ["project_id"])
     quarantine_rows(judged, output, "project_id", ["project_id", *IDENTITY, "errors"])
 
     has_payload = outcome.isin("create", "update", "invalid")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallybridge.functions import variants
 from tallybridge.sending import targets
 from tallybridge.storage.folders import Folder, fresh_folder
-from tallybridge.storage.ledgers import read_ledger
+from tallybridge.storage.ledgers import appending, read_ledger
 
 # Tasks get the senders' code with their closure, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(targets)
@@ -70,7 +70,7 @@ class Courier:
             answered = queued.select(*self.keys, "attempt_no", "payload").mapInArrow(
                 partial(targets.send_batches, self.target), schema
             )
-            answered.withColumn("error", _error()).write.mode("append").parquet(self.attempts.path)
+            appending(answered.withColumn("error", _error())).parquet(self.attempts.path)
         return read_ledger(self.attempts, schema)
 
     def standing(self, attempts: DataFrame) -> DataFrame:

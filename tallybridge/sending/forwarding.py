@@ -8,7 +8,7 @@ from tallybridge.sending.courier import N_SENDERS, Courier
 from tallybridge.sending.targets import HttpTarget
 from tallybridge.session import configure
 from tallybridge.storage.folders import Folder
-from tallybridge.storage.ledgers import read_payloads
+from tallybridge.storage.outboxes import read_payloads
 
 
 def send_outbox(

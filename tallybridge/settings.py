@@ -3,7 +3,7 @@
 from datetime import datetime
 from types import MappingProxyType
 
-# Jobs never read the clock, so that a rerun gives the same result. Unless told otherwise they run
+# Batch jobs never read the clock, so that a rerun gives the same result. Unless told otherwise they run
 # as of the close of fiscal year 2024-2025; the command line passes the current time.
 RUN_TIME = datetime(2025, 7, 1)
 

@@ -9,7 +9,7 @@ from tallybridge.operators.numbering import assign_ids
 from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.sources.tables import shaped_like
 from tallybridge.storage.folders import Folder
-from tallybridge.storage.ledgers import append_new, read_ledger
+from tallybridge.storage.ledgers import append_new, appending, read_ledger
 
 FileKind = Literal["mapping_csv", "mapping_sheet", "snapshot", "units", "servers", "requeue", "blacklist"]
 
@@ -47,7 +47,7 @@ def land_files(
         .withColumns({name: F.lit(value).cast("string") for name, value in labels.items()})
     )
     new_files = assign_ids(files.join(landed, _ORIGIN, "left_anti"), ["landed_at", "origin"], landed, "file_id")
-    shaped_like(new_files, landed).write.mode("append").parquet(table.path)
+    appending(shaped_like(new_files, landed)).parquet(table.path)
     return new_files.select("file_id", "origin")
 
 

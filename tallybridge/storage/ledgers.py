@@ -1,21 +1,27 @@
-"""Append-only outputs that hold each key once: logs, quarantines and outboxes.
+"""Append-only outputs that hold each key once, such as logs and quarantines.
 
 What has been written is the only record of progress. A rerun, or a restart after a crash in the
 middle of a write, adds just the keys that are missing. One job writes to a folder at a time.
 """
 
+import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybridge.functions.json_text import render
-from tallybridge.operators.expand import compute_once
-from tallybridge.operators.keyed import last_per_key
+from tallybridge.operators.keyed import without_keys
 from tallybridge.storage.folders import Folder
 
-_PAYLOAD_MEMBER = ',"payload":'
+
+def appending(rows: DataFrame) -> DataFrameWriter:
+    """A writer that adds the rows to a folder.
+
+    Hadoop stages every write in the same hidden subfolder and publishes whatever it finds there,
+    including what a killed job left behind. Under an attempt id of its own, a write gets its own.
+    """
+    return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
 
 
 def append_new(rows: DataFrame, folder: Folder, keys: Sequence[str], *, within: Column | None = None) -> DataFrame:
@@ -28,7 +34,7 @@ def append_new(rows: DataFrame, folder: Folder, keys: Sequence[str], *, within:
     if folder.exists():
         stored = reader.parquet(folder.path)
         rows = without_keys(rows, stored if within is None else stored.where(within), keys)
-    rows.write.mode("append").parquet(folder.path)
+    appending(rows).parquet(folder.path)
     return reader.parquet(folder.path)
 
 
@@ -49,58 +55,3 @@ def range_of(rows: DataFrame, column: str) -> Column:
     data_type = rows.schema[column].dataType
     bounds = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
     return F.col(column).between(*(F.lit(bound).cast(data_type) for bound in bounds))
-
-
-def post_payloads(payloads: DataFrame, outbox: Folder, keys: Sequence[str], *, folder_by: Sequence[str] = ()) -> None:
-    """Add the payloads that an outbox does not hold yet, as JSON lines `{<keys>, "payload": <document>}`.
-
-    `payloads` has the key columns and the JSON text `payload`. `folder_by` names keys that also
-    become subfolders.
-    """
-    if outbox.exists():
-        payloads = without_keys(payloads, _posted(outbox, payloads.select(*keys).schema), keys)
-    _post(payloads, outbox, keys, folder_by)
-
-
-def post_changes(payloads: DataFrame, outbox: Folder, key: str) -> None:
-    """Like `post_payloads`, but a key is posted again, under the next `version`, whenever its payload has changed."""
-    labels = [key, "version", "digest"]
-    labelled = compute_once(payloads, text=F.col("payload")).select(
-        key, F.lit(1).alias("version"), F.md5("text").alias("digest"), F.col("text").alias("payload")
-    )
-    if outbox.exists():
-        posted = _posted(outbox, labelled.select(labels).schema).toDF(key, "last_version", "last_digest")
-        labelled = (
-            labelled.join(last_per_key(posted, [key], ["last_version"]), key, "left")
-            .where(~F.col("digest").eqNullSafe(F.col("last_digest")))
-            .withColumn("version", F.coalesce(F.col("last_version") + 1, "version"))
-        )
-    _post(labelled, outbox, labels)
-
-
-def read_payloads(outbox: Folder) -> DataFrame:
-    """An outbox's lines as the JSON texts `key` and `payload`."""
-    line = F.col("value")
-    head = F.substring_index(line, _PAYLOAD_MEMBER, 1)
-    start = F.length(head) + len(_PAYLOAD_MEMBER) + 1
-    return outbox.spark.read.text(outbox.path, recursiveFileLookup=True).select(
-        F.concat(head, F.lit("}")).alias("key"), F.substring(line, start, F.length(line) - start).alias("payload")
-    )
-
-
-def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys do not occur in `others`. Null keys equal each other."""
-    taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))
-    return rows.join(taken, F.expr(" AND ".join(f"`{key}` <=> `_taken_{key}`" for key in keys)), "left_anti")
-
-
-def _post(payloads: DataFrame, outbox: Folder, keys: Sequence[str], folder_by: Sequence[str] = ()) -> None:
-    head = F.rtrim(render(F.struct(*keys)), F.lit("}"))
-    # In valid JSON a raw line break can only stand between tokens, where it means nothing.
-    document = F.replace(F.replace("payload", F.lit("\n")), F.lit("\r"))
-    lines = payloads.select(*folder_by, F.concat(head, F.lit(_PAYLOAD_MEMBER), document, F.lit("}")).alias("line"))
-    lines.write.mode("append").partitionBy(*folder_by).text(outbox.path)
-
-
-def _posted(outbox: Folder, schema: StructType) -> DataFrame:
-    return outbox.spark.read.schema(schema).json(outbox.path, recursiveFileLookup=True)

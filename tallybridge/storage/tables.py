@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.functions.expressions import is_true
-from tallybridge.operators.keyed import last_per_key
+from tallybridge.operators.keyed import last_per_key, without_keys
 from tallybridge.storage.folders import Folder
-from tallybridge.storage.ledgers import without_keys
 
 MARKER = "_PUBLISHED"
 MAX_PENDING_UPSERTS = 16

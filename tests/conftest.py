@@ -12,6 +12,9 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        # Hundreds of short queries finish sooner without the JVM's optimizing compiler.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+        "spark.driver.memory": "3g",
         # A zone with daylight saving, to show that no result depends on it.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

@@ -36,6 +36,13 @@ def test_the_hierarchy_is_posted_once_in_ordered_chunks(spark, data, out):
     assert len(json_lines(f"{out}/metadata_outbox/step=2")) == 2
 
 
+def test_a_new_unit_has_only_its_chunk_posted_again(spark, data, out):
+    for units in (UNITS, [*UNITS, unit(7, "/A/R7", parent_id=1)]):
+        metadata.hierarchy_sync(spark, data(org_units=units), out, chunk_size=2)
+    [again] = (line for line in json_lines(f"{out}/metadata_outbox") if line["version"] > 1)
+    assert [sent["id"] for sent in again["payload"]["organisationUnits"]] == ["R5", "R7"]
+
+
 def test_too_many_groups_for_one_payload_are_posted_in_parts(spark, data, out, monkeypatch):
     monkeypatch.setattr(metadata, "MAX_OBJECTS_PER_PAYLOAD", 1)
     metadata.hierarchy_sync(spark, data(org_units=UNITS), out)

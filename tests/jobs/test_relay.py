@@ -62,6 +62,11 @@ def test_listing_can_require_a_registered_server(spark, data):
     assert rows_of(listed, "request_id", "source_uid", "total") == [(1, "Hub00000001", 1)]
 
 
+def test_servers_are_listed_like_requests(spark, data):
+    listed = admin.list_servers(spark, data(relay_servers=SERVERS), fields="name", order=["name:desc"], page_size=1)
+    assert rows_of(listed, "name", "total", "has_next") == [("hub", 2, True)]
+
+
 def test_a_reset_touches_only_the_counters_of_failed_copies(spark, data, out, table):
     before = {
         "failed": {"statusCode": 503, "retries": 3, "errors": 'said "no"', "more": [1.5, None]},

@@ -54,6 +54,12 @@ def test_a_job_from_start_to_finish(data, out):
     assert len(json_lines(f"{out}/outbox")) == 1
 
 
+def test_a_result_can_be_written_as_json_rows(data, out):
+    places = ["--data-dir", data(relay_servers=[{"name": "hub"}]), "--result-dir", out]
+    cli.main(["list-servers", *places, "--fields", "name", "--result-format", "json"])
+    assert [(row["name"], row["total"]) for row in json_lines(out)] == [("hub", 1)]
+
+
 def test_a_refused_job_says_why(empty, capsys):
     assert cli.main(["clear-requests", "--data-dir", empty]) == 2
     assert "name a batch or a district" in capsys.readouterr().err

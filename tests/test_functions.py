@@ -44,7 +44,7 @@ def random_texts(pieces, n_texts, longest):
 def test_only_whole_strict_json_is_parsed(check):
     valid = {" null ": "null", "-0.5e3": "number", '"]"': "string", "false": "boolean", "[]": "array", "{}\n": "object"}
     malformed = ["", "{", "{} x", "1 2", "1,2", "1]", "1,0] x", "[1,]", "{'a':1}", "NaN", "01", '"a\tb"', "{}//", None]
-    check(lambda text: variants.kind(variants.parse(text)), valid | dict.fromkeys(malformed))
+    check(variants.kind, valid | dict.fromkeys(malformed))
 
 
 def test_parsing_agrees_with_python_on_random_texts(apply):
@@ -54,6 +54,7 @@ def test_parsing_agrees_with_python_on_random_texts(apply):
 
 def test_last_of_repeated_keys_counts_and_nothing_is_coerced(check):
     cases = {'{"a":1,"a":"x"}': "x", '{"a":"x","a":1}': None, '{"A":"x"}': None, '{"a":null}': None, '["a"]': None}
+    cases |= {'{"a":true}': None, '{"a":1.5}': None, '{"a":["x"]}': None, '{"a":""}': "", '{"a":"水📈"}': "水📈"}
     check(lambda text: variants.string(variants.parse(text), "a"), cases)
 
 
@@ -160,7 +161,7 @@ def test_day_lists(check):
 
 
 def test_hierarchy_paths(check):
-    check(paths.prefixes, {"/a/b": ["", "/a", "/a/b"], "a": ["a"]})
+    check(lambda n_pieces: paths.prefix(F.lit("/a/b"), n_pieces), {1: "", 2: "/a", 3: "/a/b", 4: None}, "int")
     check(lambda level: paths.parent_piece(F.lit("/a/b"), level), {-1: None, 0: None, 1: None, 2: "a", 4: None}, "int")
 
 

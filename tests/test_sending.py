@@ -10,10 +10,10 @@ import pytest
 
 from tallybridge.sending import targets
 from tallybridge.sending.courier import Courier
-from tallybridge.sending.outboxes import send_outbox
+from tallybridge.sending.forwarding import send_outbox
 from tallybridge.sending.targets import Answer, DropFolderTarget, HttpTarget
 from tallybridge.storage.folders import Folder
-from tallybridge.storage.ledgers import post_payloads
+from tallybridge.storage.outboxes import post_payloads
 from tests.support.compare import rows_of
 from tests.support.crashes import crashing
 from tests.support.scripted_target import ScriptedTarget

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from tallybridge.errors import ConfigurationError
 from tallybridge.storage import tables
 from tallybridge.storage.folders import Folder, checkpoint, fresh_folder, shared_folder
-from tallybridge.storage.ledgers import append_new, post_payloads, range_of, read_payloads
+from tallybridge.storage.ledgers import append_new, range_of
+from tallybridge.storage.outboxes import post_payloads, read_payloads
 from tallybridge.storage.tables import Table, live_versions
 from tests.support.compare import rows_of
 from tests.support.crashes import crashing
@@ -32,6 +33,11 @@ def test_a_ledger_keeps_the_first_row_of_each_key(folder, pairs):
     assert rows_of(held) == [(None, "b"), (1, "a"), (2, "c")]
 
 
+def test_what_a_killed_write_left_behind_is_not_published_by_the_next(folder, pairs):
+    pairs((1, "from the killed run")).write.parquet(f"{folder.path}/_temporary/0/task_202501010000_0001_m_000000")
+    assert rows_of(append_new(pairs((1, "from the restart")), folder, ["key"])) == [(1, "from the restart")]
+
+
 def test_a_key_range_does_not_let_repeats_in(folder, pairs):
     append_new(pairs((1, "a"), (5, "b"), (9, "c")), folder, ["key"])
     batch = pairs((5, "again"), (7, "d"), (9, "again"))
