@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.operators.keyed import lookup
-from tallybridge.storage.folders import checkpoint
+from tallybridge.storage.folders import stage
 
 # Joins the summary of a lower stretch of a path with that of the stretch right above it.
 Combine = Callable[[Column, Column], Column]
@@ -51,7 +51,7 @@ def climb(nodes: DataFrame, summaries: Mapping[str, Combine]) -> DataFrame:
         for _ in range(HOPS_PER_PASS):
             joined = lookup(climbing.withColumn("upper_node", next_node), known, "upper_node")
             climbing = joined.withColumns(extension).select(*columns)
-        stretches = checkpoint(climbing)
+        stretches = stage(climbing)
         reach *= HOPS_PER_PASS + 1
         # A path that ends beyond the reach passes a node that arrived just within it.
         # Without such a node, whatever still climbs is in or beneath a loop.

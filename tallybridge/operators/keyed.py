@@ -1,7 +1,8 @@
 """One row per key, and joins to such rows, when one key may hold much of the data."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +29,20 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     return rows.join(table.withColumns({key: F.element_at(F.array(key), 1) for key in keys}), keys, how)
 
 
+def thin_copies(rows: DataFrame) -> DataFrame:
+    """Drop the repeats within each Arrow batch of rows, without a shuffle.
+
+    On a stream, `dropDuplicates` has no step before its shuffle, and would send all copies of a row to one task.
+    """
+
+    def thinned(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            table = pa.Table.from_batches([batch])
+            yield from table.group_by(table.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(thinned, rows.schema)
+
+
 def without_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys do not occur in `others`. Null keys equal each other."""
     taken = others.select(*(F.col(key).alias(f"_taken_{key}") for key in keys))

@@ -10,8 +10,8 @@ from tallybridge.storage.folders import checkpoint
 # Candidates of one length are packed into blocks of about this many.
 BLOCK_SIZE = 256
 
-# The first search looks at this many different lengths, at the least.
-PROBED_LENGTHS = 3
+_UNLIMITED = 2**30
+_BLOCK = ["length", "block"]
 
 
 def nearest_texts(texts: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -20,47 +20,46 @@ def nearest_texts(texts: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     `candidates` has a unique `candidate_id`, which breaks ties, and its text `candidate`. The result
     has `text`, `choice_no`, `candidate_id` and `distance`.
 
-    Two texts are at least as far apart as their lengths. A first search through a few blocks of
-    nearly the text's length yields a radius that holds `k` candidates; the second goes through all
-    blocks whose length is within that radius, and gives up on a candidate once it exceeds it.
-    Distances are computed inside the joined row, which passes on no more than its `k` best.
+    Two texts are at least as far apart as their lengths. A first search, through one block of each of
+    the `k` nearest lengths, yields a radius that holds `k` candidates. The second goes through all blocks
+    whose length is within that radius, and gives up on a candidate once it exceeds it. Texts are joined
+    to single blocks, so a common length is spread over many tasks, and each joined row passes on only
+    its `k` best.
     """
     blocks = checkpoint(_blocks(candidates, k))
+    shelves = blocks.groupBy("length").agg(F.min("block").alias("block"), F.max("block").alias("last_block"))
     # n distinct lengths take about n * n / 2 characters of candidates, so this list stays small.
-    lengths = blocks.agg(F.collect_set("length")).scalar()
+    all_shelves = shelves.agg(F.collect_list(F.struct("*"))).scalar()
     n_tasks = texts.sparkSession.sparkContext.defaultParallelism
-    searches = texts.select("text").distinct().repartition(n_tasks, "text").withColumn("lengths", lengths)
+    searches = texts.select("text").distinct().repartition(n_tasks, "text").withColumn("shelves", all_shelves)
 
-    def gap(length: Column) -> Column:
-        return F.abs(length - F.length("text"))
+    def gap(shelf: Column) -> Column:
+        return F.abs(shelf["length"] - F.length("text"))
 
-    by_gap = F.sort_array(F.transform("lengths", lambda length: record(gap=gap(length), length=length)))
-    probes = searches.select("text", F.explode(F.slice(by_gap["length"], 1, max(k, PROBED_LENGTHS))).alias("length"))
-    first_blocks = blocks.where("is_first")
-    found = _best(probes.join(first_blocks, "length"), k, F.lit(2**30))
-    radii = found.groupBy("text").agg(F.when(F.count("*") == k, F.max("distance")).otherwise(2**30).alias("radius"))
+    by_gap = F.sort_array(F.transform("shelves", lambda shelf: record(gap=gap(shelf), shelf=shelf)))["shelf"]
+    probes = searches.select("text", F.inline(F.slice(by_gap, 1, k)))
+    radius = F.when(F.count("*") == k, F.max("distance")).otherwise(_UNLIMITED)
+    radii = _best(probes.join(blocks, _BLOCK), k, F.lit(_UNLIMITED)).groupBy("text").agg(radius.alias("radius"))
 
-    in_reach = F.filter("lengths", lambda length: gap(length) <= F.col("radius"))
-    sweeps = searches.join(radii, "text").select("text", "radius", F.explode(in_reach).alias("length"))
-    return _best(sweeps.join(blocks, "length"), k, F.col("radius"))
+    sweeps = (
+        searches.join(radii, "text")
+        .select("text", "radius", F.inline(F.filter("shelves", lambda shelf: gap(shelf) <= F.col("radius"))))
+        .withColumn("block", F.explode(F.sequence("block", "last_block")))
+    )
+    return _best(sweeps.join(blocks, _BLOCK), k, F.col("radius"))
 
 
 def _blocks(candidates: DataFrame, k: int) -> DataFrame:
-    """Rows of `length` and `members`; `is_first` marks one block of each length."""
+    """The candidates as arrays of `members`, by `length` and `block`."""
     # Only the first k of equal candidates can be chosen. Spark applies this limit before the shuffle too.
     twin_no = F.row_number().over(Window.partitionBy("candidate").orderBy("candidate_id"))
     useful = candidates.withColumn("twin_no", twin_no).where(F.col("twin_no") <= k)
     sized = useful.withColumn("length", F.length("candidate"))
-    counts = sized.groupBy("length").agg(
-        F.ceil(F.count("*") / BLOCK_SIZE).alias("n_blocks"), F.min("candidate_id").alias("first_id")
-    )
+    counts = sized.groupBy("length").agg(F.ceil(F.count("*") / BLOCK_SIZE).alias("n_blocks"))
     return (
         lookup(sized, counts, "length")
         .groupBy("length", F.pmod(F.xxhash64("candidate_id"), F.col("n_blocks")).alias("block"))
-        .agg(
-            F.collect_list(F.struct("candidate_id", "candidate")).alias("members"),
-            F.bool_or(F.col("candidate_id") == F.col("first_id")).alias("is_first"),
-        )
+        .agg(F.collect_list(F.struct("candidate_id", "candidate")).alias("members"))
     )
 
 

@@ -3,22 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions.expressions import equal_to, is_true
+from tallybridge.functions.expressions import equal_to
 from tallybridge.operators.paging import DEFAULT_PAGE_SIZE, Page, take_page
 from tallybridge.sources.tables import read_table
 
-ADMIN_SEGMENT = "BUILDING"
 
-
-def read_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Accounts as the customer table holds them: one with credit is active, and a higher id is newer."""
-    balance = F.col("c_acctbal")
-    return read_table(spark, data_dir, "customer").select(
-        F.col("c_custkey").alias("account_id"),
-        F.col("c_name").alias("username"),
-        is_true((balance > 0) & ~F.isnan(balance)).alias("active"),
-        is_true(F.col("c_mktsegment") == ADMIN_SEGMENT).alias("admin"),
-    )
+def page_accounts(accounts: DataFrame, page: Page, **wanted: object) -> DataFrame:
+    """One page of the accounts whose columns equal the `wanted` values that are not None, newest first."""
+    return take_page(accounts.where(equal_to(**wanted)), [F.desc("account_id")], page)
 
 
 def search_accounts(
@@ -26,18 +18,14 @@ def search_accounts(
     data_dir: str,
     *,
     account_id: int | None = None,
+    uid: str | None = None,
     username: str | None = None,
+    email: str | None = None,
     active: bool | None = None,
     admin: bool | None = None,
     page: int = 1,
     page_size: int = DEFAULT_PAGE_SIZE,
 ) -> DataFrame:
     """Return one page of the accounts that meet the given filters, newest first."""
-    wanted = equal_to(account_id=account_id, username=username, active=active, admin=admin)
-    return take_page(read_accounts(spark, data_dir).where(wanted), [F.desc("account_id")], Page(page, page_size))
-
-
-def account_page(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Return the second page of the active accounts without admin rights."""
-    found = search_accounts(spark, data_dir, active=True, admin=False, page=2)
-    return found.select("account_id", "item_no", "username", "total")
+    wanted = dict(account_id=account_id, uid=uid, username=username, email=email, active=active, admin=admin)
+    return page_accounts(read_table(spark, data_dir, "accounts"), Page(page, page_size), **wanted)

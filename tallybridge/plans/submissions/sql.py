@@ -58,11 +58,3 @@ JOIN last_events USING (submission_id)
 LEFT JOIN (SELECT DISTINCT * FROM submissions) USING (submission_id)
 WHERE status = 'failed'
 """
-
-ACTIVE_ACCOUNT_PAGE = """
-SELECT c_custkey AS account_id, row_number() OVER (ORDER BY c_custkey DESC) AS item_no, c_name AS username,
-       count(*) OVER () AS total
-FROM customer
-WHERE c_acctbal > 0 AND NOT isnan(c_acctbal) AND c_mktsegment IS DISTINCT FROM 'BUILDING'
-QUALIFY item_no BETWEEN 21 AND 40
-"""

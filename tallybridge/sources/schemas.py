@@ -90,8 +90,8 @@ SCHEMAS = {
     "relay_servers": """
         server_id bigint, uid string, name string, url string, http_method string, suspended boolean,
         start_hour int, end_hour int, allowed_sources array<string>""",
-    # The columns of the shared event table that make up the change feed.
+    # The change feed: each change's id, update time and kind.
     "events": "event_id bigint, ts timestamp_ntz, event_type string",
-    # The columns of the shared customer table that make up user accounts.
-    "customer": "c_custkey bigint, c_name string, c_acctbal double, c_mktsegment string",
+    # The accounts that may post submissions. A higher id is newer.
+    "accounts": "account_id bigint, uid string, username string, email string, active boolean, admin boolean",
 }

@@ -12,7 +12,7 @@ from tallybridge.storage.folders import Folder, fresh_folder
 FILES_PER_BATCH = 1000
 
 REPLAY_BATCHES = 3
-_BYTES_PER_REPLAY_FILE = 4 * 1024 * 1024
+_BYTES_PER_REPLAY_FILE = 512 * 1024
 
 
 def read_stream(spark: SparkSession, inbox_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:

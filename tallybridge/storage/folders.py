@@ -93,3 +93,14 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def stage(rows: DataFrame) -> DataFrame:
+    """Like `checkpoint`, but as Parquet, whose size Spark measures.
+
+    A checkpoint inherits the size estimate of its plan, and in a loop of joins that number
+    soon has millions of digits.
+    """
+    folder = fresh_folder(rows.sparkSession)
+    rows.write.parquet(folder.path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions.dates import instant
+from tallybridge.operators.keyed import thin_copies
 from tallybridge.plans.submissions.requests import check_requests, queued
 from tallybridge.sources.streams import FILES_PER_BATCH, read_stream, replay_inbox
 from tallybridge.storage.folders import output_folder
@@ -21,7 +22,7 @@ from tallybridge.streaming.runner import run_stream
 def current_statuses(events: DataFrame) -> DataFrame:
     """Each submission's last event by time, and its numbers of distinct events and retries."""
     return (
-        events.select("event_id", "submission_id", "event_at", "kind", "status")
+        thin_copies(events.select("event_id", "submission_id", "event_at", "kind", "status"))
         .dropDuplicates(["event_id"])
         .groupBy("submission_id")
         .agg(

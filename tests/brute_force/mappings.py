@@ -1,6 +1,7 @@
 """Mapping uploads and suggestions."""
 
 from collections import Counter
+from functools import cache
 
 from tests.brute_force.common import files, fold, grouped, plan_mappings
 
@@ -90,6 +91,7 @@ def mapping_upsert(tables):
         yield None, *key, "created", *content(versions[key][-1]), len(versions[key])
 
 
+@cache
 def edit_distance(left, right):
     row = list(range(len(right) + 1))
     for i, a in enumerate(left, 1):

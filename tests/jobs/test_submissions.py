@@ -7,6 +7,7 @@ import pytest
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.plans.submissions import accounts, intake, log, purge, push, retries, value_sets
+from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import Folder
 from tallybridge.storage.tables import Table
@@ -86,11 +87,14 @@ def test_log_filters_are_each_optional(spark, data, filters, ids):
     assert rows_of(log.search_log(spark, data(submission_events=events), **filters), "submission_id") == ids
 
 
-def test_account_filters_are_each_optional(spark, data):
-    customers = [{"c_name": "a", "c_acctbal": 1.0}, {"c_name": "b", "c_mktsegment": "BUILDING"}]
-    data_dir = data(customer=customers)
-    for filters, ids in (({}, [1, 2]), ({"admin": True}, [2]), ({"active": False}, [2]), ({"username": "a"}, [1])):
-        assert rows_of(accounts.search_accounts(spark, data_dir, **filters), "account_id") == ids
+def test_account_filters_are_each_optional(spark, out):
+    # Accounts made up for the test.
+    rows = [(1, "U1", "a", "a@example.invalid", True, False), (2, "U2", "b", None, False, True)]
+    spark.createDataFrame(rows, SCHEMAS["accounts"]).write.parquet(f"{out}/accounts.parquet")
+    assert rows_of(accounts.search_accounts(spark, out), "item_no", "account_id", "total") == [(1, 2, 2), (2, 1, 2)]
+    filters = dict(account_id=1, uid="U1", username="a", email="a@example.invalid", active=True, admin=False)
+    for name, value in filters.items():
+        assert rows_of(accounts.search_accounts(spark, out, **{name: value}), "account_id", "total") == [(1, 1)]
 
 
 @pytest.fixture

@@ -8,8 +8,7 @@ import json
 import random
 from datetime import datetime
 
-from tallybridge.sources.schemas import SCHEMAS
-from tests.support.tables import FILLERS, Tables, sample_dir, write_tables
+from tests.support.tables import FILLERS, SAMPLE_TABLES, Tables, sample_dir, write_tables
 
 JSON_COLUMNS = {"body", "response", "content", "variables", "investment_stats", "geometry", "definition"}
 JSON_COLUMNS |= {"cc_status", "async_tasks"}
@@ -112,6 +111,6 @@ def write_rough_copy(folder, seed=1, scale="sf0.001") -> str:
     vandal, sample = Vandal(seed), Tables(sample_dir(scale))
     # The smallest sample has only a few files of each kind, so each lands several times.
     sample["landed_files"] = [{**file, "file_id": n} for n, file in enumerate(sample["landed_files"] * 6, 1)]
-    tables = {name: vandal.table(name, sample[name]) for name in SCHEMAS if name != "tracker_programs"}
+    tables = {name: vandal.table(name, sample[name]) for name in SAMPLE_TABLES if name != "tracker_programs"}
     tables["events"] += tables["events"][:50] + vandal.table("events", sample["events"][:200])
     return write_tables(folder, **tables, tracker_programs=vandal.programs(sample["tracker_programs"]))

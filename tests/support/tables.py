@@ -11,6 +11,8 @@ import pyarrow.parquet as pq
 
 from tallybridge.sources.schemas import SCHEMAS
 
+SAMPLE_TABLES = [name for name in SCHEMAS if name != "accounts"]
+
 NOON = datetime(2025, 3, 10, 12)
 
 # Values for the columns that are never null, so that a test states only what it is about.
@@ -57,7 +59,7 @@ def write_rows(path, name, rows):
 
 def write_tables(folder, **tables) -> str:
     """Make a data folder with the given rows. The other tables are empty."""
-    for name in SCHEMAS:
+    for name in SAMPLE_TABLES:
         write_rows(Path(folder) / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 
@@ -65,8 +67,8 @@ def write_tables(folder, **tables) -> str:
 def run_sql(sql, data_dir):
     """The column names and rows of a DuckDB query over a data folder."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
-            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

@@ -8,6 +8,7 @@ import pytest
 from tallybridge.jobs import JOBS
 from tallybridge.plans.budget.outturns import outturn_sync
 from tallybridge.plans.relay.schedules import cron_firings
+from tallybridge.plans.submissions.accounts import search_accounts
 from tallybridge.plans.submissions.intake import submission_errors
 from tallybridge.plans.submissions.log import submission_log_page
 from tallybridge.plans.submissions.value_sets import submission_values_by_uid
@@ -17,9 +18,10 @@ from tests.support.plans import plan_of
 
 
 def is_plain_report(job):
+    """Whether the job writes nothing and needs nothing but the sample tables."""
     parameters = inspect.signature(job).parameters
     required = [name for name, parameter in parameters.items() if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and "output_dir" not in parameters
+    return required == ["spark", "data_dir"] and "output_dir" not in parameters and job is not search_accounts
 
 
 @pytest.mark.parametrize("job", list(filter(is_plain_report, JOBS)), ids=lambda job: job.__name__)

@@ -12,7 +12,7 @@ from tallybridge.plans.mappings import export, imports, upkeep
 from tallybridge.plans.mappings import sql as mapping_sql
 from tallybridge.plans.relay import admin, dispatch, enqueue, payloads, schedules, servers
 from tallybridge.plans.relay import sql as relay_sql
-from tallybridge.plans.submissions import accounts, intake, log, purge, push, replies, retries, value_sets
+from tallybridge.plans.submissions import intake, log, purge, push, replies, retries, value_sets
 from tallybridge.plans.submissions import sql as submission_sql
 from tallybridge.plans.tracker import documents, rules, sync, validation
 from tallybridge.plans.tracker import sql as tracker_sql
@@ -42,7 +42,6 @@ SQL = {
     log.submission_daily_status: submission_sql.DAILY_STATUS_COUNTS,
     purge.submission_log_purge: submission_sql.PURGE_COUNTS,
     retries.submission_retry_candidates: submission_sql.FAILED_SUBMISSIONS,
-    accounts.account_page: submission_sql.ACTIVE_ACCOUNT_PAGE,
     rules.program_rule_rows: tracker_sql.RULE_USAGE,
     validation.entity_option_check: tracker_sql.OPTION_CHECKS,
     validation.entity_attribute_gaps: tracker_sql.ATTRIBUTE_GAPS,
