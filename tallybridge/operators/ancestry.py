@@ -1,7 +1,6 @@
 """Following parent links to any depth."""
 
 from collections.abc import Callable, Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,23 +41,23 @@ def climb(nodes: DataFrame, summaries: Mapping[str, Combine]) -> DataFrame:
     )
     columns = stretches.columns
     next_node, extension = _hop(combines)
-    arrived = []
+    arrived = stretches.where(state.isNotNull())
     reach = 1
     while True:
-        known = reduce(DataFrame.unionByName, arrived, stretches).toDF(*(f"upper_{name}" for name in columns))
-        arrived.append(stretches.where(state.isNotNull()))
         climbing = stretches.where(state.isNull())
+        known = arrived.union(climbing).toDF(*(f"upper_{name}" for name in columns))
         for _ in range(HOPS_PER_PASS):
             joined = lookup(climbing.withColumn("upper_node", next_node), known, "upper_node")
-            climbing = joined.withColumns(extension).select(*columns)
+            climbing = joined.select(*(extension.get(name, name) for name in columns))
         stretches = stage(climbing)
+        arrived = arrived.union(stretches.where(state.isNotNull()))
         reach *= HOPS_PER_PASS + 1
         # A path that ends beyond the reach passes a node that arrived just within it.
         # Without such a node, whatever still climbs is in or beneath a loop.
         if stretches.where((state != "loop") & (F.col("length") >= reach - 1)).isEmpty():
             break
 
-    return reduce(DataFrame.unionByName, arrived, stretches).select(
+    return arrived.union(stretches.where(state.isNull())).select(
         "node",
         F.coalesce(state, F.lit("loop")).alias("state"),
         *(F.when(state == "rooted", F.col(name)).alias(name) for name in ("root", "length", *summaries)),
@@ -77,4 +76,5 @@ def _hop(combines: Mapping[str, Combine]) -> tuple[Column, dict[str, Column]]:
         .otherwise(F.col("upper_state")),
         **{name: combine(F.col(name), F.col(f"upper_{name}")) for name, combine in combines.items()},
     }
-    return next_node, {name: F.when(done, F.col(name)).otherwise(value) for name, value in extended.items()}
+    unless_done = {name: F.when(done, F.col(name)).otherwise(value).alias(name) for name, value in extended.items()}
+    return next_node, unless_done

@@ -45,8 +45,7 @@ def merge_events(events: DataFrame, output: Folder) -> DataFrame:
         counts = all_retries.groupBy("submission_id").agg(F.count("*").cast("int").alias("retry_count"))
         known = table.read().unionByName(counts, allowMissingColumns=True)
         touched = known.join(events.select("submission_id").distinct(), "submission_id", "left_semi")
-        _, earliest, *others = standings.columns
-        merged = F.min(earliest).alias(earliest), *(F.max(name).alias(name) for name in others)
+        merged = ((F.min if name == "submitted_at" else F.max)(name).alias(name) for name in standings.columns[1:])
         standings = standings.unionByName(touched).groupBy("submission_id").agg(*merged)
     table.upsert(standings)
     return _published(table.read())

@@ -1,9 +1,12 @@
-"""Emptying the outboxes that the sync jobs fill."""
+"""Sending on what the sync jobs have posted."""
 
 from collections.abc import Mapping
+from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallybridge.functions.json_text import render
 from tallybridge.sending.courier import N_SENDERS, Courier
 from tallybridge.sending.targets import HttpTarget
 from tallybridge.session import configure
@@ -11,18 +14,38 @@ from tallybridge.storage.folders import Folder
 from tallybridge.storage.outboxes import read_payloads
 
 
+def forward(payloads: DataFrame, courier: Courier) -> DataFrame:
+    """Deliver rows of `key` and `payload`, and return their standing. The versions of one key go oldest first."""
+    versioned = payloads.withColumns(
+        {
+            "subject": F.substring_index("key", ',"version":', 1),
+            "version": F.get_json_object("key", "$.version").cast("int"),
+        }
+    )
+    return courier.standing(courier.deliver(versioned, lane=["subject"], order=["version"]))
+
+
 def send_outbox(
     spark: SparkSession,
     outbox_dir: str,
     attempts_dir: str,
     *,
     url: str,
+    method: Literal["POST", "PUT", "PATCH"] = "POST",
     headers: Mapping[str, str] | None = None,
+    layout: Literal["json", "parquet"] = "json",
     n_senders: int = N_SENDERS,
 ) -> DataFrame:
-    """Post the payloads of any job's outbox to `url`, and return each one's outcome.
+    """Send the payloads of any job's outbox to `url`, and return each one's outcome.
 
-    Answers are recorded in `attempts_dir`, so a rerun sends only what has failed or is new.
+    `url` may name a member of the payload, as in .../entities/{trackedEntity}. The layout 'parquet' is that
+    of the intake stream's `payloads`. Answers are recorded in `attempts_dir`, so a rerun sends only
+    what has failed or is new.
     """
-    courier = Courier(HttpTarget(url, headers or {}), Folder(configure(spark), attempts_dir), ["key"], n_senders)
-    return courier.standing(courier.deliver(read_payloads(Folder(spark, outbox_dir))))
+    if layout == "json":
+        payloads = read_payloads(Folder(spark, outbox_dir))
+    else:
+        ledger = spark.read.parquet(outbox_dir)
+        payloads = ledger.select(render(F.struct(ledger.columns[0])).alias("key"), "payload")
+    attempts = Folder(configure(spark), attempts_dir)
+    return forward(payloads, Courier(HttpTarget(url, headers or {}, method=method), attempts, ["key"], n_senders))

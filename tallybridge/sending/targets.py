@@ -1,6 +1,7 @@
 """Where payloads are sent. This module runs inside tasks and imports nothing from the package."""
 
 import json
+import re
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
@@ -8,7 +9,7 @@ from dataclasses import dataclass, field
 from http.client import HTTPException
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
-from urllib.parse import urlencode
+from urllib.parse import quote, urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
@@ -37,21 +38,27 @@ class Target(Protocol):
 
 @dataclass(frozen=True)
 class HttpTarget:
-    """Posts each payload to `url`: as the body or, with `as_query`, with its members as the query string."""
+    """Sends each payload to `url`: as the body or, with `as_query`, with its members as the query string.
+
+    `{name}` in the URL stands for the payload's member of that name.
+    """
 
     url: str
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     as_query: bool = False
+    method: str = "POST"
     timeout_seconds: float = 60
 
     def connect(self) -> AbstractContextManager[Send]:
-        return nullcontext(self._post)
+        return nullcontext(self._send)
 
-    def _post(self, payload: str) -> Answer:
+    def _send(self, payload: str) -> Answer:
+        url = re.sub(r"\{(\w+)\}", lambda name: quote(str(json.loads(payload)[name[1]]), safe=""), self.url)
         if self.as_query:
-            request = Request(f"{self.url}?{urlencode(json.loads(payload))}", None, dict(self.headers), method="POST")
+            request = Request(f"{url}?{urlencode(json.loads(payload))}", None, dict(self.headers), method=self.method)
         else:
-            request = Request(self.url, payload.encode(), {"Content-Type": "application/json", **self.headers})
+            headers = {"Content-Type": "application/json", **self.headers}
+            request = Request(url, payload.encode(), headers, method=self.method)
         try:
             with self._open(request) as reply:
                 return Answer(reply.status, reply.read().decode(errors="replace"))

@@ -1,9 +1,12 @@
 """Spark session settings."""
 
+import warnings
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_SKEW_FACTOR = "spark.shuffle.accurateBlockSkewedFactor"
+
 # Runtime settings that the jobs rely on.
 REQUIRED_SETTINGS = {
     # A JSON object may repeat a key; its last value counts.
@@ -17,6 +20,13 @@ SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Beyond 2,000 partitions Spark reports average block sizes only, in which a hot key would not show.
+    _SKEW_FACTOR: "5",
+    # The streams keep state for good, which must not live on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A job has more stages than the default of 100 classes, so each stream batch would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Lets Spark remove a checkpoint once no plan refers to it, which matters to streams.
@@ -30,6 +40,12 @@ def configure(spark: SparkSession) -> SparkSession:
     """Apply the required settings to a running session. The table readers do this themselves."""
     for key, value in REQUIRED_SETTINGS.items():
         spark.conf.set(key, value)
+    if not _splits_hot_keys(spark):
+        warnings.warn(
+            "this session cannot split hot join keys: enable adaptive skew joins and, beyond 2,000 shuffle"
+            f" partitions, set {_SKEW_FACTOR}",
+            stacklevel=2,
+        )
     return spark
 
 
@@ -39,3 +55,10 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     if master:
         builder = builder.master(master)
     return configure(builder.getOrCreate())
+
+
+def _splits_hot_keys(spark: SparkSession) -> bool:
+    setting = spark.conf.get
+    is_adaptive = setting("spark.sql.adaptive.enabled") == setting("spark.sql.adaptive.skewJoin.enabled") == "true"
+    sees_skew = int(setting("spark.sql.shuffle.partitions")) <= 2000 or float(setting(_SKEW_FACTOR, "-1")) > 0
+    return is_adaptive and sees_skew

@@ -10,9 +10,10 @@ import pytest
 
 from tallybridge.sending import targets
 from tallybridge.sending.courier import Courier
-from tallybridge.sending.forwarding import send_outbox
+from tallybridge.sending.forwarding import forward, send_outbox
 from tallybridge.sending.targets import Answer, DropFolderTarget, HttpTarget
 from tallybridge.storage.folders import Folder
+from tallybridge.storage.ledgers import append_new
 from tallybridge.storage.outboxes import post_payloads
 from tests.support.compare import rows_of
 from tests.support.crashes import crashing
@@ -67,23 +68,37 @@ def test_failures_are_recorded_and_tried_again_up_to_a_limit(spark, attempts):
     ]
 
 
-def test_an_outbox_is_sent_payload_by_payload(spark, payloads, attempts, out):
-    post_payloads(payloads.limit(2), Folder(spark, out) / "outbox", ["id"])
-    outcomes = send_outbox(spark, f"{out}/outbox", attempts.path, url="unknown-scheme://target", n_senders=1)
+@pytest.mark.parametrize(("layout", "write"), [("json", post_payloads), ("parquet", append_new)])
+def test_an_outbox_is_sent_payload_by_payload(spark, payloads, attempts, out, layout, write):
+    write(payloads.where("id < 2"), Folder(spark, out) / "outbox", ["id"])
+    outcomes = send_outbox(spark, f"{out}/outbox", attempts.path, url="no-such-scheme://x", layout=layout, n_senders=1)
     assert rows_of(outcomes, "key", "outcome") == [('{"id":0}', "failed"), ('{"id":1}', "failed")]
 
 
+def test_the_versions_of_a_key_are_forwarded_oldest_first(spark, attempts, out):
+    keys = [json.dumps({"id": 1, "version": version}, separators=(",", ":")) for version in (10, 2, 1, 9)]
+    payloads = spark.createDataFrame([(key, key) for key in keys], "key string, payload string")
+    forward(payloads, Courier(DropFolderTarget(f"{out}/drop"), attempts, ["key"]))
+    assert [sent["version"] for sent in json_lines(f"{out}/drop")] == [1, 2, 9, 10]
+
+
 @pytest.mark.parametrize(
-    ("as_query", "url", "body"), [(False, URL, b'{"de":"a b"}'), (True, f"{URL}?de=a+b", None)], ids=["body", "query"]
+    ("options", "method", "url", "body"),
+    [
+        ({"url": URL}, "POST", URL, b'{"de":"a b"}'),
+        ({"url": URL, "as_query": True}, "POST", f"{URL}?de=a+b", None),
+        ({"url": URL + "/{de}", "method": "PUT"}, "PUT", f"{URL}/a%20b", b'{"de":"a b"}'),
+    ],
+    ids=["body", "query", "member_in_url"],
 )
-def test_http_requests(monkeypatch, as_query, url, body):
+def test_http_requests(monkeypatch, options, method, url, body):
     def accept(request, timeout):
-        assert (request.get_method(), request.full_url, request.data) == ("POST", url, body)
+        assert (request.get_method(), request.full_url, request.data) == (method, url, body)
         assert request.get_header("Authorization") == "made-up"
         return addinfourl(io.BytesIO(b"{}"), {}, url, 201)
 
     monkeypatch.setattr(targets, "urlopen", accept)
-    with HttpTarget(URL, {"Authorization": "made-up"}, as_query).connect() as send:
+    with HttpTarget(**options, headers={"Authorization": "made-up"}).connect() as send:
         assert send('{"de":"a b"}') == Answer(201, "{}")
 
 
