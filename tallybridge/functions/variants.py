@@ -22,8 +22,11 @@ def parse(text: Column) -> Column:
     # Spark's parsers ignore whatever follows the first value. So the text goes into an array, followed
     # by its own hash, which it cannot contain: the hash comes out second only if nothing else does.
     seal = F.xxhash64(text).cast("string")
-    framed = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<variant>", _STRICT)
-    return bind(framed, lambda pair: F.when(F.to_json(F.get(pair, 1)) == seal, pair[0]))
+    framed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    # `from_json` is the faster parser, but refuses repeated keys where tasks do not get the session's
+    # settings, as under `DataFrame.rdd`. `try_parse_json` carries that setting in the plan.
+    parsed = F.coalesce(F.from_json(framed, "array<variant>", _STRICT), elements(F.try_parse_json(framed)))
+    return bind(parsed, lambda pair: F.when(F.to_json(F.get(pair, 1)) == seal, pair[0]))
 
 
 def kind(text: Column) -> Column:

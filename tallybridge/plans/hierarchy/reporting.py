@@ -25,7 +25,7 @@ def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     expected = facilities.groupBy("district_id").agg(F.count("*").alias("n_expected"))
     reports = valid_headers(read_table(spark, data_dir, "submissions", spread=True)).groupBy(*HEADER).count()
     reported = (
-        lookup(reports, facilities, "org_unit", "inner")
+        lookup(reports, facilities.distinct(), "org_unit", "inner")
         .groupBy("district_id", "data_set", "period")
         .agg(F.count("*").alias("n_reported"), F.sum("count").alias("n_submissions"))
     )

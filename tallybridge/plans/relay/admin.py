@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.functions.expressions import is_true
-from tallybridge.operators.keyed import lookup
+from tallybridge.operators.keyed import first_per_key, lookup
 from tallybridge.operators.listing import ListRequest, Relation, list_rows
 from tallybridge.operators.paging import Page
 from tallybridge.sources.tables import read_table
@@ -31,7 +31,7 @@ def list_requests(
     The servers are related as 'source' and 'destination'. Naming one in `required` leaves out
     the requests for which it is not registered.
     """
-    servers = read_table(spark, data_dir, "relay_servers")
+    servers = first_per_key(read_table(spark, data_dir, "relay_servers"), ["name"], ["server_id"])
     relations = {end: Relation(servers, "name", f"{end}_server", end in required) for end in ("source", "destination")}
     request = ListRequest(fields, filters, order, Page(page, page_size))
     return list_rows(read_table(spark, data_dir, "relay_requests"), "request_id", request, relations)

@@ -1,4 +1,4 @@
-"""Snapshots: saved replies of the budget system, each holding the records of one operation."""
+"""Landed JSON files that hold records: plain lists, and snapshots, which are saved replies of the budget system."""
 
 from collections.abc import Collection
 
@@ -25,18 +25,12 @@ def open_snapshots(files: DataFrame) -> DataFrame:
     def records_in(envelope: str) -> Column:
         return variants.elements(F.try_element_at(variants.members(F.col("document"), envelope), F.col("operation")))
 
-    return with_records(with_json(files, "content"), F.coalesce(records_in("data"), records_in("")))
+    return _with_records(with_json(files, "content"), F.coalesce(records_in("data"), records_in("")))
 
 
 def open_lists(files: DataFrame) -> DataFrame:
     """Add `records` and `reason` to files whose whole content is a JSON array."""
-    return with_records(with_json(files, "content"), variants.elements(F.col("document")))
-
-
-def with_records(parsed: DataFrame, records: Column) -> DataFrame:
-    """Replace a file's parsed `document` by its `records` and the `reason` why there are none."""
-    reason = F.when(F.col("document").isNull(), "not_json").when(F.col("records").isNull(), "no_record_list")
-    return compute_once(parsed, records=records).withColumn("reason", reason).drop("document")
+    return _with_records(with_json(files, "content"), variants.elements(F.col("document")))
 
 
 def each_record(opened: DataFrame) -> DataFrame:
@@ -47,3 +41,9 @@ def each_record(opened: DataFrame) -> DataFrame:
 def requested_year() -> Column:
     """The fiscal year that a snapshot was fetched for."""
     return variants.string(variants.parse(F.col("variables")), "fiscalYear")
+
+
+def _with_records(parsed: DataFrame, records: Column) -> DataFrame:
+    """Replace a file's parsed `document` by its `records` and the `reason` why there are none."""
+    reason = F.when(F.col("document").isNull(), "not_json").when(F.col("records").isNull(), "no_record_list")
+    return compute_once(parsed, records=records).withColumn("reason", reason).drop("document")

@@ -58,6 +58,11 @@ def test_last_of_repeated_keys_counts_and_nothing_is_coerced(check):
     check(lambda text: variants.string(variants.parse(text), "a"), cases)
 
 
+def test_repeated_keys_are_also_read_through_the_rdd_api(spark):
+    texts = spark.createDataFrame([('{"a":1,"a":"x"}',)], "text string")
+    assert texts.select(variants.string(variants.parse(F.col("text")), "a")).rdd.collect() == [("x",)]
+
+
 def test_integers_and_counts(check):
     check(lambda text: variants.integer(variants.parse(text)), {"3": 3, "-3": -3, "3.0": None, '"3"': None})
     counts = {"3": 3, "3.0": 3, "3e1": 30, "-1": None, "2.5": None, '"3"': None, "true": None, "1e30": None}
