@@ -1,4 +1,4 @@
-"""Materialised hierarchy paths of the form /root/.../unit."""
+"""Materialised hierarchy paths, which put a slash before each uid from the top unit down."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

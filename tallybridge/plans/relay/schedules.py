@@ -107,14 +107,14 @@ def async_job_poll(
     run_time: datetime = RUN_TIME,
     repeat_seconds: int = 30,
 ) -> DataFrame:
-    """Read the state of each asynchronous import and keep `job_checks` current.
+    """Read the state of each asynchronous import and keep `job_schedules` current.
 
     Each unfinished job on a known server has one active schedule there, which its completion deactivates.
     """
     requests, servers = (read_table(spark, data_dir, name) for name in ("relay_requests", "relay_servers"))
     jobs = async_job_states(requests, servers, run_time + timedelta(seconds=repeat_seconds))
 
-    table = Table(output_folder(spark, output_dir) / "job_checks", ["request_id"])
+    table = Table(output_folder(spark, output_dir) / "job_schedules", ["request_id"])
     active = jobs.where(F.col("next_run_at").isNotNull()).select(
         "request_id",
         "async_job_id",

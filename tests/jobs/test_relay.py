@@ -108,7 +108,7 @@ def test_polling_keeps_one_schedule_per_job_until_it_completes(spark, data, out,
     def poll(run_time, *replies):
         jobs = [{"async_job_id": "j", "destination_server": "hub", "async_tasks": reply} for reply in replies]
         schedules.async_job_poll(spark, data(relay_requests=jobs, relay_servers=SERVERS), out, run_time=run_time)
-        return rows_of(table("job_checks"), "request_id", "is_active", "next_run_at")
+        return rows_of(table("job_schedules"), "request_id", "is_active", "next_run_at")
 
     done = '[{}, {"completed": true}]'
     assert poll(NOON, "[]", None, done) == [(1, True, later(seconds=30)), (2, True, later(seconds=30))]
