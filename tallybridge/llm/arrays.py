@@ -42,7 +42,9 @@ def uniform(hashes: np.ndarray) -> np.ndarray:
 
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of the given sizes start, and where the last one ends."""
-    return np.concatenate(([0], np.cumsum(counts, dtype=np.int64)))
+    bounds = np.zeros(len(counts) + 1, np.int64)
+    np.cumsum(counts, dtype=np.int64, out=bounds[1:])
+    return bounds
 
 
 def owners_of(counts: np.ndarray) -> np.ndarray:

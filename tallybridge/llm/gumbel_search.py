@@ -77,9 +77,9 @@ class _Search:
         places = np.flatnonzero(path >= 0)
         edges = path[places].astype(np.int64)
         bounds = np.append(np.searchsorted(places, lattice.bounds[texts]), len(places))
-        sums = arrays.bounds_of(lattice.log_probs[edges])
+        sums = arrays.bounds_of(lattice.edges.log_probs[edges])
         self._branch(sample_no, best, seeds, places, sums, bounds, np.searchsorted(places, resumed))
-        return Samples(texts, lattice.pieces[edges], bounds, np.diff(sums[bounds]) * LOG_UNIT)
+        return Samples(texts, lattice.edges.pieces[edges], bounds, np.diff(sums[bounds]) * LOG_UNIT)
 
     def lowest_keys(self, n_kept: int) -> np.ndarray:
         """Cut each agenda to its `n_kept` best hypotheses. Returns the last one's key, or -inf if it has fewer."""
@@ -97,7 +97,7 @@ class _Search:
         shared = arrays.ranges(starts, best["place"] - starts)
         path[shared] = self.paths[np.repeat(best["parent"], best["place"] - starts), shared]
         path[best["place"]] = best["edge"]
-        ends, nodes = best["place"] + lattice.lengths[best["edge"]], lattice.targets[best["edge"]]
+        ends, nodes = best["place"] + lattice.edges.lengths[best["edge"]], lattice.edges.targets[best["edge"]]
         inner = nodes >= 0
         lattice.walk(ends[inner], nodes[inner], seeds[best["text"][inner]], path)
         return ends
@@ -128,8 +128,8 @@ class _Search:
             step, edges = self._passed_over(self.paths[sample_no, places[steps]])
             at, texts, parent_keys = places[steps][step], best["text"][owners][step], best["key"][owners][step]
 
-            noise = _gumbel(arrays.combine(seeds[texts] + at.view(np.uint64), self.lattice.lengths[edges]))
-            free_keys = prefixes[step] + self.lattice.log_probs[edges] * LOG_UNIT + noise
+            noise = _gumbel(arrays.combine(seeds[texts] + at.view(np.uint64), self.lattice.edges.lengths[edges]))
+            free_keys = prefixes[step] + self.lattice.edges.log_probs[edges] * LOG_UNIT + noise
             hopeful = np.flatnonzero(free_keys > floors[texts])
             keys = -np.logaddexp(-parent_keys[hopeful], -free_keys[hopeful])
             fields = texts[hopeful], keys, np.full(len(keys), sample_no), at[hopeful], edges[hopeful]
@@ -138,7 +138,7 @@ class _Search:
 
     def _passed_over(self, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The other edges from the nodes of the taken ones, each after the index of the taken one."""
-        first_edges, nodes = self.lattice.first_edges, self.lattice.sources[taken]
+        first_edges, nodes = self.lattice.first_edges, self.lattice.edges.sources[taken]
         n_others = first_edges[nodes + 1] - first_edges[nodes] - 1
         step, edges = arrays.owners_of(n_others), arrays.ranges(first_edges[nodes], n_others)
         return step, edges + (edges >= taken[step])

@@ -5,6 +5,7 @@ independent segments, and the segments of a word are built once however often th
 """
 
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +16,31 @@ from tallybridge.llm.piece_vocabulary import Vocabulary
 # Log probabilities are kept as integers of this unit, so that their sums do not depend on how texts are batched.
 LOG_UNIT = 2.0**-28
 
-_DRAW_BITS = 32
+# Words are worked out this many bytes at a time, so that their edges stay in the processor's cache.
+_BUILD_BYTES = 1 << 14
+
+_DRAW_BITS = 30
 _PIECE_BITS, _LENGTH_BITS = 21, 11
 
 
+class Edges(NamedTuple):
+    """Edges, by their source node and longest first. A target is -1 at the end of a segment.
+
+    `log_probs` hold for a path that has reached the source. It takes the first edge whose limit exceeds its draw.
+    """
+
+    sources: np.ndarray
+    targets: np.ndarray
+    pieces: np.ndarray
+    lengths: np.ndarray
+    log_probs: np.ndarray
+    draw_limits: np.ndarray
+
+
 class Lattice:
     """The lattice over the bytes of some texts, each after a space. Text i has the places from `bounds[i]`.
 
-    Node n has the edges from `first_edges[n]`, longest first. Edges have `pieces`, `lengths` in bytes, `sources` and
-    `targets`, which are -1 at the end of a segment, and `log_probs` given that a path has reached the source.
+    Node n has the `edges` from `first_edges[n]`. Segments start at `segment_places`, in `segment_nodes`.
     A path's probability is proportional to the product of its pieces' probabilities to the power of `alpha`.
     """
 
@@ -37,76 +54,101 @@ class Lattice:
         starts_word[self.bounds] = True
         word_bounds = np.flatnonzero(starts_word)
         words = arrays.byte_strings(data, word_bounds).dictionary_encode()
-        letters, letter_bounds = arrays.flat_bytes(words.dictionary)
-        cuts, nodes = self._build(letters, letter_bounds, vocabulary, alpha)
+        self.edges, n_segments, offsets, nodes = _joined_graphs(words.dictionary, vocabulary, alpha)
+        self.first_edges = np.append(np.flatnonzero(arrays.starts_run(self.edges.sources)), len(self.edges.sources))
 
         word = words.indices.to_numpy().astype(np.int64)
-        first_cuts = np.searchsorted(cuts, letter_bounds)
-        n_segments = np.diff(first_cuts)[word]
-        segments = cuts[arrays.ranges(first_cuts[word], n_segments)]
+        counts = n_segments[word]
+        segments = arrays.ranges(arrays.bounds_of(n_segments)[word], counts)
         self.segment_nodes = nodes[segments]
-        self.segment_places = segments + np.repeat(word_bounds[:-1] - letter_bounds[word], n_segments)
+        self.segment_places = np.repeat(word_bounds[:-1], counts) + offsets[segments]
 
     def walk(self, places: np.ndarray, nodes: np.ndarray, seeds: np.ndarray, path: np.ndarray) -> None:
         """Draw edges from each node to the end of its segment, and note each in `path` at the place where it starts."""
+        limits = self.edges.draw_limits
         while len(places):
-            draws = (arrays.mix(seeds + places.view(np.uint64)) >> np.uint64(64 - _DRAW_BITS)).view(np.int64)
-            edges = self.first_edges[nodes]
-            passed = np.flatnonzero(draws >= self._draw_limits[edges])
+            draws = (arrays.mix(seeds + places.view(np.uint64)) >> np.uint64(64 - _DRAW_BITS)).astype(np.int32)
+            taken = self.first_edges.take(nodes)
+            passed = np.flatnonzero(draws >= limits.take(taken))
             while len(passed):
-                edges[passed] = following = edges[passed] + 1
-                passed = np.compress(draws[passed] >= self._draw_limits[following], passed)
-            path[places] = edges
-            nodes = self.targets[edges]
+                taken[passed] = following = taken.take(passed) + 1
+                passed = np.compress(draws.take(passed) >= limits.take(following), passed)
+            path[places] = taken
+            nodes, places = self.edges.targets.take(taken), places + self.edges.lengths.take(taken)
             going = np.flatnonzero(nodes >= 0)
-            places, nodes, seeds = places[going] + self.lengths[edges[going]], nodes[going], seeds[going]
-
-    def _build(
-        self, letters: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary, alpha: float
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Make the edges within distinct words. Returns the places where segments start, and each place's node."""
-        places = np.arange(len(letters))
-        matches = list(vocabulary.trie.matches(letters, np.repeat(bounds[1:], np.diff(bounds))))
-        longest = np.zeros(len(letters), np.int64)
-        for length, starts, _ in matches:
-            longest[starts] = length
-        unmatched = np.flatnonzero(longest == 0)
-        matches.append((1, unmatched, vocabulary.byte_ids[letters[unmatched]]))
-
-        reach = np.maximum.accumulate(places + np.maximum(longest, 1))
-        cuts = np.append(0, np.flatnonzero(reach == places + 1) + 1)
-        remaining = np.repeat(cuts[1:], np.diff(cuts)) - places
-        # Nodes are numbered by their distance from the end of their segment, so that every edge leads to a lower one.
-        node_places = np.sort(remaining << 32 | places) & 0xFFFFFFFF
-        nodes = np.empty(len(letters), np.int64)
-        nodes[node_places] = places
-
-        max_length = (1 << _LENGTH_BITS) - 1
-        edges = np.concatenate(
-            [(nodes[at] << _LENGTH_BITS | max_length - length) << _PIECE_BITS | pieces for length, at, pieces in matches]
-        )
-        edges.sort()
-        self.sources = edges >> _PIECE_BITS + _LENGTH_BITS
-        self.pieces = (edges & (1 << _PIECE_BITS) - 1).astype(np.int32)
-        self.lengths = (max_length - (edges >> _PIECE_BITS & max_length)).astype(np.int16)
-        self.first_edges = np.append(np.flatnonzero(arrays.starts_run(self.sources)), len(edges))
-        inner_nodes = np.append(nodes, -1)
-        inner_nodes[cuts] = -1
-        self.targets = inner_nodes[node_places[self.sources] + self.lengths]
-        self._normalise((alpha * vocabulary.log_probs)[self.pieces], arrays.bounds_of(np.bincount(remaining)[1:]))
-        return cuts, nodes
-
-    def _normalise(self, scores: np.ndarray, layers: np.ndarray) -> None:
-        """Sum up all paths from each node, a layer of nodes at a time, and give each edge its share."""
-        sources, totals = self.sources, np.zeros(len(self.first_edges))
-        for start, stop in pairwise(layers.tolist()):
-            edges = slice(self.first_edges[start], self.first_edges[stop])
-            scores[edges] += totals[self.targets[edges]]
-            owners, peaks = sources[edges] - start, np.full(stop - start, -np.inf)
-            np.maximum.at(peaks, owners, scores[edges])
-            totals[start:stop] = peaks + np.log(np.bincount(owners, np.exp(scores[edges] - peaks[owners])))
-        scores -= totals[sources]
-        self.log_probs = np.rint(scores / LOG_UNIT).astype(np.int64)
-        shares = arrays.bounds_of((np.exp(scores) * 2.0**_DRAW_BITS).astype(np.int64))
-        self._draw_limits = shares[1:] - shares[self.first_edges][sources]
-        self._draw_limits[self.first_edges[1:] - 1] = 1 << _DRAW_BITS
+            places, nodes, seeds = places.take(going), nodes.take(going), seeds.take(going)
+
+
+def _joined_graphs(words: pa.Array, vocabulary: Vocabulary, alpha: float) -> tuple[Edges, *tuple[np.ndarray, ...]]:
+    """`_word_graph` for any number of words."""
+    graphs, n_nodes = [], 0
+    for part in list(arrays.chunks(words, _BUILD_BYTES, _BUILD_BYTES)) or [slice(0, 0)]:
+        letters, bounds = arrays.flat_bytes(words[part])
+        graphs.append(_word_graph(letters, bounds, n_nodes, vocabulary, alpha))
+        n_nodes += len(letters)
+    edges, *segments = zip(*graphs)
+    return Edges(*map(np.concatenate, zip(*edges))), *map(np.concatenate, segments)
+
+
+def _word_graph(
+    letters: np.ndarray, bounds: np.ndarray, first_node: int, vocabulary: Vocabulary, alpha: float
+) -> tuple[Edges, *tuple[np.ndarray, ...]]:
+    """The edges within words, each word's number of segments, and each segment's offset in its word and its node."""
+    places = np.arange(len(letters))
+    matches = list(vocabulary.trie.matches(letters, np.repeat(bounds[1:], np.diff(bounds))))
+    longest = np.zeros(len(letters), np.int64)
+    for length, starts, _ in matches:
+        longest[starts] = length
+    unmatched = np.flatnonzero(longest == 0)
+    matches.append((1, unmatched, vocabulary.byte_ids[letters[unmatched]]))
+
+    reach = np.maximum.accumulate(places + np.maximum(longest, 1))
+    cuts = np.append(0, np.flatnonzero(reach == places + 1) + 1)
+    remaining = np.repeat(cuts[1:], np.diff(cuts)) - places
+    # Nodes are numbered by their distance from the end of their segment, so that every edge leads to a lower one.
+    node_places = np.sort(remaining << 32 | places) & 0xFFFFFFFF
+    nodes = np.empty(len(letters) + 1, np.int64)
+    nodes[node_places] = places
+
+    max_length = (1 << _LENGTH_BITS) - 1
+    keys = [(nodes[at] << _LENGTH_BITS | max_length - length) << _PIECE_BITS | ids for length, at, ids in matches]
+    keys = np.sort(np.concatenate(keys))
+    sources, pieces = keys >> _PIECE_BITS + _LENGTH_BITS, keys & (1 << _PIECE_BITS) - 1
+    lengths = max_length - (keys >> _PIECE_BITS & max_length)
+    segment_nodes = nodes[cuts[:-1]] + first_node
+    nodes[cuts] = -1
+    targets = nodes.take(node_places.take(sources) + lengths)
+
+    layers = arrays.bounds_of(np.bincount(remaining)[1:])
+    log_probs = _normalised(alpha * vocabulary.log_probs.take(pieces), sources, targets, layers)
+    edges = Edges(
+        (sources + first_node).astype(np.int32),
+        (targets + first_node * (targets >= 0)).astype(np.int32),
+        pieces.astype(np.int32),
+        lengths.astype(np.int16),
+        (log_probs * (1 / LOG_UNIT)).astype(np.int64),
+        _draw_limits(log_probs, sources),
+    )
+    n_segments = np.diff(np.searchsorted(cuts, bounds))
+    return edges, n_segments, cuts[:-1] - np.repeat(bounds[:-1], n_segments), segment_nodes
+
+
+def _normalised(scores: np.ndarray, sources: np.ndarray, targets: np.ndarray, layers: np.ndarray) -> np.ndarray:
+    """The log of each edge's share of all paths from its source, which are summed up a layer of nodes at a time."""
+    totals = np.zeros(layers[-1] + 1)
+    for (start, stop), edges in zip(pairwise(layers.tolist()), pairwise(np.searchsorted(sources, layers).tolist())):
+        layer = slice(*edges)
+        scores[layer] += totals.take(targets[layer])
+        owners, peaks = sources[layer] - start, np.full(stop - start, -np.inf)
+        np.maximum.at(peaks, owners, scores[layer])
+        totals[start:stop] = peaks + np.log(np.bincount(owners, np.exp(scores[layer] - peaks.take(owners))))
+    return scores - totals.take(sources)
+
+
+def _draw_limits(log_probs: np.ndarray, sources: np.ndarray) -> np.ndarray:
+    firsts = np.flatnonzero(arrays.starts_run(sources))
+    shares = arrays.bounds_of((np.exp(log_probs) * 2.0**_DRAW_BITS).astype(np.int64))
+    limits = (shares[1:] - shares.take(firsts).take(sources)).astype(np.int32)
+    # A node's last edge takes what rounding has left over.
+    limits[firsts - 1] = 1 << _DRAW_BITS
+    return limits

@@ -121,17 +121,20 @@ def _covering_patterns(visits: DataFrame, intervals: DataFrame) -> DataFrame:
 def _located(rows: DataFrame) -> DataFrame:
     """The rows whose `url` has a host, with its `labels` and the path's `segments`, decoded and without '.' or '..'."""
 
-    def followed(segments: Column, segment: Column) -> Column:
-        above = F.slice(segments, 1, F.greatest(F.size(segments) - 1, F.lit(0)))
-        return F.when(segment == "..", above).when(segment.isin("", "."), segments).otherwise(F.array_append(segments, segment))
+    def followed(trail: Column, segment: Column) -> Column:
+        """The segments so far, last first and each before a slash, after one more."""
+        above = F.substr(trail, F.instr(trail, "/") + 1)
+        return F.when(segment == "..", above).when(segment.isin("", "."), trail).otherwise(F.concat_ws("/", segment, trail))
+
+    def labels_of(host: Column) -> Column:
+        return F.when(host.rlike(_IP_ADDRESS), F.array(host)).otherwise(F.split(host, r"\."))
 
-    labels = bind(_host(F.col("url")), lambda host: F.when(host.rlike(_IP_ADDRESS), F.array(host)).otherwise(F.split(host, r"\.")))
     path = bind(
         F.regexp_extract("url", _URL, 2),
         lambda raw: F.coalesce(F.try_url_decode(F.replace(raw, F.lit("+"), F.lit("%2B"))), raw),
     )
-    segments = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), followed)
-    return compute_once(rows, labels=labels, segments=segments).dropna(subset="labels")
+    segments = F.reverse(F.array_remove(F.split(F.aggregate(F.split(path, "/"), F.lit(""), followed), "/"), ""))
+    return compute_once(rows, labels=bind(_host(F.col("url")), labels_of), segments=segments).dropna(subset="labels")
 
 
 def _host(url: Column) -> Column:
