@@ -1,5 +1,6 @@
 """DataFrame steps that the operators share."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.llm.arrays import chunks
+from tallybridge.storage.folders import stage
 
 # What is found out about a document is filed under its id and the hash of its text, so that rows
 # with a null or a repeated id still get the result of their own text.
@@ -55,6 +57,14 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return pinned.withColumns({field: F.col(name)[field] for field in pinned.schema[name].dataType.names}).drop(name)
 
 
+def stage_packed(rows: DataFrame, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Like `stage`, but in files of about `rows_per_file`, where a shuffle would leave a tiny one per partition."""
+    try:
+        return stage(rows.coalesce(max(1, math.ceil(rows.persist().count() / rows_per_file))))
+    finally:
+        rows.unpersist()
+
+
 def broadcast_if_small(stored: DataFrame, row_bytes: Column | int = 32) -> DataFrame:
     """Mark stored rows for a broadcast join if they measure `MAX_BROADCAST_BYTES` at most; larger ones are shuffled."""
     n_bytes = stored.agg(F.sum(F.lit(row_bytes))).first()[0] or 0

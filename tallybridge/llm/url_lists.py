@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.expressions import bind
 from tallybridge.functions.json_text import record
-from tallybridge.llm.frames import spare_name
+from tallybridge.llm.frames import spare_name, stage_packed
 from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import lookup
-from tallybridge.storage.folders import stage
 
 # What an entry does, from the weakest to the strongest. 'remove' takes its pattern off the list.
 ACTIONS = ("remove", "allow", "block")
@@ -70,7 +69,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     The as-of join takes two steps: to a pattern's days of change, which the calendar bounds, and then to the
     intervals of the last such day. So the captures of a popular host never meet its whole history.
     """
-    intervals = stage(validity_intervals(entries)).withColumn("day", F.to_date("valid_from"))
+    intervals = stage_packed(validity_intervals(entries)).withColumn("day", F.to_date("valid_from"))
     calendars = intervals.groupBy(*_LISTING, "day").agg(F.min("valid_from").alias("opening")).groupBy(*_LISTING)
     calendars = calendars.agg(F.collect_list("opening").alias("openings"))
 

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.llm import arrays
-from tallybridge.llm.frames import require
+from tallybridge.llm.frames import require, stage_packed
 from tallybridge.llm.kd_tree import NO_ID, NO_SCORE, KdTree
-from tallybridge.storage.folders import checkpoint, stage
+from tallybridge.storage.folders import checkpoint
 from tallybridge.storage.ledgers import no_rows
 
 _HIT_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
@@ -46,7 +46,8 @@ def top_k(
     takes its k-th best score from one wave to the next, which prunes the trees and what they report.
     """
     require(min(k, shard_size, block_size) >= 1 and leaf_size >= 2, "sizes must be positive, and leaves at least 2")
-    vectors, queries = stage(_usable(vectors)), stage(_usable(queries).toDF("query_id", "vector"))
+    vectors = stage_packed(_usable(vectors), shard_size)
+    queries = stage_packed(_usable(queries).toDF("query_id", "vector"), block_size)
     n_shards, n_blocks = math.ceil(vectors.count() / shard_size), math.ceil(queries.count() / block_size)
     best = _ranked(no_rows(vectors.sparkSession, _HIT_SCHEMA), k)
     if not n_shards or not n_blocks:
@@ -69,7 +70,7 @@ def top_k(
         n_searches = min(n_tasks, (stop - start) * n_blocks)
         searched, searching = (side.repartition(n_searches, "shard", "block").groupBy("shard", "block") for side in sides)
         hits = searched.cogroup(searching).applyInArrow(lambda tree, block: _search(tree, block, k), _HIT_SCHEMA)
-        best, start = stage(_ranked(best.drop("rank").unionByName(hits), k)), stop
+        best, start = stage_packed(_ranked(best.drop("rank").unionByName(hits), k)), stop
     return best
 
 
