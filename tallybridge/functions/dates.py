@@ -34,6 +34,11 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("interval second").cast("decimal(20,6)")
 
 
+def epoch_micros(moment: Column) -> Column:
+    """The microseconds since 1970."""
+    return F.timestamp_diff("MICROSECOND", instant(date(1970, 1, 1)), moment)
+
+
 def days_between(first: Column, last: Column) -> Column:
     """All dates from `first` to `last` inclusive; none if either is null or they are reversed."""
     return F.when(is_true(first <= last), F.sequence(first, last)).otherwise(F.array())

@@ -32,7 +32,7 @@ def splice_array(texts: Column) -> Column:
 
 
 def member_texts(value: Column) -> Column:
-    """A variant object as a map from key to canonical JSON text: compact, with nested keys sorted."""
+    """A variant object as a map from key to compact JSON text."""
     return F.transform_values(variants.members(value), lambda _, member: F.to_json(member))
 
 

@@ -1,10 +1,14 @@
-"""Doubles as the plain decimal text that the target accepts: no exponent and no '-0'."""
+"""Numbers as the plain decimal text that the target accepts: no exponent and no '-0'."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tallybridge.functions.expressions import bind
+
 _LIMB = 2**62
 
+_JSON_NUMBER = r"\A(-?)(\d+)\.?(\d*)(?:[eE]([-+]?0*\d{1,5}))?\z"
+
 
 def is_finite(number: Column) -> Column:
     """False for NaN and the infinities, null for null."""
@@ -36,3 +40,17 @@ def decimal_text(number: Column) -> Column:
     digits = F.translate(F.substring_index(scientific, "e", 1), ".", "")
     padded = F.rpad(digits, F.substring_index(scientific, "e", -1).try_cast("int") + 1, "0")
     return F.concat(F.when(number < 0, "-").otherwise(""), F.when(size < 1e17, fixed).otherwise(padded))
+
+
+def plain_number(written: Column) -> Column:
+    """The text of a JSON number with its point shifted and no idle zeros. An exponent of over five digits stays."""
+
+    def shifted(parts: Column) -> Column:
+        sign, whole, fraction = (parts[index] for index in range(3))
+        shift = F.coalesce(parts[3].try_cast("int"), F.lit(0))
+        digits = F.concat(F.repeat(F.lit("0"), -shift), whole, fraction, F.repeat(F.lit("0"), shift))
+        pointed = F.overlay(digits, F.lit("."), F.length(whole) + F.greatest(shift, F.lit(0)) + 1, 0)
+        size = F.rtrim(F.regexp_replace(F.btrim(pointed, F.lit("0")), r"\A\.", "0."), F.lit("."))
+        return F.when(whole == "", written).otherwise(F.regexp_replace(F.concat(sign, size), r"\A-0\z", "0"))
+
+    return bind(F.array(*(F.regexp_extract(written, _JSON_NUMBER, group) for group in (1, 2, 3, 4))), shifted)

@@ -8,9 +8,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tallybridge.functions.expressions import bind, look_up
-from tallybridge.functions.numbers import decimal_text
+from tallybridge.functions.numbers import decimal_text, plain_number
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# What the parser cannot take: deeper nesting, a longer key or number, or a document that grows beyond 128 MB
+# as a variant, which a shorter text than this does not.
+MAX_DEPTH, MAX_TOKEN_CHARS, MAX_SAFE_BYTES = 999, 50_000, 16 << 20
+
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(MAX_TOKEN_CHARS),
+    "maxStringLen": str(2**31 - 1),
+}
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# A number that a variant would round: one with an exponent or with more digits than a decimal has.
+_INEXACT = r"(?=[-.\d]*+[eE]|[-.\d]{38})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?![-+.\deE])"
+_NUMBER_TAG = "\ufdd0number"
 
 # The kinds of JSON values other than numbers, by their first character. `schema_of_variant` would tell
 # too, but takes quadratic time on a long array of unlike objects.
@@ -18,7 +33,46 @@ _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "bool
 
 
 def parse(text: Column) -> Column:
-    """The text as a variant; null unless all of it is one strict JSON value."""
+    """The text as a variant; null unless all of it is one strict JSON value.
+
+    A text that the parser refuses and that `exceeds_limits` may well be valid, so it stops the job instead.
+    """
+    limits = f"{MAX_DEPTH} levels, {MAX_TOKEN_CHARS} characters in a key or number, or 128 MB"
+    complaint = F.concat(F.lit(f"cannot parse JSON beyond {limits}: "), F.substring(text, 1, 80))
+    return F.coalesce(try_parse(text), F.when(exceeds_limits(text), F.raise_error(complaint)))
+
+
+def exceeds_limits(text: Column) -> Column:
+    """Whether a text closes all its brackets, but is too deep or too long for the parser. For refused texts only."""
+
+    def deeper(depths: Column, bracket: Column) -> Column:
+        depth = depths[0] + F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
+        return F.array(depth, F.greatest(depth, depths[1]))
+
+    brackets = F.split(F.regexp_replace(text, rf'{_STRING}?|[^\[\]{{}}"]++', ""), "")
+    is_long = (F.octet_length(text) > MAX_SAFE_BYTES) | text.rlike(rf'(?<![^"])[^"]{{{MAX_TOKEN_CHARS}}}')
+    depths = F.aggregate(brackets, F.array(F.lit(0), F.lit(0)).cast("array<int>"), deeper)
+    return (F.length(text) > 2 * MAX_DEPTH) & bind(depths, lambda d: (d[0] == 0) & ((d[1] > MAX_DEPTH) | is_long))
+
+
+def keeping_digits(text: Column) -> Column:
+    """A JSON text in which each number that a variant would round is an array of a tag and the number's own text.
+
+    The text is valid just if it was before. `scalar_text` and `kept_digits` read such an array as the number.
+    """
+    passed = rf'(?:{_STRING}|[^"\d-]++|(?!{_INEXACT})[-+.\deE]++)*+'
+    tagged = F.regexp_replace(text, rf"\G({passed})({_INEXACT})", f'$1["{_NUMBER_TAG}","$2"]')
+    return F.when(text.rlike(r"\d(?:[eE][-+]?\d++(?![\w\"])|[.\d]{36})"), tagged).otherwise(text)
+
+
+def kept_digits(value: Column) -> Column:
+    """The text of a number that `keeping_digits` has set aside."""
+    tag, digits = (F.try_variant_get(value, f"$[{index}]", "string") for index in (0, 1))
+    return F.when(tag == _NUMBER_TAG, digits)
+
+
+def try_parse(text: Column) -> Column:
+    """Like `parse`, but null beyond the parser's limits too."""
     # Spark's parsers ignore whatever follows the first value. So the text goes into an array, followed
     # by its own hash, which it cannot contain: the hash comes out second only if nothing else does.
     seal = F.xxhash64(text).cast("string")
@@ -95,7 +149,8 @@ def scalar_text(value: Column) -> Column:
     written = F.to_json(value)
     is_scalar = ~F.substring(written, 1, 1).isin("{", "[", "n")
     plain = F.when(F.schema_of_variant(value) == "DOUBLE", decimal_text(value.try_cast("double"))).otherwise(written)
-    return F.coalesce(string(value), F.when(is_scalar, plain))
+    exact = F.when(kept_digits(value).isNotNull(), plain_number(kept_digits(value)))
+    return F.coalesce(string(value), F.when(is_scalar, plain), exact)
 
 
 def any_text(value: Column) -> Column:

@@ -1,10 +1,10 @@
 """The jobs that the command line offers, by subject."""
 
-from tallybridge.plans.budget import delivery, indicators, outturns, reports, scans, value_store
+from tallybridge.plans.budget import delivery, indicators, outturns, reports, resync, scans, value_store
 from tallybridge.plans.feeds import cache, changes
-from tallybridge.plans.hierarchy import definitions, geometry, load, metadata, reporting, tree
+from tallybridge.plans.hierarchy import definitions, geometry, load, metadata, provisioning, reporting, tree
 from tallybridge.plans.mappings import export, imports, upkeep
-from tallybridge.plans.relay import admin, dispatch, enqueue, payloads, schedules, servers
+from tallybridge.plans.relay import admin, dispatch, drain, enqueue, payloads, schedules, servers
 from tallybridge.plans.submissions import (
     accounts,
     estimates,
@@ -17,7 +17,7 @@ from tallybridge.plans.submissions import (
     retries,
     value_sets,
 )
-from tallybridge.plans.tracker import documents, rules, sync, validation
+from tallybridge.plans.tracker import documents, refresh, rules, sync, validation
 from tallybridge.sending import forwarding
 from tallybridge.sources import landing
 from tallybridge.streaming import change_pull, deliveries, indicator_store, submissions
@@ -33,6 +33,7 @@ JOBS = (
     value_sets.submission_value_sets,
     value_sets.submission_values_by_uid,
     push.submission_push,
+    push.deliver_submissions,
     log.submission_log_state,
     log.search_log,
     log.submission_daily_status,
@@ -40,6 +41,7 @@ JOBS = (
     purge.delete_submission,
     retries.submission_retry_candidates,
     retries.submission_requeue_batches,
+    retries.requeue_task,
     replies.push_acceptance,
     replies.import_totals,
     replies.import_conflicts,
@@ -52,6 +54,7 @@ JOBS = (
     # Budget lines and indicators
     outturns.outturn_sync,
     outturns.outturn_batch_payloads,
+    resync.mapping_import_resync,
     value_store.data_value_merge,
     indicators.indicator_sync,
     delivery.indicator_send_params,
@@ -80,6 +83,7 @@ JOBS = (
     upkeep.mapping_suggestions,
     # Projects and tracked entities
     sync.project_sync,
+    refresh.refresh_projects,
     sync.project_entity_match,
     sync.project_tracker_payloads,
     sync.project_attribute_changes,
@@ -94,6 +98,7 @@ JOBS = (
     # Org units
     load.org_unit_load,
     metadata.hierarchy_sync,
+    provisioning.provision_server,
     metadata.unit_payloads,
     tree.unit_parent_check,
     tree.unit_children_and_groups,
@@ -112,6 +117,7 @@ JOBS = (
     enqueue.request_blacklist_filter,
     enqueue.request_uid_backfill,
     dispatch.request_dispatch_check,
+    drain.drain_queue,
     dispatch.request_dependency_chains,
     dispatch.batch_first_error,
     dispatch.copy_retry_reset,
@@ -123,6 +129,7 @@ JOBS = (
     payloads.aggregate_payload_errors,
     payloads.tracker_payload_errors,
     payloads.tracker_schema_conformance,
+    payloads.tracker_import_conformance,
     payloads.tracker_response_objects,
     payloads.relay_import_totals,
     schedules.schedules_due,

@@ -22,16 +22,15 @@ def nearest_texts(texts: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
     Two texts are at least as far apart as their lengths. A first search, through one block of each of
     the `k` nearest lengths, yields a radius that holds `k` candidates. The second goes through all blocks
-    whose length is within that radius, and gives up on a candidate once it exceeds it. Texts are joined
-    to single blocks, so a common length is spread over many tasks, and each joined row passes on only
-    its `k` best.
+    whose length is within that radius. It skips a candidate whose character counts alone differ by more,
+    and gives up on any other once it exceeds the radius. The searches of single blocks are dealt out to
+    all tasks, and each passes on only its `k` best.
     """
     blocks = checkpoint(_blocks(candidates, k))
     shelves = blocks.groupBy("length").agg(F.min("block").alias("block"), F.max("block").alias("last_block"))
     # n distinct lengths take about n * n / 2 characters of candidates, so this list stays small.
     all_shelves = shelves.agg(F.collect_list(F.struct("*"))).scalar()
-    n_tasks = texts.sparkSession.sparkContext.defaultParallelism
-    searches = texts.select("text").distinct().repartition(n_tasks, "text").withColumn("shelves", all_shelves)
+    searches = _dealt_out(texts.select("text").distinct(), "text").withColumn("shelves", all_shelves)
 
     def gap(shelf: Column) -> Column:
         return F.abs(shelf["length"] - F.length("text"))
@@ -39,14 +38,14 @@ def nearest_texts(texts: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     by_gap = F.sort_array(F.transform("shelves", lambda shelf: record(gap=gap(shelf), shelf=shelf)))["shelf"]
     probes = searches.select("text", F.inline(F.slice(by_gap, 1, k)))
     radius = F.when(F.count("*") == k, F.max("distance")).otherwise(_UNLIMITED)
-    radii = _best(probes.join(blocks, _BLOCK), k, F.lit(_UNLIMITED)).groupBy("text").agg(radius.alias("radius"))
+    radii = _best(probes, blocks, k, F.lit(_UNLIMITED)).groupBy("text").agg(radius.alias("radius"))
 
     sweeps = (
         searches.join(radii, "text")
         .select("text", "radius", F.inline(F.filter("shelves", lambda shelf: gap(shelf) <= F.col("radius"))))
         .withColumn("block", F.explode(F.sequence("block", "last_block")))
     )
-    return _best(sweeps.join(blocks, _BLOCK), k, F.col("radius"))
+    return _best(sweeps, blocks, k, F.col("radius"))
 
 
 def _blocks(candidates: DataFrame, k: int) -> DataFrame:
@@ -59,21 +58,47 @@ def _blocks(candidates: DataFrame, k: int) -> DataFrame:
     return (
         lookup(sized, counts, "length")
         .groupBy("length", F.pmod(F.xxhash64("candidate_id"), F.col("n_blocks")).alias("block"))
-        .agg(F.collect_list(F.struct("candidate_id", "candidate")).alias("members"))
+        .agg(F.collect_list(F.struct("candidate_id", "candidate", _tally("candidate"))).alias("members"))
     )
 
 
-def _best(searches: DataFrame, k: int, radius: Column) -> DataFrame:
-    """The `k` nearest members, within `radius`, of all the blocks that each text was joined to."""
+def _best(searches: DataFrame, blocks: DataFrame, k: int, radius: Column) -> DataFrame:
+    """The `k` nearest members, within `radius`, of all the blocks that each text searches."""
+
+    def may_be_near(member: Column) -> Column:
+        differing = F.col("tally").bitwiseXOR(member["tally"])
+        n_own = (F.bit_count(differing.bitwiseAND(side)) for side in (F.col("tally"), member["tally"]))
+        return F.greatest(*n_own) <= radius
 
     def scored(member: Column) -> Column:
         distance = F.call_function("levenshtein", F.col("text"), member["candidate"], radius)
         return record(distance=distance, candidate_id=member["candidate_id"])
 
-    within = F.filter(F.transform("members", scored), lambda score: score["distance"] >= 0)
+    within = F.filter(F.transform(F.filter("members", may_be_near), scored), lambda score: score["distance"] >= 0)
     choice_no = F.row_number().over(Window.partitionBy("text").orderBy("distance", "candidate_id"))
+    # Of a left join only the blocks can be broadcast, which leaves the searches in their tasks.
     return (
-        searches.select("text", F.inline(F.slice(F.sort_array(within), 1, k)))
+        _dealt_out(searches.select("*", _tally("text")), "text", *_BLOCK)
+        .join(blocks, _BLOCK, "left")
+        .select("text", F.inline(F.slice(F.sort_array(within), 1, k)))
         .withColumn("choice_no", choice_no)
         .where(F.col("choice_no") <= k)
     )
+
+
+def _dealt_out(rows: DataFrame, *keys: str) -> DataFrame:
+    """The rows in a fixed number of tasks. They are few bytes for much work, so Spark would merge them by size."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
+def _tally(text: str) -> Column:
+    """For each of 32 classes of characters, one bit if the text has one and another if it has two.
+
+    An edit sets at most one of these bits and clears at most one, so they give a lower bound of the distance.
+    """
+
+    def counted(bits: Column, character: Column) -> Column:
+        once = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(F.ascii(character), 32))
+        return bits.bitwiseOR(once).bitwiseOR(F.shiftleft(bits.bitwiseAND(once), 32))
+
+    return F.aggregate(F.array_remove(F.split(text, ""), ""), F.lit(0).cast("long"), counted).alias("tally")

@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.functions.dates import epoch_micros
 from tallybridge.functions.expressions import is_true
 from tallybridge.functions.json_text import quote, render, splice_object
 from tallybridge.plans.budget.indicators import (
@@ -20,7 +21,7 @@ from tallybridge.settings import SYNC_INSTANCE
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import Folder, output_folder
 from tallybridge.storage.ledgers import append_new
-from tallybridge.storage.outboxes import post_payloads
+from tallybridge.storage.outboxes import post_payloads, route
 
 VALUE_KEY = ["row_id", "seq"]
 
@@ -61,7 +62,8 @@ def indicator_send_params(
     """
     output = output_folder(spark, output_dir)
     params = _sendable_params(spark, data_dir, output, instance, combos)
-    post_payloads(params, output / "param_sets", VALUE_KEY)
+    via = route(lane=list(CELL_PARAMS), order=[epoch_micros(F.col("pulled_at")), *VALUE_KEY])
+    post_payloads(params, output / "param_sets", VALUE_KEY, via=via)
     return params.drop("pulled_at", "payload")
 
 
@@ -87,7 +89,7 @@ def value_push_delivery(
         target = HttpTarget(url, headers or {}, as_query=True)
     else:
         target = DropFolderTarget((output / "pushed_values").uri(), required=["de", "pe", "ou"])
-    courier = Courier(target, output / "value_attempts", VALUE_KEY, n_senders)
+    courier = Courier(target, output / "value_attempts", VALUE_KEY, n_senders, expects_report=False)
     params = _sendable_params(spark, data_dir, output, instance, combos)
     return courier.standing(courier.deliver(params, lane=list(CELL_PARAMS), order=["pulled_at"]))
 
@@ -95,7 +97,7 @@ def value_push_delivery(
 def _sendable_params(
     spark: SparkSession, data_dir: str, output: Folder, instance: str, combos: IndicatorCombos
 ) -> DataFrame:
-    rows = read_table(spark, data_dir, "indicator_projections", spread=True)
+    rows = read_table(spark, data_dir, "indicator_projections")
     mapped = map_indicators(rows, read_checked_mappings(spark, data_dir), instance)
     params = send_params(indicator_values(mapped, combos))
     has_combo = is_true(F.col("cc") != "")

@@ -12,13 +12,12 @@ from tallybridge.functions.expressions import equal_to, pick, places_where
 from tallybridge.functions.json_text import record, render
 from tallybridge.functions.periods import WHOLE_YEAR, fiscal_periods
 from tallybridge.functions.text import fold_key
-from tallybridge.operators.expand import compute_once, unnest, unnest_batches
+from tallybridge.operators.expand import compute_once, unnest
 from tallybridge.operators.keyed import lookup
-from tallybridge.plans.budget.outturns import with_skip_reason
+from tallybridge.plans.budget.outturns import post_batches, with_skip_reason
 from tallybridge.plans.mappings.lookups import indicator_lookup, require_no_clash, unit_lookup
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import output_folder
-from tallybridge.storage.outboxes import post_payloads
 from tallybridge.storage.quarantine import quarantine_rows
 
 # The figures of a row in sending order, as (slot, fiscal quarter, figure column, reason column).
@@ -88,8 +87,8 @@ def indicator_values(
     return values.withColumns(fields).select(*carry, "seq", *fields)
 
 
-def row_payloads(mapped: DataFrame, combos: IndicatorCombos, batch_size: int) -> DataFrame:
-    """The usable rows' values and comments as JSON, one `payload` per source row and batch."""
+def batch_payload(combos: IndicatorCombos) -> Column:
+    """The values and comments at a reporting row's `places` as JSON."""
 
     def wire_form(place: Column) -> Column:
         fields = _output_at(place, combos)
@@ -103,8 +102,7 @@ def row_payloads(mapped: DataFrame, combos: IndicatorCombos, batch_size: int) ->
             **{kind: F.when(fields["kind"] == kind, fields["text"]) for kind in ("value", "comment")},
         )
 
-    payload = render(record(dataValues=F.transform("places", wire_form))).alias("payload")
-    return unnest_batches(_reporting_rows(mapped), "places", batch_size).select("row_id", "batch_no", payload)
+    return render(record(dataValues=F.transform("places", wire_form)))
 
 
 def read_checked_mappings(spark: SparkSession, data_dir: str, source: str = settings.SYNC_SOURCE) -> DataFrame:
@@ -129,13 +127,13 @@ def indicator_sync(
 
     Nothing is written if element mappings clash. Skipped rows go to `quarantine`. Returns the values.
     """
-    rows = read_table(spark, data_dir, "indicator_projections", spread=True).where(equal_to(fiscal_year=fiscal_year))
+    rows = read_table(spark, data_dir, "indicator_projections").where(equal_to(fiscal_year=fiscal_year))
     mapped = map_indicators(rows, read_checked_mappings(spark, data_dir, source), instance, source)
-    payloads = row_payloads(mapped, combos, batch_size)
 
     output = output_folder(spark, output_dir)
+    needed = ["row_id", "pulled_at", "org_unit", "data_element", "texts", "periods", "places"]
+    post_batches(_reporting_rows(mapped).select(needed), batch_payload(combos), batch_size, output)
     quarantine_rows(mapped, output, "row_id", rows.columns)
-    post_payloads(payloads, output / "outbox", ["row_id", "batch_no"])
     return indicator_values(mapped, combos).drop("pulled_at")
 
 

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.functions.dates import epoch_micros
 from tallybridge.functions.expressions import chunk_no, equal_to, pick, places_where
 from tallybridge.functions.json_text import record, render, splice_array, splice_object
 from tallybridge.functions.numbers import integer_text, is_finite
@@ -16,10 +17,9 @@ from tallybridge.operators.numbering import number_rows
 from tallybridge.plans.mappings.lookups import item_lookup, unit_lookup
 from tallybridge.settings import DEFAULT_OPTION_COMBO, MEASURE_OPTION_COMBOS, SYNC_INSTANCE
 from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import checkpoint, output_folder
-from tallybridge.storage.outboxes import post_payloads
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
+from tallybridge.storage.outboxes import post_payloads, replace_payloads, route
 from tallybridge.storage.quarantine import quarantine_rows
-from tallybridge.storage.tables import publish
 
 
 class Amount(NamedTuple):
@@ -39,6 +39,8 @@ AMOUNTS = (
 # What identifies a data value in the target.
 CELL = ["org_unit", "data_element", "period", "option_combo"]
 
+VALUES_PER_BATCH = 5
+
 
 def map_budget_lines(lines: DataFrame, mappings: DataFrame, instance: str = SYNC_INSTANCE) -> DataFrame:
     """Add `org_unit`, `data_element` and `clean_year`, and the `reason` to skip a line that lacks one."""
@@ -80,10 +82,19 @@ def outturn_values(lines: DataFrame, combos: Mapping[str, str] = MEASURE_OPTION_
     )
 
 
-def line_payloads(lines: DataFrame, combos: Mapping[str, str], batch_size: int) -> DataFrame:
-    """One JSON `payload` per reporting line and batch of its values. Needs no shuffle."""
-    payload = render(record(dataValues=_wire_values(combos)))
-    return unnest_batches(lines, "places", batch_size).select("row_id", "batch_no", payload.alias("payload"))
+def post_batches(rows: DataFrame, payload: Column, batch_size: int, output: Folder) -> None:
+    """Post a `payload` per source row and batch of its `places` to `outbox`. A cell's pulls are sent oldest first."""
+    via = route(lane=["org_unit", "data_element"], order=[epoch_micros(F.col("pulled_at")), "row_id", "batch_no"])
+    batches = unnest_batches(rows, "places", batch_size)
+    post_payloads(batches, output / "outbox", ["row_id", "batch_no"], payload=payload, via=via)
+
+
+def post_values(mapped: DataFrame, output: Folder, combos: Mapping[str, str], batch_size: int) -> DataFrame:
+    """Post the values of the usable ones among mapped lines, and return them with their batches."""
+    lines = reporting_lines(mapped)
+    post_batches(lines, render(record(dataValues=_wire_values(combos))), batch_size, output)
+    batch_no = chunk_no(F.col("seq"), batch_size).cast("int").alias("batch_no")
+    return outturn_values(lines, combos).select("row_id", "seq", batch_no, "measure", *CELL, "value")
 
 
 def unit_batches(lines: DataFrame, combos: Mapping[str, str], batch_size: int) -> DataFrame:
@@ -115,7 +126,7 @@ def unit_batches(lines: DataFrame, combos: Mapping[str, str], batch_size: int) -
 
 def read_reporting_lines(spark: SparkSession, data_dir: str, instance: str = SYNC_INSTANCE) -> DataFrame:
     """The reporting lines among all budget lines in the data folder."""
-    lines = read_table(spark, data_dir, "budget_outturns", spread=True)
+    lines = read_table(spark, data_dir, "budget_outturns")
     return reporting_lines(map_budget_lines(lines, read_table(spark, data_dir, "code_mappings"), instance))
 
 
@@ -129,7 +140,7 @@ def outturn_sync(
     instance: str = SYNC_INSTANCE,
     combos: Mapping[str, str] = MEASURE_OPTION_COMBOS,
     default_combo: str = DEFAULT_OPTION_COMBO,
-    batch_size: int = 5,
+    batch_size: int = VALUES_PER_BATCH,
 ) -> DataFrame:
     """Turn budget lines into data values and post each line's values to `outbox` in small batches.
 
@@ -137,17 +148,14 @@ def outturn_sync(
     no entry in `combos`, or an empty one, takes `default_combo`. Returns the values.
     """
     wanted = equal_to(fiscal_year=fiscal_year, vote_code=vote)
-    outturns = read_table(spark, data_dir, "budget_outturns", spread=True).where(wanted)
+    outturns = read_table(spark, data_dir, "budget_outturns").where(wanted)
     mapped = map_budget_lines(outturns, read_table(spark, data_dir, "code_mappings"), instance)
-    lines = reporting_lines(mapped)
     all_combos = {amount.measure: combos.get(amount.measure) or default_combo for amount in AMOUNTS}
-    payloads = line_payloads(lines, all_combos, batch_size)
 
     output = output_folder(spark, output_dir)
+    values = post_values(mapped, output, all_combos, batch_size)
     quarantine_rows(mapped, output, "row_id", outturns.columns)
-    post_payloads(payloads, output / "outbox", ["row_id", "batch_no"])
-    batch_no = chunk_no(F.col("seq"), batch_size).cast("int").alias("batch_no")
-    return outturn_values(lines, all_combos).select("row_id", "seq", batch_no, "measure", *CELL, "value")
+    return values
 
 
 def outturn_batch_payloads(
@@ -165,7 +173,7 @@ def outturn_batch_payloads(
     lines = read_reporting_lines(spark, data_dir, instance)
     batches = checkpoint(unit_batches(lines, MEASURE_OPTION_COMBOS, batch_size))
     outbox = output_folder(spark, output_dir) / "bulk_outbox"
-    publish(outbox, lambda version: post_payloads(batches, version, ["org_unit", "batch_no"]))
+    replace_payloads(batches, outbox, ["org_unit", "batch_no"], route(lane=["org_unit"], order=["batch_no"]))
     return batches
 
 

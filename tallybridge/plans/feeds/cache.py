@@ -5,9 +5,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions import variants
 from tallybridge.functions.dates import instant
-from tallybridge.functions.json_text import member_texts, splice_members
+from tallybridge.functions.json_source import canonical_members
+from tallybridge.functions.json_text import splice_members
 from tallybridge.functions.text import or_empty
 from tallybridge.settings import RUN_TIME
 from tallybridge.sources.json_files import read_snapshots
@@ -17,7 +17,7 @@ KEY_DIGITS = 12
 
 def request_text() -> Column:
     """What a snapshot answers, spelled so that the order and spacing of its variables do not matter."""
-    variables = splice_members(member_texts(variants.parse(F.col("variables"))))
+    variables = splice_members(canonical_members(F.col("variables")))
     operation, endpoint, schema = (or_empty(F.col(name)) for name in ("operation", "endpoint", "schema_tag"))
     return F.format_string("op=%s|vars=%s|endpoint=%s|schema=%s", operation, variables, endpoint, schema)
 

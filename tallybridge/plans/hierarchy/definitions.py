@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
-from tallybridge.functions.expressions import bind, is_true, n_entries
-from tallybridge.functions.json_text import member_texts, quote, record, splice_array, splice_members, splice_object
+from tallybridge.functions.expressions import is_true, n_entries
+from tallybridge.functions.json_source import canonical_members, canonical_members_of_each, record_list
+from tallybridge.functions.json_text import quote, record, splice_array, splice_members, splice_object
+from tallybridge.functions.numbers import plain_number
 from tallybridge.functions.text import matches
 from tallybridge.operators.expand import compute_once, unnest
 from tallybridge.operators.keyed import first_per_key, lookup
@@ -31,25 +33,22 @@ def definition_texts(revisions: Column) -> Column:
     return F.sort_array(F.transform(numbered, placed))["text"]
 
 
-def latest_definition(revisions: Column) -> Column:
-    """The newest definition that is a JSON object, as a variant. Older ones are not parsed."""
+def with_latest_definition(units: DataFrame) -> DataFrame:
+    """Add the newest `definition` that is a JSON object. Older ones are not parsed."""
 
     def first_object(found: Column, text: Column) -> Column:
-        return F.coalesce(found, bind(variants.parse(text), lambda value: F.when(variants.is_object(value), value)))
+        return F.coalesce(found, F.when(variants.is_object(variants.parse(text)), text))
 
-    return F.aggregate(F.reverse(definition_texts(revisions)), F.lit(None).cast("variant"), first_object)
+    text = F.aggregate(F.reverse(definition_texts(F.col("revisions"))), F.lit(None).cast("string"), first_object)
+    return compute_once(compute_once(units, text=text), definition=canonical_members(F.col("text"))).drop("text")
 
 
 def patched(definition: Column, operations: Column) -> Column:
-    """A definition after an array of add, replace and remove operations on its keys; null if any of them fails."""
+    """A definition after add, replace and remove operations on its keys, each a map; null if any of them fails."""
 
     def read(operation: Column) -> Column:
-        path = variants.string(operation, "path")
-        return record(
-            op=variants.string(operation, "op"),
-            key=F.when(matches(path, "/[^/]*"), F.substr(path, F.lit(2))),
-            value=F.to_json(variants.at(operation, "value")),
-        )
+        op, path = (variants.string(F.try_parse_json(operation[name])) for name in ("op", "path"))
+        return record(op=op, key=F.when(matches(path, "/[^/]*"), F.substr(path, F.lit(2))), value=operation["value"])
 
     def apply(current: Column, step: Column) -> Column:
         op, key, value = step["op"], step["key"], step["value"]
@@ -65,14 +64,15 @@ def patched(definition: Column, operations: Column) -> Column:
 
 def unit_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each revision of a unit's definition with the one before, listing the fields that changed."""
-    parsed = F.transform(definition_texts(F.col("revisions")), lambda text: member_texts(variants.parse(text)))
-    units = read_table(spark, data_dir, "org_units", spread=True).where(F.size("revisions") > 1)
-    history = F.col("history")
+    revised = read_table(spark, data_dir, "org_units").where(F.size("revisions") > 1)
+    units = compute_once(revised, texts=definition_texts(F.col("revisions")))
+    parsed, history = canonical_members_of_each(F.col("texts")), F.col("history")
 
     def difference(field: Column, old: Column, new: Column) -> Column:
         change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
         new_value = F.coalesce(new, F.lit("null"))
-        return F.when(~old.eqNullSafe(new), record(field=field, change=change, new_value=new_value))
+        is_same = (old == new) | (_by_value(old) == _by_value(new))
+        return F.when(~is_true(is_same), record(field=field, change=change, new_value=new_value))
 
     steps = F.transform(
         F.slice(history, 2, n_entries(history)),
@@ -92,16 +92,17 @@ def unit_patch_operations(spark: SparkSession, data_dir: str, output_dir: str |
     """
 
     def is_shared(key: Column, value: Column) -> Column:
-        return ~key.isin(*LOCAL_KEYS) & ((key != "geometry") | is_true(variants.string(value, "type") != ""))
+        has_type = is_true(variants.string(variants.parse(value), "type") != "")
+        return ~key.isin(*LOCAL_KEYS) & ((key != "geometry") | has_type)
 
     def operation(key: Column, value: Column) -> Column:
-        return record(path=F.concat(F.lit("/"), key), op=F.lit("add"), value=F.to_json(value))
+        return record(path=F.concat(F.lit("/"), key), op=F.lit("add"), value=value)
 
     def wire_form(step: Column) -> Column:
         return splice_object(op=quote(step["op"]), path=quote(step["path"]), value=step["value"])
 
-    shared = F.map_filter(variants.members(latest_definition(F.col("revisions"))), is_shared)
-    units = read_table(spark, data_dir, "org_units", spread=True)
+    shared = F.map_filter("definition", is_shared)
+    units = with_latest_definition(read_table(spark, data_dir, "org_units"))
     patches = checkpoint(
         compute_once(units, operations=F.map_values(F.transform_values(shared, operation)))
         .where(F.col("operations").isNotNull())
@@ -117,16 +118,22 @@ def unit_patch_apply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply each queued patch on its own to its unit's latest definition, which stays whole if any operation fails."""
     is_patch = F.col("object_type") == "UNIT_PATCH"
     targets = read_table(spark, data_dir, "relay_requests").where(is_patch).select("facility").distinct()
-    units = read_table(spark, data_dir, "org_units", spread=True).withColumnRenamed("uid", "facility")
-    definitions = units.join(targets, "facility", "left_semi").select(
-        "facility", "unit_id", member_texts(latest_definition(F.col("revisions"))).alias("before")
-    )
-    requests = read_table(spark, data_dir, "relay_requests", spread=True).where(is_patch)
+    units = read_table(spark, data_dir, "org_units").withColumnRenamed("uid", "facility")
+    named = with_latest_definition(units.join(targets, "facility", "left_semi"))
+    definitions = named.selectExpr("facility", "unit_id", "definition AS before")
+    operations = canonical_members_of_each(record_list(F.col("body"))["records"])
+    requests = compute_once(read_table(spark, data_dir, "relay_requests").where(is_patch), operations=operations)
     defined = lookup(requests, first_per_key(definitions, ["facility"], ["unit_id"]), "facility")
 
     before, after = F.col("before"), F.col("after")
-    return compute_once(defined, after=patched(before, variants.elements(variants.parse(F.col("body"))))).select(
+    return compute_once(defined, after=patched(before, F.col("operations"))).select(
         "request_id",
         F.when(before.isNull(), "no_definition").when(after.isNull(), "failed").otherwise("applied").alias("outcome"),
         F.when(before.isNotNull(), splice_members(F.coalesce(after, before))).alias("definition"),
     )
+
+
+def _by_value(text: Column) -> Column:
+    """The tokens of canonical JSON text, with each number in one spelling, so that 1.50 equals 15e-1."""
+    tokens = F.regexp_extract_all(text, F.lit(r'"(?:[^"\\]++|\\.)*+"|[-\d][-+.\deE]*+|[^"\d-]++'), 0)
+    return F.transform(tokens, lambda token: F.when(token.rlike(r"\A[-\d]"), plain_number(token)).otherwise(token))

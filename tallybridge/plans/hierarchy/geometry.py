@@ -33,7 +33,7 @@ def outline_text() -> Column:
 
 def unit_geometry_outlines(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each unit's outline as GeoJSON in `unit_outlines`, and report what was kept of its geometry."""
-    units = read_table(spark, data_dir, "org_units", spread=True).where(F.col("geometry").isNotNull())
+    units = read_table(spark, data_dir, "org_units").where(F.col("geometry").isNotNull())
     positions = F.flatten("rings")
     lon, lat = geojson.axes(positions)
     outlines = with_outlines(units).select(
@@ -80,7 +80,7 @@ def facility_inside_parent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
-    outlined = with_outlines(read_table(spark, data_dir, "org_units", spread=True))
+    outlined = with_outlines(read_table(spark, data_dir, "org_units"))
     return checkpoint(outlined.select("unit_id", "parent_id", "hierarchy_level", "geometry_type", "rings"))
 
 

@@ -22,14 +22,13 @@ def listed_units(lists: DataFrame) -> DataFrame:
     """The elements of opened unit lists as columns, with their `position` and the original `object` as JSON."""
     record = F.col("record")
     return compute_once(
-        each_record(lists).select(*POSITION, record),
+        each_record(lists).select(*POSITION, record, F.col("record_text").alias("object")),
         position=F.struct(*POSITION),
         uid=variants.string(record, "id"),
         name=or_empty(variants.string(record, "name")),
         level=variants.integer(record, "level"),
         path=variants.string(record, "path"),
         opening_date=real_date(variants.string(record, "openingDate")),
-        object=F.to_json(record),
     ).drop("record")
 
 
@@ -55,7 +54,8 @@ def screen_units(listed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def place_units(inserted: DataFrame, stored: DataFrame) -> DataFrame:
     """Give new units a `unit_id`, and the parent that their path names if it is stored or was inserted earlier."""
-    numbered = assign_ids(inserted, POSITION, stored, "unit_id")
+    # The id of a lost parent is not given out again, or its children would move to the new unit.
+    numbered = assign_ids(inserted, POSITION, stored.selectExpr("greatest(unit_id, parent_id) AS unit_id"), "unit_id")
     parents = (
         stored.groupBy("uid")
         .agg(F.min("unit_id").alias("unit_id"))

@@ -20,13 +20,10 @@ from tallybridge.storage.outboxes import post_changes
 
 GROUP_STEP = 0
 
-# All groups make one chunk. Should there ever be more than this many, it is posted in parts.
-MAX_OBJECTS_PER_PAYLOAD = 50_000
-
 
 def unit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Render each unit with a well-formed uid as the JSON that the target expects, without internal fields."""
-    units = read_table(spark, data_dir, "org_units", spread=True)
+    units = read_table(spark, data_dir, "org_units")
     geometry = F.col("geometry")
     groups = F.transform(F.array_compact("unit_groups.uid"), lambda uid: record(id=uid))
     payload = splice_object(
@@ -45,10 +42,12 @@ def unit_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return parented.select("unit_id", F.when(is_uid(F.col("uid")), payload).alias("payload"))
 
 
-def objects_to_send(units: DataFrame, roots: Sequence[str], chunk_size: int) -> DataFrame:
+def objects_to_send(
+    units: DataFrame, roots: Sequence[str], chunk_size: int, facility_level: int = FACILITY_LEVEL
+) -> DataFrame:
     """The groups (step 0) and the units above facilities (step = level), numbered and chunked within each step."""
     level = F.col("hierarchy_level")
-    upper = units.where(level.between(1, FACILITY_LEVEL - 1))
+    upper = units.where(level.between(1, facility_level - 1))
     if roots:
         upper = upper.where((level > 1) | F.col("uid").isin(list(roots)))
     members = with_parent_uid(upper, units).select(
@@ -74,10 +73,10 @@ def objects_to_send(units: DataFrame, roots: Sequence[str], chunk_size: int) ->
     return numbered.withColumn("chunk_no", chunk)
 
 
-def chunk_payloads(objects: DataFrame) -> DataFrame:
-    """One metadata `payload` per `step`, `chunk_no` and `part_no`."""
+def object_text() -> Column:
+    """The JSON of one of `objects_to_send`, to which `with_outlines` has been applied."""
     is_group = F.col("step") == GROUP_STEP
-    text = splice_object(
+    return splice_object(
         id=quote(F.col("uid")),
         level=F.when(~is_group, F.col("step").cast("string")),
         name=quote(F.col("name")),
@@ -87,11 +86,14 @@ def chunk_payloads(objects: DataFrame) -> DataFrame:
         parent=_parent_link(),
         geometry=outline_text(),
     )
-    part_no = F.when(is_group, chunk_no(F.col("item_no"), MAX_OBJECTS_PER_PAYLOAD)).otherwise(1)
-    content = splice_array(collect_in_order(text, "item_no"))
+
+
+def chunk_payloads(objects: DataFrame) -> DataFrame:
+    """One metadata `payload` per `step` and `chunk_no`."""
+    is_group = F.col("step") == GROUP_STEP
+    content = splice_array(collect_in_order(object_text(), "item_no"))
     lists = {"organisationUnitGroups": F.when(is_group, content), "organisationUnits": F.when(~is_group, content)}
-    chunks = with_outlines(objects).groupBy("step", "chunk_no", part_no.alias("part_no"))
-    return chunks.agg(splice_object(**lists).alias("payload"))
+    return with_outlines(objects).groupBy("step", "chunk_no").agg(splice_object(**lists).alias("payload"))
 
 
 def hierarchy_sync(
@@ -111,18 +113,19 @@ def hierarchy_sync(
     that are new or have changed. Returns the objects of all chunks.
     """
     units = read_table(spark, data_dir, "org_units")
-    if target_dir and not force and _has_facilities(read_table(spark, target_dir, "org_units")):
+    if target_dir and not force and has_facilities(read_table(spark, target_dir, "org_units")):
         units = units.limit(0)
     objects = objects_to_send(units, roots, chunk_size)
     outbox = output_folder(spark, output_dir) / "metadata_outbox"
-    post_changes(chunk_payloads(objects), outbox, ["step", "chunk_no", "part_no"], folder_by=["step"])
+    post_changes(chunk_payloads(objects), outbox, ["step", "chunk_no"], step="step")
     return objects.select(
         "step", "item_no", "chunk_no", "uid", "name", "short_name", "code", "opening_date", "parent_uid"
     )
 
 
-def _has_facilities(units: DataFrame) -> bool:
-    return not units.where(F.col("hierarchy_level") == FACILITY_LEVEL).isEmpty()
+def has_facilities(units: DataFrame, facility_level: int = FACILITY_LEVEL) -> bool:
+    """Whether a server's units reach down to the facilities."""
+    return not units.where(F.col("hierarchy_level") == facility_level).isEmpty()
 
 
 def _quoted_if_filled(column: str) -> Column:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions import paths, variants
+from tallybridge.functions.numbers import is_finite
 from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import last_per_key, lookup
 from tallybridge.plans.hierarchy.tree import units_in_districts
@@ -23,7 +24,7 @@ def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("district_id", F.col("uid").alias("org_unit"))
     )
     expected = facilities.groupBy("district_id").agg(F.count("*").alias("n_expected"))
-    reports = valid_headers(read_table(spark, data_dir, "submissions", spread=True)).groupBy(*HEADER).count()
+    reports = valid_headers(read_table(spark, data_dir, "submissions")).groupBy(*HEADER).count()
     reported = (
         lookup(reports, facilities.distinct(), "org_unit", "inner")
         .groupBy("district_id", "data_set", "period")
@@ -38,8 +39,13 @@ def reporting_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hierarchy_value_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Roll the numbers of each unit's latest reports up to district, region and country totals."""
-    numbers = F.transform_values("data_values", lambda _, value: variants.number(value))
-    requests = queued(check_requests(read_table(spark, data_dir, "submissions", spread=True)))
+
+    def amount(_: Column, value: Column) -> Column:
+        kept = variants.kept_digits(value).try_cast("double")
+        return F.coalesce(variants.number(value), F.when(is_finite(kept), kept))
+
+    numbers = F.transform_values("data_values", amount)
+    requests = queued(check_requests(read_table(spark, data_dir, "submissions")))
     reports = compute_once(requests, numbers=numbers).select(*HEADER, "received_at", "submission_id", "numbers")
     latest = last_per_key(reports, list(HEADER), ["received_at", "submission_id"])
 

@@ -1,6 +1,7 @@
 """Loading uploaded files into the mapping table.
 
 The table is kept in `output_dir/code_mappings` and starts out as the data folder's `code_mappings`.
+All jobs read it once `output_dir` is their data folder, or is listed before it.
 """
 
 from collections.abc import Sequence
@@ -23,24 +24,34 @@ from tallybridge.storage.tables import Table
 
 MAPPING_KEY = ["code", "source_name", "instance_name", "what"]
 
+# What an update leaves as it is if the sheet has no such column.
+OPTIONAL_FIELDS = ("description", "dataset", "category_option", "category_combo")
+
 
 def new_records(records: DataFrame, stored: DataFrame) -> DataFrame:
     """The first record of each key that the table does not hold yet."""
     return first_per_key(records, MAPPING_KEY, POSITION).join(stored, MAPPING_KEY, "left_anti")
 
 
-def merge_records(records: DataFrame, stored: DataFrame) -> DataFrame:
-    """The table after each key's last record has replaced or created its mapping.
+def merge_records(records: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
+    """The table after each key's last record, with its file's `header`, has updated or created its mapping.
 
-    Adds `action` and `n_records`. Created rows have no id and uid yet.
+    Adds `action` and `n_records`. `updated_at` moves where a field changes. Created rows have no id and uid yet.
     """
-    fields = [name for name in records.columns if name not in MAPPING_KEY + POSITION]
-    packed = records.select(*MAPPING_KEY, *POSITION, F.struct(*fields).alias("record"))
+    fields = [name for name in records.columns if name not in [*MAPPING_KEY, *POSITION, "header"]]
+    packed = records.select(*MAPPING_KEY, *POSITION, F.struct(*fields, "header").alias("record"))
     winners = last_per_key(packed, MAPPING_KEY, POSITION, n_records=F.count("*"))
     named = F.col("n_records").isNotNull()
+
+    def merged(name: str) -> Column:
+        is_given = F.array_contains("record.header", name) | F.col("mapping_id").isNull()
+        return F.when(is_given if name in OPTIONAL_FIELDS else named, F.col("record")[name]).otherwise(F.col(name))
+
+    values = {name: merged(name) for name in fields}
+    is_same = F.array(*values.values()).eqNullSafe(F.array(*fields))
     return (
         stored.join(winners, MAPPING_KEY, "full")
-        .withColumns({name: F.when(named, F.col("record")[name]).otherwise(F.col(name)) for name in fields})
+        .withColumns({**values, "updated_at": F.when(is_same, F.col("updated_at")).otherwise(instant(run_time))})
         .select(
             *stored.columns,
             F.when(F.col("mapping_id").isNull(), "created").when(named, "updated").otherwise("kept").alias("action"),
@@ -49,9 +60,9 @@ def merge_records(records: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def as_new_mappings(records: DataFrame, stored: DataFrame, run_time: datetime) -> DataFrame:
-    """Records with distinct keys as rows of the table, under ids and uids that it does not use."""
-    numbered = assign_ids(records.drop("mapping_id", "uid"), MAPPING_KEY, stored, "mapping_id")
+def as_new_mappings(records: DataFrame, order: Sequence[str], stored: DataFrame, run_time: datetime) -> DataFrame:
+    """Records with distinct keys as rows of the table, under new uids and under ids that rise in `order`."""
+    numbered = assign_ids(records.drop("mapping_id", "uid"), order, stored, "mapping_id")
     identified = assign_uids(numbered, "mapping_id", stored.select("uid"))
     return shaped_like(identified.withColumn("updated_at", instant(run_time)), stored)
 
@@ -85,11 +96,11 @@ def mapping_upsert(
     table = _table(output)
     stored = table.read(read_table(spark, data_dir, "code_mappings"))
     accepted = quarantine_files(open_uploads(read_landed(spark, data_dir, SHEET.kind), SHEET), output)
-    merged = checkpoint(merge_records(mapping_records(accepted, SHEET), stored))
+    merged = checkpoint(merge_records(mapping_records(accepted, SHEET, "header"), stored, run_time))
 
     created, updated = F.col("action") == "created", F.col("action") == "updated"
     existing = merged.where(~created).select(stored.columns)
-    table.replace(existing.unionByName(as_new_mappings(merged.where(created), stored, run_time)))
+    table.replace(existing.unionByName(as_new_mappings(merged.where(created), MAPPING_KEY, stored, run_time)))
     totals = merged.agg(F.count_if(created).alias("n_created"), F.count_if(updated).alias("n_updated"))
     Table(output / "mapping_totals").replace(totals)
     changeable = ["name", "dataelement", "category_option_combo", "source_orgunit", "dest_orgunit"]
@@ -117,7 +128,7 @@ def _import(spark: SparkSession, data_dir: str, output: Folder, upload: UploadFo
     records = mapping_records(accepted, upload)
     inserted = checkpoint(new_records(records, stored))
 
-    table.insert(as_new_mappings(inserted, stored, run_time), stored)
+    table.insert(as_new_mappings(inserted, POSITION, stored, run_time), stored)
     records_read = accepted.select("file_id", n_entries(F.col("records")).alias("n_records"))
     append_new(records_read, output / "records_read", ["file_id"])
 

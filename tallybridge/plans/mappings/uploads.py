@@ -60,8 +60,8 @@ def open_uploads(files: DataFrame, upload: UploadFormat) -> DataFrame:
     ).drop("lines")
 
 
-def mapping_records(accepted: DataFrame, upload: UploadFormat) -> DataFrame:
-    """One row per record of accepted files: `file_id`, `record_no` and cells named as in the mapping table."""
+def mapping_records(accepted: DataFrame, upload: UploadFormat, *further: str) -> DataFrame:
+    """One row per record of accepted files: `file_id`, `record_no`, cells named as in the mapping table, `further`."""
 
     def position(name: Column) -> Column:
         # Searching from the end lets the last of repeated names win, and puts an absent one past the header.
@@ -75,5 +75,5 @@ def mapping_records(accepted: DataFrame, upload: UploadFormat) -> DataFrame:
     return (
         unnest(located, F.col("records"), "record_no", "cells")
         .withColumn("cells", F.slice("cells", 1, F.size("header")))
-        .select("file_id", "record_no", *(cell(index, name) for index, name in enumerate(upload.columns)))
+        .select("file_id", "record_no", *(cell(index, name) for index, name in enumerate(upload.columns)), *further)
     )

@@ -101,6 +101,6 @@ def clear_requests(
     return flagged.select("request_id", "batch_id", "district", "status", "dependency_deleted")
 
 
-def request_clear(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clear the nightly load and the district of Velmora from a fresh copy of the queue."""
-    return clear_requests(spark, data_dir, batch_id="NightlyLoad", district="Velmora")
+def request_clear(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Clear the nightly load and the district of Velmora from a copy of the queue."""
+    return clear_requests(spark, data_dir, output_dir, batch_id="NightlyLoad", district="Velmora")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
-from tallybridge.functions.expressions import all_of, is_true, n_entries
+from tallybridge.functions.expressions import is_true, n_entries
 from tallybridge.functions.json_text import member_texts, splice_members
 from tallybridge.functions.text import or_empty
 from tallybridge.operators.ancestry import climb
@@ -15,36 +15,52 @@ from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import output_folder
 from tallybridge.storage.tables import Table
 
-COMPLETED = "completed"
+READY, COMPLETED = "ready", "completed"
 FAILED_STATUSES = ("failed", "error")
 
 
-def request_dispatch_check(spark: SparkSession, data_dir: str, *, hour: int = 18) -> DataFrame:
-    """Decide which ready requests may be sent at the given hour.
+def checked_requests(requests: DataFrame, servers: DataFrame, hour: int) -> DataFrame:
+    """The ready requests with their destination's settings, `source_allowed`, `in_window` and `dependency_status`.
 
-    The destination must allow the source and take requests at that hour, neither it nor the request
-    may be suspended, and the request that this one depends on must be completed.
+    `obstacle` is the first reason, apart from its dependency, why a request cannot be sent at that hour.
     """
-    requests = read_table(spark, data_dir, "relay_requests")
     destinations = servers_by_name(
-        read_table(spark, data_dir, "relay_servers"),
+        servers,
         "destination_server",
+        server_id="server_id",
+        url="url",
+        http_method="http_method",
         sources="allowed_sources",
         opens="start_hour",
         closes="end_hour",
         paused="suspended",
     )
     dependencies = requests.selectExpr("request_id AS depends_on", "status AS its_status")
-    ready = lookup(requests.where(F.col("status") == "ready"), destinations, "destination_server")
+    ready = lookup(requests.where(F.col("status") == READY), destinations, "destination_server")
     checks = {
         "source_allowed": F.array_contains(F.array_compact("sources"), F.col("source_server")),
         "in_window": F.lit(hour).between(F.col("opens"), F.col("closes")),
         "dependency_status": F.when(F.col("depends_on").isNull(), "").otherwise(F.col("its_status")),
     }
-    is_free = checks["dependency_status"].isin("", COMPLETED)
-    may_go = all_of([checks["source_allowed"], checks["in_window"], is_free, ~F.col("suspended"), ~F.col("paused")])
-    return lookup(ready, dependencies, "depends_on").select(
-        "request_id", *(check.alias(name) for name, check in checks.items()), is_true(may_go).alias("dispatchable")
+    obstacle = (
+        F.when(F.col("server_id").isNull(), "unknown_destination")
+        .when(~is_true(~F.col("suspended") & ~F.col("paused")), "suspended")
+        .when(~is_true(F.col("source_allowed")), "not_allowed")
+        .when(~is_true(F.col("in_window")), "outside_hours")
+    )
+    return lookup(ready, dependencies, "depends_on").withColumns(checks).withColumn("obstacle", obstacle)
+
+
+def request_dispatch_check(spark: SparkSession, data_dir: str, *, hour: int = 18) -> DataFrame:
+    """Decide which ready requests may be sent at the given hour.
+
+    The destination must allow the source and take requests at that hour, neither it nor the request
+    may be suspended, and the request that this one depends on must be completed.
+    """
+    requests, servers = (read_table(spark, data_dir, name) for name in ("relay_requests", "relay_servers"))
+    may_go = is_true(F.col("obstacle").isNull() & F.col("dependency_status").isin("", COMPLETED))
+    return checked_requests(requests, servers, hour).select(
+        "request_id", "source_allowed", "in_window", "dependency_status", may_go.alias("dispatchable")
     )
 
 
@@ -133,7 +149,7 @@ def copy_retry_reset(spark: SparkSession, data_dir: str, output_dir: str | None
     The table starts out as the data folder's. Returns every copy with its counter before and after.
     """
     table = Table(output_folder(spark, output_dir) / "relay_requests", ["request_id"])
-    requests = table.read(read_table(spark, data_dir, "relay_requests", spread=True))
+    requests = table.read(read_table(spark, data_dir, "relay_requests"))
     reset = reset_failed_copies(requests)
     table.upsert((reset.where("was_reset") if table.exists() else reset).drop("was_reset"))
 

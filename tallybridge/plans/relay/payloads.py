@@ -17,7 +17,7 @@ def request_json_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the requests by declared content type and by what their bodies really are, to find malformed JSON."""
     json_kind = F.coalesce(variants.kind(F.col("body")), F.lit("invalid"))
     return (
-        read_table(spark, data_dir, "relay_requests", spread=True)
+        read_table(spark, data_dir, "relay_requests")
         .groupBy("source_server", "content_type", json_kind.alias("json_kind"))
         .agg(F.count("*").alias("n_requests"), F.min("request_id").alias("first_request_id"))
     )
@@ -26,14 +26,16 @@ def request_json_validity(spark: SparkSession, data_dir: str) -> DataFrame:
 def payload_value_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten relayed data-value payloads into one row per value, with the header's period and unit as defaults."""
     document, element = F.col("document"), F.col("element")
+    requests = compute_once(_read_requests(spark, data_dir, "DATA_VALUES"), text=variants.keeping_digits(F.col("body")))
     payloads = compute_once(
-        with_json(_read_requests(spark, data_dir, "DATA_VALUES"), "body"),
+        with_json(requests, "text"),
         set_period=variants.string(document, "period"),
         set_unit=variants.string(document, "orgUnit"),
     )
     elements = unnest(payloads, variants.elements(document, "dataValues"), "value_no", "element")
     value = variants.at(element, "value")
-    kind = F.when(variants.string(value).isNotNull(), "string").when(variants.number(value).isNotNull(), "number")
+    is_number = variants.number(value).isNotNull() | variants.kept_digits(value).isNotNull()
+    kind = F.when(variants.string(value).isNotNull(), "string").when(is_number, "number")
     return compute_once(elements.where(variants.is_object(element)), value_kind=kind.otherwise("unsupported")).select(
         "request_id",
         "value_no",
@@ -70,8 +72,18 @@ def tracker_schema_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     One row per fault; `document` says whether it is in the 'body' or the 'response'.
     """
+    return tracker_faults(_read_requests(spark, data_dir, "TRACKER"))
+
+
+def tracker_import_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the payloads that were posted straight to the target, and its reports, against the complete schemas."""
+    return tracker_faults(read_table(spark, data_dir, "tracker_imports"))
+
+
+def tracker_faults(requests: DataFrame) -> DataFrame:
+    """One row per fault in the tracker `body` of a request, or in its `response` if it has one."""
     response = F.col("response")
-    checked = _read_requests(spark, data_dir, "TRACKER").select(
+    checked = requests.select(
         "request_id",
         payload_shapes.TRACKER_IMPORT.faults(variants.parse(F.col("body"))).alias("body"),
         F.when(response != "", payload_shapes.TRACKER_REPORT.faults(variants.parse(response))).alias("response"),
@@ -117,7 +129,7 @@ def relay_import_totals(spark: SparkSession, data_dir: str) -> DataFrame:
         tracker, other = variants.at(document, f"stats.{name}"), variants.at(document, f"importCount.{in_reply}")
         return F.sum(F.coalesce(variants.count(F.when(is_tracker, tracker).otherwise(other)), F.lit(0))).alias(name)
 
-    imports = read_table(spark, data_dir, "relay_requests", spread=True).where(
+    imports = read_table(spark, data_dir, "relay_requests").where(
         F.col("object_type").isin("DATA_VALUES", "TRACKER") & (F.col("response") != "")
     )
     return (
@@ -134,4 +146,4 @@ def relay_import_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _read_requests(spark: SparkSession, data_dir: str, object_type: str) -> DataFrame:
-    return read_table(spark, data_dir, "relay_requests", spread=True).where(F.col("object_type") == object_type)
+    return read_table(spark, data_dir, "relay_requests").where(F.col("object_type") == object_type)

@@ -101,10 +101,16 @@ def server_allowed_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy(F.col("destination_server").alias("name"), "source_server")
         .count()
     )
-    n_requests = F.coalesce(F.sum("count"), F.lit(0))
-    n_allowed = F.sum(F.when(F.array_contains("allowed", F.col("source_server")), F.col("count")).otherwise(0))
+    described = servers.join(allowed, "server_id", "left")
+    n_allowed = F.sum(F.when(F.array_contains("allowed", F.col("source_server")), F.col("count")))
+    traffic = (
+        lookup(routes, described, "name", "inner")
+        .groupBy("server_id")
+        .agg(F.sum("count").alias("n_requests"), n_allowed.alias("n_allowed"))
+    )
     return (
-        lookup(routes, servers.join(allowed, "server_id", "left"), "name", "right")
-        .groupBy("server_id", "name", sorted_list(F.col("allowed")).alias("allowed_names"))
-        .agg(n_requests.alias("n_requests"), n_allowed.alias("n_allowed"), (n_requests - n_allowed).alias("n_refused"))
+        described.join(traffic, "server_id", "left")
+        .fillna({"n_requests": 0, "n_allowed": 0})
+        .select("server_id", "name", sorted_list(F.col("allowed")).alias("allowed_names"), "n_requests", "n_allowed")
+        .withColumn("n_refused", F.col("n_requests") - F.col("n_allowed"))
     )

@@ -35,7 +35,7 @@ def reporting_units(sketches: DataFrame) -> DataFrame:
 
 def approx_reporting_units(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Estimate how many units report each data set, from monthly sketches that are kept in `unit_sketches`."""
-    sketches = monthly_sketches(valid_headers(read_table(spark, data_dir, "submissions", spread=True)))
+    sketches = monthly_sketches(valid_headers(read_table(spark, data_dir, "submissions")))
     return reporting_units(Table(output_folder(spark, output_dir) / "unit_sketches").replace(sketches))
 
 

@@ -3,17 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.errors import ConfigurationError
 from tallybridge.functions.ids import task_id
+from tallybridge.plans.submissions.delivery_log import DeliveryLog
 from tallybridge.plans.submissions.requests import HEADER, QUEUED, check_requests, without_copies
 from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import checkpoint, output_folder
-from tallybridge.storage.ledgers import append_new
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
+from tallybridge.storage.ledgers import append_new, appending, read_ledger
 
 SUBMISSION_KEY = ["submission_id"]
 
 
 def intake_entries(checked: DataFrame) -> DataFrame:
-    """Checked requests as log entries: queued ones get a `task_id`, rejected ones keep `body` and `errors`."""
+    """Checked requests as log entries: all keep their `body`; queued ones get a `task_id`, the rest `errors`."""
     is_queued = F.col("status") == QUEUED
     return checked.select(
         "submission_id",
@@ -23,7 +25,8 @@ def intake_entries(checked: DataFrame) -> DataFrame:
         *HEADER,
         F.when(is_queued, F.size("data_values")).alias("n_keys"),
         F.when(is_queued, task_id(F.lit("submission"), F.col("submission_id"))).alias("task_id"),
-        *(F.when(~is_queued, F.col(name)).alias(name) for name in ("body", "errors")),
+        "body",
+        F.when(~is_queued, F.col("errors")).alias("errors"),
     )
 
 
@@ -34,20 +37,26 @@ def rejects(entries: DataFrame) -> DataFrame:
 
 
 def submission_intake(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Check the posted requests, log the valid ones in `queued` and keep the others in `rejects`.
+    """Check the posted requests, queue the valid ones in the delivery log, and keep the others in `rejects`.
 
-    Returns each submission's status. A rerun logs no submission twice.
+    `output_dir` is the log's folder, and cannot be the data folder. `queued` lists all that it has ever taken,
+    so a rerun logs no submission twice, not even a purged one. Returns each submission's status.
     """
-    submissions = read_table(spark, data_dir, "submissions", spread=True)
+    output = output_folder(spark, output_dir)
+    if output.uri() in (Folder(spark, path).uri() for path in data_dir.split(",")):
+        raise ConfigurationError("the delivery log needs a folder of its own, or it would hide the posted submissions")
+    submissions = read_table(spark, data_dir, "submissions")
     entries = checkpoint(without_copies(intake_entries(check_requests(submissions))))
 
-    output = output_folder(spark, output_dir)
-    append_new(entries.where(F.col("status") == QUEUED).drop("body", "errors"), output / "queued", SUBMISSION_KEY)
+    taken = read_ledger(output / "queued", "submission_id bigint")
+    new = entries.where(F.col("status") == QUEUED).join(taken, SUBMISSION_KEY, "left_anti")
+    DeliveryLog(output).queue(new)
+    appending(new.drop("body", "errors")).parquet((output / "queued").path)
     append_new(rejects(entries), output / "rejects", SUBMISSION_KEY)
     return entries.select("submission_id", "status", *HEADER, "n_keys", "task_id")
 
 
 def submission_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every way in which each rejected submission breaks the request schema."""
-    checked = check_requests(read_table(spark, data_dir, "submissions", spread=True))
+    checked = check_requests(read_table(spark, data_dir, "submissions"))
     return rejects(checked).select("submission_id", F.inline("errors")).distinct()

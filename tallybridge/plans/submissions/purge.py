@@ -1,7 +1,7 @@
 """Deleting submissions together with their events.
 
-The jobs work on stored copies in `output_dir`, which start out as the data folder's tables.
-The data folder itself is never changed.
+The jobs work on the tables published in `output_dir`: a delivery log, or copies that start out as the data
+folder's. Once they are there, a deletion writes only the deleted keys. Plain input tables are never changed.
 """
 
 from datetime import datetime
@@ -14,20 +14,25 @@ from tallybridge.functions.dates import instant
 from tallybridge.operators.keyed import lookup
 from tallybridge.plans.submissions.requests import without_copies
 from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import Folder, output_folder
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
 from tallybridge.storage.tables import Table
 
 
 def purge_log(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime | str
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, cutoff: datetime | str, reclaim: bool = False
 ) -> DataFrame:
     """Delete the submissions received before the cutoff, and count deleted and kept rows per table and day.
 
     Events go or stay with their submission. Those that have none go by their own time.
+    `reclaim` also rewrites both tables, after which no live version holds a deleted row.
     """
     moment = instant(_as_time(cutoff))
     output = output_folder(spark, output_dir)
-    return _delete(data_dir, output, F.col("received_at") < moment, F.col("event_at") < moment)
+    counts = _delete(data_dir, output, F.col("received_at") < moment, F.col("event_at") < moment)
+    if reclaim:
+        for table in _tables(output):
+            table.replace(table.read())
+    return counts
 
 
 def delete_submission(
@@ -50,26 +55,31 @@ def _as_time(cutoff: datetime | str) -> datetime:
         raise ConfigurationError(f"the cutoff must be a time such as 2025-03-01T00:00:00, not {cutoff!r}") from error
 
 
+def _tables(output: Folder) -> tuple[Table, Table]:
+    return Table(output / "submissions", ["submission_id"]), Table(output / "submission_events", ["event_id"])
+
+
 def _delete(data_dir: str, output: Folder, doomed: Column, doomed_orphan: Column) -> DataFrame:
-    submission_table, event_table = Table(output / "submissions"), Table(output / "submission_events")
+    submission_table, event_table = _tables(output)
     submissions = submission_table.read(without_copies(read_table(output.spark, data_dir, "submissions")))
     events = event_table.read(read_table(output.spark, data_dir, "submission_events").dropDuplicates(["event_id"]))
 
-    judged = lookup(events, submissions.select("submission_id", doomed.alias("doomed")), "submission_id")
+    submissions = submissions.withColumn("doomed", doomed)
+    events = lookup(events, submissions.select("submission_id", "doomed"), "submission_id").select(
+        *events.columns, F.coalesce("doomed", doomed_orphan).alias("doomed")
+    )
     # Events go first. After a stop in between, the remaining submissions still tell a rerun what to delete;
     # in the opposite order, their events would pass for orphans.
-    kept_events = event_table.replace(judged.where(~F.coalesce("doomed", doomed_orphan)).select(events.columns))
-    kept_submissions = submission_table.replace(submissions.where(~doomed))
-    return _tally("submissions", "received_at", submissions, kept_submissions).unionByName(
-        _tally("submission_events", "event_at", events, kept_events)
-    )
-
-
-def _tally(table_name: str, time: str, before: DataFrame, after: DataFrame) -> DataFrame:
-    log_date, kept = F.col(time).cast("date").alias("log_date"), F.col("kept")
-    return (
-        before.select(log_date, F.lit(False).alias("kept"))
-        .unionByName(after.select(log_date, F.lit(True).alias("kept")))
-        .groupBy(F.lit(table_name).alias("table_name"), "log_date")
-        .agg((F.count_if(~kept) - F.count_if(kept)).alias("n_deleted"), F.count_if(kept).alias("n_kept"))
-    )
+    event_counts = _remove(event_table, events, "submission_events", "event_at")
+    return _remove(submission_table, submissions, "submissions", "received_at").unionByName(event_counts)
+
+
+def _remove(table: Table, rows: DataFrame, table_name: str, time: str) -> DataFrame:
+    """Take the `doomed` ones among a table's rows out of it, and count both kinds per day."""
+    doomed = F.col("doomed")
+    if table.exists():
+        table.delete_keys(checkpoint(rows.where(doomed).select(*table.keys)))
+    else:
+        table.replace(rows.where(~doomed).drop("doomed"))
+    days = rows.groupBy(F.lit(table_name).alias("table_name"), F.col(time).cast("date").alias("log_date"))
+    return days.agg(F.count_if(doomed).alias("n_deleted"), F.count_if(~doomed).alias("n_kept"))

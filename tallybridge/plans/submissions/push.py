@@ -1,4 +1,4 @@
-"""Pushing value sets to the target and turning its answers into delivery events."""
+"""The delivery loop: taking submissions in, sending what is queued, logging the replies, and sending again."""
 
 from collections.abc import Mapping
 from datetime import datetime
@@ -7,41 +7,66 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
-from tallybridge.functions.dates import instant
-from tallybridge.functions.ids import own_event_id
+from tallybridge.operators.expand import compute_once
 from tallybridge.plans.mappings.lookups import Scheme, value_key_lookup
-from tallybridge.plans.submissions.intake import SUBMISSION_KEY
-from tallybridge.plans.submissions.requests import HEADER, valid_requests
-from tallybridge.plans.submissions.retries import MAX_RETRIES
+from tallybridge.plans.submissions.delivery_log import DeliveryLog
+from tallybridge.plans.submissions.intake import submission_intake
+from tallybridge.plans.submissions.log import EVENT_ORDER
+from tallybridge.plans.submissions.requests import HEADER, check_requests, queued
+from tallybridge.plans.submissions.retries import MAX_RETRIES, requeue_entries, requeue_logged
 from tallybridge.plans.submissions.value_sets import set_payload, value_sets
-from tallybridge.sending.courier import N_SENDERS, Courier
+from tallybridge.sending.courier import N_SENDERS, Courier, verdict
 from tallybridge.sending.targets import DropFolderTarget, HttpTarget
 from tallybridge.settings import RUN_TIME
-from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import checkpoint, output_folder
-from tallybridge.storage.ledgers import append_new
+from tallybridge.sources.tables import read_landed, read_table
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
 
+# What identifies one send. A courier for the worker has these keys, and makes one attempt at each.
+TASK_KEY = ["submission_id", "send_no"]
 
-def result_events(attempts: DataFrame, run_time: datetime) -> DataFrame:
-    """Attempts as 'result' events of the delivery log.
 
-    The status is 'failed' if the set did not get through, else the target's own, or 'success' if it gave none.
+def send_queued(log: DeliveryLog, keys: DataFrame, courier: Courier, run_time: datetime) -> None:
+    """The worker: send the stored request of each open task as a value set, and log the results.
+
+    `keys` comes from `value_key_lookup`. The sets of one report go out in the order in which they were received.
     """
-    reply_status = variants.string(variants.parse(F.col("response")), "status")
-    return attempts.select(
-        own_event_id(F.lit("result"), F.col("submission_id"), F.col("attempt_no")).alias("event_id"),
+    tasks = checkpoint(log.open_tasks())
+    if tasks.isEmpty():
+        return
+    requests = queued(check_requests(log.requests().join(tasks, "submission_id", "left_semi")))
+    sets = checkpoint(value_sets(requests, keys, run_time.date())).withColumn("n_values", F.size("data_values"))
+    due = tasks.join(sets, "submission_id")
+    attempts = courier.deliver(due.withColumn("payload", set_payload()), lane=list(HEADER), order=["received_at"])
+    log.record_results(due.join(attempts, TASK_KEY), run_time)
+
+
+def run_cycle(
+    data_dir: str, output: Folder, courier: Courier, scheme: Scheme = "code", run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """`deliver_submissions` with any courier."""
+    spark, log = output.spark, DeliveryLog(output)
+    keys = value_key_lookup(read_table(spark, data_dir, "code_mappings"), scheme)
+    submission_intake(spark, data_dir, output.path)
+    send_queued(log, keys, courier, run_time)
+    entries = requeue_entries(read_landed(spark, data_dir, "requeue"))
+    requeue_logged(log, entries, read_table(spark, data_dir, "submission_events"), run_time)
+    send_queued(log, keys, courier, run_time)
+
+    judged = compute_once(log.events(), verdict=verdict(F.col("http_status"), variants.try_parse(F.col("response"))))
+    result = F.when(F.col("kind") == "result", F.struct(*EVENT_ORDER, "n_values", "verdict", "status"))
+    retry_count = F.count_if(F.col("kind") == "retry").cast("int").alias("retry_count")
+    summed = judged.groupBy("submission_id").agg(retry_count, F.min(result).alias("first"), F.max(result).alias("last"))
+    return summed.selectExpr(
         "submission_id",
-        instant(run_time).alias("event_at"),
-        F.lit("result").alias("kind"),
-        F.coalesce(F.when(F.col("error") != "refused", "failed"), reply_status, F.lit("success")).alias("status"),
-        F.lit(None).cast("string").alias("task_id"),
-        "http_status",
-        "response",
-        F.col("error").alias("errors"),
+        "last.n_values",
+        "retry_count",
+        "first.verdict AS first_verdict",
+        "last.verdict AS last_verdict",
+        "last.status",
     )
 
 
-def submission_push(
+def deliver_submissions(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
@@ -52,18 +77,46 @@ def submission_push(
     n_senders: int = N_SENDERS,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Push each valid submission's value set, log the results in `result_events`, and return the outcomes.
+    """Take the submissions in, send the queued ones, apply operators' requeue requests, and send again.
 
-    Sets are posted to `url` or, without one, left in `pushed_sets`. Those of one report go out in the
-    order in which they were received. Each rerun tries the failed ones again, three times at most.
+    `output_dir` is the delivery log. Nothing is retried unasked, and a rerun repeats no send and no requeue.
+    Returns each logged submission's number of values and of resends, its first and last verdict, and its status.
     """
-    requests = valid_requests(read_table(spark, data_dir, "submissions"))
-    sets = value_sets(requests, value_key_lookup(read_table(spark, data_dir, "code_mappings"), scheme), run_time.date())
+    output = output_folder(spark, output_dir)
+    return run_cycle(data_dir, output, _courier(output, url, headers, n_senders), scheme, run_time)
+
+
+def submission_push(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    url: str | None = None,
+    headers: Mapping[str, str] | None = None,
+    scheme: Scheme = "code",
+    n_senders: int = N_SENDERS,
+    max_retries: int = MAX_RETRIES,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Take the submissions in, queue the failed ones again, push all that is queued, and return the outcomes.
 
+    `output_dir` is the delivery log. Sets are posted to `url` or, without one, left in `pushed_sets`.
+    Each run retries a failed submission once, until it has had `max_retries`.
+    """
     output = output_folder(spark, output_dir)
+    log = DeliveryLog(output)
+    keys = value_key_lookup(read_table(spark, data_dir, "code_mappings"), scheme)
+    if log.exists():
+        log.retry_failed(max_retries, run_time)
+    submission_intake(spark, data_dir, output.path)
+    send_queued(log, keys, _courier(output, url, headers, n_senders), run_time)
+
+    error = F.max_by("errors", F.struct(*EVENT_ORDER))
+    outcome = F.when(error.isNull(), "delivered").otherwise("failed")
+    results = log.events().where(F.col("kind") == "result").groupBy("submission_id")
+    return results.agg(outcome.alias("outcome"), F.count("*").alias("n_attempts"), error.alias("error"))
+
+
+def _courier(output: Folder, url: str | None, headers: Mapping[str, str] | None, n_senders: int) -> Courier:
     target = HttpTarget(url, headers or {}) if url else DropFolderTarget((output / "pushed_sets").uri(), ["dataValues"])
-    courier = Courier(target, output / "push_attempts", SUBMISSION_KEY, n_senders, max_attempts=1 + MAX_RETRIES)
-    payloads = checkpoint(sets).withColumn("payload", set_payload())
-    attempts = courier.deliver(payloads, lane=list(HEADER), order=["received_at"])
-    append_new(result_events(attempts, run_time), output / "result_events", ["submission_id", "event_id"])
-    return courier.standing(attempts)
+    return Courier(target, output / "push_attempts", TASK_KEY, n_senders, max_attempts=1)

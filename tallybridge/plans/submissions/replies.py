@@ -31,9 +31,9 @@ IMPORT_REPLY = Record(
 )
 
 
-def read_results(spark: SparkSession, data_dir: str, *, spread: bool = False) -> DataFrame:
+def read_results(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that record the result of a push, redelivered copies included."""
-    return read_table(spark, data_dir, "submission_events", spread=spread).where(F.col("kind") == "result")
+    return read_table(spark, data_dir, "submission_events").where(F.col("kind") == "result")
 
 
 def push_acceptance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def import_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_response_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check the target's import replies against their schema, one row per fault."""
-    answered = read_results(spark, data_dir, spread=True).where(F.col("response") != "")
+    answered = read_results(spark, data_dir).where(F.col("response") != "")
     faults = unnest_faults(answered, "event_id", "response", IMPORT_REPLY)
     return faults.select("event_id", dotted(F.col("path"), "response").alias("location"), "problem").distinct()
 
@@ -129,7 +129,7 @@ def _last_counts(results: DataFrame) -> DataFrame:
 
 def _read_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Results with their parsed `reply`. Callers drop copies after narrowing the rows, so replies are not shuffled."""
-    return with_json(read_results(spark, data_dir, spread=True), "response", "reply")
+    return with_json(read_results(spark, data_dir), "response", "reply")
 
 
 def _import_count(name: str) -> Column:

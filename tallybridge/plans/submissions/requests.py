@@ -8,7 +8,7 @@ from tallybridge.functions.ids import NEW_UID_PATTERN
 from tallybridge.functions.json_text import record
 from tallybridge.functions.periods import PERIOD_PATTERN
 from tallybridge.functions.text import matches
-from tallybridge.operators.expand import compute_once, with_json
+from tallybridge.operators.expand import compute_once
 
 QUEUED = "queued"
 
@@ -28,22 +28,27 @@ def check_requests(submissions: DataFrame) -> DataFrame:
 
     Adds `status` ('queued', 'invalid_json' or 'schema_error') and `errors`, an array of `field` and
     `problem`. Queued rows also get `org_unit`, `period`, `data_set` and the map of variants `data_values`.
+    No sender can stop the intake: a body that exceeds the parser's limits is rejected as 'too_large'.
     """
     document = F.col("document")
     problems = _problems(document)
-    checked = compute_once(with_json(submissions, "body"), problems=record(**problems))
+    parsed = compute_once(submissions, text=variants.keeping_digits(F.col("body")))
+    parsed = compute_once(parsed, document=variants.try_parse(F.col("text")))
+    is_too_large = document.isNull() & variants.exceeds_limits(F.col("text"))
+    checked = compute_once(parsed, problems=record(**problems), is_too_large=is_too_large)
     found = {field: F.col("problems")[field] for field in problems}
 
     is_object = variants.is_object(document)
     is_valid = F.coalesce(*found.values()).isNull()
-    status = F.when(is_valid, QUEUED).when(is_object, "schema_error").otherwise("invalid_json")
+    status = F.when(is_valid, QUEUED).when(is_object, "schema_error")
+    too_large = F.when(F.col("is_too_large"), "too_large")
     by_field = F.array(*(record(field=F.lit(field), problem=problem) for field, problem in found.items()))
     errors = F.when(is_object, F.filter(by_field, lambda error: error["problem"].isNotNull())).otherwise(
-        F.array(record(field=F.lit("body"), problem=F.lit("not_object")))
+        F.array(record(field=F.lit("body"), problem=too_large.otherwise("not_object")))
     )
     return checked.select(
         *submissions.columns,
-        status.alias("status"),
+        F.coalesce(status, too_large, F.lit("invalid_json")).alias("status"),
         errors.alias("errors"),
         *(F.when(is_valid, variants.string(document, key)).alias(name) for name, key in HEADER.items()),
         F.when(is_valid, variants.members(document, "dataValues")).alias("data_values"),

@@ -13,11 +13,13 @@ from tallybridge.functions.text import first_non_empty
 from tallybridge.operators.expand import compute_once, unnest, with_json
 from tallybridge.operators.keyed import last_per_key, lookup
 from tallybridge.operators.numbering import number_rows
+from tallybridge.plans.submissions.delivery_log import DeliveryLog
 from tallybridge.plans.submissions.log import EVENT_ORDER
 from tallybridge.plans.submissions.requests import without_copies
+from tallybridge.session import configure
 from tallybridge.settings import RUN_TIME
 from tallybridge.sources.tables import read_landed, read_table, shaped_like
-from tallybridge.storage.folders import checkpoint, output_folder
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
 from tallybridge.storage.ledgers import append_new
 
 MAX_RETRIES = 3
@@ -93,12 +95,34 @@ def retry_events(resolved: DataFrame, run_time: datetime) -> DataFrame:
     )
 
 
+def requeue_logged(log: DeliveryLog, entries: DataFrame, earlier_events: DataFrame, run_time: datetime) -> None:
+    """For each batch entry, queue again every logged submission that has had its task id, here or earlier."""
+    tasks = log.events().select("task_id", "submission_id").union(earlier_events.select("task_id", "submission_id"))
+    named = lookup(entries.select("file_id", "entry_no", "task_id"), tasks.distinct(), "task_id", "inner")
+    log.requeue(named, ["file_id", "entry_no"], run_time)
+
+
+def requeue_task(spark: SparkSession, log_dir: str, *, task: str, run_time: datetime = RUN_TIME) -> DataFrame:
+    """Queue the submission of one task of a delivery log again, and return its new task id or 'not_found'.
+
+    Asking twice gives the same new task. To send once more, requeue that one.
+    """
+    log = DeliveryLog(Folder(configure(spark), log_dir))
+    owners = log.events().where(F.col("task_id") == task).select("task_id", "submission_id").distinct()
+    asked = spark.range(1, numPartitions=1).select(F.lit(task).alias("task_id"))
+    served = log.requeue(owners, ["task_id"], run_time)
+    if served.isEmpty():
+        return shaped_like(asked, served).withColumn("outcome", F.lit("not_found"))
+    return served.withColumn("outcome", F.lit("requeued"))
+
+
 def submission_requeue_batches(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, run_time: datetime = RUN_TIME
 ) -> DataFrame:
     """Requeue the tasks that operators' batch requests name, and report per batch which were not found.
 
-    The new events are appended to `retry_events`; processing a batch again adds none.
+    The new events are appended to `retry_events`. If `output_dir` is a delivery log, its submissions are
+    queued again there, for the next push to send. Processing a batch again adds nothing.
     """
     events = read_table(spark, data_dir, "submission_events")
     entries = checkpoint(requeue_entries(read_landed(spark, data_dir, "requeue")))
@@ -108,8 +132,10 @@ def submission_requeue_batches(
     owners = named.groupBy("task_id").agg(F.max("submission_id").alias("submission_id"))
     resolved = lookup(entries, owners, "task_id")
 
-    new_events = shaped_like(retry_events(resolved, run_time), events)
-    append_new(new_events, output_folder(spark, output_dir) / "retry_events", ["task_id"])
+    output = output_folder(spark, output_dir)
+    append_new(shaped_like(retry_events(resolved, run_time), events), output / "retry_events", ["task_id"])
+    if (log := DeliveryLog(output)).exists():
+        requeue_logged(log, entries, named, run_time)
 
     not_found = F.col("submission_id").isNull()
     failures = collect_in_order(F.when(not_found, F.col("task_id")), "entry_no")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
+from tallybridge.functions.dates import epoch_micros
 from tallybridge.functions.json_text import record, render
 from tallybridge.functions.text import or_empty
 from tallybridge.operators.keyed import lookup
@@ -14,9 +15,9 @@ from tallybridge.plans.submissions.intake import SUBMISSION_KEY
 from tallybridge.plans.submissions.requests import HEADER, valid_requests
 from tallybridge.settings import RUN_TIME
 from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import checkpoint, output_folder
-from tallybridge.storage.ledgers import append_new
-from tallybridge.storage.outboxes import post_payloads
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
+from tallybridge.storage.ledgers import appending, range_of, read_ledger
+from tallybridge.storage.outboxes import post_payloads, route, unposted
 
 _SET_COLUMNS = ["submission_id", "received_at", *HEADER]
 
@@ -60,8 +61,10 @@ def set_payload() -> Column:
 
 
 def set_payloads(sets: DataFrame) -> DataFrame:
-    """Each value set's `payload`, with its size `n_values`."""
-    return sets.select("submission_id", F.size("data_values").alias("n_values"), set_payload().alias("payload"))
+    """Each value set's `payload`, with its size `n_values` and a `route` that keeps a report's sets in order."""
+    via = route(lane=list(HEADER), order=[epoch_micros(F.col("received_at")), "submission_id"])
+    n_values = F.size("data_values").alias("n_values")
+    return sets.select("submission_id", n_values, via.alias("route"), set_payload().alias("payload"))
 
 
 def submission_value_sets(
@@ -80,10 +83,7 @@ def submission_value_sets(
     keys = value_key_lookup(read_table(spark, data_dir, "code_mappings"), scheme)
     sets = checkpoint(value_sets(requests, keys, run_time.date()))
 
-    output = output_folder(spark, output_dir)
-    # Posting from the log keeps the two equal even if mappings change between a crash and the restart.
-    logged = append_new(set_payloads(sets), output / "payload_log", SUBMISSION_KEY)
-    post_payloads(logged, output / "outbox", SUBMISSION_KEY)
+    _log_and_post(sets, output_folder(spark, output_dir))
     return sets.select("*", F.inline_outer("data_values")).select(
         "submission_id", "code", *HEADER, "complete_date", "data_element", "category_option_combo", "value"
     )
@@ -96,3 +96,15 @@ def submission_values_by_uid(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.where(F.col("mapping_id").isNotNull()).select(
         "submission_id", "data_element", "org_unit", "period", "mapping_id", "category_option_combo", "value"
     )
+
+
+def _log_and_post(sets: DataFrame, output: Folder) -> None:
+    """Render, log and post the sets that the outbox lacks. The log is read only within the range of their ids."""
+    log, outbox = output / "payload_log", output / "outbox"
+    sets = unposted(sets, outbox, SUBMISSION_KEY)
+    within = range_of(sets, "submission_id") if log.exists() else F.lit(True)
+    unlogged = sets.join(read_ledger(log, "submission_id bigint").where(within), SUBMISSION_KEY, "left_anti")
+    appending(payloads := set_payloads(unlogged)).parquet(log.path)
+    # Posting from the log keeps the two equal even if mappings change between a crash and the restart.
+    logged = read_ledger(log, payloads.schema).where(within)
+    post_payloads(logged, outbox, SUBMISSION_KEY, via=F.col("route"))

@@ -23,7 +23,7 @@ _FIELD_SETTINGS = f"""array<struct<
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projects, with the free-form `investment_stats` parsed so that paths can lead into it."""
-    parsed = with_json(read_table(spark, data_dir, "projects", spread=True), "investment_stats")
+    parsed = with_json(read_table(spark, data_dir, "projects"), "investment_stats")
     return parsed.drop("investment_stats").withColumnRenamed("document", "investment_stats")
 
 

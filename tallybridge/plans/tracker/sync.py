@@ -17,7 +17,7 @@ from tallybridge.plans.tracker.rules import entity_sections
 from tallybridge.plans.tracker.validation import entity_errors
 from tallybridge.settings import PROJECT_PROGRAM, RUN_TIME, SYNC_INSTANCE
 from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import checkpoint, output_folder
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
 from tallybridge.storage.outboxes import post_changes, post_payloads
 from tallybridge.storage.quarantine import quarantine_rows
 
@@ -80,6 +80,28 @@ def update_payload(program: Program) -> Column:
     return render(record(trackedEntity=F.col("entity_uid"), **_entity_fields(program)))
 
 
+def listed_entries(entries: Column) -> Column:
+    """Attributes or event values as 'uid=value', joined by ';'."""
+    return F.array_join(F.transform(entries, lambda entry: F.concat_ws("=", entry["uid"], entry["value"])), ";")
+
+
+def sync_projects(
+    data_dir: str, output: Folder, program_uid: str, instance: str, limit: int | None, run_time: datetime
+) -> DataFrame:
+    """Do the work of `project_sync`, and return each project's drafted entity with its `outcome` and `errors`."""
+    spark, outcome = output.spark, F.col("outcome")
+    program, drafts = _read_drafts(spark, data_dir, program_uid, instance, limit)
+    program.require_fillable()
+    matched = checkpoint(match_entities(drafts, read_table(spark, data_dir, "tracked_entities"), program))
+    judged = checkpoint(_with_errors(matched, read_table(spark, data_dir, "tracker_programs")))
+
+    creates, updates = judged.where(outcome == "create"), judged.where(outcome == "update")
+    post_payloads(creates, output / "creates", ["project_id"], payload=creation_payload(program, run_time))
+    post_changes(updates.withColumn("payload", update_payload(program)), output / "updates", ["project_id"])
+    quarantine_rows(judged, output, "project_id", ["project_id", *IDENTITY, "errors"])
+    return judged
+
+
 def project_entity_match(
     spark: SparkSession, data_dir: str, *, program_uid: str = PROJECT_PROGRAM, instance: str = SYNC_INSTANCE
 ) -> DataFrame:
@@ -107,13 +129,12 @@ def project_tracker_payloads(
     payloads = usable.withColumn("payload", creation_payload(program, run_time))
     post_payloads(payloads, output_folder(spark, output_dir) / "tracker_payloads", ["project_id"])
 
-    assignments = F.transform("entries", lambda entry: F.concat_ws("=", entry["uid"], entry["value"]))
     return entity_sections(usable, "project_id", "org_unit").select(
         "project_id",
         "stage_uid",
         "org_unit",
         F.size("entries").alias("n_values"),
-        F.array_join(assignments, ";").alias("entries"),
+        listed_entries(F.col("entries")).alias("entries"),
     )
 
 
@@ -152,18 +173,8 @@ def project_sync(
     New entities are validated first; invalid and skipped projects go to `quarantine`. A project is
     created once, and updated whenever its attributes change. `limit` tries out the first projects only.
     """
-    program, drafts = _read_drafts(spark, data_dir, program_uid, instance, limit)
-    program.require_fillable()
-    matched = checkpoint(match_entities(drafts, read_table(spark, data_dir, "tracked_entities"), program))
-    judged = _with_errors(matched, read_table(spark, data_dir, "tracker_programs"))
-
-    output, outcome = output_folder(spark, output_dir), F.col("outcome")
-    creates = judged.where(outcome == "create").withColumn("payload", creation_payload(program, run_time))
-    updates = matched.where(outcome == "update").withColumn("payload", update_payload(program))
-    post_payloads(creates, output / "creates", ["project_id"])
-    post_changes(updates, output / "updates", ["project_id"])
-    quarantine_rows(judged, output, "project_id", ["project_id", *IDENTITY, "errors"])
-
+    judged = sync_projects(data_dir, output_folder(spark, output_dir), program_uid, instance, limit, run_time)
+    outcome = F.col("outcome")
     has_payload = outcome.isin("create", "update", "invalid")
     return judged.select(
         "project_id",
@@ -194,7 +205,7 @@ def _with_errors(matched: DataFrame, programs: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("error_key", "message"))).alias("errors"))
     )
     invalid = F.when(F.col("errors").isNotNull(), "invalid")
-    judged = matched.join(checkpoint(errors), "project_id", "left")
+    judged = matched.join(errors, "project_id", "left")
     return judged.withColumns({name: F.coalesce(invalid, name) for name in ("outcome", "reason")})
 
 

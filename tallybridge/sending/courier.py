@@ -4,6 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
 from tallybridge.sending import targets
-from tallybridge.storage.folders import Folder, fresh_folder
+from tallybridge.storage.folders import Folder, stage
 from tallybridge.storage.ledgers import appending, read_ledger
 
 # Tasks get the senders' code with their closure, so executors need not have this package installed.
@@ -41,6 +42,9 @@ class Courier:
     The work goes out in waves of about `wave_size` payloads, each in `n_senders` tasks that send one
     at a time. A wave's answers are stored before the next starts, so a crash repeats one wave at most.
     Speculative execution must be off, or it would add senders.
+
+    An import answers with a JSON report, so any other reply, such as a login page, is a failure.
+    For an endpoint that answers by its HTTP status alone, `expects_report` must be off.
     """
 
     target: targets.Target
@@ -49,6 +53,7 @@ class Courier:
     n_senders: int = N_SENDERS
     wave_size: int = 500_000
     max_attempts: float = math.inf
+    expects_report: bool = True
 
     def deliver(self, payloads: DataFrame, *, lane: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
         """Send each `payload` that has not arrived yet once, and return all attempts ever made.
@@ -63,14 +68,14 @@ class Courier:
             payloads.join(self.standing(read_ledger(self.attempts, schema)), list(self.keys), "left")
             .where(~F.col("outcome").eqNullSafe("delivered") & (n_attempts < self.max_attempts))
             .withColumns({"attempt_no": (n_attempts + 1).cast("int"), "lane": F.xxhash64(*(lane or self.keys))})
-            .select(*order, *self.keys, "attempt_no", "lane", "payload")
+            .select(*dict.fromkeys([*order, *self.keys]), "attempt_no", "lane", "payload")
         )
         for wave in self._waves(pending):
             queued = wave.repartition(self.n_senders, "lane").sortWithinPartitions(*order, *self.keys)
             answered = queued.select(*self.keys, "attempt_no", "payload").mapInArrow(
                 partial(targets.send_batches, self.target), schema
             )
-            appending(answered.withColumn("error", _error())).parquet(self.attempts.path)
+            appending(answered.withColumn("error", self._error())).parquet(self.attempts.path)
         return read_ledger(self.attempts, schema)
 
     def standing(self, attempts: DataFrame) -> DataFrame:
@@ -83,18 +88,13 @@ class Courier:
         )
 
     def _waves(self, pending: DataFrame) -> list[DataFrame]:
-        """Stage the payloads in one folder per wave, so that each wave reads only its own."""
-        spark = pending.sparkSession
-        n_waves = math.ceil(pending.count() / self.wave_size)
-        if n_waves <= 1:
-            return [pending] * n_waves
-        planned = pending.withColumn("wave", F.pmod("lane", F.lit(n_waves)))
-        folder = fresh_folder(spark)
-        planned.hint("rebalance", "wave").write.partitionBy("wave").parquet(folder.path)
-        staged = spark.read.schema(planned.schema).parquet(folder.path)
-        return [staged.where(F.col("wave") == wave) for wave in range(n_waves)]
-
-
-def _error() -> Column:
-    found = verdict(F.col("http_status"), variants.parse(F.col("response")))
-    return F.coalesce("error", F.when(found.isin("http_error", "refused"), found))
+        """Stage the payloads in ranges of lanes, so that by Parquet's statistics each wave reads only its own."""
+        staged = stage(pending.repartitionByRange("lane").sortWithinPartitions("lane"))
+        n_waves = math.ceil(staged.count() / self.wave_size)
+        firsts = [2**64 * wave // n_waves - 2**63 for wave in range(n_waves)]
+        return [staged.where(F.col("lane").between(first, stop - 1)) for first, stop in pairwise([*firsts, 2**63])]
+
+    def _error(self) -> Column:
+        found = verdict(F.col("http_status"), variants.try_parse(F.col("response")))
+        failures = ["http_error", "refused", *(["unreadable"] if self.expects_report else [])]
+        return F.coalesce("error", F.when(found.isin(failures), found))

@@ -6,23 +6,26 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions.json_text import render
 from tallybridge.sending.courier import N_SENDERS, Courier
 from tallybridge.sending.targets import HttpTarget
 from tallybridge.session import configure
-from tallybridge.storage.folders import Folder
-from tallybridge.storage.outboxes import read_payloads
+from tallybridge.storage.folders import Folder, stage
+from tallybridge.storage.outboxes import read_payload_ledger, read_payloads
 
 
 def forward(payloads: DataFrame, courier: Courier) -> DataFrame:
-    """Deliver rows of `key` and `payload`, and return their standing. The versions of one key go oldest first."""
-    versioned = payloads.withColumns(
-        {
-            "subject": F.substring_index("key", ',"version":', 1),
-            "version": F.get_json_object("key", "$.version").cast("int"),
-        }
-    )
-    return courier.standing(courier.deliver(versioned, lane=["subject"], order=["version"]))
+    """Deliver rows as `read_payloads` gives them, each by its route, and return their standing.
+
+    If a payload of one step fails, the later steps are left 'waiting'. Payloads without a lane go in any order.
+    """
+    routed = payloads.fillna({"step": 0}).withColumn("subject", F.coalesce("lane", F.xxhash64("key")))
+    keys = stage(routed.select("key", "step"))
+    for step in sorted(row.step for row in keys.select("step").distinct().collect()) or [0]:
+        attempts = courier.deliver(routed.where(F.col("step") == step), lane=["subject"], order=["order"])
+        standing = keys.join(courier.standing(attempts), "key", "left").fillna({"outcome": "waiting", "n_attempts": 0})
+        if not standing.where((F.col("step") == step) & (F.col("outcome") != "delivered")).isEmpty():
+            break
+    return standing.drop("step")
 
 
 def send_outbox(
@@ -36,7 +39,7 @@ def send_outbox(
     layout: Literal["json", "parquet"] = "json",
     n_senders: int = N_SENDERS,
 ) -> DataFrame:
-    """Send the payloads of any job's outbox to `url`, and return each one's outcome.
+    """Send the payloads of any job's outbox to `url` in the order that it asks for, and return each one's outcome.
 
     `url` may name a member of the payload, as in .../entities/{trackedEntity}. The layout 'parquet' is that
     of the intake stream's `payloads`. Answers are recorded in `attempts_dir`, so a rerun sends only
@@ -45,7 +48,6 @@ def send_outbox(
     if layout == "json":
         payloads = read_payloads(Folder(spark, outbox_dir))
     else:
-        ledger = spark.read.parquet(outbox_dir)
-        payloads = ledger.select(render(F.struct(ledger.columns[0])).alias("key"), "payload")
+        payloads = read_payload_ledger(Folder(spark, outbox_dir))
     attempts = Folder(configure(spark), attempts_dir)
     return forward(payloads, Courier(HttpTarget(url, headers or {}, method=method), attempts, ["key"], n_senders))

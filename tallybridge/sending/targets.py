@@ -53,18 +53,22 @@ class HttpTarget:
         return nullcontext(self._send)
 
     def _send(self, payload: str) -> Answer:
-        url = re.sub(r"\{(\w+)\}", lambda name: quote(str(json.loads(payload)[name[1]]), safe=""), self.url)
-        if self.as_query:
-            request = Request(f"{url}?{urlencode(json.loads(payload))}", None, dict(self.headers), method=self.method)
-        else:
-            headers = {"Content-Type": "application/json", **self.headers}
-            request = Request(url, payload.encode(), headers, method=self.method)
+        try:
+            request = self._request(payload)
+        except (LookupError, TypeError, ValueError) as error:
+            return Answer(error=f"cannot build the request: {error!r}")
         try:
             with self._open(request) as reply:
                 return Answer(reply.status, reply.read().decode(errors="replace"))
-        except (OSError, HTTPException) as error:
+        except (OSError, HTTPException, ValueError) as error:
             return Answer(error=str(error) or type(error).__name__)
 
+    def _request(self, payload: str) -> Request:
+        url = re.sub(r"\{(\w+)\}", lambda name: quote(str(json.loads(payload)[name[1]]), safe=""), self.url)
+        if self.as_query:
+            return Request(f"{url}?{urlencode(json.loads(payload))}", None, dict(self.headers), method=self.method)
+        return Request(url, payload.encode(), {"Content-Type": "application/json", **self.headers}, method=self.method)
+
     def _open(self, request: Request):
         try:
             return urlopen(request, timeout=self.timeout_seconds)

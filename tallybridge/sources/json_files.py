@@ -1,4 +1,7 @@
-"""Landed JSON files that hold records: plain lists, and snapshots, which are saved replies of the budget system."""
+"""Landed JSON files that hold records: plain lists, and snapshots, which are saved replies of the budget system.
+
+A file is cut into its records before these are parsed, so its size does not decide whether it can be read.
+"""
 
 from collections.abc import Collection
 
@@ -6,6 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
+from tallybridge.functions.expressions import is_true
+from tallybridge.functions.json_source import record_list
 from tallybridge.operators.expand import compute_once, unnest, with_json
 from tallybridge.sources.tables import read_landed
 
@@ -17,25 +22,26 @@ def read_snapshots(spark: SparkSession, data_dir: str, operations: Collection[st
 
 
 def open_snapshots(files: DataFrame) -> DataFrame:
-    """Add `records`, an array of variants, and `reason`, which says why a file has none.
+    """Add `records`, an array of JSON texts, and `reason`, which says why a file has none.
 
     Some writers keep the reply's `data` envelope and others save what is inside it. Both are read.
     """
-
-    def records_in(envelope: str) -> Column:
-        return variants.elements(F.try_element_at(variants.members(F.col("document"), envelope), F.col("operation")))
-
-    return _with_records(with_json(files, "content"), F.coalesce(records_in("data"), records_in("")))
+    return _with_records(files, record_list(F.col("content"), F.col("operation")))
 
 
 def open_lists(files: DataFrame) -> DataFrame:
     """Add `records` and `reason` to files whose whole content is a JSON array."""
-    return _with_records(with_json(files, "content"), variants.elements(F.col("document")))
+    return _with_records(files, record_list(F.col("content")))
+
+
+def each_record_text(opened: DataFrame) -> DataFrame:
+    """One row per `record_text` of opened files, numbered by `record_no`."""
+    return unnest(opened, F.col("records"), "record_no", "record_text").drop("records", "content", "reason")
 
 
 def each_record(opened: DataFrame) -> DataFrame:
-    """One row per `record` of opened files, numbered by `record_no`."""
-    return unnest(opened, F.col("records"), "record_no", "record").drop("records", "content", "reason")
+    """`each_record_text`, with the parsed `record`."""
+    return with_json(each_record_text(opened), "record_text", "record")
 
 
 def requested_year() -> Column:
@@ -43,7 +49,7 @@ def requested_year() -> Column:
     return variants.string(variants.parse(F.col("variables")), "fiscalYear")
 
 
-def _with_records(parsed: DataFrame, records: Column) -> DataFrame:
-    """Replace a file's parsed `document` by its `records` and the `reason` why there are none."""
-    reason = F.when(F.col("document").isNull(), "not_json").when(F.col("records").isNull(), "no_record_list")
-    return compute_once(parsed, records=records).withColumn("reason", reason).drop("document")
+def _with_records(files: DataFrame, found: Column) -> DataFrame:
+    records = F.col("found.records")
+    reason = F.when(~is_true(F.col("found.is_json")), "not_json").when(records.isNull(), "no_record_list")
+    return compute_once(files, found=found).withColumns({"records": records, "reason": reason}).drop("found")

@@ -5,11 +5,15 @@ from typing import Literal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.operators.expand import compute_once
+from tallybridge.operators.keyed import last_per_key
 from tallybridge.operators.numbering import assign_ids
+from tallybridge.sources.json_files import each_record_text, open_lists
 from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.sources.tables import shaped_like
-from tallybridge.storage.folders import Folder
+from tallybridge.storage.folders import Folder, checkpoint
 from tallybridge.storage.ledgers import append_new, appending, read_ledger
+from tallybridge.storage.tables import Table
 
 FileKind = Literal["mapping_csv", "mapping_sheet", "snapshot", "units", "servers", "requeue", "blacklist"]
 
@@ -35,28 +39,63 @@ def land_files(
     table = Folder(spark, data_dir) / "landed_files.parquet"
     landed = read_ledger(table, f"{SCHEMAS['landed_files']}, origin string")
     labels = dict(kind=kind, operation=operation, variables=variables, endpoint=endpoint, schema_tag=schema_tag)
-    files = (
-        spark.read.format("binaryFile")
-        .load(files_dir)
-        .selectExpr(
-            "path AS origin",
-            "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modificationTime) AS landed_at",
-            # Spreadsheet programs start their exports with a byte order mark.
-            r"regexp_replace(try_validate_utf8(string(content)), '^\\x{FEFF}', '') AS content",
-        )
-        .withColumns({name: F.lit(value).cast("string") for name, value in labels.items()})
-    )
+    described = {name: F.lit(text).cast("string") for name, text in labels.items()}
+    files = _read_files(spark, files_dir).withColumns(described)
     new_files = assign_ids(files.join(landed, _ORIGIN, "left_anti"), ["landed_at", "origin"], landed, "file_id")
     appending(shaped_like(new_files, landed)).parquet(table.path)
     return new_files.select("file_id", "origin")
 
 
 def land_projects(spark: SparkSession, files_dir: str, data_dir: str) -> DataFrame:
-    """Add the projects in JSON files, each an array of documents, to `projects`, and return all their ids.
+    """Upsert the projects in new JSON files, each an array of documents, into the table `projects`.
 
-    Documents have the fields of the table, with `investment_stats` as any JSON value. A project that
-    is there already is left as it is, so each full export goes to a data folder of its own.
+    Documents have the fields of the table, with `investment_stats` as any JSON value. Of several for one project,
+    the latest file wins, and in it the last one. Unreadable files, and documents that do not fit or have no id, go to
+    `project_quarantine`. Returns each landed project's `action`: 'created', 'updated' or 'kept'.
     """
-    documents = spark.read.schema(SCHEMAS["projects"]).json(files_dir, multiLine=True, mode="FAILFAST")
-    identified = documents.dropna(subset="project_id").dropDuplicates(["project_id"])
-    return append_new(identified, Folder(spark, data_dir) / "projects.parquet", ["project_id"]).select("project_id")
+    folder = Folder(spark, data_dir)
+    table, seen = Table(folder / "projects", ["project_id"]), folder / "project_files"
+    stored = table.read(read_ledger(folder / "projects.parquet", SCHEMAS["projects"]))
+    landed = read_ledger(seen, "origin string, landed_at timestamp_ntz")
+    files = checkpoint(open_lists(_read_files(spark, files_dir).join(landed, _ORIGIN, "left_anti")))
+    documents = checkpoint(_project_documents(files))
+
+    has_reason = F.col("reason").isNotNull()
+    unreadable = files.where(has_reason).select(*_ORIGIN, F.lit(0).alias("record_no"), "content", "reason")
+    refused = documents.where(has_reason).drop("document").unionByName(unreadable)
+    append_new(refused, folder / "project_quarantine", [*_ORIGIN, "record_no"])
+
+    usable = documents.where(~has_reason).select("document.project_id", "document", *_ORIGIN, "record_no")
+    before = stored.select("project_id", F.struct("*").alias("before"))
+    action = F.when(F.col("before").isNull(), "created").when(F.col("before") == F.col("document"), "kept")
+    latest = last_per_key(usable, ["project_id"], ["landed_at", "origin", "record_no"])
+    compared = latest.join(before, "project_id", "left")
+    judged = checkpoint(compared.select("project_id", action.otherwise("updated").alias("action"), "document"))
+    table.update(judged.where(F.col("action") != "kept").select("document.*"), stored)
+    appending(files.select(_ORIGIN)).parquet(seen.path)
+    return judged.drop("document")
+
+
+def _read_files(spark: SparkSession, files_dir: str) -> DataFrame:
+    """Each file's `origin`, time `landed_at` and `content`, which is null unless it is UTF-8."""
+    return spark.read.load(files_dir, "binaryFile").selectExpr(
+        "path AS origin",
+        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modificationTime) AS landed_at",
+        # Spreadsheet programs start their exports with a byte order mark.
+        r"regexp_replace(try_validate_utf8(string(content)), '^\\x{FEFF}', '') AS content",
+    )
+
+
+def _project_documents(files: DataFrame) -> DataFrame:
+    """Each record of opened files as a `document`; with its text as `content` if there is a `reason` to refuse it."""
+    options = {"columnNameOfCorruptRecord": "misfit"}
+    parsed = F.from_json("record_text", f"{SCHEMAS['projects']}, misfit string", options)
+    is_misfit, has_no_id = F.col("parsed.misfit").isNotNull(), F.col("parsed.project_id").isNull()
+    reason = F.when(is_misfit, "bad_document").when(has_no_id, "no_id")
+    return compute_once(each_record_text(files), parsed=parsed).select(
+        *_ORIGIN,
+        "record_no",
+        F.col("parsed").dropFields("misfit").alias("document"),
+        F.when(reason.isNotNull(), F.col("record_text")).alias("content"),
+        reason.alias("reason"),
+    )

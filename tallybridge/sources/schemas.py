@@ -75,6 +75,14 @@ SCHEMAS = {
         opening_date date, deleted boolean, geometry string,
         unit_groups array<struct<uid: string, name: string>>,
         revisions array<struct<revision: int, definition: string>>""",
+    # The named levels of the hierarchy.
+    "unit_levels": "level_id bigint, uid string, name string, code string, level int",
+    # The definitions of custom attributes.
+    "unit_attributes": """
+        attribute_id bigint, uid string, code string, name string, short_name string, value_type string,
+        mandatory boolean, is_unique boolean, for_units boolean""",
+    # Tracker payloads that were posted straight to the target, with its reports.
+    "tracker_imports": "request_id bigint, sent_at timestamp_ntz, body string, response string",
     # The queue of requests passed between servers.
     "relay_requests": """
         request_id bigint, uid string, created_at timestamp_ntz, source_server string,

@@ -1,18 +1,15 @@
 """Tables that arrive as a growing folder of Parquet files, and replaying a stored table that way."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.session import configure
 from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import Folder, fresh_folder
+from tallybridge.storage.folders import fresh_folder
 
 FILES_PER_BATCH = 1000
 
 REPLAY_BATCHES = 3
-_BYTES_PER_REPLAY_FILE = 512 * 1024
 
 
 def read_stream(spark: SparkSession, inbox_dir: str, name: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
@@ -26,9 +23,7 @@ def replay_inbox(spark: SparkSession, data_dir: str, name: str) -> tuple[str, in
 
     Returns the inbox and the files per batch with which it is read in `REPLAY_BATCHES` batches.
     """
-    _, n_bytes = (Folder(spark, data_dir) / f"{name}.parquet").usage()
-    n_files = math.ceil(n_bytes / REPLAY_BATCHES / _BYTES_PER_REPLAY_FILE)
-    files_per_batch = max(min(n_files, spark.sparkContext.defaultParallelism), 1)
+    files_per_batch = spark.sparkContext.defaultParallelism
     inbox = fresh_folder(spark).path
     read_table(spark, data_dir, name).repartition(REPLAY_BATCHES * files_per_batch).write.parquet(inbox)
     return inbox, files_per_batch

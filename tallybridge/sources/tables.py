@@ -1,43 +1,51 @@
-"""The input tables: one Parquet file or folder `<name>.parquet` each, in a common data folder."""
+"""The input tables of a data folder: what a job has published there as `<name>`, or else `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallybridge.session import configure
 from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.storage.folders import Folder
+from tallybridge.storage.tables import Table
 
 # Where a record stands among all landed files; of two records, the greater is the later.
 POSITION = ["file_id", "record_no"]
 
-# A smaller table is not worth more than one task.
-_MIN_BYTES_TO_SPREAD = 512 * 1024
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read the current rows of a table, with its declared columns.
 
-def read_table(spark: SparkSession, data_dir: str, name: str, *, spread: bool = False) -> DataFrame:
-    """Read a table with its declared schema.
-
-    Jobs that do much work per row ask for `spread`. A row group is read by one task, so a table with
-    only a few is then dealt out to all cores. Any larger one is left as it is read.
+    `data_dir` may list several folders with commas between them. The first that has the table counts.
     """
-    location = Folder(spark, data_dir) / f"{name}.parquet"
-    rows = configure(spark).read.schema(SCHEMAS[name]).parquet(location.path)
-    n_cores = spark.sparkContext.defaultParallelism
-    return rows.repartition(n_cores) if spread and _idles_cores(location, n_cores) else rows
+    found = find_table(configure(spark), data_dir, name)
+    if isinstance(found, Table):
+        return found.read().select(StructType.fromDDL(SCHEMAS[name]).names)
+    return spark.read.schema(SCHEMAS[name]).parquet(found.path)
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> Table | Folder:
+    """The published table, or the plain Parquet, that `read_table` reads."""
+    for folder in (Folder(spark, path) for path in data_dir.split(",")):
+        published, plain = Table(folder / name), folder / f"{name}.parquet"
+        if published.exists():
+            return published
+        if plain.exists():
+            break
+    return plain
+
+
+def layered(output: Folder, data_dir: str) -> str:
+    """The data folders in which the tables that jobs have published in `output` come before those of `data_dir`."""
+    return f"{output.path},{data_dir}"
 
 
 def read_landed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """The landed files of one kind."""
-    return read_table(spark, data_dir, "landed_files", spread=True).where(F.col("kind") == kind)
+    return read_table(spark, data_dir, "landed_files").where(F.col("kind") == kind)
 
 
 def shaped_like(rows: DataFrame, table: DataFrame) -> DataFrame:
     """The rows with exactly the table's columns; those that they lack are null."""
     absent = (column for column in table.schema if column.name not in rows.columns)
     return rows.withColumns({column.name: F.lit(None).cast(column.dataType) for column in absent}).select(table.columns)
-
-
-def _idles_cores(location: Folder, n_cores: int) -> bool:
-    """Whether reading a table of some size would keep at most half of the cores busy."""
-    n_files, n_bytes = location.usage()
-    return n_bytes >= _MIN_BYTES_TO_SPREAD and 2 * n_files <= n_cores and 2 * location.n_row_groups() <= n_cores

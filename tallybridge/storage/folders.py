@@ -1,6 +1,6 @@
 """Folders on whatever file system the cluster uses, and the shared folder for intermediate data."""
 
-import tempfile
+import os
 import uuid
 from dataclasses import dataclass
 
@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.errors import ConfigurationError
 
+# The environment variable that stands in for `spark.checkpoint.dir` in a local session.
+LOCAL_FOLDER_VARIABLE = "TALLYBRIDGE_LOCAL_DIR"
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -29,19 +32,6 @@ class Folder:
         file_system, path = self._locate()
         return file_system.makeQualified(path).toUri().toString()
 
-    def usage(self) -> tuple[int, int]:
-        """The number of files and of bytes at this location."""
-        file_system, path = self._locate()
-        summary = file_system.getContentSummary(path)
-        return summary.getFileCount(), summary.getLength()
-
-    def n_row_groups(self) -> int:
-        """The number of row groups in the Parquet files at this location. Reads the footer of each."""
-        file_system, path = self._locate()
-        reader = getattr(self.spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        footers = reader.readAllFootersInParallel(file_system.getConf(), file_system.getFileStatus(path))
-        return sum(footers.get(index).getParquetMetadata().getBlocks().size() for index in range(footers.size()))
-
     def listing(self) -> list[tuple[str, int, int]]:
         """The name, size and modification time of this file, or of each entry of this folder."""
         file_system, path = self._locate()
@@ -66,14 +56,14 @@ class Folder:
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder named by `spark.checkpoint.dir`, which outlives any executor.
 
-    Only a local session may leave it unset, and then gets a temporary one.
+    Only a local session may leave it unset, and name a folder in TALLYBRIDGE_LOCAL_DIR instead.
     """
     context = spark.sparkContext
     path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path and context.master.split("[")[0] == "local":
+        path = os.environ.get(LOCAL_FOLDER_VARIABLE)
     if not path:
-        if not context.master.startswith("local"):
-            raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-        path = tempfile.mkdtemp(prefix="tallybridge-")
+        raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
     if not context.getCheckpointDir():
         context.setCheckpointDir(path)
     return Folder(spark, path)

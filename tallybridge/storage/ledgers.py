@@ -38,7 +38,7 @@ def append_new(rows: DataFrame, folder: Folder, keys: Sequence[str], *, within:
     return reader.parquet(folder.path)
 
 
-def read_ledger(folder: Folder, schema: str) -> DataFrame:
+def read_ledger(folder: Folder, schema: str | StructType) -> DataFrame:
     """The given columns of a Parquet folder; no rows if nothing has been written to it yet."""
     if not folder.exists():
         return no_rows(folder.spark, schema)

@@ -1,31 +1,71 @@
-"""Outboxes: ledgers of JSON lines `{<keys>, "payload": <document>}` that wait to be sent."""
+"""Outboxes: ledgers of JSON lines `{<keys>, "route": <route>, "payload": <document>}` that wait to be sent.
+
+The keys of all lines are also kept as Parquet, in the folder `<outbox>_keys`, so that posting never reads old
+payloads. The lines are the truth: if a job stops between the two, the keys are read from the lines again.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybridge.functions.json_text import render
+from tallybridge.functions.json_text import record, render
 from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import last_per_key, without_keys
-from tallybridge.storage.folders import Folder
-from tallybridge.storage.ledgers import appending
+from tallybridge.storage.folders import Folder, checkpoint
+from tallybridge.storage.ledgers import appending, no_rows, range_of
+from tallybridge.storage.tables import MAX_PENDING_UPSERTS, is_interrupted, live_versions, publish
+
+_ROUTE_MEMBER, _PAYLOAD_MEMBER = ',"route":', ',"payload":'
+_ROUTE_SCHEMA = "step int, lane bigint, order array<bigint>"
+
 
-_PAYLOAD_MEMBER = ',"payload":'
+def route(*, step: Column | None = None, lane: Sequence[str] = (), order: Sequence[Column | str] = ()) -> Column:
+    """How a payload must be sent.
+
+    A `step` starts only when all earlier ones have arrived. Payloads that agree in the columns of `lane`,
+    as those that write the same cell must, go one after another by the integers in `order`.
+    """
+    given = {
+        "step": step,
+        "lane": F.xxhash64(*lane) if lane else None,
+        "order": F.array(*order).cast("array<bigint>") if order else None,
+    }
+    return record(**{name: value for name, value in given.items() if value is not None})
 
 
-def post_payloads(payloads: DataFrame, outbox: Folder, keys: Sequence[str]) -> None:
-    """Post the JSON text `payload` of each row whose keys the outbox does not hold yet."""
+def post_payloads(
+    rows: DataFrame,
+    outbox: Folder,
+    keys: Sequence[str],
+    *,
+    payload: Column | str = "payload",
+    via: Column | None = None,
+) -> None:
+    """Post the JSON text `payload`, `via` a `route`, of each row whose keys the outbox does not hold yet.
+
+    A payload that is given as an expression is rendered for these rows only.
+    """
     if outbox.exists():
-        payloads = without_keys(payloads, _posted(outbox, payloads.select(*keys).schema), keys)
-    _post(payloads, outbox, keys)
+        rows = checkpoint(unposted(rows, outbox, keys))
+        if rows.isEmpty():
+            return
+    _post(rows, outbox, keys, payload, via)
+
+
+def unposted(rows: DataFrame, outbox: Folder, keys: Sequence[str]) -> DataFrame:
+    """The rows whose keys the outbox does not hold. Stored keys are read only within the rows' range of the first."""
+    if not outbox.exists():
+        return rows
+    posted = _posted(outbox, rows.select(*keys).schema)
+    return without_keys(rows, posted.where(range_of(rows, keys[0]) | F.col(keys[0]).isNull()), keys)
 
 
-def post_changes(payloads: DataFrame, outbox: Folder, keys: Sequence[str], *, folder_by: Sequence[str] = ()) -> None:
+def post_changes(payloads: DataFrame, outbox: Folder, keys: Sequence[str], *, step: str | None = None) -> None:
     """Like `post_payloads`, but a key is posted again, under the next `version`, whenever its payload has changed.
 
-    `folder_by` names keys that also become subfolders.
+    A key's versions are sent oldest first. `step` names a key that is the route's step, and a subfolder.
     """
     labels = [*keys, "version", "digest"]
     labelled = compute_once(payloads, text=F.col("payload")).selectExpr(
@@ -38,26 +78,78 @@ def post_changes(payloads: DataFrame, outbox: Folder, keys: Sequence[str], *, fo
             .where(~F.col("digest").eqNullSafe(F.col("last_digest")))
             .withColumn("version", F.coalesce(F.col("last_version") + 1, "version"))
         )
-    _post(labelled, outbox, labels, folder_by)
+    changed = checkpoint(labelled)
+    if not (outbox.exists() and changed.isEmpty()):
+        via = route(step=F.col(step) if step else None, lane=keys, order=["version"])
+        _post(changed, outbox, labels, "payload", via, [step] if step else [])
+
+
+def replace_payloads(payloads: DataFrame, outbox: Folder, keys: Sequence[str], via: Column | None = None) -> None:
+    """Publish the payloads as a whole new version of an outbox. One that is unchanged is not sent again."""
+    lines = _lines(payloads.withColumn("digest", F.md5("payload")), [*keys, "digest"], "payload", via)
+    publish(outbox, lambda version: appending(lines).text(version.path))
 
 
 def read_payloads(outbox: Folder) -> DataFrame:
-    """An outbox's lines as the JSON texts `key` and `payload`."""
-    line = F.col("value")
-    head = F.substring_index(line, _PAYLOAD_MEMBER, 1)
+    """An outbox's current lines as the JSON texts `key` and `payload`, and their route's `step`, `lane` and `order`."""
+    paths = [version.path for version in live_versions(outbox)]
+    if paths or not is_interrupted(outbox):
+        lines = outbox.spark.read.text(paths or outbox.path, recursiveFileLookup=True)
+    else:
+        lines = no_rows(outbox.spark, "value string")
+    line, head = F.col("value"), F.col("head")
     start = F.length(head) + len(_PAYLOAD_MEMBER) + 1
-    return outbox.spark.read.text(outbox.path, recursiveFileLookup=True).select(
-        F.concat(head, F.lit("}")).alias("key"), F.substring(line, start, F.length(line) - start).alias("payload")
+    routed = F.from_json(F.concat(head, F.lit("}")), f"route struct<{_ROUTE_SCHEMA}>")["route"]
+    return compute_once(lines.withColumn("head", F.substring_index(line, _PAYLOAD_MEMBER, 1)), route=routed).select(
+        F.concat(F.substring_index(head, _ROUTE_MEMBER, 1), F.lit("}")).alias("key"),
+        F.substring(line, start, F.length(line) - start).alias("payload"),
+        "route.*",
     )
 
 
-def _post(payloads: DataFrame, outbox: Folder, labels: Sequence[str], folder_by: Sequence[str] = ()) -> None:
-    head = F.rtrim(render(F.struct(*labels)), F.lit("}"))
+def read_payload_ledger(folder: Folder) -> DataFrame:
+    """Like `read_payloads`, for Parquet with the key as its first column, a `payload` and optionally a `route`."""
+    ledger = folder.spark.read.parquet(folder.path)
+    routes = ["route.*"] if "route" in ledger.columns else []
+    payloads = ledger.select(render(F.struct(ledger.columns[0])).alias("key"), "payload", *routes)
+    return payloads.unionByName(no_rows(folder.spark, _ROUTE_SCHEMA), allowMissingColumns=True)
+
+
+def _lines(rows: DataFrame, labels: Sequence[str], payload: Column | str, via: Column | None, *also: str) -> DataFrame:
+    members = [*labels] if via is None else [*labels, via.alias("route")]
+    head = F.rtrim(render(F.struct(*members, F.lit(0).alias("payload"))), F.lit("0}"))
     # In valid JSON a raw line break can only stand between tokens, where it means nothing.
-    document = F.replace(F.replace("payload", F.lit("\n")), F.lit("\r"))
-    lines = payloads.select(*folder_by, F.concat(head, F.lit(_PAYLOAD_MEMBER), document, F.lit("}")).alias("line"))
-    appending(lines).partitionBy(*folder_by).text(outbox.path)
+    document = F.replace(F.replace(payload, F.lit("\n")), F.lit("\r"))
+    return rows.select(*also, F.concat(head, document, F.lit("}")).alias("line"))
+
+
+def _post(
+    rows: DataFrame,
+    outbox: Folder,
+    labels: Sequence[str],
+    payload: Column | str,
+    via: Column | None,
+    folder_by: Sequence[str] = (),
+) -> None:
+    def write(version: Folder) -> None:
+        appending(_lines(rows, labels, payload, via, *folder_by)).partitionBy(*folder_by).text(outbox.path)
+        appending(rows.select(*labels)).parquet(version.path)
+
+    publish(_key_folder(outbox), write, "added" if outbox.exists() else "whole")
 
 
 def _posted(outbox: Folder, schema: StructType) -> DataFrame:
-    return outbox.spark.read.schema(schema).json(outbox.path, recursiveFileLookup=True)
+    """The labels of all lines."""
+    folder, reader = _key_folder(outbox), outbox.spark.read.schema(schema)
+    versions = live_versions(folder)
+    if not versions or is_interrupted(folder):
+        labels = outbox.spark.read.schema(schema).json(outbox.path, recursiveFileLookup=True)
+    else:
+        labels = reader.parquet(*(version.path for version in versions))
+        if len(versions) <= MAX_PENDING_UPSERTS:
+            return labels
+    return reader.parquet(publish(folder, lambda version: appending(labels).parquet(version.path)).path)
+
+
+def _key_folder(outbox: Folder) -> Folder:
+    return Folder(outbox.spark, f"{outbox.path.rstrip('/')}_keys")

@@ -24,13 +24,19 @@ MAX_PENDING_UPSERTS = 16
 
 def publish(folder: Folder, write: Callable[[Folder], None], label: str = "whole") -> Folder:
     """Have `write` fill the folder's next version, then mark that version as complete."""
-    number = max((int(name.split("-")[0]) for name in folder.subfolders_with(MARKER)), default=0) + 1
-    version = folder / f"{number:08d}-{uuid.uuid4().hex[:8]}-{label}"
+    number = _next_number(folder)
+    folder.touch(f"_BEGUN_{number}")
+    version = folder / f"{number}-{uuid.uuid4().hex[:8]}-{label}"
     write(version)
     version.touch(MARKER)
     return version
 
 
+def is_interrupted(folder: Folder) -> bool:
+    """Whether the folder's next version was begun and not published."""
+    return (folder / f"_BEGUN_{_next_number(folder)}").exists()
+
+
 def live_versions(folder: Folder) -> list[Folder]:
     """The last whole version and the upserts after it, oldest first. Older ones may be removed."""
     names = folder.subfolders_with(MARKER)
@@ -96,11 +102,31 @@ class Table:
 
     def delete(self, doomed: Column, initial: DataFrame) -> None:
         """Delete the rows that meet a condition from a table that starts out as `initial`."""
-        self.upsert(self.read().where(doomed) if self.exists() else initial, delete=doomed)
+        if self.exists():
+            self.delete_keys(self.read().where(doomed))
+        else:
+            self.upsert(initial, delete=doomed)
+
+    def delete_keys(self, doomed: DataFrame) -> None:
+        """Delete the rows with these keys from a published table. Only the keys are written."""
+        keys = doomed.select(*self.keys)
+        if not keys.isEmpty():
+            self.upsert(self.read().limit(0).unionByName(keys, allowMissingColumns=True), delete=F.lit(True))
 
     def insert(self, rows: DataFrame, initial: DataFrame) -> None:
-        """Add rows with new keys to a table that starts out as `initial`."""
-        self.upsert(rows if self.exists() else initial.unionByName(rows))
+        """Add rows with new keys, if there are any, to a table that starts out as `initial`."""
+        if not self.exists():
+            self.upsert(initial.unionByName(rows))
+        elif not rows.isEmpty():
+            self.upsert(rows)
+
+    def update(self, rows: DataFrame, initial: DataFrame) -> None:
+        """Like `insert`, but a row may also replace the one with its key."""
+        self.insert(rows, without_keys(initial, rows, self.keys))
+
+
+def _next_number(folder: Folder) -> str:
+    return f"{max((int(name.split('-')[0]) for name in folder.subfolders_with(MARKER)), default=0) + 1:08d}"
 
 
 def _surviving(changes: DataFrame) -> DataFrame:

@@ -1,30 +1,29 @@
 """Watching deliveries: each submission's current status, and those whose result is overdue.
 
-Both jobs keep one small state entry per key for good, because any row may still be late or
-redelivered. At scale, run them with Spark's RocksDB state store.
+Any row may still be late or redelivered, so both jobs remember a little of each key for good: the first in a
+Parquet ledger, the second as stream state. At scale, run that one with Spark's RocksDB state store.
 """
 
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions.dates import instant
-from tallybridge.operators.keyed import thin_copies
+from tallybridge.operators.keyed import lookup
 from tallybridge.plans.submissions.requests import check_requests, queued
 from tallybridge.sources.streams import FILES_PER_BATCH, read_stream, replay_inbox
-from tallybridge.storage.folders import output_folder
-from tallybridge.storage.ledgers import no_rows
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
+from tallybridge.storage.ledgers import append_new, no_rows, range_of
 from tallybridge.storage.tables import Table
 from tallybridge.streaming.runner import run_stream
 
 
 def current_statuses(events: DataFrame) -> DataFrame:
-    """Each submission's last event by time, and its numbers of distinct events and retries."""
+    """Each submission's last event by time, and its numbers of events and retries. The events must be distinct."""
     return (
-        thin_copies(events.select("event_id", "submission_id", "event_at", "kind", "status"))
-        .dropDuplicates(["event_id"])
-        .groupBy("submission_id")
+        events.groupBy("submission_id")
         .agg(
             F.max(F.struct("event_at", "event_id", "status")).alias("last"),
             F.count("*").alias("n_events"),
@@ -41,6 +40,18 @@ def current_statuses(events: DataFrame) -> DataFrame:
     )
 
 
+def merge_statuses(batch: DataFrame, table: Table, ledger: Folder) -> None:
+    """Add a batch's events to a ledger of all seen, and work out their submissions anew from that.
+
+    Copies shrink before any shuffle, and the ledger is read only within the batch's range of submissions.
+    """
+    events = checkpoint(batch.select("event_id", "submission_id", "event_at", "kind", "status").distinct())
+    nearby = range_of(events, "submission_id")
+    seen = append_new(events, ledger, ["event_id"], within=nearby).where(nearby)
+    touched = lookup(seen, events.select("submission_id").distinct(), "submission_id", "left_semi")
+    table.upsert(current_statuses(touched))
+
+
 def answer_times(submissions: DataFrame, events: DataFrame, allowance: timedelta) -> DataFrame:
     """Each submission's `deadline` and first result; `state` is 'late' or 'unanswered', or null if neither.
 
@@ -71,14 +82,14 @@ def run_status(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: timedelta | None = None,
-    state_partitions: int | None = None,
 ) -> DataFrame:
     """Upsert the submissions that arriving events change into the table `submission_status`, and return it."""
     output = output_folder(spark, output_dir)
     table = Table(output / "submission_status", ["submission_id"])
-    statuses = current_statuses(read_stream(spark, inbox_dir, "submission_events", files_per_batch))
-    run_stream(statuses, table.upsert, output / "status_progress", interval, state_partitions)
-    return table.read(no_rows(spark, statuses.schema))
+    events = read_stream(spark, inbox_dir, "submission_events", files_per_batch)
+    handle = partial(merge_statuses, table=table, ledger=output / "seen_events")
+    run_stream(events, handle, output / "status_progress", interval)
+    return table.read(current_statuses(no_rows(spark, events.schema)))
 
 
 def run_overdue_watch(
@@ -116,10 +127,10 @@ def run_overdue_watch(
 def stream_submission_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stored delivery events through the status stream."""
     inbox, n_files = replay_inbox(spark, data_dir, "submission_events")
-    return run_status(spark, inbox, files_per_batch=n_files, state_partitions=n_files)
+    return run_status(spark, inbox, files_per_batch=n_files)
 
 
 def stream_overdue_submissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stored submissions and events through the watch for overdue results."""
     inboxes, n_files = zip(*(replay_inbox(spark, data_dir, name) for name in ("submissions", "submission_events")))
-    return run_overdue_watch(spark, *inboxes, files_per_batch=max(n_files), state_partitions=max(n_files))
+    return run_overdue_watch(spark, *inboxes, files_per_batch=max(n_files))

@@ -8,8 +8,9 @@ from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallybridge.errors import ConfigurationError
-from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import Folder, checkpoint
+from tallybridge.sources.tables import find_table, read_table
+from tallybridge.storage.folders import checkpoint
+from tallybridge.storage.tables import Table, live_versions
 
 logger = logging.getLogger(__name__)
 
@@ -21,9 +22,9 @@ class LiveMappings:
     """
 
     def __init__(self, spark: SparkSession, data_dir: str, check: Callable[[DataFrame], None] | None = None) -> None:
-        self._data = Folder(spark, data_dir)
+        self._source = (spark, data_dir, "code_mappings")
         self._check = check
-        self._loaded_files: list[tuple[str, int, int]] | None = None
+        self._loaded_files: list | None = None
         self._mappings: DataFrame | None = None
         self._reload()
 
@@ -36,11 +37,12 @@ class LiveMappings:
         return self._mappings
 
     def _reload(self) -> None:
-        files = (self._data / "code_mappings.parquet").listing()
+        found = find_table(*self._source)
+        files = live_versions(found.folder) if isinstance(found, Table) else found.listing()
         if files == self._loaded_files:
             return
         # A copy of its own keeps the stream going while the source files are being replaced.
-        mappings = checkpoint(read_table(self._data.spark, self._data.path, "code_mappings"))
+        mappings = checkpoint(read_table(*self._source))
         if self._mappings is not None and mappings.isEmpty():
             raise ConfigurationError("the mapping table is empty")
         if self._check:
