@@ -2,7 +2,7 @@
 
 import math
 from collections import Counter
-from itertools import pairwise
+from itertools import batched, pairwise
 
 from tests.brute_force.common import (
     compact,
@@ -207,3 +207,30 @@ def hierarchy_value_rollup(tables):
                     counts[key] += 1
                     totals[key] += float(value)
     return ((*key, n, totals[key]) for key, n in counts.items())
+
+
+def hierarchy_provisioning(tables):
+    def definition(**fields):
+        return compact({key: value for key, value in fields.items() if value is not None}, sort_keys=False)
+
+    for level in tables["unit_levels"]:
+        text = definition(id=level["uid"], code=level["code"] or None, name=level["name"], level=level["level"])
+        yield "organisationUnitLevels", level["uid"], 1, None, text
+    for uid in {dig(group, "uid") for unit in tables["org_units"] for group in list_at(unit, "unit_groups")} - {None}:
+        yield "organisationUnitGroups", uid, 2, None, None
+    for row in tables["unit_attributes"]:
+        names = {"id": row["uid"], "code": row["code"] or None, "name": row["name"], "shortName": row["short_name"]}
+        rules = {"valueType": row["value_type"] or None, "mandatory": row["mandatory"], "unique": row["is_unique"]}
+        text = definition(**names, **rules, organisationUnitAttribute=row["for_units"] or None)
+        yield "attributes", row["uid"], 3, None, text
+
+    uids = {unit["unit_id"]: unit["uid"] for unit in tables["org_units"]}
+    by_id = sorted(tables["org_units"], key=lambda unit: unit["unit_id"])
+    units = [(unit["hierarchy_level"], unit["uid"], uids.get(unit["parent_id"])) for unit in by_id]
+    lists = {file["file_id"]: parse(file["content"]) for file in files(tables, "units")}
+    for file_id, number, uid, outcome, parent in org_unit_load(tables):
+        if outcome == "inserted":
+            units.append((lists[file_id][number - 1]["level"], uid, parent))
+    chunks = (chunk for level in range(1, 6) for chunk in batched((unit for unit in units if unit[0] == level), 50))
+    for payload_no, chunk in enumerate(chunks, 4):
+        yield from (("organisationUnits", uid, payload_no, parent, None) for _, uid, parent in chunk)

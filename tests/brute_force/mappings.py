@@ -3,7 +3,12 @@
 from collections import Counter
 from functools import cache
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+
+from tallybridge.plans.budget.sql import OUTTURN_VALUES
 from tests.brute_force.common import files, fold, grouped, plan_mappings
+from tests.support.tables import run_sql
 
 KEY = ("code", "source_name", "instance_name", "what")
 CSV_COLUMNS = """code what name description dataset dataelement category_option_combo category_option category_combo
@@ -77,6 +82,21 @@ def mapping_import_sheet(tables):
     return imported(tables, "mapping_sheet", len(SHEET_COLUMNS))
 
 
+def mapping_import_resync(tables):
+    held = tables["code_mappings"]
+    names = [*SHEET_COLUMNS[:-1], "dest_orgunit"]
+    new = [dict(zip(names, cells)) for _, _, outcome, *cells in mapping_import_sheet(tables) if outcome == "inserted"]
+    numbered = [{**m, "mapping_id": n} for n, m in enumerate(sorted(held, key=lambda m: m["mapping_id"]) + new)]
+    merged = pa.Table.from_pylist(numbered, pq.read_schema(f"{tables.data_dir}/code_mappings.parquet"))
+    votes = {mapping["source_orgunit"] for mapping in plan_mappings(tables, "ou")}
+    items = {mapping["code"] for mapping in plan_mappings(tables, "de")}
+    lines = {line["row_id"]: line for line in tables["budget_outturns"]}
+    for row_id, *value in run_sql(OUTTURN_VALUES, tables.data_dir, code_mappings=merged)[1]:
+        no_unit, no_element = lines[row_id]["vote_code"] not in votes, lines[row_id]["item_code"] not in items
+        gap = "both" if no_unit and no_element else "unit" if no_unit else "element" if no_element else None
+        yield row_id, *value, 2 if gap else 1, gap
+
+
 def mapping_upsert(tables):
     def content(row):
         destination = row["dest_orgunit" if "dest_orgunit" in row else "destination_orgunit"]

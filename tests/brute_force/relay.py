@@ -224,3 +224,34 @@ def server_registry_upsert(tables):
         yield server["name"], "updated" if updates else "kept", server["server_id"], *values, *sizes
     for name, seen in named.items():
         yield name, "created", None, *settings(seen[-1]), len(list_at(seen[0], "allowedSources")), len(seen) - 1
+
+
+def relay_queue_drain(tables):
+    elements = [element for file in files(tables, "servers") for element in list_at(parse(file["content"]))]
+    sources = {text_at(element, "name"): list_at(element, "allowedSources") for element in reversed(elements)}
+    sources |= {server["name"]: list_at(server, "allowed_sources") for server in tables["relay_servers"]}
+    servers = {name: settings[:5] for name, _, _, *settings in server_registry_upsert(tables)}
+    queue = [r for r in tables["relay_requests"] if r["batch_id"] != "NightlyLoad" and r["district"] != "Velmora"]
+    ready = [request for request in queue if request["status"] == "ready"]
+
+    def unless_sent(request):
+        if request["destination_server"] not in servers:
+            return "unknown_destination"
+        *_, opens, closes, is_paused = servers[request["destination_server"]]
+        source = request["source_server"]
+        outcomes = {
+            "suspended": request["suspended"] or is_paused,
+            "not_allowed": source is None or source not in sources[request["destination_server"]],
+            "outside_hours": not opens <= 18 <= closes,
+            "waiting": True,
+        }
+        return next(filter(outcomes.get, outcomes))
+
+    done = {None} | {request["request_id"] for request in queue if request["status"] in ("", "completed")}
+    waiting, waves = [request for request in ready if unless_sent(request) == "waiting"], {}
+    while wave := {request["request_id"] for request in waiting if request["depends_on"] in done} - done:
+        waves |= dict.fromkeys(wave, max(waves.values(), default=0) + 1)
+        done |= wave
+    for request in ready:
+        wave_no, address = waves.get(request["request_id"]), servers.get(request["destination_server"], [None] * 2)[:2]
+        yield request["request_id"], "sent" if wave_no else unless_sent(request), wave_no, *address

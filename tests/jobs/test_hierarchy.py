@@ -21,7 +21,7 @@ UNITS = [
 
 def posted_chunks(out):
     lines = json_lines(f"{out}/metadata_outbox")
-    return [line["payload"] for line in sorted(lines, key=lambda x: (x["step"], x["chunk_no"], x["part_no"]))]
+    return [line["payload"] for line in sorted(lines, key=lambda x: (x["step"], x["chunk_no"]))]
 
 
 def test_the_hierarchy_is_posted_once_in_ordered_chunks(spark, data, out):
@@ -43,10 +43,18 @@ def test_a_new_unit_has_only_its_chunk_posted_again(spark, data, out):
     assert [sent["id"] for sent in again["payload"]["organisationUnits"]] == ["R5", "R7"]
 
 
-def test_too_many_groups_for_one_payload_are_posted_in_parts(spark, data, out, monkeypatch):
-    monkeypatch.setattr(metadata, "MAX_OBJECTS_PER_PAYLOAD", 1)
-    metadata.hierarchy_sync(spark, data(org_units=UNITS), out)
-    assert [chunk["organisationUnitGroups"][0]["id"] for chunk in posted_chunks(out)[:2]] == ["G1", "G2"]
+def test_any_number_of_groups_is_one_payload(spark, data, out):
+    groups = [{"uid": f"G{n}"} for n in range(50_001)]
+    metadata.hierarchy_sync(spark, data(org_units=[unit(1, "/A", unit_groups=groups)]), out)
+    assert len(posted_chunks(out)[0]["organisationUnitGroups"]) == 50_001
+
+
+def test_the_sync_sends_loaded_units_and_none_of_them_adopts_an_orphan(spark, data):
+    listed = landed("units", [{"id": "N", "path": "/A/N", "level": 2, "openingDate": "2024-01-01"}])
+    data_dir = data(org_units=[unit(1, "/A"), unit(2, "/Lost/B", parent_id=3)], landed_files=[listed])
+    load.org_unit_load(spark, data_dir, data_dir)
+    sent = metadata.hierarchy_sync(spark, data_dir)
+    assert rows_of(sent, "uid", "parent_uid") == [("A", None), ("B", None), ("N", "A")]
 
 
 @pytest.mark.parametrize(("n_held", "force", "n_sent"), [(6, False, 0), (6, True, 7), (5, False, 7)])

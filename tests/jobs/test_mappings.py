@@ -7,14 +7,15 @@ from pathlib import Path
 import pytest
 
 from tallybridge.errors import ConfigurationError
+from tallybridge.plans.budget.resync import mapping_import_resync
 from tallybridge.plans.mappings import export, imports, upkeep
 from tallybridge.plans.mappings.uploads import FILE_COLUMNS
 from tallybridge.storage.folders import Folder
 from tallybridge.storage.tables import live_versions
 from tests.brute_force.common import fits
 from tests.support.compare import rows_of
-from tests.support.rows import landed
-from tests.support.tables import stored
+from tests.support.rows import BUDGET_MAPPINGS, budget_line, landed
+from tests.support.tables import NOON, json_lines, stored
 
 STORED = {"mapping_id": 40, "uid": "Stored00001", "code": "old", "what": "de", "source_name": "", "instance_name": ""}
 
@@ -59,6 +60,30 @@ def test_an_upsert_keeps_ids_and_dimensions_and_can_be_repeated(spark, data, out
     assert rows_of(table("code_mappings")) == rows_of(merged)
 
 
+def test_an_upsert_keeps_what_the_sheet_lacks_and_dates_only_real_changes(spark, data, out, table):
+    held = {**STORED, "description": "kept", "dataset": "D", "source_orgunit": "", "dest_orgunit": "", "name": "same"}
+    sheet = landed("mapping_sheet", "code,what,name\nold,de,same\nother,de,changed")
+    data_dir = data(code_mappings=[held, {**held, "mapping_id": 41, "code": "other"}], landed_files=[sheet])
+    imports.mapping_upsert(spark, data_dir, out, run_time=NOON)
+    written = rows_of(table("code_mappings"), "name", "description", "dataset", "updated_at")
+    assert written == [("changed", "kept", "D", NOON), ("same", "kept", "D", None)]
+
+
+def test_a_resync_sends_what_an_import_has_mapped_and_a_second_one_writes_nothing(spark, data, out):
+    def files():
+        return {path for name in ("code_mappings", "outturns/outbox") for path in Path(out, name).rglob("*")}
+
+    lines = [budget_line(item_code=code, q1_release=1.0) for code in ("I1", "I2", "I3")]
+    sheet = landed("mapping_sheet", "code,what,instance_name,dataelement\nI2,de,plan,Element0002")
+    data_dir = data(budget_outturns=lines, code_mappings=BUDGET_MAPPINGS, landed_files=[sheet])
+    assert rows_of(mapping_import_resync(spark, data_dir, out), "row_id", "closed_gap") == [(1, None), (2, "element")]
+    before = files()
+    mapping_import_resync(spark, data_dir, out)
+    assert files() == before
+    assert sorted(line["row_id"] for line in json_lines(f"{out}/outturns/outbox")) == [1, 2]
+    assert stored(f"{out}/outturns/quarantine", "row_id", "reason") == [(3, "unmapped_code")]
+
+
 def test_mappings_are_deleted_by_uid(spark, data, out, table):
     data_dir = data(code_mappings=[STORED, {"uid": "Another0001"}])
     assert rows_of(imports.delete_mappings(spark, data_dir, out, uids=["Stored00001", "none"]), "code") == ["old"]

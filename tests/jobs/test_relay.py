@@ -6,11 +6,13 @@ from datetime import date, datetime
 import pytest
 
 from tallybridge.errors import ConfigurationError
-from tallybridge.plans.relay import admin, dispatch, enqueue, payloads, schedules, servers
+from tallybridge.plans.relay import admin, dispatch, drain, enqueue, payloads, schedules, servers
+from tallybridge.storage.tables import Table
 from tests.brute_force.common import fits
 from tests.support.compare import rows_of
+from tests.support.crashes import crashing
 from tests.support.rows import landed, later
-from tests.support.tables import NOON, Tables, stored
+from tests.support.tables import NOON, Tables, stored, json_lines
 
 SERVERS = [{"server_id": 10, "name": "hub", "uid": "Hub00000001", "allowed_sources": ["edge"]}, {"name": "edge"}]
 
@@ -166,3 +168,17 @@ def test_the_complete_schemas_reach_every_nested_part(spark, data):
         (4, "body", "body", "type"),
         (4, "response", "response", "type"),
     ]
+
+
+def test_draining_posts_each_request_once_in_wave_order_across_a_crash(spark, data, out, table):
+    chain = [{"request_id": n, "depends_on": n + 1 if n < 30 else None, "body": f"body {n}"} for n in range(1, 31)]
+    held = [{"suspended": True}, {"depends_on": 31}, {"depends_on": 33}]
+    requests = [{**request, "source_server": "a", "destination_server": "b"} for request in chain + held]
+    data_dir = data(relay_requests=requests, relay_servers=[{"name": "b", "allowed_sources": ["a"]}])
+    with crashing(Table, "update"):
+        drain.drain_queue(spark, data_dir, out)
+    drain.drain_queue(spark, data_dir, out)
+    assert rows_of(drain.drain_queue(spark, data_dir, out), "outcome") == ["suspended", "waiting", "waiting"]
+    posted = [(line["route"]["step"], line["payload"]["body"]) for line in json_lines(f"{out}/relay_outbox")]
+    assert posted == [(wave, f"body {31 - wave}") for wave in range(1, 31)]
+    assert rows_of(table("relay_requests"), "status") == ["completed"] * 30 + ["ready"] * 3

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 
 from tallybridge.errors import ConfigurationError
+from tallybridge.plans.mappings.imports import mapping_import_csv
 from tallybridge.storage.tables import Table
 from tallybridge.streaming import change_pull, deliveries, indicator_store, submissions
+from tallybridge.streaming.mappings import LiveMappings
 from tests.support.compare import rows_of
 from tests.support.crashes import crashing
-from tests.support.rows import BUDGET_MAPPINGS, event, indicator, later, submission, value_mapping
+from tests.support.rows import BUDGET_MAPPINGS, event, indicator, landed, later, submission, value_mapping
 from tests.support.tables import NOON, stored, write_rows
 
 
@@ -60,9 +62,16 @@ def test_intake_follows_the_mappings_and_outlives_a_broken_table(spark, data, la
     assert rows_of(result, "n_values") == [1, 2, 2]
 
 
+def test_live_mappings_follow_an_import(spark, data):
+    data_dir = data(code_mappings=[value_mapping("a", "A")], landed_files=[landed("mapping_csv", "code\nb")])
+    mappings = LiveMappings(spark, data_dir)
+    mapping_import_csv(spark, data_dir, data_dir)
+    assert rows_of(mappings.current(), "code") == ["a", "b"]
+
+
 def test_status_counts_late_and_redelivered_events_once_across_a_crash(spark, land, out):
     inbox = land("submission_events", event(2, 1, "retry", "queued", minutes=5))
-    deliveries.run_status(spark, inbox, out, state_partitions=2)
+    deliveries.run_status(spark, inbox, out)
     land("submission_events", event(2, 1, "retry", "queued", minutes=5), event(3, 1, status="failed", minutes=-99_999))
     with crashing(Table, "upsert"):
         deliveries.run_status(spark, inbox, out)

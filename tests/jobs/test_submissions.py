@@ -10,7 +10,7 @@ from tallybridge.plans.submissions import accounts, intake, log, purge, push, re
 from tallybridge.sources.schemas import SCHEMAS
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import Folder
-from tallybridge.storage.tables import Table
+from tallybridge.storage.tables import Table, live_versions
 from tests.support.compare import rows_of
 from tests.support.crashes import crashing
 from tests.support.rows import DATA_SET, UNIT, event, landed, later, submission, value_mapping
@@ -42,7 +42,7 @@ def test_the_worker_posts_each_logged_set_once_across_a_crash(spark, data, out):
         value_sets.submission_value_sets(spark, data_dir, out, run_time=later(days=1))
     payload = {"dataSet": DATA_SET, "completeDate": "2025-03-10", "period": "202501", "orgUnit": UNIT}
     payload["dataValues"] = [{"dataElement": "ElementA", "value": "1.5"}]
-    assert json_lines(f"{out}/outbox") == [{"submission_id": 1, "payload": payload}]
+    assert [(line["submission_id"], line["payload"]) for line in json_lines(f"{out}/outbox")] == [(1, payload)]
     assert list(map(json.loads, stored(f"{out}/payload_log", "payload"))) == [payload]
 
 
@@ -57,7 +57,7 @@ def test_pushing_logs_every_attempt_and_repeats_only_failures(spark, data, out):
     outcomes = push.submission_push(spark, data_dir, out, run_time=later(hours=1), n_senders=1)
     assert rows_of(outcomes, "outcome", "n_attempts") == [("delivered", 1), ("failed", 2)]
     assert len(json_lines(f"{out}/pushed_sets")) == 1
-    entries = log.log_entries(spark.read.parquet(f"{out}/result_events"))
+    entries = log.log_entries(read_table(spark, out, "submission_events"))
     assert rows_of(entries, "status", "last_attempt_at") == [("failed", later(hours=1)), ("success", NOON)]
 
 
@@ -127,6 +127,17 @@ def test_one_submission_can_be_deleted(spark, old_and_new, out, table):
     assert rows_of(table("submission_events"), "event_id") == [1, 3, 4]
 
 
+def test_a_later_deletion_writes_only_its_keys_until_the_space_is_reclaimed(spark, old_and_new, out, table):
+    purge.delete_submission(spark, old_and_new, out, submission_id=9)
+    purge.delete_submission(spark, old_and_new, out, submission_id=2)
+    _, deletion = live_versions(Folder(spark, out) / "submissions")
+    assert stored(deletion.path, "submission_id", "body") == [(2, None)]
+    assert rows_of(table("submission_events"), "event_id") == [1]
+    purge.purge_log(spark, old_and_new, out, cutoff=later(days=-1), reclaim=True)
+    [whole] = live_versions(Folder(spark, out) / "submissions")
+    assert stored(whole.path, "submission_id") == [1]
+
+
 def test_failed_submissions_are_handed_back_once_per_attempt_and_then_given_up(spark, data, out):
     def run(n_retries):
         events = [event(n, 1, "retry") for n in range(n_retries)] + [event(9, 1, status="failed", minutes=1)]

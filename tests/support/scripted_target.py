@@ -1,8 +1,10 @@
-"""A made-up target that gives whatever answer a payload spells out."""
+"""Made-up targets: one gives whatever answer a payload spells out, the other notes what reaches it and when."""
 
 import json
 import sys
 from contextlib import nullcontext
+from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark import cloudpickle
 
@@ -14,3 +16,23 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 class ScriptedTarget:
     def connect(self):
         return nullcontext(lambda payload: Answer(*json.loads(payload)))
+
+
+@dataclass
+class NotingTarget:
+    """Gives each payload the same reply, or status 503 if it holds the text `down_for`."""
+
+    path: Path
+    reply: str = '{"status":"SUCCESS"}'
+    down_for: str = "\0"
+
+    def connect(self):
+        return nullcontext(self._send)
+
+    def received(self):
+        return [json.loads(line) for line in self.path.read_text().splitlines()]
+
+    def _send(self, payload):
+        with self.path.open("a") as notes:
+            notes.write(f"{payload}\n")
+        return Answer(503 if self.down_for in payload else 200, self.reply)

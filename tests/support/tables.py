@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from tallybridge.sources.schemas import SCHEMAS
 
@@ -26,6 +27,8 @@ FILLERS = {
     "landed_files": {"landed_at": NOON},
     "tracked_entities": {"created_at": NOON},
     "org_units": {"name": "", "short_name": "", "address": "", "deleted": False},
+    "unit_attributes": dict.fromkeys(["name", "short_name", "value_type"], "")
+    | dict.fromkeys(["mandatory", "is_unique", "for_units"], False),
     "relay_requests": dict.fromkeys(["uid", "batch_id", "object_type", "content_type", "body", "response"], "")
     | dict.fromkeys(["async_job_id", "msisdn", "facility", "district"], "")
     | {"created_at": NOON, "cc_servers": [], "status": "ready", "retries": 0, "suspended": False},
@@ -34,6 +37,8 @@ FILLERS = {
 
 
 def sample_dir(scale: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.exit("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", returncode=2)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -64,11 +69,13 @@ def write_tables(folder, **tables) -> str:
     return str(folder)
 
 
-def run_sql(sql, data_dir):
-    """The column names and rows of a DuckDB query over a data folder."""
+def run_sql(sql, data_dir, **replaced):
+    """The column names and rows of a DuckDB query over a data folder, some of whose tables Arrow tables replace."""
     with duckdb.connect() as connection:
         for path in Path(data_dir).glob("*.parquet"):
             connection.read_parquet(str(path)).create_view(path.stem)
+        for name, table in replaced.items():
+            connection.from_arrow(table).create_view(name, replace=True)
         result = connection.sql(sql)
         return result.columns, result.fetchall()
 

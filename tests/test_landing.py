@@ -7,6 +7,7 @@ from datetime import datetime
 from tallybridge.sources.landing import land_files, land_projects
 from tallybridge.sources.tables import read_table
 from tests.support.compare import rows_of
+from tests.support.tables import stored
 
 
 def test_files_land_once_and_oldest_first(spark, tmp_path, out):
@@ -33,7 +34,29 @@ def test_files_land_once_and_oldest_first(spark, tmp_path, out):
 def test_project_documents_keep_their_nesting_and_free_form_json(spark, tmp_path, out):
     document = {"project_id": 7, "organization": {"parent": {"code": "V1"}}, "investment_stats": {"cost": [1.5]}}
     (tmp_path / "projects.json").write_text(json.dumps([document, document, {"name": "no id"}], indent=2))
-    for _ in range(2):
-        assert rows_of(land_projects(spark, str(tmp_path / "projects.json"), out), "project_id") == [7]
+    for new_ids in ([7], []):
+        assert rows_of(land_projects(spark, str(tmp_path / "projects.json"), out), "project_id") == new_ids
     [(code, stats)] = rows_of(read_table(spark, out, "projects"), "organization.parent.code", "investment_stats")
     assert (code, json.loads(stats)) == ("V1", {"cost": [1.5]})
+
+
+def test_the_latest_document_of_a_project_wins_and_none_is_lost(spark, tmp_path, out):
+    fetched = tmp_path / "fetched"
+    fetched.mkdir()
+
+    def fetch(name, second, *documents):
+        (fetched / name).write_text(json.dumps(documents))
+        os.utime(fetched / name, (second, second))
+
+    unusable = {"name": "no id"}, {"project_id": "x"}
+    fetch("b.json", 1, {"project_id": 1, "name": "older file"}, {"project_id": 2}, *unusable)
+    fetch("a.json", 2, {"project_id": 1, "name": "earlier"}, {"project_id": 1, "name": "first"})
+    # A cut-off file, made up for the test.
+    (fetched / "cut.json").write_text("[{")
+    land_projects(spark, str(fetched), out)
+    assert rows_of(read_table(spark, out, "projects"), "name") == [None, "first"]
+    fetch("c.json", 3, {"project_id": 1, "name": "second"}, {"project_id": 2}, {"project_id": 3})
+    assert rows_of(land_projects(spark, str(fetched), out)) == [(1, "updated"), (2, "kept"), (3, "created")]
+    assert rows_of(read_table(spark, out, "projects"), "name") == [None, None, "second"]
+    refused = [("bad_document", '{"project_id": "x"}'), ("no_id", '{"name": "no id"}'), ("not_json", "[{")]
+    assert stored(f"{out}/project_quarantine", "reason", "content") == refused

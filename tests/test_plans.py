@@ -1,7 +1,6 @@
 """Properties of the plans that decide whether a job survives large tables."""
 
 import inspect
-import re
 
 import pytest
 
@@ -15,19 +14,19 @@ from tallybridge.plans.submissions.value_sets import submission_values_by_uid
 from tallybridge.plans.tracker.documents import project_field_values
 from tallybridge.plans.tracker.validation import entity_validation
 from tests.support.plans import plan_of
+from tests.test_results import BRUTE_FORCE, SQL, run_checked
 
 
-def is_plain_report(job):
-    """Whether the job writes nothing and needs nothing but the sample tables."""
+def has_unchecked_plans(job):
+    """Whether the job needs nothing but the sample tables, and the tests of results do not run it."""
     parameters = inspect.signature(job).parameters
     required = [name for name, parameter in parameters.items() if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and "output_dir" not in parameters and job is not search_accounts
+    return required == ["spark", "data_dir"] and job not in {*SQL, *BRUTE_FORCE, search_accounts}
 
 
-@pytest.mark.parametrize("job", list(filter(is_plain_report, JOBS)), ids=lambda job: job.__name__)
-def test_reports_use_no_cross_join_broadcast_hint_or_python(spark, empty, job):
-    plan = plan_of(job(spark, empty), "extended")
-    assert not re.search("CartesianProduct|NestedLoopJoin|strategy=broadcast|EvalPython", plan)
+@pytest.mark.parametrize("job", list(filter(has_unchecked_plans, JOBS)), ids=lambda job: job.__name__)
+def test_the_other_jobs_use_no_cross_join_broadcast_hint_or_row_wise_python(spark, sample, job):
+    run_checked(job, spark, sample)
 
 
 def test_outturn_filters_reach_the_one_scan(spark, sample):

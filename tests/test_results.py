@@ -2,15 +2,15 @@
 
 import pytest
 
-from tallybridge.plans.budget import delivery, indicators, outturns, reports, scans, value_store
+from tallybridge.plans.budget import delivery, indicators, outturns, reports, resync, scans, value_store
 from tallybridge.plans.budget import sql as budget_sql
 from tallybridge.plans.feeds import cache, changes
 from tallybridge.plans.feeds import sql as feed_sql
-from tallybridge.plans.hierarchy import definitions, geometry, load, metadata, reporting, tree
+from tallybridge.plans.hierarchy import definitions, geometry, load, metadata, provisioning, reporting, tree
 from tallybridge.plans.hierarchy import sql as hierarchy_sql
 from tallybridge.plans.mappings import export, imports, upkeep
 from tallybridge.plans.mappings import sql as mapping_sql
-from tallybridge.plans.relay import admin, dispatch, enqueue, payloads, schedules, servers
+from tallybridge.plans.relay import admin, dispatch, drain, enqueue, payloads, schedules, servers
 from tallybridge.plans.relay import sql as relay_sql
 from tallybridge.plans.submissions import intake, log, purge, push, replies, retries, value_sets
 from tallybridge.plans.submissions import sql as submission_sql
@@ -21,7 +21,8 @@ from tallybridge.streaming import sql as stream_sql
 from tests.brute_force import hierarchy, mappings, relay, snapshots, tracker
 from tests.brute_force import submissions as reports_by_hand
 from tests.support.compare import assert_same_rows
-from tests.support.tables import Tables, run_sql
+from tests.support.recording import scalable_plans
+from tests.support.tables import Tables, run_sql, sample_dir
 
 SQL = {
     upkeep.mapping_duplicate_keys: mapping_sql.CLASHING_CODES,
@@ -95,6 +96,7 @@ _BY_HAND = {
         imports.mapping_import_csv,
         imports.mapping_import_sheet,
         imports.mapping_upsert,
+        resync.mapping_import_resync,
         upkeep.mapping_suggestions,
     ],
     tracker: [
@@ -116,6 +118,7 @@ _BY_HAND = {
         definitions.unit_patch_operations,
         definitions.unit_patch_apply,
         load.org_unit_load,
+        provisioning.hierarchy_provisioning,
         reporting.reporting_completeness,
         reporting.hierarchy_value_rollup,
     ],
@@ -131,6 +134,7 @@ _BY_HAND = {
         schedules.cron_firings,
         schedules.cron_schedules_due,
         servers.server_registry_upsert,
+        drain.relay_queue_drain,
     ],
 }
 BRUTE_FORCE = {job: getattr(module, job.__name__) for module, jobs in _BY_HAND.items() for job in jobs}
@@ -139,9 +143,17 @@ BRUTE_FORCE = {job: getattr(module, job.__name__) for module, jobs in _BY_HAND.i
 FREE_COLUMNS = {intake.submission_intake: ["task_id"], validation.entity_validation: ["message"]}
 
 
+def run_checked(job, spark, data_dir):
+    """The job's result. On the sample tables, all its plans are checked too."""
+    if data_dir != sample_dir("sf0.01"):
+        return job(spark, data_dir)
+    with scalable_plans(spark) as checked:
+        return checked(job(spark, data_dir))
+
+
 @pytest.mark.parametrize("job", SQL, ids=lambda job: job.__name__)
 def test_result_equals_sql(spark, any_data, job):
-    result = job(spark, any_data)
+    result = run_checked(job, spark, any_data)
     columns, rows = run_sql(SQL[job], any_data)
     assert result.columns == columns
     assert_same_rows(result.collect(), rows)
@@ -149,5 +161,5 @@ def test_result_equals_sql(spark, any_data, job):
 
 @pytest.mark.parametrize("job", BRUTE_FORCE, ids=lambda job: job.__name__)
 def test_result_equals_brute_force(spark, any_data, job):
-    result = job(spark, any_data).drop(*FREE_COLUMNS.get(job, ()))
+    result = run_checked(job, spark, any_data).drop(*FREE_COLUMNS.get(job, ()))
     assert_same_rows(result.collect(), BRUTE_FORCE[job](Tables(any_data)))

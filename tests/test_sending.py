@@ -14,7 +14,7 @@ from tallybridge.sending.forwarding import forward, send_outbox
 from tallybridge.sending.targets import Answer, DropFolderTarget, HttpTarget
 from tallybridge.storage.folders import Folder
 from tallybridge.storage.ledgers import append_new
-from tallybridge.storage.outboxes import post_payloads
+from tallybridge.storage.outboxes import post_changes, post_payloads, read_payloads
 from tests.support.compare import rows_of
 from tests.support.crashes import crashing
 from tests.support.scripted_target import ScriptedTarget
@@ -52,16 +52,17 @@ def test_a_restart_sends_only_the_waves_that_were_not_done(payloads, attempts, o
     assert sorted(sent["id"] for sent in json_lines(f"{out}/drop")) == list(range(60))
 
 
-def test_failures_are_recorded_and_tried_again_up_to_a_limit(spark, attempts):
+@pytest.mark.parametrize("expects_report", [False, True])
+def test_failures_are_recorded_and_tried_again_up_to_a_limit(spark, attempts, expects_report):
     answers = [(200, '{"status":"SUCCESS"}'), (201, ""), (200, '{"status":"ERROR"}'), (503, "down")]
     answers.append((None, None, "lost"))
     scripts = spark.createDataFrame(list(enumerate(map(json.dumps, answers))), "id int, payload string")
-    courier = Courier(ScriptedTarget(), attempts, ["id"], n_senders=1, max_attempts=2)
+    courier = Courier(ScriptedTarget(), attempts, ["id"], n_senders=1, max_attempts=2, expects_report=expects_report)
     for _ in range(3):
         made = courier.deliver(scripts)
     assert rows_of(courier.standing(made)) == [
         (0, "delivered", 1, None),
-        (1, "delivered", 1, None),
+        (1, "failed", 2, "unreadable") if expects_report else (1, "delivered", 1, None),
         (2, "failed", 2, "refused"),
         (3, "failed", 2, "http_error"),
         (4, "failed", 2, "lost"),
@@ -76,10 +77,17 @@ def test_an_outbox_is_sent_payload_by_payload(spark, payloads, attempts, out, la
 
 
 def test_the_versions_of_a_key_are_forwarded_oldest_first(spark, attempts, out):
-    keys = [json.dumps({"id": 1, "version": version}, separators=(",", ":")) for version in (10, 2, 1, 9)]
-    payloads = spark.createDataFrame([(key, key) for key in keys], "key string, payload string")
-    forward(payloads, Courier(DropFolderTarget(f"{out}/drop"), attempts, ["key"]))
-    assert [sent["version"] for sent in json_lines(f"{out}/drop")] == [1, 2, 9, 10]
+    outbox = Folder(spark, out) / "outbox"
+    for state in (9, 1, 5):
+        post_changes(spark.range(1).selectExpr("id", f"to_json(struct({state} AS state)) AS payload"), outbox, ["id"])
+    forward(read_payloads(outbox), Courier(DropFolderTarget(f"{out}/drop"), attempts, ["key"]))
+    assert [sent["state"] for sent in json_lines(f"{out}/drop")] == [9, 1, 5]
+
+
+def test_a_payload_that_makes_no_request_fails_alone(monkeypatch):
+    monkeypatch.setattr(targets, "urlopen", lambda request, timeout: addinfourl(io.BytesIO(b"{}"), {}, URL, 200))
+    with HttpTarget(URL + "/{de}").connect() as send:
+        assert [send(payload).error is None for payload in ("{}", "[]", "{", '{"de":1}')] == [False, False, False, True]
 
 
 @pytest.mark.parametrize(

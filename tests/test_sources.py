@@ -5,10 +5,11 @@ import pytest
 from tallybridge.sources.streams import REPLAY_BATCHES, read_stream, replay_inbox
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import Folder
+from tallybridge.storage.tables import Table
 from tallybridge.streaming.runner import run_stream
-from tests.support.compare import assert_same_rows
-from tests.support.plans import plan_of, session_settings
-from tests.support.tables import SAMPLE_TABLES, sample_dir
+from tests.support.compare import assert_same_rows, rows_of
+from tests.support.plans import session_settings
+from tests.support.tables import SAMPLE_TABLES
 
 
 @pytest.mark.parametrize("name", SAMPLE_TABLES)
@@ -16,12 +17,11 @@ def test_declared_columns_have_the_stored_types(spark, sample, name):
     assert set(read_table(spark, sample, name).dtypes) <= set(spark.read.parquet(f"{sample}/{name}.parquet").dtypes)
 
 
-def test_only_a_table_with_too_few_row_groups_is_spread(spark, out):
-    n_cores = spark.sparkContext.defaultParallelism
-    single = read_table(spark, sample_dir("sf0.1"), "submissions", spread=True)
-    assert ("Exchange" in plan_of(single)) == (n_cores > 1)
-    single.write.parquet(f"{out}/submissions.parquet")
-    assert "Exchange" not in plan_of(read_table(spark, out, "submissions", spread=True))
+def test_a_published_table_comes_before_a_plain_one_and_earlier_folders_before_later(spark, data, out):
+    first, second = data(events=[{"event_id": 1}]), data(events=[{"event_id": 2}])
+    assert rows_of(read_table(spark, f"{out},{first},{second}", "events"), "event_id") == [1]
+    Table(Folder(spark, first) / "events").replace(read_table(spark, second, "events").selectExpr("0 AS own", "*"))
+    assert rows_of(read_table(spark, first, "events")) == [(2, None, None)]
 
 
 def test_a_replay_delivers_every_row_in_several_batches(spark, sample, out):

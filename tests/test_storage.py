@@ -7,8 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
-from tallybridge.storage import tables
-from tallybridge.storage.folders import Folder, checkpoint, fresh_folder, shared_folder
+from tallybridge.storage import outboxes, tables
+from tallybridge.storage.folders import LOCAL_FOLDER_VARIABLE, Folder, checkpoint, fresh_folder, shared_folder
 from tallybridge.storage.ledgers import append_new, range_of
 from tallybridge.storage.outboxes import post_payloads, read_payloads
 from tallybridge.storage.tables import Table, live_versions
@@ -49,7 +49,27 @@ def test_an_outbox_holds_each_payload_once_as_a_json_line(folder, pairs):
     post_payloads(pairs((1, "{}"), (2, "[]")), folder, ["key"])
     lines = sorted(json_lines(folder.path), key=lambda line: line["key"])
     assert lines == [{"key": 1, "payload": {"a": "x\n", "payload": 1}}, {"key": 2, "payload": []}]
-    assert rows_of(read_payloads(folder)) == [('{"key":1}', '{"a":"x\\n","payload":1}'), ('{"key":2}', "[]")]
+    read_back = rows_of(read_payloads(folder), "key", "payload")
+    assert read_back == [('{"key":1}', '{"a":"x\\n","payload":1}'), ('{"key":2}', "[]")]
+
+
+def test_posting_reads_no_old_payload(folder, pairs, monkeypatch):
+    monkeypatch.setattr(outboxes, "MAX_PENDING_UPSERTS", 1)
+    for key in (1, 2, 3):
+        post_payloads(pairs(*((n, "{}") for n in range(1, key + 1))), folder, ["key"])
+        assert json_lines(folder.path) == [{"key": key, "payload": {}}]
+        for path in Path(folder.path).glob("part-*"):
+            path.write_text("")
+
+
+@pytest.mark.parametrize("crash_at", [1, 2], ids=["before_the_lines", "before_their_keys"])
+def test_posting_survives_a_stop(folder, pairs, crash_at):
+    post_payloads(pairs((1, "{}")), folder, ["key"])
+    with crashing(outboxes, "appending", crash_at):
+        post_payloads(pairs((2, "{}")), folder, ["key"])
+    for _ in range(2):
+        post_payloads(pairs((1, "{}"), (2, "{}"), (3, "{}")), folder, ["key"])
+    assert sorted(line["key"] for line in json_lines(folder.path)) == [1, 2, 3]
 
 
 def test_upserts_replace_insert_and_delete_and_are_merged_in_time(folder, pairs, monkeypatch):
@@ -79,7 +99,7 @@ def test_a_table_can_combine_its_upserts_instead(folder, pairs):
 def test_an_unfinished_version_is_never_read(folder, pairs):
     table = Table(folder)
     table.replace(pairs((1, "old")))
-    with crashing(Folder, "touch"):
+    with crashing(Folder, "touch", on_call=2):
         table.replace(pairs((1, "half")))
     assert rows_of(table.read()) == [(1, "old")]
     table.replace(pairs((1, "new")))
@@ -100,8 +120,10 @@ def test_intermediate_data_goes_to_the_configured_folder(spark):
     assert fresh_folder(spark).path.startswith(configured)
 
 
-def test_a_cluster_must_name_its_shared_folder():
+@pytest.mark.parametrize(("master", "local_folder"), [("yarn", "/a"), ("local-cluster[2,1,512]", "/a"), ("local", "")])
+def test_a_session_must_name_its_shared_folder(monkeypatch, master, local_folder):
+    monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, local_folder)
     session = Mock(**{"conf.get.return_value": None, "sparkContext.getCheckpointDir.return_value": None})
-    session.sparkContext.master = "yarn"
+    session.sparkContext.master = master
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
         shared_folder(session)
