@@ -66,7 +66,9 @@ class ChatTemplate:
         return "(" + "|".join(rf"{first}(?={then}\\*+(?:{'|'.join(rest)}))" for first, rest in rests.items()) + ")"
 
 
-def expand_replies(turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, examples_per_task: int = 64) -> DataFrame:
+def expand_replies(
+    turns: DataFrame, template: ChatTemplate = ChatTemplate(), *, examples_per_task: int = 64
+) -> DataFrame:
     """One training example for each assistant turn, with all turns before it as context.
 
     `turns` has `conv_id`, `turn`, `role` and `text`. An example has the `conv_id`, its `n_turns`, their formatted
@@ -99,7 +101,8 @@ def expand_replies(turns: DataFrame, template: ChatTemplate = ChatTemplate(), *,
     ).drop("turns")
     is_long = F.size("cuts") > examples_per_task
     n_tasks = int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    dealt = unnest_batches(prepared.where(is_long), "cuts", examples_per_task).repartition(n_tasks, "conv_id", "batch_no")
+    batches = unnest_batches(prepared.where(is_long), "cuts", examples_per_task)
+    dealt = batches.repartition(n_tasks, "conv_id", "batch_no")
     return _examples(prepared.where(~is_long).unionByName(dealt.drop("batch_no")), template)
 
 

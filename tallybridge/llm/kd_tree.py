@@ -59,7 +59,8 @@ class KdTree:
         """
         width = min(queries.shape[1], self.points.shape[1])
         exact = _exact_type(queries[:, :width], self.points[:, :width])
-        queries, points, lows, highs = (a[:, :width].astype(exact) for a in (queries, self.points, self.lows, self.highs))
+        matrices = queries, self.points, self.lows, self.highs
+        queries, points, lows, highs = (matrix[:, :width].astype(exact) for matrix in matrices)
         rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
         scores, ids = np.repeat(floors[:, None], k, axis=1), np.repeat(floor_ids[:, None], k, axis=1)
         agenda = []

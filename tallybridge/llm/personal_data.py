@@ -6,7 +6,7 @@ from functools import cache, partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallybridge.llm import arrays, span_crf
@@ -41,12 +41,14 @@ def fit_span_model(annotated: DataFrame, *, max_lines: int = 20_000, max_line_ch
 
     Lines of over `max_line_chars` characters are not sampled. Annotations of the patterns' kinds are left out.
     """
+
+    def learnable(spans: list[Row] | None) -> list[Span]:
+        given = (Span(span.kind, span.start, span.end) for span in spans or () if span)
+        return [span for span in given if None not in span and span.kind not in PATTERN_KINDS]
+
     lines = annotated.select("text", "spans").where(F.length("text") <= max_line_chars)
-    examples = [
-        (text, [Span(s.kind, s.start, s.end) for s in spans or () if s and None not in s and s.kind not in PATTERN_KINDS])
-        for text, spans in lines.orderBy(F.xxhash64("text", "spans")).limit(max_lines).collect()
-    ]
-    return span_crf.train(examples)
+    sample = lines.orderBy(F.xxhash64("text", "spans")).limit(max_lines).collect()
+    return span_crf.train([(text, learnable(spans)) for text, spans in sample])
 
 
 @cache

@@ -40,7 +40,8 @@ def near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each embedding whose id is divisible by 100, the ten others with the highest quantized inner product."""
-    vectors = read_corpus(spark, data_dir, "embeddings").withColumn("vector", vector_search.quantize(F.col("embedding")))
+    embeddings = read_corpus(spark, data_dir, "embeddings")
+    vectors = embeddings.withColumn("vector", vector_search.quantize(F.col("embedding")))
     return vector_search.top_k(vectors, vectors.where(F.col("vec_id") % 100 == 0))
 
 

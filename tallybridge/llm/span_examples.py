@@ -8,52 +8,44 @@ from tallybridge.llm.span_features import CUE_WORDS, STREET_ENDINGS
 from tallybridge.llm.span_patterns import Span
 
 # The forms of each kind of entity, which stands between « and ». In a form, 9 is a digit, ^ a capital letter and
-# {name} a cue word of that class or another filler, capitalised if the name is.
+# {name} a cue word of that class or another filler, capitalised if the name is. Semicolons part the forms.
 _FORMS = {
-    "name": (
-        "{Title}. «{Word}»", "{Title} «{Word}»", "{Title}. «{Word} {Word}»", "{Title} «{Word} {Word}»",
-        "{Title}. «^. {Word}»", "{Title}. «{Word} {Word}-{Word}»", "{Naming}: «{Word} {Word}»",
-        "{naming} {copula} «{Word} {Word}»", "{naming} «{Word} {Word}»", "{Naming}, «{Word} {Word}»",
-    ),
-    "address": (
-        "«{number} {Word} {Street}»", "«{number} {Word} {Word} {Street}»", "«{number} {street} {Word} {Word}»",
-        "«{number}, {street} {Word}»", "«{Street} {Word} {number}»", "«{Word}{ending} {number}»",
-    ),
-    "birth_date": (
-        "{born} {copula} «{date}»", "{born} «{date}»", "{Born}: «{date}»",
-    ),
-    "local_phone": (
-        "«(999) 999-9999»", "«999-999-9999»", "«999.999.9999»", "{phone} «999 999 9999»", "{Phone}: «9999 9999999»",
-        "{Phone}: «99 99 99 99 99»", "{Phone}. «999/9999999»", "{phone} «999-9999»",
-    ),
-    "national_id": ("«999-99-9999»", "^^^: «999-99-9999»", "«^^ 99 99 99 ^»"),
-    "iban": (
-        "«^^99 9999 9999 9999 9999 99»", "«^^99 ^^^^ 9999 9999 9999 99»", "«^^99 9999 9999 9999 9999 9999»",
-        "^^^^: «^^99 9999 9999 9999 9999 9999 999»",
-    ),
-    "spelled_email": (
-        "«{word} at {word} dot {word}»", "«{word}.{word} at {word} dot {word}»", "«{word} [at] {word} [dot] {word}»",
-        "«{word}(at){word}(dot){word}»", "«{word} dot {word} at {word} dot {word}»",
-    ),
-    "secret": (
-        '{secret} = "«{key}»"', "{secret} = '«{key}»'", "{secret}=«{key}»", "{Secret}: «{key}»", '"{secret}": "«{key}»"',
-        "{word}_{secret}=«{key}»", "{word}_{secret} = «{key}»", "{Secret} «{key}»", "{secret} {copula} «{key}»",
-    ),
+    "name": """
+        {Title}. «{Word}»; {Title} «{Word}»; {Title}. «{Word} {Word}»; {Title} «{Word} {Word}»;
+        {Title}. «^. {Word}»; {Title}. «{Word} {Word}-{Word}»; {Naming}: «{Word} {Word}»;
+        {naming} {copula} «{Word} {Word}»; {naming} «{Word} {Word}»; {Naming}, «{Word} {Word}»""",
+    "address": """
+        «{number} {Word} {Street}»; «{number} {Word} {Word} {Street}»; «{number} {street} {Word} {Word}»;
+        «{number}, {street} {Word}»; «{Street} {Word} {number}»; «{Word}{ending} {number}»""",
+    "birth_date": "{born} {copula} «{date}»; {born} «{date}»; {Born}: «{date}»",
+    "local_phone": """
+        «(999) 999-9999»; «999-999-9999»; «999.999.9999»; {phone} «999 999 9999»; {Phone}: «9999 9999999»;
+        {Phone}: «99 99 99 99 99»; {Phone}. «999/9999999»; {phone} «999-9999»""",
+    "national_id": "«999-99-9999»; ^^^: «999-99-9999»; «^^ 99 99 99 ^»",
+    "iban": """
+        «^^99 9999 9999 9999 9999 99»; «^^99 ^^^^ 9999 9999 9999 99»; «^^99 9999 9999 9999 9999 9999»;
+        ^^^^: «^^99 9999 9999 9999 9999 9999 999»""",
+    "spelled_email": """
+        «{word} at {word} dot {word}»; «{word}.{word} at {word} dot {word}»; «{word} [at] {word} [dot] {word}»;
+        «{word}(at){word}(dot){word}»; «{word} dot {word} at {word} dot {word}»""",
+    "secret": """
+        {secret} = "«{key}»"; {secret} = '«{key}»'; {secret}=«{key}»; {Secret}: «{key}»; "{secret}": "«{key}»";
+        {word}_{secret}=«{key}»; {word}_{secret} = «{key}»; {Secret} «{key}»; {secret} {copula} «{key}»""",
 }
 
 # Forms that come close to those, but are no personal data or are left to the patterns.
-_DECOYS = (
-    "{Word} 9.9", "{word} 9.9.9", "^^ ^^-^^ 9.9", "{number}", "{number} {Word}", "{Word} {number}", "9999-9999", "(9999)",
-    "{date}", "{copula} {date}", "{Word}: {date}", "99:99", "$9,999.99", "99%", "999-9-99-999999-9", "999,999,999",
-    "{number} {number} {number} {number}", "999.999", "{word} {key}", "{word}={key}", '{word} = "{key}"', "{word}{number}",
-    "{naming} {word}", "{naming} {copula} {word}", "{naming}. {Word}", "{Naming} {word}", "{title} {word}", "{Title} {word}",
-    "{title}. {Word}", "{title}, {word}", "{secret} {word}", "{secret} {copula} {word}", "{Secret}: {word} {word}",
-    "{secret} = {number}", "{secret}. {Word}", "{word} dot {word}", "{number} {word} {word} {street}", "{phone} {number}",
-    "{born} {word} 9999", "+9 (999) 999-9999", "{word}.99@{word}9.{word}.{word}", "199.99.9.99", "9999999999999999",
-)
+_DECOYS = """
+    {Word} 9.9; {word} 9.9.9; ^^ ^^-^^ 9.9; {number}; {number} {Word}; {Word} {number}; 9999-9999; (9999);
+    {date}; {copula} {date}; {Word}: {date}; 99:99; $9,999.99; 99%; 999-9-99-999999-9; 999,999,999;
+    {number} {number} {number} {number}; 999.999; {word} {key}; {word}={key}; {word} = "{key}"; {word}{number};
+    {naming} {word}; {naming} {copula} {word}; {naming}. {Word}; {Naming} {word}; {title} {word}; {Title} {word};
+    {title}. {Word}; {title}, {word}; {secret} {word}; {secret} {copula} {word}; {Secret}: {word} {word};
+    {secret} = {number}; {secret}. {Word}; {word} dot {word}; {number} {word} {word} {street}; {phone} {number};
+    {born} {word} 9999; +9 (999) 999-9999; {word}.99@{word}9.{word}.{word}; 199.99.9.99; 9999999999999999"""
 
-_DATES = ("9999-99-99", "99.99.9999", "99/99/9999", "9/9/9999", "{day} {Month} 9999", "{Month} {day}, 9999")
+_DATES = "9999-99-99; 99.99.9999; 99/99/9999; 9/9/9999; {day} {Month} 9999; {Month} {day}, 9999"
 _KEY_ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits)
+_OPTIONS = {"9": string.digits, "^": string.ascii_uppercase, "ending": STREET_ENDINGS, **CUE_WORDS}
 _PLACEHOLDER = re.compile(r"\{(\w+)\}|[9^]")
 
 
@@ -70,7 +62,7 @@ class _Maker(random.Random):
         text, spans = self._prose(self.randint(0, 4)), []
         for _ in range(self.choice((1, 1, 2))):
             kind = self.choice(list(_FORMS)) if self.random() < 0.55 else None
-            lead, *marked = re.split("[«»]", self._filled(self.choice(_FORMS[kind] if kind else _DECOYS)))
+            lead, *marked = re.split("[«»]", self._one_of(_FORMS[kind] if kind else _DECOYS))
             text = f"{text} {lead}".lstrip()
             if kind:
                 spans.append(Span(kind, len(text), len(text) + len(marked[0])))
@@ -87,6 +79,9 @@ class _Maker(random.Random):
             opens_sentence = mark in (".", "!")
         return " ".join(words)
 
+    def _one_of(self, forms: str) -> str:
+        return self._filled(self.choice(forms.split(";")).strip())
+
     def _filled(self, form: str) -> str:
         return _PLACEHOLDER.sub(lambda match: self._filler(match[1] or match[0]), form)
 
@@ -101,5 +96,5 @@ class _Maker(random.Random):
             case "number" | "day":
                 return self._filled("9" * self.randint(1, 4 if name == "number" else 2))
             case "date":
-                return self._filled(self.choice(_DATES))
-        return self.choice({"9": string.digits, "^": string.ascii_uppercase, "ending": STREET_ENDINGS, **CUE_WORDS}[name])
+                return self._one_of(_DATES)
+        return self.choice(_OPTIONS[name])

@@ -82,4 +82,5 @@ def _distinct_grams(texts: Sequence[str], folding: np.ndarray, max_length: int)
 @cache
 def _folding() -> np.ndarray:
     characters = map(chr, range(sys.maxunicode + 1))
-    return np.fromiter((ord(c.lower()[0] if unicodedata.category(c)[0] in "LM" else " ") for c in characters), np.uint32)
+    folded = (character.lower()[0] if unicodedata.category(character)[0] in "LM" else " " for character in characters)
+    return np.fromiter(map(ord, folded), np.uint32)

@@ -13,7 +13,11 @@ from tallybridge.operators.keyed import lookup
 ACTIONS = ("remove", "allow", "block")
 
 # An optional scheme and user, the host, an optional port, and the path.
-_URL = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?+(?:[^/?#]*@)?(\[[^\]/]*\]|[^\s/?#:@]*+)(?::\d*)?(/[^?#]*?)?(?:[?#]|\s*$)"
+_URL = (
+    r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*+://|//)?+(?:[^/?#]*@)?"
+    r"(\[[^\]/]*\]|[^\s/?#:@]*+)(?::\d*)?"
+    r"(/[^?#]*?)?(?:[?#]|\s*$)"
+)
 _IP_ADDRESS = r"^\[|^[0-9.]+$"
 
 _LISTING = ["pattern", "list_name"]
@@ -51,14 +55,15 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
         .withColumn("day", F.to_date("valid_from"))
     )
     days = changes.groupBy(*_LISTING, "day").agg(F.min("valid_from").alias("opening"))
-    days = days.select(*_LISTING, "day", F.lead("opening").over(Window.partitionBy(*_LISTING).orderBy("day")).alias("later"))
+    next_day = F.lead("opening").over(Window.partitionBy(*_LISTING).orderBy("day"))
     same_day = F.lead("valid_from").over(Window.partitionBy(*_LISTING, "day").orderBy("valid_from"))
     valid_to = F.least(F.coalesce(same_day, "later"), "entry.expires_at")
-    return changes.join(days, [*_LISTING, "day"]).select(*_LISTING, "entry.action", "valid_from", valid_to.alias("valid_to"))
+    followed = changes.join(days.withColumn("later", next_day), [*_LISTING, "day"])
+    return followed.select(*_LISTING, "entry.action", "valid_from", valid_to.alias("valid_to"))
 
 
 def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
-    """Add the `verdict` on each `url` at its time `fetched_at`, and the `list_name`, `pattern` and `listed_at` behind it.
+    """Add the `verdict` on each `url` at `fetched_at`, and the `list_name`, `pattern` and `listed_at` behind it.
 
     `entries` are as in `validity_intervals`. A pattern covers its host with all subdomains, and its path with all
     below it. Of the entries valid at the time, that with the most host labels decides, then that with the longest
@@ -77,7 +82,8 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     visits = captures.select("url", _zoneless(fetched_at).alias("fetched_at")).dropna().distinct()
     last_day = F.to_date(F.array_max(F.filter("openings", lambda opening: opening <= fetched_at)))
     on_days = lookup(_covering_patterns(visits, intervals), calendars, "pattern", "inner").withColumn("day", last_day)
-    in_force = lookup(on_days.drop("openings"), intervals.where(F.col("action") != "remove"), [*_LISTING, "day"], "inner")
+    rulings = intervals.where(F.col("action") != "remove")
+    in_force = lookup(on_days.drop("openings"), rulings, [*_LISTING, "day"], "inner")
     in_force = in_force.where((F.col("valid_from") <= fetched_at) & ~(F.col("valid_to") <= fetched_at).eqNullSafe(True))
     precedence = F.struct(-F.col("n_labels"), -F.col("n_segments"), F.col("action") != "block", "list_name")
     decided = in_force.groupBy("url", "fetched_at").agg(
@@ -123,7 +129,8 @@ def _located(rows: DataFrame) -> DataFrame:
     def followed(trail: Column, segment: Column) -> Column:
         """The segments so far, last first and each before a slash, after one more."""
         above = F.substr(trail, F.instr(trail, "/") + 1)
-        return F.when(segment == "..", above).when(segment.isin("", "."), trail).otherwise(F.concat_ws("/", segment, trail))
+        below = F.concat_ws("/", segment, trail)
+        return F.when(segment == "..", above).when(segment.isin("", "."), trail).otherwise(below)
 
     def labels_of(host: Column) -> Column:
         return F.when(host.rlike(_IP_ADDRESS), F.array(host)).otherwise(F.split(host, r"\."))

@@ -14,6 +14,7 @@ from tallybridge.storage.folders import checkpoint
 from tallybridge.storage.ledgers import no_rows
 
 _HIT_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
+_SEARCH = ["shard", "block"]
 
 # Each wave searches this many times the shards of all waves before it.
 _WAVE_GROWTH = 8
@@ -68,7 +69,7 @@ def top_k(
         )
         # A search takes long for its bytes, so it must not be left to Spark to merge these tasks by size.
         n_searches = min(n_tasks, (stop - start) * n_blocks)
-        searched, searching = (side.repartition(n_searches, "shard", "block").groupBy("shard", "block") for side in sides)
+        searched, searching = (side.repartition(n_searches, *_SEARCH).groupBy(*_SEARCH) for side in sides)
         hits = searched.cogroup(searching).applyInArrow(lambda tree, block: _search(tree, block, k), _HIT_SCHEMA)
         best, start = stage_packed(_ranked(best.drop("rank").unionByName(hits), k)), stop
     return best

@@ -26,7 +26,8 @@ def digests_by_hand(rows):
     for conv_id in sorted({row[0] for row in rows}):
         own = sorted(row[1:] for row in rows if row[0] == conv_id)
         replies = "".join(text for _, role, text in own if role == "assistant")
-        yield conv_id, len(own), sha256("".join(f"{role}\n{text}\n" for _, role, text in own)), len(replies), sha256(replies)
+        lines = "".join(f"{role}\n{text}\n" for _, role, text in own)
+        yield conv_id, len(own), sha256(lines), len(replies), sha256(replies)
 
 
 def test_each_reply_is_trained_once_with_all_turns_before_it(turns):
@@ -54,7 +55,8 @@ def test_any_role_and_text_read_back_and_hold_no_control_string(turns):
 
 
 def test_a_long_conversation_is_expanded_by_several_tasks(turns):
-    rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(400)] + [(2, 0, "assistant", prose(200_000, 1))]
+    rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n}") for n in range(400)]
+    rows.append((2, 0, "assistant", prose(200_000, 1)))
     examples = expand_replies(turns(*rows), examples_per_task=16).withColumn("task", F.spark_partition_id())
     placed = rows_of(examples.where("conv_id = 1"), "n_turns", "task")
     assert [n_turns for n_turns, _ in placed] == list(range(2, 401, 2)) and len({task for _, task in placed}) > 3
@@ -62,7 +64,8 @@ def test_a_long_conversation_is_expanded_by_several_tasks(turns):
 
 
 def test_nulls_ties_and_repeated_rows(turns):
-    rows = [(None, None, "assistant", "last"), (None, 1, "user", "b"), (None, 1, "user", "a"), *[(None, 0, None, None)] * 2]
+    rows = [(None, None, "assistant", "last"), (None, 1, "user", "b"), (None, 1, "user", "a")]
+    rows += [(None, 0, None, None)] * 2
     [example] = expand_replies(with_clashes(turns(*rows)), BRIEF).collect()
     assert example.text == "<a><b><c><a><b><c><a>user<b>a<c><a>user<b>b<c><a>assistant<b>last<c>"
     assert (example.conv_id, example.text[example.loss_start : example.loss_end]) == (None, "last")

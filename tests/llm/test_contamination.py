@@ -37,7 +37,8 @@ def test_whole_edited_cut_and_split_items_of_all_sizes(docs, items, monkeypatch)
         split = " ".join([*words[:cut], prose(50, cut), *words[cut:]])
         for planted in (item, edited(item, {cut}), " ".join(words[: size - cut // 3]), split):
             texts.append(f"{prose(chooser.randrange(300), chooser.random())} {planted} {prose(cut, chooser.random())}")
-    shares = [[(n, len(shingles(item) & held) / len(shingles(item))) for n, item in benchmark] for held in map(shingles, texts)]
+    wanted = {item_id: shingles(item) for item_id, item in benchmark}
+    shares = [[(n, len(own & held) / len(own)) for n, own in wanted.items()] for held in map(shingles, texts)]
     expected = [[pair for pair in pairs if pair[1] >= 0.8] for pairs in shares]
     assert 60 < sum(map(len, expected)) < len(texts)
     assert leaks_in(flag_contaminated(docs(*texts), items(*benchmark))) == expected

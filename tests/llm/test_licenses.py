@@ -74,8 +74,8 @@ def test_an_empty_table_and_no_templates(docs):
 
 
 def test_the_sample_corpus(spark, sample):
-    notices = {"Apache License, Version 2.0": "apache-2.0", "License, version 3": "gpl-3.0", "BY-NC 4.0": "cc-by-nc-4.0"}
-    notices["All rights reserved"] = "all-rights-reserved"
+    notices = {"Apache License, Version 2.0": "apache-2.0", "License, version 3": "gpl-3.0"}
+    notices |= {"BY-NC 4.0": "cc-by-nc-4.0", "All rights reserved": "all-rights-reserved"}
     expected = []
     for row in Tables(sample)["documents"]:
         words = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", row["text"].encode().lower().decode())

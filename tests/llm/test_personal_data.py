@@ -35,8 +35,12 @@ PLAIN_PATTERNS = {
 
 
 def by_hand(text):
-    found = ((kind, m) for kind, (pattern, check) in PLAIN_PATTERNS.items() for m in re.finditer(pattern, text) if check(m[0]))
-    return [(kind, *match.span()) for kind, match in found]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, check) in PLAIN_PATTERNS.items()
+        for match in re.finditer(pattern, text)
+        if check(match[0])
+    ]
 
 
 def labellings(scores, transitions, first=0, last_kind=None):
@@ -53,7 +57,7 @@ def labellings(scores, transitions, first=0, last_kind=None):
 
 def test_patterns_match_as_plain_regular_expressions_do():
     chooser = random.Random(0)
-    parts = ["a", "b.c", "@", "@x.y", ".", "-", "_", " ", "+", "(", "é", "1", "25", ".255", ".256", ".007", "4111", "0000"]
+    parts = [" ", *"a b.c @ @x.y . - _ + ( é 1 25 .255 .256 .007 4111 0000".split()]
     kinds = set()
     for _ in range(30_000):
         text = "".join(chooser.choices(parts, weights=[chooser.random() ** 4 for _ in parts], k=chooser.randint(0, 14)))
@@ -76,27 +80,29 @@ def test_the_recursions_equal_enumerating_all_labellings(seed):
                 pairs[before[2], kind] += math.exp(score) / total
     for computed, expected in zip(marginals(scores, transitions), (entities, pairs)):
         assert computed == pytest.approx(expected)
-    scored = [(at + n + 1, at, kind, scores[at, n, 0, kind]) for at, n, _, kind in np.ndindex(scores.shape) if at + n < 6]
+    cells = (cell for cell in np.ndindex(scores.shape) if cell[0] + cell[1] < len(scores))
+    scored = [(at + n + 1, at, kind, scores[at, n, 0, kind]) for at, n, _, kind in cells]
     assert best_labelling(scored, transitions) == max(everything)[1]
 
 
 def test_held_out_precision_and_recall():
     examples = made_up_examples(600, seed=1)
     decoded = default_span_model().decode(Lines([text for text, _ in examples]))
-    found, wanted = ({(n, s) for n, spans in enumerate(lists) for s in spans} for lists in (decoded, dict(examples).values()))
+    found = {(number, span) for number, spans in enumerate(decoded) for span in spans}
+    wanted = {(number, span) for number, (_, spans) in enumerate(examples) for span in spans}
     assert len(found & wanted) >= 0.95 * max(len(found), len(wanted))
 
 
 def test_what_is_masked_and_what_is_left(docs):
     masked = {
         "Write to Dr. Ada Quill, ada@mail.example.": "Write to Dr. <NAME>, <EMAIL>.",
-        "📈\nShe lives at 12 Maple Street and was born on 3 May 1980.": "📈\nShe lives at <ADDRESS> and was born on <BIRTH_DATE>.",
+        "📈\nLives at 12 Maple Street, born on 3 May 1980.": "📈\nLives at <ADDRESS>, born on <BIRTH_DATE>.",
         "Ring (555) 010-9999 or +1 555 010 9999 from 10.0.0.1": "Ring <LOCAL_PHONE> or <PHONE> from <IP>",
         'set api_key = "0a1b2c3d4e5f60718293a4b5" first': 'set api_key = "<SECRET>" first',
         "ask ada at mail dot example for 4111 1111 1111 1111": "ask <SPELLED_EMAIL> for <CARD>",
         "1.2.3.4@host.example": "<EMAIL>",
     }
-    clean = ["Version 2.0 came out in 2019 and costs $1,299.00.", "The name of the game is the key to it. Then 300.1.2.3"]
+    clean = ["Version 2.0 came out in 2019 and costs $1,299.00.", "The name of the game is the key to it.", "300.1.2.3"]
     result = mask_personal_data(docs(*masked, *clean), default_span_model())
     assert [text for _, text in rows_of(result)] == [*masked.values(), *clean]
 

@@ -39,7 +39,8 @@ def distribution(text, library, vocabulary):
         heads = [(library.piece_to_id(rest[:n]), rest[n:]) for n in range(1, len(rest) + 1)]
         return [(head, *tail) for head, after in heads if head for tail in cuts(after)] if rest else [()]
 
-    weights = {ids: math.exp(ALPHA * vocabulary.log_probs[list(ids)].sum()) for ids in cuts(f" {text}".replace(" ", "▁"))}
+    spelled = f" {text}".replace(" ", "▁")
+    weights = {ids: math.exp(ALPHA * vocabulary.log_probs[list(ids)].sum()) for ids in cuts(spelled)}
     return {ids: weight / sum(weights.values()) for ids, weight in weights.items()}
 
 
@@ -55,8 +56,8 @@ def draws(text, n_seeds, k, vocabulary):
 
 
 def test_asking_for_more_than_there_are_gives_each_segmentation_once(library, vocabulary):
-    expected = distribution("the cat", library, vocabulary)
-    for samples in draws("the cat", 3, len(expected) + 2, vocabulary):
+    expected = distribution("the café.", library, vocabulary)
+    for samples in draws("the café.", 3, len(expected) + 2, vocabulary):
         assert len(samples) == len(expected)
         assert {ids: math.exp(log_prob) for ids, log_prob, _ in samples} == pytest.approx(expected)
         assert {log_inclusion for *_, log_inclusion in samples} == {0}

@@ -21,7 +21,8 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, out):
     texts = [ORIGINAL, ORIGINAL, edited(ORIGINAL, {50}), f"{prose(99, 6)} {ITEM}", private, LONG, None, "", "1 + 2"]
     write_corpus(spark, out, [(n, text, "en") for n, text in enumerate(texts)] + [(9, prose(40, 7, "水火木金土"))])
     decoded = decode_pieces(corpus_pipeline.run(spark, out), Vocabulary.load()).where("sample_no = 1")
-    assert rows_of(decoded, "doc_id", "text") == [(0, ORIGINAL), (4, private.replace("ada@mail.example", "<EMAIL>")), (5, LONG)]
+    masked = private.replace("ada@mail.example", "<EMAIL>")
+    assert rows_of(decoded, "doc_id", "text") == [(0, ORIGINAL), (4, masked), (5, LONG)]
 
 
 def test_every_stage_takes_odd_rows_and_keeps_the_columns(spark, out):

@@ -20,7 +20,8 @@ def entries(spark):
 
 @pytest.fixture
 def captures(spark):
-    return lambda *rows: table_of(spark, [(n, *row) for n, row in enumerate(rows)], "n int, url string, fetched_at timestamp_ntz")
+    schema = "n int, url string, fetched_at timestamp_ntz"
+    return lambda *rows: table_of(spark, [(n, *row) for n, row in enumerate(rows)], schema)
 
 
 def by_hand(url, time, listed):
@@ -32,7 +33,8 @@ def by_hand(url, time, listed):
         if past and f".{host}".endswith(f".{domain}") and f"{path}/".startswith(prefix and f"{prefix}/"):
             action, since, until = max(past, key=lambda e: (e[1], ACTIONS.index(e[0]), e[2] or later(days=999)))
             if action != "remove" and not (until and until <= time):
-                in_force.append((-domain.count("."), -pattern.count("/"), action != "block", name, action, pattern, since))
+                precedence = -domain.count("."), -pattern.count("/"), action != "block"
+                in_force.append((*precedence, name, action, pattern, since))
     return min(in_force)[3:] if in_force else (None, "unlisted", None, None)
 
 
@@ -60,7 +62,7 @@ def test_every_capture_meets_the_entries_of_its_time(entries, captures):
         return later(hours=chooser.randrange(-30, 200, 5))
 
     listed = [
-        (chooser.choice("xy"), chooser.choice(places), chooser.choice(ACTIONS), moment(), chooser.choice([None, moment()]))
+        (*map(chooser.choice, ("xy", places, ACTIONS)), moment(), chooser.choice([None, moment()]))
         for _ in range(250)
     ]
     visits = [(chooser.choice(places), moment()) for _ in range(500)]
@@ -81,11 +83,12 @@ def test_disguised_null_long_and_repeated_urls(entries, captures):
             "bad.example/" + "long/" * 20_000,
             *["bad.example/%zz"] * 2,
         ],
-        "unlisted": ["http://notbad.example", "http://bad.example@good.example/adsx", "good.example?/ads", "1.10.0.0.1"],
+        "unlisted": ["notbad.example", "http://bad.example@good.example/adsx", "good.example?/ads", "1.10.0.0.1"],
         "invalid": [None, "", "http://", "no url at all"],
     }
     rows = [(url, NOON) for urls in verdicts.values() for url in urls] + [("bad.example", None)]
-    listed = entries(*(("l", pattern, "block", NOON) for pattern in ("bad.example", "good.example/ads", "10.0.0.1", "[::1]")))
+    patterns = "bad.example", "good.example/ads", "10.0.0.1", "[::1]"
+    listed = entries(*(("l", pattern, "block", NOON) for pattern in patterns))
     judged = judge_captures(with_clashes(captures(*rows)).selectExpr("*", "1 AS verdict"), listed.drop("expires_at"))
     expected = [verdict for verdict, urls in verdicts.items() for _ in urls] + ["undated"]
     assert rows_of(judged, "n", "verdict") == list(enumerate(expected))

@@ -60,7 +60,8 @@ def test_null_uneven_and_repeated_rows(spark):
 def test_only_finite_vectors_are_quantized(spark):
     embeddings = [[0.5, -0.0001], [], None, [1.0, None], [math.nan], [-math.inf]]
     frame = table_of(spark, enumerate(embeddings), "n int, embedding array<float>")
-    assert [vector for _, vector in rows_of(frame.select("n", quantize(F.col("embedding"))))] == [[512, -1], [], *[None] * 4]
+    quantized = rows_of(frame.select("n", quantize(F.col("embedding"))))
+    assert [vector for _, vector in quantized] == [[512, -1], [], *[None] * 4]
 
 
 def test_the_sample_embeddings_equal_sql(spark, sample):
