@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybridge.llm.frames import stage_packed
 from tallybridge.operators.keyed import lookup
-from tallybridge.storage.folders import stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,9 +15,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     per node and a join to it, so a node's neighbours are never gathered in one task.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("parent")
-    edges = stage(links.select(*ends).where(F.col("node") != F.col("parent")).distinct())
+    edges = stage_packed(links.select(*ends).where(F.col("node") != F.col("parent")).distinct())
     while not _are_stars(edges):
-        edges = stage(_small_star(_large_star(edges)))
+        edges = stage_packed(_small_star(_large_star(edges)))
     return edges
 
 

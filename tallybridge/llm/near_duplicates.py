@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tallybridge.llm import arrays, darts
 from tallybridge.llm.components import connected_components
 from tallybridge.llm.darts import WeightedSets
-from tallybridge.llm.frames import broadcast_if_small, expand_texts, require
+from tallybridge.llm.frames import broadcast_if_small, expand_texts, require, stage_packed
 from tallybridge.operators.keyed import lookup
 from tallybridge.storage.folders import stage
 
@@ -78,7 +78,7 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
     ids = docs.select("doc_id").where(F.col("doc_id").isNotNull())
     followers = _followers(docs, likeness).select(F.col("node").alias("doc_id"))
     repeated = ids.groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
-    repeated = stage(repeated.join(followers, "doc_id", "left_anti"))
+    repeated = stage_packed(repeated.join(followers, "doc_id", "left_anti"))
 
     rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
     single = rows.join(broadcast_if_small(followers.union(repeated)), "doc_id", "left_anti")
@@ -99,11 +99,11 @@ def _followers(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).dropna(subset="doc_id")
     signed = stage(expand_texts(texts, partial(_sign, likeness), _SIGNED_SCHEMA))
-    copies = stage(_behind_first(signed.select(*_CONTENT, "doc_id"), _CONTENT))
+    copies = stage_packed(_behind_first(signed.select(*_CONTENT, "doc_id"), _CONTENT))
     originals = signed.join(copies, ["doc_id", *_CONTENT], "left_anti")
-    crowded = stage(_behind_first(originals.select(F.explode("buckets").alias("bucket"), "doc_id"), ["bucket"]))
+    crowded = stage_packed(_behind_first(originals.select(F.explode("buckets").alias("bucket"), "doc_id"), ["bucket"]))
 
-    stars = stage(crowded.select("first", F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct())
+    stars = stage_packed(crowded.select("first", F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct())
     involved = broadcast_if_small(stars.select("doc_id"))
     compare = partial(
         _verified_links,
@@ -114,7 +114,7 @@ def _followers(docs: DataFrame, likeness: Likeness) -> DataFrame:
     with_first = stars.selectExpr("first AS group", "doc_id", "doc_id AS component", "doc_id = first AS is_probe")
     components = connected_components(copies.select("doc_id", "first").union(compare(with_first)))
 
-    unsettled = stage(_unsettled_buckets(crowded, components))
+    unsettled = stage_packed(_unsettled_buckets(crowded, components))
     return components if unsettled.isEmpty() else connected_components(components.union(compare(unsettled)))
 
 
