@@ -35,11 +35,6 @@ def combine(first: np.ndarray, second: np.ndarray | int) -> np.ndarray:
     return mix(joined)
 
 
-def uniform(hashes: np.ndarray) -> np.ndarray:
-    """A number strictly between 0 and 1 for each hash."""
-    return ((hashes >> np.uint64(12)) + 0.5) * 2.0**-52
-
-
 def bounds_of(counts: np.ndarray) -> np.ndarray:
     """Where consecutive groups of the given sizes start, and where the last one ends."""
     bounds = np.zeros(len(counts) + 1, np.int64)

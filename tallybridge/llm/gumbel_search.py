@@ -21,8 +21,8 @@ from tallybridge.llm.piece_lattice import LOG_UNIT, Lattice
 # A hypothesis follows the sample number `parent` up to `place`, and there takes `edge` instead.
 _HYPOTHESIS = np.dtype([("text", "i8"), ("key", "f8"), ("parent", "i8"), ("place", "i8"), ("edge", "i8")])
 
-# The most noise that a uniform number of 52 bits can give.
-_MAX_NOISE = 53 * math.log(2)
+# The most noise that a uniform number of 32 bits can give.
+_MAX_NOISE = 33 * math.log(2)
 
 _FIRST_STEPS = 8
 
@@ -71,15 +71,15 @@ class _Search:
         texts = best["text"]
         first, stop = np.searchsorted(lattice.segment_places, (resumed, lattice.bounds[texts + 1]))
         free = arrays.ranges(first, stop - first)
-        places, nodes = lattice.segment_places[free], lattice.segment_nodes[free]
+        places, nodes = lattice.segment_places.take(free), lattice.segment_nodes.take(free)
         lattice.walk(places, nodes, np.repeat(seeds[texts], stop - first), path)
 
         places = np.flatnonzero(path >= 0)
-        edges = path[places].astype(np.int64)
+        edges = path.take(places).astype(np.int64)
         bounds = np.append(np.searchsorted(places, lattice.bounds[texts]), len(places))
-        sums = arrays.bounds_of(lattice.edges.log_probs[edges])
+        sums = arrays.bounds_of(lattice.edges.log_probs.take(edges).astype(np.int64))
         self._branch(sample_no, best, seeds, places, sums, bounds, np.searchsorted(places, resumed))
-        return Samples(texts, lattice.edges.pieces[edges], bounds, np.diff(sums[bounds]) * LOG_UNIT)
+        return Samples(texts, lattice.edges.pieces.take(edges), bounds, np.diff(sums[bounds]) * LOG_UNIT)
 
     def lowest_keys(self, n_kept: int) -> np.ndarray:
         """Cut each agenda to its `n_kept` best hypotheses. Returns the last one's key, or -inf if it has fewer."""
@@ -138,11 +138,12 @@ class _Search:
 
     def _passed_over(self, taken: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The other edges from the nodes of the taken ones, each after the index of the taken one."""
-        first_edges, nodes = self.lattice.first_edges, self.lattice.edges.sources[taken]
-        n_others = first_edges[nodes + 1] - first_edges[nodes] - 1
-        step, edges = arrays.owners_of(n_others), arrays.ranges(first_edges[nodes], n_others)
+        first_edges, nodes = self.lattice.first_edges, self.lattice.edges.sources.take(taken)
+        firsts = first_edges.take(nodes)
+        n_others = first_edges.take(nodes + 1) - firsts - 1
+        step, edges = arrays.owners_of(n_others), arrays.ranges(firsts, n_others)
         return step, edges + (edges >= taken[step])
 
 
 def _gumbel(hashes: np.ndarray) -> np.ndarray:
-    return -np.log(-np.log(arrays.uniform(hashes)))
+    return -np.log(-np.log(((hashes >> np.uint64(32)) + 0.5) * 2.0**-32))

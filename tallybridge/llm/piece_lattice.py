@@ -1,7 +1,7 @@
 """The lattice of all ways to cut some texts into pieces, with the probability of taking each edge.
 
-A text's lattice narrows to a single node wherever no piece spans a place, as before every word. It is a chain of
-independent segments, and the segments of a word are built once however often the word occurs.
+A text's lattice narrows to a single node between two bytes that no piece joins, as before every word. It is a chain
+of independent segments, and each is built once however often it occurs.
 """
 
 from itertools import pairwise
@@ -13,14 +13,14 @@ import pyarrow as pa
 from tallybridge.llm import arrays
 from tallybridge.llm.piece_vocabulary import Vocabulary
 
-# Log probabilities are kept as integers of this unit, so that their sums do not depend on how texts are batched.
-LOG_UNIT = 2.0**-28
+# Log probabilities are whole multiples of this unit, so that their sums do not depend on how texts are batched.
+LOG_UNIT = 2.0**-24
 
-# Words are worked out this many bytes at a time, so that their edges stay in the processor's cache.
+# Segments are worked out this many bytes at a time, so that their edges stay in the processor's cache.
 _BUILD_BYTES = 1 << 14
 
 _DRAW_BITS = 30
-_PIECE_BITS, _LENGTH_BITS = 21, 11
+_PIECE_BITS, _LENGTH_BITS = 21, 10
 
 
 class Edges(NamedTuple):
@@ -49,19 +49,21 @@ class Lattice:
         blanks = bounds[:-1][np.diff(bounds) == 1]
         data, self.bounds = np.delete(data, blanks), bounds - np.searchsorted(blanks, bounds)
 
-        starts_word = np.append(data == 0x20, True)
-        starts_word[1:] &= data != 0x20
-        starts_word[self.bounds] = True
-        word_bounds = np.flatnonzero(starts_word)
-        words = arrays.byte_strings(data, word_bounds).dictionary_encode()
-        self.edges, n_segments, offsets, nodes = _joined_graphs(words.dictionary, vocabulary, alpha)
-        self.first_edges = np.append(np.flatnonzero(arrays.starts_run(self.edges.sources)), len(self.edges.sources))
-
-        word = words.indices.to_numpy().astype(np.int64)
-        counts = n_segments[word]
-        segments = arrays.ranges(arrays.bounds_of(n_segments)[word], counts)
-        self.segment_nodes = nodes[segments]
-        self.segment_places = np.repeat(word_bounds[:-1], counts) + offsets[segments]
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = ~vocabulary.joins.take(data[:-1].astype(np.uint16) << 8 | data[1:])
+        is_cut[self.bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        segments = arrays.byte_strings(data, cuts).dictionary_encode()
+
+        graphs, n_nodes = [], 0
+        for part in list(arrays.chunks(segments.dictionary, _BUILD_BYTES, _BUILD_BYTES)) or [slice(0, 0)]:
+            letters, letter_bounds = arrays.flat_bytes(segments.dictionary[part])
+            graphs.append(_graph(letters, letter_bounds, n_nodes, vocabulary, alpha))
+            n_nodes += len(letters)
+        edges, n_edges, entries = zip(*graphs)
+        self.edges = Edges(*map(np.concatenate, zip(*edges)))
+        self.first_edges = arrays.bounds_of(np.concatenate(n_edges))
+        self.segment_places, self.segment_nodes = cuts[:-1], np.concatenate(entries).take(segments.indices.to_numpy())
 
     def walk(self, places: np.ndarray, nodes: np.ndarray, seeds: np.ndarray, path: np.ndarray) -> None:
         """Draw edges from each node to the end of its segment, and note each in `path` at the place where it starts."""
@@ -79,64 +81,48 @@ class Lattice:
             places, nodes, seeds = places.take(going), nodes.take(going), seeds.take(going)
 
 
-def _joined_graphs(words: pa.Array, vocabulary: Vocabulary, alpha: float) -> tuple[Edges, *tuple[np.ndarray, ...]]:
-    """`_word_graph` for any number of words."""
-    graphs, n_nodes = [], 0
-    for part in list(arrays.chunks(words, _BUILD_BYTES, _BUILD_BYTES)) or [slice(0, 0)]:
-        letters, bounds = arrays.flat_bytes(words[part])
-        graphs.append(_word_graph(letters, bounds, n_nodes, vocabulary, alpha))
-        n_nodes += len(letters)
-    edges, *segments = zip(*graphs)
-    return Edges(*map(np.concatenate, zip(*edges))), *map(np.concatenate, segments)
-
-
-def _word_graph(
+def _graph(
     letters: np.ndarray, bounds: np.ndarray, first_node: int, vocabulary: Vocabulary, alpha: float
-) -> tuple[Edges, *tuple[np.ndarray, ...]]:
-    """The edges within words, each word's number of segments, and each segment's offset in its word and its node."""
+) -> tuple[Edges, np.ndarray, np.ndarray]:
+    """The edges within some segments, each node's number of edges, and each segment's first node."""
     places = np.arange(len(letters))
-    matches = list(vocabulary.trie.matches(letters, np.repeat(bounds[1:], np.diff(bounds))))
-    longest = np.zeros(len(letters), np.int64)
-    for length, starts, _ in matches:
-        longest[starts] = length
-    unmatched = np.flatnonzero(longest == 0)
-    matches.append((1, unmatched, vocabulary.byte_ids[letters[unmatched]]))
-
-    reach = np.maximum.accumulate(places + np.maximum(longest, 1))
-    cuts = np.append(0, np.flatnonzero(reach == places + 1) + 1)
-    remaining = np.repeat(cuts[1:], np.diff(cuts)) - places
+    room = np.repeat(bounds[1:], np.diff(bounds)) - places
     # Nodes are numbered by their distance from the end of their segment, so that every edge leads to a lower one.
-    node_places = np.sort(remaining << 32 | places) & 0xFFFFFFFF
+    node_places = np.sort(room << 32 | places) & 0xFFFFFFFF
     nodes = np.empty(len(letters) + 1, np.int64)
     nodes[node_places] = places
+    entries = nodes.take(bounds[:-1]) + first_node
 
     max_length = (1 << _LENGTH_BITS) - 1
-    keys = [(nodes[at] << _LENGTH_BITS | max_length - length) << _PIECE_BITS | ids for length, at, ids in matches]
-    keys = np.sort(np.concatenate(keys))
-    sources, pieces = keys >> _PIECE_BITS + _LENGTH_BITS, keys & (1 << _PIECE_BITS) - 1
-    lengths = max_length - (keys >> _PIECE_BITS & max_length)
-    segment_nodes = nodes[cuts[:-1]] + first_node
-    nodes[cuts] = -1
+    matches, shifted = vocabulary.matches(letters, room), nodes << _LENGTH_BITS + _PIECE_BITS
+    keys = np.concatenate([shifted.take(at) | (ids | (max_length - n) << _PIECE_BITS) for n, at, ids in matches])
+    keys.sort()
+    sources, labels = keys >> _LENGTH_BITS + _PIECE_BITS, keys.astype(np.int32)
+    pieces, lengths = labels & (1 << _PIECE_BITS) - 1, max_length - (labels >> _PIECE_BITS & max_length)
+    nodes[bounds] = -1
     targets = nodes.take(node_places.take(sources) + lengths)
 
-    layers = arrays.bounds_of(np.bincount(remaining)[1:])
-    log_probs = _normalised(alpha * vocabulary.log_probs.take(pieces), sources, targets, layers)
+    n_edges = np.bincount(sources)
+    first_edges = arrays.bounds_of(n_edges)
+    layers = arrays.bounds_of(np.bincount(room)[1:])
+    log_probs = _normalised(alpha * vocabulary.log_probs.take(pieces), sources, targets, layers, first_edges)
     edges = Edges(
-        (sources + first_node).astype(np.int32),
-        (targets + first_node * (targets >= 0)).astype(np.int32),
-        pieces.astype(np.int32),
+        sources.astype(np.int32) + first_node,
+        np.where(targets < 0, -1, targets.astype(np.int32) + first_node),
+        pieces,
         lengths.astype(np.int16),
-        (log_probs * (1 / LOG_UNIT)).astype(np.int64),
-        _draw_limits(log_probs, sources),
+        np.rint(log_probs * (1 / LOG_UNIT)).astype(np.float32),
+        _draw_limits(log_probs, sources, first_edges),
     )
-    n_segments = np.diff(np.searchsorted(cuts, bounds))
-    return edges, n_segments, cuts[:-1] - np.repeat(bounds[:-1], n_segments), segment_nodes
+    return edges, n_edges, entries
 
 
-def _normalised(scores: np.ndarray, sources: np.ndarray, targets: np.ndarray, layers: np.ndarray) -> np.ndarray:
+def _normalised(
+    scores: np.ndarray, sources: np.ndarray, targets: np.ndarray, layers: np.ndarray, first_edges: np.ndarray
+) -> np.ndarray:
     """The log of each edge's share of all paths from its source, which are summed up a layer of nodes at a time."""
     totals = np.zeros(layers[-1] + 1)
-    for (start, stop), edges in zip(pairwise(layers.tolist()), pairwise(np.searchsorted(sources, layers).tolist())):
+    for (start, stop), edges in zip(pairwise(layers.tolist()), pairwise(first_edges[layers].tolist())):
         layer = slice(*edges)
         scores[layer] += totals.take(targets[layer])
         owners, peaks = sources[layer] - start, np.full(stop - start, -np.inf)
@@ -145,10 +131,9 @@ def _normalised(scores: np.ndarray, sources: np.ndarray, targets: np.ndarray, la
     return scores - totals.take(sources)
 
 
-def _draw_limits(log_probs: np.ndarray, sources: np.ndarray) -> np.ndarray:
-    firsts = np.flatnonzero(arrays.starts_run(sources))
+def _draw_limits(log_probs: np.ndarray, sources: np.ndarray, first_edges: np.ndarray) -> np.ndarray:
     shares = arrays.bounds_of((np.exp(log_probs) * 2.0**_DRAW_BITS).astype(np.int64))
-    limits = (shares[1:] - shares.take(firsts).take(sources)).astype(np.int32)
+    limits = (shares[1:] - shares.take(first_edges).take(sources)).astype(np.int32)
     # A node's last edge takes what rounding has left over.
-    limits[firsts - 1] = 1 << _DRAW_BITS
+    limits[first_edges[1:] - 1] = 1 << _DRAW_BITS
     return limits

@@ -3,6 +3,7 @@
 import os
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,8 @@ class Trie:
 
     @classmethod
     def of(cls, ids: Mapping[bytes, int]) -> "Trie":
-        """The trie of some pieces. Its root is slot 0."""
-        following: dict[bytes, set[int]] = {}
+        """The trie of some pieces. Its root is slot 0, and has a child by every byte."""
+        following = {b"": set(range(256))}
         for piece in ids:
             for length in range(len(piece)):
                 following.setdefault(piece[:length], set()).add(piece[length])
@@ -44,28 +45,32 @@ class Trie:
                 parents[base + byte], pieces[base + byte] = slots[prefix], ids.get(longer, -1)
         return cls(bases, parents, pieces)
 
-    def matches(self, data: np.ndarray, limits: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each length from 1, with the places at which a piece that long starts and ends by the limit, and its id."""
-        places, nodes, length = np.arange(len(data)), np.zeros(len(data), np.int64), 0
-        while len(places):
-            children = self.bases[nodes] + data[places + length].astype(np.int64)
-            alive = np.flatnonzero(self.parents[children] == nodes)
-            places, nodes, length = places[alive], children[alive], length + 1
-            pieces = self.pieces[nodes]
+    def matches(self, data: np.ndarray, room: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each length from 2, with the places at which a piece that long starts and has `room`, and its id."""
+        places, length = np.flatnonzero(room > 1), 1
+        nodes = data.take(places) + self.bases[0]
+        while len(places) and length < len(data):
+            children = self.bases.take(nodes) + data[length:].take(places, mode="clip")
+            length += 1
+            alive = np.flatnonzero((self.parents.take(children) == nodes) & (room.take(places) >= length))
+            places, nodes = places.take(alive), children.take(alive)
+            pieces = self.pieces.take(nodes)
             whole = np.flatnonzero(pieces >= 0)
-            yield length, places[whole], pieces[whole]
-            unfinished = np.flatnonzero(places + length < limits[places])
-            places, nodes = places[unfinished], nodes[unfinished]
+            yield length, places.take(whole), pieces.take(whole)
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The bytes and the log probability of each id, the trie of the ordinary pieces, and the id of each raw byte."""
+    """The bytes and the log probability of each id, and the trie of the ordinary pieces.
+
+    `byte_ids` has each byte's own piece, or else its fallback. `joins` tells which two bytes any piece has in a row.
+    """
 
     surfaces: pa.Array
     log_probs: np.ndarray
     trie: Trie
     byte_ids: np.ndarray
+    joins: np.ndarray
 
     @classmethod
     def load(cls, model_file: str | None = None) -> "Vocabulary":
@@ -87,7 +92,6 @@ class Vocabulary:
             for piece_id in range(len(model))
             if not (piece_id in surfaces or model.is_control(piece_id) or model.is_unused(piece_id))
         }
-        require(not any(b" " in piece.lstrip(b" ") for piece in ordinary), "no piece of the model may span two words")
         surfaces |= {piece_id: piece for piece, piece_id in ordinary.items()}
 
         scores = np.array([model.get_score(piece_id) for piece_id in range(len(model))])
@@ -96,7 +100,18 @@ class Vocabulary:
             ranks[sorted(ordinary.values())] = np.arange(1, len(ordinary) + 1)
             scores = -np.log(ranks * np.sum(1 / ranks))
         texts = pa.array([surfaces.get(piece_id, b"") for piece_id in range(len(model))], pa.large_binary())
-        return cls(texts, scores, Trie.of(ordinary), np.array(byte_ids, np.int32))
+        singles = np.array([ordinary.get(bytes([byte]), fallback) for byte, fallback in enumerate(byte_ids)], np.int32)
+        joins = np.zeros(1 << 16, bool)
+        joins[[first << 8 | second for piece in ordinary for first, second in pairwise(piece)]] = True
+        return cls(texts, scores, Trie.of(ordinary), singles, joins)
+
+    def matches(self, data: np.ndarray, room: np.ndarray) -> list[tuple[int, np.ndarray, np.ndarray]]:
+        """`Trie.matches`, and those of length 1. A character falls back on its bytes only if no piece starts it."""
+        longer, is_single = list(self.trie.matches(data, room)), np.ones(len(data), bool)
+        for _, places, _ in longer:
+            is_single[places] = False
+        places = np.flatnonzero(is_single | (data < 0x80))
+        return [(1, places, self.byte_ids.take(data.take(places))), *longer]
 
     def decode(self, ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
         """The bytes that the ids from each bound stand for, without the space that encoding puts first."""

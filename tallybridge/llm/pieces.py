@@ -66,6 +66,7 @@ def _encode(vocabulary: Vocabulary, n_samples: int, alpha: float, batch: pa.Reco
     originals = batch["text"].cast(pa.binary()).fill_null(b"")
     drawn = sample_paths(lattice, batch["seed"].to_numpy().view(np.uint64), n_samples)
     for sample_no, (samples, log_inclusion) in enumerate(drawn, 1):
+        decoded = vocabulary.decode(samples.pieces, samples.bounds)
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"].take(samples.texts),
@@ -73,6 +74,6 @@ def _encode(vocabulary: Vocabulary, n_samples: int, alpha: float, batch: pa.Reco
                 "ids": arrays.lists(samples.pieces, samples.bounds),
                 "log_prob": samples.log_probs,
                 "log_inclusion": log_inclusion,
-                "round_trip": pc.equal(vocabulary.decode(samples.pieces, samples.bounds), originals.take(samples.texts)),
+                "round_trip": pc.equal(decoded, originals.take(samples.texts)),
             }
         )
