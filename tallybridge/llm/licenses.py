@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.expressions import constant, or_no_entries
 from tallybridge.functions.json_text import record
-from tallybridge.llm.frames import ROW_KEY, broadcast_if_small, keyed_texts, require
+from tallybridge.llm.frames import ROW_KEY, broadcast_if_small, keyed_texts, require, stage_packed
 from tallybridge.llm.license_templates import NAMING_PHRASES, TEMPLATES, Template
 from tallybridge.operators.expand import compute_once
 from tallybridge.storage.folders import stage
@@ -38,7 +38,8 @@ def scan_licenses(
     found = found.agg(F.collect_list(F.struct("label", "score", "family")).alias("found"))
 
     def leads_family(notice: Column) -> Column:
-        return ~F.exists("found", lambda other: (other["family"] == notice["family"]) & (other["score"] > notice["score"]))
+        kin = F.filter("found", lambda other: other["family"] == notice["family"])
+        return notice["score"] == F.array_max(kin["score"])
 
     leading = F.sort_array(F.transform(F.filter("found", leads_family), lambda notice: notice.dropFields("family")))
     worded = compute_once(keyed_texts(docs, "doc_id"), words=_words(F.col("text")))
@@ -62,18 +63,18 @@ def match_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, thr
     of that token, rule out more pairs before the rest are counted out.
     """
     require(0 < threshold <= 1, f"the threshold must be above 0 and at most 1, not {threshold}")
-    notices = stage(_template_tokens(docs.sparkSession, templates))
+    notices = stage_packed(_template_tokens(docs.sparkSession, templates))
     stride = notices.agg(F.max("word_no") + 1).first()[0]
     require(stride is not None, "there must be a template of at least two words")
     vocabulary = broadcast_if_small(notices.select(*_TOKEN, "token").distinct(), 96)
 
     hits = stage(_tokens(keyed_texts(docs)).join(vocabulary, _TOKEN).select(*ROW_KEY, "word_no", "token"))
     counts = hits.select("token").union(notices.select("token")).groupBy("token").count()
-    ranks = broadcast_if_small(stage(counts.select("token", F.struct("count", "token").alias("rank"))), 64)
+    ranks = broadcast_if_small(stage_packed(counts.select("token", F.struct("count", "token").alias("rank"))), 64)
 
     ordered = F.sort_array(F.collect_set("rank"))["token"]
     wanted = notices.join(ranks, "token").groupBy("template_no", "label", "family").agg(ordered.alias("wanted"))
-    wanted = stage(wanted.withColumn("needed", F.ceil(F.round(F.size("wanted") * threshold, 9)).cast("int")))
+    wanted = stage_packed(wanted.withColumn("needed", F.ceil(F.round(F.size("wanted") * threshold, 9)).cast("int")))
     least_needed = wanted.agg(F.min("needed")).first()[0]
 
     own_start = F.col("word_no") - F.col("word_no") % stride
@@ -85,7 +86,8 @@ def match_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, thr
         .agg(ordered.alias("held"))
         .where(F.size("held") >= least_needed)
     )
-    return _similar_sets(blocks, wanted, least_needed).select(*ROW_KEY, "word_no", "template_no", "label", "family", "score")
+    matches = _similar_sets(blocks, wanted, least_needed)
+    return matches.select(*ROW_KEY, "word_no", "template_no", "label", "family", "score")
 
 
 def _similar_sets(blocks: DataFrame, templates: DataFrame, least_needed: int) -> DataFrame:
