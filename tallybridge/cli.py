@@ -16,9 +16,9 @@ from tallybridge.jobs import JOBS
 from tallybridge.session import build_session
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> int:
     """Run one job, then save its result or show the first rows. Returns the exit status."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(jobs).parse_args(argv))
     job, master, result_dir, result_format = map(options.pop, ("job", "master", "result_dir", "result_format"))
     try:
         result = job(build_session(master), **options)
@@ -32,11 +32,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> argparse.ArgumentParser:
     """A parser whose namespace holds the `job`, its arguments, and the options that all jobs share."""
     parser = argparse.ArgumentParser(prog="tallybridge", description="Run one of the data-exchange jobs.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in JOBS:
+    for job in jobs:
         _add_command(commands, job)
     return parser
 

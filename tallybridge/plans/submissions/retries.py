@@ -49,11 +49,17 @@ def failed_submissions(events: DataFrame, submissions: DataFrame, max_retries: i
 
 
 def submission_retry_candidates(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, max_retries: int = MAX_RETRIES
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    max_retries: int = MAX_RETRIES,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """List the failed submissions, newest first, and hand those with retries left back to the worker.
 
     Bodies go to `worker_inbox`, once per attempt, or to `dead_letters` when the retries are used up.
+    If `output_dir` is a delivery log, its failed submissions are queued again there, for the next push to send.
     """
     events, submissions = (read_table(spark, data_dir, name) for name in ("submission_events", "submissions"))
     newest_first = [F.desc("submitted_at"), "submission_id"]
@@ -63,6 +69,8 @@ def submission_retry_candidates(
     retries, given_up = (failed.where(action == name).drop("item_no", "action") for name in ("retry", "give_up"))
     append_new(retries, output / "worker_inbox", ["submission_id", "retry_count"])
     append_new(given_up, output / "dead_letters", ["submission_id"])
+    if (log := DeliveryLog(output)).exists():
+        log.retry_failed(max_retries, run_time)
     return failed.select("submission_id", "item_no", "submitted_at", "retry_count", "errors", "action")
 
 

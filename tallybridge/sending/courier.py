@@ -1,13 +1,14 @@
 """Sending many payloads through a few concurrent senders, without repeating those that have arrived."""
 
 import math
+import time
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
 
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
@@ -59,24 +60,25 @@ class Courier:
         """Send each `payload` that has not arrived yet once, and return all attempts ever made.
 
         Payloads that agree in the columns of `lane` go through one sender, in `order`.
-        An attempt has its `attempt_no`, the target's answer, and an `error` unless it succeeded.
+        An attempt has its `attempt_no`, the time `run_ns` of its delivery, the target's answer, and an `error`
+        unless it succeeded.
         """
-        schema = ", ".join(f"{name} {data_type}" for name, data_type in payloads.select(*self.keys).dtypes)
-        schema = f"{schema}, attempt_no int, {targets.ANSWER_SCHEMA}"
-        n_attempts = F.coalesce("n_attempts", F.lit(0))
-        pending = (
-            payloads.join(self.standing(read_ledger(self.attempts, schema)), list(self.keys), "left")
-            .where(~F.col("outcome").eqNullSafe("delivered") & (n_attempts < self.max_attempts))
-            .withColumns({"attempt_no": (n_attempts + 1).cast("int"), "lane": F.xxhash64(*(lane or self.keys))})
-            .select(*dict.fromkeys([*order, *self.keys]), "attempt_no", "lane", "payload")
-        )
-        for wave in self._waves(pending):
-            queued = wave.repartition(self.n_senders, "lane").sortWithinPartitions(*order, *self.keys)
-            answered = queued.select(*self.keys, "attempt_no", "payload").mapInArrow(
-                partial(targets.send_batches, self.target), schema
-            )
-            appending(answered.withColumn("error", self._error())).parquet(self.attempts.path)
-        return read_ledger(self.attempts, schema)
+        known = payloads.join(self.standing(self.attempts_at(payloads)), list(self.keys), "left")
+        is_open = ~F.col("outcome").eqNullSafe("delivered") & (F.col("n_attempts") < self.max_attempts)
+        return self._send(known.fillna({"n_attempts": 0}).where(is_open), lane, order)
+
+    def restore_order(self, payloads: DataFrame, *, lane: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Send a lane's tail again where a payload, late or on a retry, has arrived after later ones.
+
+        The target keeps the last write, so it would otherwise be left with the older value. Returns all attempts.
+        """
+        arrived = F.max(F.when(F.col("error").isNull(), F.col("run_ns"))).alias("arrived")
+        arrivals = self.attempts_at(payloads).groupBy(*self.keys).agg(arrived, F.count("*").alias("n_attempts"))
+        placed = payloads.drop("payload").join(arrivals.dropna(), list(self.keys))
+        so_far = Window.partitionBy(*lane).orderBy(*order, *self.keys)
+        judged = placed.withColumn("is_overwritten", F.col("arrived") < F.max("arrived").over(so_far))
+        tails = judged.select(*self.keys, "n_attempts", F.max("is_overwritten").over(so_far).alias("is_due"))
+        return self._send(payloads.join(tails.where("is_due"), list(self.keys)), lane, order)
 
     def standing(self, attempts: DataFrame) -> DataFrame:
         """Each payload's `outcome`, 'delivered' or 'failed', with `n_attempts` and the `error` of the last one."""
@@ -87,6 +89,24 @@ class Courier:
             error.alias("error"),
         )
 
+    def attempts_at(self, payloads: DataFrame) -> DataFrame:
+        """All attempts so far, with keys of the same types as the payloads'."""
+        keys = ", ".join(f"{name} {data_type}" for name, data_type in payloads.select(*self.keys).dtypes)
+        return read_ledger(self.attempts, f"{keys}, attempt_no int, run_ns bigint, {targets.ANSWER_SCHEMA}")
+
+    def _send(self, due: DataFrame, lane: Sequence[str], order: Sequence[str]) -> DataFrame:
+        """Make one more attempt at payloads that have had `n_attempts`, and return all attempts."""
+        attempt = {"attempt_no": (F.col("n_attempts") + 1).cast("int"), "run_ns": F.lit(time.time_ns())}
+        numbered = due.withColumns({**attempt, "lane": F.xxhash64(*(lane or self.keys))})
+        schema = self.attempts_at(due).schema
+        for wave in self._waves(numbered.select(*dict.fromkeys([*order, *self.keys]), *attempt, "lane", "payload")):
+            queued = wave.repartition(self.n_senders, "lane").sortWithinPartitions(*order, *self.keys)
+            answered = queued.select(*self.keys, *attempt, "payload").mapInArrow(
+                partial(targets.send_batches, self.target), schema
+            )
+            appending(answered.withColumn("error", self._error())).parquet(self.attempts.path)
+        return self.attempts_at(due)
+
     def _waves(self, pending: DataFrame) -> list[DataFrame]:
         """Stage the payloads in ranges of lanes, so that by Parquet's statistics each wave reads only its own."""
         staged = stage(pending.repartitionByRange("lane").sortWithinPartitions("lane"))

@@ -16,16 +16,24 @@ from tallybridge.storage.outboxes import read_payload_ledger, read_payloads
 def forward(payloads: DataFrame, courier: Courier) -> DataFrame:
     """Deliver rows as `read_payloads` gives them, each by its route, and return their standing.
 
-    If a payload of one step fails, the later steps are left 'waiting'. Payloads without a lane go in any order.
+    If a payload of one step fails, the later steps are left 'waiting'. One that arrives after later ones of its lane
+    is followed by those again. Payloads without a lane go in any order.
     """
     routed = payloads.fillna({"step": 0}).withColumn("subject", F.coalesce("lane", F.xxhash64("key")))
-    keys = stage(routed.select("key", "step"))
-    for step in sorted(row.step for row in keys.select("step").distinct().collect()) or [0]:
-        attempts = courier.deliver(routed.where(F.col("step") == step), lane=["subject"], order=["order"])
-        standing = keys.join(courier.standing(attempts), "key", "left").fillna({"outcome": "waiting", "n_attempts": 0})
-        if not standing.where((F.col("step") == step) & (F.col("outcome") != "delivered")).isEmpty():
-            break
-    return standing.drop("step")
+    keys, has_sent_before = stage(routed.select("key", "step")), courier.attempts.exists()
+
+    def standing(attempts: DataFrame) -> DataFrame:
+        return keys.join(courier.standing(attempts), "key", "left").fillna({"outcome": "waiting", "n_attempts": 0})
+
+    def first_open_step(attempts: DataFrame) -> int | None:
+        return standing(attempts).where(F.col("outcome") != "delivered").agg(F.min("step")).first()[0]
+
+    attempts, tried = courier.attempts_at(routed), None
+    while (step := first_open_step(attempts)) not in (None, tried):
+        attempts, tried = courier.deliver(routed.where(F.col("step") == step), lane=["subject"], order=["order"]), step
+    if has_sent_before:
+        attempts = courier.restore_order(routed, lane=["subject"], order=["order"])
+    return standing(attempts).drop("step")
 
 
 def send_outbox(

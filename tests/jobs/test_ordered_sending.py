@@ -60,6 +60,13 @@ def test_the_last_write_of_a_cell_is_that_which_the_merge_keeps(spark, data, out
     send("outbox")
     written = [payload["dataValues"][0]["value"] for payload in target.received()]
     assert written == [str(n) for n in sorted(range(1, 13), key=lambda n: 5 * n % 13)]
+
+    late = budget_line(q1_release=99.0, pulled_at=later(hours=10.5))
+    data_dir = data(budget_outturns=[*pulls, late], code_mappings=BUDGET_MAPPINGS)
+    outturns.outturn_sync(spark, data_dir, out)
+    for _ in range(2):
+        send("outbox")
+    assert [payload["dataValues"][0]["value"] for payload in target.received()[12:]] == ["99", *written[-2:]]
     assert rows_of(value_store.data_value_merge(spark, data_dir), "value") == written[-1:]
 
 
