@@ -11,10 +11,10 @@ from tallybridge.errors import ConfigurationError
 from tallybridge.llm.arrays import chunks
 from tallybridge.storage.folders import stage
 
-# What is found out about a document is filed under its id and the hash of its text, so that rows
-# with a null or a repeated id still get the result of their own text.
+# What is found out about a document is filed under its id, or a long hash of its text if it has none, and
+# a short hash of its text. So rows with a null or a repeated id still get the result of their own text.
 ROW_KEY = ["doc_key", "text_key"]
-ROW_KEY_SCHEMA = "doc_key bigint, text_key bigint"
+ROW_KEY_SCHEMA = "doc_key bigint, text_key int"
 
 MAX_BROADCAST_BYTES = 64 << 20
 
@@ -95,4 +95,4 @@ def expand_texts(
 
 
 def _row_key(doc_id: Column, text: Column) -> tuple[Column, Column]:
-    return F.coalesce(doc_id.cast("long"), F.lit(0).cast("long")), F.xxhash64(text)
+    return F.coalesce(doc_id.cast("long"), F.xxhash64(text)), F.hash(text)

@@ -37,7 +37,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     The texts are recompressed, which gives each stretch of about ten windows one high-level symbol as its anchor.
     A first shuffle counts the anchors, and clears the stretches whose anchor occurs once. A second counts the
-    128-bit names of the windows around shared anchors, and clears those that occur once. Whatever is not cleared
+    96-bit names of the windows around shared anchors, and clears those that occur once. Whatever is not cleared
     is repeated. So only unique symbols travel back to their document, and a passage that millions of documents
     share shrinks to one row per task before it is shuffled.
 
@@ -56,7 +56,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     windows = expand_texts(
         keyed_texts(screened, "doc_id", F.col(unshared).alias("cleared")),
         partial(_suspect_windows, window),
-        f"{ROW_KEY_SCHEMA}, stretch bigint, name bigint, second_name bigint",
+        f"{ROW_KEY_SCHEMA}, stretch bigint, name bigint, second_name int",
     )
     judged = join_findings(screened, _occurring_once(windows, ["name", "second_name"], verified))
 
@@ -76,7 +76,8 @@ def _anchored_stretches(window: int, batch: pa.RecordBatch) -> Iterator[pa.Recor
     words = Words(batch["text"])
     starts = _window_starts(words, window)
     names, firsts = recompression.anchors(words.hashes(), starts, window)
-    yield _stretch_rows(batch, words, starts[firsts], np.diff(firsts, append=len(starts)), anchor=names)
+    n_windows = np.diff(firsts, append=len(starts))
+    yield _stretch_rows(batch, words, starts[firsts], n_windows, anchor=names.view(np.int64))
 
 
 def _suspect_windows(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -85,7 +86,7 @@ def _suspect_windows(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBa
     needed = np.flatnonzero(arrays.covered(starts, starts + window, len(words)))
     hashes, at = words.hashes()[needed], np.searchsorted(needed, starts)
     name, second_name = (arrays.window_hashes(symbols, window)[at] for symbols in (hashes, arrays.mix(hashes)))
-    yield _stretch_rows(batch, words, starts, 1, name=name, second_name=second_name)
+    yield _stretch_rows(batch, words, starts, 1, name=name.view(np.int64), second_name=second_name.astype(np.int32))
 
 
 def _cut(window: int, texts: pa.Array, cleared: pa.Array) -> pa.Array:
@@ -115,7 +116,7 @@ def _stretch_rows(
     rows = batch.select(ROW_KEY).take(owners)
     rows = rows.append_column("stretch", pa.array((starts - words.bounds[owners]) << 32 | n_windows))
     for name, values in symbols.items():
-        rows = rows.append_column(name, pa.array(values.view(np.int64)))
+        rows = rows.append_column(name, pa.array(values))
     return rows
 
 
