@@ -94,7 +94,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
 
 
 def filter_by_language(
-    docs: DataFrame, model: LanguageModel | None, *, wanted: Sequence[str] = (), min_score: float = 0.25
+    docs: DataFrame, model: LanguageModel | None, *, wanted: Sequence[str] = (), min_score: float = 0.5
 ) -> DataFrame:
     """The documents that are in one of the `wanted` languages, or in any learned one, with `lang` set to it.
 
