@@ -93,28 +93,28 @@ def drop_near_duplicates(docs: DataFrame, likeness: Likeness = Likeness()) -> Da
 def _followers(docs: DataFrame, likeness: Likeness) -> DataFrame:
     """The `connected_components` of the links among the documents.
 
-    Exact copies are linked to the first of them, which alone goes on. In each bucket, all members are compared
-    with the first one, which settles a group of near copies in linear time. Only where that leaves a bucket in
-    several components are the pairs across them compared, in blocks. So no link within a bucket is lost.
+    Exact copies are linked to the first of them, which alone goes on. The buckets with the same first member
+    make a group. All its members are compared with that one, which settles near copies in linear time. Only where
+    this leaves several components are the pairs across them compared, in blocks. So no link within a bucket is lost.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.make_valid_utf8("text").alias("text")).dropna(subset="doc_id")
     signed = stage(expand_texts(texts, partial(_sign, likeness), _SIGNED_SCHEMA))
     copies = stage_packed(_behind_first(signed.select(*_CONTENT, "doc_id"), _CONTENT))
     originals = signed.join(copies, ["doc_id", *_CONTENT], "left_anti")
-    crowded = stage_packed(_behind_first(originals.select(F.explode("buckets").alias("bucket"), "doc_id"), ["bucket"]))
+    crowded = _behind_first(originals.select(F.explode("buckets").alias("bucket"), "doc_id"), ["bucket"])
+    groups = stage_packed(crowded.selectExpr("first AS group", "explode(array(first, doc_id)) AS doc_id").distinct())
 
-    stars = stage_packed(crowded.select("first", F.explode(F.array("first", "doc_id")).alias("doc_id")).distinct())
-    involved = broadcast_if_small(stars.select("doc_id"))
+    involved = broadcast_if_small(groups.select("doc_id"))
     compare = partial(
         _verified_links,
         sketches=signed.select("doc_id", "weight", "sketch").join(involved, "doc_id", "left_semi").distinct(),
         texts=stage(texts.join(involved, "doc_id", "left_semi")),
         likeness=likeness,
     )
-    with_first = stars.selectExpr("first AS group", "doc_id", "doc_id AS component", "doc_id = first AS is_probe")
+    with_first = groups.selectExpr("group", "doc_id", "doc_id AS component", "doc_id = group AS is_probe")
     components = connected_components(copies.select("doc_id", "first").union(compare(with_first)))
 
-    unsettled = stage_packed(_unsettled_buckets(crowded, components))
+    unsettled = stage_packed(_unsettled(groups.where("doc_id != group"), components))
     return components if unsettled.isEmpty() else connected_components(components.union(compare(unsettled)))
 
 
@@ -125,11 +125,10 @@ def _behind_first(members: DataFrame, key: list[str]) -> DataFrame:
     return lookup(members, shared, key, "inner").where(F.col("doc_id") > F.col("first"))
 
 
-def _unsettled_buckets(crowded: DataFrame, components: DataFrame) -> DataFrame:
-    """The members of the buckets that span several components. Those outside the largest one are probes."""
-    members = crowded.join(components.toDF("doc_id", "component"), "doc_id", "left").select(
-        F.col("bucket").alias("group"), "doc_id", F.coalesce("component", "doc_id").alias("component")
-    )
+def _unsettled(groups: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the groups that span several components. Those outside the largest one are probes."""
+    placed = groups.join(components.toDF("doc_id", "component"), "doc_id", "left")
+    members = placed.select("group", "doc_id", F.coalesce("component", "doc_id").alias("component"))
     mixed = (
         members.groupBy("group", "component")
         .count()
