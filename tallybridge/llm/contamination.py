@@ -14,12 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallybridge.functions.expressions import bind, constant, or_no_entries
-from tallybridge.llm.frames import ROW_KEY, broadcast_if_small, join_findings, keyed_texts, require
+from tallybridge.llm.frames import ROW_KEY, broadcast_if_small, join_findings, keyed_texts, require, stage_packed
 from tallybridge.operators.expand import compute_once
-from tallybridge.storage.folders import stage
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+_ITEMS_PER_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class Containment:
@@ -52,13 +53,13 @@ def flag_contaminated(docs: DataFrame, items: DataFrame, containment: Containmen
     """
     leaks = _leaks(docs, items, containment).groupBy(*ROW_KEY)
     found = leaks.agg(F.sort_array(F.collect_set(F.struct("item_id", "containment"))).alias("leaks"))
-    flagged = join_findings(docs, broadcast_if_small(stage(found), 48 + 32 * F.size("leaks")))
+    flagged = join_findings(docs, broadcast_if_small(stage_packed(found), 48 + 32 * F.size("leaks")))
     return flagged.withColumn("leaks", or_no_entries(F.col("leaks")))
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """The documents in which `flag_contaminated` finds no item, unchanged."""
-    found = stage(_leaks(docs, items, containment).select(*ROW_KEY).distinct())
+    found = stage_packed(_leaks(docs, items, containment).select(*ROW_KEY).distinct())
     return join_findings(docs, broadcast_if_small(found), "left_anti")
 
 
@@ -66,10 +67,11 @@ def _leaks(docs: DataFrame, items: DataFrame, containment: Containment) -> DataF
     """The candidate pairs whose containment, counted on the shingles' own words, reaches the threshold."""
     spelled = _shingles(containment.shingle_words, lambda *words: F.concat_ws(" ", *words))
     items = items.select("item_id", "text").distinct().withColumn("item_key", F.xxhash64("text"))
-    items = stage(compute_once(items, wanted=F.array_distinct(spelled)).where(F.size("wanted") > 0))
+    items = compute_once(items, wanted=F.array_distinct(spelled)).where(F.size("wanted") > 0)
+    items = stage_packed(items, _ITEMS_PER_FILE)
 
     candidates = _candidates(keyed_texts(docs), items, containment).groupBy(*ROW_KEY)
-    candidates = stage(candidates.agg(F.collect_list("item_key").alias("item_keys")))
+    candidates = stage_packed(candidates.agg(F.collect_list("item_key").alias("item_keys")))
     suspects = keyed_texts(docs).join(broadcast_if_small(candidates, 48 + 8 * F.size("item_keys")), ROW_KEY)
     n_bytes = 64 + F.size("wanted") * 16 + F.octet_length("text") * containment.shingle_words
     pairs = (
@@ -95,7 +97,7 @@ def _candidates(texts: DataFrame, items: DataFrame, containment: Containment) ->
         .withColumn("start", F.explode(F.sequence(F.lit(1), F.size("hashes"), "width")))
         .select(*ROW_KEY, _bucket(F.slice("hashes", "start", "width")))
     )
-    return probes.join(broadcast_if_small(stage(index)), "bucket").drop("bucket").distinct()
+    return probes.join(broadcast_if_small(stage_packed(index)), "bucket").drop("bucket").distinct()
 
 
 def _shingles(n_words: int, name: Callable[..., Column]) -> Column:

@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
@@ -18,6 +18,12 @@ ROW_KEY_SCHEMA = "doc_key bigint, text_key int"
 
 MAX_BROADCAST_BYTES = 64 << 20
 
+# Without this, Spark does not even out the last shuffle of a plan that is cached.
+_ADAPT_CACHED_PLANS = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
+# By default, up to 64 MB of text cross to Python at once, and both sides hold several copies of that outside the heap.
+_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
 
 def require(condition: bool, message: str) -> None:
     """Refuse a parameter that an operator cannot work with."""
@@ -59,9 +65,13 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
 
 def stage_packed(rows: DataFrame, rows_per_file: int = 1_000_000) -> DataFrame:
     """Like `stage`, but in files of about `rows_per_file`, where a shuffle would leave a tiny one per partition."""
+    settings = rows.sparkSession.conf
+    usual = settings.get(_ADAPT_CACHED_PLANS)
+    settings.set(_ADAPT_CACHED_PLANS, "true")
     try:
         return stage(rows.coalesce(max(1, math.ceil(rows.persist().count() / rows_per_file))))
     finally:
+        settings.set(_ADAPT_CACHED_PLANS, usual)
         rows.unpersist()
 
 
@@ -78,6 +88,7 @@ def text_function(compute: Callable[..., pa.Array], schema: str, **limits: int)
         parts = chunks(columns[0], **limits)
         return pa.concat_arrays([compute(*(column[part] for column in columns)) for part in parts])
 
+    _limit_arrow_batches(SparkSession.active())
     return F.arrow_udf(evaluate, schema)
 
 
@@ -91,8 +102,14 @@ def expand_texts(
             for part in chunks(batch["text"], **limits):
                 yield from compute(batch[part])
 
+    _limit_arrow_batches(rows.sparkSession)
     return rows.mapInArrow(evaluate, schema)
 
 
+def _limit_arrow_batches(spark: SparkSession) -> None:
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, _ARROW_BATCH_BYTES)
+
+
 def _row_key(doc_id: Column, text: Column) -> tuple[Column, Column]:
     return F.coalesce(doc_id.cast("long"), F.xxhash64(text)), F.hash(text)

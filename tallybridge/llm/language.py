@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 from tallybridge.functions.expressions import is_true
 from tallybridge.functions.json_text import record
 from tallybridge.llm import arrays
-from tallybridge.llm.frames import require, spare_name, text_function, with_fields
+from tallybridge.llm.frames import require, spare_name, stage_packed, text_function, with_fields
 from tallybridge.llm.spectrum_kernel import MAX_TEXTS, Spectrum, landmark_spectrum
 from tallybridge.operators.expand import compute_once
-from tallybridge.storage.folders import stage
 
 UNDETERMINED = "und"
 
@@ -64,7 +63,7 @@ def fit_language_model(
     dozens per language. Tasks sum up the normal equations, whose size depends on the landmarks alone.
     """
     require(1 <= n_landmarks <= MAX_TEXTS, f"there must be 1 to {MAX_TEXTS} landmarks, not {n_landmarks}")
-    sample = stage(_sample(labelled, max_examples, max_per_language))
+    sample = stage_packed(_sample(labelled, max_examples, max_per_language), max_per_language)
     landmarks = sample.orderBy("turn", "ticket").limit(n_landmarks).select(_passage(_LANDMARK_CHARS)).collect()
     if not landmarks:
         return None
@@ -124,9 +123,15 @@ def _sample(labelled: DataFrame, max_examples: int, max_per_language: int) -> Da
     """Rows of `lang` and `text`, with the text's hash as `ticket` and its place within the language as `turn`."""
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     usable = usable.select("lang", F.xxhash64("text").alias("ticket"), "text")
+    tickets = usable.drop("text").distinct()
+    counts = tickets.groupBy("lang").agg(F.count("*").alias("n_texts"))
+    commonest = F.broadcast(counts.orderBy(F.desc("n_texts"), "lang").limit(max_examples))
+    # Only the lowest tickets of a language, amply more than are needed, meet in one task to be ranked.
+    is_low = (F.col("ticket") / 2.0**64 + 0.5) * F.col("n_texts") <= 2 * max_per_language + 50
     turn = F.row_number().over(Window.partitionBy("lang").orderBy("ticket"))
-    drawn = usable.drop("text").distinct().withColumn("turn", turn).where(F.col("turn") <= max_per_language)
-    drawn = drawn.orderBy("turn", "ticket", "lang").limit(max_examples)
+    low = tickets.join(commonest, "lang", "left").where(is_low | F.col("n_texts").isNull())
+    drawn = low.select("lang", "ticket", turn.alias("turn"))
+    drawn = drawn.where(F.col("turn") <= max_per_language).orderBy("turn", "ticket", "lang").limit(max_examples)
     return usable.join(F.broadcast(drawn), ["lang", "ticket"]).distinct()
 
 

@@ -15,6 +15,9 @@ from tallybridge.llm.span_patterns import Span
 
 _LINES_PER_STEP = 32
 
+# A feature that no annotated entity has gets a weight only if it turns up in this many steps.
+_MIN_STEPS = 8
+
 
 @dataclass(frozen=True)
 class SpanModel:
@@ -77,7 +80,7 @@ def train(examples: Sequence[tuple[str, Sequence[Span]]], n_epochs: int = 3, rat
     kinds = sorted({span.kind for _, spans in examples for span in spans})
     ordered = sorted(examples, key=lambda example: len(example[0]))
     batches = [_Batch(ordered[at : at + _LINES_PER_STEP], kinds) for at in range(0, len(ordered), _LINES_PER_STEP)]
-    features = pd.Index(np.unique(np.concatenate([np.zeros(0, np.uint64), *(batch.features for batch in batches)])))
+    features = _supported_features(batches)
     weights, transitions = np.zeros((len(features) + 1, len(kinds))), np.zeros((len(kinds), len(kinds)))
     weight_squares, transition_squares = np.full_like(weights, 0.01), np.full_like(transitions, 0.01)
     shuffle = np.random.default_rng(0).permutation
@@ -87,10 +90,18 @@ def train(examples: Sequence[tuple[str, Sequence[Span]]], n_epochs: int = 3, rat
         weight_squares[rows] += by_weight**2
         transition_squares += by_transition**2
         weights[rows] += rate * by_weight / np.sqrt(weight_squares[rows])
+        weights[-1] = 0
         transitions += rate * by_transition / np.sqrt(transition_squares)
     return SpanModel(kinds, features, weights.astype(np.float32), transitions)
 
 
+def _supported_features(batches: Sequence["_Batch"]) -> pd.Index:
+    nothing = np.zeros(0, np.uint64)
+    seen, n_steps = np.unique(np.concatenate([nothing, *(batch.features for batch in batches)]), return_counts=True)
+    annotated = (batch.features[batch.numbers[:, candidate]] for batch in batches for candidate, _ in batch.entities)
+    return pd.Index(np.unique(np.concatenate([seen[n_steps >= _MIN_STEPS], *annotated])))
+
+
 def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The probability of each entity, and the expected number of each transition, by the forward-backward recursion.
 
@@ -135,7 +146,7 @@ class _Batch:
         lines = Lines([text for text, _ in examples])
         firsts, stops, hashes = map(np.concatenate, zip(*lines.candidates()))
         numbers, self.features = pd.factorize(hashes.T.ravel())
-        self.numbers = numbers.astype(np.int32).reshape(hashes.T.shape)
+        self.numbers = numbers.astype(np.min_scalar_type(len(self.features))).reshape(hashes.T.shape)
         owners = lines.owners[firsts]
         self.cells = firsts - lines.bounds[owners], stops - firsts - 1, owners
         self.shape = np.diff(lines.bounds).max(), MAX_SPAN_TOKENS, len(examples), len(kinds)
