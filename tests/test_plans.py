@@ -6,6 +6,7 @@ import pytest
 
 from tallybridge.jobs import JOBS
 from tallybridge.plans.budget.outturns import outturn_sync
+from tallybridge.plans.relay.admin import clear_requests
 from tallybridge.plans.relay.schedules import cron_firings
 from tallybridge.plans.submissions.accounts import search_accounts
 from tallybridge.plans.submissions.intake import submission_errors
@@ -21,7 +22,7 @@ def has_unchecked_plans(job):
     """Whether the job needs nothing but the sample tables, and the tests of results do not run it."""
     parameters = inspect.signature(job).parameters
     required = [name for name, parameter in parameters.items() if parameter.default is parameter.empty]
-    return required == ["spark", "data_dir"] and job not in {*SQL, *BRUTE_FORCE, search_accounts}
+    return required == ["spark", "data_dir"] and job not in {*SQL, *BRUTE_FORCE, search_accounts, clear_requests}
 
 
 @pytest.mark.parametrize("job", list(filter(has_unchecked_plans, JOBS)), ids=lambda job: job.__name__)
