@@ -172,6 +172,8 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
         .where((block != other) | (F.col("n") > 1))
         .withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})
         .select(*_TILE, "block", "doc_id", "component", "sketch")
+        # The join has dealt the rows by group, which Spark would take as good enough and keep all tiles together.
+        .repartition(*_TILE)
     )
 
 
