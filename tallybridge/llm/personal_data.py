@@ -56,7 +56,7 @@ def default_span_model(n_lines: int = 3_000) -> SpanModel:
     """A model trained on `n_lines` made-up lines.
 
     It knows names after a title or a cue, street addresses, birth dates, national phone and identity numbers, IBANs,
-    spelled-out e-mail addresses, and keys and passwords.
+    spelled-out e-mail addresses, keys and passwords, and cards that the pattern misses for the numbers beside them.
     """
     return span_crf.train(made_up_examples(n_lines))
 

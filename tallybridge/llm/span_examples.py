@@ -5,7 +5,7 @@ import re
 import string
 
 from tallybridge.llm.span_features import CUE_WORDS, STREET_ENDINGS
-from tallybridge.llm.span_patterns import Span
+from tallybridge.llm.span_patterns import Span, is_card
 
 # The forms of each kind of entity, which stands between « and ». In a form, 9 is a digit, ^ a capital letter and
 # {name} a cue word of that class or another filler, capitalised if the name is. Semicolons part the forms.
@@ -21,6 +21,7 @@ _FORMS = {
     "local_phone": """
         «(999) 999-9999»; «999-999-9999»; «999.999.9999»; {phone} «999 999 9999»; {Phone}: «9999 9999999»;
         {Phone}: «99 99 99 99 99»; {Phone}. «999/9999999»; {phone} «999-9999»""",
+    "loose_card": "«{card}» 9999; 9999 «{card}»; 199.99.9.99 «{card}»; «{card}» 199.99.9.99; «{card}» 99/99",
     "national_id": "«999-99-9999»; ^^^: «999-99-9999»; «^^ 99 99 99 ^»",
     "iban": """
         «^^99 9999 9999 9999 9999 99»; «^^99 ^^^^ 9999 9999 9999 99»; «^^99 9999 9999 9999 9999 9999»;
@@ -95,6 +96,9 @@ class _Maker(random.Random):
                 return "".join(self.choices(self.choice(_KEY_ALPHABETS), k=self.randint(9, 48))) + self._filler("9")
             case "number" | "day":
                 return self._filled("9" * self.randint(1, 4 if name == "number" else 2))
+            case "card":
+                stem = self._filled("9" * 15)
+                return next(filter(is_card, (stem + digit for digit in string.digits)))
             case "date":
                 return self._one_of(_DATES)
         return self.choice(_OPTIONS[name])

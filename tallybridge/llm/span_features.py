@@ -13,7 +13,7 @@ import numpy as np
 import xxhash
 
 from tallybridge.llm import arrays
-from tallybridge.llm.span_patterns import pattern_spans
+from tallybridge.llm.span_patterns import is_card, pattern_spans
 
 MAX_SPAN_TOKENS = 16
 
@@ -166,6 +166,8 @@ def _traits(token: str) -> tuple[int, ...]:
     cue = _CUES.get(lowered) or ("street" if lowered.endswith(STREET_ENDINGS) else None)
     if not token.isalnum():
         outline = shape = token
+    elif n_digits == len(token) and is_card(token):
+        outline = shape = "card"
     elif n_digits == len(token):
         outline, shape = "digits", f"digits{min(len(token), 12)}"
     elif n_digits:

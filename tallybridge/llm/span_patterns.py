@@ -27,11 +27,17 @@ class Span(NamedTuple):
 
 def pattern_spans(text: str) -> list[Span]:
     """Each kind's leftmost matches that do not overlap, less those that fail its check, by kind and then start."""
-    checked = (("ip", _IP, _is_ip), ("card", _CARD, _is_card), ("phone", _PHONE, _is_phone))
+    checked = (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone))
     numbers = (Span(kind, *m.span()) for kind, pattern, check in checked for m in pattern.finditer(text) if check(m[0]))
     return [*_emails(text), *numbers]
 
 
+def is_card(number: str) -> bool:
+    """Whether there are 13 to 19 digits that pass the Luhn check."""
+    digits = [int(character) for character in reversed(number) if character.isdigit()]
+    return 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
+
+
 def _emails(text: str) -> Iterator[Span]:
     free_from = 0
     for domain in _DOMAIN.finditer(text):
@@ -46,11 +52,5 @@ def _is_ip(match: str) -> bool:
     return all(map(_OCTET.fullmatch, match.split(".")))
 
 
-def _is_card(match: str) -> bool:
-    """Whether there are 13 to 19 digits that pass the Luhn check."""
-    digits = [int(character) for character in reversed(match) if character.isdigit()]
-    return 13 <= len(digits) <= 19 and (sum(digits[::2]) + sum(2 * d - 9 * (d > 4) for d in digits[1::2])) % 10 == 0
-
-
 def _is_phone(match: str) -> bool:
     return 9 <= sum(map(str.isdigit, match)) <= 15

@@ -100,6 +100,7 @@ def test_what_is_masked_and_what_is_left(docs):
         "Ring (555) 010-9999 or +1 555 010 9999 from 10.0.0.1": "Ring <LOCAL_PHONE> or <PHONE> from <IP>",
         'set api_key = "0a1b2c3d4e5f60718293a4b5" first': 'set api_key = "<SECRET>" first',
         "ask ada at mail dot example for 4111 1111 1111 1111": "ask <SPELLED_EMAIL> for <CARD>",
+        "paid by 4111111111111111 12/29 today": "paid by <LOOSE_CARD> 12/29 today",
         "1.2.3.4@host.example": "<EMAIL>",
     }
     clean = ["Version 2.0 came out in 2019 and costs $1,299.00.", "The name of the game is the key to it.", "300.1.2.3"]
@@ -142,6 +143,8 @@ def test_the_sample_corpus(spark, sample):
         spans = by_hand(text := texts.pop(doc_id))
         assert counts == [sum(span[0] == kind for span in spans) for kind in PLAIN_PATTERNS]
         assert digest == sha256(",".join(":".join(map(str, span)) for span in spans))
+        cards = [match.span() for match in re.finditer(r"\b\d{16}\b", text) if passes_luhn(digits(match[0]))]
+        spans += [("loose_card", *card) for card in cards if not any(a <= card[0] < b for _, a, b in spans)]
         spans += [("secret", *match.span(1)) for match in re.finditer(r'token = "(\w+)"', text)]
         assert listed == ",".join(":".join(map(str, span)) for span in spans)
     assert not texts
