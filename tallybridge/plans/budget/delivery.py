@@ -77,11 +77,13 @@ def value_push_delivery(
     instance: str = SYNC_INSTANCE,
     combos: IndicatorCombos = STANDARD_COMBOS,
     n_senders: int = N_SENDERS,
+    restore_order: bool = False,
 ) -> DataFrame:
     """Deliver the indicator values with a few concurrent senders, carrying on past errors.
 
     They are posted to `url` or, without one, left in `pushed_values`; those of one cell go oldest first.
     Every attempt is recorded in `value_attempts`, so a rerun sends only what has failed or is new.
+    Such a value may reach its cell after newer ones; with `restore_order`, those then follow it again.
     Returns each value's outcome.
     """
     output = output_folder(spark, output_dir)
@@ -91,7 +93,9 @@ def value_push_delivery(
         target = DropFolderTarget((output / "pushed_values").uri(), required=["de", "pe", "ou"])
     courier = Courier(target, output / "value_attempts", VALUE_KEY, n_senders, expects_report=False)
     params = _sendable_params(spark, data_dir, output, instance, combos)
-    return courier.standing(courier.deliver(params, lane=list(CELL_PARAMS), order=["pulled_at"]))
+    by_cell = {"lane": list(CELL_PARAMS), "order": ["pulled_at"]}
+    attempts = courier.deliver(params, **by_cell)
+    return courier.standing(courier.restore_order(params, **by_cell) if restore_order else attempts)
 
 
 def _sendable_params(

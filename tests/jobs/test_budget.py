@@ -115,6 +115,15 @@ def test_a_second_delivery_sends_only_what_failed(spark, data, out):
     assert received == [("1", "Ministry001"), ("2", "Ministry002")]
 
 
+def test_a_late_value_can_be_followed_by_the_newer_ones_of_its_cell(spark, data, out):
+    pulls = [indicator(target_y1=str(hour), pulled_at=later(hours=hour)) for hour in (1, 3, 2)]
+    for known in (pulls[:2], pulls, pulls):
+        data_dir = data(indicator_projections=known, code_mappings=BUDGET_MAPPINGS)
+        outcomes = delivery.value_push_delivery(spark, data_dir, out, restore_order=True)
+    assert rows_of(outcomes, "row_id", "n_attempts") == [(1, 1), (2, 2), (3, 1)]
+    assert [row_id for _, row_id in stored(f"{out}/value_attempts", "run_ns", "row_id")] == [1, 2, 3, 2]
+
+
 @pytest.mark.parametrize(
     ("job", "operation"),
     [
