@@ -39,7 +39,7 @@ def find_all(schema: StructType, paths: Sequence[str]) -> Column:
         return F.transform(texts.cast("array<string>"), lambda text: record(text=text, is_empty_list=F.lit(False)))
 
     def found(text: Column, value: Column) -> Column:
-        entries = variants.elements(value)
+        entries = _elements(value)
         first = variants.any_text(F.when(entries.isNull(), value).otherwise(F.get(entries, 0)))
         return record(text=F.coalesce(text, first), is_empty_list=is_true(F.array_size(entries) == 0))
 
@@ -74,12 +74,17 @@ def _follow(node: _Node, steps: Sequence[str]) -> _Node:
 def _entries(node: _Node) -> _Node | None:
     """The node as an array, with the type of its elements; None if it cannot be one."""
     if isinstance(node.data_type, VariantType):
-        return _Node(variants.elements(node.value), node.data_type)
+        return _Node(_elements(node.value), node.data_type)
     if isinstance(node.data_type, ArrayType):
         return _Node(node.value, node.data_type.elementType)
     return None
 
 
+def _elements(value: Column) -> Column:
+    """A variant's elements. The array in which `keeping_digits` sets a number aside is no list."""
+    return F.when(variants.kept_digits(value).isNull(), variants.elements(value))
+
+
 def _text(node: _Node) -> Column:
     value, data_type = node
     if isinstance(data_type, VariantType):

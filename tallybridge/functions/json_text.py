@@ -3,8 +3,6 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybridge.functions import variants
-
 
 def record(**fields: Column) -> Column:
     """A struct with the given fields, in the given order."""
@@ -31,11 +29,6 @@ def splice_array(texts: Column) -> Column:
     return _enclose("[", "]", texts)
 
 
-def member_texts(value: Column) -> Column:
-    """A variant object as a map from key to compact JSON text."""
-    return F.transform_values(variants.members(value), lambda _, member: F.to_json(member))
-
-
 def splice_members(texts: Column) -> Column:
     """The object that a map from key to JSON text describes, with keys sorted; '{}' for a null map."""
     entries = F.sort_array(F.map_entries(texts))

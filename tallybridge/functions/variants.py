@@ -58,7 +58,7 @@ def exceeds_limits(text: Column) -> Column:
 def keeping_digits(text: Column) -> Column:
     """A JSON text in which each number that a variant would round is an array of a tag and the number's own text.
 
-    The text is valid just if it was before. `scalar_text` and `kept_digits` read such an array as the number.
+    The text is valid just if it was before. `scalar_text`, `any_text` and `kept_digits` read that array as the number.
     """
     passed = rf'(?:{_STRING}|[^"\d-]++|(?!{_INEXACT})[-+.\deE]++)*+'
     tagged = F.regexp_replace(text, rf"\G({passed})({_INEXACT})", f'$1["{_NUMBER_TAG}","$2"]')
@@ -157,7 +157,8 @@ def any_text(value: Column) -> Column:
     """`scalar_text`, or compact JSON for an object or array."""
 
     def text(found: Column) -> Column:
-        return F.when(~F.is_variant_null(found), F.coalesce(scalar_text(found), F.to_json(found)))
+        compact = F.regexp_replace(F.to_json(found), rf'\["{_NUMBER_TAG}","([-+.\deE]+)"\]', "$1")
+        return F.when(~F.is_variant_null(found), F.coalesce(scalar_text(found), compact))
 
     return bind(value, text)
 

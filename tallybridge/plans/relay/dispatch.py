@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
 from tallybridge.functions.expressions import is_true, n_entries
-from tallybridge.functions.json_text import member_texts, splice_members
+from tallybridge.functions.json_source import canonical_members, canonical_members_of_each
+from tallybridge.functions.json_text import splice_members
 from tallybridge.functions.text import or_empty
 from tallybridge.operators.ancestry import climb
 from tallybridge.operators.expand import compute_once
@@ -124,7 +125,10 @@ def copy_failed(entry: Column) -> Column:
 
 
 def reset_failed_copies(requests: DataFrame) -> DataFrame:
-    """The requests with the retry counters of their failed copies at 0; `was_reset` marks those that had any."""
+    """The requests with the retry counters of their failed copies at 0; `was_reset` marks those that had any.
+
+    Their `cc_status` becomes canonical JSON, in which every other number stays as it was written.
+    """
 
     def is_due(name: Column, entry: Column) -> Column:
         counted = F.to_json(variants.at(entry, "retries")) != "0"
@@ -133,14 +137,17 @@ def reset_failed_copies(requests: DataFrame) -> DataFrame:
     def zeroed(key: Column, text: Column) -> Column:
         return F.when(key == "retries", "0").otherwise(text)
 
-    def rewritten(name: Column, entry: Column) -> Column:
-        reset = splice_members(F.transform_values(member_texts(entry), zeroed))
-        return F.when(F.array_contains("due", name), reset).otherwise(F.to_json(entry))
+    def rewritten(name: Column, text: Column) -> Column:
+        reset = splice_members(F.transform_values(F.col("fields")[name], zeroed))
+        return F.when(F.array_contains("due", name), reset).otherwise(text)
 
     marked = compute_once(_with_copy_entries(requests), due=F.map_keys(F.map_filter("entries", is_due)))
     was_reset = n_entries(F.col("due")) > 0
-    status = F.when(was_reset, splice_members(F.transform_values("entries", rewritten))).otherwise(F.col("cc_status"))
-    return marked.withColumn("cc_status", status).select(*requests.columns, was_reset.alias("was_reset"))
+    opened = compute_once(marked, texts=canonical_members(F.when(was_reset, F.col("cc_status"))))
+    fields = F.map_from_arrays(F.map_keys("texts"), canonical_members_of_each(F.map_values("texts")))
+    opened = compute_once(opened, fields=fields)
+    status = F.when(was_reset, splice_members(F.transform_values("texts", rewritten))).otherwise(F.col("cc_status"))
+    return opened.withColumn("cc_status", status).select(*requests.columns, was_reset.alias("was_reset"))
 
 
 def copy_retry_reset(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallybridge.functions import field_paths
+from tallybridge.functions import field_paths, variants
 from tallybridge.functions.expressions import constant
 from tallybridge.functions.json_text import record
 from tallybridge.operators.expand import compute_once, unnest, with_json
@@ -23,8 +23,10 @@ _FIELD_SETTINGS = f"""array<struct<
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The projects, with the free-form `investment_stats` parsed so that paths can lead into it."""
-    parsed = with_json(read_table(spark, data_dir, "projects"), "investment_stats")
-    return parsed.drop("investment_stats").withColumnRenamed("document", "investment_stats")
+    projects = read_table(spark, data_dir, "projects")
+    exact = compute_once(projects, text=variants.keeping_digits(F.col("investment_stats")))
+    parsed = with_json(exact, "text")
+    return parsed.drop("investment_stats", "text").withColumnRenamed("document", "investment_stats")
 
 
 def field_values(schema: StructType, fields: Sequence[Field], *, normalise: bool) -> Column:

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybridge.functions import cron, dates, delimited, field_paths, ids, json_text, numbers, paths, periods, variants
+from tallybridge.functions.json_source import canonical_members
 from tallybridge.functions.text import first_non_empty, fold_key, matches
 from tallybridge.functions.value_types import fits_value_type
 from tests.brute_force.common import BAD, parse, plain
@@ -178,7 +179,7 @@ def test_quoting_and_canonical_objects(check):
     texts = ['[a"b]', "tab\t\\\n", "水📈/", ""]
     check(json_text.quote, {text: json.dumps(text, ensure_ascii=False) for text in texts} | {None: None})
     canonical = {'{"b": {"y": [1, null], "x": "\\u00e9"}, "a\\"": true}': '{"a\\"":true,"b":{"x":"é","y":[1,null]}}'}
-    check(lambda text: json_text.splice_members(json_text.member_texts(variants.parse(text))), canonical)
+    check(lambda text: json_text.splice_members(canonical_members(text)), canonical)
 
 
 def test_field_paths_through_columns_and_json(spark):
