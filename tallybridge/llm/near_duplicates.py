@@ -26,6 +26,9 @@ _TILE = ["group", "low_block", "high_block"]
 # A document weighs in its block as much as its shingles and this many more, which bounds a block's rows too.
 _ROW_WEIGHT = 256
 
+# A group is salted into as many parts as a long has bits, so that one long tells which of them have members.
+_N_SALTS = 64
+
 
 @dataclass(frozen=True)
 class Likeness:
@@ -129,14 +132,31 @@ def _unsettled(groups: DataFrame, components: DataFrame) -> DataFrame:
     """The members of the groups that span several components. Those outside the largest one are probes."""
     placed = groups.join(components.toDF("doc_id", "component"), "doc_id", "left")
     members = placed.select("group", "doc_id", F.coalesce("component", "doc_id").alias("component"))
+    largest = F.max_by("component", F.struct("size", "component"))
     mixed = (
         members.groupBy("group", "component")
-        .count()
+        .agg(F.count("*").alias("size"), _salts())
         .groupBy("group")
-        .agg(F.max_by("component", F.struct("count", "component")).alias("largest"), F.count("*").alias("n"))
+        .agg(largest.alias("largest"), F.count("*").alias("n"), F.bit_or("salts").alias("salts"))
         .where(F.col("n") > 1)
     )
-    return lookup(members, mixed, "group", "inner").selectExpr(*members.columns, "component != largest AS is_probe")
+    return _with_totals(members, mixed).selectExpr(*members.columns, "component != largest AS is_probe")
+
+
+def _with_totals(members: DataFrame, totals: DataFrame) -> DataFrame:
+    """Join members to their group's row of totals, which is copied to each of its `salts` and to no other."""
+    salts = F.filter(F.lit(list(range(_N_SALTS))), lambda salt: F.bit_get("salts", salt) == 1)
+    copied = totals.withColumn("salt", F.explode(salts)).drop("salts")
+    return lookup(members.withColumn("salt", _salt()), copied, ["group", "salt"], "inner").drop("salt")
+
+
+def _salt() -> Column:
+    return F.pmod(F.hash("doc_id"), F.lit(_N_SALTS))
+
+
+def _salts() -> Column:
+    """Aggregate: the members' salts, as the bits of a long."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), _salt())).alias("salts")
 
 
 def _verified_links(members: DataFrame, sketches: DataFrame, texts: DataFrame, likeness: Likeness) -> DataFrame:
@@ -161,19 +181,20 @@ def _tiles(members: DataFrame, block_weight: int) -> DataFrame:
         return F.pmod(F.xxhash64("doc_id"), F.col(n))
 
     sizes = members.groupBy("group").agg(
-        n_blocks(is_probe).alias("n_probing"), n_blocks(~is_probe).alias("n_others"), F.count_if(is_probe).alias("n")
+        n_blocks(is_probe).alias("n_probing"),
+        n_blocks(~is_probe).alias("n_others"),
+        F.count_if(is_probe).alias("n"),
+        _salts(),
     )
     own_block = F.when(is_probe, dealt_into("n_probing")).otherwise(F.col("n_probing") + dealt_into("n_others"))
     n_met = F.col("n_probing") + F.when(is_probe, F.col("n_others")).otherwise(0)
     return (
-        lookup(members, sizes, "group", "inner")
+        _with_totals(members, sizes)
         .withColumn("block", own_block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), n_met - 1)))
         .where((block != other) | (F.col("n") > 1))
         .withColumns({"low_block": F.least(block, other), "high_block": F.greatest(block, other)})
         .select(*_TILE, "block", "doc_id", "component", "sketch")
-        # The join has dealt the rows by group, which Spark would take as good enough and keep all tiles together.
-        .repartition(*_TILE)
     )
 
 
