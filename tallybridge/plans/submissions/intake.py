@@ -46,7 +46,7 @@ def submission_intake(spark: SparkSession, data_dir: str, output_dir: str | None
     if output.uri() in (Folder(spark, path).uri() for path in data_dir.split(",")):
         raise ConfigurationError("the delivery log needs a folder of its own, or it would hide the posted submissions")
     submissions = read_table(spark, data_dir, "submissions")
-    entries = checkpoint(without_copies(intake_entries(check_requests(submissions))))
+    entries = checkpoint(intake_entries(check_requests(without_copies(submissions))))
 
     taken = read_ledger(output / "queued", "submission_id bigint")
     new = entries.where(F.col("status") == QUEUED).join(taken, SUBMISSION_KEY, "left_anti")

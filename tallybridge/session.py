@@ -22,6 +22,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Beyond 2,000 partitions Spark reports average block sizes only, in which a hot key would not show.
     _SKEW_FACTOR: "5",
+    # Parsing and rendering JSON take long for their bytes, so a quarter of a megabyte is worth a core of its own.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The streams keep state for good, which must not live on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
