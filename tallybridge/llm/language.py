@@ -38,14 +38,33 @@ class LanguageModel:
     spectrum: Spectrum
     weights: np.ndarray
 
-    def predict(self, texts: pa.Array) -> pa.Array:
-        """The language with the highest output for each text, and that output clipped to the range of 0 to 1."""
-        outputs = self.spectrum.project(arrays.strings(texts), self.weights)
+    def predict(self, texts: pa.Array, passages_below: float = -np.inf) -> pa.Array:
+        """The language with the highest output for each text, and that output clipped to the range of 0 to 1.
+
+        Outputs shrink as a text outgrows the landmarks, which lack ever more of its n-grams. A longer text whose
+        outputs all stay under `passages_below` is judged by its passages instead.
+        """
+        strings = arrays.strings(texts)
+        outputs = self.spectrum.project(strings, self.weights)
+        for at in np.flatnonzero(outputs.max(axis=1) < passages_below):
+            if len(strings[at]) > _LANDMARK_CHARS:
+                outputs[at] = self._passage_outputs(strings[at])
         given = texts.is_valid().to_numpy(zero_copy_only=False)
         names = pa.array([*self.languages, UNDETERMINED])
         best = names.take(np.where(given, outputs.argmax(axis=1), len(self.languages)))
         return pa.StructArray.from_arrays([best, outputs.max(axis=1).clip(0, 1) * given], ["lang_pred", "score"])
 
+    def _passage_outputs(self, text: str) -> np.ndarray:
+        """The mean outputs of all the text's passages of a landmark's length, weighted by their numbers of letters."""
+        sums, n_letters = np.zeros(len(self.languages)), 0
+        for start in range(0, len(text), _BYTES_PER_PRODUCT):
+            part = text[start : start + _BYTES_PER_PRODUCT]
+            passages = [part[at : at + _LANDMARK_CHARS] for at in range(0, len(part), _LANDMARK_CHARS)]
+            counts = np.array([self.spectrum.count_letters(passage) for passage in passages])
+            sums += counts @ self.spectrum.project(passages, self.weights)
+            n_letters += counts.sum()
+        return sums / max(n_letters, 1)
+
 
 def fit_language_model(
     labelled: DataFrame,
@@ -97,21 +116,24 @@ def filter_by_language(
 ) -> DataFrame:
     """The documents that are in one of the `wanted` languages, or in any learned one, with `lang` set to it.
 
-    Texts without a letter go, and those in which no language reaches `min_score`. Without a model nothing is
-    known against a text that has a letter, so it stays as it is.
+    Texts without a letter go, and those in which no language reaches `min_score`, either in the text as a whole or
+    on average over all its passages. That average does not fall with length, so no text goes for being long.
+    Without a model nothing is known against a text that has a letter, so it stays as it is.
     """
     if model is None:
         return docs.where(_has_letter())
     name = spare_name(docs, "prediction")
     language, score = F.col(name)["lang_pred"], F.col(name)["score"]
     accepted = _has_letter() & language.isin(*(wanted or model.languages)) & (score >= min_score)
-    return compute_once(docs, **{name: _prediction(model)}).where(accepted).withColumn("lang", language).drop(name)
+    judged = compute_once(docs, **{name: _prediction(model, passages_below=min_score)})
+    return judged.where(accepted).withColumn("lang", language).drop(name)
 
 
-def _prediction(model: LanguageModel | None) -> Column:
+def _prediction(model: LanguageModel | None, passages_below: float = -np.inf) -> Column:
     if model is None:
         return record(lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))
-    predict = text_function(model.predict, "lang_pred string, score double", max_bytes=_BYTES_PER_PRODUCT)
+    judge = partial(model.predict, passages_below=passages_below)
+    predict = text_function(judge, "lang_pred string, score double", max_bytes=_BYTES_PER_PRODUCT)
     return predict(F.when(_has_letter(), F.col("text")))
 
 

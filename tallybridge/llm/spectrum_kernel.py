@@ -45,6 +45,10 @@ class Spectrum:
         lengths = np.sqrt(np.bincount(owners, minlength=len(texts)))
         return present[:, :-1] @ matrix[used].astype(present.dtype, copy=False) / lengths[:, None]
 
+    def count_letters(self, text: str) -> int:
+        """How many of a text's characters do not read as spaces."""
+        return np.count_nonzero(self.folding[np.frombuffer(text.encode("utf-32-le"), np.uint32)] != ord(" "))
+
 
 def landmark_spectrum(landmarks: Sequence[str], max_length: int) -> tuple[Spectrum, np.ndarray]:
     """The landmarks' spectrum, and a matrix that tells which of its n-grams (rows) each landmark (column) has."""

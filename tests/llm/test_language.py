@@ -64,6 +64,17 @@ def test_the_filter_drops_what_is_in_no_wanted_language(docs, model):
     assert rows_of(filter_by_language(texts, model, wanted=["bb"]), "doc_id") == [1]
 
 
+def test_the_filter_drops_no_text_for_its_length(spark, docs):
+    alphabets = {"aa": "abcdefghijklmnopqrstuvwxyzäöüß", "cc": "абвгдежзийклмнопрстуфхцчшщыэюя"}
+    labelled = [(prose(5 + 3 * n, n, letters), lang) for lang, letters in alphabets.items() for n in range(40)]
+    ordinary = fit_language_model(table_of(spark, labelled, SCHEMA), n_landmarks=48)
+    long = [prose(320_000, 99, letters) for letters in alphabets.values()]
+    unknown_but_for_its_start = f"{long[0][:3000]} {prose(50_000, 99, 'αβγδεζηθικλμνξοπρστυφχψω')}"
+    texts = docs(*long, unknown_but_for_its_start)
+    assert min(map(len, long)) > 2_000_000
+    assert rows_of(filter_by_language(texts, ordinary), "doc_id", "lang") == list(enumerate(alphabets))
+
+
 def test_nothing_to_learn_from_and_nothing_to_judge(spark, docs, model):
     assert fit_language_model(table_of(spark, [], SCHEMA)) is None
     assert rows_of(identify_languages(docs("abc"), None), "lang_pred", "score") == [("und", 0.0)]
