@@ -25,7 +25,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text holds an item of the `benchmark` table. Texts of under five words stay."""
+    """Drop the rows whose text holds an item of the `benchmark` table, however short. Texts without words stay."""
     return contamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 

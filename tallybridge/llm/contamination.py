@@ -4,10 +4,12 @@ MinHash estimates resemblance, and an item hardly resembles a document a thousan
 are partitioned by size, in powers of two, and for each partition the documents are cut into blocks of half its
 least size. Under a hash function, an item's least shingle is then likely to be the least of its block too, if the
 document has it at all. The index holds a few minima per item, however long the item is.
+
+An item too short for a shingle is a single shingle of its own length, and is looked up exactly.
 """
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -19,6 +21,12 @@ from tallybridge.operators.expand import compute_once
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
+# Scripts that are written without spaces: Thai, Lao, Burmese, Khmer, kana and Chinese characters.
+_UNSPACED = (
+    r"[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}"
+    r"\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]"
+)
+
 _ITEMS_PER_FILE = 20_000
 
 
@@ -26,8 +34,9 @@ _ITEMS_PER_FILE = 20_000
 class Containment:
     """A document holds an item if it has at least the share `threshold` of the item's distinct shingles.
 
-    Words are lower-cased runs of letters and digits. `max_miss` bounds the probability of overlooking a pair in
-    the worst case: one right at the threshold, whose shingles are strewn all over the document.
+    Words are lower-cased runs of letters and digits; in scripts without spaces, each of these is a word of its own.
+    `max_miss` bounds the probability of overlooking a pair in the worst case: one right at the threshold, whose
+    shingles are strewn all over the document.
     """
 
     shingle_words: int = 5
@@ -47,7 +56,8 @@ class Containment:
 def flag_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """Add `leaks`: the `item_id` and exact `containment` of each of the items, with their `text`, that a text holds.
 
-    The list is sorted. A text or an item with too few words for one shingle, null included, matches nothing.
+    The list is sorted. An item with too few words for one shingle is held by the texts that have all its words in
+    a row. A text or an item without words, null included, matches nothing.
     Repeated items count once, and a null `item_id` is listed as null. Each row of the documents, whatever its id,
     gets the result of its own text.
     """
@@ -64,18 +74,35 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containmen
 
 
 def _leaks(docs: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
-    """The candidate pairs whose containment, counted on the shingles' own words, reaches the threshold."""
-    spelled = _shingles(containment.shingle_words, lambda *words: F.concat_ws(" ", *words))
+    """The pairs of a document and an item that it holds, with their `containment`."""
     items = items.select("item_id", "text").distinct().withColumn("item_key", F.xxhash64("text"))
-    items = compute_once(items, wanted=F.array_distinct(spelled)).where(F.size("wanted") > 0)
+    wanted = F.array_distinct(_spelled(containment.shingle_words))
+    items = compute_once(items, n_words=F.size(_words()), wanted=wanted).where(F.col("n_words") > 0)
     items = stage_packed(items, _ITEMS_PER_FILE)
 
+    is_short = F.col("n_words") < containment.shingle_words
+    leaks = _shingled_leaks(docs, items.where(~is_short), containment)
+    lengths = sorted(row.n_words for row in items.where(is_short).select("n_words").distinct().collect())
+    return leaks.unionByName(_verbatim_leaks(docs, items.where(is_short), lengths)) if lengths else leaks
+
+
+def _verbatim_leaks(docs: DataFrame, items: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The pairs in which all words of an item, which has one of the `lengths`, stand in a row in the document."""
+    phrases = items.select("item_id", F.array_join(_words(), " ").alias("phrase"))
+    held = F.concat(*(or_no_entries(F.array_distinct(_spelled(n_words))) for n_words in lengths))
+    runs = keyed_texts(docs).select(*ROW_KEY, F.explode(held).alias("phrase"))
+    pairs = runs.join(broadcast_if_small(phrases, 64 + F.octet_length("phrase")), "phrase")
+    return pairs.select(*ROW_KEY, "item_id", F.lit(1.0).alias("containment"))
+
+
+def _shingled_leaks(docs: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
+    """The candidate pairs whose containment, counted on the shingles' own words, reaches the threshold."""
     candidates = _candidates(keyed_texts(docs), items, containment).groupBy(*ROW_KEY)
     candidates = stage_packed(candidates.agg(F.collect_list("item_key").alias("item_keys")))
     suspects = keyed_texts(docs).join(broadcast_if_small(candidates, 48 + 8 * F.size("item_keys")), ROW_KEY)
     n_bytes = 64 + F.size("wanted") * 16 + F.octet_length("text") * containment.shingle_words
     pairs = (
-        compute_once(suspects, held=spelled)
+        compute_once(suspects, held=_spelled(containment.shingle_words))
         .select(*ROW_KEY, "held", F.explode("item_keys").alias("item_key"))
         .join(broadcast_if_small(items, n_bytes).drop("text"), "item_key")
     )
@@ -100,6 +127,14 @@ def _candidates(texts: DataFrame, items: DataFrame, containment: Containment) ->
     return probes.join(broadcast_if_small(stage_packed(index)), "bucket").drop("bucket").distinct()
 
 
+def _words() -> Column:
+    return F.regexp_extract_all(F.regexp_replace(F.lower("text"), _UNSPACED, " $0 "), F.lit(_WORD), 0)
+
+
+def _spelled(n_words: int) -> Column:
+    return _shingles(n_words, lambda *words: F.concat_ws(" ", *words))
+
+
 def _shingles(n_words: int, name: Callable[..., Column]) -> Column:
     """The `name` of each run of `n_words` words of `text`; null if there is none."""
 
@@ -107,7 +142,7 @@ def _shingles(n_words: int, name: Callable[..., Column]) -> Column:
         starts = F.when(F.size(words) >= n_words, F.sequence(F.lit(0), F.size(words) - n_words))
         return F.transform(starts, lambda start: name(*(words[start + offset] for offset in range(n_words))))
 
-    return bind(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), 0), named)
+    return bind(_words(), named)
 
 
 def _hashed(texts: DataFrame, containment: Containment) -> DataFrame:

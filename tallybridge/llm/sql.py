@@ -37,13 +37,24 @@ QUALIFY rank <= 10
 """
 
 CONTAINED_ITEMS = r"""
-WITH split AS (
-    SELECT is_item, id, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS words
+WITH spaced AS (
+    SELECT is_item, id, regexp_replace(
+        lower(text),
+        '[\x{E00}-\x{EFF}\x{1000}-\x{109F}\x{1780}-\x{17FF}\x{3005}-\x{30FF}'
+        || '\x{3400}-\x{9FFF}\x{F900}-\x{FAFF}\x{FF66}-\x{FF9F}\x{20000}-\x{3FFFF}]',
+        ' \0 ', 'g'
+    ) AS text
     FROM (SELECT false AS is_item, doc_id AS id, text FROM documents UNION SELECT true, item_id, text FROM benchmark)
+), split AS (
+    SELECT is_item, id, regexp_extract_all(text, '[\pL\pM\pN]+') AS words FROM spaced
+), widths AS (
+    SELECT DISTINCT least(len(words), 5) AS width FROM split WHERE is_item AND len(words) > 0
 ), shingles AS (
-    SELECT DISTINCT is_item, id,
-           unnest(list_transform(range(1, len(words) - 3), lambda n: array_to_string(words[n : n + 4], ' '))) AS shingle
-    FROM split
+    SELECT DISTINCT is_item, id, unnest(
+        list_transform(range(1, len(words) - width + 2), lambda n: array_to_string(words[n : n + width - 1], ' '))
+    ) AS shingle
+    FROM split, widths
+    WHERE NOT is_item OR width = least(len(words), 5)
 ), wanted AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
 ), leaks AS (

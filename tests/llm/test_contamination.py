@@ -2,6 +2,7 @@
 
 import random
 
+import pyarrow.parquet as pq
 import pytest
 
 from tallybridge.llm import frames, queries, sql
@@ -50,10 +51,29 @@ def test_null_short_long_and_repeated_rows(docs, items):
     benchmark = with_clashes(items((7, ITEM), (7, ITEM), (None, ITEM), (8, None), (9, ""), (10, "too short")))
     both = [(None, 1.0), (7, 1.0)]
     flagged = flag_contaminated(frame.selectExpr("*", "'mine' AS leaks"), benchmark)
-    assert leaks_in(flagged) == [both, [], [], [], both, both, both, []]
+    assert leaks_in(flagged) == [both, [], [], [(10, 1.0)], both, both, both, []]
     assert_clashes_kept(flagged)
     kept = drop_contaminated(frame, benchmark)
-    assert rows_of(kept, "doc_id") == [1, 2, 3, 5] and kept.columns == frame.columns
+    assert rows_of(kept, "doc_id") == [1, 2, 5] and kept.columns == frame.columns
+
+
+def test_short_items_and_scripts_without_spaces(spark, docs, items, tmp_path):
+    benchmark = ["Velmora", "old town", "name the river", "who built this bridge?", "哪条河流经老城，谁建了桥", "?!", ITEM]
+    held = {
+        "VELMORA!": [0],
+        "Velmoran town, old towns; name the long river": [],
+        "Name the\nriver, name the river. Who built this bridge": [2, 3],
+        "who built this": [],
+        "请问哪条河流经老城，谁建了桥呢": [4],
+        "请问哪条河流经新城": [],
+        "?!": [],
+        f"{prose(50, 1)} {ITEM} {prose(50, 2)}": [0, 1, 6],
+    }
+    flagged = flag_contaminated(docs(*held), items(*enumerate(benchmark)))
+    assert leaks_in(flagged) == [[(item_id, 1.0) for item_id in item_ids] for item_ids in held.values()]
+    pq.write_table(table_of(spark, enumerate(held), SCHEMAS["documents"]).toArrow(), tmp_path / "documents.parquet")
+    pq.write_table(items(*enumerate(benchmark)).toArrow(), tmp_path / "benchmark.parquet")
+    assert_equals_sql(queries.benchmark_decontamination(spark, str(tmp_path)), sql.CONTAINED_ITEMS, str(tmp_path))
 
 
 def test_empty_tables(docs, items):
