@@ -40,6 +40,8 @@ def fit_span_model(annotated: DataFrame, *, max_lines: int = 20_000, max_line_ch
     """Train on a sample of `max_lines` rows, chosen by hash, of one line of `text` with its `spans` each.
 
     Lines of over `max_line_chars` characters are not sampled. Annotations of the patterns' kinds are left out.
+    If some annotated span has neither a digit nor a cue word nearby, as a bare name has not, the model searches
+    all of every line, which takes longer.
     """
 
     def learnable(spans: list[Row] | None) -> list[Span]:
@@ -66,9 +68,9 @@ def _findings(model: SpanModel) -> Column:
 
 
 def _find(model: SpanModel, texts: pa.Array) -> pa.Array:
-    """Each text's spans and, if it has any, its masked form. A line without a trigger or an '@' has no candidate."""
+    """Each text's spans and, if it has any, its masked form. Lines that can have no candidate are skipped."""
     all_lines = pc.split_pattern(texts.fill_null(""), "\n")
-    is_suspect = pc.match_substring_regex(all_lines.flatten(), f"{TRIGGER_PATTERN}|@")
+    is_suspect = pc.match_substring_regex(all_lines.flatten(), f"{TRIGGER_PATTERN}|@" if model.needs_trigger else ".")
     suspects = np.flatnonzero(is_suspect.to_numpy(zero_copy_only=False))
     spans, masked = [[] for _ in range(len(texts))], [None] * len(texts)
     if len(suspects):

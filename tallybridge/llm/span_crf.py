@@ -21,12 +21,16 @@ _MIN_STEPS = 8
 
 @dataclass(frozen=True)
 class SpanModel:
-    """`weights` has a row for each of `features` and a last one, of zeros, for all others, and a column per kind."""
+    """`weights` has a row for each of `features` and a last one, of zeros, for all others, and a column per kind.
+
+    A model that `needs_trigger` has learned only entities near a trigger, and scores only the segments there.
+    """
 
     kinds: Sequence[str]
     features: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
+    needs_trigger: bool
 
     def scores(self, segments: Segments) -> np.ndarray:
         """The score of each segment as each kind."""
@@ -37,7 +41,7 @@ class SpanModel:
         # An entity that loses to leaving its tokens outside, even with the best transitions, is in no best labelling.
         hopeless = -2 * self.transitions.max(initial=0)
         entities = []
-        for segments in lines.candidates():
+        for segments in lines.candidates(self.needs_trigger):
             scores = self.scores(segments)
             at, kinds = np.nonzero(scores > hopeless)
             entities += zip(*(a.tolist() for a in (segments.stops[at], segments.firsts[at], kinds, scores[at, kinds])))
@@ -76,10 +80,22 @@ def _score(state: tuple) -> float:
 
 
 def train(examples: Sequence[tuple[str, Sequence[Span]]], n_epochs: int = 3, rate: float = 0.5) -> SpanModel:
-    """Maximise the conditional likelihood of annotated lines by AdaGrad. A span that is no candidate is left out."""
+    """Maximise the conditional likelihood of annotated lines by AdaGrad.
+
+    If any annotated span is near no trigger, all segments are candidates, in training and in decoding. A span of
+    over `MAX_SPAN_TOKENS` tokens, or one that starts or ends within a span of fixed form, is left out.
+    """
     kinds = sorted({span.kind for _, spans in examples for span in spans})
     ordered = sorted(examples, key=lambda example: len(example[0]))
-    batches = [_Batch(ordered[at : at + _LINES_PER_STEP], kinds) for at in range(0, len(ordered), _LINES_PER_STEP)]
+    steps = [ordered[at : at + _LINES_PER_STEP] for at in range(0, len(ordered), _LINES_PER_STEP)]
+    batches = [_Batch(step, kinds, needs_trigger=True) for step in steps]
+    needs_trigger = all(
+        len(batch.entities) == len(_Batch(step, kinds, needs_trigger=False).entities)
+        for step, batch in zip(steps, batches)
+        if len(batch.entities) < sum(len(spans) for _, spans in step)
+    )
+    if not needs_trigger:
+        batches = [_Batch(step, kinds, needs_trigger=False) for step in steps]
     features = _supported_features(batches)
     weights, transitions = np.zeros((len(features) + 1, len(kinds))), np.zeros((len(kinds), len(kinds)))
     weight_squares, transition_squares = np.full_like(weights, 0.01), np.full_like(transitions, 0.01)
@@ -92,7 +108,7 @@ def train(examples: Sequence[tuple[str, Sequence[Span]]], n_epochs: int = 3, rat
         weights[rows] += rate * by_weight / np.sqrt(weight_squares[rows])
         weights[-1] = 0
         transitions += rate * by_transition / np.sqrt(transition_squares)
-    return SpanModel(kinds, features, weights.astype(np.float32), transitions)
+    return SpanModel(kinds, features, weights.astype(np.float32), transitions, needs_trigger)
 
 
 def _supported_features(batches: Sequence["_Batch"]) -> pd.Index:
@@ -142,9 +158,11 @@ def _log_product(logs: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 class _Batch:
     """The candidates of some annotated lines, and what the annotations say of them."""
 
-    def __init__(self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str]) -> None:
+    def __init__(
+        self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str], needs_trigger: bool
+    ) -> None:
         lines = Lines([text for text, _ in examples])
-        firsts, stops, hashes = map(np.concatenate, zip(*lines.candidates()))
+        firsts, stops, hashes = map(np.concatenate, zip(*lines.candidates(needs_trigger)))
         numbers, self.features = pd.factorize(hashes.T.ravel())
         self.numbers = numbers.astype(np.min_scalar_type(len(self.features))).reshape(hashes.T.shape)
         owners = lines.owners[firsts]

@@ -32,7 +32,7 @@ CUE_WORDS = {
 }
 STREET_ENDINGS = ("straße", "strasse", "gasse", "allee", "platz")
 
-# A segment is a candidate if it holds a trigger or starts soon after one: a digit, or a cue for data without digits.
+# A segment is near a trigger if it holds one or starts soon after one: a digit, or a cue for data without digits.
 _TRIGGER_WORDS = [word for cue in ("title", "naming", "secret", "dot") for word in CUE_WORDS[cue]]
 _TRIGGER_REACH = 4
 TRIGGER_PATTERN = rf"(?i)[0-9]|(?:\b|_)(?:{'|'.join(_TRIGGER_WORDS)})(?:\b|_)"
@@ -69,10 +69,10 @@ class Lines:
         traits = np.array([_traits(token) for token in numbers], np.uint64).T[:, token_numbers]
         self.symbols, self.shapes, self.outlines, self.cues, self.n_digits, self.triggers = traits
 
-    def candidates(self) -> Iterator[Segments]:
-        """All segments of up to `MAX_SPAN_TOKENS` tokens that are near a trigger, in blocks of bounded size."""
+    def candidates(self, needs_trigger: bool) -> Iterator[Segments]:
+        """All segments of up to `MAX_SPAN_TOKENS` tokens, or those near a trigger, in blocks of bounded size."""
         places, line_breaks = np.arange(len(self.owners)), self.bounds[self.owners + 1] - 1
-        triggers = np.append(np.flatnonzero(self.triggers), len(places))
+        triggers = np.append(np.flatnonzero(self.triggers), len(places)) if needs_trigger else places
         nearest = triggers[np.searchsorted(triggers, np.maximum(places - _TRIGGER_REACH, self.bounds[self.owners]))]
         least_stops = np.maximum(places, nearest) + 1
         taken = self._within_patterns()

@@ -137,6 +137,24 @@ def test_a_model_learns_a_new_kind_from_annotations(spark, docs):
     assert rows_of(mask_personal_data(docs("ID-987 10.0.0.1"), untrained), "text") == ["ID-987 <IP>"]
 
 
+def test_a_model_learns_spans_that_are_near_no_trigger(spark, docs):
+    rows = []
+    for n in range(300):
+        lead, name = prose(2 + n % 4, n).capitalize(), prose(2, 1000 + n).title()
+        span = {"kind": "name", "start": len(lead) + 1, "end": len(lead) + 1 + len(name)}
+        rows.append((f"{lead} {name} {prose(n % 3, 2000 + n)}", [span]))
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    model = fit_span_model(table_of(spark, rows, schema))
+    masked = {
+        "Please write to Ada Quill": "Please write to <NAME>",
+        "Nobody here\n\n10.0.0.1 is where you can reach Tom Reed": "Nobody here\n\n<IP> is where you can reach <NAME>",
+        " ": " ",
+        None: None,
+    }
+    assert [text for _, text in rows_of(mask_personal_data(docs(*masked), model))] == list(masked.values())
+    assert default_span_model().needs_trigger
+
+
 def test_the_sample_corpus(spark, sample):
     texts = {row["doc_id"]: row["text"] for row in Tables(sample)["documents"]}
     for doc_id, *counts, digest, listed in queries.personal_data_spans(spark, sample).collect():
