@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallybridge.functions.expressions import constant, or_no_entries
+from tallybridge.functions.expressions import bind, constant, or_no_entries
 from tallybridge.functions.json_text import record
 from tallybridge.llm.frames import ROW_KEY, broadcast_if_small, keyed_texts, require, stage_packed
 from tallybridge.llm.license_templates import NAMING_PHRASES, TEMPLATES, Template
@@ -27,27 +27,23 @@ def scan_licenses(
     """Each row's `doc_id` with its `n_words`, the `mentions` of a license's name, and the `notices` that it holds.
 
     A mention is a place where the words of one of `phrases` stand in a row: its `word_no` from 0 and its `label`.
-    A notice is the `label` and `score` of a template that some block of the text meets, as in `match_blocks`. Of
-    one family, only the labels with the document's highest score are listed; ties all stay. Both lists are sorted.
+    A notice is the `label` and `score` of a template that some block of the text meets, as in `match_blocks`. The
+    templates of one family compete for each place: a match counts if it reaches `threshold` without the words on which
+    better ones stand. So ties all stay, and so do separate notices, however close. A label is listed once, with its
+    highest score. Both lists are sorted.
 
     A null or empty text has no words and empty lists. Each row, whatever its id, gets the result of its own text.
     Other columns are ignored.
     """
-    per_label = match_blocks(docs, templates, threshold).groupBy(*ROW_KEY, "label", "family")
+    per_label = _leading(_placed_matches(docs, templates, threshold)).groupBy(*ROW_KEY, "label")
     found = per_label.agg(F.max("score").alias("score")).groupBy(*ROW_KEY)
-    found = found.agg(F.collect_list(F.struct("label", "score", "family")).alias("found"))
-
-    def leads_family(notice: Column) -> Column:
-        kin = F.filter("found", lambda other: other["family"] == notice["family"])
-        return notice["score"] == F.array_max(kin["score"])
-
-    leading = F.sort_array(F.transform(F.filter("found", leads_family), lambda notice: notice.dropFields("family")))
+    found = found.agg(F.sort_array(F.collect_list(F.struct("label", "score"))).alias("found"))
     worded = compute_once(keyed_texts(docs, "doc_id"), words=_words(F.col("text")))
     counted = worded.select(
         *ROW_KEY, "doc_id", F.size("words").cast("long").alias("n_words"), _mentions(phrases).alias("mentions")
     )
     return counted.join(found, ROW_KEY, "left").select(
-        "doc_id", "n_words", "mentions", or_no_entries(leading).alias("notices")
+        "doc_id", "n_words", "mentions", or_no_entries(F.col("found")).alias("notices")
     )
 
 
@@ -62,6 +58,12 @@ def match_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, thr
     first common token lies in a short prefix of either, so only prefixes are joined. The lengths, and the positions
     of that token, rule out more pairs before the rest are counted out.
     """
+    matches = _placed_matches(docs, templates, threshold)
+    return matches.select(*ROW_KEY, "word_no", "template_no", "label", "family", "score")
+
+
+def _placed_matches(docs: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
+    """The rows of `match_blocks` with their `block_no`, and as `hits` each shared `token` and the word it is `at`."""
     require(0 < threshold <= 1, f"the threshold must be above 0 and at most 1, not {threshold}")
     notices = stage_packed(_template_tokens(docs.sparkSession, templates))
     stride = notices.agg(F.max("word_no") + 1).first()[0]
@@ -78,16 +80,42 @@ def match_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, thr
     least_needed = wanted.agg(F.min("needed")).first()[0]
 
     own_start = F.col("word_no") - F.col("word_no") % stride
+    hit = record(at=F.col("word_no"), token=F.col("token")).alias("hit")
     blocks = (
         hits.join(ranks, "token")
-        .select(*ROW_KEY, "rank", F.explode(F.array(own_start, own_start - stride)).alias("word_no"))
+        .select(*ROW_KEY, "rank", hit, F.explode(F.array(own_start, own_start - stride)).alias("word_no"))
         .where(F.col("word_no") >= 0)
         .groupBy(*ROW_KEY, "word_no")
-        .agg(ordered.alias("held"))
+        .agg(ordered.alias("held"), F.collect_set("hit").alias("hits"))
         .where(F.size("held") >= least_needed)
     )
-    matches = _similar_sets(blocks, wanted, least_needed)
-    return matches.select(*ROW_KEY, "word_no", "template_no", "label", "family", "score")
+    shared = F.filter("hits", lambda hit: F.array_contains("wanted", hit["token"]))
+    block_no = (F.col("word_no") / stride).cast("long")
+    return _similar_sets(blocks, wanted, least_needed).withColumns({"hits": shared, "block_no": block_no})
+
+
+def _leading(matches: DataFrame) -> DataFrame:
+    """The matches that have the `needed` tokens even without the places of better matches of their family.
+
+    A match's place is the stretch of its template's length that has most of its tokens, or all such stretches.
+    """
+
+    def n_tokens(hits: Column) -> Column:
+        return F.size(F.array_distinct(hits["token"]))
+
+    def stretch_from(first: Column) -> Column:
+        return F.filter("hits", lambda hit: (hit["at"] - first["at"]).between(0, F.size("wanted") - 1))
+
+    def fullest(stretches: Column) -> Column:
+        most = F.array_max(F.transform(stretches, n_tokens))
+        return bind(most, lambda n: F.flatten(F.filter(stretches, lambda stretch: n_tokens(stretch) == n)))
+
+    placed = compute_once(matches, place=F.array_distinct(bind(F.transform("hits", stretch_from), fullest)["at"]))
+    overlapping = Window.partitionBy(*ROW_KEY, "family").orderBy("block_no").rangeBetween(-1, 1)
+    rivalled = placed.withColumn("rivals", F.collect_list(F.struct("score", "place")).over(overlapping))
+    better = F.filter("rivals", lambda rival: rival["score"] > F.col("score"))
+    own = F.filter("hits", lambda hit: ~F.array_contains("taken", hit["at"]))
+    return compute_once(rivalled, taken=F.flatten(better["place"])).where(n_tokens(own) >= F.col("needed"))
 
 
 def _similar_sets(blocks: DataFrame, templates: DataFrame, least_needed: int) -> DataFrame:

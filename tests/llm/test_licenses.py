@@ -54,6 +54,21 @@ def test_notices_are_found_across_lines_and_with_changes(docs):
     ]
 
 
+def test_separate_notices_of_one_family_are_all_listed(docs):
+    exact = "Licensed under CC BY 4.0"
+    changed = "Creative Commons Attribution-NonCommercial 4.0 International Public License"
+    lesser = "Licensed under the GNU Lesser General Public License, version 3"
+    both = [("cc-by-4.0", 1.0), ("cc-by-nc-4.0", 6 / 7)]
+    pairs = {(exact, changed): both, (changed, exact): both, (lesser, lesser): [("lgpl-3.0", 1.0)]}
+    cases = {
+        f"{prose(lead, 1)} {first}. {prose(gap, 2)} {second}.": notices
+        for (first, second), notices in pairs.items()
+        for lead in range(70)
+        for gap in (0, 5, 40, 300)
+    }
+    assert [notices for *_, notices in found_in(scan_licenses(docs(*cases)))] == list(cases.values())
+
+
 def test_null_long_and_repeated_rows(docs):
     reserved = [("all-rights-reserved", 1.0)]
     rows = [(1, None), (2, ""), (3, prose(200_000, 1) + " all rights reserved, mit license"), (None, "none")]
