@@ -14,6 +14,9 @@ JOBS = (
     queries.personal_data_spans,
     queries.license_scan,
     queries.benchmark_decontamination,
+    queries.token_counts,
+    queries.tokenizer_alignment,
+    queries.fill_in_middle,
 )
 
 if __name__ == "__main__":

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tallybridge.functions.expressions import bind, collect_in_order
 from tallybridge.functions.json_text import record
 from tallybridge.llm import (
+    alignment,
     chat,
     contamination,
+    infilling,
     language,
     licenses,
     near_duplicates,
@@ -16,9 +18,11 @@ from tallybridge.llm import (
     repeats,
     vector_search,
 )
+from tallybridge.llm.bpe_files import BYTE_MODEL, PIECE_MODEL, load_tokenizer
 from tallybridge.llm.piece_vocabulary import Vocabulary
 from tallybridge.llm.span_patterns import PATTERN_KINDS
 from tallybridge.llm.tables import read_corpus
+from tallybridge.llm.token_counts import CONTEXT_TOKENS, count_tokens
 
 
 def sampled_segmentations(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
@@ -123,3 +127,28 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
         F.coalesce(F.array_max("leaks.containment"), F.lit(0.0)).alias("containment"),
     )
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_file: str = PIECE_MODEL, limit: int = CONTEXT_TOKENS
+) -> DataFrame:
+    """Each document's numbers of bytes and tokens, and whether it has more tokens than a model's context takes."""
+    counted = count_tokens(read_corpus(spark, data_dir), load_tokenizer(tokenizer_file), limit=limit)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, a_file: str = BYTE_MODEL, b_file: str = PIECE_MODEL
+) -> DataFrame:
+    """How two tokenizers line up on each document, how well the corpus bears that out, and a digest of the groups."""
+    docs = read_corpus(spark, data_dir).select("doc_id", "text")
+    aligned = alignment.align_tokens(docs, load_tokenizer(a_file), load_tokenizer(b_file))
+    digest = F.when(F.col("n_groups") > 0, F.sha2("groups", 256)).otherwise("")
+    scored = alignment.score_links(aligned.withColumn("groups_sha256", digest).drop("text", "groups"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def fill_in_middle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut into a fill-in-the-middle example, with digests of that and of the text it restores."""
+    checked = infilling.round_trip(read_corpus(spark, data_dir).select("doc_id", "text"), sink=infilling.Sha256)
+    return checked.withColumnsRenamed({"output": "output_sha256", "restored": "restored_sha256"})

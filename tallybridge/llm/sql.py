@@ -67,3 +67,28 @@ SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
 FROM documents LEFT JOIN leaks USING (doc_id)
 GROUP BY doc_id
 """
+
+INFILLING_DIGESTS = r"""
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\n]*\n|[^\n]+') AS lines, len(lines) AS n,
+           list_transform([1, 9, 17, 25], lambda i: ('0x' || substr(sha256('7:' || doc_id), i, 8))::BIGINT) AS draws,
+           list_sort([draws[1] % (n + 1), draws[2] % (n + 1)]) AS cuts
+    FROM documents
+), cut AS (
+    SELECT doc_id, whole, n,
+           CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') THEN 'plain'
+                WHEN draws[4] % 100 < 50 THEN 'spm' ELSE 'psm' END AS form,
+           coalesce(array_to_string(lines[1 : cuts[1]], ''), '') AS prefix,
+           coalesce(array_to_string(lines[cuts[1] + 1 : cuts[2]], ''), '') AS middle,
+           coalesce(array_to_string(lines[cuts[2] + 1 : n], ''), '') AS suffix
+    FROM drawn
+)
+SELECT doc_id, n, form,
+       if(form = 'plain', NULL, length(prefix)) AS prefix_chars,
+       if(form = 'plain', NULL, length(middle)) AS middle_chars,
+       sha256(CASE form WHEN 'psm' THEN '<P>' || prefix || '<S>' || suffix || '<M>' || middle
+                        WHEN 'spm' THEN '<S>' || suffix || '<P>' || prefix || '<M>' || middle
+                        ELSE whole END) AS output_sha256,
+       sha256(whole) AS restored_sha256
+FROM cut
+"""
