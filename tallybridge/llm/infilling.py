@@ -6,6 +6,7 @@ holds more than one piece. Restoring reads the marks out of such a stream and so
 """
 
 import hashlib
+import math
 import re
 import zlib
 from bisect import bisect_right
@@ -31,6 +32,9 @@ UNIT_PATTERNS = {"line": r"[^\n]*\n|[^\n]+", "word": r"\S+\s*|\s+", "character":
 _PREFIX, _MIDDLE, _SUFFIX = range(3)
 _ORDERS = {PSM: (_PREFIX, _SUFFIX, _MIDDLE), SPM: (_SUFFIX, _PREFIX, _MIDDLE)}
 
+# Nothing evens out the shuffle of an RDD while it runs, so its tasks are sized beforehand, by the text they will sort.
+_BYTES_PER_TASK = 64 << 20
+
 _LAYOUT_SCHEMA = "n bigint, form string, prefix_chars bigint, middle_chars bigint"
 
 # A key is a row's (ticket, task, number in that task), then a position. The row's own columns have no position,
@@ -115,8 +119,8 @@ def rearrange(docs: DataFrame, infilling: Infilling = Infilling(), sink: Callabl
     travels in bounded pieces. Repeated rows stay repeated, other columns pass through unless they have the name of
     an output, and an empty table gives an empty one.
     """
-    rows, schema = _rows(docs, ["doc_id", "text"], f"{_LAYOUT_SCHEMA}, output string")
-    pieces = _in_order(rows.mapPartitionsWithIndex(partial(_cut_up, infilling)))
+    rows, schema, n_tasks = _rows(docs, ["doc_id", "text"], f"{_LAYOUT_SCHEMA}, output string")
+    pieces = _in_order(rows.mapPartitionsWithIndex(partial(_cut_up, infilling)), n_tasks)
     return _assembled(docs, pieces, sink, schema)
 
 
@@ -125,29 +129,33 @@ def restore(examples: DataFrame, infilling: Infilling = Infilling(), sink: Calla
 
     A null output gives '', and one of any form but 'psm' or 'spm' is left as it is.
     """
-    rows, schema = _rows(examples, ["form", "output"], "text string")
-    return _assembled(examples, _in_order(rows.mapPartitionsWithIndex(partial(_read_back, infilling))), sink, schema)
+    rows, schema, n_tasks = _rows(examples, ["form", "output"], "text string")
+    pieces = _in_order(rows.mapPartitionsWithIndex(partial(_read_back, infilling)), n_tasks)
+    return _assembled(examples, pieces, sink, schema)
 
 
 def round_trip(docs: DataFrame, infilling: Infilling = Infilling(), sink: Callable[[], Sink] = Sha256) -> DataFrame:
     """`rearrange`, with what `restore` makes of each output as `restored`. The pieces stream from one to the other."""
-    rows, schema = _rows(docs, ["doc_id", "text"], f"{_LAYOUT_SCHEMA}, output string, restored string")
-    pieces = _in_order(rows.mapPartitionsWithIndex(partial(_cut_up, infilling)))
-    return _assembled(docs, _in_order(pieces.mapPartitions(partial(_pass_on, infilling, sink))), sink, schema)
+    rows, schema, n_tasks = _rows(docs, ["doc_id", "text"], f"{_LAYOUT_SCHEMA}, output string, restored string")
+    pieces = _in_order(rows.mapPartitionsWithIndex(partial(_cut_up, infilling)), n_tasks)
+    passed_on = pieces.mapPartitions(partial(_pass_on, infilling, sink))
+    return _assembled(docs, _in_order(passed_on, n_tasks), sink, schema)
 
 
-def _rows(table: DataFrame, inputs: Sequence[str], added: str) -> tuple[RDD, StructType]:
-    """Rows of two inputs and the columns to keep, which the second input is not among; and the result's schema."""
+def _rows(table: DataFrame, inputs: Sequence[str], added: str) -> tuple[RDD, StructType, int]:
+    """Rows of a label, a text and all columns but the text; the result's schema; and the tasks to sort them in."""
+    label, text = inputs
     outputs = StructType.fromDDL(added)
-    kept = table.drop(inputs[1], *outputs.names).schema
+    kept = table.drop(text, *outputs.names).schema
     carried = F.struct(*(F.col(f"`{name.replace('`', '``')}`") for name in kept.names))
-    rows = table.select(inputs[0], F.coalesce(inputs[1], F.lit("")), carried).rdd
-    return rows, StructType([*kept, *outputs])
+    rows = table.select(label, F.coalesce(text, F.lit("")), carried).rdd
+    n_bytes = table.agg(F.sum(F.octet_length(text))).first()[0] or 0
+    n_tasks = max(math.ceil(n_bytes / _BYTES_PER_TASK), rows.getNumPartitions(), rows.context.defaultParallelism)
+    return rows, StructType([*kept, *outputs]), n_tasks
 
 
-def _in_order(pieces: RDD) -> RDD:
-    """Deal the rows out by their tickets, to as many tasks as they come from, and sort each task's pieces."""
-    n_tasks = max(pieces.getNumPartitions(), pieces.context.defaultParallelism)
+def _in_order(pieces: RDD, n_tasks: int) -> RDD:
+    """Deal the rows out by their tickets, and sort each task's pieces."""
     return pieces.repartitionAndSortWithinPartitions(n_tasks, lambda key: key[0])
 
 
