@@ -135,10 +135,13 @@ def restore(examples: DataFrame, infilling: Infilling = Infilling(), sink: Calla
 
 
 def round_trip(docs: DataFrame, infilling: Infilling = Infilling(), sink: Callable[[], Sink] = Sha256) -> DataFrame:
-    """`rearrange`, with what `restore` makes of each output as `restored`. The pieces stream from one to the other."""
+    """`rearrange`, with what `restore` makes of each output as `restored`.
+
+    The pieces stream from one to the other and stay in their task, so the second sort needs no shuffle.
+    """
     rows, schema, n_tasks = _rows(docs, ["doc_id", "text"], f"{_LAYOUT_SCHEMA}, output string, restored string")
     pieces = _in_order(rows.mapPartitionsWithIndex(partial(_cut_up, infilling)), n_tasks)
-    passed_on = pieces.mapPartitions(partial(_pass_on, infilling, sink))
+    passed_on = pieces.mapPartitions(partial(_pass_on, infilling, sink), preservesPartitioning=True)
     return _assembled(docs, _in_order(passed_on, n_tasks), sink, schema)
 
 
@@ -155,8 +158,12 @@ def _rows(table: DataFrame, inputs: Sequence[str], added: str) -> tuple[RDD, Str
 
 
 def _in_order(pieces: RDD, n_tasks: int) -> RDD:
-    """Deal the rows out by their tickets, and sort each task's pieces."""
-    return pieces.repartitionAndSortWithinPartitions(n_tasks, lambda key: key[0])
+    """Deal the rows out by their tickets, unless they already are, and sort each task's pieces."""
+    return pieces.repartitionAndSortWithinPartitions(n_tasks, _ticket)
+
+
+def _ticket(key: tuple[int, ...]) -> int:
+    return key[0]
 
 
 def _keyed(task: int, rows: Iterable[Row]) -> Iterator[tuple]:
