@@ -9,7 +9,8 @@ import json
 import re
 import sys
 from collections.abc import Callable
-from json.decoder import JSONArray, JSONObject
+from functools import partial
+from json.decoder import WHITESPACE, JSONArray, JSONObject, scanstring
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -23,6 +24,10 @@ _MEMBERS = pa.map_(pa.string(), pa.string())
 _RECORD_LIST = pa.struct({"is_json": pa.bool_(), "records": pa.list_(pa.string())})
 
 _LONE_SURROGATE = re.compile("[\ud800-\udfff]")
+_CLOSING = {list: "]", dict: "}"}
+
+# Reads the value that starts at a place of a document, and tells where it ends.
+_Scan = Callable[[str, int], tuple[object, int]]
 
 
 class _Source(str):
@@ -35,12 +40,12 @@ def canonical_members(text: Column) -> Column:
     Canonical text has no white space between tokens, keys sorted by code point at every depth, numbers as they
     were written, and escapes only for quotes, backslashes and control characters.
     """
-    return _batched(lambda document: _members(_load(document)), _MEMBERS)(text)
+    return batched(_members, _MEMBERS)(text)
 
 
 def canonical_members_of_each(texts: Column) -> Column:
     """`canonical_members` of each text in an array."""
-    return _batched(lambda documents: [_members(_load(text)) for text in documents], pa.list_(_MEMBERS))(texts)
+    return batched(lambda documents: list(map(_members, documents)), pa.list_(_MEMBERS))(texts)
 
 
 def record_list(text: Column, operation: Column | None = None) -> Column:
@@ -49,12 +54,18 @@ def record_list(text: Column, operation: Column | None = None) -> Column:
     The list is the whole document or, given an `operation`, the member of that name of its `data` or else its own.
     """
     if operation is None:
-        return _batched(lambda document: _records(document, [()]), _RECORD_LIST)(text)
-    return _batched(lambda document, name: _records(document, [("data", name), (name,)]), _RECORD_LIST)(text, operation)
+        return batched(lambda document: _records(document, list_paths()), _RECORD_LIST)(text)
+    in_envelope = batched(lambda document, name: _records(document, _envelope_paths(name)), _RECORD_LIST)
+    return in_envelope(text, operation)
+
+
+def list_paths(operation: str | None = None) -> list[tuple[str, ...]]:
+    """The keys that may lead to a document's list of records, in the order in which they are tried."""
+    return [()] if operation is None else _envelope_paths(operation)
 
 
-def _batched(convert: Callable[..., object], result: pa.DataType) -> Callable[..., Column]:
-    """A column function that is null where its first argument is."""
+def batched(convert: Callable[..., object], result: pa.DataType) -> Callable[..., Column]:
+    """A column function that converts the rows of Arrow batches, and is null where its first argument is."""
 
     def evaluate(*columns: pa.Array) -> pa.Array:
         rows = zip(*(column.to_pylist() for column in columns))
@@ -63,6 +74,10 @@ def _batched(convert: Callable[..., object], result: pa.DataType) -> Callable[..
     return F.arrow_udf(evaluate, from_arrow_type(result))
 
 
+def _envelope_paths(operation: str | None) -> list[tuple]:
+    return [("data", operation), (operation,)]
+
+
 def _refuse(name: str) -> None:
     raise ValueError(f"{name} is not JSON")
 
@@ -71,17 +86,68 @@ def _decoder() -> json.JSONDecoder:
     return json.JSONDecoder(parse_float=_Source, parse_int=_Source, parse_constant=_refuse)
 
 
-def _load(text: str | None) -> object:
-    try:
-        return _decoder().decode(text or "")
-    except ValueError:
-        return None
+def _decode(text: str, scan: _Scan) -> object:
+    decoder = _decoder()
+    decoder.scan_once = scan
+    return decoder.decode(text)
 
 
-def _members(value: object) -> dict[str, str] | None:
-    if not isinstance(value, dict):
+def _at_any_depth(read: Callable[[_Scan], object]) -> object:
+    """Read with the library's scanner or, where that runs out of stack, with one that needs none."""
+    try:
+        return read(_decoder().scan_once)
+    except RecursionError:
+        return read(_scan_in_a_loop)
+
+
+def _scan_in_a_loop(document: str, at: int) -> tuple[object, int]:
+    """A `_Scan` that gives the members of a container as canonical text, so that nothing has to recurse into them."""
+
+    def skip(place: int) -> int:
+        return WHITESPACE.match(document, place).end()
+
+    def past(sign: str, place: int) -> int:
+        if not document.startswith(sign, skip(place)):
+            raise ValueError(f"expected {sign} at {place}")
+        return skip(place) + 1
+
+    scan_scalar, containers, keys = _decoder().scan_once, [], []
+    while True:
+        if containers and isinstance(containers[-1], dict):
+            key, at = scanstring(document, past('"', at))
+            keys.append(key)
+            at = skip(past(":", at))
+        if document.startswith(("[", "{"), at):
+            value, at = [] if document[at] == "[" else {}, skip(at + 1)
+            if not document.startswith(_CLOSING[type(value)], at):
+                containers.append(value)
+                continue
+            at += 1
+        else:
+            value, at = scan_scalar(document, at)
+        while containers:
+            if isinstance(containers[-1], dict):
+                containers[-1][keys.pop()] = _Source(_canonical(value))
+            else:
+                containers[-1].append(_Source(_canonical(value)))
+            if document.startswith(",", skip(at)):
+                at = skip(past(",", at))
+                break
+            value = containers.pop()
+            at = past(_CLOSING[type(value)], at)
+        else:
+            return value, at
+
+
+def _members(text: str | None) -> dict[str, str] | None:
+    def read(scan: _Scan) -> dict[str, str] | None:
+        value, mend = _decode(text or "", scan), partial(_LONE_SURROGATE.sub, "?")
+        return {mend(key): mend(_canonical(held)) for key, held in value.items()} if isinstance(value, dict) else None
+
+    try:
+        return _at_any_depth(read)
+    except ValueError:
         return None
-    return {_LONE_SURROGATE.sub("?", key): _LONE_SURROGATE.sub("?", _canonical(held)) for key, held in value.items()}
 
 
 def _canonical(value: object) -> str:
@@ -92,25 +158,24 @@ def _canonical(value: object) -> str:
     return value if isinstance(value, _Source) else json.dumps(value, ensure_ascii=False)
 
 
-def _records(text: str, paths: list[tuple]) -> dict:
-    """Find the first array at one of the paths. Only one of its elements is ever held in parsed form."""
-    decoder = _decoder()
-    scan_whole = decoder.scan_once
+def _outline(scan: _Scan, depth: int, document: str, start: int) -> tuple[object, int]:
+    """Scan objects down to a depth, with the arrays in them as the texts of their elements."""
+
+    def source(text: str, first: int) -> tuple[str, int]:
+        end = scan(text, first)[1]
+        return text[first:end], end
 
-    def source(document: str, start: int) -> tuple[str, int]:
-        end = scan_whole(document, start)[1]
-        return document[start:end], end
+    if document.startswith("[", start):
+        return JSONArray((document, start + 1), source)
+    if document.startswith("{", start) and depth:
+        return JSONObject((document, start + 1), True, partial(_outline, scan, depth - 1), None, None)
+    return None, scan(document, start)[1]
 
-    def outline(document: str, start: int, depth: int = max(map(len, paths))) -> tuple[object, int]:
-        if document.startswith("[", start):
-            return JSONArray((document, start + 1), source)
-        if document.startswith("{", start) and depth:
-            return JSONObject((document, start + 1), True, lambda *at: outline(*at, depth - 1), None, None)
-        return None, scan_whole(document, start)[1]
 
-    decoder.scan_once = outline
+def _records(text: str, paths: list[tuple]) -> dict:
+    """Find the first array at one of the paths. Only one of its elements is ever held in parsed form."""
     try:
-        outlined = decoder.decode(text)
+        outlined = _at_any_depth(lambda scan: _decode(text, partial(_outline, scan, max(map(len, paths)))))
     except ValueError:
         return {"is_json": False}
     for path in paths:

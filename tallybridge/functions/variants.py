@@ -7,12 +7,12 @@ JSON null is a value of its own. Repeated keys need a session set up by `tallybr
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybridge.functions.expressions import bind, look_up
+from tallybridge.functions import json_grammar
+from tallybridge.functions.expressions import bind
 from tallybridge.functions.numbers import decimal_text, plain_number
 
-# What the parser cannot take: deeper nesting, a longer key or number, or a document that grows beyond 128 MB
-# as a variant, which a shorter text than this does not.
-MAX_DEPTH, MAX_TOKEN_CHARS, MAX_SAFE_BYTES = 999, 50_000, 16 << 20
+# What the parser cannot take: deeper nesting, a longer key or number, or a document that exceeds 128 MB as a variant.
+MAX_DEPTH, MAX_TOKEN_CHARS = 999, 50_000
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -27,32 +27,20 @@ _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _INEXACT = r"(?=[-.\d]*+[eE]|[-.\d]{38})-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][-+]?\d++)?(?![-+.\deE])"
 _NUMBER_TAG = "\ufdd0number"
 
-# The kinds of JSON values other than numbers, by their first character. `schema_of_variant` would tell
-# too, but takes quadratic time on a long array of unlike objects.
-_KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
-
 
 def parse(text: Column) -> Column:
-    """The text as a variant; null unless all of it is one strict JSON value.
+    """The text as a variant; null unless all of it is one strict JSON value, however long it is.
 
-    A text that the parser refuses and that `exceeds_limits` may well be valid, so it stops the job instead.
+    What the parser refuses is judged by its grammar. A valid document that is too deep is read down to `MAX_DEPTH`,
+    and only rendering the part below is an error. One that is beyond the other limits stops the job.
     """
-    limits = f"{MAX_DEPTH} levels, {MAX_TOKEN_CHARS} characters in a key or number, or 128 MB"
-    complaint = F.concat(F.lit(f"cannot parse JSON beyond {limits}: "), F.substring(text, 1, 80))
-    return F.coalesce(try_parse(text), F.when(exceeds_limits(text), F.raise_error(complaint)))
-
+    complaint = F.lit(f"cannot parse JSON beyond {MAX_TOKEN_CHARS} characters in a key or number, or 128 MB: ")
+    return _parse(text, F.raise_error(F.concat(complaint, F.substring(text, 1, 80))))
 
-def exceeds_limits(text: Column) -> Column:
-    """Whether a text closes all its brackets, but is too deep or too long for the parser. For refused texts only."""
 
-    def deeper(depths: Column, bracket: Column) -> Column:
-        depth = depths[0] + F.when(bracket.isin("[", "{"), 1).when(bracket.isin("]", "}"), -1).otherwise(0)
-        return F.array(depth, F.greatest(depth, depths[1]))
-
-    brackets = F.split(F.regexp_replace(text, rf'{_STRING}?|[^\[\]{{}}"]++', ""), "")
-    is_long = (F.octet_length(text) > MAX_SAFE_BYTES) | text.rlike(rf'(?<![^"])[^"]{{{MAX_TOKEN_CHARS}}}')
-    depths = F.aggregate(brackets, F.array(F.lit(0), F.lit(0)).cast("array<int>"), deeper)
-    return (F.length(text) > 2 * MAX_DEPTH) & bind(depths, lambda d: (d[0] == 0) & ((d[1] > MAX_DEPTH) | is_long))
+def try_parse(text: Column) -> Column:
+    """Like `parse`, but null beyond the parser's limits too."""
+    return _parse(text, F.lit(None))
 
 
 def keeping_digits(text: Column) -> Column:
@@ -71,24 +59,6 @@ def kept_digits(value: Column) -> Column:
     return F.when(tag == _NUMBER_TAG, digits)
 
 
-def try_parse(text: Column) -> Column:
-    """Like `parse`, but null beyond the parser's limits too."""
-    # Spark's parsers ignore whatever follows the first value. So the text goes into an array, followed
-    # by its own hash, which it cannot contain: the hash comes out second only if nothing else does.
-    seal = F.xxhash64(text).cast("string")
-    framed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    # `from_json` is the faster parser, but refuses repeated keys where tasks do not get the session's
-    # settings, as under `DataFrame.rdd`. `try_parse_json` carries that setting in the plan.
-    parsed = F.coalesce(F.from_json(framed, "array<variant>", _STRICT), elements(F.try_parse_json(framed)))
-    return bind(parsed, lambda pair: F.when(F.to_json(F.get(pair, 1)) == seal, pair[0]))
-
-
-def kind(text: Column) -> Column:
-    """What a JSON text is: 'object', 'array', 'string', 'number', 'boolean' or 'null'; null if it is malformed."""
-    first = F.substring(F.ltrim(text, F.lit(" \t\r\n")), 1, 1)
-    return F.when(parse(text).isNotNull(), F.coalesce(look_up(_KINDS, first), F.lit("number")))
-
-
 def at(value: Column, path: str) -> Column:
     """The variant at a dot-separated path of plain keys."""
     return F.try_variant_get(value, _json_path(path), "variant") if path else value
@@ -158,10 +128,25 @@ def any_text(value: Column) -> Column:
 
     def text(found: Column) -> Column:
         compact = F.regexp_replace(F.to_json(found), rf'\["{_NUMBER_TAG}","([-+.\deE]+)"\]', "$1")
-        return F.when(~F.is_variant_null(found), F.coalesce(scalar_text(found), compact))
+        too_deep = F.raise_error(f"cannot render JSON beyond {MAX_DEPTH} levels")
+        whole = F.when(compact.contains(f'"{json_grammar.CUT_MARK}"'), too_deep).otherwise(compact)
+        return F.when(~F.is_variant_null(found), F.coalesce(scalar_text(found), whole))
 
     return bind(value, text)
 
 
+def _parse(text: Column, beyond_limits: Column) -> Column:
+    # Spark's parsers ignore whatever follows the first value. So the text goes into an array, followed
+    # by its own hash, which it cannot contain: the hash comes out second only if nothing else does.
+    seal = F.xxhash64(text).cast("string")
+    framed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    # `from_json` is the faster parser, but refuses repeated keys where tasks do not get the session's
+    # settings, as under `DataFrame.rdd`. `try_parse_json` carries that setting in the plan.
+    parsed = F.coalesce(F.from_json(framed, "array<variant>", _STRICT), elements(F.try_parse_json(framed)))
+    whole = bind(parsed, lambda pair: F.when(F.to_json(F.get(pair, 1)) == seal, pair[0]))
+    shallow = F.try_parse_json(json_grammar.cut_off(text, MAX_DEPTH))
+    return F.coalesce(whole, F.when(json_grammar.is_valid(text), F.coalesce(shallow, beyond_limits)))
+
+
 def _json_path(path: str) -> str:
     return f"$.{path}" if path else "$"

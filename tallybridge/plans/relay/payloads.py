@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.functions import variants
+from tallybridge.functions import json_grammar, variants
 from tallybridge.functions.expressions import n_entries
 from tallybridge.functions.json_text import record
 from tallybridge.functions.shapes import dotted
@@ -15,7 +15,7 @@ from tallybridge.sources.tables import read_table
 
 def request_json_validity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the requests by declared content type and by what their bodies really are, to find malformed JSON."""
-    json_kind = F.coalesce(variants.kind(F.col("body")), F.lit("invalid"))
+    json_kind = F.coalesce(json_grammar.kind(F.col("body")), F.lit("invalid"))
     return (
         read_table(spark, data_dir, "relay_requests")
         .groupBy("source_server", "content_type", json_kind.alias("json_kind"))

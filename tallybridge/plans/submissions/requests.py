@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.functions import variants
+from tallybridge.functions import json_grammar, variants
 from tallybridge.functions.ids import NEW_UID_PATTERN
 from tallybridge.functions.json_text import record
 from tallybridge.functions.periods import PERIOD_PATTERN
@@ -28,13 +28,13 @@ def check_requests(submissions: DataFrame) -> DataFrame:
 
     Adds `status` ('queued', 'invalid_json' or 'schema_error') and `errors`, an array of `field` and
     `problem`. Queued rows also get `org_unit`, `period`, `data_set` and the map of variants `data_values`.
-    No sender can stop the intake: a body that exceeds the parser's limits is rejected as 'too_large'.
+    No sender can stop the intake: a valid object that exceeds the parser's limits is rejected as 'too_large'.
     """
     document = F.col("document")
     problems = _problems(document)
     parsed = compute_once(submissions, text=variants.keeping_digits(F.col("body")))
     parsed = compute_once(parsed, document=variants.try_parse(F.col("text")))
-    is_too_large = document.isNull() & variants.exceeds_limits(F.col("text"))
+    is_too_large = document.isNull() & (json_grammar.kind(F.col("text")) == "object")
     checked = compute_once(parsed, problems=record(**problems), is_too_large=is_too_large)
     found = {field: F.col("problems")[field] for field in problems}
 

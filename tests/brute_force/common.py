@@ -17,7 +17,7 @@ def _refuse(name):
 def parse(text):
     try:
         return json.loads(text, parse_constant=_refuse)
-    except (TypeError, ValueError):
+    except (TypeError, ValueError, RecursionError):
         return BAD
 
 

@@ -32,6 +32,15 @@ EXTRA_PATHS = ["project_id", "nothing", "name.deeper", "investment_stats.review"
 EXTRA_PATHS += ["activities.#.end_date", "outputs.#.nothing", "organization.parent.name", "name.#.name"]
 
 
+# Long texts that are no JSON: CSV, XML, HTML with an inline image, and brackets that never close.
+LONG_TEXTS = [
+    "de,pe,ou,value\n" * 3600,
+    "<set>" + "<value>1</value>" * 3300 + "</set>",
+    '<html><img src="data:image/png;base64,' + "AAAB" * 13_000 + '"></html>',
+    "[" * 30_000,
+]
+
+
 class Vandal:
     """Damages about `rate` of the values that it is shown."""
 
@@ -107,10 +116,23 @@ class Vandal:
         return programs
 
 
+def with_long_texts(rows):
+    """Further rows of each kind, under new ids, with one of the long texts in every JSON column."""
+    key = next(iter(rows[0]))
+    kinds = {(row.get("kind"), row.get("object_type"), row.get("http_status") == 200): row for row in rows}
+    examples = (row for row in kinds.values() if not row.get("kind", "").startswith("mapping"))
+    added = (row | dict.fromkeys(JSON_COLUMNS & row.keys(), text) for row in examples for text in LONG_TEXTS)
+    return rows + [row | {key: n} for n, row in enumerate(added, 1 + max(row[key] for row in rows))]
+
+
 def write_rough_copy(folder, seed=1, scale="sf0.001") -> str:
     vandal, sample = Vandal(seed), Tables(sample_dir(scale))
     # The smallest sample has only a few files of each kind, so each lands several times.
     sample["landed_files"] = [{**file, "file_id": n} for n, file in enumerate(sample["landed_files"] * 6, 1)]
     tables = {name: vandal.table(name, sample[name]) for name in SAMPLE_TABLES if name != "tracker_programs"}
     tables["events"] += tables["events"][:50] + vandal.table("events", sample["events"][:200])
+    for name in ("submissions", "submission_events", "relay_requests", "tracker_imports", "landed_files", "projects"):
+        tables[name] = with_long_texts(tables[name])
+    for unit, text in zip(tables["org_units"], LONG_TEXTS):
+        unit.update(geometry=text, revisions=[*(unit["revisions"] or []), {"revision": 99, "definition": text}])
     return write_tables(folder, **tables, tracker_programs=vandal.programs(sample["tracker_programs"]))

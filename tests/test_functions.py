@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybridge.functions import cron, dates, delimited, field_paths, ids, json_text, numbers, paths, periods, variants
+from tallybridge.functions.json_grammar import kind
 from tallybridge.functions.json_source import canonical_members
 from tallybridge.functions.text import first_non_empty, fold_key, matches
 from tallybridge.functions.value_types import fits_value_type
@@ -45,7 +46,8 @@ def random_texts(pieces, n_texts, longest):
 def test_only_whole_strict_json_is_parsed(check):
     valid = {" null ": "null", "-0.5e3": "number", '"]"': "string", "false": "boolean", "[]": "array", "{}\n": "object"}
     malformed = ["", "{", "{} x", "1 2", "1,2", "1]", "1,0] x", "[1,]", "{'a':1}", "NaN", "01", '"a\tb"', "{}//", None]
-    check(variants.kind, valid | dict.fromkeys(malformed))
+    check(kind, valid | dict.fromkeys(malformed))
+    check(lambda text: variants.parse(text).isNotNull(), dict.fromkeys(valid, True) | dict.fromkeys(malformed, False))
 
 
 def test_parsing_agrees_with_python_on_random_texts(apply):
