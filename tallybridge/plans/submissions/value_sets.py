@@ -10,13 +10,14 @@ from tallybridge.functions.dates import epoch_micros
 from tallybridge.functions.json_text import record, render
 from tallybridge.functions.text import or_empty
 from tallybridge.operators.keyed import lookup
+from tallybridge.operators.membership import might_match
 from tallybridge.plans.mappings.lookups import Scheme, value_key_lookup
 from tallybridge.plans.submissions.intake import SUBMISSION_KEY
 from tallybridge.plans.submissions.requests import HEADER, valid_requests
 from tallybridge.settings import RUN_TIME
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import Folder, checkpoint, output_folder
-from tallybridge.storage.ledgers import appending, range_of, read_ledger
+from tallybridge.storage.ledgers import appending, read_ledger
 from tallybridge.storage.outboxes import post_payloads, route, unposted
 
 _SET_COLUMNS = ["submission_id", "received_at", *HEADER]
@@ -99,10 +100,10 @@ def submission_values_by_uid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _log_and_post(sets: DataFrame, output: Folder) -> None:
-    """Render, log and post the sets that the outbox lacks. The log is read only within the range of their ids."""
+    """Render, log and post the sets that the outbox lacks. Of the log, only what may be theirs is looked at."""
     log, outbox = output / "payload_log", output / "outbox"
     sets = unposted(sets, outbox, SUBMISSION_KEY)
-    within = range_of(sets, "submission_id") if log.exists() else F.lit(True)
+    within = might_match(sets, SUBMISSION_KEY) if log.exists() else F.lit(True)
     unlogged = sets.join(read_ledger(log, "submission_id bigint").where(within), SUBMISSION_KEY, "left_anti")
     appending(payloads := set_payloads(unlogged)).parquet(log.path)
     # Posting from the log keeps the two equal even if mappings change between a crash and the restart.

@@ -5,7 +5,7 @@ middle of a write, adds just the keys that are missing. One job writes to a fold
 """
 
 import secrets
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +24,34 @@ def appending(rows: DataFrame) -> DataFrameWriter:
     return rows.write.mode("append").option("mapreduce.job.application.attempt.id", 1 + secrets.randbelow(2**31 - 1))
 
 
-def append_new(rows: DataFrame, folder: Folder, keys: Sequence[str], *, within: Column | None = None) -> DataFrame:
+def key_index(column: str) -> dict[str, str]:
+    """Parquet options that store a Bloom filter of a column with each row group, for looking up single keys."""
+    return {
+        f"parquet.bloom.filter.enabled#{column}": "true",
+        "parquet.bloom.filter.adaptive.enabled": "true",
+        # A filter has a megabyte at most, which serves about so many keys.
+        "parquet.block.row.count.limit": "800000",
+    }
+
+
+def append_new(
+    rows: DataFrame,
+    folder: Folder,
+    keys: Sequence[str],
+    *,
+    within: Column | None = None,
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
     """Add the rows whose keys a Parquet folder does not hold yet, and return all that it then holds.
 
-    `rows` must be unique by key. `within` is a condition that all of them meet, such as a range
-    of ids; with it, Parquet statistics spare the scan of older files.
+    `rows` must be unique by key. `within` is a condition that all of them meet, such as `might_match` gives;
+    the stored rows that fail it are never shuffled, and often not read.
     """
     reader = folder.spark.read.schema(rows.schema)
     if folder.exists():
         stored = reader.parquet(folder.path)
         rows = without_keys(rows, stored if within is None else stored.where(within), keys)
-    appending(rows).parquet(folder.path)
+    appending(rows).options(**(options or {})).parquet(folder.path)
     return reader.parquet(folder.path)
 
 

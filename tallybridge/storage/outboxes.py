@@ -12,9 +12,10 @@ from pyspark.sql.types import StructType
 
 from tallybridge.functions.json_text import record, render
 from tallybridge.operators.expand import compute_once
-from tallybridge.operators.keyed import last_per_key, without_keys
+from tallybridge.operators.keyed import last_per_key
+from tallybridge.operators.membership import unseen
 from tallybridge.storage.folders import Folder, checkpoint
-from tallybridge.storage.ledgers import appending, no_rows, range_of
+from tallybridge.storage.ledgers import appending, key_index, no_rows
 from tallybridge.storage.tables import MAX_PENDING_UPSERTS, is_interrupted, live_versions, publish
 
 _ROUTE_MEMBER, _PAYLOAD_MEMBER = ',"route":', ',"payload":'
@@ -55,11 +56,8 @@ def post_payloads(
 
 
 def unposted(rows: DataFrame, outbox: Folder, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys the outbox does not hold. Stored keys are read only within the rows' range of the first."""
-    if not outbox.exists():
-        return rows
-    posted = _posted(outbox, rows.select(*keys).schema)
-    return without_keys(rows, posted.where(range_of(rows, keys[0]) | F.col(keys[0]).isNull()), keys)
+    """The rows whose keys the outbox does not hold. Of its keys, only those that pass a Bloom filter are shuffled."""
+    return unseen(rows, _posted(outbox, rows.select(*keys).schema), keys) if outbox.exists() else rows
 
 
 def post_changes(payloads: DataFrame, outbox: Folder, keys: Sequence[str], *, step: str | None = None) -> None:
@@ -133,7 +131,7 @@ def _post(
 ) -> None:
     def write(version: Folder) -> None:
         appending(_lines(rows, labels, payload, via, *folder_by)).partitionBy(*folder_by).text(outbox.path)
-        appending(rows.select(*labels)).parquet(version.path)
+        _write_keys(rows.select(*labels), version)
 
     publish(_key_folder(outbox), write, "added" if outbox.exists() else "whole")
 
@@ -148,7 +146,11 @@ def _posted(outbox: Folder, schema: StructType) -> DataFrame:
         labels = reader.parquet(*(version.path for version in versions))
         if len(versions) <= MAX_PENDING_UPSERTS:
             return labels
-    return reader.parquet(publish(folder, lambda version: appending(labels).parquet(version.path)).path)
+    return reader.parquet(publish(folder, lambda version: _write_keys(labels, version)).path)
+
+
+def _write_keys(labels: DataFrame, version: Folder) -> None:
+    appending(labels).options(**key_index(labels.columns[0])).parquet(version.path)
 
 
 def _key_folder(outbox: Folder) -> Folder:

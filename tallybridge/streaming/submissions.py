@@ -5,6 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.operators.membership import might_match
 from tallybridge.plans.mappings.lookups import Scheme, value_key_lookup
 from tallybridge.plans.submissions.intake import SUBMISSION_KEY, intake_entries, rejects
 from tallybridge.plans.submissions.requests import QUEUED, check_requests, queued, without_copies
@@ -12,7 +13,7 @@ from tallybridge.plans.submissions.value_sets import set_payloads, value_sets
 from tallybridge.settings import RUN_TIME
 from tallybridge.sources.streams import FILES_PER_BATCH, read_stream, replay_inbox
 from tallybridge.storage.folders import Folder, checkpoint, output_folder
-from tallybridge.storage.ledgers import append_new, range_of, read_ledger
+from tallybridge.storage.ledgers import append_new, key_index, read_ledger
 from tallybridge.streaming.mappings import LiveMappings
 from tallybridge.streaming.runner import run_stream
 
@@ -24,14 +25,14 @@ def take_in(batch: DataFrame, keys: DataFrame, output: Folder, complete_date: da
     The status comes last: a submission that has one also has its payload or reject.
     """
     checked = checkpoint(without_copies(batch.withColumn("body", F.when(F.col("status") != QUEUED, F.col("body")))))
-    ids = range_of(checked, "submission_id")
+    ids = might_match(checked, SUBMISSION_KEY)
     outputs = {
         "payloads": set_payloads(value_sets(queued(checked), keys, complete_date)),
         "rejects": rejects(checked),
         "status_events": intake_entries(checked).drop("body", "errors"),
     }
     for name, rows in outputs.items():
-        append_new(rows, output / name, SUBMISSION_KEY, within=ids)
+        append_new(rows, output / name, SUBMISSION_KEY, within=ids, options=key_index("submission_id"))
 
 
 def run_intake(

@@ -34,3 +34,17 @@ def plan_of(frame, mode="formatted") -> str:
 def executed_plan(frame) -> str:
     frame.collect()
     return plan_of(frame, "simple")
+
+
+def shuffled_rows(frame) -> int:
+    """Run a query, and count the rows that its shuffles write, those of subqueries aside."""
+
+    def written(node):
+        name = node.nodeName()
+        if name == "AdaptiveSparkPlan" or name.endswith("QueryStage"):
+            return written(node.executedPlan() if name == "AdaptiveSparkPlan" else node.plan())
+        own = node.metrics().apply("shuffleRecordsWritten").value() if name == "Exchange" else 0
+        return own + sum(written(node.children().apply(n)) for n in range(node.children().size()))
+
+    frame.collect()
+    return written(frame._jdf.queryExecution().executedPlan())
