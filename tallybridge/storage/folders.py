@@ -2,6 +2,9 @@
 
 import os
 import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +14,11 @@ from tallybridge.errors import ConfigurationError
 # The environment variable that stands in for `spark.checkpoint.dir` in a local session.
 LOCAL_FOLDER_VARIABLE = "TALLYBRIDGE_LOCAL_DIR"
 
+# Parquet options for rows of a megabyte or so. A reader takes thousands of rows at once, but never two row groups.
+LARGE_ROWS = {"parquet.block.size": str(8 << 20), "parquet.page.size.row.check.min": "1"}
+
+_staged: ContextVar[list["Folder"]] = ContextVar("staged")
+
 
 @dataclass(frozen=True)
 class Folder:
@@ -40,14 +48,27 @@ class Folder:
 
     def subfolders_with(self, file_name: str) -> list[str]:
         """The sorted names of the direct subfolders that hold a file of that name."""
-        file_system, pattern = (self / "*" / file_name)._locate()
-        return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or ())
+        return [name for name, _ in self.matching(f"*/{file_name}")]
+
+    def matching(self, pattern: str) -> list[tuple[str, ...]]:
+        """What matches a glob pattern within this folder, sorted, each as the names along its way."""
+        file_system, path = (self / pattern)._locate()
+        found = (status.getPath().toString() for status in file_system.globStatus(path) or ())
+        return sorted(tuple(text.split("/")[-1 - pattern.count("/") :]) for text in found)
 
     def touch(self, file_name: str) -> None:
         """Create an empty file in this folder."""
         file_system, path = (self / file_name)._locate()
         file_system.createNewFile(path)
 
+    def rename(self, target: "Folder") -> None:
+        """Give this file a name that nothing has yet."""
+        file_system, path = self._locate()
+        # A local file leaves its checksum behind, or a damaged one could not even be read and set aside.
+        mover = file_system.getRaw() if file_system.getUri().getScheme() == "file" else file_system
+        if target.exists() or not mover.rename(path, target._locate()[1]):
+            raise OSError(f"cannot rename {self.path} to {target.path}")
+
     def _locate(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
@@ -85,12 +106,27 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def stage(rows: DataFrame) -> DataFrame:
+def stage(rows: DataFrame, options: Mapping[str, str] | None = None) -> DataFrame:
     """Like `checkpoint`, but as Parquet, whose size Spark measures.
 
     A checkpoint inherits the size estimate of its plan, and in a loop of joins that number
     soon has millions of digits.
     """
     folder = fresh_folder(rows.sparkSession)
-    rows.write.parquet(folder.path)
+    _staged.get([]).append(folder)
+    rows.write.options(**(options or {})).parquet(folder.path)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def staging() -> Iterator[None]:
+    """Remove the folders that `stage` makes within the block as it ends. Use or save all results before that."""
+    made = []
+    outer = _staged.set(made)
+    try:
+        yield
+    finally:
+        _staged.reset(outer)
+        for folder in made:
+            file_system, path = folder._locate()
+            file_system.delete(path, True)

@@ -1,21 +1,19 @@
 """Watching deliveries: each submission's current status, and those whose result is overdue.
 
-Any row may still be late or redelivered, so both jobs remember a little of each key for good: the first in a
-Parquet ledger, the second as stream state. At scale, run that one with Spark's RocksDB state store.
+Any row may still be late or redelivered, so both jobs set no watermark, and keep a little state of each key for
+good. A batch touches the state of its own keys only. At scale, run them with Spark's RocksDB state store.
 """
 
 from datetime import datetime, timedelta
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions.dates import instant
-from tallybridge.operators.keyed import lookup
 from tallybridge.plans.submissions.requests import check_requests, queued
 from tallybridge.sources.streams import FILES_PER_BATCH, read_stream, replay_inbox
-from tallybridge.storage.folders import Folder, checkpoint, output_folder
-from tallybridge.storage.ledgers import append_new, no_rows, range_of
+from tallybridge.storage.folders import output_folder
+from tallybridge.storage.ledgers import no_rows
 from tallybridge.storage.tables import Table
 from tallybridge.streaming.runner import run_stream
 
@@ -40,16 +38,14 @@ def current_statuses(events: DataFrame) -> DataFrame:
     )
 
 
-def merge_statuses(batch: DataFrame, table: Table, ledger: Folder) -> None:
-    """Add a batch's events to a ledger of all seen, and work out their submissions anew from that.
+def track_statuses(events: DataFrame) -> DataFrame:
+    """`current_statuses` of a stream in which events may come twice, in any order and however late.
 
-    Copies shrink before any shuffle, and the ledger is read only within the batch's range of submissions.
+    There are two states: the ids of the events seen, and one row per submission. A submission with very many events
+    is spread over all tasks in the first, and summed up by each of them before it reaches the second.
     """
-    events = checkpoint(batch.select("event_id", "submission_id", "event_at", "kind", "status").distinct())
-    nearby = range_of(events, "submission_id")
-    seen = append_new(events, ledger, ["event_id"], within=nearby).where(nearby)
-    touched = lookup(seen, events.select("submission_id").distinct(), "submission_id", "left_semi")
-    table.upsert(current_statuses(touched))
+    narrow = events.select("event_id", "submission_id", "event_at", "kind", "status")
+    return current_statuses(narrow.dropDuplicates(["event_id"]))
 
 
 def answer_times(submissions: DataFrame, events: DataFrame, allowance: timedelta) -> DataFrame:
@@ -82,14 +78,14 @@ def run_status(
     *,
     files_per_batch: int = FILES_PER_BATCH,
     interval: timedelta | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Upsert the submissions that arriving events change into the table `submission_status`, and return it."""
     output = output_folder(spark, output_dir)
     table = Table(output / "submission_status", ["submission_id"])
-    events = read_stream(spark, inbox_dir, "submission_events", files_per_batch)
-    handle = partial(merge_statuses, table=table, ledger=output / "seen_events")
-    run_stream(events, handle, output / "status_progress", interval)
-    return table.read(current_statuses(no_rows(spark, events.schema)))
+    statuses = track_statuses(read_stream(spark, inbox_dir, "submission_events", files_per_batch))
+    run_stream(statuses, table.upsert, output / "status_state", interval, state_partitions)
+    return table.read(no_rows(spark, statuses.schema))
 
 
 def run_overdue_watch(

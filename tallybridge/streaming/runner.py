@@ -4,8 +4,9 @@ from collections.abc import Callable
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming.listener import StreamingQueryProgress
 
-from tallybridge.storage.folders import Folder
+from tallybridge.storage.folders import Folder, staging
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -16,19 +17,25 @@ def run_stream(
     progress: Folder,
     interval: timedelta | None = None,
     state_partitions: int | None = None,
-) -> None:
+) -> list[StreamingQueryProgress]:
     """Pass each batch's new or changed rows to `handle`, keeping position and state in `progress`.
 
     Without an `interval` it returns once the waiting input is done; with one, when the query is stopped.
     After a crash the last batch is handled again, so `handle` must be safe to repeat.
     `state_partitions` takes effect on the first start only; the default is the session's shuffle partitions.
+    What a batch stages is removed after it. Returns Spark's reports on the latest batches.
     """
+
+    def handle_batch(batch: DataFrame, _: int) -> None:
+        with staging():
+            handle(batch)
+
     trigger = {"processingTime": f"{interval.total_seconds()} seconds"} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", progress.path)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, _: handle(batch))
+        .foreachBatch(handle_batch)
     )
     settings = stream.sparkSession.conf
     usual = settings.get(_SHUFFLE_PARTITIONS)
@@ -39,3 +46,4 @@ def run_stream(
     finally:
         settings.set(_SHUFFLE_PARTITIONS, usual)
     query.awaitTermination()
+    return query.recentProgress

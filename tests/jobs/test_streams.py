@@ -7,7 +7,8 @@ import pytest
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.plans.mappings.imports import mapping_import_csv
-from tallybridge.storage.tables import Table
+from tallybridge.storage.folders import Folder
+from tallybridge.storage.tables import Table, live_versions
 from tallybridge.streaming import change_pull, deliveries, indicator_store, submissions
 from tallybridge.streaming.mappings import LiveMappings
 from tests.support.compare import rows_of
@@ -78,6 +79,21 @@ def test_status_counts_late_and_redelivered_events_once_across_a_crash(spark, la
     assert rows_of(deliveries.run_status(spark, inbox, out)) == [(1, "queued", 2, later(minutes=5), 2, 1)]
 
 
+def test_a_batch_with_one_old_and_one_new_id_touches_only_their_state(spark, land, out, monkeypatch):
+    reports, run_stream = [], deliveries.run_stream
+    monkeypatch.setattr(deliveries, "run_stream", lambda *arguments: reports.extend(run_stream(*arguments)))
+    inbox = land("submission_events", *(event(n, n // 2, status="SUCCESS") for n in range(2000)))
+    deliveries.run_status(spark, inbox, out, state_partitions=2)
+    redelivered, late = event(0, 0, status="SUCCESS"), event(2000, 0, "retry", minutes=-999_999)
+    land("submission_events", redelivered, late, event(2001, 5000))
+    statuses = deliveries.run_status(spark, inbox, out)
+    assert rows_of(statuses.where("submission_id = 0")) == [(0, "SUCCESS", 1, NOON, 3, 1)] and statuses.count() == 1001
+    assert reports[-1].numInputRows == 3
+    states = sorted((state.numRowsTotal, state.numRowsUpdated) for state in reports[-1].stateOperators)
+    assert states == [(1001, 2), (2002, 2)]
+    assert stored(live_versions(Folder(spark, out) / "submission_status")[-1].path, "submission_id") == [0, 5000]
+
+
 def test_an_overdue_entry_is_withdrawn_when_a_timely_result_turns_up(spark, land, out):
     posted = land("submissions", *map(submission, (1, 2, 3)), {"submission_id": 4})
     events = land("submission_events", event(1, 1, minutes=16), event(2, 2, "retry"), event(3, 5, minutes=99))

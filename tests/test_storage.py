@@ -8,7 +8,15 @@ from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.storage import outboxes, tables
-from tallybridge.storage.folders import LOCAL_FOLDER_VARIABLE, Folder, checkpoint, fresh_folder, shared_folder
+from tallybridge.storage.folders import (
+    LOCAL_FOLDER_VARIABLE,
+    Folder,
+    checkpoint,
+    fresh_folder,
+    shared_folder,
+    stage,
+    staging,
+)
 from tallybridge.storage.ledgers import append_new, range_of
 from tallybridge.storage.outboxes import post_payloads, read_payloads
 from tallybridge.storage.tables import Table, live_versions
@@ -120,6 +128,15 @@ def test_intermediate_data_goes_to_the_configured_folder(spark):
     assert fresh_folder(spark).path.startswith(configured)
 
 
+def test_a_block_removes_what_it_has_staged_and_nothing_else(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    earlier = stage(spark.range(2))
+    before = set(shared.glob("tallybridge-*"))
+    with staging():
+        assert stage(earlier).count() == 2 and len(set(shared.glob("tallybridge-*")) - before) == 1
+    assert set(shared.glob("tallybridge-*")) == before and earlier.count() == 2
+
+
 @pytest.mark.parametrize(("master", "local_folder"), [("yarn", "/a"), ("local-cluster[2,1,512]", "/a"), ("local", "")])
 def test_a_session_must_name_its_shared_folder(monkeypatch, master, local_folder):
     monkeypatch.setenv(LOCAL_FOLDER_VARIABLE, local_folder)
