@@ -10,13 +10,21 @@ from itertools import pairwise
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
+from tallybridge.errors import ConfigurationError
 from tallybridge.functions import variants
-from tallybridge.sending import targets
+from tallybridge.functions.expressions import is_true
+from tallybridge.functions.json_text import record
+from tallybridge.operators.keyed import lookup
+from tallybridge.operators.numbering import number_rows
+from tallybridge.sending import senders, targets
 from tallybridge.storage.folders import Folder, stage
 from tallybridge.storage.ledgers import appending, read_ledger
 
 # Tasks get the senders' code with their closure, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(senders)
 cloudpickle.register_pickle_by_value(targets)
 
 ACCEPTED_HTTP_STATUSES = (200, 201)
@@ -36,6 +44,39 @@ def verdict(http_status: Column, reply: Column) -> Column:
     )
 
 
+def terms(
+    *,
+    pause: Column | None = None,
+    not_before: Column | None = None,
+    name: Column | None = None,
+    after: Column | None = None,
+) -> Column:
+    """The column `terms`, with which a payload asks more of its sender than to keep the order.
+
+    Its lane rests for `pause` seconds after it, and it waits until the clock shows `not_before`. With `after`, it is
+    sent only if the payload with that `name` has succeeded earlier in the same lane and attempt.
+    """
+    given = {"pause": pause, "not_before": not_before, "name": name, "after": after}
+    return record(**{term: value for term, value in given.items() if value is not None})
+
+
+def overtaken(payloads: DataFrame, cell: Sequence[str], order: Sequence[str], is_delivered: Column) -> DataFrame:
+    """The undelivered payloads of whose cell a later one has been delivered. Sending them would undo that."""
+    placed = payloads.withColumns({"_cell": F.struct(*cell), "_place": F.struct(*order)})
+    newest = placed.where(is_delivered).groupBy("_cell").agg(F.max("_place").alias("_newest"))
+    compared = lookup(placed.where(~is_true(is_delivered)), newest, "_cell", "inner")
+    return compared.where(F.col("_place") < F.col("_newest")).select(payloads.columns)
+
+
+def in_waves(rows: DataFrame, order: Sequence[str], size: int) -> list[DataFrame]:
+    """The rows, stored, in runs of `size` by an order without ties. By Parquet's statistics each reads only its own."""
+    stored = stage(rows)
+    if (n_rows := stored.count()) <= size:
+        return [stored] if n_rows else []
+    numbered, item_no = stage(number_rows(stored, order)), F.col("item_no")
+    return [numbered.where(item_no.between(first + 1, first + size)).drop(item_no) for first in range(0, n_rows, size)]
+
+
 @dataclass(frozen=True)
 class Courier:
     """Delivers payloads that `keys` identify to a target, and records every attempt in the folder `attempts`.
@@ -45,7 +86,11 @@ class Courier:
     Speculative execution must be off, or it would add senders.
 
     An import answers with a JSON report, so any other reply, such as a login page, is a failure.
-    For an endpoint that answers by its HTTP status alone, `expects_report` must be off.
+    For an endpoint that sends no report, `expects_report` must be off. With `by_status`, the reply's text plays no
+    part at all, and any HTTP status below 400 is a success.
+
+    `max_rate` limits the payloads per second of all senders together, across waves and runs, by the `clock`.
+    `notes` names further columns of the payloads to record with each attempt.
     """
 
     target: targets.Target
@@ -55,17 +100,29 @@ class Courier:
     wave_size: int = 500_000
     max_attempts: float = math.inf
     expects_report: bool = True
+    by_status: bool = False
+    max_rate: float | None = None
+    clock: senders.Clock = senders.wall_clock
+    notes: Sequence[str] = ()
+
+    def __post_init__(self) -> None:
+        if self.n_senders < 1 or (self.max_rate is not None and self.max_rate <= 0):
+            raise ConfigurationError("the number of senders and the rate must be positive")
 
     def deliver(self, payloads: DataFrame, *, lane: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
         """Send each `payload` that has not arrived yet once, and return all attempts ever made.
 
         Payloads that agree in the columns of `lane` go through one sender, in `order`.
-        An attempt has its `attempt_no`, the time `run_ns` of its delivery, the target's answer, and an `error`
-        unless it succeeded.
+        An attempt has its `attempt_no`, the time `run_ns` of its delivery, the target's answer, an `error` unless it
+        succeeded, and by the clock when it was `sent_at` and when its lane was `free_at` again.
         """
+        return self.attempt(self.undelivered(payloads), lane=lane, order=order)
+
+    def undelivered(self, payloads: DataFrame) -> DataFrame:
+        """The payloads that have not arrived and have attempts left, with their `n_attempts` so far."""
         known = payloads.join(self.standing(self.attempts_at(payloads)), list(self.keys), "left")
         is_open = ~F.col("outcome").eqNullSafe("delivered") & (F.col("n_attempts") < self.max_attempts)
-        return self._send(known.fillna({"n_attempts": 0}).where(is_open), lane, order)
+        return known.fillna({"n_attempts": 0}).where(is_open).drop("outcome", "error")
 
     def restore_order(self, payloads: DataFrame, *, lane: Sequence[str], order: Sequence[str]) -> DataFrame:
         """Send a lane's tail again where a payload, late or on a retry, has arrived after later ones.
@@ -78,7 +135,7 @@ class Courier:
         so_far = Window.partitionBy(*lane).orderBy(*order, *self.keys)
         judged = placed.withColumn("is_overwritten", F.col("arrived") < F.max("arrived").over(so_far))
         tails = judged.select(*self.keys, "n_attempts", F.max("is_overwritten").over(so_far).alias("is_due"))
-        return self._send(payloads.join(tails.where("is_due"), list(self.keys)), lane, order)
+        return self.attempt(payloads.join(tails.where("is_due"), list(self.keys)), lane=lane, order=order)
 
     def standing(self, attempts: DataFrame) -> DataFrame:
         """Each payload's `outcome`, 'delivered' or 'failed', with `n_attempts` and the `error` of the last one."""
@@ -90,23 +147,31 @@ class Courier:
         )
 
     def attempts_at(self, payloads: DataFrame) -> DataFrame:
-        """All attempts so far, with keys of the same types as the payloads'."""
-        keys = ", ".join(f"{name} {data_type}" for name, data_type in payloads.select(*self.keys).dtypes)
-        return read_ledger(self.attempts, f"{keys}, attempt_no int, run_ns bigint, {targets.ANSWER_SCHEMA}")
+        """All attempts so far, with keys and notes of the same types as the payloads'."""
+        labels = ", ".join(f"{name} {kind}" for name, kind in payloads.select(*self.keys, *self.notes).dtypes)
+        own = StructType.fromDDL(f"{labels}, attempt_no int, run_ns bigint")
+        return read_ledger(self.attempts, StructType([*own, *from_arrow_schema(senders.REPORT)]))
 
-    def _send(self, due: DataFrame, lane: Sequence[str], order: Sequence[str]) -> DataFrame:
-        """Make one more attempt at payloads that have had `n_attempts`, and return all attempts."""
+    def attempt(self, due: DataFrame, *, lane: Sequence[str] = (), order: Sequence[str] = ()) -> DataFrame:
+        """Make one more attempt at payloads that have had `n_attempts`, on any `terms`, and return all attempts."""
         attempt = {"attempt_no": (F.col("n_attempts") + 1).cast("int"), "run_ns": F.lit(time.time_ns())}
-        numbered = due.withColumns({**attempt, "lane": F.xxhash64(*(lane or self.keys))})
-        schema = self.attempts_at(due).schema
-        for wave in self._waves(numbered.select(*dict.fromkeys([*order, *self.keys]), *attempt, "lane", "payload")):
+        asked = F.col("terms") if "terms" in due.columns else F.lit(None).cast("struct<pause: double>")
+        numbered = due.withColumns({**attempt, "lane": F.xxhash64(*(lane or self.keys)), "terms": asked})
+        columns, schema = [*self.keys, *self.notes, *attempt, *senders.INSTRUCTIONS], self.attempts_at(due).schema
+        for wave in self._waves(numbered.select(*dict.fromkeys([*order, *columns]))):
             queued = wave.repartition(self.n_senders, "lane").sortWithinPartitions(*order, *self.keys)
-            answered = queued.select(*self.keys, *attempt, "payload").mapInArrow(
-                partial(targets.send_batches, self.target), schema
-            )
+            send = partial(senders.send_batches, self.target, self.clock, self._slots())
+            answered = queued.select(columns).mapInArrow(send, schema)
             appending(answered.withColumn("error", self._error())).parquet(self.attempts.path)
         return self.attempts_at(due)
 
+    def _slots(self) -> senders.Slots:
+        """The senders' turns in the next wave, which starts one turn after the last logged send."""
+        if self.max_rate is None:
+            return senders.Slots()
+        gap, last = 1 / self.max_rate, read_ledger(self.attempts, "sent_at double").agg(F.max("sent_at")).first()[0]
+        return senders.Slots(self.n_senders, self.clock(0 if last is None else last + gap), gap)
+
     def _waves(self, pending: DataFrame) -> list[DataFrame]:
         """Stage the payloads in ranges of lanes, so that by Parquet's statistics each wave reads only its own."""
         staged = stage(pending.repartitionByRange("lane").sortWithinPartitions("lane"))
@@ -115,6 +180,10 @@ class Courier:
         return [staged.where(F.col("lane").between(first, stop - 1)) for first, stop in pairwise([*firsts, 2**63])]
 
     def _error(self) -> Column:
+        if self.by_status:
+            status = F.col("http_status")
+            failure = F.when(status.isNull(), "no_reply").when(status >= targets.FIRST_ERROR_STATUS, "http_error")
+            return F.coalesce("error", failure)
         found = verdict(F.col("http_status"), variants.try_parse(F.col("response")))
         failures = ["http_error", "refused", *(["unreadable"] if self.expects_report else [])]
         return F.coalesce("error", F.when(found.isin(failures), found))

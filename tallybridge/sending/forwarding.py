@@ -46,16 +46,18 @@ def send_outbox(
     headers: Mapping[str, str] | None = None,
     layout: Literal["json", "parquet"] = "json",
     n_senders: int = N_SENDERS,
+    max_rate: float | None = None,
 ) -> DataFrame:
     """Send the payloads of any job's outbox to `url` in the order that it asks for, and return each one's outcome.
 
     `url` may name a member of the payload, as in .../entities/{trackedEntity}. The layout 'parquet' is that
     of the intake stream's `payloads`. Answers are recorded in `attempts_dir`, so a rerun sends only
-    what has failed or is new.
+    what has failed or is new. `max_rate` limits the payloads per second of all senders together.
+    A relay outbox, whose requests have addresses of their own, is for `send_relay_outbox`.
     """
     if layout == "json":
         payloads = read_payloads(Folder(spark, outbox_dir))
     else:
         payloads = read_payload_ledger(Folder(spark, outbox_dir))
-    attempts = Folder(configure(spark), attempts_dir)
-    return forward(payloads, Courier(HttpTarget(url, headers or {}, method=method), attempts, ["key"], n_senders))
+    target, attempts = HttpTarget(url, headers or {}, method=method), Folder(configure(spark), attempts_dir)
+    return forward(payloads, Courier(target, attempts, ["key"], n_senders, max_rate=max_rate))

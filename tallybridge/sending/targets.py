@@ -3,19 +3,22 @@
 import json
 import re
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass, field
 from http.client import HTTPException
 from typing import NamedTuple, Protocol
 from urllib.error import HTTPError
-from urllib.parse import quote, urlencode
+from urllib.parse import quote, urlencode, urlsplit
 from urllib.request import Request, urlopen
 
-import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-ANSWER_SCHEMA = "http_status int, response string, error string"
+# An HTTP status from this one up is a failure.
+FIRST_ERROR_STATUS = 400
+
+# The members of a payload that says itself where it goes.
+ENVELOPE = ("server", "url", "http_method", "content_type", "body")
 
 
 class Answer(NamedTuple):
@@ -25,6 +28,10 @@ class Answer(NamedTuple):
     response: str | None = None
     error: str | None = None
 
+    def is_success(self) -> bool:
+        """Whether a reply has come whose HTTP status is no error, whatever its text says."""
+        return self.error is None and self.http_status is not None and self.http_status < FIRST_ERROR_STATUS
+
 
 Send = Callable[[str], Answer]
 
@@ -50,18 +57,7 @@ class HttpTarget:
     timeout_seconds: float = 60
 
     def connect(self) -> AbstractContextManager[Send]:
-        return nullcontext(self._send)
-
-    def _send(self, payload: str) -> Answer:
-        try:
-            request = self._request(payload)
-        except (LookupError, TypeError, ValueError) as error:
-            return Answer(error=f"cannot build the request: {error!r}")
-        try:
-            with self._open(request) as reply:
-                return Answer(reply.status, reply.read().decode(errors="replace"))
-        except (OSError, HTTPException, ValueError) as error:
-            return Answer(error=str(error) or type(error).__name__)
+        return nullcontext(lambda payload: _exchange(self._request, payload, self.timeout_seconds))
 
     def _request(self, payload: str) -> Request:
         url = re.sub(r"\{(\w+)\}", lambda name: quote(str(json.loads(payload)[name[1]]), safe=""), self.url)
@@ -69,11 +65,36 @@ class HttpTarget:
             return Request(f"{url}?{urlencode(json.loads(payload))}", None, dict(self.headers), method=self.method)
         return Request(url, payload.encode(), {"Content-Type": "application/json", **self.headers}, method=self.method)
 
-    def _open(self, request: Request):
-        try:
-            return urlopen(request, timeout=self.timeout_seconds)
-        except HTTPError as refusal:
-            return refusal
+
+@dataclass(frozen=True)
+class EnvelopeTarget:
+    """Takes each payload as an `ENVELOPE`, and sends its body, unchanged, to its own HTTP URL by its own method.
+
+    `authorization` has the header of that name for each server that needs one. No other server sees it.
+    """
+
+    authorization: Mapping[str, str] = field(default_factory=dict, repr=False)
+    timeout_seconds: float = 60
+
+    def connect(self) -> AbstractContextManager[Send]:
+        return nullcontext(lambda payload: _exchange(self.request, payload, self.timeout_seconds))
+
+    def request(self, payload: str) -> Request:
+        """The request that an envelope stands for."""
+        server, url, method, content_type, body = map(json.loads(payload).get, ENVELOPE)
+        if urlsplit(url).scheme not in ("http", "https") or not method:
+            raise ValueError(f"{method!r} {url!r} is no HTTP request")
+        request = Request(url, (body or "").encode(), {"Content-Type": content_type or "text/plain"}, method=method)
+        if server in self.authorization:
+            request.add_unredirected_header("Authorization", self.authorization[server])
+        return request
+
+
+class AcceptingTarget:
+    """Sends nothing and accepts everything, for rehearsing a delivery."""
+
+    def connect(self) -> AbstractContextManager[Send]:
+        return nullcontext(lambda _: Answer(200, '{"status":"OK","message":"rehearsal"}'))
 
 
 @dataclass(frozen=True)
@@ -101,12 +122,20 @@ class DropFolderTarget:
         file_system.move(f"{folder}/.{name}", f"{folder}/{name}")
 
 
-def send_batches(target: Target, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Send each row's `payload` in turn, and yield the rows with the columns of `ANSWER_SCHEMA` in its place."""
-    with target.connect() as send:
-        for batch in batches:
-            answers = [send(payload) for payload in batch["payload"].to_pylist()]
-            answered = batch.drop_columns(["payload"])
-            for name, data_type in zip(Answer._fields, (pa.int32(), pa.string(), pa.string())):
-                answered = answered.append_column(name, pa.array([getattr(a, name) for a in answers], data_type))
-            yield answered
+def _exchange(build: Callable[[str], Request], payload: str, timeout_seconds: float) -> Answer:
+    try:
+        request = build(payload)
+    except (LookupError, TypeError, ValueError) as error:
+        return Answer(error=f"cannot build the request: {error!r}")
+    try:
+        with _open(request, timeout_seconds) as reply:
+            return Answer(reply.status, reply.read().decode(errors="replace"))
+    except (OSError, HTTPException, ValueError) as error:
+        return Answer(error=str(error) or type(error).__name__)
+
+
+def _open(request: Request, timeout_seconds: float):
+    try:
+        return urlopen(request, timeout=timeout_seconds)
+    except HTTPError as refusal:
+        return refusal

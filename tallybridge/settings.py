@@ -11,6 +11,9 @@ RUN_TIME = datetime(2025, 7, 1)
 SYNC_INSTANCE = "plan"
 SYNC_SOURCE = "budget"
 
+# How often a failed send is retried.
+MAX_RETRIES = 3
+
 # The tracker program that projects are enrolled in.
 PROJECT_PROGRAM = "PrgProjects"
 

@@ -60,6 +60,10 @@ class Table:
         """Whether anything has been published."""
         return bool(live_versions(self.folder))
 
+    def next_version_no(self) -> int:
+        """The number, from 1, under which the next change will be published."""
+        return int(_next_number(self.folder))
+
     def read(self, initial: DataFrame | None = None) -> DataFrame:
         """The current rows, which later writes do not affect. Before the first write they are `initial`."""
         versions = live_versions(self.folder)
