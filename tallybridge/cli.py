@@ -14,21 +14,24 @@ from pyspark.sql import DataFrame
 from tallybridge.errors import ConfigurationError
 from tallybridge.jobs import JOBS
 from tallybridge.session import build_session
+from tallybridge.sources.tables import DataFolders
+from tallybridge.storage.folders import staging
 
 
 def main(argv: Sequence[str] | None = None, jobs: Sequence[Callable[..., DataFrame]] = JOBS) -> int:
     """Run one job, then save its result or show the first rows. Returns the exit status."""
     options = vars(build_parser(jobs).parse_args(argv))
     job, master, result_dir, result_format = map(options.pop, ("job", "master", "result_dir", "result_format"))
-    try:
-        result = job(build_session(master), **options)
-    except ConfigurationError as error:
-        print(f"tallybridge: {error}", file=sys.stderr)
-        return 2
-    if result_dir:
-        result.write.save(result_dir, result_format)
-    else:
-        result.show(truncate=40)
+    with staging():
+        try:
+            result = job(build_session(master), **options)
+        except ConfigurationError as error:
+            print(f"tallybridge: {error}", file=sys.stderr)
+            return 2
+        if result_dir:
+            result.write.save(result_dir, result_format)
+        else:
+            result.show(truncate=40)
     return 0
 
 
@@ -61,7 +64,7 @@ def _add_command(commands: Any, job: Callable[..., DataFrame]) -> None:
             required=required,
             default=default,
             help=None if default in (None, (), "") else f"default: {default}",
-            **_reading(parameter.annotation),
+            **({"nargs": "+", "action": _Folders} if parameter.name == "data_dir" else _reading(parameter.annotation)),
         )
     command.add_argument("--result-dir", help="write the result to this new folder instead of showing its first rows")
     command.add_argument("--result-format", choices=("parquet", "json"), default="parquet")
@@ -95,6 +98,13 @@ def seconds(text: str) -> timedelta:
     return timedelta(seconds=float(text))
 
 
+class _Folders(argparse.Action):
+    """Takes one or more data folders."""
+
+    def __call__(self, parser, namespace, values, option_string=None) -> None:
+        setattr(namespace, self.dest, DataFolders(*values))
+
+
 class _Assignments(argparse.Action):
     """Applies NAME=VALUE pairs to an option's default, which is a mapping or a dataclass."""
 

@@ -1,7 +1,9 @@
 """The one log that the intake, the worker and operators' requeue requests share.
 
 Its folder holds the tables `submissions`, with each valid request, and `submission_events`. It is a data folder
-in its own right, so every job that searches, counts or purges submissions works on it.
+in its own right, so every job that searches, counts or purges submissions works on it. Both tables are filed by
+the date of submission and bucketed by `submission_id`, so the worker finds its tasks and their requests without
+shuffling either.
 
 A 'queued' or 'retry' event is a task: the order to send a submission once. Each task gets one 'result' event.
 A submission's events have consecutive ids, a task's result right after it, and never go back in time. So their
@@ -11,24 +13,28 @@ order is that in which they happened, even if all have the same time, and a repe
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.functions import variants
 from tallybridge.functions.dates import instant
 from tallybridge.functions.ids import own_event_id, task_id
 from tallybridge.operators.keyed import lookup
+from tallybridge.operators.membership import unseen
 from tallybridge.operators.numbering import number_rows
 from tallybridge.plans.submissions.log import EVENT_ORDER
-from tallybridge.plans.submissions.requests import QUEUED
-from tallybridge.sources.schemas import SCHEMAS
-from tallybridge.sources.tables import shaped_like
+from tallybridge.plans.submissions.requests import HEADER, QUEUED, without_copies
+from tallybridge.sending.courier import overtaken
+from tallybridge.sources.schemas import LOG_TABLES
+from tallybridge.sources.tables import log_table, read_table, shaped_like
+from tallybridge.storage.dated_tables import DatedTable, Period
 from tallybridge.storage.folders import Folder, checkpoint
-from tallybridge.storage.ledgers import no_rows
-from tallybridge.storage.tables import Table
+from tallybridge.storage.ledgers import no_rows, read_ledger
 
-# A result also tells how many values the set had that was sent.
-_EVENT_SCHEMA = f"{SCHEMAS['submission_events']}, n_values int"
+# The ledger `queued` lists every submission that the log has ever taken, purged ones included.
+QUEUED_SCHEMA = """
+    submission_id bigint, received_at timestamp_ntz, sender string, status string,
+    org_unit string, period string, data_set string, n_keys int, task_id string"""
 
 
 class DeliveryLog:
@@ -36,40 +42,63 @@ class DeliveryLog:
 
     def __init__(self, folder: Folder) -> None:
         self.folder = folder
-        self._requests = Table(folder / "submissions", ["submission_id"])
-        self._events = Table(folder / "submission_events", ["event_id"])
+        self.request_table = log_table(folder, "submissions")
+        self.event_table = log_table(folder, "submission_events")
 
     def exists(self) -> bool:
         """Whether any intake has written to the log."""
-        return self._events.exists()
+        return self.event_table.exists()
 
     def requests(self) -> DataFrame:
         """The stored requests."""
-        return self._requests.read(no_rows(self.folder.spark, SCHEMAS["submissions"]))
+        return self.request_table.read(bucketed=True).drop("filed_on")
 
     def events(self) -> DataFrame:
         """The events so far."""
-        return self._events.read(no_rows(self.folder.spark, _EVENT_SCHEMA))
+        return self.event_table.read(bucketed=True).drop("filed_on")
+
+    def start_from(self, data_dir: str) -> None:
+        """Fill a log that does not exist yet with a data folder's submissions and events, each once.
+
+        Events without a submission are filed under no date, since a purge may take the first and leave the others.
+        """
+        if self.exists():
+            return
+        submissions, events = (read_table(self.folder.spark, data_dir, name) for name in LOG_TABLES)
+        if not self.request_table.exists():
+            self.request_table.append(without_copies(submissions), F.col("received_at"))
+        starts = events.groupBy("submission_id").agg(F.min("event_at").alias("submitted_at"))
+        known = starts.join(submissions.select("submission_id").distinct(), "submission_id", "left_semi")
+        dated = lookup(events.dropDuplicates(["event_id"]), known, "submission_id")
+        self.event_table.append(self._as_events(dated), F.col("submitted_at"), skewed=True)
 
     def queue(self, requests: DataFrame) -> None:
-        """Store new requests, and queue each under its `task_id`."""
-        self._requests.upsert(shaped_like(requests, no_rows(self.folder.spark, SCHEMAS["submissions"])))
-        tasks = requests.selectExpr("submission_id", "task_id", "received_at", "1 AS send_no")
-        self._add(tasks, QUEUED, F.lit(QUEUED), F.col("received_at"))
+        """Store requests, and queue each under its `task_id`. After a stop, this adds only what is missing."""
+        self.request_table.append(_unlogged(requests, self.request_table), F.col("received_at"))
+        tasks = requests.selectExpr("submission_id", "task_id", "received_at AS submitted_at", "1 AS send_no")
+        self._add(_unlogged(tasks, self.event_table), QUEUED, F.lit(QUEUED), F.col("submitted_at"))
 
     def standings(self) -> DataFrame:
-        """Each submission's `n_tasks` and `n_results`, and the `status` and `event_at` of its last event."""
+        """Each submission's `submitted_at`, `n_tasks` and `n_results`, and its last event's `status` and `event_at`."""
         is_result = F.col("kind") == "result"
         counts = F.count_if(~is_result).alias("n_tasks"), F.count_if(is_result).alias("n_results")
-        last = F.max(F.struct(*EVENT_ORDER, "status")).alias("last")
-        summed = self.events().groupBy("submission_id").agg(*counts, last)
-        return summed.select("submission_id", "n_tasks", "n_results", "last.status", "last.event_at")
+        first, last = F.min("event_at").alias("submitted_at"), F.max(F.struct(*EVENT_ORDER, "status")).alias("last")
+        summed = self.events().groupBy("submission_id").agg(first, *counts, last)
+        return summed.select("submission_id", "submitted_at", "n_tasks", "n_results", "last.status", "last.event_at")
 
     def open_tasks(self) -> DataFrame:
-        """The `submission_id` and `send_no` of each task without a result, and the `event_at` of the last event."""
+        """The `submission_id` and `send_no` of each task without a result, with both times of its standing."""
         waiting = self.standings().where(F.col("n_results") < F.col("n_tasks"))
         send_no = F.explode(F.sequence(F.col("n_results") + 1, "n_tasks"))
-        return waiting.select("submission_id", send_no.alias("send_no"), "event_at")
+        return waiting.select("submission_id", send_no.alias("send_no"), "submitted_at", "event_at")
+
+    def superseded(self) -> DataFrame:
+        """The ids of the failed submissions of whose report the target has accepted a later one."""
+        taken = read_ledger(self.folder / "queued", QUEUED_SCHEMA).drop("status")
+        reports = taken.join(self.standings(), "submission_id")
+        is_delivered = ~F.col("status").isin(QUEUED, "failed", "ERROR")
+        stale = overtaken(reports, list(HEADER), ["received_at", "submission_id"], is_delivered)
+        return stale.where(F.col("status") == "failed").select("submission_id")
 
     def record_results(self, attempts: DataFrame, run_time: datetime) -> None:
         """Log open tasks, each with its `n_values` and a courier's attempt, as results.
@@ -81,8 +110,12 @@ class DeliveryLog:
         self._add(attempts.withColumn("errors", F.col("error")), "result", status, _no_earlier_than(run_time))
 
     def retry_failed(self, max_retries: int, run_time: datetime) -> None:
-        """Queue again the submissions that stand failed and have retries left. A refusal is no such failure."""
-        due = self.standings().where((F.col("status") == "failed") & (F.col("n_tasks") <= max_retries))
+        """Queue again the submissions that stand failed and have retries left. A refusal is no such failure.
+
+        One that is `superseded` stays as it is, since its retry would overwrite newer values.
+        """
+        failed = self.standings().where((F.col("status") == "failed") & (F.col("n_tasks") <= max_retries))
+        due = failed.join(self.superseded(), "submission_id", "left_anti")
         self.requeue(due.select("submission_id", F.col("n_tasks").alias("retry_no")), ["retry_no"], run_time)
 
     def requeue(self, requests: DataFrame, cause: Sequence[str], run_time: datetime) -> DataFrame:
@@ -94,7 +127,7 @@ class DeliveryLog:
         new_id = task_id(F.lit("retry"), *map(F.col, ("submission_id", *cause)))
         logged = lookup(requests, self.standings(), "submission_id", "inner")
         served = checkpoint(logged.withColumn("new_task_id", new_id))
-        new = served.withColumn("task_id", F.col("new_task_id")).join(self.events(), "task_id", "left_anti")
+        new = unseen(served.withColumn("task_id", F.col("new_task_id")), self.events(), ["submission_id", "task_id"])
         if not new.isEmpty():
             numbered = number_rows(new, cause, within=["submission_id"])
             tasks = numbered.withColumn("send_no", F.col("n_tasks") + F.col("item_no"))
@@ -105,7 +138,24 @@ class DeliveryLog:
         event_no = 2 * F.col("send_no") + int(kind == "result")
         event_id = own_event_id(F.lit("delivery"), F.col("submission_id")) + event_no
         events = rows.withColumns({"event_id": event_id, "event_at": event_at, "kind": F.lit(kind), "status": status})
-        self._events.upsert(shaped_like(events, no_rows(self.folder.spark, _EVENT_SCHEMA)))
+        self.event_table.append(self._as_events(events), F.col("submitted_at"))
+
+    def _as_events(self, rows: DataFrame) -> DataFrame:
+        return shaped_like(rows, no_rows(self.folder.spark, f"{self.event_table.schema}, submitted_at timestamp_ntz"))
+
+
+def create_log(spark: SparkSession, log_dir: str, *, period: Period = "day", n_buckets: int | None = None) -> DataFrame:
+    """Fix how a delivery log is laid out, before its first use, and return the layout that its tables then have.
+
+    A log that is simply used is filed by month, with a bucket per shuffle partition. File a large one by day, and
+    give it as many buckets as tasks should work on it.
+    """
+    layouts = [(name, *log_table(Folder(spark, log_dir), name).layout(period, n_buckets)) for name in LOG_TABLES]
+    return spark.createDataFrame(layouts, "table_name string, period string, n_buckets int")
+
+
+def _unlogged(rows: DataFrame, table: DatedTable) -> DataFrame:
+    return unseen(rows, table.read(), ["submission_id"]) if table.exists() else rows
 
 
 def _no_earlier_than(run_time: datetime) -> Column:

@@ -5,11 +5,12 @@ from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.functions.ids import task_id
-from tallybridge.plans.submissions.delivery_log import DeliveryLog
+from tallybridge.operators.membership import might_match
+from tallybridge.plans.submissions.delivery_log import QUEUED_SCHEMA, DeliveryLog
 from tallybridge.plans.submissions.requests import HEADER, QUEUED, check_requests, without_copies
-from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import Folder, checkpoint, output_folder
-from tallybridge.storage.ledgers import append_new, appending, read_ledger
+from tallybridge.sources.tables import DataFolders, read_table
+from tallybridge.storage.folders import Folder, checkpoint, output_folder, stage
+from tallybridge.storage.ledgers import appending, key_index, read_ledger
 
 SUBMISSION_KEY = ["submission_id"]
 
@@ -40,23 +41,37 @@ def submission_intake(spark: SparkSession, data_dir: str, output_dir: str | None
     """Check the posted requests, queue the valid ones in the delivery log, and keep the others in `rejects`.
 
     `output_dir` is the log's folder, and cannot be the data folder. `queued` lists all that it has ever taken,
-    so a rerun logs no submission twice, not even a purged one. Returns each submission's status.
+    so a rerun logs no submission twice, not even a purged one, and parses only the bodies that are new.
+    Returns each submission's status.
     """
     output = output_folder(spark, output_dir)
-    if output.uri() in (Folder(spark, path).uri() for path in data_dir.split(",")):
+    if output.uri() in (Folder(spark, path).uri() for path in DataFolders(data_dir).paths):
         raise ConfigurationError("the delivery log needs a folder of its own, or it would hide the posted submissions")
     submissions = read_table(spark, data_dir, "submissions")
+    columns = ["submission_id", "status", *HEADER, "n_keys", "task_id"]
+    known = read_ledger(output / "queued", QUEUED_SCHEMA).union(read_ledger(output / "rejects", QUEUED_SCHEMA))
+    if (output / "queued").exists():
+        posted = stage(submissions.select(SUBMISSION_KEY).distinct())
+        known = stage(_with_ids(known.select(columns), posted))
+        new_ids = stage(posted.join(known, SUBMISSION_KEY, "left_anti"))
+        if new_ids.isEmpty():
+            return known
+        submissions = _with_ids(without_copies(submissions), new_ids)
     entries = checkpoint(intake_entries(check_requests(without_copies(submissions))))
 
-    taken = read_ledger(output / "queued", "submission_id bigint")
-    new = entries.where(F.col("status") == QUEUED).join(taken, SUBMISSION_KEY, "left_anti")
-    DeliveryLog(output).queue(new)
-    appending(new.drop("body", "errors")).parquet((output / "queued").path)
-    append_new(rejects(entries), output / "rejects", SUBMISSION_KEY)
-    return entries.select("submission_id", "status", *HEADER, "n_keys", "task_id")
+    # The ledgers come last: a submission that one of them lists is in the log already.
+    valid = entries.where(F.col("status") == QUEUED)
+    DeliveryLog(output).queue(valid)
+    for name, rows in (("queued", valid.drop("body", "errors")), ("rejects", rejects(entries))):
+        appending(rows).options(**key_index("submission_id")).parquet((output / name).path)
+    return entries.select(columns).union(known.select(columns))
 
 
 def submission_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every way in which each rejected submission breaks the request schema."""
     checked = check_requests(read_table(spark, data_dir, "submissions"))
     return rejects(checked).select("submission_id", F.inline("errors")).distinct()
+
+
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    return rows.where(might_match(ids, SUBMISSION_KEY)).join(ids, SUBMISSION_KEY)

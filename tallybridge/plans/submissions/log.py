@@ -71,12 +71,14 @@ def search_log(
 ) -> DataFrame:
     """Return one page of the log entries that meet the given filters, newest first.
 
-    Both dates stand for their starting midnight, which is included.
+    Both dates stand for their starting midnight, which is included. Of a delivery log, only the partitions of
+    those dates are read.
     """
+    since, until = (submitted_at.date(),) * 2 if submitted_at else (from_date, to_date)
     submitted = F.col("submitted_at")
     bounds = ((operator.eq, submitted_at), (operator.ge, from_date), (operator.le, to_date))
     entries = (
-        log_entries(read_table(spark, data_dir, "submission_events"))
+        log_entries(read_table(spark, data_dir, "submission_events", since=since, until=until))
         .where(equal_to(status=status, task_id=task_id, submission_id=submission_id))
         .where(all_of(compare(submitted, instant(moment)) for compare, moment in bounds if moment))
     )

@@ -1,21 +1,21 @@
 """Deleting submissions together with their events.
 
-The jobs work on the tables published in `output_dir`: a delivery log, or copies that start out as the data
-folder's. Once they are there, a deletion writes only the deleted keys. Plain input tables are never changed.
+The jobs work on the delivery log in `output_dir`, which starts out as a copy of the data folder's tables if there
+is none. The log is filed by date, so a purge drops old partitions whole. In a partition that keeps some rows, a
+deletion writes only the deleted keys. Plain input tables are never changed.
 """
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.functions.dates import instant
 from tallybridge.operators.keyed import lookup
-from tallybridge.plans.submissions.requests import without_copies
-from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import Folder, checkpoint, output_folder
-from tallybridge.storage.tables import Table
+from tallybridge.plans.submissions.delivery_log import DeliveryLog
+from tallybridge.storage.dated_tables import UNDATED, DatedTable
+from tallybridge.storage.folders import output_folder, stage
 
 
 def purge_log(
@@ -24,14 +24,18 @@ def purge_log(
     """Delete the submissions received before the cutoff, and count deleted and kept rows per table and day.
 
     Events go or stay with their submission. Those that have none go by their own time.
-    `reclaim` also rewrites both tables, after which no live version holds a deleted row.
+    `reclaim` also rewrites the partitions that hold deleted rows, after which no live file holds any.
     """
-    moment = instant(_as_time(cutoff))
-    output = output_folder(spark, output_dir)
-    counts = _delete(data_dir, output, F.col("received_at") < moment, F.col("event_at") < moment)
+    moment = _as_time(cutoff)
+    log = _open_log(spark, data_dir, output_dir)
+    old = log.request_table.read(until=moment.date()).where(F.col("received_at") < instant(moment))
+    their_events = lookup(log.event_table.read(), old.select("submission_id"), "submission_id", "left_semi")
+    undated = log.event_table.read(since=UNDATED).where(F.col("event_at") < instant(moment))
+    orphans = lookup(undated, log.request_table.read().select("submission_id"), "submission_id", "left_anti")
+    counts = _delete(log, old, their_events.unionByName(orphans))
     if reclaim:
-        for table in _tables(output):
-            table.replace(table.read())
+        log.event_table.reclaim()
+        log.request_table.reclaim()
     return counts
 
 
@@ -39,8 +43,8 @@ def delete_submission(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, submission_id: int
 ) -> DataFrame:
     """Delete one submission and its events, and count deleted and kept rows per table and day."""
-    is_meant = F.col("submission_id").eqNullSafe(submission_id)
-    return _delete(data_dir, output_folder(spark, output_dir), is_meant, is_meant)
+    log, is_meant = _open_log(spark, data_dir, output_dir), F.col("submission_id") == submission_id
+    return _delete(log, log.request_table.read().where(is_meant), log.event_table.read().where(is_meant))
 
 
 def submission_log_purge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,31 +59,25 @@ def _as_time(cutoff: datetime | str) -> datetime:
         raise ConfigurationError(f"the cutoff must be a time such as 2025-03-01T00:00:00, not {cutoff!r}") from error
 
 
-def _tables(output: Folder) -> tuple[Table, Table]:
-    return Table(output / "submissions", ["submission_id"]), Table(output / "submission_events", ["event_id"])
+def _open_log(spark: SparkSession, data_dir: str, output_dir: str | None) -> DeliveryLog:
+    log = DeliveryLog(output_folder(spark, output_dir))
+    log.start_from(data_dir)
+    return log
 
 
-def _delete(data_dir: str, output: Folder, doomed: Column, doomed_orphan: Column) -> DataFrame:
-    submission_table, event_table = _tables(output)
-    submissions = submission_table.read(without_copies(read_table(output.spark, data_dir, "submissions")))
-    events = event_table.read(read_table(output.spark, data_dir, "submission_events").dropDuplicates(["event_id"]))
-
-    submissions = submissions.withColumn("doomed", doomed)
-    events = lookup(events, submissions.select("submission_id", "doomed"), "submission_id").select(
-        *events.columns, F.coalesce("doomed", doomed_orphan).alias("doomed")
-    )
+def _delete(log: DeliveryLog, submissions: DataFrame, events: DataFrame) -> DataFrame:
     # Events go first. After a stop in between, the remaining submissions still tell a rerun what to delete;
-    # in the opposite order, their events would pass for orphans.
-    event_counts = _remove(event_table, events, "submission_events", "event_at")
-    return _remove(submission_table, submissions, "submissions", "received_at").unionByName(event_counts)
-
-
-def _remove(table: Table, rows: DataFrame, table_name: str, time: str) -> DataFrame:
-    """Take the `doomed` ones among a table's rows out of it, and count both kinds per day."""
-    doomed = F.col("doomed")
-    if table.exists():
-        table.delete_keys(checkpoint(rows.where(doomed).select(*table.keys)))
-    else:
-        table.replace(rows.where(~doomed).drop("doomed"))
-    days = rows.groupBy(F.lit(table_name).alias("table_name"), F.col(time).cast("date").alias("log_date"))
-    return days.agg(F.count_if(doomed).alias("n_deleted"), F.count_if(~doomed).alias("n_kept"))
+    # in the opposite order, their events would be left behind.
+    event_counts = _remove(log.event_table, events, "submission_events")
+    return _remove(log.request_table, submissions, "submissions").unionByName(event_counts)
+
+
+def _remove(table: DatedTable, doomed: DataFrame, table_name: str) -> DataFrame:
+    """Take some rows out of a table, judging them once, and count them and the others per day."""
+    log_date = F.col(table.time).cast("date").alias("log_date")
+    before = table.read().select(log_date, F.lit(0).alias("n_deleted"), F.lit(1).alias("n_kept"))
+    doomed = stage(doomed.select(table.key, table.time, "filed_on"))
+    table.delete(doomed)
+    changes = before.union(doomed.select(log_date, F.lit(1), F.lit(-1)))
+    days = changes.groupBy(F.lit(table_name).alias("table_name"), "log_date")
+    return days.agg(*(F.sum(name).alias(name) for name in ("n_deleted", "n_kept")))

@@ -13,11 +13,11 @@ from tallybridge.plans.submissions.delivery_log import DeliveryLog
 from tallybridge.plans.submissions.intake import submission_intake
 from tallybridge.plans.submissions.log import EVENT_ORDER
 from tallybridge.plans.submissions.requests import HEADER, check_requests, queued
-from tallybridge.plans.submissions.retries import MAX_RETRIES, requeue_entries, requeue_logged
+from tallybridge.plans.submissions.retries import requeue_entries, requeue_logged
 from tallybridge.plans.submissions.value_sets import set_payload, value_sets
 from tallybridge.sending.courier import N_SENDERS, Courier, verdict
 from tallybridge.sending.targets import DropFolderTarget, HttpTarget
-from tallybridge.settings import RUN_TIME
+from tallybridge.settings import MAX_RETRIES, RUN_TIME
 from tallybridge.sources.tables import read_landed, read_table
 from tallybridge.storage.folders import Folder, checkpoint, output_folder
 
@@ -101,7 +101,8 @@ def submission_push(
     """Take the submissions in, queue the failed ones again, push all that is queued, and return the outcomes.
 
     `output_dir` is the delivery log. Sets are posted to `url` or, without one, left in `pushed_sets`.
-    Each run retries a failed submission once, until it has had `max_retries`.
+    Each run retries a failed submission once, until it has had `max_retries` or is 'superseded': the target has
+    accepted a later one of the same report, which the retry would overwrite.
     """
     output = output_folder(spark, output_dir)
     log = DeliveryLog(output)
@@ -112,9 +113,11 @@ def submission_push(
     send_queued(log, keys, _courier(output, url, headers, n_senders), run_time)
 
     error = F.max_by("errors", F.struct(*EVENT_ORDER))
-    outcome = F.when(error.isNull(), "delivered").otherwise("failed")
     results = log.events().where(F.col("kind") == "result").groupBy("submission_id")
-    return results.agg(outcome.alias("outcome"), F.count("*").alias("n_attempts"), error.alias("error"))
+    summed = results.agg(F.count("*").alias("n_attempts"), error.alias("error"))
+    judged = summed.join(log.superseded().withColumn("outcome", F.lit("superseded")), "submission_id", "left")
+    outcome = F.coalesce("outcome", F.when(F.col("error").isNull(), "delivered"), F.lit("failed"))
+    return judged.select("submission_id", outcome.alias("outcome"), "n_attempts", "error")
 
 
 def _courier(output: Folder, url: str | None, headers: Mapping[str, str] | None, n_senders: int) -> Courier:

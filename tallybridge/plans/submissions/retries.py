@@ -17,12 +17,11 @@ from tallybridge.plans.submissions.delivery_log import DeliveryLog
 from tallybridge.plans.submissions.log import EVENT_ORDER
 from tallybridge.plans.submissions.requests import without_copies
 from tallybridge.session import configure
-from tallybridge.settings import RUN_TIME
+from tallybridge.settings import MAX_RETRIES, RUN_TIME
 from tallybridge.sources.tables import read_landed, read_table, shaped_like
 from tallybridge.storage.folders import Folder, checkpoint, output_folder
 from tallybridge.storage.ledgers import append_new
 
-MAX_RETRIES = 3
 DEFAULT_QUEUE = "dead"
 
 

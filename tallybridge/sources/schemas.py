@@ -103,3 +103,16 @@ SCHEMAS = {
     # The accounts that may post submissions. A higher id is newer.
     "accounts": "account_id bigint, uid string, username string, email string, active boolean, admin boolean",
 }
+
+# The tables of a delivery log, with the column of their rows' time. A result also tells how many values were sent.
+LOG_TABLES = {
+    "submissions": (SCHEMAS["submissions"], "received_at"),
+    "submission_events": (f"{SCHEMAS['submission_events']}, n_values int", "event_at"),
+}
+
+# What landing notes of a file besides, and the runs of records of the snapshots that are too large for one row.
+LANDED_FILES = f"{SCHEMAS['landed_files']}, origin string"
+LANDED_RECORDS = "origin string, landed_at timestamp_ntz, records_before bigint, records array<string>"
+
+# A queued request may name a method of its own, and a path under its recipients' URLs.
+RELAY_QUEUE = f"{SCHEMAS['relay_requests']}, http_method string, url_path string"

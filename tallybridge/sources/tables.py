@@ -1,11 +1,14 @@
 """The input tables of a data folder: what a job has published there as `<name>`, or else `<name>.parquet`."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallybridge.session import configure
-from tallybridge.sources.schemas import SCHEMAS
+from tallybridge.sources.schemas import LOG_TABLES, SCHEMAS
+from tallybridge.storage.dated_tables import DatedTable
 from tallybridge.storage.folders import Folder
 from tallybridge.storage.tables import Table
 
@@ -13,21 +16,42 @@ from tallybridge.storage.tables import Table
 POSITION = ["file_id", "record_no"]
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+class DataFolders(str):
+    """Several data folders, to pass wherever a `data_dir` is asked for. A table is read from the first that has it.
+
+    As a path, it is the first of them. No character of a path has any special meaning.
+    """
+
+    paths: tuple[str, ...]
+
+    def __new__(cls, *data_dirs: str) -> "DataFolders":
+        folders = super().__new__(cls, data_dirs[0])
+        folders.paths = tuple(path for given in data_dirs for path in getattr(given, "paths", [given]))
+        return folders
+
+
+def read_table(
+    spark: SparkSession, data_dir: str, name: str, *, since: date | None = None, until: date | None = None
+) -> DataFrame:
     """Read the current rows of a table, with its declared columns.
 
-    `data_dir` may list several folders with commas between them. The first that has the table counts.
+    The dates allow a log that is filed by date to leave out submissions of other days, with all their events.
+    They filter nothing else, and do not replace a condition on the rows.
     """
-    found = find_table(configure(spark), data_dir, name)
+    found, columns = find_table(configure(spark), data_dir, name), StructType.fromDDL(SCHEMAS[name]).names
+    if isinstance(found, DatedTable):
+        return found.read(since, until).select(columns)
     if isinstance(found, Table):
-        return found.read().select(StructType.fromDDL(SCHEMAS[name]).names)
+        return found.read().select(columns)
     return spark.read.schema(SCHEMAS[name]).parquet(found.path)
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> Table | Folder:
+def find_table(spark: SparkSession, data_dir: str, name: str) -> DatedTable | Table | Folder:
     """The published table, or the plain Parquet, that `read_table` reads."""
-    for folder in (Folder(spark, path) for path in data_dir.split(",")):
+    for folder in (Folder(spark, path) for path in DataFolders(data_dir).paths):
         published, plain = Table(folder / name), folder / f"{name}.parquet"
+        if name in LOG_TABLES and (dated := log_table(folder, name)).exists():
+            return dated
         if published.exists():
             return published
         if plain.exists():
@@ -35,9 +59,15 @@ def find_table(spark: SparkSession, data_dir: str, name: str) -> Table | Folder:
     return plain
 
 
-def layered(output: Folder, data_dir: str) -> str:
+def log_table(folder: Folder, name: str) -> DatedTable:
+    """One of the two tables of a delivery log."""
+    schema, time = LOG_TABLES[name]
+    return DatedTable(folder / name, schema, "submission_id", time)
+
+
+def layered(output: Folder, data_dir: str) -> DataFolders:
     """The data folders in which the tables that jobs have published in `output` come before those of `data_dir`."""
-    return f"{output.path},{data_dir}"
+    return DataFolders(output.path, data_dir)
 
 
 def read_landed(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:

@@ -1,8 +1,7 @@
 import pytest
 
 from tallybridge.session import build_session
-from tallybridge.storage.folders import Folder
-from tallybridge.storage.tables import Table
+from tallybridge.sources.tables import find_table
 from tests.support.rough_copy import write_rough_copy
 from tests.support.tables import sample_dir, write_tables
 
@@ -59,4 +58,4 @@ def out(tmp_path):
 @pytest.fixture
 def table(spark, out):
     """Reads a table that a job has published in the output folder."""
-    return lambda name: Table(Folder(spark, out) / name).read()
+    return lambda name: find_table(spark, out, name).read()

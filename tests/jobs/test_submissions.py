@@ -2,15 +2,16 @@
 
 import json
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.plans.submissions import accounts, intake, log, purge, push, retries, value_sets
 from tallybridge.sources.schemas import SCHEMAS
-from tallybridge.sources.tables import read_table
+from tallybridge.sources.tables import log_table, read_table
+from tallybridge.storage.dated_tables import DatedTable
 from tallybridge.storage.folders import Folder
-from tallybridge.storage.tables import Table, live_versions
 from tests.support.compare import rows_of
 from tests.support.crashes import crashing
 from tests.support.rows import DATA_SET, UNIT, event, landed, later, submission, value_mapping
@@ -104,9 +105,9 @@ def old_and_new(data):
     return data(submissions=[submission(1, received_at=later(seconds=-1)), submission(2)], submission_events=events)
 
 
-@pytest.mark.parametrize("crash_at", [1, 2])
-def test_a_purge_survives_a_stop_and_a_second_one_deletes_nothing(spark, old_and_new, out, table, crash_at):
-    with crashing(Table, "replace", crash_at):
+@pytest.mark.parametrize(("step", "call"), [("append", 2), ("delete", 1), ("delete", 2)])
+def test_a_purge_survives_a_stop_and_a_second_one_deletes_nothing(spark, old_and_new, out, table, step, call):
+    with crashing(DatedTable, step, call):
         purge.purge_log(spark, old_and_new, out, cutoff=NOON)
     purge.purge_log(spark, old_and_new, out, cutoff=NOON)
     assert set(rows_of(purge.purge_log(spark, old_and_new, out, cutoff=NOON.isoformat()), "n_deleted")) == {0}
@@ -130,12 +131,12 @@ def test_one_submission_can_be_deleted(spark, old_and_new, out, table):
 def test_a_later_deletion_writes_only_its_keys_until_the_space_is_reclaimed(spark, old_and_new, out, table):
     purge.delete_submission(spark, old_and_new, out, submission_id=9)
     purge.delete_submission(spark, old_and_new, out, submission_id=2)
-    _, deletion = live_versions(Folder(spark, out) / "submissions")
-    assert stored(deletion.path, "submission_id", "body") == [(2, None)]
+    [deletion] = Path(out, "submissions", "deletions").glob("*-added")
+    assert stored(deletion, "marked_key") == [2] and len(list(Path(out, "submissions").glob("version=*"))) == 1
     assert rows_of(table("submission_events"), "event_id") == [1]
     purge.purge_log(spark, old_and_new, out, cutoff=later(days=-1), reclaim=True)
-    [whole] = live_versions(Folder(spark, out) / "submissions")
-    assert stored(whole.path, "submission_id") == [1]
+    [(month, [version])] = log_table(Folder(spark, out), "submissions").live_parts().items()
+    assert stored(f"{out}/submissions/version={version}/filed_on={month}", "submission_id") == [1]
 
 
 def test_failed_submissions_are_handed_back_once_per_attempt_and_then_given_up(spark, data, out):

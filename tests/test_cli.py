@@ -41,6 +41,10 @@ def test_bad_options_are_refused(command):
         cli.build_parser().parse_args([*command.split(), "--data-dir", "data"])
 
 
+def test_several_data_folders_are_given_one_by_one():
+    assert cli.build_parser().parse_args(["search-log", "--data-dir", "a,b", "c"]).data_dir.paths == ("a,b", "c")
+
+
 def test_jobs_run_as_of_now():
     run_time = cli.build_parser().parse_args(["schedules-due", "--data-dir", "data"]).run_time
     assert abs(datetime.now(UTC) - run_time.replace(tzinfo=UTC)) < timedelta(minutes=1)

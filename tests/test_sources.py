@@ -3,7 +3,7 @@
 import pytest
 
 from tallybridge.sources.streams import REPLAY_BATCHES, read_stream, replay_inbox
-from tallybridge.sources.tables import read_table
+from tallybridge.sources.tables import DataFolders, read_table
 from tallybridge.storage.folders import Folder
 from tallybridge.storage.tables import Table
 from tallybridge.streaming.runner import run_stream
@@ -19,7 +19,8 @@ def test_declared_columns_have_the_stored_types(spark, sample, name):
 
 def test_a_published_table_comes_before_a_plain_one_and_earlier_folders_before_later(spark, data, out):
     first, second = data(events=[{"event_id": 1}]), data(events=[{"event_id": 2}])
-    assert rows_of(read_table(spark, f"{out},{first},{second}", "events"), "event_id") == [1]
+    folders = DataFolders(f"{out},{second}", DataFolders(first, second))
+    assert rows_of(read_table(spark, folders, "events"), "event_id") == [1]
     Table(Folder(spark, first) / "events").replace(read_table(spark, second, "events").selectExpr("0 AS own", "*"))
     assert rows_of(read_table(spark, first, "events")) == [(2, None, None)]
 
