@@ -50,6 +50,9 @@ OUTCOME_FIELDS = {
     "q4_reason": "Q4_Reason_For_Variation",
 }
 
+# The columns of a pulled indicator row that a record's figures stand for.
+INDICATOR_FIGURES = {f"{slot}_value": figure for slot, _, figure, _ in SLOTS}
+
 _QUARTER_FIELD = r"(?is)\AQ([1-4])[_-]?(.*)"
 _ANNUAL_FIELD = r"(?i)\AApprovedBudget\z"
 
@@ -109,8 +112,8 @@ def indicator_snapshot_values(
 
     This keeps values flowing while the budget system cannot be reached.
     """
-    figures = {f"{slot}_value": figure for slot, _, figure, _ in SLOTS}
-    rows = indicator_snapshot_scan(spark, data_dir, output_dir).where("is_current").withColumnsRenamed(figures)
+    current = indicator_snapshot_scan(spark, data_dir, output_dir).where("is_current")
+    rows = current.withColumnsRenamed(INDICATOR_FIGURES)
     mapped = map_indicators(rows, read_checked_mappings(spark, data_dir), instance)
     return indicator_values(mapped, carry=POSITION)
 

@@ -10,7 +10,8 @@ from tallybridge.functions.json_source import canonical_members
 from tallybridge.functions.json_text import splice_members
 from tallybridge.functions.text import or_empty
 from tallybridge.settings import RUN_TIME
-from tallybridge.sources.json_files import read_snapshots
+from tallybridge.sources.json_files import open_snapshots
+from tallybridge.sources.tables import read_landed
 
 KEY_DIGITS = 12
 
@@ -34,7 +35,7 @@ def index_snapshots(
     served = F.col("served")
     expired = served["landed_at"] < instant(run_time - lifetime) if lifetime > timedelta(0) else F.lit(False)
     return (
-        read_snapshots(spark, data_dir)
+        open_snapshots(read_landed(spark, data_dir, "snapshot"))
         .select(request_text().alias("request_text"), arrival.alias("arrival"))
         .groupBy("request_text")
         .agg(F.count("*").alias("n_files"), F.max("arrival").alias("served"))

@@ -12,13 +12,33 @@ from tallybridge.functions import variants
 from tallybridge.functions.expressions import is_true
 from tallybridge.functions.json_source import record_list
 from tallybridge.operators.expand import compute_once, unnest, with_json
-from tallybridge.sources.tables import read_landed
+from tallybridge.operators.keyed import lookup
+from tallybridge.sources.large_json import ORIGIN
+from tallybridge.sources.schemas import LANDED_FILES, LANDED_RECORDS
+from tallybridge.sources.tables import find_table, read_landed
+from tallybridge.storage.folders import Folder
+from tallybridge.storage.ledgers import read_ledger
 
 
-def read_snapshots(spark: SparkSession, data_dir: str, operations: Collection[str] | None = None) -> DataFrame:
-    """The landed snapshots of some operations, or of all, opened by `open_snapshots`."""
-    files = read_landed(spark, data_dir, "snapshot")
-    return open_snapshots(files if operations is None else files.where(F.col("operation").isin(*operations)))
+def read_snapshots(spark: SparkSession, data_dir: str, operations: Collection[str]) -> DataFrame:
+    """The landed snapshots of some operations, opened by `open_snapshots`.
+
+    One that was split as it landed has a further row for each run of its records, with the `records_before` those.
+    """
+    is_wanted = F.col("operation").isin(*operations)
+    opened = open_snapshots(read_landed(spark, data_dir, "snapshot").where(is_wanted))
+    files = find_table(spark, data_dir, "landed_files")
+    if not (isinstance(files, Folder) and records_folder(files).exists()):
+        return opened
+    described = read_ledger(files, LANDED_FILES).where(is_wanted).drop("content")
+    runs = lookup(read_ledger(records_folder(files), LANDED_RECORDS), described, ORIGIN, "inner")
+    runs = runs.withColumn("records_before", F.col("records_before").cast("int")).drop("origin")
+    return opened.withColumn("records_before", F.lit(0)).unionByName(runs, allowMissingColumns=True)
+
+
+def records_folder(landed_files: Folder) -> Folder:
+    """Where the records of split snapshots lie, beside the table of landed files."""
+    return Folder(landed_files.spark, landed_files.path.removesuffix("files.parquet") + "records")
 
 
 def open_snapshots(files: DataFrame) -> DataFrame:
@@ -36,7 +56,10 @@ def open_lists(files: DataFrame) -> DataFrame:
 
 def each_record_text(opened: DataFrame) -> DataFrame:
     """One row per `record_text` of opened files, numbered by `record_no`."""
-    return unnest(opened, F.col("records"), "record_no", "record_text").drop("records", "content", "reason")
+    records = unnest(opened, F.col("records"), "record_no", "record_text")
+    if "records_before" in opened.columns:
+        records = records.withColumn("record_no", F.col("records_before") + F.col("record_no"))
+    return records.drop("records", "records_before", "content", "reason")
 
 
 def each_record(opened: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Filling the input tables from raw files."""
 
+import json
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,17 +9,18 @@ from pyspark.sql import functions as F
 from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import last_per_key
 from tallybridge.operators.numbering import assign_ids
-from tallybridge.sources.json_files import each_record_text, open_lists
-from tallybridge.sources.schemas import SCHEMAS
+from tallybridge.session import configure
+from tallybridge.sources.json_files import each_record_text, records_folder
+from tallybridge.sources.large_json import ORIGIN, list_files, split_files
+from tallybridge.sources.schemas import LANDED_FILES, SCHEMAS
 from tallybridge.sources.tables import shaped_like
-from tallybridge.storage.folders import Folder, checkpoint
+from tallybridge.storage.folders import LARGE_ROWS, Folder, checkpoint
 from tallybridge.storage.ledgers import append_new, appending, read_ledger
 from tallybridge.storage.tables import Table
 
 FileKind = Literal["mapping_csv", "mapping_sheet", "snapshot", "units", "servers", "requeue", "blacklist"]
 
-# A file that is written again under the same name lands again.
-_ORIGIN = ["origin", "landed_at"]
+MAX_ROW_BYTES = 8 << 20
 
 
 def land_files(
@@ -31,59 +33,72 @@ def land_files(
     variables: str | None = None,
     endpoint: str | None = None,
     schema_tag: str | None = None,
+    max_row_bytes: int = MAX_ROW_BYTES,
 ) -> DataFrame:
     """Add the new UTF-8 text files of a folder to `landed_files`, oldest first, and return their ids.
 
-    The last four options describe the request that a snapshot answers.
+    `operation`, `variables`, `endpoint` and `schema_tag` describe the request that a snapshot answers. A snapshot
+    of over `max_row_bytes` is cut into its records by many tasks, and these are kept in `landed_records`, where the
+    scans find them under the same numbers. If it is unreadable, its text is kept in `landed_unreadable`.
     """
-    table = Folder(spark, data_dir) / "landed_files.parquet"
-    landed = read_ledger(table, f"{SCHEMAS['landed_files']}, origin string")
+    folder, tables = Folder(configure(spark), files_dir), Folder(spark, data_dir)
+    table = tables / "landed_files.parquet"
+    landed = read_ledger(table, LANDED_FILES)
+    files = list_files(folder).join(landed, ORIGIN, "left_anti")
+    is_large = (F.col("n_bytes") > max_row_bytes) & F.lit(kind == "snapshot" and operation is not None)
+    # Spreadsheet programs start their exports with a byte order mark.
+    text = F.regexp_replace(F.try_validate_utf8(F.col("content").cast("string")), r"^\x{FEFF}", "")
+    contents = files.where(~is_large).select(*ORIGIN, text.alias("content"))
+    if not files.where(is_large).isEmpty():
+        contents = contents.unionByName(_land_in_runs(folder, files.where(is_large), operation, tables))
+
     labels = dict(kind=kind, operation=operation, variables=variables, endpoint=endpoint, schema_tag=schema_tag)
-    described = {name: F.lit(text).cast("string") for name, text in labels.items()}
-    files = _read_files(spark, files_dir).withColumns(described)
-    new_files = assign_ids(files.join(landed, _ORIGIN, "left_anti"), ["landed_at", "origin"], landed, "file_id")
+    described = contents.withColumns({name: F.lit(label).cast("string") for name, label in labels.items()})
+    new_files = assign_ids(described, ["landed_at", "origin"], landed, "file_id")
     appending(shaped_like(new_files, landed)).parquet(table.path)
     return new_files.select("file_id", "origin")
 
 
 def land_projects(spark: SparkSession, files_dir: str, data_dir: str) -> DataFrame:
-    """Upsert the projects in new JSON files, each an array of documents, into the table `projects`.
+    """Upsert the projects in new JSON files, each an array of documents of any size, into the table `projects`.
 
     Documents have the fields of the table, with `investment_stats` as any JSON value. Of several for one project,
     the latest file wins, and in it the last one. Unreadable files, and documents that do not fit or have no id, go to
     `project_quarantine`. Returns each landed project's `action`: 'created', 'updated' or 'kept'.
     """
-    folder = Folder(spark, data_dir)
+    folder, fetched = Folder(configure(spark), data_dir), Folder(spark, files_dir)
     table, seen = Table(folder / "projects", ["project_id"]), folder / "project_files"
     stored = table.read(read_ledger(folder / "projects.parquet", SCHEMAS["projects"]))
     landed = read_ledger(seen, "origin string, landed_at timestamp_ntz")
-    files = checkpoint(open_lists(_read_files(spark, files_dir).join(landed, _ORIGIN, "left_anti")))
-    documents = checkpoint(_project_documents(files))
+    files = checkpoint(list_files(fetched).drop("content").join(landed, ORIGIN, "left_anti"))
+    runs, unreadable = split_files(fetched, files)
+    documents = checkpoint(_project_documents(runs))
 
     has_reason = F.col("reason").isNotNull()
-    unreadable = files.where(has_reason).select(*_ORIGIN, F.lit(0).alias("record_no"), "content", "reason")
-    refused = documents.where(has_reason).drop("document").unionByName(unreadable)
-    append_new(refused, folder / "project_quarantine", [*_ORIGIN, "record_no"])
+    misfits = documents.where(has_reason).drop("document").withColumn("part_no", F.lit(1))
+    refused = misfits.unionByName(unreadable.withColumn("record_no", F.lit(0)))
+    append_new(refused, folder / "project_quarantine", [*ORIGIN, "record_no", "part_no"], options=LARGE_ROWS)
 
-    usable = documents.where(~has_reason).select("document.project_id", "document", *_ORIGIN, "record_no")
+    usable = documents.where(~has_reason).select("document.project_id", "document", *ORIGIN, "record_no")
     before = stored.select("project_id", F.struct("*").alias("before"))
     action = F.when(F.col("before").isNull(), "created").when(F.col("before") == F.col("document"), "kept")
     latest = last_per_key(usable, ["project_id"], ["landed_at", "origin", "record_no"])
     compared = latest.join(before, "project_id", "left")
     judged = checkpoint(compared.select("project_id", action.otherwise("updated").alias("action"), "document"))
     table.update(judged.where(F.col("action") != "kept").select("document.*"), stored)
-    appending(files.select(_ORIGIN)).parquet(seen.path)
+    appending(files.select(ORIGIN)).parquet(seen.path)
     return judged.drop("document")
 
 
-def _read_files(spark: SparkSession, files_dir: str) -> DataFrame:
-    """Each file's `origin`, time `landed_at` and `content`, which is null unless it is UTF-8."""
-    return spark.read.load(files_dir, "binaryFile").selectExpr(
-        "path AS origin",
-        "TIMESTAMP_NTZ '1970-01-01' + INTERVAL 1 MICROSECOND * unix_micros(modificationTime) AS landed_at",
-        # Spreadsheet programs start their exports with a byte order mark.
-        r"regexp_replace(try_validate_utf8(string(content)), '^\\x{FEFF}', '') AS content",
-    )
+def _land_in_runs(folder: Folder, files: DataFrame, operation: str, tables: Folder) -> DataFrame:
+    """Store the records of snapshots, and give each file a `content` without any that is just as readable."""
+    files = checkpoint(files.drop("content"))
+    runs, unreadable = split_files(folder, files, operation)
+    append_new(runs, records_folder(tables / "landed_files.parquet"), [*ORIGIN, "records_before"], options=LARGE_ROWS)
+    append_new(unreadable, tables / "landed_unreadable", [*ORIGIN, "part_no"], options=LARGE_ROWS)
+    judged, reason = files.join(unreadable.select(*ORIGIN, "reason").distinct(), ORIGIN, "left"), F.col("reason")
+    content = F.when(reason.isNull(), json.dumps({operation: []})).when(reason == "no_record_list", "{}")
+    return judged.select(*ORIGIN, content.alias("content"))
 
 
 def _project_documents(files: DataFrame) -> DataFrame:
@@ -93,7 +108,7 @@ def _project_documents(files: DataFrame) -> DataFrame:
     is_misfit, has_no_id = F.col("parsed.misfit").isNotNull(), F.col("parsed.project_id").isNull()
     reason = F.when(is_misfit, "bad_document").when(has_no_id, "no_id")
     return compute_once(each_record_text(files), parsed=parsed).select(
-        *_ORIGIN,
+        *ORIGIN,
         "record_no",
         F.col("parsed").dropFields("misfit").alias("document"),
         F.when(reason.isNotNull(), F.col("record_text")).alias("content"),
