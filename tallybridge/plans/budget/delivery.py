@@ -15,11 +15,11 @@ from tallybridge.plans.budget.indicators import (
     map_indicators,
     read_checked_mappings,
 )
-from tallybridge.sending.courier import N_SENDERS, Courier
+from tallybridge.sending.courier import N_SENDERS, Courier, overtaken
 from tallybridge.sending.targets import DropFolderTarget, HttpTarget
 from tallybridge.settings import SYNC_INSTANCE
 from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import Folder, output_folder
+from tallybridge.storage.folders import Folder, checkpoint, output_folder
 from tallybridge.storage.ledgers import append_new
 from tallybridge.storage.outboxes import post_payloads, route
 
@@ -35,6 +35,9 @@ CELL_PARAMS = {
     "cp": "category_option",
 }
 
+# A value and its comment are written apart, so neither replaces the other.
+CELL = [*CELL_PARAMS, "is_comment"]
+
 
 def send_params(values: DataFrame) -> DataFrame:
     """Indicator values under the target's parameter names. The target reads comments as JSON documents."""
@@ -61,10 +64,10 @@ def indicator_send_params(
     The target needs a category combo, so rows without one go to `rejected_params` instead.
     """
     output = output_folder(spark, output_dir)
-    params = _sendable_params(spark, data_dir, output, instance, combos)
+    params = sendable_params(spark, data_dir, output, instance, combos)
     via = route(lane=list(CELL_PARAMS), order=[epoch_micros(F.col("pulled_at")), *VALUE_KEY])
     post_payloads(params, output / "param_sets", VALUE_KEY, via=via)
-    return params.drop("pulled_at", "payload")
+    return params.drop("pulled_at", "payload", "is_comment")
 
 
 def value_push_delivery(
@@ -83,8 +86,8 @@ def value_push_delivery(
 
     They are posted to `url` or, without one, left in `pushed_values`; those of one cell go oldest first.
     Every attempt is recorded in `value_attempts`, so a rerun sends only what has failed or is new.
-    Such a value may reach its cell after newer ones; with `restore_order`, those then follow it again.
-    Returns each value's outcome.
+    Such a value is 'superseded', and not sent, if a newer one has reached its cell; with `restore_order` it is sent,
+    and the newer ones follow it again. Returns each value's outcome. `push_values` also limits and times retries.
     """
     output = output_folder(spark, output_dir)
     if url:
@@ -92,18 +95,31 @@ def value_push_delivery(
     else:
         target = DropFolderTarget((output / "pushed_values").uri(), required=["de", "pe", "ou"])
     courier = Courier(target, output / "value_attempts", VALUE_KEY, n_senders, expects_report=False)
-    params = _sendable_params(spark, data_dir, output, instance, combos)
+    params = sendable_params(spark, data_dir, output, instance, combos)
     by_cell = {"lane": list(CELL_PARAMS), "order": ["pulled_at"]}
-    attempts = courier.deliver(params, **by_cell)
-    return courier.standing(courier.restore_order(params, **by_cell) if restore_order else attempts)
+    if restore_order:
+        courier.deliver(params, **by_cell)
+        return courier.standing(courier.restore_order(params, **by_cell))
+    known = params.drop("payload").join(courier.standing(courier.attempts_at(params)), VALUE_KEY, "left")
+    stale = overtaken(known, CELL, ["pulled_at", "row_id"], F.col("outcome") == "delivered")
+    stale = checkpoint(stale.select(*VALUE_KEY, F.lit("superseded").alias("fate")))
+    attempts = courier.deliver(params.join(stale, VALUE_KEY, "left_anti"), **by_cell)
+    judged = courier.standing(attempts).join(stale, VALUE_KEY, "full").fillna({"n_attempts": 0})
+    return judged.withColumn("outcome", F.coalesce("fate", "outcome")).drop("fate")
 
 
-def _sendable_params(
-    spark: SparkSession, data_dir: str, output: Folder, instance: str, combos: IndicatorCombos
+def sendable_params(
+    spark: SparkSession,
+    data_dir: str,
+    output: Folder,
+    instance: str = SYNC_INSTANCE,
+    combos: IndicatorCombos = STANDARD_COMBOS,
 ) -> DataFrame:
+    """The `send_params` of all indicator rows, each with its `payload`. Those without a combo are set aside."""
     rows = read_table(spark, data_dir, "indicator_projections")
     mapped = map_indicators(rows, read_checked_mappings(spark, data_dir), instance)
     params = send_params(indicator_values(mapped, combos))
     has_combo = is_true(F.col("cc") != "")
     append_new(params.where(~has_combo), output / "rejected_params", VALUE_KEY)
-    return params.where(has_combo).withColumn("payload", render(F.struct(*CELL_PARAMS, "value", "comment")))
+    payload = render(F.struct(*CELL_PARAMS, "value", "comment"))
+    return params.where(has_combo).withColumns({"payload": payload, "is_comment": F.col("comment").isNotNull()})

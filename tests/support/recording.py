@@ -11,16 +11,18 @@ UNSCALABLE = "CartesianProduct|NestedLoopJoin|strategy=broadcast|BatchEvalPython
 
 
 @contextmanager
-def scalable_plans(spark):
+def scalable_plans(spark, seen=None):
     """Yields a check that fails on a cross join, a broadcast hint or a row-at-a-time Python function.
 
-    Within the block it is applied to all that is written or checkpointed.
+    Within the block it is applied to all that is written or checkpointed. Their plans are added to `seen`.
     """
     frame_type = type(spark.range(0))
     writer_of, checkpoint = frame_type.write.fget, frame_type.checkpoint
 
     def checked(frame):
         assert not re.search(UNSCALABLE, plan_of(frame, "extended"))
+        if seen is not None:
+            seen.append(plan_of(frame))
         return frame
 
     with pytest.MonkeyPatch.context() as patch:
