@@ -3,3 +3,7 @@
 
 class ConfigurationError(ValueError):
     """An option, a mapping table or a program definition cannot be worked with."""
+
+
+class ClashingCodesError(ConfigurationError):
+    """A source has several element mappings for what is one code once case and padding are ignored."""

@@ -14,11 +14,11 @@ from tallybridge.functions.periods import WHOLE_YEAR, fiscal_periods
 from tallybridge.functions.text import fold_key
 from tallybridge.operators.expand import compute_once, unnest
 from tallybridge.operators.keyed import lookup
-from tallybridge.plans.budget.outturns import post_batches, with_skip_reason
+from tallybridge.plans.budget.outturns import post_batches, stage_mapped, with_skip_reason
 from tallybridge.plans.mappings.lookups import indicator_lookup, require_no_clash, unit_lookup
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import output_folder
-from tallybridge.storage.quarantine import quarantine_rows
+from tallybridge.storage.quarantine import update_quarantine
 
 # The figures of a row in sending order, as (slot, fiscal quarter, figure column, reason column).
 # The target tracks running totals; in the first quarter that is the quarter's own figure.
@@ -125,15 +125,17 @@ def indicator_sync(
 ) -> DataFrame:
     """Turn indicator rows into data values and comments, and post them to `outbox` in batches.
 
-    Nothing is written if element mappings clash. Skipped rows go to `quarantine`. Returns the values.
+    Nothing is written if element mappings clash. Skipped rows are listed in the table `quarantine` until a run
+    passes them. Returns the values.
     """
     rows = read_table(spark, data_dir, "indicator_projections").where(equal_to(fiscal_year=fiscal_year))
     mapped = map_indicators(rows, read_checked_mappings(spark, data_dir, source), instance, source)
+    mapped = stage_mapped(mapped, rows, (sent.text for sent in OUTPUTS))
 
     output = output_folder(spark, output_dir)
     needed = ["row_id", "pulled_at", "org_unit", "data_element", "texts", "periods", "places"]
     post_batches(_reporting_rows(mapped).select(needed), batch_payload(combos), batch_size, output)
-    quarantine_rows(mapped, output, "row_id", rows.columns)
+    update_quarantine(mapped, output, "row_id")
     return indicator_values(mapped, combos).drop("pulled_at")
 
 

@@ -1,6 +1,6 @@
 """The outturn sync: wide budget lines become quarterly and annual data values."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,9 +17,9 @@ from tallybridge.operators.numbering import number_rows
 from tallybridge.plans.mappings.lookups import item_lookup, unit_lookup
 from tallybridge.settings import DEFAULT_OPTION_COMBO, MEASURE_OPTION_COMBOS, SYNC_INSTANCE
 from tallybridge.sources.tables import read_table
-from tallybridge.storage.folders import Folder, checkpoint, output_folder
+from tallybridge.storage.folders import Folder, checkpoint, output_folder, stage
 from tallybridge.storage.outboxes import post_payloads, replace_payloads, route
-from tallybridge.storage.quarantine import quarantine_rows
+from tallybridge.storage.quarantine import update_quarantine
 
 
 class Amount(NamedTuple):
@@ -52,12 +52,22 @@ def with_skip_reason(mapped: DataFrame) -> DataFrame:
     """Add `clean_year` and `reason` to source rows whose unit and element have been looked up."""
     reason = (
         F.when(F.col("org_unit").isNull(), "unmapped_vote")
-        .when(F.col("data_element").isNull(), "unmapped_code")
+        .when(F.col("data_element").isNull(), "unmapped_element")
         .when(F.col("clean_year").isNull(), "bad_fiscal_year")
     )
     return mapped.withColumn("clean_year", clean_fiscal_year(F.col("fiscal_year"))).withColumn("reason", reason)
 
 
+def stage_mapped(mapped: DataFrame, source: DataFrame, figures: Iterable[str]) -> DataFrame:
+    """Store mapped rows, so that a sync reads and joins their `source` only once.
+
+    A usable row keeps just its ids and `figures`. A skipped one keeps all its columns, as the struct `skipped`.
+    """
+    skipped = F.when(F.col("reason").isNotNull(), F.struct(*source.columns)).alias("skipped")
+    placing = ["row_id", "pulled_at", "org_unit", "data_element", "clean_year", "reason"]
+    return stage(mapped.select(*placing, *figures, skipped))
+
+
 def reporting_lines(mapped: DataFrame) -> DataFrame:
     """The usable lines with their `amounts` and `periods` as arrays.
 
@@ -144,17 +154,18 @@ def outturn_sync(
 ) -> DataFrame:
     """Turn budget lines into data values and post each line's values to `outbox` in small batches.
 
-    Lines without a unit, an element or a readable fiscal year go to `quarantine`. A measure that has
-    no entry in `combos`, or an empty one, takes `default_combo`. Returns the values.
+    Lines without a unit, an element or a readable fiscal year are listed in the table `quarantine` until a run
+    passes them. A measure that has no entry in `combos`, or an empty one, takes `default_combo`. Returns the values.
     """
     wanted = equal_to(fiscal_year=fiscal_year, vote_code=vote)
     outturns = read_table(spark, data_dir, "budget_outturns").where(wanted)
     mapped = map_budget_lines(outturns, read_table(spark, data_dir, "code_mappings"), instance)
+    mapped = stage_mapped(mapped, outturns, (amount.column for amount in AMOUNTS))
     all_combos = {amount.measure: combos.get(amount.measure) or default_combo for amount in AMOUNTS}
 
     output = output_folder(spark, output_dir)
     values = post_values(mapped, output, all_combos, batch_size)
-    quarantine_rows(mapped, output, "row_id", outturns.columns)
+    update_quarantine(mapped, output, "row_id")
     return values
 
 

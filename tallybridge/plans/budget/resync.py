@@ -1,15 +1,82 @@
 """Closing mapping gaps: budget lines that a sync had to skip are sent once operators have mapped their codes."""
 
+import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.plans.budget.outturns import VALUES_PER_BATCH, map_budget_lines, outturn_sync, post_values
+from tallybridge.errors import ClashingCodesError
+from tallybridge.functions.dates import instant
+from tallybridge.plans.budget.indicators import indicator_sync
+from tallybridge.plans.budget.outturns import map_budget_lines, outturn_sync
 from tallybridge.plans.mappings.imports import mapping_import_sheet
-from tallybridge.settings import MEASURE_OPTION_COMBOS, RUN_TIME, SYNC_INSTANCE
+from tallybridge.settings import RUN_TIME, SYNC_INSTANCE
 from tallybridge.sources.tables import layered, read_table
-from tallybridge.storage.folders import output_folder
+from tallybridge.storage.folders import Folder, output_folder
+from tallybridge.storage.ledgers import append_new, no_rows
+from tallybridge.storage.tables import Table
+
+logger = logging.getLogger(__name__)
+
+# Each feed's sync, the subfolder that it writes to, and the column of its element's code.
+FEEDS = {
+    "outturn": (outturn_sync, "outturns", "item_code"),
+    "indicator": (indicator_sync, "indicators", "indicator_code"),
+}
+
+_SKIPPED_SCHEMA = "feed string, row_id bigint, run_no int, reason string, code string, first_reason string"
+
+
+def sync_feeds(
+    spark: SparkSession, data_dir: str, output_dir: str, *, instance: str = SYNC_INSTANCE, run_time: datetime = RUN_TIME
+) -> DataFrame:
+    """Run both syncs, into the subfolders `outturns` and `indicators`, and return the lines that stand skipped.
+
+    They use the mappings published in `output_dir`, if any. A run that clashing codes stop is reported in
+    `stopped_runs`; it leaves its feed's list as it was, and does not stop the other.
+    """
+    output = Folder(spark, output_dir)
+    for feed, (sync, subfolder, _) in FEEDS.items():
+        try:
+            sync(spark, layered(output, data_dir), (output / subfolder).path, instance=instance)
+        except ClashingCodesError as clash:
+            logger.warning("the %s sync was stopped: %s", feed, clash)
+            run_no = Table(output / subfolder / "quarantine").next_version_no()
+            report = spark.range(1, numPartitions=1).select(*map(F.lit, (feed, run_no, instant(run_time), str(clash))))
+            key = ["feed", "run_no", "stopped_at"]
+            append_new(report.toDF(*key, "problem"), output / "stopped_runs", key)
+    return list_skipped_lines(spark, output_dir)
+
+
+def list_skipped_lines(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List the lines that stand skipped after `sync_feeds`, with the `code` that an operator has to map or correct.
+
+    `run_no` is the feed's last run that judged the line, and `first_reason` why it was skipped to begin with.
+    """
+    lists, reason = [no_rows(spark, _SKIPPED_SCHEMA)], F.col("reason")
+    for feed, (_, subfolder, element_code) in FEEDS.items():
+        if (quarantine := Table(Folder(spark, output_dir) / subfolder / "quarantine")).exists():
+            code = F.when(reason == "unmapped_vote", F.col("vote_code"))
+            code = code.when(reason == "unmapped_element", F.col(element_code)).otherwise(F.col("fiscal_year"))
+            lists.append(quarantine.read().select(F.lit(feed), "row_id", "run_no", reason, code, "first_reason"))
+    return reduce(DataFrame.union, lists)
+
+
+def skipped_lines_current(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    instance: str = SYNC_INSTANCE,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Sync both feeds, import the mapping sheets, sync again, and return the lines that are still skipped."""
+    output = output_folder(spark, output_dir)
+    sync_feeds(spark, data_dir, output.path, instance=instance, run_time=run_time)
+    mapping_import_sheet(spark, layered(output, data_dir), output.path, run_time=run_time)
+    return sync_feeds(spark, data_dir, output.path, instance=instance, run_time=run_time)
 
 
 def mapping_import_resync(
@@ -30,7 +97,7 @@ def mapping_import_resync(
     tables, synced = layered(output, data_dir), output / "outturns"
     lines, mappings = (read_table(spark, tables, name) for name in ("budget_outturns", "code_mappings"))
     mapped = map_budget_lines(lines, mappings, instance)
-    post_values(mapped, synced, MEASURE_OPTION_COMBOS, VALUES_PER_BATCH)
+    outturn_sync(spark, tables, synced.path, instance=instance)
     mapping_import_sheet(spark, tables, output.path, run_time=run_time)
     values = outturn_sync(spark, tables, synced.path, instance=instance)
 

@@ -5,7 +5,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallybridge.errors import ConfigurationError
+from tallybridge.errors import ClashingCodesError, ConfigurationError
 from tallybridge.functions.expressions import equal_to
 from tallybridge.functions.text import fold_key, or_empty
 from tallybridge.operators.keyed import first_per_key, last_per_key
@@ -81,4 +81,4 @@ def require_no_clash(mappings: DataFrame, source: str) -> None:
     """Stop if any of a source's element codes clash, because values could then go to the wrong element."""
     clash = clashing_codes(mappings).where(F.col("source_name") == source).agg(F.min("code_key")).first()[0]
     if clash is not None:
-        raise ConfigurationError(f"source {source!r} has several element mappings for the code {clash!r}")
+        raise ClashingCodesError(f"source {source!r} has several element mappings for the code {clash!r}")

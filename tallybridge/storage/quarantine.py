@@ -5,8 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybridge.operators.membership import unseen
 from tallybridge.storage.folders import Folder, checkpoint
 from tallybridge.storage.ledgers import append_new
+from tallybridge.storage.tables import Table
 
 
 def quarantine_rows(rows: DataFrame, output: Folder, key: str, columns: Sequence[str]) -> None:
@@ -15,6 +17,25 @@ def quarantine_rows(rows: DataFrame, output: Folder, key: str, columns: Sequence
     append_new(refused, output / "quarantine", [key, "reason"])
 
 
+def update_quarantine(judged: DataFrame, output: Folder, key: str) -> None:
+    """Bring the table `output/quarantine` up to date with a run that has judged some rows anew.
+
+    Each judged row has its `key` and, if the run skipped it, a `reason` and its own columns as the struct `skipped`.
+    Those are listed with this `run_no` and the `first_reason` for which they were. The other judged rows leave the
+    list, and rows that the run has not seen stay as they are.
+    """
+    table = Table(output / "quarantine")
+    run_no = F.lit(table.next_version_no()).alias("run_no")
+    skipped = judged.where(F.col("reason").isNotNull()).select("skipped.*", "reason", run_no)
+    if not table.exists():
+        table.replace(skipped.withColumn("first_reason", F.col("reason")))
+        return
+    listed = table.read()
+    again = skipped.join(listed.select(key, "first_reason"), key, "left")
+    renewed = again.withColumn("first_reason", F.coalesce("first_reason", "reason"))
+    table.replace(unseen(listed, judged, [key]).unionByName(renewed))
+
+
 def quarantine_files(opened: DataFrame, output: Folder) -> DataFrame:
     """Quarantine the parsed files that have a `reason`, whole, and return the others, parsed only once."""
     refused = F.col("reason").isNotNull()

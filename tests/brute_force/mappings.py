@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from tallybridge.plans.budget.sql import OUTTURN_VALUES
-from tests.brute_force.common import files, fold, grouped, plan_mappings
+from tests.brute_force.common import files, fits, fold, grouped, plan_mappings
 from tests.support.tables import run_sql
 
 KEY = ("code", "source_name", "instance_name", "what")
@@ -82,11 +82,45 @@ def mapping_import_sheet(tables):
     return imported(tables, "mapping_sheet", len(SHEET_COLUMNS))
 
 
-def mapping_import_resync(tables):
+def mappings_after_the_sheets(tables):
     held = tables["code_mappings"]
     names = [*SHEET_COLUMNS[:-1], "dest_orgunit"]
     new = [dict(zip(names, cells)) for _, _, outcome, *cells in mapping_import_sheet(tables) if outcome == "inserted"]
-    numbered = [{**m, "mapping_id": n} for n, m in enumerate(sorted(held, key=lambda m: m["mapping_id"]) + new)]
+    return [{**m, "mapping_id": n} for n, m in enumerate(sorted(held, key=lambda m: m["mapping_id"]) + new)]
+
+
+def skipped_by_a_run(tables, mappings, feed):
+    """The reason and code of each row that a feed's sync skips; None if clashing codes stop it."""
+    votes = {m["source_orgunit"] for m in plan_mappings({"code_mappings": mappings}, "ou")} - {None}
+    if feed == "outturn":
+        rows, column, key = tables["budget_outturns"], "item_code", str
+        codes = {m["code"] for m in plan_mappings({"code_mappings": mappings}, "de")}
+    else:
+        rows, column, key = tables["indicator_projections"], "indicator_code", fold
+        codes = Counter(fold(m["code"]) for m in mappings if (m["what"], m["source_name"]) == ("de", "budget"))
+        if codes.total() > len(codes):
+            return None
+    skipped = {}
+    for row in rows:
+        if row["vote_code"] not in votes:
+            skipped[row["row_id"]] = "unmapped_vote", row["vote_code"]
+        elif row[column] is None or key(row[column]) not in codes:
+            skipped[row["row_id"]] = "unmapped_element", row[column]
+        elif not fits(r"\d{4}([-/]\d{4})?", (row["fiscal_year"] or "").replace(" ", "")):
+            skipped[row["row_id"]] = "bad_fiscal_year", row["fiscal_year"]
+    return skipped
+
+
+def skipped_lines_current(tables):
+    for feed in ("outturn", "indicator"):
+        first = skipped_by_a_run(tables, tables["code_mappings"], feed)
+        second = skipped_by_a_run(tables, mappings_after_the_sheets(tables), feed)
+        run_no, listed = (1, first or {}) if second is None else (2, second)
+        yield from ((feed, row_id, run_no, *entry, first[row_id][0]) for row_id, entry in listed.items())
+
+
+def mapping_import_resync(tables):
+    numbered = mappings_after_the_sheets(tables)
     merged = pa.Table.from_pylist(numbered, pq.read_schema(f"{tables.data_dir}/code_mappings.parquet"))
     votes = {mapping["source_orgunit"] for mapping in plan_mappings(tables, "ou")}
     items = {mapping["code"] for mapping in plan_mappings(tables, "de")}

@@ -22,7 +22,7 @@ def full_line(first):
     return budget_line(**{amount.column: first + n for n, amount in enumerate(outturns.AMOUNTS)})
 
 
-def test_outturn_sync_posts_each_batch_once_and_says_why_lines_are_skipped(spark, data, out):
+def test_outturn_sync_posts_each_batch_once_and_says_why_lines_are_skipped(spark, data, out, table):
     lines = [full_line(2.5), budget_line(vote_code="v1"), budget_line(item_code=None), budget_line(fiscal_year="FY24")]
     for pulled in (lines, lines + [budget_line(q3_release=-0.4)]):
         outturns.outturn_sync(spark, data(budget_outturns=pulled, code_mappings=BUDGET_MAPPINGS), out)
@@ -31,8 +31,8 @@ def test_outturn_sync_posts_each_batch_once_and_says_why_lines_are_skipped(spark
     assert values == [["2", "4", "4", "6", "6"], ["8", "8", "10", "10"], ["0"]]
     cell = {"dataElement": "Element0001", "attributeOptionCombo": "FcZgA2sys1F", "period": "2025Q1"}
     assert posted[2]["payload"] == {"dataValues": [{**cell, "orgUnit": "Ministry001", "value": "0"}]}
-    reasons = [(2, "unmapped_vote"), (3, "unmapped_code"), (4, "bad_fiscal_year")]
-    assert stored(f"{out}/quarantine", "row_id", "reason") == reasons
+    reasons = [(2, "unmapped_vote"), (3, "unmapped_element"), (4, "bad_fiscal_year")]
+    assert rows_of(table("quarantine"), "row_id", "reason") == reasons
 
 
 def test_outturn_sync_options(spark, data):
@@ -63,7 +63,7 @@ def test_merging_pulls_in_any_order_and_twice_gives_the_same_store(spark, rough,
     assert rows_of(store) == rows_of(value_store.latest_cells(lines))
 
 
-def test_indicator_sync_posts_batches_once_and_quarantines_the_rest(spark, data, out):
+def test_indicator_sync_posts_batches_once_and_quarantines_the_rest(spark, data, out, table):
     filled = indicator(q1_actual_target="4", q1_reason="rain", q2_reason="alone", target_y1="9")
     rows = [filled, indicator(vote_code=""), {**filled, "fiscal_year": "2020"}]
     data_dir = data(indicator_projections=rows, code_mappings=BUDGET_MAPPINGS)
@@ -75,7 +75,7 @@ def test_indicator_sync_posts_batches_once_and_quarantines_the_rest(spark, data,
     texts = [[(value.get("comment"), value.get("value"), value["period"]) for value in batch] for batch in batches]
     assert texts == [[("rain", None, "2024Q3"), (None, "4", "2024Q3")], [(None, "9", "2024July")]]
     assert batches[1][0]["categoryOption"] == "T"
-    assert stored(f"{out}/quarantine", "row_id", "reason") == [(2, "unmapped_vote")]
+    assert rows_of(table("quarantine"), "row_id", "reason") == [(2, "unmapped_vote")]
 
 
 @pytest.mark.parametrize("job", [indicators.indicator_sync, delivery.indicator_send_params])

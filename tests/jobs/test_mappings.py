@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from tallybridge.errors import ConfigurationError
-from tallybridge.plans.budget.resync import mapping_import_resync
+from tallybridge.plans.budget.resync import list_skipped_lines, mapping_import_resync
 from tallybridge.plans.mappings import export, imports, upkeep
 from tallybridge.plans.mappings.uploads import FILE_COLUMNS
 from tallybridge.storage.folders import Folder
@@ -69,7 +69,9 @@ def test_an_upsert_keeps_what_the_sheet_lacks_and_dates_only_real_changes(spark,
     assert written == [("changed", "kept", "D", NOON), ("same", "kept", "D", None)]
 
 
-def test_a_resync_sends_what_an_import_has_mapped_and_a_second_one_writes_nothing(spark, data, out):
+def test_a_resync_sends_what_an_import_has_mapped_and_a_second_one_writes_nothing(spark, data, tmp_path):
+    out = str(tmp_path / "o,2")
+
     def files():
         return {path for name in ("code_mappings", "outturns/outbox") for path in Path(out, name).rglob("*")}
 
@@ -81,7 +83,7 @@ def test_a_resync_sends_what_an_import_has_mapped_and_a_second_one_writes_nothin
     mapping_import_resync(spark, data_dir, out)
     assert files() == before
     assert sorted(line["row_id"] for line in json_lines(f"{out}/outturns/outbox")) == [1, 2]
-    assert stored(f"{out}/outturns/quarantine", "row_id", "reason") == [(3, "unmapped_code")]
+    assert rows_of(list_skipped_lines(spark, out), "row_id", "reason") == [(3, "unmapped_element")]
 
 
 def test_mappings_are_deleted_by_uid(spark, data, out, table):

@@ -5,6 +5,7 @@ import inspect
 import pytest
 
 from tallybridge.jobs import JOBS
+from tallybridge.plans.budget.indicators import indicator_sync
 from tallybridge.plans.budget.outturns import outturn_sync
 from tallybridge.plans.relay.admin import clear_requests
 from tallybridge.plans.relay.schedules import cron_firings
@@ -15,6 +16,7 @@ from tallybridge.plans.submissions.value_sets import submission_values_by_uid
 from tallybridge.plans.tracker.documents import project_field_values
 from tallybridge.plans.tracker.validation import entity_validation
 from tests.support.plans import plan_of
+from tests.support.recording import scalable_plans
 from tests.test_results import BRUTE_FORCE, SQL, run_checked
 
 
@@ -30,11 +32,18 @@ def test_the_other_jobs_use_no_cross_join_broadcast_hint_or_row_wise_python(spar
     run_checked(job, spark, sample)
 
 
-def test_outturn_filters_reach_the_one_scan(spark, sample):
-    plan = plan_of(outturn_sync(spark, sample, fiscal_year="2024-2025", vote="V007"))
-    assert plan.count("budget_outturns.parquet") == 1
-    assert "EqualTo(fiscal_year,2024-2025)" in plan and "EqualTo(vote_code,V007)" in plan
-    assert "item_description" not in plan
+@pytest.mark.parametrize(
+    ("sync", "source", "options"),
+    [(outturn_sync, "budget_outturns", {"vote": "V007"}), (indicator_sync, "indicator_projections", {})],
+)
+def test_a_sync_scans_its_source_once_in_all_and_its_filters_reach_that_scan(spark, sample, sync, source, options):
+    plans = []
+    with scalable_plans(spark, plans) as checked:
+        checked(sync(spark, sample, fiscal_year="2024-2025", **options))
+    [plan] = [plan for plan in plans if f"{source}.parquet" in plan]
+    assert plan.count(f"{source}.parquet") == 1 and "EqualTo(fiscal_year,2024-2025)" in plan
+    assert ("EqualTo(vote_code,V007)" in plan) == bool(options)
+    assert "item_description" not in plans[-1] and "indicator_name" not in plans[-1]
 
 
 @pytest.mark.parametrize("job", [submission_errors, submission_values_by_uid])
