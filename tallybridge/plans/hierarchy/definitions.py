@@ -23,14 +23,58 @@ from tallybridge.storage.outboxes import post_changes
 LOCAL_KEYS = ("extras", "url", "uid", "mflId", "mflParent", "mflUID", "id", "organisationUnitGroups")
 
 
-def definition_texts(revisions: Column) -> Column:
-    """The definitions of the numbered revisions, oldest first. Of equal numbers, the later entry is newer."""
+def ordered_revisions(revisions: Column) -> Column:
+    """The `revision` and `text` of the numbered revisions, oldest first. Of equal numbers, the later entry is newer."""
 
     def placed(entry: Column, position: Column) -> Column:
         return record(revision=entry["revision"], position=position, text=entry["definition"])
 
     numbered = F.filter(revisions, lambda entry: entry["revision"].isNotNull())
-    return F.sort_array(F.transform(numbered, placed))["text"]
+    return F.sort_array(F.transform(numbered, placed))
+
+
+def definition_texts(revisions: Column) -> Column:
+    """The definitions of the `ordered_revisions`."""
+    return ordered_revisions(revisions)["text"]
+
+
+def differences(old: Column, new: Column) -> Column:
+    """The `field`, `change` and `new_value` of each key in which two definitions differ."""
+
+    def difference(field: Column, before: Column, after: Column) -> Column:
+        change = F.when(before.isNull(), "added").when(after.isNull(), "removed").otherwise("changed")
+        is_same = (before == after) | (_by_value(before) == _by_value(after))
+        return F.when(~is_true(is_same), record(field=field, change=change, new_value=F.coalesce(after, F.lit("null"))))
+
+    return F.array_compact(F.map_values(F.map_zip_with(old, new, difference)))
+
+
+def shared_members(definition: Column) -> Column:
+    """A definition without its local keys, and without a geometry that has no type."""
+
+    def is_shared(key: Column, value: Column) -> Column:
+        has_type = is_true(variants.string(variants.parse(value), "type") != "")
+        return ~key.isin(*LOCAL_KEYS) & ((key != "geometry") | has_type)
+
+    return F.map_filter(definition, is_shared)
+
+
+def add_operations(members: Column) -> Column:
+    """The `path`, `op` and `value` of the operations that set some members on another server."""
+
+    def operation(key: Column, value: Column) -> Column:
+        return record(path=F.concat(F.lit("/"), key), op=F.lit("add"), value=value)
+
+    return F.map_values(F.transform_values(members, operation))
+
+
+def patch_text(operations: Column) -> Column:
+    """Operations as a JSON patch."""
+
+    def wire_form(step: Column) -> Column:
+        return splice_object(op=quote(step["op"]), path=quote(step["path"]), value=step["value"])
+
+    return splice_array(F.transform(operations, wire_form))
 
 
 def with_latest_definition(units: DataFrame) -> DataFrame:
@@ -67,17 +111,7 @@ def unit_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     revised = read_table(spark, data_dir, "org_units").where(F.size("revisions") > 1)
     units = compute_once(revised, texts=definition_texts(F.col("revisions")))
     parsed, history = canonical_members_of_each(F.col("texts")), F.col("history")
-
-    def difference(field: Column, old: Column, new: Column) -> Column:
-        change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
-        new_value = F.coalesce(new, F.lit("null"))
-        is_same = (old == new) | (_by_value(old) == _by_value(new))
-        return F.when(~is_true(is_same), record(field=field, change=change, new_value=new_value))
-
-    steps = F.transform(
-        F.slice(history, 2, n_entries(history)),
-        lambda new, before: F.array_compact(F.map_values(F.map_zip_with(history[before], new, difference))),
-    )
+    steps = F.transform(F.slice(history, 2, n_entries(history)), lambda new, before: differences(history[before], new))
     return (
         unnest(compute_once(units, history=F.array_compact(parsed)), steps, "step_no", "differences")
         .select("unit_id", (F.col("step_no") + 1).alias("revision_no"), F.inline_outer("differences"))
@@ -90,26 +124,13 @@ def unit_patch_operations(spark: SparkSession, data_dir: str, output_dir: str |
 
     They are posted to `unit_patches` as one JSON patch per unit, and again only when they have changed.
     """
-
-    def is_shared(key: Column, value: Column) -> Column:
-        has_type = is_true(variants.string(variants.parse(value), "type") != "")
-        return ~key.isin(*LOCAL_KEYS) & ((key != "geometry") | has_type)
-
-    def operation(key: Column, value: Column) -> Column:
-        return record(path=F.concat(F.lit("/"), key), op=F.lit("add"), value=value)
-
-    def wire_form(step: Column) -> Column:
-        return splice_object(op=quote(step["op"]), path=quote(step["path"]), value=step["value"])
-
-    shared = F.map_filter("definition", is_shared)
     units = with_latest_definition(read_table(spark, data_dir, "org_units"))
     patches = checkpoint(
-        compute_once(units, operations=F.map_values(F.transform_values(shared, operation)))
+        compute_once(units, operations=add_operations(shared_members(F.col("definition"))))
         .where(F.col("operations").isNotNull())
         .select("unit_id", "operations")
     )
-    texts = F.transform("operations", wire_form)
-    payloads = patches.withColumn("payload", splice_array(texts))
+    payloads = patches.withColumn("payload", patch_text(F.col("operations")))
     post_changes(payloads, output_folder(spark, output_dir) / "unit_patches", ["unit_id"])
     return patches.select("unit_id", F.inline("operations"))
 

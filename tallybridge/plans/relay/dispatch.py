@@ -21,7 +21,15 @@ FAILED_STATUSES = ("failed", "error")
 
 
 def checked_requests(requests: DataFrame, servers: DataFrame, hour: int) -> DataFrame:
-    """The ready requests with their destination's settings, `source_allowed`, `in_window` and `dependency_status`.
+    """The ready requests `with_obstacles`, and with their `dependency_status`."""
+    dependencies = requests.selectExpr("request_id AS depends_on", "status AS its_status")
+    ready = with_obstacles(requests.where(F.col("status") == READY), servers, hour)
+    status = F.when(F.col("depends_on").isNull(), "").otherwise(F.col("its_status"))
+    return lookup(ready, dependencies, "depends_on").withColumn("dependency_status", status)
+
+
+def with_obstacles(requests: DataFrame, servers: DataFrame, hour: int) -> DataFrame:
+    """Add the destination's settings, `source_allowed` and `in_window`.
 
     `obstacle` is the first reason, apart from its dependency, why a request cannot be sent at that hour.
     """
@@ -36,12 +44,9 @@ def checked_requests(requests: DataFrame, servers: DataFrame, hour: int) -> Data
         closes="end_hour",
         paused="suspended",
     )
-    dependencies = requests.selectExpr("request_id AS depends_on", "status AS its_status")
-    ready = lookup(requests.where(F.col("status") == READY), destinations, "destination_server")
     checks = {
         "source_allowed": F.array_contains(F.array_compact("sources"), F.col("source_server")),
         "in_window": F.lit(hour).between(F.col("opens"), F.col("closes")),
-        "dependency_status": F.when(F.col("depends_on").isNull(), "").otherwise(F.col("its_status")),
     }
     obstacle = (
         F.when(F.col("server_id").isNull(), "unknown_destination")
@@ -49,7 +54,7 @@ def checked_requests(requests: DataFrame, servers: DataFrame, hour: int) -> Data
         .when(~is_true(F.col("source_allowed")), "not_allowed")
         .when(~is_true(F.col("in_window")), "outside_hours")
     )
-    return lookup(ready, dependencies, "depends_on").withColumns(checks).withColumn("obstacle", obstacle)
+    return lookup(requests, destinations, "destination_server").withColumns(checks).withColumn("obstacle", obstacle)
 
 
 def request_dispatch_check(spark: SparkSession, data_dir: str, *, hour: int = 18) -> DataFrame:

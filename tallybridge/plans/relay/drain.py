@@ -9,6 +9,7 @@ from tallybridge.operators.ancestry import climb
 from tallybridge.plans.relay.admin import request_clear
 from tallybridge.plans.relay.dispatch import COMPLETED, READY, checked_requests
 from tallybridge.plans.relay.servers import server_registry_upsert
+from tallybridge.sending.targets import ENVELOPE
 from tallybridge.sources.tables import layered, read_table
 from tallybridge.storage.folders import checkpoint, output_folder, stage
 from tallybridge.storage.outboxes import post_payloads, route
@@ -40,7 +41,8 @@ def drain_queue(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     """Post the ready requests that may go at an hour to `relay_outbox`, wave by wave, and mark them completed.
 
     The registry and the queue are those published in `output_dir`, or else the data folder's. Each wave is a step
-    of the outbox. Returns what became of each ready request; a second run sends nothing.
+    of the outbox, which `send_relay_outbox` delivers. Returns what became of each ready request; a second run
+    sends nothing.
     """
     output = output_folder(spark, output_dir)
     requests, servers = (read_table(spark, layered(output, data_dir), t) for t in ("relay_requests", "relay_servers"))
@@ -48,8 +50,9 @@ def drain_queue(spark: SparkSession, data_dir: str, output_dir: str | None = Non
     sent = checkpoint(requests.join(planned.dropna(subset="wave_no"), "request_id").orderBy("wave_no", "request_id"))
 
     # Posting comes first: after a stop in between, a rerun plans the same waves and finds them posted.
-    envelope = render(F.struct("uid", "url", "http_method", "content_type", "body"))
-    post_payloads(sent, output / "relay_outbox", ["request_id"], payload=envelope, via=route(step=F.col("wave_no")))
+    envelope, via = render(F.struct("uid", "depends_on", *ENVELOPE)), route(step=F.col("wave_no"))
+    addressed = sent.withColumn("server", F.col("destination_server"))
+    post_payloads(addressed, output / "relay_outbox", ["request_id"], payload=envelope, via=via)
     completed = sent.withColumn("status", F.lit(COMPLETED)).select(requests.columns)
     Table(output / "relay_requests", ["request_id"]).update(completed, requests)
     return planned

@@ -234,3 +234,35 @@ def hierarchy_provisioning(tables):
     chunks = (chunk for level in range(1, 6) for chunk in batched((unit for unit in units if unit[0] == level), 50))
     for payload_no, chunk in enumerate(chunks, 4):
         yield from (("organisationUnits", uid, payload_no, parent, None) for _, uid, parent in chunk)
+
+
+def hierarchy_paced_delivery(tables):
+    levels = {unit["uid"]: unit["hierarchy_level"] for unit in tables["org_units"]}
+    lists = {file["file_id"]: parse(file["content"]) for file in files(tables, "units")}
+    for file_id, number, uid, outcome, _ in org_unit_load(tables):
+        if outcome == "inserted":
+            levels[uid] = lists[file_id][number - 1]["level"]
+    payloads = sorted(grouped(hierarchy_provisioning(tables), lambda sent: sent[2]).items())
+    for server in tables["relay_servers"]:
+        clock = 0
+        for payload_no, objects in payloads if server["name"] in ("mirror_01", "mirror_03", "retired_01") else []:
+            collection, uid, *_ = objects[0]
+            level = levels[uid] if collection == "organisationUnits" else None
+            yield server["name"], payload_no, server["url"], collection, level, len(objects), clock
+            clock += {None: 0, 5: 3}.get(level, 5)
+
+
+def unit_change_requests(tables):
+    def groups(definition):
+        return {text_at(group, "id") for group in list_at(definition, "organisationUnitGroups")} - {None}
+
+    for unit in tables["org_units"]:
+        requests, last_change = [], None
+        for number, (old, new) in enumerate(pairwise([None, *definitions(unit)]), 1):
+            n_ops = sum(key != "geometry" or bool(text_at(new, key, "type")) for key in new.keys() - LOCAL_KEYS)
+            if compact(old) != compact(new):
+                change = ("create", None, None) if old is None else ("update", None, n_ops)
+                requests.append((number, *change, last_change))
+                last_change = len(requests)
+            requests += [(number, "group_add", uid, None, last_change) for uid in sorted(groups(new) - groups(old))]
+        yield from ((unit["unit_id"], seq, *request) for seq, request in enumerate(requests, 1))
