@@ -1,12 +1,25 @@
 """The jobs that the command line offers, by subject."""
 
 from tallybridge.plans.budget import delivery, indicators, outturns, reports, resync, scans, value_store
-from tallybridge.plans.feeds import cache, changes
-from tallybridge.plans.hierarchy import definitions, geometry, load, metadata, provisioning, reporting, tree
+from tallybridge.plans.budget import retries as value_retries
+from tallybridge.plans.feeds import cache, changes, year_cache
+from tallybridge.plans.hierarchy import (
+    change_requests,
+    definitions,
+    geometry,
+    load,
+    metadata,
+    paced_delivery,
+    provisioning,
+    reporting,
+    tree,
+)
 from tallybridge.plans.mappings import export, imports, upkeep
 from tallybridge.plans.relay import admin, dispatch, drain, enqueue, payloads, schedules, servers
+from tallybridge.plans.relay import delivery as relay_delivery
 from tallybridge.plans.submissions import (
     accounts,
+    delivery_log,
     estimates,
     failure_model,
     intake,
@@ -28,6 +41,7 @@ JOBS = (
     landing.land_projects,
     forwarding.send_outbox,
     # Facility reports and their delivery
+    delivery_log.create_log,
     intake.submission_intake,
     intake.submission_errors,
     value_sets.submission_value_sets,
@@ -55,10 +69,14 @@ JOBS = (
     outturns.outturn_sync,
     outturns.outturn_batch_payloads,
     resync.mapping_import_resync,
+    resync.sync_feeds,
+    resync.list_skipped_lines,
+    resync.skipped_lines_current,
     value_store.data_value_merge,
     indicators.indicator_sync,
     delivery.indicator_send_params,
     delivery.value_push_delivery,
+    value_retries.push_values,
     scans.outturn_snapshot_scan,
     scans.indicator_snapshot_scan,
     scans.indicator_snapshot_values,
@@ -69,6 +87,8 @@ JOBS = (
     reports.budget_absorption,
     # Feeds
     cache.index_snapshots,
+    year_cache.year_snapshot_cache,
+    year_cache.load_year_cache,
     changes.page_changes,
     changes.replay_changes,
     # Mappings
@@ -99,6 +119,8 @@ JOBS = (
     load.org_unit_load,
     metadata.hierarchy_sync,
     provisioning.provision_server,
+    paced_delivery.deliver_hierarchy,
+    change_requests.unit_change_requests,
     metadata.unit_payloads,
     tree.unit_parent_check,
     tree.unit_children_and_groups,
@@ -118,6 +140,9 @@ JOBS = (
     enqueue.request_uid_backfill,
     dispatch.request_dispatch_check,
     drain.drain_queue,
+    relay_delivery.send_relay_outbox,
+    relay_delivery.relay_requests,
+    relay_delivery.deliver_queue,
     dispatch.request_dependency_chains,
     dispatch.batch_first_error,
     dispatch.copy_retry_reset,

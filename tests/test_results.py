@@ -4,9 +4,19 @@ import pytest
 
 from tallybridge.plans.budget import delivery, indicators, outturns, reports, resync, scans, value_store
 from tallybridge.plans.budget import sql as budget_sql
-from tallybridge.plans.feeds import cache, changes
+from tallybridge.plans.feeds import cache, changes, year_cache
 from tallybridge.plans.feeds import sql as feed_sql
-from tallybridge.plans.hierarchy import definitions, geometry, load, metadata, provisioning, reporting, tree
+from tallybridge.plans.hierarchy import (
+    change_requests,
+    definitions,
+    geometry,
+    load,
+    metadata,
+    paced_delivery,
+    provisioning,
+    reporting,
+    tree,
+)
 from tallybridge.plans.hierarchy import sql as hierarchy_sql
 from tallybridge.plans.mappings import export, imports, upkeep
 from tallybridge.plans.mappings import sql as mapping_sql
@@ -38,6 +48,7 @@ SQL = {
     delivery.indicator_send_params: budget_sql.SEND_PARAMS,
     delivery.value_push_delivery: budget_sql.FIRST_DELIVERY_OUTCOMES,
     changes.change_feed_pages: feed_sql.CHANGE_PAGES,
+    year_cache.year_snapshot_cache: feed_sql.CACHED_RECORDS,
     log.submission_log_state: submission_sql.LOG_ENTRIES,
     log.submission_log_page: submission_sql.SUCCESSFUL_LOG_PAGE,
     log.submission_daily_status: submission_sql.DAILY_STATUS_COUNTS,
@@ -97,6 +108,7 @@ _BY_HAND = {
         imports.mapping_import_sheet,
         imports.mapping_upsert,
         resync.mapping_import_resync,
+        resync.skipped_lines_current,
         upkeep.mapping_suggestions,
     ],
     tracker: [
@@ -119,6 +131,8 @@ _BY_HAND = {
         definitions.unit_patch_apply,
         load.org_unit_load,
         provisioning.hierarchy_provisioning,
+        paced_delivery.hierarchy_paced_delivery,
+        change_requests.unit_change_requests,
         reporting.reporting_completeness,
         reporting.hierarchy_value_rollup,
     ],
