@@ -1,5 +1,6 @@
 """Finding and masking personal data: patterns for what has a fixed form, a semi-Markov CRF for the rest."""
 
+import warnings
 from collections.abc import Sequence
 from functools import cache, partial
 
@@ -13,10 +14,11 @@ from tallybridge.llm import arrays, span_crf
 from tallybridge.llm.frames import text_function
 from tallybridge.llm.span_crf import SpanModel
 from tallybridge.llm.span_examples import made_up_examples
-from tallybridge.llm.span_features import TRIGGER_PATTERN, Lines
+from tallybridge.llm.span_features import MAX_SPAN_TOKENS, Lines
 from tallybridge.llm.span_patterns import PATTERN_KINDS, Span
 
 _FOUND_SCHEMA = "spans array<struct<kind: string, start: bigint, end: bigint>>, masked_text string"
+_CHUNK_BYTES = 1 << 17
 _SPAN_LISTS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()}))
 
 
@@ -26,7 +28,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     E-mail and IP addresses, cards and international phone numbers come first, in this order; they follow fixed
     patterns, whatever the model says. The model's kinds come after them. No span crosses a line break.
 
-    A null or empty text has no spans. Rows are judged one by one, so repeated rows get equal results.
+    A null or empty text has no spans. Rows are judged one by one, so repeated rows get equal results. A very long text
+    is held whole in one task. Where labellings tie, an entity that adds nothing to the score is left out, and of two
+    rivals the one that ends first stays. An empty table gives an empty one.
     """
     return docs.withColumn("spans", _findings(model)["spans"])
 
@@ -40,8 +44,7 @@ def fit_span_model(annotated: DataFrame, *, max_lines: int = 20_000, max_line_ch
     """Train on a sample of `max_lines` rows, chosen by hash, of one line of `text` with its `spans` each.
 
     Lines of over `max_line_chars` characters are not sampled. Annotations of the patterns' kinds are left out.
-    If some annotated span has neither a digit nor a cue word nearby, as a bare name has not, the model searches
-    all of every line, which takes longer.
+    There is a warning if others cannot be learned, as those of over `MAX_SPAN_TOKENS` tokens cannot.
     """
 
     def learnable(spans: list[Row] | None) -> list[Span]:
@@ -50,36 +53,38 @@ def fit_span_model(annotated: DataFrame, *, max_lines: int = 20_000, max_line_ch
 
     lines = annotated.select("text", "spans").where(F.length("text") <= max_line_chars)
     sample = lines.orderBy(F.xxhash64("text", "spans")).limit(max_lines).collect()
-    return span_crf.train([(text, learnable(spans)) for text, spans in sample])
+    model = span_crf.train([(text, learnable(spans)) for text, spans in sample])
+    if model.n_unlearned:
+        causes = f"they have no token or over {MAX_SPAN_TOKENS}, or cut into data of fixed form"
+        warnings.warn(f"{model.n_unlearned} annotations were not learned: {causes}", stacklevel=2)
+    return model
 
 
 @cache
-def default_span_model(n_lines: int = 3_000) -> SpanModel:
+def default_span_model(n_lines: int = 4_000) -> SpanModel:
     """A model trained on `n_lines` made-up lines.
 
-    It knows names after a title or a cue, street addresses, birth dates, national phone and identity numbers, IBANs,
-    spelled-out e-mail addresses, keys and passwords, and cards that the pattern misses for the numbers beside them.
+    It knows names that follow a title or a cue or start with a common given name, street addresses, birth dates,
+    national phone and identity numbers, IBANs, spelled-out e-mail addresses, keys and passwords, and cards that the
+    pattern misses for the numbers beside them.
     """
     return span_crf.train(made_up_examples(n_lines))
 
 
 def _findings(model: SpanModel) -> Column:
-    return text_function(partial(_find, model), _FOUND_SCHEMA, max_rows=4096)(F.make_valid_utf8("text"))
+    return text_function(partial(_find, model), _FOUND_SCHEMA, max_bytes=_CHUNK_BYTES)(F.make_valid_utf8("text"))
 
 
 def _find(model: SpanModel, texts: pa.Array) -> pa.Array:
-    """Each text's spans and, if it has any, its masked form. Lines that can have no candidate are skipped."""
-    all_lines = pc.split_pattern(texts.fill_null(""), "\n")
-    is_suspect = pc.match_substring_regex(all_lines.flatten(), f"{TRIGGER_PATTERN}|@" if model.needs_trigger else ".")
-    suspects = np.flatnonzero(is_suspect.to_numpy(zero_copy_only=False))
+    """Each text's spans and, if it has any, its masked form."""
+    by_text = pc.split_pattern(texts.fill_null(""), "\n")
+    owners = pc.list_parent_indices(by_text).to_numpy()
+    starts = arrays.bounds_of(pc.utf8_length(by_text.flatten()).to_numpy() + 1)
+    offsets = starts[:-1] - starts[by_text.offsets.to_numpy()[owners]]
+    lines = Lines(arrays.strings(by_text.flatten()))
     spans, masked = [[] for _ in range(len(texts))], [None] * len(texts)
-    if len(suspects):
-        owners = pc.list_parent_indices(all_lines).to_numpy()[suspects]
-        starts = arrays.bounds_of(pc.utf8_length(all_lines.flatten()).to_numpy() + 1)
-        offsets = starts[suspects] - starts[all_lines.offsets.to_numpy()[owners]]
-        lines = Lines(arrays.strings(all_lines.flatten().take(suspects)))
-        for owner, offset, fixed, learned in zip(owners, offsets.tolist(), lines.patterned, model.decode(lines)):
-            spans[owner] += (Span(kind, offset + start, offset + end) for kind, start, end in fixed + learned)
+    for owner, offset, fixed, learned in zip(owners.tolist(), offsets.tolist(), lines.patterned, model.decode(lines)):
+        spans[owner] += [Span(kind, offset + start, offset + end) for kind, start, end in fixed + learned]
 
     kinds = (*PATTERN_KINDS, *model.kinds)
     for owner, found in enumerate(spans):

@@ -13,6 +13,9 @@ import pandas as pd
 from tallybridge.llm.span_features import MAX_SPAN_TOKENS, Lines, Segments
 from tallybridge.llm.span_patterns import Span
 
+# A line with the spans of its entities.
+Example = tuple[str, Sequence[Span]]
+
 _LINES_PER_STEP = 32
 
 # A feature that no annotated entity has gets a weight only if it turns up in this many steps.
@@ -23,25 +26,27 @@ _MIN_STEPS = 8
 class SpanModel:
     """`weights` has a row for each of `features` and a last one, of zeros, for all others, and a column per kind.
 
-    A model that `needs_trigger` has learned only entities near a trigger, and scores only the segments there.
+    An entity must have one of the `outlines` that the annotated ones had; where it stands, and near which words, is
+    for the weights alone to judge. `n_unlearned` counts the annotations that could not be entities.
     """
 
     kinds: Sequence[str]
     features: pd.Index
     weights: np.ndarray
     transitions: np.ndarray
-    needs_trigger: bool
+    outlines: np.ndarray
+    n_unlearned: int
 
     def scores(self, segments: Segments) -> np.ndarray:
         """The score of each segment as each kind."""
-        return sum(self.weights[self.features.get_indexer(feature)] for feature in segments.features.T)
+        return sum(self.weights.take(self.features.get_indexer(feature), axis=0) for feature in segments.features.T)
 
     def decode(self, lines: Lines) -> list[list[Span]]:
         """Each line's entities in its best labelling, by the Viterbi recursion over segments."""
         # An entity that loses to leaving its tokens outside, even with the best transitions, is in no best labelling.
         hopeless = -2 * self.transitions.max(initial=0)
         entities = []
-        for segments in lines.candidates(self.needs_trigger):
+        for segments in lines.candidates(self.outlines):
             scores = self.scores(segments)
             at, kinds = np.nonzero(scores > hopeless)
             entities += zip(*(a.tolist() for a in (segments.stops[at], segments.firsts[at], kinds, scores[at, kinds])))
@@ -79,23 +84,18 @@ def _score(state: tuple) -> float:
     return state[0]
 
 
-def train(examples: Sequence[tuple[str, Sequence[Span]]], n_epochs: int = 3, rate: float = 0.5) -> SpanModel:
+def train(examples: Sequence[Example], n_epochs: int = 3, rate: float = 0.5) -> SpanModel:
     """Maximise the conditional likelihood of annotated lines by AdaGrad.
 
-    If any annotated span is near no trigger, all segments are candidates, in training and in decoding. A span of
-    over `MAX_SPAN_TOKENS` tokens, or one that starts or ends within a span of fixed form, is left out.
+    A span of over `MAX_SPAN_TOKENS` tokens, one without a whole token, and one that starts or ends within a span of
+    fixed form cannot be learned. The model tells how many of those there were.
     """
     kinds = sorted({span.kind for _, spans in examples for span in spans})
     ordered = sorted(examples, key=lambda example: len(example[0]))
     steps = [ordered[at : at + _LINES_PER_STEP] for at in range(0, len(ordered), _LINES_PER_STEP)]
-    batches = [_Batch(step, kinds, needs_trigger=True) for step in steps]
-    needs_trigger = all(
-        len(batch.entities) == len(_Batch(step, kinds, needs_trigger=False).entities)
-        for step, batch in zip(steps, batches)
-        if len(batch.entities) < sum(len(spans) for _, spans in step)
-    )
-    if not needs_trigger:
-        batches = [_Batch(step, kinds, needs_trigger=False) for step in steps]
+    outlines = np.unique(np.concatenate([np.zeros(0, np.uint64), *map(_annotated_outlines, steps)]))
+    batches = [_Batch(step, kinds, outlines) for step in steps]
+    n_unlearned = sum(len(spans) for _, spans in examples) - sum(len(batch.entities) for batch in batches)
     features = _supported_features(batches)
     weights, transitions = np.zeros((len(features) + 1, len(kinds))), np.zeros((len(kinds), len(kinds)))
     weight_squares, transition_squares = np.full_like(weights, 0.01), np.full_like(transitions, 0.01)
@@ -108,7 +108,14 @@ def train(examples: Sequence[tuple[str, Sequence[Span]]], n_epochs: int = 3, rat
         weights[rows] += rate * by_weight / np.sqrt(weight_squares[rows])
         weights[-1] = 0
         transitions += rate * by_transition / np.sqrt(transition_squares)
-    return SpanModel(kinds, features, weights.astype(np.float32), transitions, needs_trigger)
+    return SpanModel(kinds, features, weights.astype(np.float32), transitions, outlines, n_unlearned)
+
+
+def _annotated_outlines(examples: Sequence[Example]) -> np.ndarray:
+    lines = Lines([text for text, _ in examples])
+    places = [lines.tokens_within(n, span.start, span.end) for n, (_, spans) in enumerate(examples) for span in spans]
+    firsts, stops = np.array(places, np.int64).reshape(-1, 2).T
+    return lines.outlines(firsts, stops)[lines.can_be_entities(firsts, stops)]
 
 
 def _supported_features(batches: Sequence["_Batch"]) -> pd.Index:
@@ -158,11 +165,9 @@ def _log_product(logs: np.ndarray, matrix: np.ndarray) -> np.ndarray:
 class _Batch:
     """The candidates of some annotated lines, and what the annotations say of them."""
 
-    def __init__(
-        self, examples: Sequence[tuple[str, Sequence[Span]]], kinds: Sequence[str], needs_trigger: bool
-    ) -> None:
+    def __init__(self, examples: Sequence[Example], kinds: Sequence[str], outlines: np.ndarray) -> None:
         lines = Lines([text for text, _ in examples])
-        firsts, stops, hashes = map(np.concatenate, zip(*lines.candidates(needs_trigger)))
+        firsts, stops, hashes = map(np.concatenate, zip(*lines.candidates(outlines)))
         numbers, self.features = pd.factorize(hashes.T.ravel())
         self.numbers = numbers.astype(np.min_scalar_type(len(self.features))).reshape(hashes.T.shape)
         owners = lines.owners[firsts]

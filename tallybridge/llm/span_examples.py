@@ -13,10 +13,14 @@ _FORMS = {
     "name": """
         {Title}. «{Word}»; {Title} «{Word}»; {Title}. «{Word} {Word}»; {Title} «{Word} {Word}»;
         {Title}. «^. {Word}»; {Title}. «{Word} {Word}-{Word}»; {Naming}: «{Word} {Word}»;
-        {naming} {copula} «{Word} {Word}»; {naming} «{Word} {Word}»; {Naming}, «{Word} {Word}»""",
+        {naming} {copula} «{Word} {Word}»; {naming} «{Word} {Word}»; {Naming}, «{Word} {Word}»;
+        {Owner} {naming}: «{person}»; {owner} {naming} {copula} «{person}»; {Title}. «{person}»; {Naming}: «{person}»;
+        {Contact}: «{person}»; {contact} {copula} «{person}»; {Contact} «{person}»; «{Given} {Word}»;
+        {word} «{Given} {Word}»; «{Given} ^. {Word}»; «{Given} {Given} {Word}»; «{Given} {Word}-{Word}»""",
     "address": """
         «{number} {Word} {Street}»; «{number} {Word} {Word} {Street}»; «{number} {street} {Word} {Word}»;
-        «{number}, {street} {Word}»; «{Street} {Word} {number}»; «{Word}{ending} {number}»""",
+        «{number}, {street} {Word}»; «{Street} {Word} {number}»; «{Word}{ending} {number}»;
+        «{number}^ {Word} {Street}»; {word}, «{number}^ {Word} {Street}»""",
     "birth_date": "{born} {copula} «{date}»; {born} «{date}»; {Born}: «{date}»",
     "local_phone": """
         «(999) 999-9999»; «999-999-9999»; «999.999.9999»; {phone} «999 999 9999»; {Phone}: «9999 9999999»;
@@ -28,7 +32,8 @@ _FORMS = {
         ^^^^: «^^99 9999 9999 9999 9999 9999 999»""",
     "spelled_email": """
         «{word} at {word} dot {word}»; «{word}.{word} at {word} dot {word}»; «{word} [at] {word} [dot] {word}»;
-        «{word}(at){word}(dot){word}»; «{word} dot {word} at {word} dot {word}»""",
+        «{word}(at){word}(dot){word}»; «{word} dot {word} at {word} dot {word}»; «{given} at {word} dot {word}»;
+        {contact} «{given} at {word} dot {word}»; {Contact}: «{word} at {word} dot {word}»""",
     "secret": """
         {secret} = "«{key}»"; {secret} = '«{key}»'; {secret}=«{key}»; {Secret}: «{key}»; "{secret}": "«{key}»";
         {word}_{secret}=«{key}»; {word}_{secret} = «{key}»; {Secret} «{key}»; {secret} {copula} «{key}»""",
@@ -42,9 +47,17 @@ _DECOYS = """
     {naming} {word}; {naming} {copula} {word}; {naming}. {Word}; {Naming} {word}; {title} {word}; {Title} {word};
     {title}. {Word}; {title}, {word}; {secret} {word}; {secret} {copula} {word}; {Secret}: {word} {word};
     {secret} = {number}; {secret}. {Word}; {word} dot {word}; {number} {word} {word} {street}; {phone} {number};
-    {born} {word} 9999; +9 (999) 999-9999; {word}.99@{word}9.{word}.{word}; 199.99.9.99; 9999999999999999"""
+    {born} {word} 9999; +9 (999) 999-9999; {word}.99@{word}9.{word}.{word}; 199.99.9.99; 9999999999999999;
+    {thing} {naming} {copula} {Word} {Word}; {Thing} {naming}: {Word} {Word}; {thing} {naming} {Word} {Word};
+    {word} {thing} {naming} {copula} {Word} {Word}; {thing} {naming}: {Word} {Word}; {Word} {Word};
+    {word} {Word} {Word}; {copula} {Word} {Word}; {Word} {Word} {Word}; ^^^ {Word} {Word} {Word}; {Contact} {Word};
+    {contact} {copula} {word}; {Contact} | {Word} {Word}; {owner} {word}; {Given} {word}; {Owner} {Word} {Word};
+    {word} {at} {word} {at} {word}; {word} {at} {word} {word} {word}; {At} {At} {At}; {Copula} {Copula} {Word};
+    {number} {word} {Word} {Word}"""
 
+_PERSONS = "{Word} {Word}; {Given} {Word}"
 _DATES = "9999-99-99; 99.99.9999; 99/99/9999; 9/9/9999; {day} {Month} 9999; {Month} {day}, 9999"
+_KIND_WEIGHTS = [forms.count(";") + 8 for forms in _FORMS.values()]
 _KEY_ALPHABETS = ("0123456789abcdef", string.ascii_letters + string.digits)
 _OPTIONS = {"9": string.digits, "^": string.ascii_uppercase, "ending": STREET_ENDINGS, **CUE_WORDS}
 _PLACEHOLDER = re.compile(r"\{(\w+)\}|[9^]")
@@ -62,7 +75,7 @@ class _Maker(random.Random):
     def line(self) -> tuple[str, list[Span]]:
         text, spans = self._prose(self.randint(0, 4)), []
         for _ in range(self.choice((1, 1, 2))):
-            kind = self.choice(list(_FORMS)) if self.random() < 0.55 else None
+            kind = self.choices(list(_FORMS), _KIND_WEIGHTS)[0] if self.random() < 0.55 else None
             lead, *marked = re.split("[«»]", self._one_of(_FORMS[kind] if kind else _DECOYS))
             text = f"{text} {lead}".lstrip()
             if kind:
@@ -99,6 +112,6 @@ class _Maker(random.Random):
             case "card":
                 stem = self._filled("9" * 15)
                 return next(filter(is_card, (stem + digit for digit in string.digits)))
-            case "date":
-                return self._one_of(_DATES)
+            case "date" | "person":
+                return self._one_of(_DATES if name == "date" else _PERSONS)
         return self.choice(_OPTIONS[name])

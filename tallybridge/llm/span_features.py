@@ -4,12 +4,13 @@ Features see the class of a cue word, a punctuation mark itself, and of any othe
 therefore holds none of the personal data that it was trained on.
 """
 
-import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 from tallybridge.llm import arrays
@@ -21,25 +22,34 @@ MAX_SPAN_TOKENS = 16
 CUE_WORDS = {
     "title": "mr mrs ms dr prof herr frau mme monsieur madame sr sra señor señora".split(),
     "naming": "name surname signed regards heiße appelle llamo".split(),
+    "owner": "my his her your first last full customer patient mein mon mi".split(),
+    "thing": "product file project host domain brand company table package code".split(),
+    "contact": "contact dear attn cc write wrote ask meet met speak spoke thank thanks kontakt liebe lieber".split(),
+    "given": """
+        ada ahmed alan alice amy ana andrew ann anna antonio ben carlos carmen charles claire daniel david elena
+        elizabeth emily emma eva fatima george grace hans helen henry isabel jack james jane jean jennifer john josé
+        joseph juan julia karl kate klaus laura linda lisa luis maria marie mary michael miguel mohammed nina olivia
+        omar paul peter pierre priya richard robert sarah sofia sophie stefan susan thomas tom william""".split(),
     "secret": "password passwd secret token key apikey bearer passwort contraseña".split(),
     "dot": ["dot"],
     "at": ["at"],
-    "copula": "is was on ist am est le es el".split(),
+    "copula": "is was on to with ist am est le es el".split(),
     "born": "born birth birthday dob geboren geburtsdatum né née nacido nacida".split(),
     "phone": "phone tel call mobile fax telefon téléphone teléfono".split(),
-    "street": "street road avenue lane drive boulevard rue calle avenida".split(),
+    "street": "street st road rd avenue ave lane drive boulevard blvd rue calle avenida".split(),
     "month": "january february march april may june july august september october november december".split(),
 }
 STREET_ENDINGS = ("straße", "strasse", "gasse", "allee", "platz")
 
-# A segment is near a trigger if it holds one or starts soon after one: a digit, or a cue for data without digits.
-_TRIGGER_WORDS = [word for cue in ("title", "naming", "secret", "dot") for word in CUE_WORDS[cue]]
-_TRIGGER_REACH = 4
-TRIGGER_PATTERN = rf"(?i)[0-9]|(?:\b|_)(?:{'|'.join(_TRIGGER_WORDS)})(?:\b|_)"
+# A cue bears on a segment that starts within so many tokens after it.
+_CUE_REACH = 4
 
 _CUES = {word: cue for cue, words in CUE_WORDS.items() for word in words}
-_TOKEN = re.compile(r"[^\W_]+|\S")
-_STARTS_PER_BLOCK = 8192
+
+# The classes of tokens. That of a punctuation mark is `_MARK` plus its code point.
+_CARD, _DIGITS, _MIXED, _LOWER, _CAPITALISED, _UPPER, _LETTERS, _MARK = range(1, 9)
+
+_SEGMENTS_PER_BLOCK = 16_384
 
 
 class Segments(NamedTuple):
@@ -59,34 +69,45 @@ class Lines:
 
     def __init__(self, lines: Sequence[str]) -> None:
         self.patterned = [pattern_spans(line) for line in lines]
-        numbers, tokens, counts = {"\n": 0}, [], []
-        for line in lines:
-            found = [(*match.span(), numbers.setdefault(match[0], len(numbers))) for match in _TOKEN.finditer(line)]
-            tokens.append(np.array([*found, (len(line) + 1, len(line) + 1, 0)]))
-            counts.append(len(found) + 1)
-        self.bounds, self.owners = arrays.bounds_of(counts), arrays.owners_of(counts)
-        self.starts, self.ends, token_numbers = np.concatenate(tokens).T.copy()
-        traits = np.array([_traits(token) for token in numbers], np.uint64).T[:, token_numbers]
-        self.symbols, self.shapes, self.outlines, self.cues, self.n_digits, self.triggers = traits
-
-    def candidates(self, needs_trigger: bool) -> Iterator[Segments]:
-        """All segments of up to `MAX_SPAN_TOKENS` tokens, or those near a trigger, in blocks of bounded size."""
-        places, line_breaks = np.arange(len(self.owners)), self.bounds[self.owners + 1] - 1
-        triggers = np.append(np.flatnonzero(self.triggers), len(places)) if needs_trigger else places
-        nearest = triggers[np.searchsorted(triggers, np.maximum(places - _TRIGGER_REACH, self.bounds[self.owners]))]
-        least_stops = np.maximum(places, nearest) + 1
-        taken = self._within_patterns()
-        counts = np.maximum(np.minimum(places + MAX_SPAN_TOKENS, line_breaks) - least_stops + 1, 0) * ~taken
+        line_starts = arrays.bounds_of([len(line) + 2 for line in lines])
+        tokens = _Tokens("".join(f"{line} \n" for line in lines), line_starts[1:] - 1)
+        self.bounds = np.searchsorted(tokens.starts, line_starts)
+        self.owners = arrays.owners_of(np.diff(self.bounds))
+        self.starts, self.ends = tokens.starts - line_starts[self.owners], tokens.ends - line_starts[self.owners]
+        self.spaced = (self.starts != np.roll(self.ends, 1)) | arrays.starts_run(self.owners)
+        self.n_digits, self.cues = tokens.n_digits, tokens.cues()
+        self.classes, self.shapes = tokens.classes_and_shapes()
+        self.symbols = np.where(self.cues != 0, self.cues, self.shapes)
+        self._class_sums = _pair_sums(self.classes, self.spaced)
+        self._taken = self._within_patterns()
+
+    def outlines(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """The hash of each segment's outline: the classes of its tokens, and where there are spaces between them."""
+        return self._class_sums[stops] - self._class_sums[firsts + 1] + self.classes[firsts]
+
+    def can_be_entities(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+        """Which segments have 1 to `MAX_SPAN_TOKENS` tokens of one line, and cut into no span of fixed form."""
+        fits = (firsts < stops) & (stops - firsts <= MAX_SPAN_TOKENS) & (self.owners[firsts] == self.owners[stops])
+        return fits & ~self._taken[firsts] & ~(self._taken[stops - 1] & self._taken[stops])
+
+    def candidates(self, outlines: np.ndarray) -> Iterator[Segments]:
+        """All segments, anywhere, that have one of the outlines and can be entities, in blocks of bounded size."""
+        is_possible = np.zeros(1 << 16, bool)
+        is_possible[outlines.astype(np.uint16)] = True
+        # The outlines' low bits rule out nearly all other segments, in a few operations on short integers.
+        sums, heads = self._class_sums.astype(np.uint16), (self.classes - self._class_sums[1:]).astype(np.uint16)
+        lengths = range(1, MAX_SPAN_TOKENS + 1)
+        found = [np.flatnonzero(is_possible.take(sums[length:-1] + heads[:-length])) for length in lengths]
+        firsts = np.concatenate(found)
+        stops = firsts + np.repeat(lengths, list(map(len, found)))
+        wanted = np.flatnonzero(np.isin(self.outlines(firsts, stops), outlines) & self.can_be_entities(firsts, stops))
         describe = _SpanFeatures(self)
-        for start in range(0, len(places), _STARTS_PER_BLOCK):
-            block = slice(start, start + _STARTS_PER_BLOCK)
-            firsts, stops = np.repeat(places[block], counts[block]), arrays.ranges(least_stops[block], counts[block])
-            whole = ~(taken[stops - 1] & taken[stops])
-            yield Segments(firsts[whole], stops[whole], describe(firsts[whole], stops[whole]))
+        for block in np.split(wanted, range(_SEGMENTS_PER_BLOCK, len(wanted), _SEGMENTS_PER_BLOCK)):
+            yield Segments(firsts[block], stops[block], describe(firsts[block], stops[block]))
 
     def tokens_within(self, line_no: int, start: int, end: int) -> tuple[int, int]:
         """The range of a line's tokens that lie wholly between two code points."""
-        first, stop = self.bounds[line_no : line_no + 2]
+        first, stop = self.bounds[line_no], self.bounds[line_no + 1] - 1
         return (
             first + np.searchsorted(self.starts[first:stop], start),
             first + np.searchsorted(self.ends[first:stop], end, "right"),
@@ -100,36 +121,88 @@ class Lines:
         return within
 
 
+class _Tokens:
+    """The tokens of a text, from `starts` to `ends` in code points. Its `line_breaks` are tokens too."""
+
+    def __init__(self, text: str, line_breaks: np.ndarray) -> None:
+        self._text, self._points = text, np.frombuffer(text.encode("utf-32-le"), np.uint32).astype(np.intp)
+        self._alphabet = np.flatnonzero(np.bincount(self._points))
+        self._in_word, is_blank = self._which(str.isalnum), self._which(str.isspace)
+        is_blank[line_breaks] = False
+        continues = self._in_word & np.roll(self._in_word, 1)
+        self.starts = np.flatnonzero(~is_blank & ~continues)
+        self.ends = np.flatnonzero(~is_blank & ~np.roll(continues, -1)) + 1
+        self.n_digits = self._count(self._which("0123456789".__contains__))
+
+    def classes_and_shapes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes of each token's class, and of that together with its rough length."""
+        lengths, is_upper = self.ends - self.starts, self._which(str.isupper)
+        n_upper, n_lower = self._count(is_upper), self._count(self._which(str.islower))
+        is_number = self.n_digits == lengths
+        cards = is_number & (lengths >= 13) & (lengths <= 19)
+        cards[cards] = [is_card(self._text[start:end]) for start, end in zip(self.starts[cards], self.ends[cards])]
+        if_short = np.where(lengths < 3, lengths, 0)
+        conditions, classes, sizes = zip(
+            (~self._in_word[self.starts], _MARK + self._points[self.starts], 0),
+            (cards, _CARD, 0),
+            (is_number, _DIGITS, np.minimum(lengths, 12)),
+            (self.n_digits > 0, _MIXED, np.searchsorted([4, 8, 16, 32], lengths, "right")),
+            ((n_upper == 0) & (n_lower > 0), _LOWER, if_short),
+            ((n_upper == 1) & is_upper[self.starts], _CAPITALISED, if_short),
+            ((n_upper > 0) & (n_lower == 0), _UPPER, if_short),
+        )
+        hashes = arrays.mix(np.select(conditions, classes, _LETTERS).astype(np.uint64))
+        return hashes, arrays.combine(hashes, np.select(conditions, sizes, if_short))
+
+    def cues(self) -> np.ndarray:
+        """The hash of each token's class of cue words, or 0."""
+        data = np.frombuffer(self._text.encode(), np.uint8)
+        offsets = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+        with_gaps = arrays.byte_strings(data, offsets[np.column_stack((self.starts, self.ends)).ravel()])
+        words = with_gaps.view(pa.string()).take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+        lowered = pc.utf8_lower(words.dictionary)
+        numbers = pc.index_in(lowered, pa.array(list(_CUES))).fill_null(-1).to_numpy()
+        hashes = np.array([*map(_hash, _CUES.values()), 0], np.uint64)[numbers]
+        for ending in STREET_ENDINGS:
+            hashes[pc.ends_with(lowered, ending).to_numpy(zero_copy_only=False)] = _hash("street")
+        return hashes[words.indices.to_numpy()]
+
+    def _which(self, test: Callable[[str], bool]) -> np.ndarray:
+        passes = np.zeros(self._alphabet[-1] + 1, bool)
+        passes[self._alphabet] = [test(chr(point)) for point in self._alphabet]
+        return passes.take(self._points)
+
+    def _count(self, characters: np.ndarray) -> np.ndarray:
+        so_far = arrays.bounds_of(characters)
+        return so_far[self.ends] - so_far[self.starts]
+
+
 class _SpanFeatures:
     """Running sums over the tokens, from which the features of any segment follow in constant time."""
 
     def __init__(self, lines: Lines) -> None:
         self.lines = lines
-        self.spaced = (lines.starts != np.roll(lines.ends, 1)).astype(np.int64)
-        self.n_spaces, self.n_digits = arrays.bounds_of(self.spaced), arrays.bounds_of(lines.n_digits)
-        self.cue_sums = _running_sum(lines.cues)
-        # A segment's pattern is the sum of the hashes of its pairs of neighbours, and of what parts them.
-        self.symbol_sums, self.outline_sums = (
-            _running_sum(arrays.combine(arrays.combine(np.roll(tokens, 1), tokens), self.spaced))
-            for tokens in (lines.symbols, lines.outlines)
-        )
-        # What leads up to each token: the nearest cue within reach, and all that stands between the two.
-        self.lead_ins, between = np.zeros_like(lines.cues), np.zeros_like(lines.cues)
-        is_copula = lines.cues == _hash("copula")
-        for distance in range(1, _TRIGGER_REACH + 1):
-            between = arrays.combine(between, np.roll(lines.symbols, distance))
-            is_cue = np.roll((lines.cues != 0) & ~is_copula, distance)
-            in_line = np.arange(len(between)) - distance >= lines.bounds[lines.owners]
-            self.lead_ins = np.where((self.lead_ins == 0) & is_cue & in_line, between, self.lead_ins)
+        self.n_spaces, self.n_digits = arrays.bounds_of(lines.spaced), arrays.bounds_of(lines.n_digits)
+        self.cue_sums, self.symbol_sums = _running_sum(lines.cues), _pair_sums(lines.symbols, lines.spaced)
+        # What leads up to each token: the nearest cue within reach and all that stands between the two, and the cue
+        # right before that one, as in 'my name' or 'file name'.
+        self.lead_ins, self.qualifiers = np.zeros_like(lines.cues), np.zeros_like(lines.cues)
+        cues = np.flatnonzero((lines.cues != 0) & (lines.cues != _hash("copula")))
+        reaches = np.minimum(np.diff(cues, append=len(lines.cues)), lines.bounds[lines.owners[cues] + 1] - 1 - cues)
+        between = np.zeros(len(cues), np.uint64)
+        for distance in range(1, _CUE_REACH + 1):
+            cues, between, reaches = (values[reaches >= distance] for values in (cues, between, reaches))
+            between = arrays.combine(between, lines.symbols[cues + distance - 1])
+            self.lead_ins[cues + distance], self.qualifiers[cues + distance] = between, lines.cues[cues - 1]
 
     def __call__(self, firsts: np.ndarray, stops: np.ndarray) -> np.ndarray:
         lines, lasts = self.lines, stops - 1
         symbols, shapes, n_tokens = lines.symbols, lines.shapes, stops - firsts
         pattern = arrays.combine(self.symbol_sums[stops] - self.symbol_sums[firsts + 1], symbols[firsts])
-        outline = arrays.combine(self.outline_sums[stops] - self.outline_sums[firsts + 1], lines.outlines[firsts])
+        outline = lines.outlines(firsts, stops)
         cues, lead_in = self.cue_sums[stops] - self.cue_sums[firsts], self.lead_ins[firsts]
-        before = arrays.combine(symbols[firsts - 1], self.spaced[firsts])
-        after = arrays.combine(symbols[stops], self.spaced[stops])
+        before = arrays.combine(symbols[firsts - 1], lines.spaced[firsts])
+        after = arrays.combine(symbols[stops], lines.spaced[stops])
         templates = (
             (n_tokens,),
             (pattern,),
@@ -140,16 +213,22 @@ class _SpanFeatures:
             (outline, after),
             (lead_in, shapes[firsts]),
             (lead_in, n_tokens),
+            (lead_in, self.qualifiers[firsts]),
+            (lines.classes[firsts], self.qualifiers[firsts]),
             (before, symbols[firsts]),
             (symbols[lasts], after),
-            (cues, lines.outlines[firsts], lines.outlines[lasts]),
+            (cues, lines.classes[firsts], lines.classes[lasts]),
             (self.n_digits[stops] - self.n_digits[firsts], self.n_spaces[stops] - self.n_spaces[firsts + 1]),
             (np.log2(lines.ends[lasts] - lines.starts[firsts]).astype(np.int64), n_tokens),
         )
         seeds = arrays.mix(np.arange(1, len(templates) + 1, dtype=np.uint64))
-        return np.column_stack(
-            [reduce(arrays.combine, parts, np.full(len(firsts), seed)) for seed, parts in zip(seeds, templates)]
-        )
+        hashes = [reduce(arrays.combine, parts, np.full(len(firsts), seed)) for seed, parts in zip(seeds, templates)]
+        return np.stack(hashes).T
+
+
+def _pair_sums(hashes: np.ndarray, spaced: np.ndarray) -> np.ndarray:
+    """Running sums over the hashes of neighbours and what parts them. A segment's share of these is its pattern."""
+    return _running_sum(arrays.combine(arrays.combine(np.roll(hashes, 1), hashes), spaced))
 
 
 def _running_sum(hashes: np.ndarray) -> np.ndarray:
@@ -158,23 +237,3 @@ def _running_sum(hashes: np.ndarray) -> np.ndarray:
 
 def _hash(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode())
-
-
-def _traits(token: str) -> tuple[int, ...]:
-    """The hashes of a token's symbol, shape, outline and cue class, its number of digits, and whether it triggers."""
-    lowered, n_digits = token.lower(), sum(map(token.count, "0123456789"))
-    cue = _CUES.get(lowered) or ("street" if lowered.endswith(STREET_ENDINGS) else None)
-    if not token.isalnum():
-        outline = shape = token
-    elif n_digits == len(token) and is_card(token):
-        outline = shape = "card"
-    elif n_digits == len(token):
-        outline, shape = "digits", f"digits{min(len(token), 12)}"
-    elif n_digits:
-        outline, shape = "mixed", f"mixed{min(len(token).bit_length(), 6)}"
-    else:
-        cases = {"lower": token.islower(), "capitalised": token.istitle(), "upper": token.isupper(), "letters": True}
-        outline = next(name for name, applies in cases.items() if applies)
-        shape = outline + (str(len(token)) if len(token) < 3 else "")
-    is_trigger = n_digits > 0 or lowered in _TRIGGER_WORDS
-    return _hash(cue or shape), _hash(shape), _hash(outline), _hash(cue) if cue else 0, n_digits, is_trigger

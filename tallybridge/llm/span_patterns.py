@@ -12,7 +12,10 @@ _MAILBOX_CHARACTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 _IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
-_PHONE = re.compile(r"\+[ ().0-9-]+[0-9]")
+_PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
+
+# Every match holds one of these.
+_DIGIT_OR_AT = re.compile(r"[0-9@]")
 
 _OCTET = re.compile(r"0*(?:1?[0-9]{1,2}|2[0-4][0-9]|25[0-5])")
 
@@ -27,6 +30,8 @@ class Span(NamedTuple):
 
 def pattern_spans(text: str) -> list[Span]:
     """Each kind's leftmost matches that do not overlap, less those that fail its check, by kind and then start."""
+    if not _DIGIT_OR_AT.search(text):
+        return []
     checked = (("ip", _IP, _is_ip), ("card", _CARD, is_card), ("phone", _PHONE, _is_phone))
     numbers = (Span(kind, *m.span()) for kind, pattern, check in checked for m in pattern.finditer(text) if check(m[0]))
     return [*_emails(text), *numbers]

@@ -17,6 +17,40 @@ from tests.llm.support import assert_clashes_kept, prose, sha256, table_of, with
 from tests.support.compare import rows_of
 from tests.support.tables import Tables
 
+# Lines that no generator has made, with what a reader would mask between « and ».
+HAND_WRITTEN = """
+The minutes were taken by «Susan Okafor» and approved without changes.
+Yesterday I spoke with «Tariq Nwosu» about the lease.
+Dear «Ingrid Vasquez», thank you for your patience.
+Mrs. «Whitlock» asked for a later appointment.
+Our new treasurer, «Peter Lindqvist», starts in the spring.
+«Zbigniew Harlow» won the regional final.
+Patient name: «Noor Castellano», date of birth: «14/02/1987»
+He was born on «9 October 1962» in a small town.
+Send the parcel to «48 Larkspur Road» before noon.
+Sie wohnt in der «Lindenstraße 12» in einer kleinen Wohnung.
+Je m'appelle «Claire Fontaine» et j'habite «7 rue Mirabeau».
+The office moved to «1200 North Harbor Blvd» last year.
+Flat 3, «Rosewood Court», is where she lives.
+Call «555-010-4477» after six, or fax «(555) 010-2231».
+Her SSN is «078-05-1120», according to the form.
+Transfer it to «DE44 5001 0517 5407 3249 31» by Friday.
+export API_KEY=«9f8e7d6c5b4a39281706f5e4»
+The password is «hunter2hunter2», do not share it.
+Reach me: «mira at postbox dot example».
+Regards, «Helen Marsh»
+The United Nations met in New York to discuss the Paris Agreement.
+Licensed under the GNU General Public License, version 3.
+Project name: Blue Harvest
+Order 4417 shipped on 3 May 2021 and weighed 12 kg.
+The key to good bread is time; the secret is salt.
+Contact Us | Privacy Policy | Terms Of Service
+Chapter 12 covers Linear Algebra and Fourier Series.
+The train leaves at 10:45 from platform 9.
+Commit 3f2a9c1d fixed the build on Windows Server.
+Thanks to Open Source, the work took a week.
+"""
+
 
 def digits(text):
     return [int(character) for character in text if character.isdigit()]
@@ -30,7 +64,7 @@ PLAIN_PATTERNS = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", bool),
     "ip": (r"[0-9]+(\.[0-9]+){3}", lambda found: all(int(part) <= 255 for part in found.split("."))),
     "card": (r"[0-9]([ -]?[0-9])+", lambda found: 13 <= len(digits(found)) <= 19 and passes_luhn(digits(found))),
-    "phone": (r"\+[ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
+    "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
 }
 
 
@@ -66,6 +100,11 @@ def test_patterns_match_as_plain_regular_expressions_do():
     assert kinds == set(PLAIN_PATTERNS)
 
 
+@pytest.mark.parametrize("text", ["sum + 123 456 789", "+(49) 30 1234 5678", "+.1234567890"])
+def test_a_phone_number_has_a_digit_right_after_its_plus(text):
+    assert pattern_spans(text) == []
+
+
 @pytest.mark.parametrize("seed", range(5))
 def test_the_recursions_equal_enumerating_all_labellings(seed):
     generator = np.random.default_rng(seed)
@@ -93,6 +132,23 @@ def test_held_out_precision_and_recall():
     assert len(found & wanted) >= 0.95 * max(len(found), len(wanted))
 
 
+def test_precision_and_recall_on_hand_written_lines():
+    texts, wanted = [], set()
+    for number, line in enumerate(HAND_WRITTEN.strip().splitlines()):
+        texts.append(re.sub("[«»]", "", line))
+        wanted |= {(number, marked) for marked in re.findall("«(.*?)»", line)}
+    decoded = default_span_model().decode(Lines(texts))
+    found = {(n, texts[n][span.start : span.end]) for n, spans in enumerate(decoded) for span in spans}
+    assert len(found & wanted) >= 0.85 * len(found) and len(found & wanted) >= 0.7 * len(wanted)
+
+
+def test_annotations_that_cannot_be_learned_are_reported(spark):
+    schema = "text string, spans array<struct<kind: string, start: int, end: int>>"
+    rows = [("a " * 20, [{"kind": "run", "start": 0, "end": end} for end in (0, 31, 33, 999)])]
+    with pytest.warns(match="3 annotations were not learned"):
+        assert fit_span_model(table_of(spark, rows, schema)).n_unlearned == 3
+
+
 def test_what_is_masked_and_what_is_left(docs):
     masked = {
         "Write to Dr. Ada Quill, ada@mail.example.": "Write to Dr. <NAME>, <EMAIL>.",
@@ -102,8 +158,11 @@ def test_what_is_masked_and_what_is_left(docs):
         "ask ada at mail dot example for 4111 1111 1111 1111": "ask <SPELLED_EMAIL> for <CARD>",
         "paid by 4111111111111111 12/29 today": "paid by <LOOSE_CARD> 12/29 today",
         "1.2.3.4@host.example": "<EMAIL>",
+        "Please write to Ada Lovelace": "Please write to <NAME>",
+        "Contact: John Smith, 221B Baker St": "Contact: <NAME>, <ADDRESS>",
     }
     clean = ["Version 2.0 came out in 2019 and costs $1,299.00.", "The name of the game is the key to it.", "300.1.2.3"]
+    clean += ["The product name is Apache Spark", "File name: Annual Report"]
     result = mask_personal_data(docs(*masked, *clean), default_span_model())
     assert [text for _, text in rows_of(result)] == [*masked.values(), *clean]
 
@@ -137,7 +196,7 @@ def test_a_model_learns_a_new_kind_from_annotations(spark, docs):
     assert rows_of(mask_personal_data(docs("ID-987 10.0.0.1"), untrained), "text") == ["ID-987 <IP>"]
 
 
-def test_a_model_learns_spans_that_are_near_no_trigger(spark, docs):
+def test_a_model_learns_spans_that_are_near_no_digit_or_cue(spark, docs):
     rows = []
     for n in range(300):
         lead, name = prose(2 + n % 4, n).capitalize(), prose(2, 1000 + n).title()
@@ -152,7 +211,6 @@ def test_a_model_learns_spans_that_are_near_no_trigger(spark, docs):
         None: None,
     }
     assert [text for _, text in rows_of(mask_personal_data(docs(*masked), model))] == list(masked.values())
-    assert default_span_model().needs_trigger
 
 
 def test_the_sample_corpus(spark, sample):
