@@ -1,8 +1,10 @@
 """Language identification by kernel ridge regression on a string kernel, with Nyström landmarks."""
 
+import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +24,7 @@ UNDETERMINED = "und"
 _PASSAGE_CHARS = (16, 48, 256)
 _LANDMARK_CHARS = 1024
 
-_BYTES_PER_PRODUCT = 1 << 16
+_PASSAGES_PER_PRODUCT = 32
 _N_FITTING_TASKS = 8
 
 
@@ -38,32 +40,28 @@ class LanguageModel:
     spectrum: Spectrum
     weights: np.ndarray
 
-    def predict(self, texts: pa.Array, passages_below: float = -np.inf) -> pa.Array:
-        """The language with the highest output for each text, and that output clipped to the range of 0 to 1.
-
-        Outputs shrink as a text outgrows the landmarks, which lack ever more of its n-grams. A longer text whose
-        outputs all stay under `passages_below` is judged by its passages instead.
-        """
-        strings = arrays.strings(texts)
-        outputs = self.spectrum.project(strings, self.weights)
-        for at in np.flatnonzero(outputs.max(axis=1) < passages_below):
-            if len(strings[at]) > _LANDMARK_CHARS:
-                outputs[at] = self._passage_outputs(strings[at])
+    def predict(self, texts: pa.Array) -> pa.Array:
+        """The language with the highest output for each text, and that output clipped to the range of 0 to 1."""
+        outputs = self.outputs(arrays.strings(texts))
         given = texts.is_valid().to_numpy(zero_copy_only=False)
         names = pa.array([*self.languages, UNDETERMINED])
         best = names.take(np.where(given, outputs.argmax(axis=1), len(self.languages)))
         return pa.StructArray.from_arrays([best, outputs.max(axis=1).clip(0, 1) * given], ["lang_pred", "score"])
 
-    def _passage_outputs(self, text: str) -> np.ndarray:
-        """The mean outputs of all the text's passages of a landmark's length, weighted by their numbers of letters."""
-        sums, n_letters = np.zeros(len(self.languages)), 0
-        for start in range(0, len(text), _BYTES_PER_PRODUCT):
-            part = text[start : start + _BYTES_PER_PRODUCT]
-            passages = [part[at : at + _LANDMARK_CHARS] for at in range(0, len(part), _LANDMARK_CHARS)]
+    def outputs(self, texts: Sequence[str]) -> np.ndarray:
+        """Each text's mean outputs over all its passages, weighted by their numbers of letters.
+
+        Kernel values shrink as a text outgrows the landmarks, which lack ever more of its n-grams. So every text is
+        cut into even passages no longer than a landmark, and its score does not depend on its length.
+        """
+        sums, n_letters = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        numbered = ((number, passage) for number, text in enumerate(texts) for passage in _even_passages(text))
+        for batch in batched(numbered, _PASSAGES_PER_PRODUCT):
+            owners, passages = map(list, zip(*batch))
             counts = np.array([self.spectrum.count_letters(passage) for passage in passages])
-            sums += counts @ self.spectrum.project(passages, self.weights)
-            n_letters += counts.sum()
-        return sums / max(n_letters, 1)
+            np.add.at(sums, owners, counts[:, None] * self.spectrum.project(passages, self.weights))
+            np.add.at(n_letters, owners, counts)
+        return sums / np.maximum(n_letters, 1)[:, None]
 
 
 def fit_language_model(
@@ -106,7 +104,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel | None) -> DataFram
     """Add `lang_pred` and its `score` from 0 to 1, both judged from the whole text alone.
 
     A text that is null or has no letter gets 'und' and 0, as does any text if there is no model. A tie goes to
-    the language that sorts first. Repeated rows get equal results.
+    the language that sorts first. Repeated rows get equal results. A very long text is held whole in one task and
+    scored passage by passage, like any other. An empty table gives an empty one.
     """
     return with_fields(docs, _prediction(model))
 
@@ -116,8 +115,8 @@ def filter_by_language(
 ) -> DataFrame:
     """The documents that are in one of the `wanted` languages, or in any learned one, with `lang` set to it.
 
-    Texts without a letter go, and those in which no language reaches `min_score`, either in the text as a whole or
-    on average over all its passages. That average does not fall with length, so no text goes for being long.
+    Texts without a letter go, and those whose score by `identify_languages` is under `min_score`. That score does
+    not fall with length, so no text goes for being long.
     Without a model nothing is known against a text that has a letter, so it stays as it is.
     """
     if model is None:
@@ -125,16 +124,19 @@ def filter_by_language(
     name = spare_name(docs, "prediction")
     language, score = F.col(name)["lang_pred"], F.col(name)["score"]
     accepted = _has_letter() & language.isin(*(wanted or model.languages)) & (score >= min_score)
-    judged = compute_once(docs, **{name: _prediction(model, passages_below=min_score)})
+    judged = compute_once(docs, **{name: _prediction(model)})
     return judged.where(accepted).withColumn("lang", language).drop(name)
 
 
-def _prediction(model: LanguageModel | None, passages_below: float = -np.inf) -> Column:
+def _prediction(model: LanguageModel | None) -> Column:
     if model is None:
         return record(lang_pred=F.lit(UNDETERMINED), score=F.lit(0.0))
-    judge = partial(model.predict, passages_below=passages_below)
-    predict = text_function(judge, "lang_pred string, score double", max_bytes=_BYTES_PER_PRODUCT)
-    return predict(F.when(_has_letter(), F.col("text")))
+    return text_function(model.predict, "lang_pred string, score double")(F.when(_has_letter(), F.col("text")))
+
+
+def _even_passages(text: str) -> Iterator[str]:
+    n_passages = math.ceil(len(text) / _LANDMARK_CHARS)
+    return (text[len(text) * n // n_passages : len(text) * (n + 1) // n_passages] for n in range(n_passages))
 
 
 def _has_letter() -> Column:

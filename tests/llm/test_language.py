@@ -5,7 +5,7 @@ import math
 import numpy as np
 import pytest
 
-from tallybridge.llm import queries
+from tallybridge.llm import language, queries
 from tallybridge.llm.language import filter_by_language, fit_language_model, identify_languages
 from tallybridge.llm.spectrum_kernel import landmark_spectrum
 from tallybridge.llm.tables import read_corpus
@@ -23,15 +23,41 @@ def model(spark):
     return fit_language_model(with_clashes(table_of(spark, LABELLED + unusable, SCHEMA)), n_landmarks=48)
 
 
-def test_the_kernel_counts_shared_n_grams():
+def kernel(texts, landmarks, max_length):
     def grams(text):
-        spaced = "   " + "".join(c if c.isalpha() else " " for c in text.lower()) + "   "
-        return {spaced[at : at + n] for n in (1, 2, 3) for at in range(len(spaced) - n + 1)}
+        spaced = "    " + "".join(c if c.isalpha() else " " for c in text.lower()) + "    "
+        return {spaced[at : at + n] for n in range(1, max_length + 1) for at in range(len(spaced) - n + 1)}
+
+    own, known = list(map(grams, texts)), list(map(grams, landmarks))
+    return np.array([[len(a & b) / math.sqrt(len(a) * len(b)) for b in known] for a in own])
+
 
+def test_the_kernel_counts_shared_n_grams():
     landmarks, texts = ["Grüße, Welt", "the world"], ["WELT", "the the 42 world!", "", "水"]
     spectrum, present = landmark_spectrum(landmarks, 3)
-    expected = [[len(grams(t) & grams(m)) / math.sqrt(len(grams(t)) * len(grams(m))) for m in landmarks] for t in texts]
-    assert spectrum.project(texts, present) / np.sqrt(present.sum(axis=0)) == pytest.approx(np.array(expected))
+    assert spectrum.project(texts, present) / np.sqrt(present.sum(axis=0)) == pytest.approx(kernel(texts, landmarks, 3))
+
+
+def test_scores_equal_a_dense_ridge_fit_on_the_landmarks(spark, docs, monkeypatch):
+    # Texts this short are their own passages, so each is learned from four times.
+    labelled = [(prose(3, n, letters)[:16], lang) for lang, letters in LETTERS.items() for n in range(8)]
+    landmarks = []
+    monkeypatch.setattr(language, "landmark_spectrum", lambda *own: landmarks.extend(own[0]) or landmark_spectrum(*own))
+    fitted = fit_language_model(table_of(spark, labelled, SCHEMA), n_landmarks=9, ridge=0.5)
+
+    among = kernel([text for text, _ in labelled * 4], landmarks, 4)
+    targets = np.array([[lang == known for known in LETTERS] for _, lang in labelled * 4])
+    coefficients = np.linalg.solve(among.T @ among + 0.5 * kernel(landmarks, landmarks, 4), among.T @ targets)
+    unseen = [prose(4, 99, letters) for letters in LETTERS.values()]
+    outputs = kernel(unseen, landmarks, 4) @ coefficients
+    _, predicted, scores = zip(*rows_of(identify_languages(docs(*unseen), fitted), "doc_id", "lang_pred", "score"))
+    assert list(predicted) == [list(LETTERS)[best] for best in outputs.argmax(axis=1)]
+    assert scores == pytest.approx(outputs.max(axis=1).clip(0, 1), abs=1e-3)
+
+
+def test_a_tie_goes_to_the_language_that_sorts_first(spark, docs):
+    torn = fit_language_model(table_of(spark, [("same words", "zz"), ("same words", "mm")], SCHEMA))
+    assert rows_of(identify_languages(docs("same words"), torn), "lang_pred") == ["mm"]
 
 
 def test_the_model_does_not_depend_on_order_or_repeats(spark, model):
@@ -73,6 +99,8 @@ def test_the_filter_drops_no_text_for_its_length(spark, docs):
     texts = docs(*long, unknown_but_for_its_start)
     assert min(map(len, long)) > 2_000_000
     assert rows_of(filter_by_language(texts, ordinary), "doc_id", "lang") == list(enumerate(alphabets))
+    scores = rows_of(identify_languages(docs(*(long[0][:n] for n in (1024, 1025, 50_000, None))), ordinary), "score")
+    assert min(scores) > 0.5 and max(scores) - min(scores) < 0.1
 
 
 def test_nothing_to_learn_from_and_nothing_to_judge(spark, docs, model):
