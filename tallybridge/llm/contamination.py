@@ -5,7 +5,8 @@ are partitioned by size, in powers of two, and for each partition the documents
 least size. Under a hash function, an item's least shingle is then likely to be the least of its block too, if the
 document has it at all. The index holds a few minima per item, however long the item is.
 
-An item too short for a shingle is a single shingle of its own length, and is looked up exactly.
+An item too short for a shingle is a single shingle of its own length, and is looked up exactly. Ordinary text
+holds such items by chance, as it does the answers 'A' and 'yes', so only a distinctive one counts as a leak.
 """
 
 import math
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from tallybridge.functions.expressions import bind, constant, or_no_entries
 from tallybridge.llm.frames import ROW_KEY, broadcast_if_small, join_findings, keyed_texts, require, stage_packed
 from tallybridge.operators.expand import compute_once
+from tallybridge.operators.keyed import lookup
+from tallybridge.storage.folders import stage
 
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 
@@ -37,11 +40,18 @@ class Containment:
     Words are lower-cased runs of letters and digits; in scripts without spaces, each of these is a word of its own.
     `max_miss` bounds the probability of overlooking a pair in the worst case: one right at the threshold, whose
     shingles are strewn all over the document.
+
+    An item that is too short for a shingle is distinctive if it has `min_words` words or `min_chars` characters, and
+    is rare: no more distinct texts hold it than `max_holders` plus the share `max_holder_share` of all rows.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     max_miss: float = 0.0005
+    min_words: int = 3
+    min_chars: int = 20
+    max_holders: int = 10
+    max_holder_share: float = 0.0001
 
     def __post_init__(self) -> None:
         require(0 < self.threshold <= 1 and 0 < self.max_miss < 1, "the threshold and the miss rate must be shares")
@@ -56,25 +66,32 @@ class Containment:
 def flag_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
     """Add `leaks`: the `item_id` and exact `containment` of each of the items, with their `text`, that a text holds.
 
-    The list is sorted. An item with too few words for one shingle is held by the texts that have all its words in
-    a row. A text or an item without words, null included, matches nothing.
-    Repeated items count once, and a null `item_id` is listed as null. Each row of the documents, whatever its id,
-    gets the result of its own text.
+    An item with too few words for one shingle is held by the texts that have all its words in a row. All of those
+    are listed in `short_matches`, with the `n_texts` distinct texts that hold them; the distinctive ones are leaks too.
+
+    Both lists are sorted. A text or an item without words, null included, matches nothing. Repeated items count once,
+    and a null `item_id` is listed as null. Each row of the documents, whatever its id, gets the result of its own
+    text. A very long text is held whole in one task. An empty table gives an empty one, and no items give no leaks.
     """
-    leaks = _leaks(docs, items, containment).groupBy(*ROW_KEY)
-    found = leaks.agg(F.sort_array(F.collect_set(F.struct("item_id", "containment"))).alias("leaks"))
-    flagged = join_findings(docs, broadcast_if_small(stage_packed(found), 48 + 32 * F.size("leaks")))
-    return flagged.withColumn("leaks", or_no_entries(F.col("leaks")))
+
+    def listed(condition: Column, measure: str) -> Column:
+        return F.sort_array(F.collect_set(F.when(condition, F.struct("item_id", measure))))
+
+    lists = {"leaks": listed(F.col("is_leak"), "containment"), "short_matches": listed(F.col("n_texts") > 0, "n_texts")}
+    matches = _leaks(docs, items, containment).groupBy(*ROW_KEY)
+    found = stage_packed(matches.agg(*(entries.alias(name) for name, entries in lists.items())))
+    flagged = join_findings(docs, broadcast_if_small(found, 64 + 32 * sum(map(F.size, lists))))
+    return flagged.withColumns({name: or_no_entries(F.col(name)) for name in lists})
 
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, containment: Containment = Containment()) -> DataFrame:
-    """The documents in which `flag_contaminated` finds no item, unchanged."""
-    found = stage_packed(_leaks(docs, items, containment).select(*ROW_KEY).distinct())
+    """The documents in which `flag_contaminated` finds no leak, unchanged."""
+    found = stage_packed(_leaks(docs, items, containment).where("is_leak").select(*ROW_KEY).distinct())
     return join_findings(docs, broadcast_if_small(found), "left_anti")
 
 
 def _leaks(docs: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:
-    """The pairs of a document and an item that it holds, with their `containment`."""
+    """The pairs of a document and an item that it holds, with `containment`, `is_leak` and a short one's `n_texts`."""
     items = items.select("item_id", "text").distinct().withColumn("item_key", F.xxhash64("text"))
     wanted = F.array_distinct(_spelled(containment.shingle_words))
     items = compute_once(items, n_words=F.size(_words()), wanted=wanted).where(F.col("n_words") > 0)
@@ -82,17 +99,24 @@ def _leaks(docs: DataFrame, items: DataFrame, containment: Containment) -> DataF
 
     is_short = F.col("n_words") < containment.shingle_words
     leaks = _shingled_leaks(docs, items.where(~is_short), containment)
+    leaks = leaks.withColumns({"n_texts": F.lit(None).cast("long"), "is_leak": F.lit(True)})
     lengths = sorted(row.n_words for row in items.where(is_short).select("n_words").distinct().collect())
-    return leaks.unionByName(_verbatim_leaks(docs, items.where(is_short), lengths)) if lengths else leaks
+    return leaks.unionByName(_short_matches(docs, items.where(is_short), lengths, containment)) if lengths else leaks
 
 
-def _verbatim_leaks(docs: DataFrame, items: DataFrame, lengths: Sequence[int]) -> DataFrame:
+def _short_matches(docs: DataFrame, items: DataFrame, lengths: Sequence[int], containment: Containment) -> DataFrame:
     """The pairs in which all words of an item, which has one of the `lengths`, stand in a row in the document."""
-    phrases = items.select("item_id", F.array_join(_words(), " ").alias("phrase"))
+    phrases = items.select("item_id", "n_words", F.array_join(_words(), " ").alias("phrase"))
     held = F.concat(*(or_no_entries(F.array_distinct(_spelled(n_words))) for n_words in lengths))
-    runs = keyed_texts(docs).select(*ROW_KEY, F.explode(held).alias("phrase"))
-    pairs = runs.join(broadcast_if_small(phrases, 64 + F.octet_length("phrase")), "phrase")
-    return pairs.select(*ROW_KEY, "item_id", F.lit(1.0).alias("containment"))
+    texts = keyed_texts(docs, F.xxhash64("text").alias("text_hash"))
+    runs = texts.select(*ROW_KEY, "text_hash", F.explode(held).alias("phrase"))
+    pairs = stage(runs.join(broadcast_if_small(phrases, 64 + F.octet_length("phrase")), "phrase"))
+
+    counts = pairs.groupBy("phrase").agg(F.count_distinct("text_hash").alias("n_texts"))
+    is_rare = F.col("n_texts") <= containment.max_holders + containment.max_holder_share * docs.count()
+    is_long = (F.col("n_words") >= containment.min_words) | (F.length("phrase") >= containment.min_chars)
+    judged = lookup(pairs, counts, "phrase").withColumns({"containment": F.lit(1.0), "is_leak": is_rare & is_long})
+    return judged.select(*ROW_KEY, "item_id", "containment", "n_texts", "is_leak")
 
 
 def _shingled_leaks(docs: DataFrame, items: DataFrame, containment: Containment) -> DataFrame:

@@ -118,7 +118,11 @@ def chat_digests(turns: DataFrame, template: chat.ChatTemplate = chat.ChatTempla
 
 
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each document holds benchmark items, which ones, and the highest containment among them."""
+    """Whether each document holds benchmark items, which ones, and the highest containment among them.
+
+    `short_items` lists, as id:count, the items of a few words that it holds, and how many distinct texts do.
+    """
+    counted = F.transform("short_matches", lambda match: F.concat_ws(":", match["item_id"], match["n_texts"]))
     flagged = contamination.flag_contaminated(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
     return flagged.select(
         "doc_id",
@@ -126,6 +130,7 @@ def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("leaks").cast("long").alias("n_items"),
         F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("items"),
         F.coalesce(F.array_max("leaks.containment"), F.lit(0.0)).alias("containment"),
+        F.array_join(counted, ",").alias("short_items"),
     )
 
 

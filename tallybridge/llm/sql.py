@@ -57,14 +57,23 @@ WITH spaced AS (
     WHERE NOT is_item OR width = least(len(words), 5)
 ), wanted AS (
     SELECT id AS item_id, shingle, count(*) OVER (PARTITION BY id) AS size FROM shingles WHERE is_item
-), leaks AS (
-    SELECT id AS doc_id, item_id, count(*) / size AS share
+), matches AS (
+    SELECT id AS doc_id, item_id, count(*) / size AS share, min(shingle) AS phrase
     FROM shingles JOIN wanted USING (shingle) WHERE NOT is_item
     GROUP BY id, item_id, size HAVING share >= 0.8
+), judged AS (
+    SELECT doc_id, item_id, share, len(string_split(phrase, ' ')) AS n_words,
+           count(DISTINCT text) OVER (PARTITION BY phrase) AS n_texts,
+           n_words = 5 OR (n_words >= 3 OR length(phrase) >= 20)
+               AND n_texts <= (SELECT 10 + 0.0001 * count(*) FROM documents) AS is_leak
+    FROM matches JOIN documents USING (doc_id)
 )
-SELECT doc_id, count(share) > 0 AS contaminated, count(share) AS n_items,
-       coalesce(string_agg(item_id, ',' ORDER BY item_id), '') AS items, coalesce(max(share), 0) AS containment
-FROM documents LEFT JOIN leaks USING (doc_id)
+SELECT doc_id, count(*) FILTER (is_leak) > 0 AS contaminated, count(*) FILTER (is_leak) AS n_items,
+       coalesce(string_agg(item_id, ',' ORDER BY item_id) FILTER (is_leak), '') AS items,
+       coalesce(max(share) FILTER (is_leak), 0) AS containment,
+       coalesce(string_agg(concat_ws(':', item_id, n_texts), ',' ORDER BY item_id NULLS FIRST) FILTER (n_words < 5), '')
+           AS short_items
+FROM documents LEFT JOIN judged USING (doc_id)
 GROUP BY doc_id
 """
 

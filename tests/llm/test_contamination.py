@@ -6,7 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from tallybridge.llm import frames, queries, sql
-from tallybridge.llm.contamination import drop_contaminated, flag_contaminated
+from tallybridge.llm.contamination import Containment, drop_contaminated, flag_contaminated
 from tallybridge.llm.tables import SCHEMAS
 from tests.llm.support import assert_clashes_kept, assert_equals_sql, edited, prose, table_of, with_clashes
 from tests.support.compare import rows_of
@@ -46,9 +46,9 @@ def test_whole_edited_cut_and_split_items_of_all_sizes(docs, items, monkeypatch)
 
 
 def test_null_short_long_and_repeated_rows(docs, items):
-    rows = [(1, None), (2, ""), (3, "too short"), (4, f"{prose(200_000, 1)}\n{ITEM.upper()}"), (None, ITEM)]
+    rows = [(1, None), (2, ""), (3, "far too short"), (4, f"{prose(200_000, 1)}\n{ITEM.upper()}"), (None, ITEM)]
     frame = with_clashes(docs(*rows, (5, ITEM), (5, ITEM), (5, "the same id with clean words")))
-    benchmark = with_clashes(items((7, ITEM), (7, ITEM), (None, ITEM), (8, None), (9, ""), (10, "too short")))
+    benchmark = with_clashes(items((7, ITEM), (7, ITEM), (None, ITEM), (8, None), (9, ""), (10, "far too short")))
     both = [(None, 1.0), (7, 1.0)]
     flagged = flag_contaminated(frame.selectExpr("*", "'mine' AS leaks"), benchmark)
     assert leaks_in(flagged) == [both, [], [], [(10, 1.0)], both, both, both, []]
@@ -69,13 +69,22 @@ def test_short_items_and_scripts_without_spaces(spark, docs, items, tmp_path):
         "?!": [],
         f"{prose(50, 1)} {ITEM} {prose(50, 2)}": [0, 1, 6],
     }
-    flagged = flag_contaminated(docs(*held), items(*enumerate(benchmark)))
+    flagged = flag_contaminated(docs(*held), items(*enumerate(benchmark)), Containment(min_words=1))
     assert leaks_in(flagged) == [[(item_id, 1.0) for item_id in item_ids] for item_ids in held.values()]
     pq.write_table(table_of(spark, enumerate(held), SCHEMAS["documents"]).toArrow(), tmp_path / "documents.parquet")
     pq.write_table(items(*enumerate(benchmark)).toArrow(), tmp_path / "benchmark.parquet")
     assert_equals_sql(queries.benchmark_decontamination(spark, str(tmp_path)), sql.CONTAINED_ITEMS, str(tmp_path))
 
 
+def test_common_short_items_are_reported_and_only_distinctive_ones_drop_a_text(docs, items):
+    benchmark = items(*enumerate(["A", "yes", "none of the above", "who built this bridge?"]))
+    clean = [f"{prose(9, n)} a none of the above" for n in range(11)] + ["Yes, it is."]
+    frame = docs(*clean, *["Who built this bridge? A mason."] * 30)
+    assert rows_of(drop_contaminated(frame, benchmark), "text") == sorted(clean)
+    found = rows_of(flag_contaminated(frame, benchmark).where("doc_id BETWEEN 10 AND 12"), "doc_id", "short_matches")
+    assert [matches for _, matches in found] == [[(0, 12), (2, 11)], [(1, 1)], [(0, 12), (3, 1)]]
+
+
 def test_empty_tables(docs, items):
     assert flag_contaminated(docs(), items((1, ITEM))).collect() == []
     assert leaks_in(flag_contaminated(docs(ITEM), items())) == [[]]
