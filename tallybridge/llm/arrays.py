@@ -1,5 +1,6 @@
 """Hashing and ragged-array steps that the operators run inside tasks."""
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -138,6 +139,13 @@ class Words:
             hashes[word] = xxhash.xxh3_64_intdigest(self.data[self.starts[word] : self.ends[word]])
         return hashes
 
+    def digests(self, chosen: np.ndarray) -> np.ndarray:
+        """The two halves of a 128-bit digest of each chosen word. Unlike `hashes`, these cannot be made to collide."""
+        lengths = self.ends[chosen] - self.starts[chosen]
+        words = byte_strings(self.data[ranges(self.starts[chosen], lengths)], bounds_of(lengths)).dictionary_encode()
+        digests = b"".join([hashlib.blake2s(word).digest() for word in words.dictionary.to_numpy(zero_copy_only=False)])
+        return np.frombuffer(digests, "<u8").reshape(-1, 4)[words.indices.to_numpy(), :2].T
+
 
 def window_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
     """A hash of each run of `size` consecutive symbols, built by doubling."""

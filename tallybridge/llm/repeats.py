@@ -37,12 +37,14 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
 
     The texts are recompressed, which gives each stretch of about ten windows one high-level symbol as its anchor.
     A first shuffle counts the anchors, and clears the stretches whose anchor occurs once. A second counts the
-    96-bit names of the windows around shared anchors, and clears those that occur once. Whatever is not cleared
-    is repeated. So only unique symbols travel back to their document, and a passage that millions of documents
-    share shrinks to one row per task before it is shuffled.
+    96-bit names of the windows around shared anchors, and clears those that occur once. These names come from
+    cryptographic digests of the words themselves, so words that only share their symbol are told apart. Whatever is
+    not cleared is repeated. So only unique symbols travel back to their document, and a passage that millions of
+    documents share shrinks to one row per task before it is shuffled.
 
     A null text has no words and gives ''. A text shorter than the window stays whole. Every row is a document,
-    whatever its id, so repeated rows are repeats of each other.
+    whatever its id, so repeated rows are repeats of each other. A very long text is held whole in one task. An empty
+    table gives an empty one.
     """
     require(window >= 1, f"a window must have at least one word, not {window}")
     unshared, verified = spare_name(docs, "unshared"), spare_name(docs, "verified")
@@ -84,8 +86,8 @@ def _suspect_windows(window: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBa
     words = Words(batch["text"])
     starts = _uncleared_starts(words, window, batch["cleared"])
     needed = np.flatnonzero(arrays.covered(starts, starts + window, len(words)))
-    hashes, at = words.hashes()[needed], np.searchsorted(needed, starts)
-    name, second_name = (arrays.window_hashes(symbols, window)[at] for symbols in (hashes, arrays.mix(hashes)))
+    at = np.searchsorted(needed, starts)
+    name, second_name = (arrays.window_hashes(half, window)[at] for half in words.digests(needed))
     yield _stretch_rows(batch, words, starts, 1, name=name.view(np.int64), second_name=second_name.astype(np.int32))
 
 

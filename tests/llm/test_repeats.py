@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallybridge.llm import arrays, queries, recompression, sql
@@ -58,6 +59,14 @@ def test_a_very_long_text_and_a_passage_in_many_documents(docs):
     assert_equals_counting(docs(*texts), texts, 35)
 
 
+def test_words_that_share_their_symbol_are_told_apart(docs):
+    # Two words made up so that their 64-bit hashes collide.
+    twins = ["jntxbqdvmmmmmmmm", "hnufvgodkxVqubEj"]
+    assert len(set(arrays.Words(pa.array(twins)).hashes())) == 1
+    texts = [f"{prose(17, 1)} {word} {prose(17, 2)}" for word in twins]
+    assert rows_of(remove_repeats(docs(*texts)), "n_removed") == [0, 0]
+
+
 def test_what_stays_keeps_its_layout(docs):
     cut = remove_repeats(docs(" one\n\ntwo a  b\tc three\n", "a b c"), 3)
     assert rows_of(cut, "kept_text") == ["", " one\n\ntwo three\n"]
