@@ -33,7 +33,7 @@ def scan_licenses(
     highest score. Both lists are sorted.
 
     A null or empty text has no words and empty lists. Each row, whatever its id, gets the result of its own text.
-    Other columns are ignored.
+    Other columns are ignored. A very long text is held whole in one task. An empty table gives an empty one.
     """
     per_label = _leading(_placed_matches(docs, templates, threshold)).groupBy(*ROW_KEY, "label")
     found = per_label.agg(F.max("score").alias("score")).groupBy(*ROW_KEY)
@@ -50,9 +50,10 @@ def scan_licenses(
 def match_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, threshold: float = 0.8) -> DataFrame:
     """Every pair of a text block and a template of whose tokens the block has at least the share `threshold`.
 
-    A token is a pair of neighbouring words, regardless of case. Blocks are twice as long as the longest template
-    and overlap by half, so no notice is cut. A row has the columns of `ROW_KEY`, the block's first `word_no`, the
-    template's `template_no`, `label` and `family`, and the share as `score`.
+    A token is a pair of neighbouring words, regardless of case. A template meets blocks of twice its own length,
+    rounded up to a power of two, whatever other templates there are. They overlap by half, so no notice is cut. A row
+    has the columns of `ROW_KEY`, the block's first `word_no`, the template's `template_no`, `label` and `family`, and
+    the share as `score`.
 
     Both sides order their tokens by frequency in all documents, rarest first. If they have enough in common, their
     first common token lies in a short prefix of either, so only prefixes are joined. The lengths, and the positions
@@ -66,8 +67,7 @@ def _placed_matches(docs: DataFrame, templates: Sequence[Template], threshold: f
     """The rows of `match_blocks` with their `block_no`, and as `hits` each shared `token` and the word it is `at`."""
     require(0 < threshold <= 1, f"the threshold must be above 0 and at most 1, not {threshold}")
     notices = stage_packed(_template_tokens(docs.sparkSession, templates))
-    stride = notices.agg(F.max("word_no") + 1).first()[0]
-    require(stride is not None, "there must be a template of at least two words")
+    require(not notices.isEmpty(), "there must be a template of at least two words")
     vocabulary = broadcast_if_small(notices.select(*_TOKEN, "token").distinct(), 96)
 
     hits = stage(_tokens(keyed_texts(docs)).join(vocabulary, _TOKEN).select(*ROW_KEY, "word_no", "token"))
@@ -75,23 +75,27 @@ def _placed_matches(docs: DataFrame, templates: Sequence[Template], threshold: f
     ranks = broadcast_if_small(stage_packed(counts.select("token", F.struct("count", "token").alias("rank"))), 64)
 
     ordered = F.sort_array(F.collect_set("rank"))["token"]
-    wanted = notices.join(ranks, "token").groupBy("template_no", "label", "family").agg(ordered.alias("wanted"))
+    by_template = notices.join(ranks, "token").groupBy("template_no", "label", "family", "stride", "family_stride")
+    wanted = by_template.agg(ordered.alias("wanted"))
     wanted = stage_packed(wanted.withColumn("needed", F.ceil(F.round(F.size("wanted") * threshold, 9)).cast("int")))
-    least_needed = wanted.agg(F.min("needed")).first()[0]
+    least = wanted.groupBy("stride").agg(F.min("needed").alias("least_needed"))
+    uses = stage_packed(notices.select("token", "stride").distinct().join(least, "stride").join(ranks, "token"))
 
+    stride = F.col("stride")
     own_start = F.col("word_no") - F.col("word_no") % stride
     hit = record(at=F.col("word_no"), token=F.col("token")).alias("hit")
+    sizing = [*ROW_KEY, "stride", "least_needed"]
     blocks = (
-        hits.join(ranks, "token")
-        .select(*ROW_KEY, "rank", hit, F.explode(F.array(own_start, own_start - stride)).alias("word_no"))
+        hits.join(broadcast_if_small(uses, 80), "token")
+        .select(*sizing, "rank", hit, F.explode(F.array(own_start, own_start - stride)).alias("word_no"))
         .where(F.col("word_no") >= 0)
-        .groupBy(*ROW_KEY, "word_no")
+        .groupBy(*sizing, "word_no")
         .agg(ordered.alias("held"), F.collect_set("hit").alias("hits"))
-        .where(F.size("held") >= least_needed)
+        .where(F.size("held") >= F.col("least_needed"))
     )
     shared = F.filter("hits", lambda hit: F.array_contains("wanted", hit["token"]))
-    block_no = (F.col("word_no") / stride).cast("long")
-    return _similar_sets(blocks, wanted, least_needed).withColumns({"hits": shared, "block_no": block_no})
+    block_no = (F.col("word_no") / F.col("family_stride")).cast("long")
+    return _similar_sets(blocks, wanted).withColumns({"hits": shared, "block_no": block_no})
 
 
 def _leading(matches: DataFrame) -> DataFrame:
@@ -118,20 +122,20 @@ def _leading(matches: DataFrame) -> DataFrame:
     return compute_once(rivalled, taken=F.flatten(better["place"])).where(n_tokens(own) >= F.col("needed"))
 
 
-def _similar_sets(blocks: DataFrame, templates: DataFrame, least_needed: int) -> DataFrame:
+def _similar_sets(blocks: DataFrame, templates: DataFrame) -> DataFrame:
     """Join the blocks to the templates of whose `wanted` tokens they have `held` as many as are `needed`."""
     needed, n_held, n_wanted = F.col("needed"), F.size("held"), F.size("wanted")
-    probes = blocks.select("*", F.posexplode(F.slice("held", 1, n_held - least_needed + 1)).alias("held_at", "token"))
-    index = templates.select(
-        "template_no", "needed", F.posexplode(F.slice("wanted", 1, n_wanted - needed + 1)).alias("wanted_at", "token")
-    )
+    held_prefix = F.slice("held", 1, n_held - F.col("least_needed") + 1)
+    wanted_prefix = F.slice("wanted", 1, n_wanted - needed + 1)
+    probes = blocks.select("*", F.posexplode(held_prefix).alias("held_at", "token"))
+    index = templates.select("template_no", "stride", "needed", F.posexplode(wanted_prefix).alias("wanted_at", "token"))
     is_long_enough, can_still_reach = n_held >= needed, n_held - F.col("held_at") >= needed
     met_earlier = F.arrays_overlap(F.slice("held", 1, F.col("held_at")), F.slice("wanted", 1, F.col("wanted_at")))
     n_shared = F.size(F.array_intersect("held", "wanted"))
     return (
-        probes.join(broadcast_if_small(index), "token")
+        probes.join(broadcast_if_small(index), ["stride", "token"])
         .where(is_long_enough & can_still_reach)
-        .join(broadcast_if_small(templates.drop("needed"), 96 + 8 * n_wanted), "template_no")
+        .join(broadcast_if_small(templates.drop("stride", "needed"), 96 + 8 * n_wanted), "template_no")
         .where(~met_earlier & (n_shared >= needed))
         .withColumn("score", n_shared / n_wanted)
     )
@@ -149,12 +153,18 @@ def _tokens(texts: DataFrame) -> DataFrame:
 
 
 def _template_tokens(spark: SparkSession, templates: Sequence[Template]) -> DataFrame:
-    """The templates' pairs of words, each with a `token` that equal pairs share."""
+    """The templates' pairs of words, each with a `token` that equal pairs share.
+
+    A template's blocks start every `stride` words; `family_stride` is the longest of those in its family.
+    """
     listed = constant([t._asdict() for t in templates], "array<struct<label: string, family: string, text: string>>")
     rows = spark.range(1, numPartitions=1).select(F.posexplode(listed).alias("template_no", "template"))
     pairs = _tokens(rows.select("template_no", "template.*"))
     first_place = F.min(F.shiftleft(F.col("template_no").cast("long"), 32) + F.col("word_no"))
-    return pairs.withColumn("token", first_place.over(Window.partitionBy(*_TOKEN)))
+    last_no = F.max("word_no").over(Window.partitionBy("template_no"))
+    stride = F.when(last_no > 0, F.pow(2, F.length(F.bin(last_no)))).otherwise(1).cast("int")
+    sized = pairs.withColumns({"token": first_place.over(Window.partitionBy(*_TOKEN)), "stride": stride})
+    return sized.withColumn("family_stride", F.max("stride").over(Window.partitionBy("family")))
 
 
 def _mentions(phrases: Mapping[str, str]) -> Column:

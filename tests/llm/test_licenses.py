@@ -8,7 +8,7 @@ import pytest
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.llm import queries
-from tallybridge.llm.license_templates import NAMING_PHRASES, Template
+from tallybridge.llm.license_templates import NAMING_PHRASES, TEMPLATES, Template
 from tallybridge.llm.licenses import match_blocks, scan_licenses
 from tests.llm.support import prose, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
@@ -29,10 +29,10 @@ def test_the_filters_lose_no_block(docs, threshold):
     notices, texts = [words(n) for n in (2, 4, 7, 11, 11, 16)], [words(chooser.randrange(90)) for _ in range(60)]
     texts += [words(n) + notices[-1] + words(9) for n in range(16)]
     shares = (
-        (doc_id, start, number, len(wanted & set(pairwise(text[start : start + 31]))) / len(wanted))
+        (doc_id, start, number, len(wanted & set(pairwise(text[start : start + 2 * stride + 1]))) / len(wanted))
         for doc_id, text in enumerate(texts)
-        for start in range(0, len(text), 15)
-        for number, wanted in enumerate(set(pairwise(notice)) for notice in notices)
+        for number, (wanted, stride) in enumerate(zip(map(set, map(pairwise, notices)), (1, 4, 8, 16, 16, 16)))
+        for start in range(0, len(text), stride)
     )
     templates = [Template("label", "family", " ".join(notice)) for notice in notices]
     matched = match_blocks(docs(*map(" ".join, texts)), templates, threshold)
@@ -69,6 +69,13 @@ def test_separate_notices_of_one_family_are_all_listed(docs):
     assert [notices for *_, notices in found_in(scan_licenses(docs(*cases)))] == list(cases.values())
 
 
+def test_an_unrelated_template_changes_no_label(docs):
+    texts = docs(f"all rights {prose(150, 1)} rights reserved", "All rights reserved.")
+    for templates in (TEMPLATES, [*TEMPLATES, Template("other", "other", prose(500, 2))]):
+        found = [notices for *_, notices in found_in(scan_licenses(texts, templates))]
+        assert found == [[], [("all-rights-reserved", 1.0)]]
+
+
 def test_null_long_and_repeated_rows(docs):
     reserved = [("all-rights-reserved", 1.0)]
     rows = [(1, None), (2, ""), (3, prose(200_000, 1) + " all rights reserved, mit license"), (None, "none")]
