@@ -25,14 +25,14 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the rows whose text holds an item of the `benchmark` table, however short. Texts without words stay."""
+    """Drop the rows whose text leaks an item of the `benchmark` table. Texts without words stay."""
     return contamination.drop_contaminated(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by the name of its kind, and count the characters anew. A null text stays null."""
+    """Replace personal data by the name of its kind, and count any `n_chars` anew. A null text stays null."""
     masked = personal_data.mask_personal_data(docs, personal_data.default_span_model())
-    return masked.withColumn("n_chars", F.length("text").cast("long"))
+    return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
