@@ -11,8 +11,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybridge.functions.expressions import bind, look_up
-from tallybridge.functions.json_text import record
+from tallybridge.functions.expressions import look_up
 from tallybridge.functions.text import matches
 
 SPACE_CHARACTERS = " \t\r\n"
@@ -34,6 +33,17 @@ _TOKENS_IN_ORDER = rf"{_SPACE}{_BETWEEN_COMMAS}(?:,{_SPACE}(?:{_KEY})?+{_BETWEEN
 # Brackets that match within five levels. Taking these out first leaves next to none to be sorted.
 _SHALLOW_PAIRS = reduce(lambda inner, _: rf"\[(?:{inner})*+\]|\{{(?:{inner})*+\}}", range(4), r"\[\]|\{\}")
 
+# Of `pieces` that each end in a bracket, the opening and the closing ones, with the depth inside that bracket.
+_PLACED = "transform(pieces, (text, place) -> named_struct('place', place, 'text', text))"
+_OPENERS = f"""transform(
+    filter({_PLACED}, piece -> substr(piece.text, -1) IN ('[', '{{')),
+    (piece, n_alike) -> named_struct('depth', 2 * n_alike - piece.place + 1, 'piece', piece))"""
+_CLOSERS = f"""transform(
+    filter({_PLACED}, piece -> substr(piece.text, -1) IN (']', '}}')),
+    (piece, n_alike) -> named_struct('depth', piece.place - 2 * n_alike, 'piece', piece))"""
+_PAIR_UP = f"""pieces -> NOT array_contains({_CLOSERS}.depth, 0) AND array_join(sort_array({_OPENERS}).piece.text, '')
+    = translate(array_join(sort_array({_CLOSERS}).piece.text, ''), ']}}', '[{{')"""
+
 # The kinds of JSON values other than numbers, by their first character.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -43,7 +53,7 @@ def is_valid(text: Column) -> Column:
     signs = F.regexp_replace(text, rf'(?:{STRING_PATTERN}|[^"\[\]{{}},:]++)++', "")
     brackets = F.replace(F.replace(F.replace(signs, F.lit(",:"), F.lit("}{")), F.lit(","), F.lit("][")), F.lit(":"))
     unsettled = F.regexp_extract_all(F.regexp_replace(brackets, _SHALLOW_PAIRS, ""), F.lit("."), 0)
-    return F.when(matches(text, _TOKENS_IN_ORDER), bind(unsettled, _pair_up)).otherwise(False)
+    return F.when(matches(text, _TOKENS_IN_ORDER), _apply(_PAIR_UP, unsettled)).otherwise(False)
 
 
 def kind(text: Column) -> Column:
@@ -53,33 +63,18 @@ def kind(text: Column) -> Column:
 
 
 def cut_off(text: Column, max_depth: int) -> Column:
-    """A valid object or array in which the containers at `max_depth` hold nothing but `CUT_MARK`."""
-
-    def emptied(piece: Column) -> Column:
-        marked = F.when(piece["text"].endswith("]"), f'"{CUT_MARK}"]').otherwise(f'"{CUT_MARK}":0}}')
-        return piece.withField("text", F.when(piece["depth"] == max_depth, marked).otherwise(piece["text"]))
-
-    def shallow(pieces: Column) -> Column:
-        both = F.concat(_with_depths(pieces, closing=False), F.transform(_with_depths(pieces, closing=True), emptied))
-        kept = F.transform(F.filter(both, lambda p: p["depth"] <= max_depth), lambda p: p.dropFields("depth"))
-        return F.array_join(F.sort_array(kept)["text"], "")
-
-    return bind(F.regexp_extract_all(text, F.lit(rf'\G(?:{STRING_PATTERN}|[^"\[\]{{}}]++)*+[\[\]{{}}]'), 0), shallow)
-
-
-def _pair_up(brackets: Column) -> Column:
-    opening, closing = (F.sort_array(_with_depths(brackets, closing=side)) for side in (False, True))
-    alike = F.array_join(opening["text"], "") == F.translate(F.array_join(closing["text"], ""), "]}", "[{")
-    return alike & ~F.array_contains(closing["depth"], 0)
-
-
-def _with_depths(pieces: Column, *, closing: bool) -> Column:
-    """Of pieces that each end in a bracket, those of one direction: its `depth`, and their `place` and `text`."""
-
-    def with_depth(piece: Column, n_alike: Column) -> Column:
-        surplus = piece["place"] - 2 * n_alike
-        return record(depth=surplus if closing else 1 - surplus, place=piece["place"], text=piece["text"])
-
-    placed = F.transform(pieces, lambda text, place: record(place=place, text=text))
-    own = F.filter(placed, lambda piece: F.substring(piece["text"], -1, 1).isin(*("]}" if closing else "[{")))
-    return F.transform(own, with_depth)
+    """A valid text in which the containers at `max_depth` hold nothing but `CUT_MARK`."""
+    emptied = f"""if(endswith(closer.piece.text, ']'), '"{CUT_MARK}"]', '"{CUT_MARK}":0}}')"""
+    shallow = f"""pieces -> array_join(sort_array(concat(
+        filter({_OPENERS}, opener -> opener.depth <= {max_depth}).piece,
+        filter({_CLOSERS}, closer -> closer.depth < {max_depth}).piece,
+        transform(
+            filter({_CLOSERS}, closer -> closer.depth = {max_depth}),
+            closer -> named_struct('place', closer.piece.place, 'text', {emptied})))).text, '')"""
+    pieces = F.regexp_extract_all(text, F.lit(rf'\G(?:{STRING_PATTERN}|[^"\[\]{{}}]++)*+[\[\]{{}}]'), 0)
+    return F.when(text.rlike(rf"\A{_SPACE}[\[{{]"), _apply(shallow, pieces)).otherwise(text)
+
+
+def _apply(function: str, value: Column) -> Column:
+    """Apply a lambda function given in SQL. Every parse has these, and as columns they are slow to put together."""
+    return F.call_function("transform", F.array(value), F.expr(function))[0]

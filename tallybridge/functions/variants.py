@@ -12,11 +12,13 @@ from tallybridge.functions.expressions import bind
 from tallybridge.functions.numbers import decimal_text, plain_number
 
 # What the parser cannot take: deeper nesting, a longer key or number, or a document that exceeds 128 MB as a variant.
-MAX_DEPTH, MAX_TOKEN_CHARS = 999, 50_000
+# It would take 1,000 levels, but Spark renders a variant by recursion, which can then overflow an executor's stack.
+MAX_DEPTH, MAX_TOKEN_CHARS = 250, 50_000
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
+    "maxNestingDepth": str(MAX_DEPTH),
     "maxNumLen": str(MAX_TOKEN_CHARS),
     "maxStringLen": str(2**31 - 1),
 }
@@ -140,10 +142,10 @@ def _parse(text: Column, beyond_limits: Column) -> Column:
     # by its own hash, which it cannot contain: the hash comes out second only if nothing else does.
     seal = F.xxhash64(text).cast("string")
     framed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
-    # `from_json` is the faster parser, but refuses repeated keys where tasks do not get the session's
-    # settings, as under `DataFrame.rdd`. `try_parse_json` carries that setting in the plan.
-    parsed = F.coalesce(F.from_json(framed, "array<variant>", _STRICT), elements(F.try_parse_json(framed)))
+    parsed = F.from_json(framed, "array<variant>", _STRICT)
     whole = bind(parsed, lambda pair: F.when(F.to_json(F.get(pair, 1)) == seal, pair[0]))
+    # `from_json` is the faster parser, but also refuses repeated keys where tasks do not get the session's
+    # settings, as under `DataFrame.rdd`. `try_parse_json` carries that setting in the plan.
     shallow = F.try_parse_json(json_grammar.cut_off(text, MAX_DEPTH))
     return F.coalesce(whole, F.when(json_grammar.is_valid(text), F.coalesce(shallow, beyond_limits)))
 
