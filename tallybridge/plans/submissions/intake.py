@@ -47,17 +47,17 @@ def submission_intake(spark: SparkSession, data_dir: str, output_dir: str | None
     output = output_folder(spark, output_dir)
     if output.uri() in (Folder(spark, path).uri() for path in DataFolders(data_dir).paths):
         raise ConfigurationError("the delivery log needs a folder of its own, or it would hide the posted submissions")
-    submissions = read_table(spark, data_dir, "submissions")
+    submissions = without_copies(read_table(spark, data_dir, "submissions"))
     columns = ["submission_id", "status", *HEADER, "n_keys", "task_id"]
     known = read_ledger(output / "queued", QUEUED_SCHEMA).union(read_ledger(output / "rejects", QUEUED_SCHEMA))
     if (output / "queued").exists():
-        posted = stage(submissions.select(SUBMISSION_KEY).distinct())
+        posted = stage(submissions.select(SUBMISSION_KEY))
         known = stage(_with_ids(known.select(columns), posted))
         new_ids = stage(posted.join(known, SUBMISSION_KEY, "left_anti"))
         if new_ids.isEmpty():
             return known
-        submissions = _with_ids(without_copies(submissions), new_ids)
-    entries = checkpoint(intake_entries(check_requests(without_copies(submissions))))
+        submissions = _with_ids(submissions, new_ids)
+    entries = checkpoint(intake_entries(check_requests(submissions)))
 
     # The ledgers come last: a submission that one of them lists is in the log already.
     valid = entries.where(F.col("status") == QUEUED)
