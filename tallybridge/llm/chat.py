@@ -77,7 +77,8 @@ def expand_replies(
     `has_reply` is false and the mask is empty. `is_whole` marks the example that has all turns.
 
     Turns are ordered by `turn`, null last, and ties by role and text. A repeated row is another turn. A null role
-    or text is empty, and rows without a `conv_id` are one conversation. Other columns are ignored.
+    or text is empty, and rows without a `conv_id` are one conversation. Other columns are ignored. An empty table
+    gives an empty one.
 
     The last example is the whole conversation, so that must fit into one row. Its examples together grow with
     the square of its length, so beyond `examples_per_task` they are dealt out to several tasks.

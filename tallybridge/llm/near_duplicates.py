@@ -67,6 +67,7 @@ def near_duplicate_classes(docs: DataFrame, likeness: Likeness = Likeness()) ->
     Words are lower-cased and split at white space. A text with too few for one shingle is linked only to texts
     with the same words, so all null and blank texts form one class. Rows that share an id are one document, which
     links by any of its texts. A row without an id takes no part, and its class is null. Other columns are ignored.
+    A very long text is held whole in one task. An empty table gives an empty one.
     """
     followers = _followers(docs, likeness).toDF("doc_id", "class_id")
     classed = docs.select("doc_id").join(followers, "doc_id", "left")

@@ -36,6 +36,7 @@ def sample_encodings(
 
     A text with fewer segmentations gives all of them; a null or empty one has a single one, without ids. A null id
     is a seed like any other. Texts are not normalised, and get no control pieces. Other columns are ignored.
+    A very long text is held whole in one task. An empty table gives an empty one.
     """
     require(n_samples >= 1 and alpha >= 0, "there must be at least one sample, and alpha cannot be negative")
     doc_id = F.col("doc_id").cast("long")

@@ -69,7 +69,7 @@ def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     below it. Of the entries valid at the time, that with the most host labels decides, then that with the longest
     path, then 'block' before 'allow', then the list that sorts first. The verdict is its action, or 'unlisted'.
     It is 'invalid' if the URL is null or has no host, and else 'undated' if the time is null. Repeated rows get
-    equal results.
+    equal results. No captures give no rows, and without entries nothing is listed.
 
     The as-of join takes two steps: to a pattern's days of change, which the calendar bounds, and then to the
     intervals of the last such day. So the captures of a popular host never meet its whole history.

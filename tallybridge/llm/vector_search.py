@@ -40,7 +40,7 @@ def top_k(
     Both tables have a `vec_id` and a `vector` of integers, such as `quantize` gives, so scores are exact. A vector
     with the query's own id is left out, and ties go to the lesser id. Rows in which either is null take no part.
     Rows that share an id count once, by their greatest vector. Null and missing components count as 0. A score
-    beyond 64 bits is an error. Other columns are ignored.
+    beyond 64 bits is an error. Other columns are ignored. If either table is empty, so is the result.
 
     Vectors are hashed into shards of about `shard_size`, whose trees are built once, and queries into blocks of
     about `block_size`; a task holds one of each at a time. The shards are searched in growing waves. Each query
