@@ -28,7 +28,7 @@ from tallybridge.sending.courier import overtaken
 from tallybridge.sources.schemas import LOG_TABLES
 from tallybridge.sources.tables import log_table, read_table, shaped_like
 from tallybridge.storage.dated_tables import DatedTable, Period
-from tallybridge.storage.folders import Folder, checkpoint
+from tallybridge.storage.folders import Folder, checkpoint, stage
 from tallybridge.storage.ledgers import no_rows, read_ledger
 
 # The ledger `queued` lists every submission that the log has ever taken, purged ones included.
@@ -109,14 +109,16 @@ class DeliveryLog:
         status = F.coalesce(F.when(F.col("error") != "refused", "failed"), reply_status, F.lit("success"))
         self._add(attempts.withColumn("errors", F.col("error")), "result", status, _no_earlier_than(run_time))
 
-    def retry_failed(self, max_retries: int, run_time: datetime) -> None:
+    def retry_failed(self, max_retries: int, run_time: datetime) -> DataFrame:
         """Queue again the submissions that stand failed and have retries left. A refusal is no such failure.
 
-        One that is `superseded` stays as it is, since its retry would overwrite newer values.
+        One that is `superseded` stays as it is, since its retry would overwrite newer values. Returns the ids of those.
         """
         failed = self.standings().where((F.col("status") == "failed") & (F.col("n_tasks") <= max_retries))
-        due = failed.join(self.superseded(), "submission_id", "left_anti")
+        superseded = stage(self.superseded())
+        due = failed.join(superseded, "submission_id", "left_anti")
         self.requeue(due.select("submission_id", F.col("n_tasks").alias("retry_no")), ["retry_no"], run_time)
+        return superseded
 
     def requeue(self, requests: DataFrame, cause: Sequence[str], run_time: datetime) -> DataFrame:
         """Give the logged submission of each request a new task, and return those requests with its `new_task_id`.

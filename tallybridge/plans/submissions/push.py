@@ -20,6 +20,7 @@ from tallybridge.sending.targets import DropFolderTarget, HttpTarget
 from tallybridge.settings import MAX_RETRIES, RUN_TIME
 from tallybridge.sources.tables import read_landed, read_table
 from tallybridge.storage.folders import Folder, checkpoint, output_folder
+from tallybridge.storage.ledgers import no_rows
 
 # What identifies one send. A courier for the worker has these keys, and makes one attempt at each.
 TASK_KEY = ["submission_id", "send_no"]
@@ -101,21 +102,20 @@ def submission_push(
     """Take the submissions in, queue the failed ones again, push all that is queued, and return the outcomes.
 
     `output_dir` is the delivery log. Sets are posted to `url` or, without one, left in `pushed_sets`.
-    Each run retries a failed submission once, until it has had `max_retries` or is 'superseded': the target has
-    accepted a later one of the same report, which the retry would overwrite.
+    Each run retries a failed submission once, until it has had `max_retries`. It passes over as 'superseded' those of
+    whose report the target has accepted a later submission, which the retry would overwrite.
     """
     output = output_folder(spark, output_dir)
     log = DeliveryLog(output)
     keys = value_key_lookup(read_table(spark, data_dir, "code_mappings"), scheme)
-    if log.exists():
-        log.retry_failed(max_retries, run_time)
+    passed_over = log.retry_failed(max_retries, run_time) if log.exists() else no_rows(spark, "submission_id bigint")
     submission_intake(spark, data_dir, output.path)
     send_queued(log, keys, _courier(output, url, headers, n_senders), run_time)
 
     error = F.max_by("errors", F.struct(*EVENT_ORDER))
     results = log.events().where(F.col("kind") == "result").groupBy("submission_id")
     summed = results.agg(F.count("*").alias("n_attempts"), error.alias("error"))
-    judged = summed.join(log.superseded().withColumn("outcome", F.lit("superseded")), "submission_id", "left")
+    judged = summed.join(passed_over.withColumn("outcome", F.lit("superseded")), "submission_id", "left")
     outcome = F.coalesce("outcome", F.when(F.col("error").isNull(), "delivered"), F.lit("failed"))
     return judged.select("submission_id", outcome.alias("outcome"), "n_attempts", "error")
 
