@@ -70,7 +70,8 @@ def _read_pieces(path: Path) -> PieceTokenizer:
 def _read_byte_level(path: Path) -> ByteTokenizer:
     definition = json.loads(path.read_bytes())
     model, cutter = definition["model"], definition["pre_tokenizer"] or {}
-    is_plain = not any([definition["normalizer"], cutter.get("add_prefix_space"), *map(model.get, _UNSUPPORTED_OPTIONS)])
+    changes_texts = definition["normalizer"] or cutter.get("add_prefix_space")
+    is_plain = not changes_texts and not any(map(model.get, _UNSUPPORTED_OPTIONS))
     is_byte_level = model["type"] == "BPE" and cutter.get("type") == "ByteLevel" and cutter.get("use_regex", True)
     require(is_plain and is_byte_level, f"{path.name} must be a byte-level BPE tokenizer that leaves texts as they are")
 

@@ -4,7 +4,6 @@ import warnings
 from collections.abc import Sequence
 from functools import cache, partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
