@@ -2,6 +2,7 @@
 
 import heapq
 import io
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -49,20 +50,17 @@ class KdTree:
         np.savez(stored, **vars(self))
         return stored.getvalue()
 
-    def search(
-        self, query_ids: np.ndarray, queries: np.ndarray, k: int, floors: np.ndarray, floor_ids: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Up to `k` best points per query that beat its floor: a score, and the id that has it. Lesser ids win ties.
+    def improve(self, query_ids: np.ndarray, queries: np.ndarray, scores: np.ndarray, ids: np.ndarray) -> None:
+        """Take this tree's points into each query's sorted best `scores` and their `ids`. Lesser ids win ties.
 
-        Returns the query id, the point id and the score of each. The queries walk the tree together, always to the
-        open node with the highest bound. A query leaves a node whose box cannot beat its k-th best so far.
+        The queries walk the tree together, always to the open node with the highest bound. A query leaves a node
+        whose box cannot beat its k-th best so far.
         """
         width = min(queries.shape[1], self.points.shape[1])
         exact = _exact_type(queries[:, :width], self.points[:, :width])
         matrices = queries, self.points, self.lows, self.highs
         queries, points, lows, highs = (matrix[:, :width].astype(exact) for matrix in matrices)
         rising, falling = np.maximum(queries, 0), np.minimum(queries, 0)
-        scores, ids = np.repeat(floors[:, None], k, axis=1), np.repeat(floor_ids[:, None], k, axis=1)
         agenda = []
 
         def offer(node: int, start: int, stop: int, active: np.ndarray) -> None:
@@ -81,8 +79,28 @@ class KdTree:
                 found[query_ids[active, None] == found_ids] = NO_SCORE
                 _merge(scores, ids, active, found, found_ids)
 
-        new = (scores > NO_SCORE) & _beats(scores, ids, floors[:, None], floor_ids[:, None])
-        return query_ids[np.nonzero(new)[0]], ids[new], scores[new]
+
+def search(
+    trees: Iterable[KdTree],
+    query_ids: np.ndarray,
+    queries: np.ndarray,
+    k: int,
+    floors: np.ndarray,
+    floor_ids: np.ndarray,
+    block_size: int,
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Up to `k` best points of all trees per query that beat its floor: a score, and the id that has it.
+
+    Returns the query id, the point id and the score of each. The queries walk each tree in blocks of `block_size`,
+    and take their k-th best score along to the next.
+    """
+    scores, ids = np.repeat(floors[:, None], k, axis=1), np.repeat(floor_ids[:, None], k, axis=1)
+    blocks = [slice(start, start + block_size) for start in range(0, len(queries), block_size)]
+    for tree in trees:
+        for block in blocks:
+            tree.improve(query_ids[block], queries[block], scores[block], ids[block])
+    new = (scores > NO_SCORE) & _beats(scores, ids, floors[:, None], floor_ids[:, None])
+    return query_ids[np.nonzero(new)[0]], ids[new], scores[new]
 
 
 def _beats(scores: np.ndarray, ids: np.ndarray, other_scores: np.ndarray, other_ids: np.ndarray) -> np.ndarray:

@@ -1,20 +1,23 @@
 """Exact top-k inner-product search, with a KD-tree per shard."""
 
 import math
+from collections.abc import Iterable, Iterator
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tallybridge.llm import arrays
-from tallybridge.llm.frames import require, stage_packed
+from tallybridge.llm import arrays, kd_tree
+from tallybridge.llm.frames import MAX_BROADCAST_BYTES, require, stage_packed
 from tallybridge.llm.kd_tree import NO_ID, NO_SCORE, KdTree
-from tallybridge.storage.folders import checkpoint
+from tallybridge.operators.numbering import number_rows
+from tallybridge.storage.folders import LARGE_ROWS, stage
 from tallybridge.storage.ledgers import no_rows
 
 _HIT_SCHEMA = "query_id bigint, vec_id bigint, score bigint"
-_SEARCH = ["shard", "block"]
 
 # Each wave searches this many times the shards of all waves before it.
 _WAVE_GROWTH = 8
@@ -34,6 +37,7 @@ def top_k(
     shard_size: int = 8192,
     block_size: int = 4096,
     leaf_size: int = 128,
+    pass_bytes: int = MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Each query's `k` vectors of highest inner product, as `query_id`, `rank` from 1, `vec_id` and `score`.
 
@@ -42,37 +46,24 @@ def top_k(
     Rows that share an id count once, by their greatest vector. Null and missing components count as 0. A score
     beyond 64 bits is an error. Other columns are ignored. If either table is empty, so is the result.
 
-    Vectors are hashed into shards of about `shard_size`, whose trees are built once, and queries into blocks of
-    about `block_size`; a task holds one of each at a time. The shards are searched in growing waves. Each query
-    takes its k-th best score from one wave to the next, which prunes the trees and what they report.
+    Vectors are hashed into shards of about `shard_size`, whose trees are built and stored once, and never shuffled.
+    Each pass over the trees broadcasts as many queries as fit into `pass_bytes` with their results, one at least.
+    A task holds these and walks one tree at a time, with `block_size` of them at once. The shards are searched in
+    growing waves. Each query takes its k-th best score from tree to tree and from wave to wave, which prunes the
+    trees and leaves only a few times `k` hits per query and wave to be shuffled.
     """
-    require(min(k, shard_size, block_size) >= 1 and leaf_size >= 2, "sizes must be positive, and leaves at least 2")
+    sizes = k, shard_size, block_size, pass_bytes
+    require(min(sizes) >= 1 and leaf_size >= 2, "sizes must be positive, and leaves at least 2")
     vectors = stage_packed(_usable(vectors), shard_size)
     queries = stage_packed(_usable(queries).toDF("query_id", "vector"), block_size)
-    n_shards, n_blocks = math.ceil(vectors.count() / shard_size), math.ceil(queries.count() / block_size)
-    best = _ranked(no_rows(vectors.sparkSession, _HIT_SCHEMA), k)
-    if not n_shards or not n_blocks:
-        return best
+    n_shards = math.ceil(vectors.count() / shard_size)
+    passes = _passes(queries, k, pass_bytes)
+    if not n_shards or not passes:
+        return _ranked(no_rows(vectors.sparkSession, _HIT_SCHEMA), k)
 
     shards = vectors.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))).groupBy("shard")
-    trees = checkpoint(shards.applyInArrow(lambda shard: _build(shard, leaf_size), "shard bigint, tree binary"))
-    queries = queries.withColumn("block", F.pmod(F.xxhash64("query_id"), F.lit(n_blocks)))
-    n_tasks = int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-    start = 0
-    while start < n_shards:
-        stop = min(n_shards, max(1, start * (1 + _WAVE_GROWTH)))
-        floors = best.where(F.col("rank") == k).drop("rank")
-        sides = (
-            trees.where(F.col("shard").between(start, stop - 1)).withColumn("block", _each_of(0, n_blocks)),
-            queries.join(floors, "query_id", "left").withColumn("shard", _each_of(start, stop)),
-        )
-        # A search takes long for its bytes, so it must not be left to Spark to merge these tasks by size.
-        n_searches = min(n_tasks, (stop - start) * n_blocks)
-        searched, searching = (side.repartition(n_searches, *_SEARCH).groupBy(*_SEARCH) for side in sides)
-        hits = searched.cogroup(searching).applyInArrow(lambda tree, block: _search(tree, block, k), _HIT_SCHEMA)
-        best, start = stage_packed(_ranked(best.drop("rank").unionByName(hits), k)), stop
-    return best
+    trees = stage(shards.applyInArrow(lambda shard: _build(shard, leaf_size), "shard bigint, tree binary"), LARGE_ROWS)
+    return reduce(DataFrame.union, [_search_in_waves(trees, n_shards, some, k, block_size) for some in passes])
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -80,8 +71,41 @@ def _usable(rows: DataFrame) -> DataFrame:
     return typed.dropna(subset="vec_id").groupBy("vec_id").agg(F.max("vector").alias("vector")).dropna()
 
 
-def _each_of(start: int, stop: int) -> Column:
-    return F.explode(F.sequence(F.lit(start).cast("long"), F.lit(stop - 1)))
+def _passes(queries: DataFrame, k: int, pass_bytes: int) -> list[DataFrame]:
+    """The queries in runs that take `pass_bytes` at most, were all as long as the longest."""
+    n_queries, width = queries.agg(F.count("*"), F.max(F.size("vector"))).first()
+    if not n_queries:
+        return []
+    size = max(1, pass_bytes // (8 * (1 + width + 2 * k)))
+    if n_queries <= size:
+        return [queries]
+    numbered = stage(number_rows(queries, ["query_id"]))
+    return [numbered.where(F.col("item_no").between(first + 1, first + size)) for first in range(0, n_queries, size)]
+
+
+def _search_in_waves(trees: DataFrame, n_shards: int, queries: DataFrame, k: int, block_size: int) -> DataFrame:
+    """The stored, ranked hits of the queries of one pass."""
+    context, held = trees.sparkSession.sparkContext, queries.toArrow().sort_by("query_id")
+    query_ids = held["query_id"].to_numpy()
+    shared = context.broadcast((query_ids, _matrix(held["vector"])))
+    best, start = _ranked(no_rows(trees.sparkSession, _HIT_SCHEMA), k), 0
+    while start < n_shards:
+        stop = min(n_shards, max(1, start * (1 + _WAVE_GROWTH)))
+        floors = context.broadcast(_floors(best.where(F.col("rank") == k).toArrow(), query_ids))
+        wave = trees.where(F.col("shard").between(start, stop - 1)).select("tree")
+        hits = wave.mapInArrow(partial(_search, shared, floors, k, block_size), _HIT_SCHEMA)
+        best, start = stage_packed(_ranked(best.drop("rank").unionByName(hits), k)), stop
+        floors.destroy()
+    shared.destroy()
+    return best
+
+
+def _floors(kth_hits: pa.Table, query_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each of the sorted queries, the score and id that a further hit must beat."""
+    scores, ids = np.full(len(query_ids), NO_SCORE), np.full(len(query_ids), NO_ID)
+    at = np.searchsorted(query_ids, kth_hits["query_id"].to_numpy())
+    scores[at], ids[at] = kth_hits["score"].to_numpy(), kth_hits["vec_id"].to_numpy()
+    return scores, ids
 
 
 def _ranked(hits: DataFrame, k: int) -> DataFrame:
@@ -103,10 +127,9 @@ def _build(shard: pa.Table, leaf_size: int) -> pa.Table:
     return pa.table({"shard": shard["shard"][:1], "tree": [tree.to_bytes()]})
 
 
-def _search(trees: pa.Table, block: pa.Table, k: int) -> pa.Table:
-    hits = np.empty((3, 0), np.int64)
-    if len(trees) and len(block):
-        floors = block["score"].fill_null(NO_SCORE).to_numpy(), block["vec_id"].fill_null(NO_ID).to_numpy()
-        tree = KdTree.from_bytes(trees["tree"][0].as_py())
-        hits = tree.search(block["query_id"].to_numpy(), _matrix(block["vector"]), k, *floors)
-    return pa.table(dict(zip(("query_id", "vec_id", "score"), hits)))
+def _search(
+    queries: Broadcast, floors: Broadcast, k: int, block_size: int, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    trees = (KdTree.from_bytes(stored.as_py()) for batch in batches for stored in batch["tree"])
+    hits = kd_tree.search(trees, *queries.value, k, *floors.value, block_size)
+    yield pa.record_batch(list(hits), ["query_id", "vec_id", "score"])

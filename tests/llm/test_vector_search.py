@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tallybridge.llm import kd_tree, queries, sql
+from tallybridge.llm import kd_tree, queries, sql, vector_search
 from tallybridge.llm.kd_tree import NO_ID, NO_SCORE, KdTree
 from tallybridge.llm.vector_search import quantize, top_k
 from tests.llm.support import assert_equals_sql, table_of, with_clashes
@@ -22,7 +22,7 @@ def by_hand(vectors, wanted, k):
 
 
 def search_alone(tree, query, k):
-    return tree.search(np.array([-1]), np.array([query]), k, np.array([NO_SCORE]), np.array([NO_ID]))
+    return kd_tree.search([tree], np.array([-1]), np.array([query]), k, np.array([NO_SCORE]), np.array([NO_ID]), 1)
 
 
 @pytest.mark.parametrize(("n_dimensions", "size"), [(2, 3), (16, 1000), (3, 10**9)], ids=["ties", "wide", "huge"])
@@ -35,6 +35,28 @@ def test_many_shards_and_blocks_with_a_very_common_vector(spark, n_dimensions, s
     assert rows_of(found) == list(by_hand(vectors, vectors[::20], 7))
 
 
+def test_queries_beyond_one_broadcast_go_in_bounded_passes(spark, monkeypatch):
+    sizes, search = [], vector_search._search_in_waves
+
+    def noting(trees, n_shards, some, *options):
+        sizes.append(some.count())
+        return search(trees, n_shards, some, *options)
+
+    monkeypatch.setattr(vector_search, "_search_in_waves", noting)
+    vectors = list(enumerate(np.random.default_rng(1).integers(-5, 6, (100, 3)).tolist()))
+    tables = (table_of(spark, rows, SCHEMA) for rows in (vectors, vectors[::4]))
+    assert rows_of(top_k(*tables, 3, shard_size=50, pass_bytes=800)) == list(by_hand(vectors, vectors[::4], 3))
+    assert sizes == [10, 10, 5]
+
+
+def test_a_task_reports_k_hits_at_most_and_skips_trees_that_cannot_beat_them(monkeypatch):
+    visited, merge = [], kd_tree._merge
+    monkeypatch.setattr(kd_tree, "_merge", lambda *arguments: (visited.extend(arguments[-1]), merge(*arguments)))
+    trees = [KdTree.build(ids, ids[:, None], 4) for ids in np.split(np.arange(300)[::-1], 10)]
+    _, ids, _ = kd_tree.search(trees, np.array([-1]), np.array([[1]]), 5, np.array([NO_SCORE]), np.array([NO_ID]), 1)
+    assert ids.tolist() == [299, 298, 297, 296, 295] and min(visited) >= 270
+
+
 def test_boxes_spare_a_query_most_leaves(monkeypatch):
     visits, merge = [], kd_tree._merge
     monkeypatch.setattr(kd_tree, "_merge", lambda *arguments: visits.append(merge(*arguments)))
