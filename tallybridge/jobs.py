@@ -17,6 +17,7 @@ from tallybridge.plans.hierarchy import (
 from tallybridge.plans.mappings import export, imports, upkeep
 from tallybridge.plans.relay import admin, dispatch, drain, enqueue, payloads, schedules, servers
 from tallybridge.plans.relay import delivery as relay_delivery
+from tallybridge.plans.relay import retries as relay_retries
 from tallybridge.plans.submissions import (
     accounts,
     delivery_log,
@@ -143,6 +144,8 @@ JOBS = (
     relay_delivery.send_relay_outbox,
     relay_delivery.relay_requests,
     relay_delivery.deliver_queue,
+    relay_retries.list_failed_sends,
+    relay_retries.reset_send_retries,
     dispatch.request_dependency_chains,
     dispatch.batch_first_error,
     dispatch.copy_retry_reset,

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import replace
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallybridge.functions.dates import instant
 from tallybridge.functions.expressions import collect_in_order, or_no_entries
 from tallybridge.functions.json_text import quote, record, render
 from tallybridge.functions.text import or_empty
@@ -13,10 +15,13 @@ from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import lookup
 from tallybridge.plans.relay.dispatch import COMPLETED, READY, with_obstacles
 from tallybridge.plans.relay.enqueue import request_enqueue
+from tallybridge.plans.relay.retries import RECIPIENT, due_retries, last_tries
 from tallybridge.sending.courier import N_SENDERS, Courier
 from tallybridge.sending.dependencies import deliver_after_parents
+from tallybridge.sending.retry_queue import RetryPolicy
 from tallybridge.sending.targets import ENVELOPE, EnvelopeTarget
 from tallybridge.session import configure
+from tallybridge.settings import RUN_TIME
 from tallybridge.sources.schemas import RELAY_QUEUE
 from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import Folder, checkpoint, stage
@@ -26,8 +31,7 @@ from tallybridge.storage.tables import Table
 
 DESTINATION, COPY = "destination", "copy"
 
-# Whom a request goes to, and what the log notes of each send besides the reply.
-RECIPIENT = ["request_id", "role", "server"]
+# What the log notes of each send besides its recipient, its run and the reply.
 SENT = ["url", "http_method", "content_type", "body_sha256"]
 
 
@@ -54,23 +58,34 @@ def recipients(queue: DataFrame, servers: DataFrame, hour: int) -> DataFrame:
     )
 
 
-def send_queue(output: Folder, servers: DataFrame, courier: Courier, hour: int = 18) -> DataFrame:
-    """Send what may go of a folder's `queue` through a courier keyed by `key`, and publish the statuses.
+def send_queue(
+    output: Folder,
+    servers: DataFrame,
+    courier: Courier,
+    hour: int = 18,
+    policy: RetryPolicy = RetryPolicy(max_retries=0),
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Send what may go of a folder's `queue`, due retries included, through a courier keyed by `key`.
 
-    Returns every recipient's `status`, and what the log has of its send.
+    Publishes the statuses, and returns every recipient's `status` and `n_attempts`, what the log has of its last send,
+    the time `run_at` of that run, and when a failure is `due_at` again.
     """
     queue = read_ledger(output / "queue", RELAY_QUEUE)
     addressed = stage(recipients(queue, servers, hour))
     bodies = queue.select("request_id", "content_type", "body")
     letters = addressed.where(F.col("obstacle").isNull()).join(bodies, "request_id")
     payloads = letters.withColumns({"body_sha256": F.sha2("body", 256), "payload": render(F.struct(*ENVELOPE))})
-    sends = deliver_after_parents(payloads.drop("body"), replace(courier, notes=[*RECIPIENT, *SENT]))
+    payloads = payloads.drop("body").withColumn("run_at", instant(run_time))
+    courier = replace(courier, notes=[*RECIPIENT, *SENT, "run_at"])
+    retries = due_retries(last_tries(courier.attempts_at(payloads), output, policy), run_time)
+    sends = last_tries(deliver_after_parents(payloads, courier, retries), output, policy)
 
     status = F.when(F.col("attempt_no").isNull(), READY).when(F.col("error").isNull(), COMPLETED).otherwise("failed")
     standing = addressed.select("key", *RECIPIENT, "server_id").join(sends.drop(*RECIPIENT), "key", "left")
-    standing = standing.withColumn("status", status)
+    standing = standing.withColumns({"status": status, "n_attempts": F.zeroifnull("attempt_no")})
     _publish(Table(output / "relay_requests", ["request_id"]), queue, standing)
-    return standing.select(*RECIPIENT, "status", *SENT)
+    return standing.select(*RECIPIENT, "status", *SENT, "n_attempts", "run_at", "due_at")
 
 
 def deliver_queue(
@@ -82,17 +97,24 @@ def deliver_queue(
     authorization: Mapping[str, str] | None = None,
     n_senders: int = N_SENDERS,
     max_rate: float | None = None,
+    max_retries: int = 0,
+    backoff: timedelta = timedelta(0),
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Send each request of the `queue` in `output_dir` that may go at an hour, and then its copies, once.
+    """Send each request of the `queue` in `output_dir` that may go at an hour, and then its copies.
 
     A recipient gets the body itself, at its own URL, with the header that `authorization` has under its name.
     A request goes only after the one that it depends on has completed, so a failure holds back its descendants and
     its own copies, and nothing else. Sends are logged with their replies in `sends`, and no logged one is repeated.
     The queue is published with each request's status, and that of each copy, as the table `relay_requests`.
+
+    With `max_retries`, a failed request or copy gets one more try in a run with a later `run_time`, once `backoff` has
+    passed, which doubles with each failure. When a retry succeeds, all that waited for it follows in the same run.
     """
     output = Folder(spark, output_dir)
     courier = Courier(EnvelopeTarget(authorization or {}), output / "sends", ["key"], n_senders, max_rate=max_rate)
-    return send_queue(output, read_table(spark, data_dir, "relay_servers"), courier, hour)
+    servers = read_table(spark, data_dir, "relay_servers")
+    return send_queue(output, servers, courier, hour, RetryPolicy(max_retries, backoff), run_time)
 
 
 def relay_requests(
@@ -102,10 +124,11 @@ def relay_requests(
     *,
     hour: int = 18,
     authorization: Mapping[str, str] | None = None,
+    run_time: datetime = RUN_TIME,
 ) -> DataFrame:
     """Enqueue the posted requests, quarantining those with unknown servers, and then deliver the queue."""
     request_enqueue(spark, data_dir, output_dir)
-    return deliver_queue(spark, data_dir, output_dir, hour=hour, authorization=authorization)
+    return deliver_queue(spark, data_dir, output_dir, hour=hour, authorization=authorization, run_time=run_time)
 
 
 def send_relay_outbox(
@@ -134,22 +157,22 @@ def send_relay_outbox(
 
 
 def _publish(table: Table, queue: DataFrame, standing: DataFrame) -> None:
-    """Write the requests whose own status, or that of a copy, is not yet the table's."""
-    is_copy, status = F.col("role") == COPY, F.col("status")
+    """Write the requests whose own status or retry counter, or that of a copy, is not yet the table's."""
+    is_copy, status, retries = F.col("role") == COPY, F.col("status"), F.zeroifnull("retries")
     code, errors, response = (or_empty(F.col(name).cast("string")) for name in ("http_status", "error", "response"))
     copy_status = record(
         status=F.when(status == READY, "").otherwise(status),
         errors=errors,
-        retries=F.lit(0),
+        retries=retries,
         statusCode=code,
         response=response,
     )
     member = F.when(is_copy, F.concat(quote(F.col("server_id").cast("string")), F.lit(":"), render(copy_status)))
-    own = F.when(~is_copy, record(status=status, status_code=code, errors=errors, response=response))
+    own = F.when(~is_copy, record(status=status, status_code=code, retries=retries, errors=errors, response=response))
     gathered = standing.groupBy("request_id").agg(F.max(own).alias("own"), _object_of(member).alias("cc_status"))
     states = gathered.select("request_id", "own.*", "cc_status")
     if table.exists():
-        states = checkpoint(states.join(table.read(), ["request_id", "status", "cc_status"], "left_anti"))
+        states = checkpoint(states.join(table.read(), states.columns, "left_anti"))
         if states.isEmpty():
             return
     unchanged = queue.drop(*(name for name in states.columns if name != "request_id"))

@@ -9,13 +9,15 @@ from tallybridge.operators.ancestry import climb
 from tallybridge.operators.keyed import lookup
 from tallybridge.sending.courier import Courier, in_waves, terms
 from tallybridge.storage.folders import stage
+from tallybridge.storage.ledgers import no_rows
 
 
-def deliver_after_parents(payloads: DataFrame, courier: Courier) -> DataFrame:
+def deliver_after_parents(payloads: DataFrame, courier: Courier, retries: DataFrame | None = None) -> DataFrame:
     """Send each payload once, after its `parent` has arrived, and return all attempts ever made.
 
     The courier's one key is the text `key`; `parent` is another payload's key, or null. A payload whose parent has
-    failed, is unknown or lies in a loop is not sent. Replies are judged by their HTTP status.
+    failed, is unknown or lies in a loop is not sent. Replies are judged by their HTTP status. `retries` has the `key`
+    and the `n_attempts` so far of the failures to try once more; what waited for one follows as soon as it arrives.
 
     A tree of payloads goes through one sender, parents first, which skips what follows a failure as it happens.
     So a chain of any length takes one Spark job, not one per link. A tree that is larger than a wave is spread over
@@ -28,10 +30,14 @@ def deliver_after_parents(payloads: DataFrame, courier: Courier) -> DataFrame:
         known = lookup(rows, arrived.selectExpr("key AS parent", "true AS has_arrived"), "parent")
         return known.withColumn("parent", F.when(F.col("has_arrived").isNull(), F.col("parent"))).drop("has_arrived")
 
-    pending = stage(without_arrived_parents(payloads.join(courier.attempts_at(payloads), "key", "left_anti")))
+    if retries is None:
+        retries = no_rows(payloads.sparkSession, "key string, n_attempts int")
+    settled = courier.attempts_at(payloads).join(retries, "key", "left_anti")
+    due = payloads.join(settled, "key", "left_anti").join(retries, "key", "left").fillna({"n_attempts": 0})
+    pending = stage(without_arrived_parents(due))
     trees = climb(pending.selectExpr("key AS node", "parent"), {}).where(F.col("state") == "rooted")
     placed = pending.join(trees.selectExpr("node AS key", "root", "length AS depth"), "key")
-    instructions = {"n_attempts": F.lit(0), "terms": terms(name=F.col("key"), after=F.col("parent"))}
+    in_turn = terms(name=F.col("key"), after=F.col("parent"))
     for wave in in_waves(placed, ["depth", "key"], courier.wave_size):
-        courier.attempt(without_arrived_parents(wave).withColumns(instructions), lane=["root"], order=["depth"])
+        courier.attempt(without_arrived_parents(wave).withColumn("terms", in_turn), lane=["root"], order=["depth"])
     return courier.attempts_at(payloads)

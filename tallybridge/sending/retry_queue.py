@@ -38,11 +38,14 @@ class RetryPolicy:
         if self.max_retries < 0 or min(self.backoff, self.max_backoff) < timedelta(0):
             raise ConfigurationError("neither the number of retries nor the back-off can be negative")
 
+    def wait(self, n_failures: Column) -> Column:
+        """The interval that must pass after so many failures."""
+        first, longest = self.backoff.total_seconds(), max(self.backoff, self.max_backoff).total_seconds()
+        return F.make_dt_interval(secs=F.least(first * F.pow(2, n_failures - 1), F.lit(longest)))
+
     def due_at(self, n_failures: Column, run_time: datetime) -> Column:
         """When a value that has just failed may be tried again; null for the next run."""
-        first, longest = self.backoff.total_seconds(), max(self.backoff, self.max_backoff).total_seconds()
-        seconds = F.least(first * F.pow(2, n_failures - 1), F.lit(longest))
-        return F.when(F.lit(first > 0), instant(run_time) + F.make_dt_interval(secs=seconds))
+        return F.when(F.lit(self.backoff > timedelta(0)), instant(run_time) + self.wait(n_failures))
 
 
 @dataclass(frozen=True)
