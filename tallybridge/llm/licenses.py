@@ -64,7 +64,7 @@ def match_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, thr
 
 
 def _placed_matches(docs: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
-    """The rows of `match_blocks` with their `block_no`, and as `hits` each shared `token` and the word it is `at`."""
+    """The rows of `match_blocks` with their `block_no`, and as sorted `hits` each shared `token` and where it is `at`."""
     require(0 < threshold <= 1, f"the threshold must be above 0 and at most 1, not {threshold}")
     notices = stage_packed(_template_tokens(docs.sparkSession, templates))
     require(not notices.isEmpty(), "there must be a template of at least two words")
@@ -93,7 +93,7 @@ def _placed_matches(docs: DataFrame, templates: Sequence[Template], threshold: f
         .agg(ordered.alias("held"), F.collect_set("hit").alias("hits"))
         .where(F.size("held") >= F.col("least_needed"))
     )
-    shared = F.filter("hits", lambda hit: F.array_contains("wanted", hit["token"]))
+    shared = F.sort_array(F.filter("hits", lambda hit: F.array_contains("wanted", hit["token"])))
     block_no = (F.col("word_no") / F.col("family_stride")).cast("long")
     return _similar_sets(blocks, wanted).withColumns({"hits": shared, "block_no": block_no})
 
@@ -103,23 +103,53 @@ def _leading(matches: DataFrame) -> DataFrame:
 
     A match's place is the stretch of its template's length that has most of its tokens, or all such stretches.
     """
+    places, length = F.col("hits")["at"], F.size("wanted")
+    counted = compute_once(matches, counts=_sliding_counts(F.col("hits"), length))
+    peaked = compute_once(counted, most=F.array_max("counts"))
+    fullest = compute_once(peaked, starts=F.filter(places, lambda _, n: F.get("counts", n) == F.col("most")))
+    judged = compute_once(fullest, is_placed=_are_covered(places, F.col("starts"), length))
+    placed = compute_once(judged, place=F.filter(places, lambda _, n: F.get("is_placed", n)))
 
-    def n_tokens(hits: Column) -> Column:
-        return F.size(F.array_distinct(hits["token"]))
-
-    def stretch_from(first: Column) -> Column:
-        return F.filter("hits", lambda hit: (hit["at"] - first["at"]).between(0, F.size("wanted") - 1))
-
-    def fullest(stretches: Column) -> Column:
-        most = F.array_max(F.transform(stretches, n_tokens))
-        return bind(most, lambda n: F.flatten(F.filter(stretches, lambda stretch: n_tokens(stretch) == n)))
-
-    placed = compute_once(matches, place=F.array_distinct(bind(F.transform("hits", stretch_from), fullest)["at"]))
     overlapping = Window.partitionBy(*ROW_KEY, "family").orderBy("block_no").rangeBetween(-1, 1)
     rivalled = placed.withColumn("rivals", F.collect_list(F.struct("score", "place")).over(overlapping))
     better = F.filter("rivals", lambda rival: rival["score"] > F.col("score"))
-    own = F.filter("hits", lambda hit: ~F.array_contains("taken", hit["at"]))
-    return compute_once(rivalled, taken=F.flatten(better["place"])).where(n_tokens(own) >= F.col("needed"))
+    contested = compute_once(rivalled, is_taken=_are_covered(places, F.flatten(better["place"]), F.lit(1)))
+    own = F.filter(F.col("hits")["token"], lambda _, n: ~F.get("is_taken", n))
+    return contested.where(F.size(F.array_distinct(own)) >= F.col("needed"))
+
+
+def _sliding_counts(hits: Column, length: Column) -> Column:
+    """For each of the sorted hits, the number of distinct tokens in the stretch of `length` words that it starts.
+
+    A hit counts for the stretches that reach it and start after the last hit of the same token.
+    """
+
+    def first_starts(by_token: Column) -> Column:
+        def first_start(hit: Column, n: Column) -> Column:
+            before = F.get(by_token, n - 1)
+            return 1 + F.greatest(hit["at"] - length, F.when(before["token"] == hit["token"], before["at"]))
+
+        return F.transform(by_token, first_start)
+
+    opened = bind(F.sort_array(F.transform(hits, lambda hit: record(token=hit["token"], at=hit["at"]))), first_starts)
+    return F.transform(_counts_up_to(hits["at"], opened), lambda n_opened, n_passed: n_opened - n_passed)
+
+
+def _are_covered(places: Column, starts: Column, length: Column) -> Column:
+    """For each of the sorted places, whether it lies in a stretch of `length` words from one of the starts."""
+    ends = F.transform(starts, lambda start: start + length)
+    return F.zip_with(_counts_up_to(places, starts), _counts_up_to(places, ends), lambda begun, ended: begun > ended)
+
+
+def _counts_up_to(places: Column, values: Column) -> Column:
+    """For each of the sorted places, how many of the values are not beyond it. One sort of both tells that."""
+
+    def tagged(numbers: Column, last_bit: int) -> Column:
+        return F.transform(numbers, lambda number: 2 * number.cast("long") + last_bit)
+
+    merged = F.sort_array(F.concat(tagged(values, 0), tagged(places, 1)))
+    positions = F.array_compact(F.transform(merged, lambda entry, n: F.when(entry % 2 != 0, n)))
+    return F.transform(positions, lambda position, n: position - n)
 
 
 def _similar_sets(blocks: DataFrame, templates: DataFrame) -> DataFrame:

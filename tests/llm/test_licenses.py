@@ -5,9 +5,10 @@ import re
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
-from tallybridge.llm import queries
+from tallybridge.llm import licenses, queries
 from tallybridge.llm.license_templates import NAMING_PHRASES, TEMPLATES, Template
 from tallybridge.llm.licenses import match_blocks, scan_licenses
 from tests.llm.support import prose, with_clashes
@@ -76,6 +77,29 @@ def test_an_unrelated_template_changes_no_label(docs):
         assert found == [[], [("all-rights-reserved", 1.0)]]
 
 
+def test_sliding_counts_equal_counting_out_each_stretch(spark):
+    chooser = random.Random(2)
+    rows = [
+        ([(at, chooser.randrange(6)) for at in sorted(chooser.sample(range(40), n % 30))], 1 + n % 13)
+        for n in range(200)
+    ]
+    frame = spark.createDataFrame(rows, "hits array<struct<at: int, token: bigint>>, length int")
+    counted = frame.select(licenses._sliding_counts(F.col("hits"), F.col("length"))).collect()
+    assert [counts for (counts,) in counted] == [
+        [len({token for at, token in hits if start <= at < start + length}) for start, _ in hits]
+        for hits, length in rows
+    ]
+
+
+def test_a_whole_license_text_beats_its_close_variant(docs):
+    words = [f"w{n}" for n in range(5000)]
+    variant = [word if n % 50 else "other" for n, word in enumerate(words)]
+    templates = [Template("first", "family", " ".join(words)), Template("second", "family", " ".join(variant))]
+    texts = docs(*(f"{prose(300, n)} {template.text}" for n, template in enumerate(templates)))
+    found = [notices for *_, notices in found_in(scan_licenses(texts, templates))]
+    assert found == [[("first", 1.0)], [("second", 1.0)]]
+
+
 def test_null_long_and_repeated_rows(docs):
     reserved = [("all-rights-reserved", 1.0)]
     rows = [(1, None), (2, ""), (3, prose(200_000, 1) + " all rights reserved, mit license"), (None, "none")]
