@@ -64,7 +64,7 @@ def match_blocks(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, thr
 
 
 def _placed_matches(docs: DataFrame, templates: Sequence[Template], threshold: float) -> DataFrame:
-    """The rows of `match_blocks` with their `block_no`, and as sorted `hits` each shared `token` and where it is `at`."""
+    """The rows of `match_blocks` with `block_no`, and as sorted `hits` each shared `token` and where it is `at`."""
     require(0 < threshold <= 1, f"the threshold must be above 0 and at most 1, not {threshold}")
     notices = stage_packed(_template_tokens(docs.sparkSession, templates))
     require(not notices.isEmpty(), "there must be a template of at least two words")
