@@ -4,25 +4,41 @@ from collections.abc import Mapping
 from dataclasses import replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallybridge.plans.budget.delivery import CELL, VALUE_KEY, sendable_params
+from tallybridge.errors import ConfigurationError
+from tallybridge.functions.expressions import equal_to
+from tallybridge.plans.budget.delivery import CELL, CELL_PARAMS, VALUE_KEY, sendable_params
 from tallybridge.plans.budget.indicators import STANDARD_COMBOS, IndicatorCombos
 from tallybridge.sending.courier import N_SENDERS, Courier
 from tallybridge.sending.retry_queue import RetryPolicy, RetryQueue
 from tallybridge.sending.targets import HttpTarget
 from tallybridge.settings import MAX_RETRIES, RUN_TIME, SYNC_INSTANCE
 from tallybridge.storage.folders import Folder
+from tallybridge.storage.ledgers import no_rows
 
 OUTCOME_COLUMNS = [*VALUE_KEY, "outcome", "closed_run", "n_attempts", "last_http_status"]
 
+# The HTTP statuses below 500 that ask for a later try: a timeout, and too many requests.
+_TRY_LATER = (408, 429)
+
+_VALUE_SCHEMA = (
+    f"row_id bigint, seq int, {', '.join(f'{param} string' for param in CELL_PARAMS)}, is_comment boolean,"
+    " pulled_at timestamp_ntz, payload string"
+)
+
 
 def value_queue(output: Folder, courier: Courier, policy: RetryPolicy = RetryPolicy()) -> RetryQueue:
     """The queue of indicator values in a folder. The target answers a single value by its HTTP status alone."""
     return RetryQueue(output, replace(courier, by_status=True), CELL, ["pulled_at", "row_id"], policy)
 
 
+def is_outage(http_status: Column) -> Column:
+    """Whether a failure lay with the target rather than the value, so that the same value may pass later."""
+    return http_status.isNull() | (http_status >= 500) | http_status.isin(*_TRY_LATER)
+
+
 def push_values(
     spark: SparkSession,
     data_dir: str,
@@ -46,8 +62,63 @@ def push_values(
     `attempts` with its run and reply. Returns where every value stands, with the time at which an 'open' one is due.
     """
     output = Folder(spark, output_dir)
+    queue = value_queue(output, _courier(output, url, headers, n_senders, max_rate), RetryPolicy(max_retries, backoff))
+    return _report(queue.run(sendable_params(spark, data_dir, output, instance, combos), run_time))
+
+
+def list_dead_letters(spark: SparkSession, output_dir: str) -> DataFrame:
+    """List the values that the push has given up, with their cell, their last reply and whether that `is_outage`."""
+    output = Folder(spark, output_dir)
+    letters = _started(value_queue(output, _courier(output))).dead_letters(no_rows(spark, _VALUE_SCHEMA))
+    cell = (F.col("cell")[param].alias(column) for param, column in CELL_PARAMS.items())
+    reply = "last_http_status", "last_error", is_outage(F.col("last_http_status")).alias("is_outage")
+    return letters.select(*VALUE_KEY, *cell, "closed_run", "n_attempts", *reply, "payload")
+
+
+def resend_dead_letters(
+    spark: SparkSession,
+    output_dir: str,
+    *,
+    url: str,
+    headers: Mapping[str, str] | None = None,
+    org_unit: str | None = None,
+    period: str | None = None,
+    refused_too: bool = False,
+    max_retries: int = MAX_RETRIES,
+    backoff: timedelta = timedelta(0),
+    n_senders: int = N_SENDERS,
+    max_rate: float | None = None,
+    run_time: datetime = RUN_TIME,
+) -> DataFrame:
+    """Make one run of the value push that takes back the values given up in an outage, each with all its retries.
+
+    `refused_too` also takes those that the target has refused, as after a locked period is opened. `org_unit` and
+    `period` narrow the choice. A value whose cell has got a newer one meanwhile is 'superseded' instead of being sent.
+    If the last run was stopped, this only finishes that one. Returns what `push_values` does.
+    """
+    output = Folder(spark, output_dir)
+    queue = value_queue(output, _courier(output, url, headers, n_senders, max_rate), RetryPolicy(max_retries, backoff))
+    is_meant = equal_to(**{"cell.ou": org_unit, "cell.pe": period})
+    may_pass = F.lit(refused_too) | is_outage(F.col("last_http_status"))
+    return _report(_started(queue).run(no_rows(spark, _VALUE_SCHEMA), run_time, revive=is_meant & may_pass))
+
+
+def _courier(
+    output: Folder,
+    url: str = "",
+    headers: Mapping[str, str] | None = None,
+    n_senders: int = N_SENDERS,
+    max_rate: float | None = None,
+) -> Courier:
     target = HttpTarget(url, headers or {}, as_query=True)
-    courier = Courier(target, output / "attempts", VALUE_KEY, n_senders, max_rate=max_rate)
-    queue = value_queue(output, courier, RetryPolicy(max_retries, backoff))
-    standing = queue.run(sendable_params(spark, data_dir, output, instance, combos), run_time)
+    return Courier(target, output / "attempts", VALUE_KEY, n_senders, max_rate=max_rate)
+
+
+def _started(queue: RetryQueue) -> RetryQueue:
+    if not queue.n_runs():
+        raise ConfigurationError(f"no value push has finished a run in {queue.folder.path}")
+    return queue
+
+
+def _report(standing: DataFrame) -> DataFrame:
     return standing.select(*OUTCOME_COLUMNS, F.col("last_error").alias("error"), "due_at")

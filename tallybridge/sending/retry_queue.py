@@ -20,7 +20,10 @@ from tallybridge.storage.tables import MARKER, Table, publish
 
 OPEN, DELIVERED, SUPERSEDED, GIVEN_UP = "open", "delivered", "superseded", "given_up"
 
-_UNTRIED = "0 AS n_attempts", "int(NULL) AS last_http_status", "string(NULL) AS last_error"
+# The shelf on which a run lists the dead letters that it has taken back.
+_REVIVED = "revived"
+
+_UNTRIED = "0 AS n_attempts", "0 AS n_forgiven", "int(NULL) AS last_http_status", "string(NULL) AS last_error"
 
 
 @dataclass(frozen=True)
@@ -55,7 +58,7 @@ class RetryQueue:
     A run first stores its plan: the open values and the arrivals, with those that a newer one supersedes closed.
     It then tries each that is due, logging to a subfolder `run_no=<n>` of the courier's attempts, and last publishes
     what has become of them in `runs`. Those given up also go to `dead_letters`. A run that was stopped is finished
-    from its plan and its log, so no logged try is repeated. Closed values are never written again.
+    from its plan and its log, so no logged try is repeated. A closed value is written again only if it is revived.
     """
 
     folder: Folder
@@ -72,43 +75,64 @@ class RetryQueue:
         """Whether the last run has left anything to try again."""
         return bool(self._shelves(self._finished()[-1:], [OPEN]))
 
-    def run(self, values: DataFrame, run_time: datetime) -> DataFrame:
+    def run(self, values: DataFrame, run_time: datetime, *, revive: Column | None = None) -> DataFrame:
         """Make one run, and return the `standing` after it.
 
         `values` have the courier's keys, which tell the new ones, the columns of the cell and the order, and a
         `payload`. If the last run was stopped, this finishes it instead, and new values wait for the next.
+
+        The `dead_letters` that meet `revive` arrive anew: each gets all its retries again, unless a newer value of its
+        cell has arrived meanwhile. Finishing a stopped run revives only what that run had planned to.
         """
         run_no = self.n_runs() + 1
         stored = Table(self.folder / "plans" / str(run_no))
-        plan = stored.read() if stored.exists() else stored.replace(self._plan(values, run_no, run_time))
+        plan = stored.read() if stored.exists() else stored.replace(self._plan(values, run_no, run_time, revive))
 
         courier = replace(self.courier, attempts=self.courier.attempts / f"run_no={run_no}")
         untried = plan.where("is_due").join(courier.attempts_at(plan), list(courier.keys), "left_anti")
         settled = self._settle(plan.drop("is_due"), courier.attempt(untried), run_no, run_time)
-        publish(self.folder / "runs", lambda version: self._write(settled, version, run_no), "added")
+        revived = plan.where(F.col("closed_run").isNotNull()).select(*courier.keys, "closed_run")
+        publish(self.folder / "runs", lambda version: self._write(settled, revived, version, run_no), "added")
         return self.standing(values)
 
     def standing(self, values: DataFrame) -> DataFrame:
         """Every value that has arrived, with keys of the same types as those of `values`.
 
         Each has its `outcome`, the `closed_run`, its `n_attempts`, the `last_http_status` and `last_error`, and while
-        it is open the time `due_at`. Only those open or given up keep their `payload`.
+        it is open the time `due_at`. `n_forgiven` of its attempts were before it was last revived. Only those open or
+        given up keep their `payload`.
         """
-        blank, finished = self._opened(values).limit(0), self._finished()
-        paths = self._shelves(finished, [DELIVERED, SUPERSEDED, GIVEN_UP]) + self._shelves(finished[-1:], [OPEN])
-        return self.folder.spark.read.schema(blank.schema).parquet(*paths) if paths else blank
+        finished = self._finished()
+        paths = self._shelves(finished, [DELIVERED, SUPERSEDED]) + self._shelves(finished[-1:], [OPEN])
+        return self._read(values, paths).unionByName(self.dead_letters(values))
+
+    def dead_letters(self, values: DataFrame) -> DataFrame:
+        """The part of the `standing` that is given up now. The folder of that name also keeps those since revived."""
+        finished = self._finished()
+        letters = self._read(values, self._shelves(finished, [GIVEN_UP]))
+        if revived := self._shelves(finished, [_REVIVED]):
+            return letters.join(self._read(values, revived), [*self.courier.keys, "closed_run"], "left_anti")
+        return letters
+
+    def _read(self, values: DataFrame, shelves: Sequence[str]) -> DataFrame:
+        blank = self._opened(values).limit(0)
+        return self.folder.spark.read.schema(blank.schema).parquet(*shelves) if shelves else blank
 
     def _opened(self, values: DataFrame) -> DataFrame:
         placed = values.withColumns({"cell": F.struct(*self.cell), "place": F.struct(*self.order)})
         state = f"'{OPEN}' AS outcome", "int(NULL) AS closed_run", "CAST(NULL AS TIMESTAMP_NTZ) AS due_at"
         return placed.selectExpr(*self.courier.keys, "cell", "place", "payload", *state, *_UNTRIED)
 
-    def _plan(self, values: DataFrame, run_no: int, run_time: datetime) -> DataFrame:
+    def _plan(self, values: DataFrame, run_no: int, run_time: datetime, revive: Column | None) -> DataFrame:
         """The values that a run deals with. Of the closed ones, only those that may concern an arrival are shuffled."""
         pending = rivals = self._opened(values)
         if run_no > 1:
             known = self.standing(values)
-            arrivals = stage(unseen(pending, known, self.courier.keys))
+            arrivals = unseen(pending, known, self.courier.keys)
+            if revive is not None:
+                letters = self.dead_letters(values).where(revive)
+                arrivals = arrivals.unionByName(letters.withColumn("n_forgiven", F.col("n_attempts")))
+            arrivals = stage(arrivals)
             pending = arrivals.unionByName(known.where(F.col("outcome") == OPEN))
             rivals = arrivals.unionByName(known.where(might_match(arrivals, ["cell"])))
         newest = rivals.groupBy("cell").agg(F.max("place").alias("newest"))
@@ -121,13 +145,14 @@ class RetryQueue:
 
     def _settle(self, plan: DataFrame, attempts: DataFrame, run_no: int, run_time: datetime) -> DataFrame:
         keys, attempt_no, outcome = list(self.courier.keys), F.col("attempt_no"), F.col("outcome")
-        failure = F.when(attempt_no > self.policy.max_retries, GIVEN_UP).otherwise(OPEN)
+        n_failures = attempt_no - F.zeroifnull("n_forgiven")
+        failure = F.when(n_failures > self.policy.max_retries, GIVEN_UP).otherwise(OPEN)
         after_try = {
             "outcome": F.when(F.col("error").isNull(), DELIVERED).otherwise(failure),
             "n_attempts": attempt_no,
             "last_http_status": F.col("http_status"),
             "last_error": F.col("error"),
-            "due_at": self.policy.due_at(attempt_no, run_time),
+            "due_at": self.policy.due_at(n_failures, run_time),
         }
         if_tried = {name: F.when(attempt_no.isNull(), F.col(name)).otherwise(new) for name, new in after_try.items()}
         by_outcome = {
@@ -138,8 +163,9 @@ class RetryQueue:
         tries = attempts.select(*keys, "attempt_no", "http_status", "error")
         return plan.join(tries, keys, "left").withColumns(if_tried).withColumns(by_outcome).select(plan.columns)
 
-    def _write(self, settled: DataFrame, version: Folder, run_no: int) -> None:
-        shelved = settled.withColumn("shelf", F.col("outcome"))
+    def _write(self, settled: DataFrame, revived: DataFrame, version: Folder, run_no: int) -> None:
+        taken_back = revived.withColumn("shelf", F.lit(_REVIVED))
+        shelved = settled.withColumn("shelf", F.col("outcome")).unionByName(taken_back, allowMissingColumns=True)
         shelved.write.options(**key_index(self.courier.keys[0])).partitionBy("shelf").parquet(version.path)
         if (given_up := version / f"shelf={GIVEN_UP}").exists():
             letters = version.spark.read.schema(settled.schema).parquet(given_up.path)

@@ -87,6 +87,48 @@ def test_a_stopped_run_is_finished_without_repeating_a_try(run, target, out, ste
     assert sorted(values_at(target)) == ["fine", "stuck"] and stored(f"{out}/dead_letters", "row_id") == [2]
 
 
+def test_a_revived_value_gets_all_its_retries_and_the_shortest_wait_again(spark, run, target, out):
+    target.down_for = "stuck"
+    policy = {"backoff": timedelta(minutes=10), "max_retries": 1}
+    run(pull("stuck", 0), max_retries=0)
+    revived = retries.resend_dead_letters(spark, out, url=URL, **policy, run_time=later(minutes=60))
+    assert rows_of(revived, "outcome", "n_attempts", "due_at", "closed_run") == [("open", 2, later(minutes=70), None)]
+    assert retries.list_dead_letters(spark, out).isEmpty()
+
+    assert rows_of(run(pull("stuck", 0), **policy, run_time=later(minutes=70)), "outcome") == ["given_up"]
+    assert rows_of(retries.list_dead_letters(spark, out), "closed_run", "n_attempts", "is_outage") == [(3, 3, True)]
+    target.down_for = "\0"
+    assert rows_of(retries.resend_dead_letters(spark, out, url=URL), "outcome", "n_attempts") == [("delivered", 4)]
+    assert stored(f"{out}/dead_letters", "closed_run") == [1, 3]
+
+
+def test_a_stopped_revival_takes_only_the_chosen_letters_and_overwrites_no_newer_value(spark, run, target, out):
+    target.down_for = "stuck"
+    pulls = [pull("stuck a", 1, fiscal_year="2020"), pull("stuck b", 1, fiscal_year="2021"), pull("stuck c", 1)]
+    run(*pulls, max_retries=0)
+    run(*pulls, pull("newer", 2))
+    target.down_for = "\0"
+    with crashing(retry_queue, "publish"):
+        retries.resend_dead_letters(spark, out, url=URL, period="2020July")
+    outcomes = [rows_of(retries.resend_dead_letters(spark, out, url=URL), "row_id", "outcome") for _ in range(2)]
+    assert outcomes == [
+        [(1, "delivered"), (2, "given_up"), (3, "given_up"), (4, "delivered")],
+        [(1, "delivered"), (2, "delivered"), (3, "superseded"), (4, "delivered")],
+    ]
+    assert values_at(target)[3:] == ["newer", "stuck a", "stuck b"]
+
+
+def test_only_failures_of_the_target_itself_are_outages(spark):
+    expected = {None: True, 400: False, 408: True, 409: False, 429: True, 500: True, 503: True}
+    statuses = spark.createDataFrame([(status,) for status in expected], "status int")
+    assert dict(statuses.select("status", retries.is_outage(statuses.status)).collect()) == expected
+
+
+def test_a_folder_without_a_push_has_no_dead_letters_to_list(spark, out):
+    with pytest.raises(ConfigurationError, match="no value push"):
+        retries.list_dead_letters(spark, out)
+
+
 def test_a_policy_cannot_be_negative():
     with pytest.raises(ConfigurationError):
         RetryPolicy(backoff=timedelta(seconds=-1))
