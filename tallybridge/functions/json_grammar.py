@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tallybridge.functions.expressions import look_up
+from tallybridge.functions.expressions import bind, look_up
 from tallybridge.functions.text import matches
 
 SPACE_CHARACTERS = " \t\r\n"
@@ -44,6 +44,18 @@ _CLOSERS = f"""transform(
 _PAIR_UP = f"""pieces -> NOT array_contains({_CLOSERS}.depth, 0) AND array_join(sort_array({_OPENERS}).piece.text, '')
     = translate(array_join(sort_array({_CLOSERS}).piece.text, ''), ']}}', '[{{')"""
 
+# What closes the brackets that `pieces` leave open. At each depth that is left, the last one to open is still open.
+_MISSING_CLOSERS = f"""pieces -> transform(array(sort_array({_OPENERS})), openers -> reverse(translate(array_join(
+    filter(openers, (opener, n) -> opener.depth <= 2 * size(openers) - size(pieces)
+        AND NOT get(openers, n + 1).depth <=> opener.depth).piece.text, ''), '[{{', ']}}')))[0]"""
+
+# A string that is whole or breaks off with the text, and any other scalar that breaks off with it.
+_BEGUN_STRING = STRING_PATTERN.removesuffix('"') + r'(?:"|(?:\\(?:u[0-9a-fA-F]{0,3})?)?\z)'
+_BROKEN_OFF_SCALAR = (
+    r"(?<![^\[,: \t\r\n])"
+    r"(?:-|-?(?:0|[1-9][0-9]*+)(?:\.|(?:\.[0-9]++)?+[eE][-+]?)|t|tr|tru|f|fa|fal|fals|n|nu|nul)\z"
+)
+
 # The kinds of JSON values other than numbers, by their first character.
 _KINDS = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
 
@@ -62,6 +74,48 @@ def kind(text: Column) -> Column:
     return F.when(is_valid(text), F.coalesce(look_up(_KINDS, first), F.lit("number")))
 
 
+def can_be_completed(text: Column) -> Column:
+    """Whether some strict JSON text starts with all of this one, which must not be blank; never null.
+
+    The last token is finished, a key or value that is due is supplied, and the open brackets are closed. If any
+    ending makes the text valid, that one does.
+    """
+
+    def completed(tokens: Column, closers: Column) -> Column:
+        in_object = closers.startswith("}")
+        due = (
+            F.when(in_object & tokens.rlike(rf"[{{,]{_SPACE}\z"), '"":0')
+            .when(in_object & tokens.rlike(rf'[{{,]{_SPACE}""{_SPACE}\z'), ":0")
+            .when(tokens.rlike(rf"[\[,:]{_SPACE}\z"), "0")
+        )
+        return F.concat_ws("", tokens, due, closers)
+
+    def closed(tokens: Column) -> Column:
+        brackets = F.regexp_replace(F.regexp_replace(tokens, r"[^\[\]{}]++", ""), _SHALLOW_PAIRS, "")
+        missing = _apply(_MISSING_CLOSERS, F.regexp_extract_all(brackets, F.lit("."), 0))
+        return bind(missing, lambda closers: completed(tokens, closers))
+
+    emptied = F.regexp_replace(text, rf'\G([^"]*+){_BEGUN_STRING}', '$1""')
+    return bind(bind(F.regexp_replace(emptied, _BROKEN_OFF_SCALAR, "0"), closed), is_valid)
+
+
+def fault(text: Column) -> Column:
+    """Why a text is no strict JSON; null if it is.
+
+    It is 'empty' if null or blank, and 'truncated' if all that it lacks is its end. Failing that, it is 'malformed' if
+    it starts like an object or array, 'markup' if it starts like HTML or XML, and otherwise 'plain_text'.
+    """
+    first = F.substring(F.ltrim(text, F.lit(SPACE_CHARACTERS)), 1, 1)
+    return (
+        F.when(text.isNull() | (first == ""), "empty")
+        .when(is_valid(text), None)
+        .when(can_be_completed(text), "truncated")
+        .when(first.isin("{", "["), "malformed")
+        .when(first == "<", "markup")
+        .otherwise("plain_text")
+    )
+
+
 def cut_off(text: Column, max_depth: int) -> Column:
     """A valid text in which the containers at `max_depth` hold nothing but `CUT_MARK`."""
     emptied = f"""if(endswith(closer.piece.text, ']'), '"{CUT_MARK}"]', '"{CUT_MARK}":0}}')"""
