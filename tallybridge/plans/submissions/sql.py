@@ -46,6 +46,27 @@ SELECT table_name, log_date, count(*) FILTER (deciding_time < TIMESTAMP '2025-03
 FROM dated GROUP BY 1, 2
 """
 
+RETAINED_PARTITIONS = """
+WITH received AS (
+    SELECT DISTINCT submission_id, received_at FROM submissions
+), filed AS (
+    SELECT 'submissions' AS table_name, received_at AS filing_time, received_at AS deciding_time FROM received
+    UNION ALL
+    SELECT 'submission_events', if(received_at IS NULL, NULL, min(event_at) OVER (PARTITION BY submission_id)),
+           coalesce(received_at, event_at)
+    FROM (SELECT DISTINCT * FROM submission_events) LEFT JOIN received USING (submission_id)
+), counted AS (
+    SELECT table_name, date_trunc('month', filing_time)::DATE AS filed_on,
+           count(*) FILTER (deciding_time < TIMESTAMP '2025-07-01' - INTERVAL 100 DAY) AS n_deleted,
+           count(*) - n_deleted AS n_kept
+    FROM filed GROUP BY 1, 2
+)
+SELECT table_name, filed_on,
+       CASE WHEN n_kept = 0 THEN 'dropped' WHEN n_deleted = 0 THEN 'untouched' ELSE 'rewritten' END AS action,
+       n_deleted, n_kept
+FROM counted
+"""
+
 FAILED_SUBMISSIONS = f"""
 WITH last_events AS (
     SELECT submission_id, last(errors ORDER BY event_at, event_id) AS errors FROM submission_events GROUP BY 1

@@ -86,6 +86,20 @@ class DatedTable:
                 live[date.fromisoformat(name.removeprefix("filed_on="))].append(version.removeprefix("version="))
         return dict(live)
 
+    def dead_parts(self) -> list[tuple[date, Folder]]:
+        """The partition folders that no new read uses: those replaced or dropped, and those of stopped writes.
+
+        A write later than the last complete one may still be under way, and is left out.
+        """
+        # Listed first, so that a write that completes meanwhile counts as still under way.
+        last = max(self.folder.subfolders_with(_COMPLETE), default="")
+        live = {(f"version={name}", f"filed_on={day}") for day, names in self.live_parts().items() for name in names}
+        return [
+            (date.fromisoformat(name.removeprefix("filed_on=")), self.folder / version / name)
+            for version, name in self.folder.matching("version=*/filed_on=*")
+            if version <= last and (version, name) not in live
+        ]
+
     def read(self, since: date | None = None, until: date | None = None, *, bucketed: bool = False) -> DataFrame:
         """The current rows with their `filed_on`, from the partitions that can hold the given dates.
 

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
-from tallybridge.plans.submissions import log, purge
+from tallybridge.plans.submissions import log, purge, retention
 from tallybridge.plans.submissions.delivery_log import DeliveryLog, create_log
 from tallybridge.sources.tables import read_table
 from tallybridge.storage import dated_tables
@@ -62,6 +62,43 @@ def test_a_purge_drops_whole_dates_and_reclaims_only_the_one_that_it_cuts(spark,
     assert rows_of(log.search_log(spark, out, from_date=DAYS[3]), "submission_id") == [9, 10, 11, 99]
 
 
+def test_retention_moves_on_day_by_day_and_a_rerun_touches_nothing(spark, out, four_days):
+    def retain(day):
+        report = retention.log_retention(spark, out, out, keep_days=30, run_time=later(days=day, minutes=30))
+        return rows_of(report.where("table_name = 'submissions'"), "filed_on", "action", "n_deleted", "n_kept")
+
+    last_two = [(day, "untouched", 0, 3) for day in DAYS[2:]]
+    assert retain(31) == [(DAYS[0], "dropped", 3, 0), (DAYS[1], "rewritten", 1, 2), *last_two]
+    assert retain(31) == [(DAYS[1], "untouched", 0, 2), *last_two]
+    assert retain(32) == [(DAYS[1], "dropped", 2, 0), (DAYS[2], "rewritten", 1, 2), last_two[1]]
+
+    tables = four_days.request_table, four_days.event_table
+    dead = retention.list_dead_folders(spark, out).collect()
+    live = [folder for table in tables for day in table.live_parts() for folder in part_folders(table, day)]
+    assert sorted([*live, *(Path(row.path) for row in dead)]) == sorted(Path(out).glob("*/version=*/filed_on=*"))
+    assert {key for folder in live for key in stored(folder, "submission_id")} == {7, 8, 9, 10, 11, 99}
+    assert all(row.n_bytes > 0 for row in dead)
+
+
+def test_a_stopped_write_is_dead_only_once_a_later_one_is_complete(spark, out):
+    table = DatedTable(Folder(spark, out), "key bigint, at timestamp_ntz", "key", "at")
+    rows = spark.createDataFrame([(1, NOON)], table.schema)
+    table.layout("day", 1)
+    with crashing(Folder, "touch"):
+        table.append(rows, F.col("at"))
+    assert table.dead_parts() == []
+    table.append(rows, F.col("at"))
+    [(day, folder)] = table.dead_parts()
+    assert day == NOON.date() and "version=00000001-" in folder.path
+
+
+def test_retention_refuses_a_negative_period_and_a_folder_without_a_log(spark, empty, out):
+    with pytest.raises(ConfigurationError):
+        retention.log_retention(spark, empty, out, keep_days=-1)
+    with pytest.raises(ConfigurationError):
+        retention.list_dead_folders(spark, out)
+
+
 def test_a_dated_search_reads_only_its_partitions_and_still_sees_later_events(spark, out, four_days):
     for day in (DAYS[0], DAYS[3]):
         for path in part_folders(four_days.event_table, day)[0].glob("*.parquet"):
