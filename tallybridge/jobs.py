@@ -1,5 +1,6 @@
 """The jobs that the command line offers, by subject."""
 
+from tallybridge.plans import json_faults
 from tallybridge.plans.budget import delivery, indicators, outturns, reports, resync, scans, value_store
 from tallybridge.plans.budget import retries as value_retries
 from tallybridge.plans.feeds import cache, changes, year_cache
@@ -28,6 +29,7 @@ from tallybridge.plans.submissions import (
     purge,
     push,
     replies,
+    retention,
     retries,
     value_sets,
 )
@@ -41,6 +43,7 @@ JOBS = (
     landing.land_files,
     landing.land_projects,
     forwarding.send_outbox,
+    json_faults.json_faults,
     # Facility reports and their delivery
     delivery_log.create_log,
     intake.submission_intake,
@@ -54,6 +57,8 @@ JOBS = (
     log.submission_daily_status,
     purge.purge_log,
     purge.delete_submission,
+    retention.log_retention,
+    retention.list_dead_folders,
     retries.submission_retry_candidates,
     retries.submission_requeue_batches,
     retries.requeue_task,
@@ -78,6 +83,8 @@ JOBS = (
     delivery.indicator_send_params,
     delivery.value_push_delivery,
     value_retries.push_values,
+    value_retries.list_dead_letters,
+    value_retries.resend_dead_letters,
     scans.outturn_snapshot_scan,
     scans.indicator_snapshot_scan,
     scans.indicator_snapshot_values,

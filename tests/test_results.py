@@ -2,6 +2,7 @@
 
 import pytest
 
+from tallybridge.plans import json_faults
 from tallybridge.plans.budget import delivery, indicators, outturns, reports, resync, scans, value_store
 from tallybridge.plans.budget import sql as budget_sql
 from tallybridge.plans.feeds import cache, changes, year_cache
@@ -22,13 +23,14 @@ from tallybridge.plans.mappings import export, imports, upkeep
 from tallybridge.plans.mappings import sql as mapping_sql
 from tallybridge.plans.relay import admin, dispatch, drain, enqueue, payloads, schedules, servers
 from tallybridge.plans.relay import sql as relay_sql
-from tallybridge.plans.submissions import intake, log, purge, push, replies, retries, value_sets
+from tallybridge.plans.submissions import intake, log, purge, push, replies, retention, retries, value_sets
 from tallybridge.plans.submissions import sql as submission_sql
 from tallybridge.plans.tracker import documents, rules, sync, validation
 from tallybridge.plans.tracker import sql as tracker_sql
 from tallybridge.streaming import change_pull, deliveries, indicator_store, submissions
 from tallybridge.streaming import sql as stream_sql
 from tests.brute_force import hierarchy, mappings, relay, snapshots, tracker
+from tests.brute_force import json_faults as faults_by_hand
 from tests.brute_force import submissions as reports_by_hand
 from tests.support.compare import assert_same_rows
 from tests.support.recording import scalable_plans
@@ -53,6 +55,7 @@ SQL = {
     log.submission_log_page: submission_sql.SUCCESSFUL_LOG_PAGE,
     log.submission_daily_status: submission_sql.DAILY_STATUS_COUNTS,
     purge.submission_log_purge: submission_sql.PURGE_COUNTS,
+    retention.log_retention: submission_sql.RETAINED_PARTITIONS,
     retries.submission_retry_candidates: submission_sql.FAILED_SUBMISSIONS,
     rules.program_rule_rows: tracker_sql.RULE_USAGE,
     validation.entity_option_check: tracker_sql.OPTION_CHECKS,
@@ -79,6 +82,7 @@ SQL = {
 
 # Jobs by the module that has a brute-force function of the same name.
 _BY_HAND = {
+    faults_by_hand: [json_faults.json_faults],
     reports_by_hand: [
         intake.submission_intake,
         intake.submission_errors,
