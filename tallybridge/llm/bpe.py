@@ -5,7 +5,7 @@ Special tokens are never added, and their strings within a text are plain text.
 """
 
 from abc import ABC, abstractmethod
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import ClassVar
 
 import numpy as np
@@ -25,7 +25,10 @@ _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 @dataclass(frozen=True)
 class Tokenizer(ABC):
-    """A BPE tokenizer. `surfaces` has the bytes that each id stands for, and `byte_ids` the id of each single byte."""
+    """A BPE tokenizer. `surfaces` has the bytes that each id stands for, and `byte_ids` the id of each single byte.
+
+    `special_pattern` matches what its library by default takes out of a text as one token, if there is any such thing.
+    """
 
     # Whether it puts a space before every text that is not empty.
     adds_space: ClassVar[bool] = False
@@ -33,6 +36,7 @@ class Tokenizer(ABC):
     rules: MergeRules
     surfaces: pa.Array
     byte_ids: np.ndarray
+    special_pattern: str = field(default="", kw_only=True)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """How many symbols of each text survive merging."""

@@ -1,8 +1,11 @@
 """Reading the files of public BPE tokenizers."""
 
+import base64
 import json
 import os
+import re
 import sys
+from collections.abc import Mapping, Sequence
 from functools import cache
 from itertools import pairwise
 from pathlib import Path
@@ -12,9 +15,10 @@ import pyarrow as pa
 import sentencepiece
 from tokenizers.pre_tokenizers import ByteLevel
 
+from tallybridge.llm import arrays
 from tallybridge.llm.bpe import BLANK, LETTER, NUMBER, SIGN, SPACE_MARK, ByteTokenizer, PieceTokenizer, Tokenizer
 from tallybridge.llm.frames import require
-from tallybridge.llm.pair_merging import MergeRules
+from tallybridge.llm.pair_merging import ABSORBED, MergeRules
 
 PIECE_MODEL, BYTE_MODEL = "piece_bpe_32k.model", "byte_bpe_50k.json"
 
@@ -23,16 +27,31 @@ _PRINTABLE_BYTES = (*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100))
 
 _UNSUPPORTED_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 
+# Unicode's white space. Python's own class also has four separators.
+_BLANK = r"[^\S\x1c-\x1f]"
+
 
 def load_tokenizer(file: str) -> Tokenizer:
-    """Read a byte-level BPE tokenizer (.json), or a SentencePiece BPE model that leaves texts as they are (.model).
+    """Read a BPE tokenizer that leaves texts as they are: byte-level (.json, .tiktoken) or SentencePiece (.model).
 
     A bare file name is looked up in the folder that TOKENIZER_DIR names. Other kinds of tokenizer are refused.
+    A .tiktoken file does not say how texts are cut, so it must be one that is meant for the cuts of `ByteTokenizer`.
     """
     path = Path(file) if os.path.dirname(file) else Path(os.environ.get("TOKENIZER_DIR", ""), file)
     require(path.is_file(), f"there is no tokenizer file {path}: give its path, or set TOKENIZER_DIR")
-    require(path.suffix in (".json", ".model"), f"a tokenizer file must end in .json or .model, unlike {path.name}")
-    return _read_byte_level(path) if path.suffix == ".json" else _read_pieces(path)
+    readers = {".json": _read_byte_level, ".tiktoken": _read_ranks, ".model": _read_pieces}
+    require(path.suffix in readers, f"a tokenizer file must end in one of {list(readers)}, unlike {path.name}")
+    return readers[path.suffix](path)
+
+
+def _spelling_rules(ids: Mapping[str, int] | Mapping[bytes, int], ranks: Sequence[int]) -> MergeRules:
+    """The rules by which any two tokens merge that spell a third, in the order of the rank of that one's id."""
+    return MergeRules.of(
+        (ids[text[:cut]], ids[text[cut:]], ranks[token_id], token_id)
+        for text, token_id in ids.items()
+        for cut in range(1, len(text))
+        if text[:cut] in ids and text[cut:] in ids
+    )
 
 
 def _read_pieces(path: Path) -> PieceTokenizer:
@@ -43,14 +62,8 @@ def _read_pieces(path: Path) -> PieceTokenizer:
     reserved = (model.is_byte, model.is_control, model.is_unknown, model.is_unused)
     ids = {text: piece_id for piece_id, text in enumerate(texts) if not any(test(piece_id) for test in reserved)}
 
-    # Any two pieces merge that spell a third, in the order of that one's score.
     ranks = np.unique([-model.get_score(piece_id) for piece_id in range(len(model))], return_inverse=True)[1]
-    rules = MergeRules.of(
-        (ids[text[:cut]], ids[text[cut:]], ranks[piece_id], piece_id)
-        for text, piece_id in ids.items()
-        for cut in range(1, len(text))
-        if text[:cut] in ids and text[cut:] in ids
-    )
+    rules = _spelling_rules(ids, ranks)
     characters = {ord(text): piece_id for text, piece_id in ids.items() if len(text) == 1}
     character_ids = np.full(max(characters) + 2, -1, np.int32)
     character_ids[list(characters)] = list(characters.values())
@@ -86,9 +99,39 @@ def _read_byte_level(path: Path) -> ByteTokenizer:
         pa.array([spelled.get(token_id, b"") for token_id in range(max(spelled) + 1)], pa.large_binary()),
         np.array([ids[character] for character in sorted(bytes_of, key=bytes_of.get)], np.int32),
         _character_classes(),
+        special_pattern=_special_pattern(definition.get("added_tokens") or []),
     )
 
 
+def _special_pattern(added_tokens: Sequence[Mapping]) -> str:
+    """The strings of added tokens, longest first, each with the white space that it swallows."""
+
+    def pattern(token: Mapping) -> str:
+        found = re.escape(token["content"])
+        if token["single_word"]:
+            found = rf"(?<!\w){found}(?!\w)"
+        if token["lstrip"]:
+            found = f"(?:(?<!{_BLANK}){_BLANK}+)?{found}"
+        return f"{found}{_BLANK}*" if token["rstrip"] else found
+
+    return "|".join(map(pattern, sorted(added_tokens, key=lambda token: -len(token["content"]))))
+
+
+def _read_ranks(path: Path) -> ByteTokenizer:
+    ids = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, path.read_bytes().splitlines())}
+    require(all(bytes([byte]) in ids for byte in range(256)), f"{path.name} must have a token for every byte")
+    byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
+    spelled = {token_id: token for token, token_id in ids.items() if token}
+    surfaces = pa.array([spelled.get(token_id, b"") for token_id in range(max(spelled) + 1)], pa.large_binary())
+    rules = _spelling_rules(ids, range(len(surfaces)))
+
+    # The library takes a pre-token that is in the vocabulary without merging, so merging must arrive there too.
+    data, bounds = arrays.flat_bytes(surfaces.take(list(spelled)))
+    n_tokens = np.count_nonzero(rules.merge(byte_ids[data], np.diff(bounds)) != ABSORBED)
+    require(n_tokens == len(spelled), f"{path.name} has tokens that merging their bytes does not give")
+    return ByteTokenizer(rules, surfaces, byte_ids, _character_classes())
+
+
 @cache
 def _character_classes() -> np.ndarray:
     """Each code point's class, asked of the library itself, whose version of Unicode may not be Python's."""

@@ -1,11 +1,14 @@
 """Token counts by rank-synchronous merging, in one pass over the texts and without a shuffle."""
 
+import re
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallybridge.llm import arrays
 from tallybridge.llm.bpe import Tokenizer
 from tallybridge.llm.frames import require, text_function
 
@@ -15,16 +18,21 @@ CONTEXT_TOKENS = 4096
 _BATCH_BYTES, _BATCH_ROWS = 1 << 20, 10_000
 
 
-def count_tokens(docs: DataFrame, tokenizer: Tokenizer, *, limit: int = CONTEXT_TOKENS) -> DataFrame:
+def count_tokens(
+    docs: DataFrame, tokenizer: Tokenizer, *, limit: int = CONTEXT_TOKENS, special_as_text: bool = False
+) -> DataFrame:
     """Add each whole text's `n_bytes` in UTF-8, its `n_tokens`, and whether these are `over_limit`.
 
-    The count is that of the tokenizer's own library, without special tokens. A null or empty text has no bytes and
-    no tokens. A very long one is held whole in one task, and takes linear time even if it is a single word. Of pairs
-    that tie in rank the leftmost merges first. Repeated rows stay repeated, other columns pass through unless they
-    have the name of an output, and an empty table gives an empty one.
+    The count is that of the tokenizer's own library, which is told to add no special tokens. The string of one within
+    a text is one token for a .json tokenizer unless `special_as_text` is set, and plain text for the other kinds.
+
+    A null or empty text has no bytes and no tokens. A very long one is held whole in one task, and takes linear time
+    even if it is a single word. Of pairs that tie in rank the leftmost merges first. Repeated rows stay repeated,
+    other columns pass through unless they have the name of an output, and an empty table gives an empty one.
     """
     require(limit >= 0, f"the limit cannot be negative, like {limit}")
-    count = text_function(partial(_count, tokenizer), "bigint", max_bytes=_BATCH_BYTES, max_rows=_BATCH_ROWS)
+    counter = _count if special_as_text or not tokenizer.special_pattern else _count_around_specials
+    count = text_function(partial(counter, tokenizer), "bigint", max_bytes=_BATCH_BYTES, max_rows=_BATCH_ROWS)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     counted = docs.withColumns({"n_bytes": n_bytes, "n_tokens": count(F.col("text"))})
     return counted.withColumn("over_limit", F.col("n_tokens") > limit)
@@ -32,3 +40,11 @@ def count_tokens(docs: DataFrame, tokenizer: Tokenizer, *, limit: int = CONTEXT_
 
 def _count(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.array(tokenizer.count(texts))
+
+
+def _count_around_specials(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    """Each special string is one token, and the stretches between them are merged as texts of their own."""
+    stretches = [re.split(tokenizer.special_pattern, text) for text in arrays.strings(texts)]
+    n_stretches = np.array(list(map(len, stretches)))
+    counts = tokenizer.count(pa.array(stretches, pa.list_(pa.string())).flatten())
+    return pa.array(np.add.reduceat(counts, arrays.bounds_of(n_stretches)[:-1]) + n_stretches - 1)

@@ -1,15 +1,22 @@
 """The tokenizers' own libraries, and texts that are hard for them."""
 
+import base64
 import os
 import random
 from functools import cache
 from pathlib import Path
 
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from tallybridge.llm.bpe_files import BYTE_MODEL, PIECE_MODEL, load_tokenizer
 
+RANK_FILES = ["byte_bpe_50k.tiktoken", "byte_bpe_multi_50k.tiktoken"]
+
+# How texts are cut for those files.
+RANK_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 ODD_TEXTS = [
     "",
     " ",
@@ -38,7 +45,16 @@ def byte_library():
     return tokenizer
 
 
+@cache
+def rank_library(file):
+    lines = Path(os.environ["TOKENIZER_DIR"], file).read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding(file, pat_str=RANK_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def library_ids(file, text):
+    if file in RANK_FILES:
+        return rank_library(file).encode_ordinary(text)
     if file == PIECE_MODEL:
         return piece_library().encode(text)
     return byte_library().encode(text, add_special_tokens=False).ids

@@ -1,5 +1,6 @@
 """Array merging and token counts, against the tokenizers' own libraries."""
 
+import base64
 import random
 from itertools import pairwise, product
 
@@ -8,13 +9,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import AddedToken, Tokenizer
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.llm import pair_merging, queries
 from tallybridge.llm.bpe_files import BYTE_MODEL, PIECE_MODEL, load_tokenizer
 from tallybridge.llm.pair_merging import ABSORBED, MergeRules
 from tallybridge.llm.token_counts import count_tokens
-from tests.llm.library_tokenizers import ODD_TEXTS, library_ids, own, unbroken
+from tests.llm.library_tokenizers import ODD_TEXTS, RANK_FILES, byte_library, library_ids, own, unbroken
 from tests.llm.support import assert_clashes_kept, prose, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.plans import plan_of
@@ -73,7 +75,37 @@ def test_very_long_words(file):
     assert_encodes_like_the_library(file, [*runs, unbroken(100_000, "aeinrst")])
 
 
-@pytest.mark.parametrize("file", ["word_bpe_49k.json", "byte_bpe_50k.tiktoken", "absent.model"])
+@pytest.mark.parametrize("file", RANK_FILES)
+def test_rank_files_on_odd_texts_and_the_sample_corpus(file, sample):
+    texts = [row["text"] or "" for row in Tables(sample)["documents"]]
+    assert_encodes_like_the_library(file, [*ODD_TEXTS, "b" + "a" * 5001, unbroken(5000, "aeinrstéя水"), *texts])
+
+
+def test_a_rank_file_with_a_token_that_no_merge_gives_is_refused(tmp_path):
+    tokens = [*(bytes([byte]) for byte in range(256)), b"abc"]
+    file = tmp_path / "gap.tiktoken"
+    file.write_bytes(b"\n".join(b"%b %d" % (base64.b64encode(token), rank) for rank, token in enumerate(tokens)))
+    with pytest.raises(ConfigurationError, match="merging their bytes"):
+        load_tokenizer(str(file))
+
+
+def test_special_strings_count_as_the_library_counts_them_or_as_text(docs, tmp_path):
+    # Special tokens made up for the test, one for each way of matching.
+    added = [AddedToken("<l>", lstrip=True), AddedToken("<r>", rstrip=True), AddedToken("zq", single_word=True), "<l>!"]
+    library, file = Tokenizer.from_str(byte_library().to_str()), str(tmp_path / "added.json")
+    library.add_special_tokens(added)
+    library.save(file)
+    chooser = random.Random(0)
+    parts = ["<l>", "<r>", "zq", "!", "<|endoftext|>", "<|end", " ", "  ", "\n", "\x1c", "it", "'s"]
+    texts = [*ODD_TEXTS, *("".join(chooser.choices(parts, k=n % 9)) for n in range(500)), " " * 100_000 + "a<l>", None]
+    tokenizer = load_tokenizer(file)
+    for library.encode_special_tokens in (False, True):
+        counted = count_tokens(docs(*texts), tokenizer, special_as_text=library.encode_special_tokens)
+        expected = [len(library.encode(text or "", add_special_tokens=False)) for text in texts]
+        assert rows_of(counted, "doc_id", "n_tokens") == list(enumerate(expected))
+
+
+@pytest.mark.parametrize("file", ["word_bpe_49k.json", "README.md", "absent.model"])
 def test_other_kinds_of_tokenizer_are_refused(file):
     with pytest.raises(ConfigurationError):
         load_tokenizer(file)
