@@ -12,7 +12,7 @@ from tallybridge.llm import queries
 from tallybridge.llm.alignment import align_tokens, count_pairs, parse_groups, score_links
 from tallybridge.llm.bpe_files import BYTE_MODEL, PIECE_MODEL
 from tallybridge.llm.shared_cuts import group_bounds
-from tests.llm.library_tokenizers import ODD_TEXTS, byte_library, library_ids, own, piece_library
+from tests.llm.library_tokenizers import ODD_TEXTS, RANK_FILES, byte_library, library_ids, own, piece_library
 from tests.llm.support import assert_clashes_kept, prose, sha256, with_clashes
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.tables import Tables
@@ -84,6 +84,12 @@ def test_groups_and_links_of_odd_texts(docs):
         assert {divmod(pair, 2**32): n for pair, n in zip(row.pairs, row.pair_links)} == links_by_hand(groups)
 
 
+def test_one_vocabulary_in_two_formats_lines_up_token_by_token(docs):
+    rows = align_tokens(docs(*ODD_TEXTS), own(BYTE_MODEL), own(RANK_FILES[0])).collect()
+    ids = {text: library_ids(BYTE_MODEL, text and f" {text}") for text in ODD_TEXTS}
+    assert {row.text: row.groups for row in rows} == {text: ";".join(f"{n}|{n}" for n in ids[text]) for text in ids}
+
+
 @pytest.mark.parametrize("n_common", [0, 40, 10**6])
 def test_null_long_and_repeated_rows_score_alike_however_many_pairs_are_broadcast(docs, n_common):
     rows = [(1, None), (2, ""), (3, "a▁b"), (None, prose(50, 1)), *[(4, prose(60, 2))] * 2, (4, prose(30, 3))]
