@@ -79,6 +79,12 @@ def test_retention_moves_on_day_by_day_and_a_rerun_touches_nothing(spark, out, f
     assert {key for folder in live for key in stored(folder, "submission_id")} == {7, 8, 9, 10, 11, 99}
     assert all(row.n_bytes > 0 for row in dead)
 
+    kept = [rows_of(table.read()) for table in tables]
+    for path in (path for row in dead for path in Path(row.path).glob("*.parquet")):
+        # A corrupted file, made up for the test.
+        path.write_text("not Parquet")
+    assert [rows_of(table.read(bucketed=True)) for table in tables] == kept
+
 
 def test_a_stopped_write_is_dead_only_once_a_later_one_is_complete(spark, out):
     table = DatedTable(Folder(spark, out), "key bigint, at timestamp_ntz", "key", "at")
