@@ -7,12 +7,13 @@ is valid and where its list of records opens. Last, the blocks are cut at that l
 outlines and the records that straddle blocks are ever brought together.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -34,6 +35,7 @@ ORIGIN = ["origin", "landed_at"]
 
 _FILE_KEY = "xxhash64(_metadata.file_path)"
 _BYTE_ORDER_MARK_BYTES = 3
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class SplitFiles(NamedTuple):
@@ -65,19 +67,39 @@ def split_files(
 
     The list of records is the whole document or, given an `operation`, the member of that name of its `data` or else
     its own. A file is unreadable as 'not_json' unless all of it is strict JSON in UTF-8, and as 'no_record_list' if
-    it has no such list. A single record must fit into a row.
+    it has no such list. A single record must fit into a row. Python holds one block at a time, however large the file.
     """
     if operation and "," in operation:
         raise ConfigurationError(f"the name of an operation cannot hold a comma, like {operation!r}")
     files = stage(files.select(*ORIGIN, "file_key", "n_bytes"))
-    blocks = _placed_blocks(folder, files, block_bytes)
-    judged = stage(files.join(_find_lists(blocks, list_paths(operation)), "file_key"))
+    with _block_by_block(folder.spark):
+        blocks = _placed_blocks(folder, files, block_bytes)
+        judged = stage(files.join(_find_lists(blocks, list_paths(operation)), "file_key"))
+        listed = lookup(blocks, judged.where(F.col("reason").isNull()), "file_key", "inner")
+        runs = _runs(listed.where(F.col("block_no") >= F.col("list.block_no")))
 
     refused = lookup(blocks, judged.where(F.col("reason").isNotNull()), "file_key", "inner")
     content = F.try_validate_utf8(F.col("data").cast("string")).alias("content")
     unreadable = refused.select(*ORIGIN, F.col("block_no").alias("part_no"), content, "reason")
-    listed = lookup(blocks, judged.where(F.col("reason").isNull()), "file_key", "inner")
-    return SplitFiles(_runs(listed.where(F.col("block_no") >= F.col("list.block_no"))), unreadable)
+    return SplitFiles(runs, unreadable)
+
+
+@contextmanager
+def _block_by_block(spark: SparkSession) -> Iterator[None]:
+    """End each Arrow batch as soon as it holds a block's worth of bytes, for all that is staged meanwhile.
+
+    Spark sizes its batches for small rows, so it would hand over dozens of blocks at once. A worker holds a batch
+    several times over: as Arrow and as Python values, before and after it is cut.
+    """
+    previous = spark.conf.get(_ARROW_BATCH_SETTING, None)
+    spark.conf.set(_ARROW_BATCH_SETTING, BLOCK_BYTES)
+    try:
+        yield
+    finally:
+        if previous is None:
+            spark.conf.unset(_ARROW_BATCH_SETTING)
+        else:
+            spark.conf.set(_ARROW_BATCH_SETTING, previous)
 
 
 def _placed_blocks(folder: Folder, files: DataFrame, block_bytes: int) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallybridge.functions.expressions import collect_in_order
 from tallybridge.operators.keyed import lookup
-from tallybridge.storage.folders import Folder
+from tallybridge.storage.folders import Folder, stage
 
 # Records whose ids agree but for this many bits are put in order together.
 _RUN_BITS = 9
@@ -36,8 +36,10 @@ def write_record_files(
     opening = F.when(F.col("run_no") == F.col("first_run"), f"{{\n  {json.dumps(member)}: [\n").otherwise("")
     closing = F.when(F.col("run_no") == F.col("last_run"), "\n  ]\n}").otherwise(",")
     run_text = F.concat(opening, F.array_join("records", ",\n"), closing)
-    texts = lookup(runs, ends, "file_name").withColumn("text", run_text)
-    in_order = texts.repartition("file_name").sortWithinPartitions("file_name", "run_no").select("file_name", "text")
+    texts = lookup(runs, stage(ends), "file_name").withColumn("text", run_text)
+    # Spark would skip a shuffle by the join's own key, and might then split the join's partitions, and so a file.
+    by_file = texts.repartition(F.xxhash64("file_name"))
+    in_order = by_file.sortWithinPartitions("file_name", "run_no").select("file_name", "text")
 
     hidden = folder / f"_writing-{uuid.uuid4().hex}"
     in_order.write.partitionBy("file_name").option("maxRecordsPerFile", 0).text(hidden.path, compression="none")

@@ -5,6 +5,7 @@ import os
 from itertools import pairwise
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,11 +15,12 @@ from tallybridge.sources import large_json
 from tallybridge.sources.json_files import each_record_text
 from tallybridge.sources.landing import land_files
 from tallybridge.sources.large_json import list_files, split_files
+from tallybridge.sources.tables import read_table
 from tallybridge.storage.folders import Folder
 from tests.brute_force.common import BAD, dig, grouped, parse
 from tests.support.compare import rows_of
 from tests.support.crashes import crashing
-from tests.support.plans import session_settings
+from tests.support.plans import LARGE_TABLES, session_settings
 from tests.support.random_json import random_texts
 from tests.support.rows import indicator
 from tests.support.tables import stored
@@ -80,6 +82,27 @@ def test_one_file_is_cut_by_many_tasks(spark, tmp_path, monkeypatch):
     assert n_tasks > 12 and largest < 140_000
 
 
+def test_python_gets_one_block_at_a_time_however_many_a_task_reads(spark, tmp_path, monkeypatch):
+    records = [{"n": n, "text": "word " * 20} for n in range(80_000)]
+    notes, arrow_udf = tmp_path / "batch_sizes", F.arrow_udf
+
+    def noting(evaluate, result):
+        def noted(*columns: pa.Array) -> pa.Array:
+            with notes.open("a") as sizes:
+                sizes.write(f"{columns[0].nbytes}\n")
+            return evaluate(*columns)
+
+        return arrow_udf(noted, result)
+
+    monkeypatch.setattr(F, "arrow_udf", noting)
+    with session_settings(spark, {"spark.sql.files.openCostInBytes": "64m"}):
+        settings = spark.conf.getAll
+        assert split_by_file(spark, write_files(tmp_path / "files", [json.dumps(records)])) == {0: records}
+        assert spark.conf.getAll == settings
+    sizes = [int(size) for size in notes.read_text().split()]
+    assert max(sizes) < 2 * large_json.BLOCK_BYTES and sum(sizes) > 16 * large_json.BLOCK_BYTES
+
+
 def test_snapshots_that_land_in_runs_are_scanned_like_those_in_one_row(spark, tmp_path):
     records = [{"Vote_Code": f"V,{n}", "Q1Release": n / 2} for n in range(500)] + [None, 7]
     contents = [{"data": {"centralOutturns": records}}, {"centralOutturns": records[:3]}, {"errors": ["no such year"]}]
@@ -119,3 +142,13 @@ def test_each_year_is_cached_once_as_one_indented_file_and_a_damaged_one_is_set_
     year_cache.year_snapshot_cache(spark, data_dir, out)
     assert rows_of(table("indicator_records"), "n_records") == [1] + [1200] * 1200
     assert stored(f"{out}/quarantine", "content", "reason") == [("", "not_json"), (cut_off, "not_json")]
+
+
+def test_a_year_stays_one_file_when_spark_splits_its_partition(spark, data, out):
+    rows = [indicator(fiscal_year="2024-2025", q1_reason=str(n**5)) for n in range(5000)]
+    pulled = read_table(spark, data(indicator_projections=rows), "indicator_projections")
+    with session_settings(spark, LARGE_TABLES):
+        year_cache.cache_years(pulled, Folder(spark, out))
+    [cached] = Path(out).glob("*.json")
+    records = json.loads(cached.read_text())["indicatorProjections"]
+    assert [record["Row_ID"] for record in records] == list(range(1, 5001))
