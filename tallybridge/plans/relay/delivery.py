@@ -13,6 +13,7 @@ from tallybridge.functions.json_text import quote, record, render
 from tallybridge.functions.text import or_empty
 from tallybridge.operators.expand import compute_once
 from tallybridge.operators.keyed import lookup
+from tallybridge.operators.membership import might_match
 from tallybridge.plans.relay.dispatch import COMPLETED, READY, with_obstacles
 from tallybridge.plans.relay.enqueue import request_enqueue
 from tallybridge.plans.relay.retries import RECIPIENT, due_retries, last_tries
@@ -34,6 +35,9 @@ DESTINATION, COPY = "destination", "copy"
 # What the log notes of each send besides its recipient, its run and the reply.
 SENT = ["url", "http_method", "content_type", "body_sha256"]
 
+# What `last_tries` needs of the log. It shuffles every column that it is given, even those that are dropped later.
+_TRY = ["key", "attempt_no", "run_at", "error"]
+
 
 def recipients(queue: DataFrame, servers: DataFrame, hour: int) -> DataFrame:
     """One row for each request's destination and each distinct registered copy server, with any `obstacle` to it.
@@ -73,19 +77,24 @@ def send_queue(
     """
     queue = read_ledger(output / "queue", RELAY_QUEUE)
     addressed = stage(recipients(queue, servers, hour))
-    bodies = queue.select("request_id", "content_type", "body")
-    letters = addressed.where(F.col("obstacle").isNull()).join(bodies, "request_id")
-    payloads = letters.withColumns({"body_sha256": F.sha2("body", 256), "payload": render(F.struct(*ENVELOPE))})
-    payloads = payloads.drop("body").withColumn("run_at", instant(run_time))
-    courier = replace(courier, notes=[*RECIPIENT, *SENT, "run_at"])
-    retries = due_retries(last_tries(courier.attempts_at(payloads), output, policy), run_time)
-    sends = last_tries(deliver_after_parents(payloads, courier, retries), output, policy)
+    letters = addressed.where(F.col("obstacle").isNull()).drop("server_id", "obstacle")
 
+    def fill(due: DataFrame) -> DataFrame:
+        return _with_payloads(due, queue.where(might_match(due, ["request_id"])), run_time)
+
+    courier = replace(courier, notes=[*RECIPIENT, *SENT, "run_at"])
+    earlier = courier.attempts_at(_with_payloads(letters, queue, run_time))
+    retries = due_retries(last_tries(earlier.select(_TRY), output, policy), run_time)
+    sends = deliver_after_parents(letters, courier, retries, fill)
     status = F.when(F.col("attempt_no").isNull(), READY).when(F.col("error").isNull(), COMPLETED).otherwise("failed")
-    standing = addressed.select("key", *RECIPIENT, "server_id").join(sends.drop(*RECIPIENT), "key", "left")
-    standing = standing.withColumns({"status": status, "n_attempts": F.zeroifnull("attempt_no")})
-    _publish(Table(output / "relay_requests", ["request_id"]), queue, standing)
-    return standing.select(*RECIPIENT, "status", *SENT, "n_attempts", "run_at", "due_at")
+
+    def standing(*logged: str) -> DataFrame:
+        tries = last_tries(sends.select(*_TRY, *logged), output, policy)
+        known = addressed.select("key", *RECIPIENT, "server_id").join(tries, "key", "left")
+        return known.withColumns({"status": status, "n_attempts": F.zeroifnull("attempt_no")})
+
+    _publish(Table(output / "relay_requests", ["request_id"]), queue, standing("http_status", "response"))
+    return standing(*SENT).select(*RECIPIENT, "status", *SENT, "n_attempts", "run_at", "due_at")
 
 
 def deliver_queue(
@@ -156,6 +165,13 @@ def send_relay_outbox(
     return known.selectExpr("bigint(key) AS request_id", "outcome", "n_attempts", "error")
 
 
+def _with_payloads(letters: DataFrame, queue: DataFrame, run_time: datetime) -> DataFrame:
+    """Add the envelope with its request's body to each recipient, and what the log notes of it."""
+    filled = letters.join(queue.select("request_id", "content_type", "body"), "request_id")
+    payloads = filled.withColumns({"body_sha256": F.sha2("body", 256), "payload": render(F.struct(*ENVELOPE))})
+    return payloads.drop("body").withColumn("run_at", instant(run_time))
+
+
 def _publish(table: Table, queue: DataFrame, standing: DataFrame) -> None:
     """Write the requests whose own status or retry counter, or that of a copy, is not yet the table's."""
     is_copy, status, retries = F.col("role") == COPY, F.col("status"), F.zeroifnull("retries")
@@ -175,6 +191,7 @@ def _publish(table: Table, queue: DataFrame, standing: DataFrame) -> None:
         states = checkpoint(states.join(table.read(), states.columns, "left_anti"))
         if states.isEmpty():
             return
+        queue = queue.where(might_match(states, ["request_id"]))
     unchanged = queue.drop(*(name for name in states.columns if name != "request_id"))
     table.upsert(unchanged.join(states, "request_id").select(queue.columns))
 

@@ -2,7 +2,7 @@
 
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -32,6 +32,9 @@ ACCEPTED_HTTP_STATUSES = (200, 201)
 # The target system copes with this many requests at a time.
 N_SENDERS = 5
 
+# Adds the bulky columns, such as the payload itself, to stored rows that are about to be sent.
+Fill = Callable[[DataFrame], DataFrame]
+
 
 def verdict(http_status: Column, reply: Column) -> Column:
     """What a parsed reply says of a push: 'no_reply', 'http_error', 'unreadable', 'refused' or 'accepted'."""
@@ -68,12 +71,19 @@ def overtaken(payloads: DataFrame, cell: Sequence[str], order: Sequence[str], is
     return compared.where(F.col("_place") < F.col("_newest")).select(payloads.columns)
 
 
-def in_waves(rows: DataFrame, order: Sequence[str], size: int) -> list[DataFrame]:
-    """The rows, stored, in runs of `size` by an order without ties. By Parquet's statistics each reads only its own."""
+def in_waves(rows: DataFrame, order: Sequence[str], size: int, fill: Fill | None = None) -> list[DataFrame]:
+    """The rows, stored, in runs of `size` by an order without ties. By Parquet's statistics each reads only its own.
+
+    `fill` is applied once for all runs, after the rows have been put in order.
+    """
     stored = stage(rows)
-    if (n_rows := stored.count()) <= size:
-        return [stored] if n_rows else []
+    if not (n_rows := stored.count()):
+        return []
+    if n_rows <= size:
+        return [stage(fill(stored)) if fill else stored]
     numbered, item_no = stage(number_rows(stored, order)), F.col("item_no")
+    if fill:
+        numbered = stage(fill(numbered).repartitionByRange(item_no).sortWithinPartitions(item_no))
     return [numbered.where(item_no.between(first + 1, first + size)).drop(item_no) for first in range(0, n_rows, size)]
 
 
@@ -83,7 +93,8 @@ class Courier:
 
     The work goes out in waves of about `wave_size` payloads, each in `n_senders` tasks that send one
     at a time. A wave's answers are stored before the next starts, so a crash repeats one wave at most.
-    Speculative execution must be off, or it would add senders.
+    A caller that cuts and stores the waves itself gives None. Speculative execution must be off, or it would add
+    senders.
 
     An import answers with a JSON report, so any other reply, such as a login page, is a failure.
     For an endpoint that sends no report, `expects_report` must be off. With `by_status`, the reply's text plays no
@@ -97,7 +108,7 @@ class Courier:
     attempts: Folder
     keys: Sequence[str]
     n_senders: int = N_SENDERS
-    wave_size: int = 500_000
+    wave_size: int | None = 500_000
     max_attempts: float = math.inf
     expects_report: bool = True
     by_status: bool = False
@@ -174,6 +185,8 @@ class Courier:
 
     def _waves(self, pending: DataFrame) -> list[DataFrame]:
         """Stage the payloads in ranges of lanes, so that by Parquet's statistics each wave reads only its own."""
+        if self.wave_size is None:
+            return [pending]
         staged = stage(pending.repartitionByRange("lane").sortWithinPartitions("lane"))
         n_waves = math.ceil(staged.count() / self.wave_size)
         firsts = [2**64 * wave // n_waves - 2**63 for wave in range(n_waves)]

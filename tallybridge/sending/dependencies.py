@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tallybridge.operators.ancestry import climb
 from tallybridge.operators.keyed import lookup
-from tallybridge.sending.courier import Courier, in_waves, terms
+from tallybridge.operators.membership import might_match
+from tallybridge.sending.courier import Courier, Fill, in_waves, terms
 from tallybridge.storage.folders import stage
 from tallybridge.storage.ledgers import no_rows
 
 
-def deliver_after_parents(payloads: DataFrame, courier: Courier, retries: DataFrame | None = None) -> DataFrame:
+def deliver_after_parents(
+    payloads: DataFrame, courier: Courier, retries: DataFrame | None = None, fill: Fill | None = None
+) -> DataFrame:
     """Send each payload once, after its `parent` has arrived, and return all attempts ever made.
 
     The courier's one key is the text `key`; `parent` is another payload's key, or null. A payload whose parent has
@@ -22,22 +25,35 @@ def deliver_after_parents(payloads: DataFrame, courier: Courier, retries: DataFr
     A tree of payloads goes through one sender, parents first, which skips what follows a failure as it happens.
     So a chain of any length takes one Spark job, not one per link. A tree that is larger than a wave is spread over
     several, each of which learns from the log what has arrived before it.
+
+    What goes, and when, is worked out from the keys; a payload's text is moved only once it is due. With `fill`, the
+    rows come without their `payload`, and it adds that and any missing notes to the due ones.
     """
     courier = replace(courier, by_status=True)
+    links = payloads if fill else payloads.select("key", "parent")
+    fill = fill or (lambda due: due.join(payloads.drop("parent"), "key"))
+    blank = fill(links.limit(0))
 
-    def without_arrived_parents(rows: DataFrame) -> DataFrame:
-        arrived = courier.attempts_at(payloads).where(F.col("error").isNull())
-        known = lookup(rows, arrived.selectExpr("key AS parent", "true AS has_arrived"), "parent")
-        return known.withColumn("parent", F.when(F.col("has_arrived").isNull(), F.col("parent"))).drop("has_arrived")
+    def arrived() -> DataFrame:
+        return courier.attempts_at(blank).where(F.col("error").isNull()).selectExpr("key AS parent")
 
     if retries is None:
         retries = no_rows(payloads.sparkSession, "key string, n_attempts int")
-    settled = courier.attempts_at(payloads).join(retries, "key", "left_anti")
-    due = payloads.join(settled, "key", "left_anti").join(retries, "key", "left").fillna({"n_attempts": 0})
-    pending = stage(without_arrived_parents(due))
+    settled = courier.attempts_at(blank).join(retries, "key", "left_anti")
+    due = links.join(settled, "key", "left_anti").join(retries, "key", "left").fillna({"n_attempts": 0})
+    pending = stage(_without_parents(due, arrived()))
     trees = climb(pending.selectExpr("key AS node", "parent"), {}).where(F.col("state") == "rooted")
     placed = pending.join(trees.selectExpr("node AS key", "root", "length AS depth"), "key")
-    in_turn = terms(name=F.col("key"), after=F.col("parent"))
-    for wave in in_waves(placed, ["depth", "key"], courier.wave_size):
-        courier.attempt(without_arrived_parents(wave).withColumn("terms", in_turn), lane=["root"], order=["depth"])
-    return courier.attempts_at(payloads)
+    in_turn, at_once = terms(name=F.col("key"), after=F.col("parent")), replace(courier, wave_size=None)
+    for wave_no, wave in enumerate(in_waves(placed, ["depth", "key"], courier.wave_size, fill)):
+        if wave_no:
+            # The log grows with every wave, so each takes from it only what concerns its own parents.
+            wave = _without_parents(wave, stage(arrived().where(might_match(wave, ["parent"]))))
+        at_once.attempt(wave.withColumn("terms", in_turn), lane=["root"], order=["depth"])
+    return courier.attempts_at(blank)
+
+
+def _without_parents(rows: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The rows with null in place of each `parent` that has arrived."""
+    known = lookup(rows, arrived.withColumn("has_arrived", F.lit(True)), "parent")
+    return known.withColumn("parent", F.when(F.col("has_arrived").isNull(), F.col("parent"))).drop("has_arrived")

@@ -1,6 +1,8 @@
 """Retrying the relay's failed sends. No request leaves the process: the servers and all bodies are made up."""
 
 import json
+import random
+import uuid
 from datetime import timedelta
 
 import pytest
@@ -8,8 +10,11 @@ import pytest
 from tallybridge.plans.relay import delivery
 from tallybridge.plans.relay.enqueue import request_enqueue
 from tallybridge.plans.relay.retries import due_retries, last_tries, list_failed_sends, reset_send_retries
+from tallybridge.sending.courier import Courier
 from tallybridge.sending.retry_queue import RetryPolicy
 from tallybridge.settings import RUN_TIME
+from tallybridge.sources.tables import read_table
+from tallybridge.storage import folders
 from tallybridge.storage.folders import Folder
 from tallybridge.storage.tables import Table
 from tests.jobs.test_relay_delivery import SERVERS, request
@@ -88,5 +93,31 @@ def test_a_reset_revives_a_spent_request_and_its_success_frees_all_that_waited(
     assert [(copy["status"], copy["retries"]) for copy in json.loads(queue[0][3]).values()] == [("completed", 1)]
 
 
+@pytest.mark.parametrize("wave_size", [8, 1000])
+def test_a_run_stores_the_bodies_that_are_due_once_and_no_others(spark, data, out, tmp_path, monkeypatch, wave_size):
+    bodies = [random.Random(n).randbytes(100_000).hex() for n in range(16)]
+    posted = [request("flaky"), request("fine")]
+    posted += [request(body, depends_on=1 + n % 2) for n, body in enumerate(bodies)]
+    data_dir, output = data(relay_requests=posted, relay_servers=SERVERS), Folder(spark, out)
+    request_enqueue(spark, data_dir, out)
+    target = NotingTarget(tmp_path / "received", down_for="flaky")
+    servers = read_table(spark, data_dir, "relay_servers")
+    courier = Courier(target, output / "sends", ["key"], n_senders=1, wave_size=wave_size)
+
+    def copies_stored(at):
+        staged = tmp_path / f"staged{at}"
+        monkeypatch.setattr(folders, "fresh_folder", lambda _: Folder(spark, str(staged / uuid.uuid4().hex)))
+        delivery.send_queue(output, servers, courier, policy=RetryPolicy(1, BACKOFF), run_time=minute(at))
+        return sum(path.stat().st_size for path in staged.rglob("*.parquet")) / sum(map(len, bodies))
+
+    assert 0.5 < copies_stored(0) < 1.5
+    assert copies_stored(1) < 0.1
+    target.down_for = "nothing"
+    assert copies_stored(5) < 0.75
+    received = [envelope["body"] for envelope in target.received()]
+    assert sorted(received[:10]) == sorted(["flaky", "fine", *bodies[1::2]])
+    assert received[10] == "flaky" and sorted(received[11:]) == sorted(bodies[::2])
+
+
 def test_a_relay_that_has_sent_nothing_has_no_failures(spark, out):
     assert list_failed_sends(spark, out).collect() == reset_send_retries(spark, out).collect() == []
