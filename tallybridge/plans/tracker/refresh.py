@@ -12,7 +12,7 @@ from tallybridge.plans.tracker.sync import listed_entries, sync_projects
 from tallybridge.settings import PROJECT_PROGRAM, RUN_TIME, SYNC_INSTANCE
 from tallybridge.sources.landing import land_projects
 from tallybridge.sources.tables import layered, read_table
-from tallybridge.storage.folders import Folder
+from tallybridge.storage.folders import Folder, stage
 from tallybridge.storage.tables import Table
 
 
@@ -53,7 +53,9 @@ def refresh_projects(
     stored = table.read(held)
     creators = stored.select("entity_uid", "created_by").dropna()
     creates = judged.where(F.col("outcome") == "create")
-    creates = creates.join(creators.selectExpr("created_by AS project_id"), "project_id", "left_anti")
+    if table.exists():
+        # Staged, or testing for rows, sampling and numbering them would each search the entity table again.
+        creates = stage(creates.join(creators.selectExpr("created_by AS project_id"), "project_id", "left_anti"))
     if not creates.isEmpty():
         table.insert(created_entities(creates, stored, run_time), stored)
 

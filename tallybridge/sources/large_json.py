@@ -34,7 +34,9 @@ BLOCK_BYTES = 1 << 20
 ORIGIN = ["origin", "landed_at"]
 
 _FILE_KEY = "xxhash64(_metadata.file_path)"
-_BYTE_ORDER_MARK_BYTES = 3
+_BYTE_ORDER_MARK = b"\xef\xbb\xbf"
+# Spark unpacks files with these endings, so their size does not tell how much text they hold.
+_PACKED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|lzo|snappy|zst|zstd)$"
 _ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
@@ -102,14 +104,32 @@ def _block_by_block(spark: SparkSession) -> Iterator[None]:
             spark.conf.set(_ARROW_BATCH_SETTING, previous)
 
 
+def _fragments(folder: Folder, files: DataFrame, block_bytes: int) -> DataFrame:
+    """The files' text, with a row for each `fragment` between commas. A file that fits into a block is one fragment."""
+
+    def read(file_keys: Sequence[int], **options: str | bool) -> DataFrame:
+        # Spark keeps a listing of the folder on the driver anyway, and prunes it by this condition.
+        wanted = ", ".join(["NULL", *map(str, file_keys)])
+        texts = folder.spark.read.text(folder.path, **options).where(f"{_FILE_KEY} IN ({wanted})")
+        return texts.selectExpr(
+            f"{_FILE_KEY} AS file_key", "_metadata.file_block_start AS range_start", "binary(value) AS fragment"
+        )
+
+    fits = (F.col("n_bytes") <= block_bytes) & ~F.col("origin").rlike(_PACKED_NAME)
+    listed = files.select("file_key", fits).collect()
+    small, large = [key for key, is_small in listed if is_small], [key for key, is_small in listed if not is_small]
+    if not small:
+        return read(large, lineSep=",")
+    # Spark skips a byte order mark only in files that it cuts.
+    text = F.col("fragment")
+    unmarked = F.when(F.startswith(text, F.lit(_BYTE_ORDER_MARK)), F.substr(text, F.lit(len(_BYTE_ORDER_MARK) + 1)))
+    whole = read(small, wholetext=True).withColumn("fragment", unmarked.otherwise(text)).where(F.length(text) > 0)
+    return whole.union(read(large, lineSep=",")) if large else whole
+
+
 def _placed_blocks(folder: Folder, files: DataFrame, block_bytes: int) -> DataFrame:
     """The files' blocks of `data`, numbered by `block_no`, with whether each starts `in_string` and at what `depth`."""
-    # Spark keeps a listing of the folder on the driver anyway, and prunes it by this condition.
-    wanted = ", ".join(["NULL", *(str(row.file_key) for row in files.select("file_key").collect())])
-    between_commas = folder.spark.read.text(folder.path, lineSep=",").where(f"{_FILE_KEY} IN ({wanted})")
-    fragments = between_commas.selectExpr(
-        f"{_FILE_KEY} AS file_key", "_metadata.file_block_start AS range_start", "binary(value) AS fragment"
-    )
+    fragments = _fragments(folder, files, block_bytes)
     gathered = fragments.mapInArrow(partial(gather_blocks, block_bytes), from_arrow_schema(BLOCK_SCHEMA))
     blocks = stage(gathered, LARGE_ROWS)
 
@@ -117,7 +137,7 @@ def _placed_blocks(folder: Folder, files: DataFrame, block_bytes: int) -> DataFr
     in_order = in_file.orderBy("range_start", "piece_no")
     rise = F.when(F.col("in_string"), F.col("rise_inside")).otherwise(F.col("rise_outside"))
     # The reader skips a byte order mark, and swallows a comma at the very end of a file.
-    has_lost_comma = (F.col("n_bytes") - F.sum("block_bytes").over(in_file)).isin(1, 1 + _BYTE_ORDER_MARK_BYTES)
+    has_lost_comma = (F.col("n_bytes") - F.sum("block_bytes").over(in_file)).isin(1, 1 + len(_BYTE_ORDER_MARK))
     starts = (
         lookup(blocks.drop("data"), files, "file_key")
         .withColumn("in_string", _sum_before(F.col("flips"), in_order) % 2 == 1)

@@ -1,5 +1,6 @@
 """JSON files that many tasks read or write. All documents, and the damage to them, are made up for the tests."""
 
+import gzip
 import json
 import os
 from itertools import pairwise
@@ -67,6 +68,22 @@ def test_any_text_is_split_as_python_parses_it_wherever_the_blocks_end(spark, tm
     assert sum(isinstance(records, list) for records in found.values()) > 10
 
 
+def test_a_file_that_fits_into_a_block_is_split_like_a_larger_one(spark, tmp_path):
+    mark = b"\xef\xbb\xbf"
+    contents = [*random_texts(40, seed=3), "", ",", "[1],", "[]", "[null,1,1]", '[\r\n"é",\r2]\n', b'["\xff",1]']
+    contents += [mark, mark + b",", mark + b"[1,2]", mark + b"[1],", mark + mark + b"[1]"]
+    path = write_files(tmp_path / "files", contents)
+    whole, mixed, cut = (split_by_file(spark, path, block_bytes=size) for size in (large_json.BLOCK_BYTES, 8, 1))
+    assert whole == mixed == cut and whole[len(contents) - 3] == [1, 2]
+
+
+def test_only_large_and_packed_files_are_read_comma_by_comma(spark, tmp_path):
+    folder = Folder(spark, write_files(tmp_path / "files", [json.dumps([0] * 30), json.dumps([0] * 50)]))
+    (tmp_path / "files" / "2.json.gz").write_bytes(gzip.compress(json.dumps([0] * 500).encode()))
+    fragments = large_json._fragments(folder, list_files(folder), block_bytes=100)
+    assert rows_of(fragments.groupBy("file_key").count(), "count") == [1, 50, 500]
+
+
 def test_one_file_is_cut_by_many_tasks(spark, tmp_path, monkeypatch):
     records = [{"n": n, "text": 'a,"b\\",[{' * (n % 50), "list": [n, {}]} for n in range(3000)] + ["x," * 100_000]
     text = json.dumps({"before": records[:900], "data": {"op": records}, "after": records[:900]}, indent=2)
