@@ -1,24 +1,39 @@
 """A copy of what the target holds after taking the outturn values: the latest write of each cell."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallybridge.operators.keyed import last_per_key, lookup
 from tallybridge.plans.budget.outturns import CELL, outturn_values, read_reporting_lines
 from tallybridge.settings import SYNC_INSTANCE
-from tallybridge.storage.folders import Folder, output_folder
+from tallybridge.storage.folders import Folder, output_folder, stage
 from tallybridge.storage.ledgers import append_new
 from tallybridge.storage.tables import Table
 
 WRITE_ORDER = ["pulled_at", "row_id", "seq"]
 
+# All lines that write to one cell agree in these columns.
+SCOPE = ["org_unit", "data_element"]
+
+# A task sorts up to nine values per line, which adaptive execution cannot tell from the size of the shuffled lines.
+LINES_PER_TASK = 30_000
+
+# A scope with more lines than this would make its task much larger than the others.
+MAX_SCOPE_LINES = LINES_PER_TASK // 5
+
 
 def latest_cells(lines: DataFrame) -> DataFrame:
-    """The latest value of each cell that reporting lines write, with its numbers of writes and of different values."""
-    writes = outturn_values(lines).select(*CELL, "value", *WRITE_ORDER)
-    texts = last_per_key(writes, [*CELL, "value"], WRITE_ORDER, n_repeats=F.count("*"))
-    cells = last_per_key(texts, CELL, WRITE_ORDER, n_writes=F.sum("n_repeats"), n_distinct_values=F.count("*"))
-    return cells.select(*CELL, "value", "row_id", "n_writes", "n_distinct_values")
+    """The latest value of each cell that reporting lines write, with its numbers of writes and of different values.
+
+    Whole lines are shuffled once, by scope, and their values never leave that task. A crowded scope is not brought
+    together: its values are reduced where they lie, and then shuffled. `lines` are read several times.
+    """
+    crowded = stage(lines.groupBy(*SCOPE).count().where(F.col("count") > MAX_SCOPE_LINES).select(SCOPE))
+    n_tasks = max(math.ceil(lines.count() / LINES_PER_TASK), lines.sparkSession.sparkContext.defaultParallelism)
+    gathered = lookup(lines, crowded, SCOPE, "left_anti").repartition(n_tasks, *SCOPE)
+    return _reduce_writes(gathered).unionByName(_reduce_writes(lookup(lines, crowded, SCOPE, "left_semi")))
 
 
 def merge_pull(lines: DataFrame, output: Folder) -> DataFrame:
@@ -30,8 +45,7 @@ def merge_pull(lines: DataFrame, output: Folder) -> DataFrame:
     store = Table(output / "data_values", CELL)
     history = append_new(lines, output / "merged_lines", ["row_id"])
     if store.exists():
-        scope = ["org_unit", "data_element"]
-        history = lookup(history, lines.select(scope).distinct(), scope, "left_semi")
+        history = stage(lookup(history, lines.select(SCOPE).distinct(), SCOPE, "left_semi"))
     store.upsert(latest_cells(history))
     return store.read()
 
@@ -41,3 +55,10 @@ def data_value_merge(
 ) -> DataFrame:
     """Merge the outturn values into the data-value store and show which cells were overwritten."""
     return merge_pull(read_reporting_lines(spark, data_dir, instance), output_folder(spark, output_dir))
+
+
+def _reduce_writes(lines: DataFrame) -> DataFrame:
+    writes = outturn_values(lines).select(*CELL, "value", *WRITE_ORDER)
+    texts = last_per_key(writes, [*CELL, "value"], WRITE_ORDER, n_repeats=F.count("*"))
+    cells = last_per_key(texts, CELL, WRITE_ORDER, n_writes=F.sum("n_repeats"), n_distinct_values=F.count("*"))
+    return cells.select(*CELL, "value", "row_id", "n_writes", "n_distinct_values")

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
@@ -86,9 +86,16 @@ class RetryQueue:
         """
         run_no = self.n_runs() + 1
         stored = Table(self.folder / "plans" / str(run_no))
-        plan = stored.read() if stored.exists() else stored.replace(self._plan(values, run_no, run_time, revive))
-
         courier = replace(self.courier, attempts=self.courier.attempts / f"run_no={run_no}")
+        if stored.exists():
+            plan = stored.read()
+        else:
+            planned, written = self._plan(values, run_no, run_time, revive), Observation()
+            plan = stored.replace(planned.observe(written, F.count_if("is_due").alias("n_due")))
+            if courier.wave_size and 0 < written.get["n_due"] <= courier.wave_size:
+                # The stored plan is the only wave, so the courier need not sort and store it again.
+                courier = replace(courier, wave_size=None)
+
         untried = plan.where("is_due").join(courier.attempts_at(plan), list(courier.keys), "left_anti")
         settled = self._settle(plan.drop("is_due"), courier.attempt(untried), run_no, run_time)
         revived = plan.where(F.col("closed_run").isNotNull()).select(*courier.keys, "closed_run")
@@ -125,23 +132,37 @@ class RetryQueue:
 
     def _plan(self, values: DataFrame, run_no: int, run_time: datetime, revive: Column | None) -> DataFrame:
         """The values that a run deals with. Of the closed ones, only those that may concern an arrival are shuffled."""
-        pending = rivals = self._opened(values)
+        still_open = self._read(values, self._shelves(self._finished()[-1:], [OPEN]))
+        has_waited = ~is_true(F.col("due_at") > instant(run_time))
+        arrivals = rivals = self._arrivals(values, run_no, revive)
+        if arrivals is None:
+            # Only an arrival can supersede what the last run has left open.
+            return still_open.withColumn("is_due", has_waited)
         if run_no > 1:
-            known = self.standing(values)
-            arrivals = unseen(pending, known, self.courier.keys)
-            if revive is not None:
-                letters = self.dead_letters(values).where(revive)
-                arrivals = arrivals.unionByName(letters.withColumn("n_forgiven", F.col("n_attempts")))
-            arrivals = stage(arrivals)
-            pending = arrivals.unionByName(known.where(F.col("outcome") == OPEN))
-            rivals = arrivals.unionByName(known.where(might_match(arrivals, ["cell"])))
+            rivals = arrivals.unionByName(self.standing(values).where(might_match(arrivals, ["cell"])))
         newest = rivals.groupBy("cell").agg(F.max("place").alias("newest"))
         is_stale = is_true(F.col("place") < F.col("newest"))
-        judged = {
-            "outcome": F.when(is_stale, SUPERSEDED).otherwise(OPEN),
-            "is_due": ~is_stale & ~is_true(F.col("due_at") > instant(run_time)),
-        }
-        return lookup(pending, newest, "cell").withColumns(judged).drop("newest")
+        judged = {"outcome": F.when(is_stale, SUPERSEDED).otherwise(OPEN), "is_due": ~is_stale & has_waited}
+        return lookup(arrivals.unionByName(still_open), newest, "cell").withColumns(judged).drop("newest")
+
+    def _arrivals(self, values: DataFrame, run_no: int, revive: Column | None) -> DataFrame | None:
+        """The new values and the revived ones, staged; None if there cannot be any. `values` are computed once."""
+        written = Observation()
+        offered = stage(self._opened(values).observe(written, F.count("*").alias("n_offered")))
+        n_offered = written.get["n_offered"]
+        if not n_offered and revive is None:
+            return None
+        if run_no == 1:
+            return offered
+        new = unseen(offered, self.standing(values), self.courier.keys)
+        if revive is not None:
+            letters = self.dead_letters(values).where(revive)
+            return stage(new.unionByName(letters.withColumn("n_forgiven", F.col("n_attempts"))))
+        # Counting joins the keys alone. The payloads are moved only if some values are new and others are not.
+        n_new = new.count()
+        if n_new == n_offered:
+            return offered
+        return stage(new) if n_new else None
 
     def _settle(self, plan: DataFrame, attempts: DataFrame, run_no: int, run_time: datetime) -> DataFrame:
         keys, attempt_no, outcome = list(self.courier.keys), F.col("attempt_no"), F.col("outcome")

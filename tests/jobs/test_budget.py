@@ -10,9 +10,10 @@ from tallybridge.errors import ConfigurationError
 from tallybridge.plans.budget import delivery, indicators, outturns, scans, value_store
 from tallybridge.plans.budget.indicators import IndicatorCombos
 from tallybridge.plans.feeds import cache, changes
-from tallybridge.storage.folders import Folder
+from tallybridge.storage.folders import Folder, stage
 from tallybridge.storage.tables import live_versions
 from tests.support.compare import rows_of
+from tests.support.plans import shuffled_rows
 from tests.support.rows import BUDGET_MAPPINGS, budget_line, indicator, landed, later
 from tests.support.tables import NOON, json_lines, stored
 
@@ -63,6 +64,37 @@ def test_merging_pulls_in_any_order_and_twice_gives_the_same_store(spark, rough,
     assert rows_of(store) == rows_of(value_store.latest_cells(lines))
 
 
+def test_the_merge_shuffles_lines_and_not_their_values(spark, data):
+    data_dir = data(budget_outturns=[full_line(10.0 * n + 1) for n in range(20)], code_mappings=BUDGET_MAPPINGS)
+    lines = stage(outturns.read_reporting_lines(spark, data_dir))
+    assert shuffled_rows(value_store.latest_cells(lines)) == 20
+
+
+def test_a_crowded_scope_is_reduced_before_it_is_shuffled(spark, data, monkeypatch):
+    monkeypatch.setattr(value_store, "MAX_SCOPE_LINES", 10)
+    data_dir = data(budget_outturns=[budget_line(q1_release=5.0)] * 200, code_mappings=BUDGET_MAPPINGS)
+    cells = value_store.latest_cells(stage(outturns.read_reporting_lines(spark, data_dir)))
+    assert shuffled_rows(cells) <= 2 and rows_of(cells, "row_id", "n_writes", "n_distinct_values") == [(200, 200, 1)]
+
+
+@pytest.mark.parametrize("max_scope_lines", [0, 2, 100])
+def test_odd_lines_give_the_same_cells_whichever_scopes_are_crowded(spark, data, monkeypatch, max_scope_lines):
+    monkeypatch.setattr(value_store, "MAX_SCOPE_LINES", max_scope_lines)
+    rows = [
+        budget_line(row_id=1, q1_release=7.0, pulled_at=later(hours=1)),
+        *[budget_line(row_id=2, q1_release=5.0, fiscal_year="2024")] * 2,
+        budget_line(row_id=3, q1_release=0.0, pulled_at=later(hours=2)),
+        budget_line(row_id=4, q1_release=1.0, vote_code=None),
+        budget_line(row_id=5, q1_release=2.0, vote_code="V2"),
+    ]
+    lines = outturns.read_reporting_lines(spark, data(budget_outturns=rows, code_mappings=BUDGET_MAPPINGS))
+    cells = value_store.latest_cells(lines.replace("", None, "org_unit"))
+    assert rows_of(cells, "org_unit", "value", "row_id", "n_writes", "n_distinct_values") == [
+        (None, "2", 5, 1, 1),
+        ("Ministry001", "7", 1, 3, 2),
+    ]
+
+
 def test_indicator_sync_posts_batches_once_and_quarantines_the_rest(spark, data, out, table):
     filled = indicator(q1_actual_target="4", q1_reason="rain", q2_reason="alone", target_y1="9")
     rows = [filled, indicator(vote_code=""), {**filled, "fiscal_year": "2020"}]

@@ -3,18 +3,21 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from tallybridge.errors import ConfigurationError
 from tallybridge.plans.budget import delivery, retries
 from tallybridge.plans.submissions import push
 from tallybridge.sending import retry_queue
-from tallybridge.sending.retry_queue import RetryPolicy
+from tallybridge.sending.courier import Courier
+from tallybridge.sending.retry_queue import RetryPolicy, RetryQueue
+from tallybridge.storage.folders import Folder
 from tests.support.compare import rows_of
 from tests.support.crashes import crashing
 from tests.support.recording import scalable_plans
 from tests.support.rows import BUDGET_MAPPINGS, indicator, later, submission, value_mapping
 from tests.support.scripted_target import NotingTarget
-from tests.support.tables import stored
+from tests.support.tables import NOON, stored
 
 URL = "https://target.invalid/values"
 
@@ -38,6 +41,23 @@ def run(spark, data, out, target):
     return push_values
 
 
+@pytest.fixture
+def queue(spark, out, target):
+    """Makes a queue of values with an `id`, a `slot` as their cell and a `rank` as their order."""
+
+    def build(**options):
+        folder = Folder(spark, out)
+        courier = Courier(target, folder / "attempts", ["id"], n_senders=2, by_status=True, **options)
+        return RetryQueue(folder, courier, ["slot"], ["rank"])
+
+    return build
+
+
+def offer(spark, *rows):
+    values = spark.createDataFrame(rows, "id bigint, slot string, rank int, value string")
+    return values.withColumn("payload", F.to_json(F.struct("value")))
+
+
 def pull(value, hours, **columns):
     return indicator(target_y1=value, pulled_at=later(hours=hours), **columns)
 
@@ -76,6 +96,41 @@ def test_no_cell_gets_an_older_value_after_a_newer_one(spark, run, target):
     assert values_at(target) == ["failing", "newest"]
 
 
+def test_a_run_computes_its_values_once_and_does_not_store_a_single_wave(spark, queue, target):
+    target.down_for, computed, plans = "stuck", spark.sparkContext.accumulator(0), []
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(1, "a", 1, "stuck"), (2, "b", 1, "fine"), (3, "c", 1, "next")]
+    for offered in (rows[:1], rows[1:2], rows, rows):
+        values, computed.value = offer(spark, *offered), 0
+        with scalable_plans(spark, plans):
+            standing = queue().run(values.mapInArrow(counting, values.schema), NOON)
+        assert computed.value == len(offered)
+    assert rows_of(standing, "id", "closed_run", "n_attempts") == [(1, 4, 4), (2, 2, 1), (3, 3, 1)]
+    assert not any("rangepartitioning" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("wave_size", [2, 100])
+def test_null_keys_repeated_rows_and_empty_offers_keep_their_outcomes(spark, queue, target, wave_size):
+    target.down_for = "stuck"
+    first = [(1, None, 1, "stuck"), (2, "a", None, "unranked"), (None, "b", 1, "no id"), *[(3, "c", 1, "old")] * 2]
+    first.append((4, "c", 2, "new"))
+    for offered in ([], first, [], [*first, (5, None, 2, "newer")]):
+        standing = queue(wave_size=wave_size).run(offer(spark, *offered), NOON)
+    assert rows_of(standing, "id", "outcome", "closed_run", "n_attempts") == [
+        (None, "open", None, 0),
+        (1, "superseded", 4, 2),
+        (2, "delivered", 2, 1),
+        *[(3, "superseded", 2, 0)] * 2,
+        (4, "delivered", 2, 1),
+        (5, "delivered", 4, 1),
+    ]
+
+
 @pytest.mark.parametrize("step", ["publish", "append_new"])
 def test_a_stopped_run_is_finished_without_repeating_a_try(run, target, out, step):
     target.down_for = "stuck"
